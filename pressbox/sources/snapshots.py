@@ -1,0 +1,49 @@
+"""A table that is updated in named batches, each applied at most once."""
+
+from __future__ import annotations
+
+import json
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+
+from pressbox.sources import filesystem
+
+
+@dataclass(frozen=True)
+class SnapshotTable:
+    """Each batch writes a new version of the table, then a small file that commits it.
+
+    A job can therefore read the current version while it writes the next, and a job that stops
+    halfway leaves no trace that a reader would see. Earlier versions are never removed here.
+    """
+
+    spark: SparkSession
+    path: str
+
+    def batches(self) -> list[str]:
+        """The names of the batches applied so far, oldest first."""
+        return [
+            json.loads(filesystem.read_text(self.spark, f"{self.path}/commits/{name}"))["batch"]
+            for name in self._commits()
+        ]
+
+    def read(self) -> DataFrame:
+        """Scan the current version."""
+        version = len(self._commits())
+        if not version:
+            raise FileNotFoundError(f"No batch has been applied to {self.path}")
+        return self.spark.read.parquet(self._folder(version))
+
+    def commit(self, rows: DataFrame, batch: str) -> None:
+        """Make ``rows`` the current version, and record that ``batch`` produced it."""
+        version = len(self._commits()) + 1
+        rows.write.mode("overwrite").parquet(self._folder(version))
+        record = json.dumps({"version": version, "batch": batch})
+        filesystem.create_text(self.spark, f"{self.path}/commits/{version:08d}.json", record)
+
+    def _commits(self) -> list[str]:
+        return filesystem.names_in(self.spark, f"{self.path}/commits")
+
+    def _folder(self, version: int) -> str:
+        return f"{self.path}/versions/{version:08d}"
