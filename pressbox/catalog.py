@@ -82,6 +82,8 @@ MEASURES = {
 }
 
 CATEGORIES = tuple(dict.fromkeys(measure.category for measure in MEASURES.values()))
+# The one statistic whose value holds two numbers.
+PAIR = MEASURES["completions"]
 YARDAGE = ("pass_yds", "rush_yds", "rec_yds")
 
 

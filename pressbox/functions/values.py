@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DecimalType, DoubleType, TimestampType
+from pyspark.sql.types import DataType, DoubleType, TimestampType
 
-from pressbox.catalog import FRACTIONAL_CATEGORY, MEASURES
+from pressbox.catalog import FRACTIONAL_CATEGORY, PAIR
 
 # Season totals are truncated, so fractions must add up exactly: ten times 0.1 has to reach 1.
-EXACT = DecimalType(28, 18)
+EXACT = "DECIMAL(28, 18)"
 
 # The three shapes of a well-formed stat value: 12, 1.5 and 18/27.
 _DIGITS = r"[+-]?[0-9]{1,9}"
@@ -17,6 +17,15 @@ _WHOLE = rf"\A *{_DIGITS} *\z"
 _FRACTIONAL = rf"\A *{_DIGITS}(?:\.[0-9]+)? *\z"
 _PAIR = rf"\A *{_DIGITS} */ *{_DIGITS} *\z"
 
+# The tests on a stat line, as SQL. The last is null for a line without a value.
+HOLDS_PAIR = f"(stat_type = '{PAIR.stat_type}' AND category = '{PAIR.category}')"
+ALLOWS_FRACTION = f"category = '{FRACTIONAL_CATEGORY}'"
+WELL_FORMED = f"""CASE
+    WHEN {HOLDS_PAIR} THEN stat_value RLIKE r'{_PAIR}'
+    WHEN {ALLOWS_FRACTION} THEN stat_value RLIKE r'{_FRACTIONAL}'
+    ELSE stat_value RLIKE r'{_WHOLE}'
+END"""
+
 _DECIMAL_NUMBER = r"\A\s*[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\s*\z"
 # An ISO 8601 instant in four groups: date, hour and minute, seconds, offset.
 _INSTANT = (
@@ -25,32 +34,6 @@ _INSTANT = (
 )
 
 
-def holds_pair() -> Column:
-    """True for the lines that hold two numbers, completions and attempts."""
-    pair = MEASURES["completions"]
-    return (F.col("stat_type") == pair.stat_type) & (F.col("category") == pair.category)
-
-
-def allows_fraction() -> Column:
-    """True for the lines whose value may have a fraction."""
-    return F.col("category") == FRACTIONAL_CATEGORY
-
-
-def well_formed() -> Column:
-    """Whether a line's value has the shape that its statistic calls for; null without a value."""
-    value = F.col("stat_value")
-    return (
-        F.when(holds_pair(), value.rlike(_PAIR))
-        .when(allows_fraction(), value.rlike(_FRACTIONAL))
-        .otherwise(value.rlike(_WHOLE))
-    )
-
-
-def side_of(value: Column, side: int | None) -> Column:
-    """The text after the slash for side 2; otherwise the text before it, or all of it."""
-    return F.substring_index(value, "/", -1 if side == 2 else 1)
-
-
 def read_as(text: Column, kind: DataType) -> Column:
     """Convert the text of a JSON field, giving null for what is unreadable, such as ``TBD``."""
     if isinstance(kind, TimestampType):

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +17,8 @@ MIXES = {
     "punt_returns": "punt_mix",
     "kick_returns": "kick_mix",
 }
+# Roles that leave no more than this part of the spread among players unexplained are good enough.
+TIGHT_FIT = 0.1
 
 
 def touch_mixes(skill_stats: DataFrame, touches_over: int = 30) -> DataFrame:
@@ -35,15 +37,23 @@ def touch_mixes(skill_stats: DataFrame, touches_over: int = 30) -> DataFrame:
     )
 
 
-def archetypes(skill_stats: DataFrame, roles: int = 5, starts: int = 3) -> DataFrame:
-    """Cluster the mixes by k-means, keeping the tightest result of several random starts."""
+def archetypes(skill_stats: DataFrame, roles: int = 5, max_starts: int = 5) -> DataFrame:
+    """Cluster the mixes by k-means, starting again if a role stays empty or the fit is loose."""
     players = materialize(touch_mixes(skill_stats))
-    if players.isEmpty():
+    mixes = list(MIXES.values())
+    (spread,) = players.agg(sum(map(F.var_pop, mixes)) * F.count("*")).first()
+    if not spread:
         return players.withColumn("archetype", F.lit(0))
-    points = VectorAssembler(inputCols=list(MIXES.values()), outputCol="features").transform(players)
-    models = [
-        KMeans(k=roles, seed=seed, maxIter=100, initSteps=3, predictionCol="archetype").fit(points)
-        for seed in range(starts)
-    ]
-    tightest = min(models, key=lambda model: model.summary.trainingCost)
-    return tightest.transform(points).drop("features")
+
+    def shortcomings(model: KMeansModel) -> tuple[int, float]:
+        used = sum(size > 0 for size in model.summary.clusterSizes)
+        return roles - used, model.summary.trainingCost / spread
+
+    points = VectorAssembler(inputCols=mixes, outputCol="features").transform(players)
+    models = []
+    for start in range(max_starts):
+        models.append(KMeans(k=roles, seed=start, initSteps=2 + start, maxIter=100).fit(points))
+        if shortcomings(models[-1]) <= (0, TIGHT_FIT):
+            break
+    best = min(models, key=shortcomings).setPredictionCol("archetype")
+    return best.transform(points).drop("features")

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pressbox.catalog import CATEGORIES, GAME, MEASURES, PLAYER_GAME, TEAM_GAME, stat_types_of
-from pressbox.functions.values import well_formed
+from pressbox.functions.values import WELL_FORMED
 from pressbox.operators.lines import is_clean, records, shows_appearance, total_by
 from pressbox.schemas import STAT_LINES
 from pressbox.session import materialize
@@ -22,7 +22,7 @@ def bad_values(lines: DataFrame) -> DataFrame:
     """The distinct values of catalogued statistics that are null or malformed, and so count 0."""
     problem = F.when(F.col("stat_value").isNull(), "missing").otherwise("malformed")
     return (
-        lines.where(is_clean() & records(*MEASURES) & ~well_formed().eqNullSafe(True))
+        lines.where(is_clean() & records(*MEASURES) & F.expr(f"{WELL_FORMED} IS NOT TRUE"))
         .groupBy("season", "category", "stat_type", "stat_value")
         .agg(
             problem.alias("problem"),

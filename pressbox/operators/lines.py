@@ -6,9 +6,7 @@ lines add up, and a value that is absent, null or malformed counts as zero.
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,50 +19,42 @@ from pressbox.catalog import (
     TEAM_ENTRY_NAMES,
     measures_of,
 )
-from pressbox.functions.values import EXACT, allows_fraction, holds_pair, side_of, well_formed
+from pressbox.functions.values import ALLOWS_FRACTION, EXACT, HOLDS_PAIR, WELL_FORMED
 
 
-def is_clean(team_names: Sequence[str] = TEAM_ENTRY_NAMES, no_value: str = NO_VALUE) -> Column:
-    """False for a placeholder: a team entry, or a line marked as having no value. Nulls are clean."""
-    team_entry = F.col("player_name").isin(*team_names).eqNullSafe(True)
-    return ~team_entry & ~F.col("stat_value").eqNullSafe(no_value)
+def is_clean() -> Column:
+    """False for a placeholder: a team entry, or a line marked as having no value. Nulls pass."""
+    team_entry = f"player_name IN ({_quoted(TEAM_ENTRY_NAMES)})"
+    return F.expr(f"({team_entry}) IS NOT TRUE AND stat_value IS DISTINCT FROM '{NO_VALUE}'")
 
 
 def records(*measures: str) -> Column:
     """True for the lines that hold one of the measures. Parquet scans can apply this test."""
-    stat_types: dict[str, dict[str, None]] = {}
-    for name in measures:
-        stat_types.setdefault(MEASURES[name].category, {})[MEASURES[name].stat_type] = None
-    tests = (
-        (F.col("category") == category) & F.col("stat_type").isin(*types)
-        for category, types in stat_types.items()
-    )
-    return reduce(operator.or_, tests, F.lit(False))
+    return F.expr(" OR ".join(_tests_for(measures)))
 
 
 def shows_appearance(*categories: str) -> Column:
     """True for the lines that show a player taking part in one of the categories."""
-    open_ones = [category for category in categories if category in OPEN_CATEGORIES]
-    others = [category for category in categories if category not in OPEN_CATEGORIES]
-    catalogued = records(*measures_of(*others))
-    return F.col("category").isin(open_ones) | catalogued if open_ones else catalogued
+    closed = [category for category in categories if category not in OPEN_CATEGORIES]
+    any_line = [f"category = '{category}'" for category in categories if category not in closed]
+    return F.expr(" OR ".join(any_line + _tests_for(measures_of(*closed))))
 
 
 def with_amounts(lines: DataFrame) -> DataFrame:
-    """Read each well-formed value into ``amount``, or into ``exact_amount`` if it may be a fraction.
+    """Read each well-formed value into ``amount``, or ``exact_amount`` if it may be a fraction.
 
     The second number of a pair goes into ``second_amount``. All else is null.
     """
-    number = F.col("number")
-    amounts = {
-        "amount": F.when(holds_pair(), side_of(number, 1)).when(~allows_fraction(), number),
-        "second_amount": F.when(holds_pair(), side_of(number, 2)),
-    }
+    first, second = (f"substring_index(number, '/', {side})" for side in (1, -1))
+    whole = f"CASE WHEN {HOLDS_PAIR} THEN {first} WHEN NOT {ALLOWS_FRACTION} THEN number END"
     return (
-        lines.withColumn("number", F.when(well_formed(), F.col("stat_value")))
-        .withColumns({name: text.cast("bigint") for name, text in amounts.items()})
-        .withColumn("exact_amount", F.when(allows_fraction(), number).cast(EXACT))
-        .drop("number")
+        lines.selectExpr("*", f"if({WELL_FORMED}, stat_value, NULL) AS number")
+        .selectExpr(
+            "* EXCEPT (number)",
+            f"CAST({whole} AS BIGINT) AS amount",
+            f"CAST(if({HOLDS_PAIR}, {second}, NULL) AS BIGINT) AS second_amount",
+            f"CAST(if({ALLOWS_FRACTION}, number, NULL) AS {EXACT}) AS exact_amount",
+        )
     )
 
 
@@ -89,31 +79,24 @@ def yards_by(lines: DataFrame, keys: Sequence[str], measures: Sequence[str]) ->
 def fractions_as(totals: DataFrame, data_type: str) -> DataFrame:
     """Convert exact totals for output: ``double`` keeps fractions, ``bigint`` truncates them."""
     exact = [name for name, kind in totals.dtypes if kind.startswith("decimal")]
-    return totals.withColumns({name: F.col(name).cast(data_type) for name in exact})
+    return totals.withColumns({name: F.expr(f"CAST(`{name}` AS {data_type})") for name in exact})
 
 
 def typed_lines(lines: DataFrame) -> DataFrame:
-    """One row per number in the clean, catalogued lines: its ``measure``, ``amount`` and ``status``."""
-    names: dict[tuple[str, str], list[str]] = {}
-    for name, measure in MEASURES.items():
-        names.setdefault((measure.category, measure.stat_type), []).append(f"'{name}'")
-    cases = " ".join(
-        f"WHEN category = '{category}' AND stat_type = '{stat_type}' THEN array({', '.join(held)})"
-        for (category, stat_type), held in names.items()
-    )
-    value = F.col("stat_value")
-    status = F.when(value.isNull(), "missing").when(well_formed(), "ok").otherwise("malformed")
-    second_halves = [name for name, measure in MEASURES.items() if measure.side == 2]
-    number = F.when(F.col("measure").isin(second_halves), side_of(value, 2)).otherwise(
-        side_of(value, 1)
-    )
+    """One row per number in the clean, catalogued lines: ``measure``, ``amount`` and ``status``."""
+    held: dict[str, list[str]] = {}
+    for name in MEASURES:
+        held.setdefault(_test_for(name), []).append(name)
+    cases = " ".join(f"WHEN {test} THEN array({_quoted(names)})" for test, names in held.items())
+    status = F.when(F.expr(WELL_FORMED), "ok").when(F.isnull("stat_value"), "missing")
     # Adding zero turns the negative zero of "-0" into a plain one.
-    amount = F.when(F.col("status") == "ok", number.cast("double") + 0.0).otherwise(0.0)
+    number = "CAST(substring_index(stat_value, '/', if(side = 0, 1, -1)) AS DOUBLE) + 0"
     return (
         lines.where(is_clean() & records(*MEASURES))
-        .withColumn("status", status)
-        .withColumn("measure", F.explode(F.expr(f"CASE {cases} END")))
-        .select(*PLAYER_GAME, "player_name", "measure", amount.alias("amount"), "status")
+        .withColumn("status", status.otherwise("malformed"))
+        .selectExpr("*", f"posexplode(CASE {cases} END) AS (side, measure)")
+        .withColumn("amount", F.expr(f"if(status = 'ok', {number}, 0)"))
+        .select(*PLAYER_GAME, "player_name", "measure", "amount", "status")
     )
 
 
@@ -122,5 +105,23 @@ def _total(name: str) -> Column:
     amount = "exact_amount" if measure.fractional else "amount"
     if measure.side == 2:
         amount = "second_amount"
-    its_lines = f"category = '{measure.category}' AND stat_type = '{measure.stat_type}'"
-    return F.expr(f"coalesce(sum({amount}) FILTER (WHERE {its_lines}), 0) AS {name}")
+    return F.expr(f"coalesce(sum({amount}) FILTER (WHERE {_test_for(name)}), 0) AS {name}")
+
+
+def _test_for(measure: str) -> str:
+    return _tests_for([measure])[0]
+
+
+def _tests_for(measures: Sequence[str]) -> list[str]:
+    """One SQL condition per category, true for the lines that hold one of its given measures."""
+    stat_types: dict[str, set[str]] = {}
+    for name in measures:
+        stat_types.setdefault(MEASURES[name].category, set()).add(MEASURES[name].stat_type)
+    return [
+        f"(category = '{category}' AND stat_type IN ({_quoted(sorted(types))}))"
+        for category, types in stat_types.items()
+    ]
+
+
+def _quoted(constants: Sequence[str]) -> str:
+    return ", ".join(f"'{text}'" for text in constants)

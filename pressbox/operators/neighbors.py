@@ -33,7 +33,8 @@ def nearest_neighbors(points: DataFrame, count: int, cell_points: int = 1_000) -
     # A point is its own nearest neighbor, so one more is sought, and no more copies can matter.
     sought = count + 1
     copy_no = F.row_number().over(Window.partitionBy("point").orderBy("id"))
-    residents = materialize(points.withColumn("copy_no", copy_no).where(F.col("copy_no") <= sought))
+    numbered = points.withColumns({"copy_no": copy_no, "root": F.lit(0).cast("bigint")})
+    residents = materialize(numbered.where(F.col("copy_no") <= sought))
     residents, levels = _into_cells(residents, max(cell_points, 4 * sought))
     seekers = residents.where("copy_no = 1")
 
@@ -64,7 +65,7 @@ def _into_cells(points: DataFrame, cell_points: int) -> tuple[DataFrame, list[Da
     """Give each point a ``cell``, and return with them one table of cuts per level of the tree."""
     size, axes = points.agg(F.count("*"), F.max(F.size("point"))).first()
     nudge = (F.xxhash64("id") / 2.0**64) * _NUDGE
-    points = points.withColumn("cell", F.lit(0).cast("bigint"))
+    points = points.withColumn("cell", F.col("root"))
     levels = []
     while size > cell_points:
         fan_out = min(_MAX_FAN_OUT, math.ceil(size / cell_points))
@@ -89,7 +90,7 @@ def _into_cells(points: DataFrame, cell_points: int) -> tuple[DataFrame, list[Da
 def _visits(seekers: DataFrame, levels: Sequence[DataFrame]) -> DataFrame:
     """One row per seeker and cell, other than its own, that its radius reaches into."""
     visits = seekers.where("radius > 0").select(
-        "id", "point", "radius", F.col("cell").alias("home"), F.lit(0).cast("bigint").alias("cell")
+        "id", "point", "radius", F.col("cell").alias("home"), F.col("root").alias("cell")
     )
     along, reach = F.col("point")[F.col("axis")], F.col("radius") + _NUDGE
     for cuts in levels:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pressbox.catalog import (
     FRACTIONAL_CATEGORY,
-    MEASURES,
+    PAIR,
     PLAYER_GAME,
     PLAYER_SEASON,
     TEAM_GAME,
@@ -62,11 +62,10 @@ def _sums_by_type(lines: DataFrame, category: str, expected: Sequence[str]) -> d
     if len(found) > MAX_STAT_TYPES:
         raise ValueError(f"Category {category!r} has more than {MAX_STAT_TYPES} stat types")
 
-    pair = MEASURES["attempts"]
     amount = "exact_amount" if category == FRACTIONAL_CATEGORY else "amount"
     cells = []
     for stat_type in dict.fromkeys([*known, *found]):
-        if (category, stat_type) == (pair.category, pair.stat_type):
+        if (category, stat_type) == (PAIR.category, PAIR.stat_type):
             parts = zip(stat_type.split("/"), ("amount", "second_amount"))
         else:
             parts = [(stat_type, amount)]

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pressbox.catalog import (
     CATEGORIES,
     GAME_COUNTS,
+    MEASURES,
     PLAYER_GAME,
     PLAYER_SEASON,
     SCHOOL_SEASON,
@@ -86,13 +87,18 @@ def player_seasons(
     ``one_identity`` keeps only the main one. Season sums are truncated to whole numbers, so 2.5
     sacks become 2, unless ``keep_fractions`` is set.
     """
-    totals = season_totals(lines, CATEGORIES).withColumn("games", F.greatest(*GAME_COUNTS.values()))
-    names = identity.primary_identities(lines) if one_identity else identity.identities(lines)
-    return (
-        lookup(names, fractions_as(totals, "double" if keep_fractions else "bigint"), PLAYER_SEASON)
-        .where(F.col("games").isNotNull())
-        .select(*PLAYER_SEASONS.names)
+    # Own totals need no detour through games. Taken straight from the lines, they stay out of the
+    # shuffles of player-games, which nearly halves the bytes that the job shuffles.
+    own = total_by(lines.where(shows_appearance(*CATEGORIES)), PLAYER_SEASON, list(MEASURES))
+    context = season_totals(lines, list(GAME_COUNTS)).drop(*MEASURES)
+    totals = (
+        own.join(context, list(PLAYER_SEASON), "left")
+        .fillna(0, context.drop(*PLAYER_SEASON).columns)
+        .withColumn("games", F.greatest(*GAME_COUNTS.values()))
+        .transform(fractions_as, "double" if keep_fractions else "bigint")
     )
+    names = identity.primary_identities(lines) if one_identity else identity.identities(lines)
+    return lookup(names, totals, PLAYER_SEASON, "inner").select(*PLAYER_SEASONS.names)
 
 
 def games_played(lines: DataFrame) -> DataFrame:

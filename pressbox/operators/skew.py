@@ -11,16 +11,18 @@ from pressbox.session import materialize
 
 # The most rows of one group that a single task is given.
 MAX_GROUP_ROWS = 1_000_000
+# More partitions than any job has, so that coalescing to this many merges none.
+_ANY_NUMBER = 2**30
 
 
-def lookup(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left-join a table with one row per key, in a way that lets Spark split hot keys.
+def lookup(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join a table with one row per key to ``rows``, in a way that lets Spark split hot keys.
 
     Adaptive execution splits a skewed partition only if both sides come straight from a shuffle.
     An aggregate on the join key keeps its own partitioning instead, which would pin all rows of a
-    hot key to one task. Rebalancing the summary, the small side, gives that partitioning up.
+    hot key to one task. A coalesce that merges nothing makes the planner forget that partitioning.
     """
-    return rows.join(summary.hint("rebalance"), list(keys), "left")
+    return rows.join(summary.coalesce(_ANY_NUMBER), list(keys), how)
 
 
 def split_by_size(

@@ -12,7 +12,8 @@ from pressbox.operators import audits, schedule
 from pressbox.operators.lines import is_clean
 from pressbox.session import materialize
 from pressbox.sources import boxscores, feeds
-from pressbox.sources.store import SeasonTable
+from pressbox.sources.store import SeasonTable, Store
+from pressbox.sources.tables import read_table
 
 # What makes a game a different fixture or result; attendance, notes and the like do not.
 FIXTURE = (
@@ -53,6 +54,13 @@ class Corrections:
         table.merge(self.games, self.lines)
 
 
+def correct_store(landing_dir: str, store: Store) -> None:
+    """Merge all landed box scores and schedules into the store. Merging twice equals merging once."""
+    spark = store.spark
+    Corrections.from_payloads(read_table(spark, landing_dir, "boxscore_payloads")).merge_into(store.lines)
+    merge_schedules(read_table(spark, landing_dir, "schedule_payloads"), store.games)
+
+
 def merge_schedules(landed: DataFrame, table: SeasonTable) -> DataFrame:
     """Replace or add each landed game's row, and return the ``change_type`` of each such game."""
     entries = feeds.SCHEDULES.read(landed, "fetched_at", "entry_no")

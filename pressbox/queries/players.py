@@ -47,6 +47,16 @@ def player_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return players.own_totals(_lines(spark, data_dir), "puntReturns", "kickReturns")
 
 
+def player_punt_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each punt returner's returns, yards and touchdowns per season."""
+    return players.own_totals(_lines(spark, data_dir), "puntReturns")
+
+
+def player_kick_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each kick returner's returns, yards and touchdowns per season."""
+    return players.own_totals(_lines(spark, data_dir), "kickReturns")
+
+
 def player_fumbles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's fumbles per season."""
     return players.own_totals(_lines(spark, data_dir), "fumbles")

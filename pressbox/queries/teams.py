@@ -36,6 +36,11 @@ def team_defense(spark: SparkSession, data_dir: str) -> DataFrame:
     return teams.team_category(lines, "defensive", "interceptions")
 
 
+def team_interceptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The interceptions that each team made per game."""
+    return teams.team_category(read_table(spark, data_dir, "stat_lines"), "interceptions")
+
+
 def team_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's punt returns and kick returns in each game."""
     return teams.team_returns(read_table(spark, data_dir, "stat_lines"))

@@ -14,9 +14,23 @@ from pressbox.sources import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# These can only be chosen before a session starts.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every column expression triples the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+
 DEFAULT_SETTINGS = {
     # Split a hot join key even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join by hashing, without a sort, wherever every partition of one side proves to be small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Cached results are sized adaptively as well, and so are not written as many tiny files.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Equal stages then share their compiled code, across micro-batches and loop passes too.
+    "spark.sql.codegen.useIdInClassName": "false",
     # A stat line compresses to about three bytes, so even a small file is work for several tasks.
     "spark.sql.files.openCostInBytes": "128k",
     # A response body can exceed a megabyte; the usual 4,096 of them would not fit one batch.
@@ -31,13 +45,16 @@ DEFAULT_SETTINGS = {
 
 def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. The master and its resources are left to ``spark-submit``."""
-    builder = SparkSession.builder.appName("pressbox").config("spark.ui.enabled", "false")
-    return configure(builder.config(map=dict(settings or {})).getOrCreate())
+    builder = SparkSession.builder.appName("pressbox")
+    return configure(builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate())
 
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply ``DEFAULT_SETTINGS`` wherever the session has no value of its own."""
-    for key, value in DEFAULT_SETTINGS.items():
+    defaults = dict(DEFAULT_SETTINGS)
+    if _is_local(spark):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
@@ -49,7 +66,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not _is_local(spark):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="pressbox-"))
     return context.getCheckpointDir()
@@ -88,3 +105,7 @@ def run_together(spark: SparkSession, *steps: Callable[[], object]) -> None:
     with ThreadPoolExecutor(len(steps)) as pool:
         for outcome in [pool.submit(inherit(step)) for step in steps]:
             outcome.result()
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"

@@ -1,4 +1,8 @@
-"""CSV with a header, written and read so that every value comes back as it was."""
+"""CSV with a header, written and read so that every value comes back as it was.
+
+The one exception is the NUL character, which RFC 4180 does not allow and which Spark drops from
+some quoted values.
+"""
 
 from __future__ import annotations
 

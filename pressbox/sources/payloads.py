@@ -39,17 +39,17 @@ class EntryRules:
 
     @property
     def envelope_type(self) -> StructType:
-        return schema(entries=ArrayType(self.entry_type), closed=BOOLEAN, unparsed=TEXT)
+        return schema(body=ArrayType(ArrayType(self.entry_type)), closed=BOOLEAN, unparsed=TEXT)
 
 
 def envelope(body: Column, **numbers: Column) -> Column:
-    """Wrap a body as ``{"entries": <body>, "closed": true}``, after any numeric fields given.
+    """Wrap a body as ``{"body": [<body>], "closed": true}``, after any numeric fields given.
 
     On a bare body, Spark's parser takes a lone object for an array of one and ignores whatever
-    follows the array. Inside the envelope both are errors.
+    follows the array. Inside the envelope both are noticed.
     """
     fields = [F.concat(F.lit(f'"{name}":'), value, F.lit(",")) for name, value in numbers.items()]
-    return F.concat(F.lit("{"), *fields, F.lit('"entries":'), body, F.lit(',"closed":true}'))
+    return F.concat(F.lit("{"), *fields, F.lit('"body":['), body, F.lit('],"closed":true}'))
 
 
 def screen(payloads: DataFrame, rules: EntryRules) -> DataFrame:
@@ -62,19 +62,22 @@ def screen(payloads: DataFrame, rules: EntryRules) -> DataFrame:
 def judge(envelopes: DataFrame, rules: EntryRules) -> DataFrame:
     """Replace a column ``parsed``, of the rules' envelope type, by ``entries`` and ``reason``."""
     parsed = F.col("parsed")
+    found = F.get(parsed.body, 0)
     fits_type = parsed.unparsed.isNull()
     # Only a body that did not fit the declared type is read again, to see if it is JSON at all.
     loosely_parsed = F.from_json(parsed.unparsed, EntryRules(TEXT).envelope_type, STRICT_JSON)
-    readable = F.when(fits_type, _is_array(parsed)).otherwise(_is_array(loosely_parsed))
-    complete = fits_type & F.forall(parsed.entries, rules.is_complete).eqNullSafe(True)
+    readable = F.when(fits_type, _is_one_array(parsed)).otherwise(
+        F.exists(F.array(loosely_parsed), _is_one_array)
+    )
+    complete = fits_type & F.forall(found, rules.is_complete).eqNullSafe(True)
     reason = (
         F.when(~readable, "unreadable")
         .when(~complete, "incomplete")
-        .when(~F.exists(parsed.entries, rules.holds_data), "empty")
+        .when(~F.exists(found, rules.holds_data), "empty")
     )
     return (
         envelopes.withColumn("reason", _evaluated_once(reason))
-        .withColumn("entries", F.when(F.col("reason").isNull(), parsed.entries))
+        .withColumn("entries", F.when(F.col("reason").isNull(), found))
         .drop("parsed")
     )
 
@@ -93,8 +96,9 @@ def entries(screened: DataFrame) -> DataFrame:
     )
 
 
-def _is_array(parsed: Column) -> Column:
-    return parsed.unparsed.isNull() & parsed.closed.isNotNull() & parsed.entries.isNotNull()
+def _is_one_array(parsed: Column) -> Column:
+    is_json = parsed.unparsed.isNull() & parsed.closed.isNotNull()
+    return is_json & F.get(parsed.body, 0).isNotNull() & (F.size(parsed.body) == 1)
 
 
 def _evaluated_once(value: Column) -> Column:

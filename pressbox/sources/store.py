@@ -6,7 +6,7 @@ import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
-from urllib.parse import quote
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -42,6 +42,8 @@ class SeasonTable:
         if not filesystem.exists(self.spark, self.path):
             return no_rows(self.spark, self.schema)
         rows = self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
+        # A folder's name cannot tell empty text from null, and partition keys are never null.
+        rows = rows.fillna("", list(self.partitions))
         return rows.where(F.col("season").isin(*seasons)) if seasons else rows
 
     def replace(self, rows: DataFrame) -> None:
@@ -91,11 +93,10 @@ class SeasonTable:
 
     def _write_empty(self, partition: Row) -> None:
         """A dynamic overwrite skips a partition that is left without rows, so write it apart."""
-        folders = [f"{key}={quote(str(partition[key]), safe=' ')}" for key in self.partitions]
-        path = "/".join([self.path, *folders])
-        if filesystem.exists(self.spark, path):
+        file = self.read().where(self._within(partition)).select(F.input_file_name()).first()
+        if file:
             nothing = no_rows(self.spark, self.schema).drop(*self.partitions)
-            nothing.write.mode("overwrite").parquet(path)
+            nothing.write.mode("overwrite").parquet(unquote(file[0]).rpartition("/")[0])
 
 
 class Store:

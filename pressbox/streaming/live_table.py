@@ -36,7 +36,12 @@ class LiveTable:
             others = [name for name in self._folders() if name != folder]
             rows = self._current(rows.unionByName(self._scan(others)) if others else rows)
         # Sorted files let a reader that wants a few seasons skip the row groups of all others.
-        rows.sortWithinPartitions(*self.keys).write.mode("overwrite").parquet(f"{self.path}/{folder}")
+        (
+            rows.sortWithinPartitions(*self.keys)
+            .write.mode("overwrite")
+            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+            .parquet(f"{self.path}/{folder}")
+        )
 
     def read(self) -> DataFrame:
         """The current row of each key."""
