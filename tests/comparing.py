@@ -1,32 +1,43 @@
-"""Compare a Spark result with the answer of DuckDB."""
+"""Run queries, and compare their results with the answers of DuckDB."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import SparkSession
 
+from pressbox.queries.index import Query
 from pressbox.sources.tables import INPUT_SCHEMAS
 
 
+def run_all(spark: SparkSession, queries: Mapping[str, Query], data_dir: str) -> dict[str, Future]:
+    """Run the queries several at a time, as on small data each mostly waits for planning."""
+
+    def run(query: Query) -> pa.Table:
+        return query(spark, data_dir).toArrow()
+
+    with ThreadPoolExecutor(5) as pool:
+        return {name: pool.submit(run, query) for name, query in queries.items()}
+
+
 def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process database with a view of each input table in the folder."""
     connection = duckdb.connect()
     connection.sql("SET TimeZone = 'UTC'")
     for name in INPUT_SCHEMAS:
-        path = Path(data_dir, f"{name}.parquet")
-        if path.exists():
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).to_view(name)
+        connection.read_parquet(str(Path(data_dir, f"{name}.parquet"))).to_view(name)
     return connection
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(result: pa.Table, sql: str, data_dir: str) -> None:
     """Require the same columns, types and rows, in any row order and up to floating-point error."""
     connection = database(data_dir)
-    actual, expected = connection.from_arrow(result.toArrow()), connection.sql(sql)
+    actual, expected = connection.from_arrow(result), connection.sql(sql)
     assert list(zip(actual.columns, actual.types)) == list(zip(expected.columns, expected.types))
     found, wanted = _in_order(actual), _in_order(expected)
     assert found.num_rows == wanted.num_rows, f"{found.num_rows} rows, not {wanted.num_rows}"

@@ -1,0 +1,105 @@
+"""The store and the CSV files."""
+
+from __future__ import annotations
+
+import itertools
+
+import pytest
+from py4j.protocol import Py4JJavaError
+
+from pressbox.schemas import INT, ROSTERS, STAT_LINES, TEXT, schema
+from pressbox.sources.csv_files import read_csv, read_csv_by_header, write_csv
+from pressbox.sources.snapshots import SnapshotTable
+from pressbox.sources.store import Store
+from tests.builders import bag, files_in, frame, game, keyed, line, records
+
+TRICKY_CHARACTERS = '",\\\n\r \t#aé\x01\ufeff'
+
+
+@pytest.fixture
+def store(spark, tmp_path):
+    filled = Store(spark, str(tmp_path / "a store"))
+    lines = [line(season=season, game_id=season) for season in (2018, 2019, 2020)]
+    filled.lines.replace(frame(spark, "stat_lines", lines))
+    return filled
+
+
+def test_every_short_text_survives_csv(spark, tmp_path):
+    texts = ["".join(each) for n in range(4) for each in itertools.product(TRICKY_CHARACTERS, repeat=n)]
+    columns = schema(first=TEXT, place=INT, last=TEXT)
+    rows = [(text, place, text) for place, text in enumerate([*texts, None, "null", "007", "NaN"])]
+    write_csv(spark.createDataFrame(rows, columns), str(tmp_path))
+    assert set(map(tuple, read_csv(spark, str(tmp_path), columns).collect())) == set(rows)
+
+
+def test_empty_text_can_be_read_as_null(spark, tmp_path):
+    write_csv(frame(spark, "stat_lines", [line(player_name="")]), str(tmp_path), "season")
+    read = read_csv(spark, str(tmp_path), STAT_LINES, empty_as_null=True)
+    assert bag(read) == bag([line(player_name=None)])
+
+
+def test_a_file_with_other_columns_is_an_error(spark, tmp_path):
+    (tmp_path / "swapped.csv").write_text("b,a\n1,2\n")
+    with pytest.raises(Py4JJavaError, match="header does not conform"):
+        read_csv(spark, str(tmp_path), schema(a=INT, b=INT)).collect()
+
+
+def test_files_are_aligned_by_their_own_headers(spark, tmp_path):
+    folder = tmp_path / "odd [name] 100% + more"
+    folder.mkdir()
+    (folder / "a.csv").write_text('player_id,school,home_city\n1,"North,\nUpper", Ash\n')
+    (folder / "b.csv").write_bytes(b"\xef\xbb\xbfschool,hobby,player_id\r\nSouth,chess,2\r\n")
+    (folder / "header only.csv").write_text("player_id\n")
+    rows = keyed(read_csv_by_header(spark, str(tmp_path), ROSTERS), "player_id")
+    assert {key: (row["school"], row["home_city"]) for key, row in rows.items()} == {
+        1: ("North,\nUpper", " Ash"),
+        2: ("South", None),
+    }
+
+
+def test_replacing_a_season_leaves_the_files_of_the_others(spark, store, tmp_path):
+    before = files_in(tmp_path)
+    store.lines.replace(frame(spark, "stat_lines", [line(season=2019, game_id=7)]))
+    assert set(keyed(store.lines.read(), "game_id")) == {2018, 7, 2020}
+    gone = before.items() - files_in(tmp_path).items()
+    assert {path.parent.name for path, _ in gone} == {"season=2019"}
+
+
+def test_reading_a_season_opens_no_other(store, tmp_path):
+    for path in files_in(tmp_path):
+        if path.parent.name != "season=2019":
+            # Corrupted on purpose: opening this file would fail.
+            path.write_bytes(b"not parquet")
+    assert [row["game_id"] for row in records(store.lines.read(2019))] == [2019]
+
+
+def test_a_merge_can_replace_add_and_empty(spark, store, tmp_path):
+    untouched = files_in(tmp_path / "a store" / "stat_lines" / "season=2018")
+    keys = spark.createDataFrame(
+        [(2019, 2019), (2020, 2020), (2021, 1), (2022, 1)], "season int, game_id bigint"
+    )
+    new_lines = [line(season=2019, game_id=2019, stat_value="5"), line(season=2021, game_id=1)]
+    for _ in range(2):
+        store.lines.merge(keys, frame(spark, "stat_lines", new_lines))
+        assert bag(store.lines.read()) == bag([line(season=2018, game_id=2018), *new_lines])
+    assert untouched.items() <= files_in(tmp_path).items()
+
+
+@pytest.mark.parametrize("old_type", ["regular", "all-star, 50%/50%", ""])
+def test_a_merge_follows_a_row_to_another_partition(spark, store, old_type):
+    store.games.replace(frame(spark, "games", [game(1, "North", "South", season_type=old_type)]))
+    moved = frame(spark, "games", [game(1, "North", "South", season=2020)])
+    store.games.merge(moved.select("game_id"), moved)
+    assert [row["season"] for row in records(store.games.read())] == [2020]
+
+
+def test_a_snapshot_that_was_not_committed_is_not_seen(spark, tmp_path):
+    table = SnapshotTable(spark, str(tmp_path))
+    with pytest.raises(FileNotFoundError):
+        table.read()
+    table.commit(spark.range(3), "first")
+    with pytest.raises(Exception, match="lost"):
+        table.commit(spark.range(5).selectExpr("if(id < 4, id, raise_error('lost')) AS id"), "second")
+    assert (table.batches(), table.read().count()) == (["first"], 3)
+    table.commit(table.read().union(table.read()), "second")
+    assert (table.batches(), table.read().count()) == (["first", "second"], 6)
