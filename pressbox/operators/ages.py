@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pressbox.functions.text import deletion_hashes, folded, name_key
 from pressbox.functions.values import is_finite
+from pressbox.operators import trajectories
 from pressbox.operators.careers import CAREER, PRODUCTIVE_RECEPTIONS
 from pressbox.operators.skew import lookup
 from pressbox.session import materialize
@@ -29,6 +30,34 @@ def receiver_ages(
     return lookup(receivers, listed, ["spelling"]).drop("spelling").fillna({"status": "unlisted"})
 
 
+def prospect_board(skill_stats: DataFrame, ages: DataFrame) -> DataFrame:
+    """Productive receivers of known age, with how dominant they were and how young they broke out.
+
+    The listed age is taken to be that in the player's last season under the listed name. A player
+    whose spellings are listed with ages that contradict each other is left out.
+    """
+    birth_year = F.round(F.col("last_season") - F.col("age"), 6)
+    known = (
+        receiver_ages(skill_stats, ages)
+        .groupBy("player_id")
+        .agg(F.min(birth_year).alias("born"), F.max(birth_year).alias("born_by"))
+        .where("born = born_by")
+    )
+    return (
+        known.join(trajectories.dominators(skill_stats), "player_id")
+        .join(trajectories.breakouts(skill_stats), "player_id", "left")
+        .select(
+            *CAREER,
+            "last_season",
+            F.round(F.col("last_season") - F.col("born"), 6).alias("age"),
+            "peak_dominator",
+            "final_dominator",
+            "breakout_season",
+            F.round(F.col("breakout_season") - F.col("born"), 6).alias("breakout_age"),
+        )
+    )
+
+
 def link_names(ages: DataFrame, skill_stats: DataFrame) -> DataFrame:
     """Find the player behind each distinct listed name, by the first of three tests that has one.
 

@@ -9,13 +9,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pressbox.catalog import CATEGORIES, GAME, MEASURES, PLAYER_GAME, TEAM_GAME, stat_types_of
+from pressbox.functions.text import folded
 from pressbox.functions.values import WELL_FORMED
+from pressbox.operators import schedule
 from pressbox.operators.lines import is_clean, records, shows_appearance, total_by
 from pressbox.schemas import STAT_LINES
 from pressbox.session import materialize
 
 # Each passing total, and the receiving total that counts the same plays.
 _SAME_PLAYS = {"completions": "receptions", "pass_yds": "rec_yds", "pass_tds": "rec_tds"}
+# Touchdowns that no two categories both count, and what each is worth before the try.
+_SCORING = ("rush_tds", "rec_tds", "punt_return_tds", "kick_return_tds")
+_TOUCHDOWN_POINTS = 6
 
 
 def bad_values(lines: DataFrame) -> DataFrame:
@@ -88,12 +93,11 @@ def coverage(games: DataFrame, lines: DataFrame) -> DataFrame:
     scored = F.col("home_points").isNotNull() & F.col("away_points").isNotNull()
     scheduled = games.select(*GAME, "home_team", "away_team", scored.alias("scored")).distinct()
     line_count = F.zeroifnull(F.sum("count"))
-    has_home, has_away = (F.bool_or(F.col("school") == F.col(side)) for side in scheduled.columns[2:4])
     status = (
         F.when(F.count("scored") == 0, "unscheduled")
         .when((line_count == 0) & ~F.bool_or("scored"), "unplayed")
         .when(line_count == 0, "missing")
-        .when(has_home & has_away, "complete")
+        .when(F.expr("bool_or(school = home_team) AND bool_or(school = away_team)"), "complete")
         .otherwise("partial")
     )
     return (
@@ -105,6 +109,43 @@ def coverage(games: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+def impossible_scores(lines: DataFrame, games: DataFrame) -> DataFrame:
+    """The team-games whose touchdowns alone are worth more than the final score.
+
+    A game that was stored twice balances in every other check, but shows up here.
+    """
+    scored = total_by(lines.where(records(*_SCORING)), TEAM_GAME, _SCORING)
+    return (
+        scored.withColumn("touchdowns", sum(map(F.col, _SCORING)))
+        .join(schedule.results(games), list(TEAM_GAME))
+        .where(F.col("touchdowns") * _TOUCHDOWN_POINTS > F.col("points_for"))
+        .select(*TEAM_GAME, "touchdowns", F.col("points_for").alias("points"))
+    )
+
+
+def school_aliases(lines: DataFrame, games: DataFrame) -> DataFrame:
+    """The school names in the lines that the schedule lacks, with the name that is likely meant.
+
+    That is the scheduled name which differs only in case and outer spaces; of several, the one
+    with the most games. It is null if there is none.
+    """
+    scheduled = (
+        games.select("game_id", F.explode(F.array("home_team", "away_team")).alias("school"))
+        .groupBy("school")
+        .agg(F.count_distinct("game_id").alias("games"))
+    )
+    usual = scheduled.groupBy(folded("school").alias("spelling")).agg(
+        F.min(F.struct(-F.col("games"), "school"))["school"].alias("scheduled_as")
+    )
+    return (
+        lines.groupBy("school")
+        .agg(F.count("*").alias("line_count"))
+        .join(scheduled, "school", "left_anti")
+        .join(usual, folded("school") == F.col("spelling"), "left")
+        .select("school", "scheduled_as", "line_count")
+    )
+
+
 def differences(stored: DataFrame, landed: DataFrame, landed_games: DataFrame) -> DataFrame:
     """The clean lines of refetched games whose number of copies differs from that in the store.
 

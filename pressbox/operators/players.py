@@ -150,15 +150,19 @@ def defense_shares(lines: DataFrame) -> DataFrame:
     )
 
 
-def passer_ratings(lines: DataFrame) -> DataFrame:
-    """Completion rate, yards per attempt and passing efficiency, all from season sums."""
+def passing_rates() -> dict[str, Column]:
+    """Completion rate, yards per attempt and passing efficiency of a row of passing totals."""
     points = sum(weight * F.col(name) for name, weight in EFFICIENCY_WEIGHTS.items())
-    rates = {
+    return {
         "completion_rate": F.try_divide("completions", "attempts"),
         "yds_per_attempt": F.try_divide("pass_yds", "attempts"),
         "efficiency": F.try_divide(points, "attempts"),
     }
-    return own_totals(lines, "passing").where("attempts > 0").withColumns(rates)
+
+
+def passer_ratings(lines: DataFrame) -> DataFrame:
+    """Each passer's season totals, and the rates of those totals."""
+    return own_totals(lines, "passing").where("attempts > 0").withColumns(passing_rates())
 
 
 def _game_counts(categories: Sequence[str]) -> list[Column]:

@@ -24,6 +24,21 @@ def provider_ratings(team_ratings: DataFrame) -> DataFrame:
     )
 
 
+def revisions(team_ratings: DataFrame, landed: DataFrame) -> DataFrame:
+    """The landed ratings that are new or differ from the stored ones, each at its latest value."""
+    newest = F.max(F.struct("fetched_at", "payload_id", "entry_no", "rating"))["rating"]
+    change = F.round(F.col("landed_rating") - F.col("stored_rating"), 6)
+    stored = provider_ratings(team_ratings).withColumnRenamed("rating", "stored_rating")
+    return (
+        landed.dropna(subset=["school", "rating"])
+        .groupBy(*SCHOOL_SEASON)
+        .agg(newest.alias("landed_rating"))
+        .join(stored, list(SCHOOL_SEASON), "left")
+        .select(*SCHOOL_SEASON, "stored_rating", "landed_rating", change.alias("change"))
+        .where(~F.col("change").eqNullSafe(0))
+    )
+
+
 def opponent_strength(lines: DataFrame, games: DataFrame, team_ratings: DataFrame) -> DataFrame:
     """The mean rating of the opponents that each passer, rusher and receiver met in a season."""
     pairings = F.array_distinct(

@@ -102,6 +102,25 @@ def breakouts(skill_stats: DataFrame, receptions_over: int = PRODUCTIVE_RECEPTIO
     )
 
 
+def dominators(skill_stats: DataFrame) -> DataFrame:
+    """Each player's best and last dominator rating: the mean share of yards and of touchdowns.
+
+    Where the team caught no touchdown in the player's games, the share of yards stands alone.
+    """
+    yards = F.try_divide("rec_yds", "team_rec_yds")
+    dominator = (yards + F.coalesce(F.try_divide("rec_tds", "team_rec_tds"), yards)) / 2
+    return (
+        season_records(skill_stats)
+        .groupBy("player_id")
+        .agg(
+            F.max_by("player_name", "season").alias("player_name"),
+            F.max("season").alias("last_season"),
+            F.max(dominator).alias("peak_dominator"),
+            F.max_by(dominator, "season").alias("final_dominator"),
+        )
+    )
+
+
 def share_trends(skill_stats: DataFrame) -> DataFrame:
     """Each receiver's yardage share, its percentile in the season and its change in a year."""
     shares = (

@@ -10,8 +10,9 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from pressbox.catalog import ALL_SEASONS, SCHOOL_SEASON
+from pressbox.catalog import ALL_SEASONS
 from pressbox.operators.lines import is_clean
+from pressbox.plans.requests import boxscore_requests, roster_requests
 from pressbox.session import cached, materialize
 from pressbox.sources import boxscores, feeds, payloads, undeclared
 from pressbox.sources.store import SeasonTable, Store, by_season
@@ -31,8 +32,7 @@ def ingest_rosters(
     landed: DataFrame, lines: DataFrame, store: Store, seasons: Sequence[int] = ALL_SEASONS
 ) -> None:
     """Store the rosters of the schools that have clean ``lines`` in the same season."""
-    schools = feeds.in_scope(lines, seasons).where(is_clean()).select(*SCHOOL_SEASON).distinct()
-    wanted = _requested_for(feeds.in_scope(landed, seasons), schools)
+    wanted = _requested_for(feeds.in_scope(landed, seasons), roster_requests(lines, seasons))
     _ingest_flat(feeds.ROSTERS, wanted, store, store.rosters)
 
 
@@ -40,14 +40,12 @@ def ingest_lines(
     landed: DataFrame, schedules: DataFrame, store: Store, seasons: Sequence[int] = ALL_SEASONS
 ) -> None:
     """Store the clean lines of the scheduled weeks, each game as its latest sound response has it."""
-    games = feeds.SCHEDULES.read(feeds.in_scope(schedules, seasons))
-    weeks = feeds.scheduled_weeks(games).select(*feeds.WEEK)
 
     def clean_lines(screened: DataFrame) -> DataFrame:
         current = boxscores.latest(boxscores.documents(screened))
         return boxscores.flatten(by_season(current)).where(is_clean())
 
-    wanted = _requested_for(feeds.in_scope(landed, seasons), weeks)
+    wanted = _requested_for(feeds.in_scope(landed, seasons), boxscore_requests(schedules, seasons))
     _store(boxscores.screen(wanted), clean_lines, store.lines, store.quarantine("boxscore"))
 
 

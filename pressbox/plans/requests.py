@@ -1,0 +1,49 @@
+"""Which responses a run needs. The ingest reads just these, and a fetcher can work off the rest."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from pressbox.catalog import ALL_SEASONS, SCHOOL_SEASON
+from pressbox.operators.lines import is_clean
+from pressbox.sources import boxscores, feeds
+
+
+def boxscore_requests(schedules: DataFrame, seasons: Sequence[int] = ALL_SEASONS) -> DataFrame:
+    """The keys of the weeks that the landed schedules call for."""
+    games = feeds.SCHEDULES.read(feeds.in_scope(schedules, seasons))
+    return feeds.scheduled_weeks(games).select(*feeds.WEEK)
+
+
+def roster_requests(lines: DataFrame, seasons: Sequence[int] = ALL_SEASONS) -> DataFrame:
+    """The keys of the rosters needed: each season's schools that have a clean line."""
+    return feeds.in_scope(lines, seasons).where(is_clean()).select(*SCHOOL_SEASON).distinct()
+
+
+def unanswered(
+    *, schedules: DataFrame, box_scores: DataFrame, lines: DataFrame, rosters: DataFrame
+) -> DataFrame:
+    """The needed requests without a sound response, with the failed attempts at each so far."""
+    weeks = _open(boxscore_requests(schedules), boxscores.screen(feeds.in_scope(box_scores)))
+    squads = _open(roster_requests(lines), feeds.ROSTERS.screen(feeds.in_scope(rosters)))
+    return (
+        weeks.withColumn("feed", F.lit("boxscore"))
+        .unionByName(squads.withColumn("feed", F.lit("roster")), allowMissingColumns=True)
+        .select("feed", *feeds.WEEK, "school", "attempts", "last_attempt_at")
+    )
+
+
+def _open(requests: DataFrame, screened: DataFrame) -> DataFrame:
+    tried = screened.groupBy(*requests.columns).agg(
+        F.count("*").alias("attempts"),
+        F.count("reason").alias("failures"),
+        F.max("fetched_at").alias("last_attempt_at"),
+    )
+    return (
+        requests.join(tried, requests.columns, "left")
+        .fillna(0, ["attempts", "failures"])
+        .where("attempts = failures")
+    )

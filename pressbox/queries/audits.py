@@ -28,3 +28,17 @@ def boxscore_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.coverage(
         read_table(spark, data_dir, "games"), read_table(spark, data_dir, "stat_lines")
     )
+
+
+def score_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The team-games with more touchdowns in the lines than the final score allows."""
+    return audits.impossible_scores(
+        read_table(spark, data_dir, "stat_lines"), read_table(spark, data_dir, "games")
+    )
+
+
+def school_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """School names in the lines that no schedule has, and the scheduled name likely meant."""
+    return audits.school_aliases(
+        read_table(spark, data_dir, "stat_lines"), read_table(spark, data_dir, "games")
+    )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pressbox.operators import ages, careers, marts, players, trajectories
+from pressbox.operators import ages, careers, marts, players, trajectories, unit_careers
 from pressbox.plans.publish import profile_receivers
 from pressbox.session import scratch_folder
 from pressbox.sources.csv_files import write_csv
@@ -49,6 +49,23 @@ def rusher_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return trajectories.rusher_profiles(_seasons(spark, data_dir))
 
 
+def passer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each passer's career totals and efficiency, and their most efficient full season."""
+    return unit_careers.passer_profiles(read_table(spark, data_dir, "stat_lines"))
+
+
+def defender_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each defender's career totals, best seasons and shares of the team's tackles and sacks."""
+    return unit_careers.defender_profiles(read_table(spark, data_dir, "stat_lines"))
+
+
+def person_careers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Career yardage per person, over all the ids that the rosters show to be theirs."""
+    return unit_careers.person_careers(
+        read_table(spark, data_dir, "stat_lines"), read_table(spark, data_dir, "rosters")
+    )
+
+
 def breakout_season(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first season in which each receiver was a main target, and how early it came."""
     return trajectories.breakouts(_seasons(spark, data_dir))
@@ -64,6 +81,12 @@ def receiver_ages(spark: SparkSession, data_dir: str) -> DataFrame:
     return ages.receiver_ages(_seasons(spark, data_dir), read_table(spark, data_dir, "player_ages"))
 
 
+def prospect_board(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Receivers of known age with their dominator ratings and the age at which they broke out."""
+    listed = read_table(spark, data_dir, "player_ages")
+    return ages.prospect_board(_seasons(spark, data_dir), listed)
+
+
 def fuzzy_name_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The player behind each name in the age list, despite suffixes, punctuation and typos."""
     return ages.link_names(read_table(spark, data_dir, "player_ages"), _seasons(spark, data_dir))

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pressbox.plans import ingest
+from pressbox.plans import ingest, requests
 from pressbox.session import scratch_folder
 from pressbox.sources import boxscores, feeds, json_files, payloads, undeclared
 from pressbox.sources.store import Store, by_season
@@ -84,6 +84,16 @@ def scheduled_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The box-score and roster requests that a run needs, and that no sound response answers yet."""
+    return requests.unanswered(
+        schedules=read_table(spark, data_dir, "schedule_payloads"),
+        box_scores=read_table(spark, data_dir, "boxscore_payloads"),
+        lines=read_table(spark, data_dir, "stat_lines"),
+        rosters=read_table(spark, data_dir, "roster_payloads"),
+    )
+
+
 def payload_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which fields the flat feeds deliver in each season, and in which kinds, to catch drift."""
     responses = [

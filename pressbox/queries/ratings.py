@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pressbox.operators import elo, ratings, schedule
+from pressbox.sources import feeds
 from pressbox.sources.tables import read_table
 
 
@@ -35,3 +36,10 @@ def opponent_rating(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "games"),
         read_table(spark, data_dir, "team_ratings"),
     )
+
+
+def rating_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ratings that the provider has added or revised since they were stored."""
+    responses = read_table(spark, data_dir, "rating_payloads")
+    landed = feeds.RATINGS.read(responses, "fetched_at", "entry_no")
+    return ratings.revisions(read_table(spark, data_dir, "team_ratings"), landed)
