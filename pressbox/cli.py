@@ -103,7 +103,7 @@ def _list(options: argparse.Namespace) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("pressbox", description="College football box scores on Spark.")
+    parser = argparse.ArgumentParser("pressbox", description="Football box scores on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(name: str, command: Callable, *folders: str) -> argparse.ArgumentParser:

@@ -45,7 +45,7 @@ def contract(links: pd.DataFrame, within: list[str]) -> pd.DataFrame:
 
 
 def conjugate_gradient(terms: pd.DataFrame, tolerance: float) -> pd.DataFrame:
-    """Solve one sparse symmetric system, given as ``row``, ``column``, ``weight`` and ``target``."""
+    """Solve a sparse symmetric system of ``row``, ``column``, ``weight`` and ``target``."""
     codes, unknowns = pd.factorize(pd.concat([terms["row"], terms["column"]]))
     row, column = codes.reshape(2, -1)
     weight = terms["weight"].to_numpy()
@@ -68,13 +68,15 @@ def elo_weeks(meetings: pd.DataFrame, start: float, scale: float, k_factor: floa
     school, opponent = codes.reshape(2, -1)
     games, points = meetings["games"].to_numpy(), meetings["points"].to_numpy()
     rating = np.full(len(schools), start)
+    calendar = meetings.groupby(["postseason", "week"]).indices
     weeks = []
-    for (postseason, week), rows in sorted(meetings.groupby(["postseason", "week"]).indices.items()):
+    for (postseason, week), rows in sorted(calendar.items()):
         playing, slot = np.unique(school[rows], return_inverse=True)
         expected = 1 / (1 + 10 ** ((rating[opponent[rows]] - rating[school[rows]]) / scale))
         played = np.bincount(slot, games[rows])
         before = rating[playing]
-        rating[playing] += k_factor * np.bincount(slot, points[rows] - games[rows] * expected) / played
+        surprise = np.bincount(slot, points[rows] - games[rows] * expected) / played
+        rating[playing] += k_factor * surprise
         columns = {
             "postseason": postseason,
             "week": week,

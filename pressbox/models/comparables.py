@@ -31,6 +31,8 @@ def similar_receivers(skill_stats: DataFrame, count: int = 5) -> DataFrame:
     receivers = materialize(career_features(skill_stats))
     features = receivers.drop("player_id").columns
     spreads = receivers.agg(*map(F.stddev_pop, features)).first()
-    scaled = [F.col(name) / spread if spread else F.lit(0.0) for name, spread in zip(features, spreads)]
+    scaled = [
+        F.col(name) / spread if spread else F.lit(0.0) for name, spread in zip(features, spreads)
+    ]
     points = receivers.select(F.col("player_id").alias("id"), F.array(*scaled).alias("point"))
     return nearest_neighbors(points, count).withColumnRenamed("id", "player_id")

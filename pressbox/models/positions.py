@@ -53,7 +53,9 @@ def predict_positions(
         predicted = F.lit(None).cast("string")
     else:
         label = F.array_position(F.lit(POSITIONS), F.col("roster_position")) - 1
-        forest = RandomForestClassifier(numTrees=12, maxDepth=8, featureSubsetStrategy="0.5", seed=1)
+        forest = RandomForestClassifier(
+            numTrees=12, maxDepth=8, featureSubsetStrategy="0.5", seed=1
+        )
         later = forest.fit(training.withColumn("label", label)).transform(later)
         predicted = F.lit(POSITIONS)[F.col("prediction").cast("int")]
     return later.select(*PLAYER_SEASON, "roster_position", predicted.alias("predicted_position"))

@@ -32,7 +32,7 @@ def examples(skill_stats: DataFrame) -> DataFrame:
 
 
 def next_season_yards(skill_stats: DataFrame, last_training_season: int = 2015) -> DataFrame:
-    """Fit a linear model up to one season and project all later ones; null if it has no examples."""
+    """Fit a linear model up to one season and project all later ones; null without examples."""
     rows = materialize(examples(skill_stats))
     is_past = F.col("season") <= last_training_season
     training, later = rows.where(is_past).dropna(subset="actual_yds"), rows.where(~is_past)

@@ -48,8 +48,8 @@ def win_probabilities(
     """Fit a logistic model up to one season and apply it to later games; null without examples."""
     rows = materialize(matchups(games, team_ratings))
     is_past = F.col("season") <= last_training_season
-    chance = _fit(rows.where(is_past).dropna(subset="home_won"))
-    return rows.where(~is_past).select("game_id", "season", "home_won", chance.alias("home_win_prob"))
+    chance = _fit(rows.where(is_past).dropna(subset="home_won")).alias("home_win_prob")
+    return rows.where(~is_past).select("game_id", "season", "home_won", chance)
 
 
 def _fit(training: DataFrame) -> Column:

@@ -99,7 +99,8 @@ def _ages_by(ages: DataFrame, name: Column) -> DataFrame:
     age = F.when(is_finite(F.col("age")), F.col("age"))
     is_single = F.min(age) == F.max(age)
     status = F.when(is_single, "matched").when(~is_single, "ambiguous").otherwise("no_age")
-    return ages.groupBy(name).agg(F.when(is_single, F.min(age)).alias("age"), status.alias("status"))
+    single_age = F.when(is_single, F.min(age))
+    return ages.groupBy(name).agg(single_age.alias("age"), status.alias("status"))
 
 
 def _match(career: Column, candidates: Column, edits: Column) -> Column:

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from pressbox.catalog import MEASURES, PLAYER_GAME, PLAYER_SEASON, YARDAGE
 from pressbox.operators.lines import fractions_as, records, total_by, yards_by
+from pressbox.operators.skew import lookup
+from pressbox.session import materialize
 
 LEADER_MEASURES = (*YARDAGE, "receptions", "def_tot", "def_sacks", "def_int")
 
@@ -20,7 +22,7 @@ def season_leaders(
 
     Distinct totals are ranked, not players, so that even a huge tie never meets in one task.
     """
-    totals = (
+    totals = materialize(
         total_by(lines.where(records(*measures)), PLAYER_SEASON, measures)
         .transform(fractions_as, "double")
         .unpivot(list(PLAYER_SEASON), list(measures), "measure", "total")
@@ -37,8 +39,7 @@ def season_leaders(
         .withColumn("leader_rank", players_ahead + 1)
         .where(F.col("leader_rank") <= top)
     )
-    # At most ``top`` rows per season and measure are broadcast, however many players there are.
-    return totals.join(F.broadcast(ranks), ["season", "measure", "total"]).select(
+    return lookup(totals, ranks, ["season", "measure", "total"], "inner").select(
         "season", "measure", "player_id", "total", F.col("leader_rank").cast("int")
     )
 
@@ -67,7 +68,7 @@ def record_book(lines: DataFrame, top: int = 3) -> DataFrame:
 
 
 def yardage_quantiles(lines: DataFrame, percents: Sequence[int] = (25, 50, 90, 99)) -> DataFrame:
-    """Percentiles of single-game yardage per season and category, to within 0.01 percent in rank."""
+    """Percentiles of single-game yards per season and category, within 0.01 percent in rank."""
     quantiles = F.percentile_approx("yards", [percent / 100 for percent in percents], 10_000)
     return (
         performances(lines)

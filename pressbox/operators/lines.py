@@ -47,14 +47,11 @@ def with_amounts(lines: DataFrame) -> DataFrame:
     """
     first, second = (f"substring_index(number, '/', {side})" for side in (1, -1))
     whole = f"CASE WHEN {HOLDS_PAIR} THEN {first} WHEN NOT {ALLOWS_FRACTION} THEN number END"
-    return (
-        lines.selectExpr("*", f"if({WELL_FORMED}, stat_value, NULL) AS number")
-        .selectExpr(
-            "* EXCEPT (number)",
-            f"CAST({whole} AS BIGINT) AS amount",
-            f"CAST(if({HOLDS_PAIR}, {second}, NULL) AS BIGINT) AS second_amount",
-            f"CAST(if({ALLOWS_FRACTION}, number, NULL) AS {EXACT}) AS exact_amount",
-        )
+    return lines.selectExpr("*", f"if({WELL_FORMED}, stat_value, NULL) AS number").selectExpr(
+        "* EXCEPT (number)",
+        f"CAST({whole} AS BIGINT) AS amount",
+        f"CAST(if({HOLDS_PAIR}, {second}, NULL) AS BIGINT) AS second_amount",
+        f"CAST(if({ALLOWS_FRACTION}, number, NULL) AS {EXACT}) AS exact_amount",
     )
 
 
@@ -71,7 +68,7 @@ def total_by(
 
 
 def yards_by(lines: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    """One row per ``keys`` with a clean line of the yardage measures, and their sum as ``yards``."""
+    """One row per ``keys`` with a clean line of the measures, and their sum as ``yards``."""
     yards = F.zeroifnull(F.sum("amount")).alias("yards")
     return total_by(lines.where(records(*measures)), keys, (), yards)
 

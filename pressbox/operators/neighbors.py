@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from pressbox.functions import kernels
@@ -105,16 +105,19 @@ def _search_in_shifts(
 ) -> DataFrame:
     """Search the visited cells, splitting a crowd of visitors so that no group is unbounded."""
     shifts = visits.groupBy("cell").agg(F.ceil(F.count("*") / shift_size).alias("shifts"))
-    visitors = lookup(visits, shifts, ["cell"]).withColumn("shift", F.pmod(F.xxhash64("id"), "shifts"))
-    hosts = residents.join(shifts, "cell").withColumn(
-        "shift", F.explode(F.sequence(F.lit(0), F.col("shifts") - 1))
-    )
+    one_shift = F.pmod(F.xxhash64("id"), "shifts")
+    every_shift = F.explode(F.sequence(F.lit(0), F.col("shifts") - 1))
+    visitors = lookup(visits, shifts, ["cell"]).withColumn("shift", one_shift)
+    hosts = residents.join(shifts, "cell").withColumn("shift", every_shift)
     return _search(visitors, hosts, count, ["cell", "shift"])
 
 
 def _search(seekers: DataFrame, residents: DataFrame, count: int, keys: list[str]) -> DataFrame:
-    def grouped(rows: DataFrame):
-        return rows.select(*(F.col(name).alias(name) for name in (*keys, "id", "point"))).groupBy(keys)
+    columns = [*keys, "id", "point"]
+
+    def grouped(rows: DataFrame) -> GroupedData:
+        """Both sides stem from one table; naming the columns anew lets Spark tell them apart."""
+        return rows.select(*columns).toDF(*columns).groupBy(*keys)
 
     return (
         grouped(seekers)

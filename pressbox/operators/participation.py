@@ -16,7 +16,7 @@ _SKETCH_BITS = 15
 
 
 def sketch_players(lines: DataFrame) -> DataFrame:
-    """Per season and category, the number of clean lines and a HyperLogLog sketch of the players."""
+    """Per season and category, the number of clean lines and a HyperLogLog sketch of players."""
     return (
         lines.where(is_clean())
         .groupBy("season", "category")

@@ -26,6 +26,7 @@ from pressbox.operators.lines import fractions_as, shows_appearance, total_by
 from pressbox.operators.skew import lookup
 from pressbox.operators.teams import with_team_totals
 from pressbox.schemas import PLAYER_SEASONS
+from pressbox.session import materialize
 
 # For each category, the team measures that are totalled over the player's games in it. Pass
 # attempts go with receiving, where they stand in for the routes that a receiver ran.
@@ -102,7 +103,7 @@ def player_seasons(
 
 
 def games_played(lines: DataFrame) -> DataFrame:
-    """Each player's games per category, the largest of these counts, and the games with any line."""
+    """Each player's games per category, the largest of these, and the games with any line."""
     flags = [F.bool_or(shows_appearance(each)).alias(f"in_{each}") for each in GAME_COUNTS]
     return (
         total_by(lines, PLAYER_GAME, (), *flags)
@@ -121,18 +122,13 @@ def receiving_yards(lines: DataFrame, keys: Sequence[str] = PLAYER_SEASON) -> Da
 
 def receiving_shares(lines: DataFrame) -> DataFrame:
     """Each receiver's share of a school's yards, in their own games and over the whole season."""
-    keys = (*SCHOOL_SEASON, "player_id")
-    receivers = receiving_yards(lines, keys)
-    schools = total_by(lines.where(shows_appearance("receiving")), SCHOOL_SEASON, ["rec_yds"])
-    return lookup(receivers, schools.toDF(*SCHOOL_SEASON, "school_rec_yds"), SCHOOL_SEASON).select(
-        *keys,
-        "rec_games",
-        "rec_yds",
-        "team_rec_yds",
-        "school_rec_yds",
-        ieee_ratio("rec_yds", "team_rec_yds").alias("ms_rec_yds"),
-        ieee_ratio("rec_yds", "school_rec_yds").alias("season_share"),
-    )
+    receivers = materialize(receiving_yards(lines, (*SCHOOL_SEASON, "player_id")))
+    schools = receivers.groupBy(*SCHOOL_SEASON).agg(F.sum("rec_yds").alias("school_rec_yds"))
+    shares = {
+        "ms_rec_yds": ieee_ratio("rec_yds", "team_rec_yds"),
+        "season_share": ieee_ratio("rec_yds", "school_rec_yds"),
+    }
+    return lookup(receivers, schools, SCHOOL_SEASON).withColumns(shares)
 
 
 def defense_shares(lines: DataFrame) -> DataFrame:

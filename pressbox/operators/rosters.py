@@ -20,7 +20,7 @@ def positions(rosters: DataFrame) -> DataFrame:
 
 
 def match_players(lines: DataFrame, rosters: DataFrame) -> DataFrame:
-    """Give each player in the box scores a position, or a ``status`` that says why there is none."""
+    """Give each player in the box scores a position, and a ``status`` of the match."""
     status = (
         F.when(F.col("on_squad"), "matched")
         .when(F.col("listed"), "other_school")

@@ -15,7 +15,9 @@ MAX_GROUP_ROWS = 1_000_000
 _ANY_NUMBER = 2**30
 
 
-def lookup(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
     """Join a table with one row per key to ``rows``, in a way that lets Spark split hot keys.
 
     Adaptive execution splits a skewed partition only if both sides come straight from a shuffle.
@@ -65,7 +67,7 @@ def blockwise_running_sums(
     so_far = Window.partitionBy(*block).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     earlier = Window.partitionBy(*group).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = rows.groupBy(*block).agg(
-        *(F.sum(F.sum(amount)).over(earlier).alias(f"{name}_offset") for name, amount in amounts.items())
+        *(F.sum(F.sum(amounts[name])).over(earlier).alias(f"{name}_offset") for name in amounts)
     )
     local = rows.withColumns({name: F.sum(amount).over(so_far) for name, amount in amounts.items()})
     return (

@@ -29,7 +29,7 @@ from pressbox.operators.skew import lookup
 
 
 def team_totals(lines: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """One row per team-game among the clean ``lines``, with an exact ``team_`` total per measure."""
+    """One row per team-game among the clean ``lines``, with exact ``team_`` totals."""
     return total_by(lines, TEAM_GAME, measures).toDF(*TEAM_GAME, *team_columns(*measures))
 
 
@@ -64,10 +64,8 @@ def team_returns(lines: DataFrame) -> DataFrame:
 def lines_with_team_context(lines: DataFrame) -> DataFrame:
     """Every clean line with its team's totals in that game."""
     totals = team_games(lines.where(records(*TEAM_MEASURES)))
-    return (
-        lookup(lines.where(is_clean()), totals, TEAM_GAME)
-        .withColumns({name: F.zeroifnull(name) for name in team_columns(*TEAM_MEASURES)})
-    )
+    with_totals = lookup(lines.where(is_clean()), totals, TEAM_GAME)
+    return with_totals.fillna(0, team_columns(*TEAM_MEASURES))
 
 
 def game_yards(lines: DataFrame) -> DataFrame:

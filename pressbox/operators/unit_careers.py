@@ -15,7 +15,7 @@ FULL_SEASON_ATTEMPTS = 100
 
 
 def passer_profiles(lines: DataFrame, min_attempts: int = FULL_SEASON_ATTEMPTS) -> DataFrame:
-    """Each passer's career sums and rates, and the earliest of their most efficient full seasons."""
+    """Each passer's career sums and rates, and their most efficient full season."""
     ranked = F.struct(F.round("efficiency", 9).alias("efficiency"), -F.col("season"), "season")
     return (
         players.passer_ratings(lines)

@@ -43,7 +43,10 @@ class Corrections:
         """Parse the box-score responses, of any season or week, once."""
         current = boxscores.latest(boxscores.documents(boxscores.screen(landed)))
         documents = materialize(current.select(*GAME, "teams"))
-        return cls(documents.select(*GAME), boxscores.flatten(documents).where(is_clean()))
+        # On their own the keys are usually small enough to broadcast, which spares the stored
+        # lines a shuffle.
+        games = materialize(documents.select(*GAME))
+        return cls(games, boxscores.flatten(documents).where(is_clean()))
 
     def preview(self, stored: DataFrame) -> DataFrame:
         """The lines that a merge would change in games that are already stored."""
@@ -55,10 +58,10 @@ class Corrections:
 
 
 def correct_store(landing_dir: str, store: Store) -> None:
-    """Merge all landed box scores and schedules into the store. Merging twice equals merging once."""
-    spark = store.spark
-    Corrections.from_payloads(read_table(spark, landing_dir, "boxscore_payloads")).merge_into(store.lines)
-    merge_schedules(read_table(spark, landing_dir, "schedule_payloads"), store.games)
+    """Merge all landed box scores and schedules into the store. Doing it twice changes nothing."""
+    box_scores = read_table(store.spark, landing_dir, "boxscore_payloads")
+    Corrections.from_payloads(box_scores).merge_into(store.lines)
+    merge_schedules(read_table(store.spark, landing_dir, "schedule_payloads"), store.games)
 
 
 def merge_schedules(landed: DataFrame, table: SeasonTable) -> DataFrame:

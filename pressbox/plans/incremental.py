@@ -57,7 +57,7 @@ class RosterHistory:
         self.table = SnapshotTable(spark, path)
 
     def add(self, new_rosters: DataFrame, batch: str) -> bool:
-        """Extend, join or add spells, in any order of seasons. Returns whether the batch was new."""
+        """Extend, join or add spells, from any seasons. Returns whether the batch was new."""
         applied = self.table.batches()
         if batch in applied:
             return False

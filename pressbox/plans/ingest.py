@@ -39,7 +39,7 @@ def ingest_rosters(
 def ingest_lines(
     landed: DataFrame, schedules: DataFrame, store: Store, seasons: Sequence[int] = ALL_SEASONS
 ) -> None:
-    """Store the clean lines of the scheduled weeks, each game as its latest sound response has it."""
+    """Store the clean lines of the scheduled weeks, each game from its latest sound response."""
 
     def clean_lines(screened: DataFrame) -> DataFrame:
         current = boxscores.latest(boxscores.documents(screened))
@@ -52,7 +52,7 @@ def ingest_lines(
 def ingest_as_delivered(
     feed: str, landed: DataFrame, store: Store
 ) -> tuple[SeasonTable, list[undeclared.InferredColumn]]:
-    """Store a flat feed with a column for every field that it delivers, and return those columns."""
+    """Store a flat feed with a column for every field that it delivers."""
     with cached(undeclared.screen(landed)) as screened:
         entries = payloads.entries(screened)
         columns = undeclared.infer_columns(entries)

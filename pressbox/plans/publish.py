@@ -40,10 +40,11 @@ OUTPUTS = {
     "qb_stats": Output(schemas.QB_STATS, marts.qb_stats, marts.NAMED_SEASON),
     "defense_stats": Output(schemas.DEFENSE_STATS, marts.defense_stats, marts.NAMED_SEASON),
 }
+ALL_OUTPUTS = tuple(OUTPUTS)
 
 
 def report_values(lines: DataFrame, output_dir: str, *, strict: bool = False) -> None:
-    """Publish the null and malformed values, which count as zero. If ``strict``, stop on the latter."""
+    """Publish the null and malformed values. If ``strict``, stop on the latter."""
     with cached(audits.bad_values(lines)) as report:
         write_csv(report, f"{output_dir}/{VALUE_REPORT}")
         (malformed,) = report.where("problem = 'malformed'").agg(F.sum("line_count")).first()
@@ -54,7 +55,7 @@ def report_values(lines: DataFrame, output_dir: str, *, strict: bool = False) ->
         _log.warning(message)
 
 
-def publish_tables(lines: DataFrame, output_dir: str, names: Sequence[str] = tuple(OUTPUTS)) -> None:
+def publish_tables(lines: DataFrame, output_dir: str, names: Sequence[str] = ALL_OUTPUTS) -> None:
     """Build the master table once and overwrite the named outputs, each in a folder of its name."""
     master = players.player_seasons(lines)
     if len(names) > 1:
@@ -69,7 +70,7 @@ def publish_tables(lines: DataFrame, output_dir: str, names: Sequence[str] = tup
 
 
 def check_and_publish(
-    lines: DataFrame, output_dir: str, names: Sequence[str] = tuple(OUTPUTS), *, strict: bool = False
+    lines: DataFrame, output_dir: str, names: Sequence[str] = ALL_OUTPUTS, *, strict: bool = False
 ) -> None:
     """Report bad values and publish. Only a strict run has to wait for the report first."""
     report = partial(report_values, lines, output_dir, strict=strict)
@@ -92,9 +93,8 @@ def control_totals(spark: SparkSession, output_dir: str) -> DataFrame:
     def summed_across(name: str) -> DataFrame:
         rows = read_published(spark, output_dir, name)
         measures = [f.name for f in rows.drop("player_id").schema if f.dataType == LongType()]
-        return rows.selectExpr(
-            f"'{name}' AS output_name", "season", "player_id", "games", f"{'+'.join(measures)} AS sum"
-        )
+        across = F.expr(" + ".join(measures)).alias("across")
+        return rows.select(F.lit(name).alias("output_name"), "season", "player_id", "games", across)
 
     return (
         reduce(DataFrame.union, map(summed_across, OUTPUTS))
@@ -103,7 +103,7 @@ def control_totals(spark: SparkSession, output_dir: str) -> DataFrame:
             F.count("*").alias("row_count"),
             F.count_distinct("player_id").alias("players"),
             F.sum("games").alias("games_sum"),
-            F.sum("sum").alias("measure_sum"),
+            F.sum("across").alias("measure_sum"),
         )
     )
 

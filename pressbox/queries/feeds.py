@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pressbox.plans import ingest, requests
-from pressbox.session import scratch_folder
+from pressbox.session import run_together, scratch_folder
 from pressbox.sources import boxscores, feeds, json_files, payloads, undeclared
 from pressbox.sources.store import Store, by_season
 from pressbox.sources.tables import read_table
@@ -26,7 +26,8 @@ def boxscore_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def boxscore_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every athlete entry of every sound box score as a raw line, with its week and response."""
-    return boxscores.traced_lines(boxscores.screen(read_table(spark, data_dir, "boxscore_payloads")))
+    landed = read_table(spark, data_dir, "boxscore_payloads")
+    return boxscores.traced_lines(boxscores.screen(landed))
 
 
 def boxscore_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +86,7 @@ def scheduled_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The box-score and roster requests that a run needs, and that no sound response answers yet."""
+    """The box-score and roster requests that a run needs and no sound response answers."""
     return requests.unanswered(
         schedules=read_table(spark, data_dir, "schedule_payloads"),
         box_scores=read_table(spark, data_dir, "boxscore_payloads"),
@@ -113,10 +114,11 @@ def inferred_schema_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     stored rows, and how many of them have a value.
     """
     store = Store(spark, scratch_folder(spark, "store"))
-    reports = []
-    for feed in _FLAT_FEEDS:
+
+    def store_and_describe(feed: str) -> DataFrame:
         landed = read_table(spark, data_dir, f"{feed}_payloads")
         table, columns = ingest.ingest_as_delivered(feed, landed, store)
-        report = undeclared.fill_report(table.read(), columns)
-        reports.append(report.select(F.lit(feed).alias("feed"), "*"))
+        return undeclared.fill_report(table.read(), columns).select(F.lit(feed).alias("feed"), "*")
+
+    reports = run_together(spark, *(partial(store_and_describe, feed) for feed in _FLAT_FEEDS))
     return reduce(DataFrame.union, reports)

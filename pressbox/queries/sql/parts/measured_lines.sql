@@ -1,4 +1,5 @@
--- Each clean line with its measure, null if uncatalogued, and its exact amount. C/ATT gives two rows.
+-- Each clean line with its measure, null if uncatalogued, and its exact amount.
+-- A C/ATT line gives two rows.
 WITH judged AS (
   SELECT *,
     regexp_full_match(stat_value, CASE

@@ -11,6 +11,7 @@ WITH landed AS (
   WHERE isfinite(rating)
   GROUP BY ALL
 )
-SELECT season, school, stored_rating, landed_rating, round(landed_rating - stored_rating, 6) AS change
+SELECT season, school, stored_rating, landed_rating,
+  round(landed_rating - stored_rating, 6) AS change
 FROM landed LEFT JOIN known USING (season, school)
 WHERE change IS DISTINCT FROM 0

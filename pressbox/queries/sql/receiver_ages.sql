@@ -4,7 +4,8 @@ WITH receivers AS (
   GROUP BY ALL
   HAVING receptions_max > 30
 ), listed AS (
-  SELECT lower(trim(player_name, ' ')) AS spelling, list(DISTINCT age) FILTER (isfinite(age)) AS ages
+  SELECT lower(trim(player_name, ' ')) AS spelling,
+    list(DISTINCT age) FILTER (isfinite(age)) AS ages
   FROM player_ages
   GROUP BY ALL
 )

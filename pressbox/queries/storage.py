@@ -11,7 +11,7 @@ from pressbox.plans import ingest
 from pressbox.plans.corrections import FIXTURE, Corrections, merge_schedules
 from pressbox.plans.incremental import ReceivingSeasons
 from pressbox.schemas import STAT_LINES
-from pressbox.session import scratch_folder
+from pressbox.session import run_together, scratch_folder
 from pressbox.sources import feeds
 from pressbox.sources.csv_files import read_csv, write_csv
 from pressbox.sources.store import Store, by_season
@@ -26,7 +26,7 @@ def all_seasons_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def one_season_scan(spark: SparkSession, data_dir: str, season: int = 2019) -> DataFrame:
-    """Read one stored season and list its schools, saying for each whether its roster has landed."""
+    """Read one stored season and list its schools, and whether each one's roster has landed."""
     requests = feeds.in_scope(read_table(spark, data_dir, "roster_payloads"), [season])
     landed = (
         feeds.ROSTERS.screen(requests)
@@ -60,8 +60,10 @@ def season_refresh_sink(
 
 def game_correction_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge new and corrected games into the stored lines, and return the whole store."""
-    store = _store_of_lines(spark, data_dir)
-    _corrections(spark, data_dir).merge_into(store.lines)
+    store, corrections = run_together(
+        spark, lambda: _store_of_lines(spark, data_dir), lambda: _corrections(spark, data_dir)
+    )
+    corrections.merge_into(store.lines)
     return store.lines.read()
 
 
@@ -74,8 +76,10 @@ def receiving_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring stored receiving seasons up to date with the landed games, and report what changed."""
     lines = read_table(spark, data_dir, "stat_lines")
     seasons = ReceivingSeasons(spark, scratch_folder(spark, "receiving"))
-    seasons.rebuild(lines, "stored lines")
-    return seasons.correct(lines, _corrections(spark, data_dir), "landed box scores")
+    _, corrections = run_together(
+        spark, lambda: seasons.rebuild(lines, "stored lines"), lambda: _corrections(spark, data_dir)
+    )
+    return seasons.correct(lines, corrections, "landed box scores")
 
 
 def schedule_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

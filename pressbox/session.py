@@ -6,6 +6,7 @@ import tempfile
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -32,7 +33,7 @@ DEFAULT_SETTINGS = {
     # Equal stages then share their compiled code, across micro-batches and loop passes too.
     "spark.sql.codegen.useIdInClassName": "false",
     # A stat line compresses to about three bytes, so even a small file is work for several tasks.
-    "spark.sql.files.openCostInBytes": "128k",
+    "spark.sql.files.openCostInBytes": "1m",
     # A response body can exceed a megabyte; the usual 4,096 of them would not fit one batch.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     # Live jobs accept rows that are arbitrarily late, so their state has to live off the heap.
@@ -99,12 +100,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def run_together(spark: SparkSession, *steps: Callable[[], object]) -> None:
+def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps side by side, so that small jobs don't leave the cluster idle."""
-    inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor(len(steps)) as pool:
-        for outcome in [pool.submit(inherit(step)) for step in steps]:
-            outcome.result()
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in running]
 
 
 def _is_local(spark: SparkSession) -> bool:

@@ -58,7 +58,7 @@ def screen(boxscore_payloads: DataFrame) -> DataFrame:
 
 
 def documents(screened: DataFrame) -> DataFrame:
-    """One row per game of each sound response: its ``game_no``, ``game_id`` and nested ``teams``."""
+    """One row per game of each sound response: ``game_no``, ``game_id`` and nested ``teams``."""
     return (
         payloads.entries(screened)
         .withColumnRenamed("entry_no", "game_no")

@@ -31,7 +31,7 @@ _UNUSED_NULL_MARKER = "\uffff\ufffe"
 
 
 def write_csv(rows: DataFrame, path: str, *folders: str) -> None:
-    """Overwrite ``path``. Given ``folders``, partition by them and replace only those that occur."""
+    """Overwrite ``path``. Given ``folders`` to partition by, replace only those that occur."""
     (
         rows.write.mode("overwrite")
         .options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE, partitionOverwriteMode="dynamic")

@@ -35,7 +35,7 @@ def screen_boxscore_files(spark: SparkSession, path: str) -> DataFrame:
     # With the encoding named, Spark turns a number into the same text here as it does in a table.
     responses = spark.read.options(**payloads.STRICT_JSON, encoding="UTF-8").json(path, columns)
     parsed = F.struct(*envelope.names).alias("parsed")
-    # A broken body takes its line's other fields with it, but the id can still be read off the text.
+    # A broken body takes its line's other fields with it, but the id still leads the text.
     leading_id = F.regexp_extract("unparsed", r'\A\{"payload_id":(-?\d+),', 1).try_cast(LONG)
     payload_id = F.coalesce(leading_id, "payload_id").alias("payload_id")
     envelopes = responses.select(payload_id, *WEEK, parsed).fillna({"season_type": ""})

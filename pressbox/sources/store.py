@@ -24,7 +24,7 @@ def no_rows(spark: SparkSession, columns: StructType) -> DataFrame:
 
 
 def by_season(rows: DataFrame) -> DataFrame:
-    """Gather scattered rows so that they are written as few, even files. Large seasons are split."""
+    """Gather scattered rows, to be written as few and even files. Large seasons are split."""
     return rows.hint("rebalance", "season")
 
 
@@ -111,7 +111,7 @@ class Store:
         self.rosters = self.table("rosters", feeds.ROSTERS.schema)
 
     def quarantine(self, feed: str) -> SeasonTable:
-        """The rejected responses of a feed: ``boxscore``, ``schedule``, ``rating`` or ``roster``."""
+        """The rejects of a feed: ``boxscore``, ``schedule``, ``rating`` or ``roster``."""
         columns = schema(INPUT_SCHEMAS[f"{feed}_payloads"], reason=TEXT)
         return self.table(f"quarantine/{feed}", columns)
 

@@ -1,4 +1,4 @@
-"""The input tables, read from a folder that holds one ``<name>.parquet`` for each."""
+"""The input tables, read from a folder that holds a ``<name>`` or ``<name>.parquet`` for each."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pressbox import schemas
 from pressbox.session import configure
+from pressbox.sources import filesystem
 
 INPUT_SCHEMAS = {
     "boxscore_payloads": schemas.BOXSCORE_PAYLOADS,
@@ -23,4 +24,8 @@ INPUT_SCHEMAS = {
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan one input table, a single file or a folder of files, with its declared schema."""
-    return configure(spark).read.schema(INPUT_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    path = f"{data_dir}/{name}"
+    if not filesystem.exists(spark, path):
+        path += ".parquet"
+    columns = INPUT_SCHEMAS[name]
+    return configure(spark).read.schema(columns).parquet(path).select(*columns.names)

@@ -25,7 +25,9 @@ _KINDS = {
     "BOOLEAN": "boolean",
 }
 
-_FILL_REPORT = schema(field_name=TEXT, column_name=TEXT, data_type=TEXT, row_count=LONG, filled=LONG)
+_FILL_REPORT = schema(
+    field_name=TEXT, column_name=TEXT, data_type=TEXT, row_count=LONG, filled=LONG
+)
 
 
 @dataclass(frozen=True)

@@ -26,7 +26,8 @@ class BoxscoreIngest(LiveJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        lines = schema(schema(payload_id=LONG, season_type=TEXT, week=INT), STAT_LINES, batch_id=LONG)
+        origin = schema(payload_id=LONG, season_type=TEXT, week=INT)
+        lines = schema(origin, STAT_LINES, batch_id=LONG)
         rejects = schema(BOXSCORE_PAYLOADS, reason=TEXT, batch_id=LONG)
         self.lines = SeasonTable(spark, f"{folder}/stat_lines", lines, ("season", "batch_id"))
         self.quarantine = SeasonTable(spark, f"{folder}/quarantine", rejects, ("batch_id",))
@@ -38,7 +39,8 @@ class BoxscoreIngest(LiveJob):
         """Write one batch of screened responses."""
         batch = {"batch_id": F.lit(batch_id)}
         with cached(screened):
-            self.lines.replace(boxscores.traced_lines(screened).where(is_clean()).withColumns(batch))
+            lines = boxscores.traced_lines(screened).where(is_clean())
+            self.lines.replace(lines.withColumns(batch))
             self.quarantine.replace(payloads.rejected(screened).withColumns(batch))
 
     def read(self) -> DataFrame:

@@ -16,15 +16,20 @@ from tests.builders import START, STAT_TYPES, game, line, nest, response, skill_
 
 SEASONS = [2003, 2005, 2012, 2013, 2018, 2019, 2019, 2020, 2020, 2021]
 SEASON_TYPES = ["regular"] * 5 + ["postseason"] * 2 + ["Regular", "spring/all-star, 50%", ""]
-SCHOOLS = ["North", "North", "South", "South", "NORTH", "North ", 'Río "A&M", East', "😀", "￮", ""]
+SCHOOLS = [
+    *("North", "North", "South", "South", "NORTH", "North ", 'Río "A&M", East'),
+    # The first two sort one way by code point and the other way in UTF-16.
+    *("\U0001f600", "\uffee", ""),
+]
 PLAYER_IDS = [*range(1, 10), -7, 2**63 - 1, -(2**63)]
 NAMES = [
     *("Wren", "Wren", "wren ", "Zoë O'Day, Jr", 'Kit "Jet" Vale', '"', '""', "back\\slash\\"),
     *("two\nlines", "cr\r\nlf", "cr\ronly", "#1", " ", "", "null", None, "TEAM", " Team", "- Team"),
 ]
 ODD_VALUES = [
-    *(None, "", "--", "-- ", " 7", "4 ", "+3", "-0", "007", "999999999", "1000000000", "7\n", "\t7"),
-    *("1e2", "NaN", "１２", "0.1", "0.7", "0.2", "-1.5", "2.", ".5", "0.3333333333", "0.9999999999"),
+    *(None, "", "--", "-- ", " 7", "4 ", "7\n", "\t7", "+3", "-0", "007"),
+    *("999999999", "1000000000", "1e2", "NaN", "１２"),
+    *("0.1", "0.7", "0.2", "-1.5", "2.", ".5", "0.3333333333", "0.9999999999"),
     *("18/27", " 18 / 27 ", "-1/+2", "18/", "/27", "3/5/1", "1.5/2"),
 ]
 POSITIONS = ["WR", "wr ", " RB", "QB", "LB", "OL", "?", " ? ", "", None]
@@ -84,11 +89,12 @@ def _lines(dice: random.Random, played: dict) -> list[dict]:
         category = dice.choice([*STAT_TYPES, "receiving", "receiving", "rushing"])
         for stat_type in (*STAT_TYPES[category], "yds"):
             for _ in range(dice.choice([0, 0, 1, 1, 1, 1, 2, 3])):
-                number = f"{dice.randrange(9)}/9" if stat_type == "C/ATT" else dice.randrange(-5, 130)
+                is_pair = stat_type == "C/ATT"
+                usual = f"{dice.randrange(9)}/9" if is_pair else str(dice.randrange(-5, 130))
                 what = {
                     "category": dice.choice([category] * 20 + [category.title()]),
                     "stat_type": stat_type,
-                    "stat_value": dice.choice([str(number), str(number), "1", dice.choice(ODD_VALUES)]),
+                    "stat_value": dice.choice([usual, usual, "1", dice.choice(ODD_VALUES)]),
                 }
                 rows.append(line(season=played["season"], game_id=played["game_id"], **who, **what))
     return rows

@@ -60,7 +60,7 @@ def box_lines(text: str) -> list[dict]:
 def game(game_id: int, home: str, away: str, home_points=21, away_points=14, **fields) -> dict:
     """One row of the schedule."""
     teams = dict(home_team=home, away_team=away, home_points=home_points, away_points=away_points)
-    return {"game_id": game_id, "season": 2019, "season_type": "regular", "week": 1, **teams, **fields}
+    return dict(game_id=game_id, season=2019, season_type="regular", week=1) | teams | fields
 
 
 def skill_season(player_id: int, season: int, **fields) -> dict:
@@ -86,7 +86,7 @@ def nest(lines: Iterable[Mapping]) -> list[dict]:
         level = tree
         for key in ("game_id", "school", "category"):
             level = level.setdefault(row[key], {})
-        athlete = {"id": str(row["player_id"]), "name": row["player_name"], "stat": row["stat_value"]}
+        athlete = dict(id=str(row["player_id"]), name=row["player_name"], stat=row["stat_value"])
         level.setdefault(row["stat_type"], []).append(athlete)
 
     def build(level, keys: Sequence[tuple[str, str]]) -> list[dict]:

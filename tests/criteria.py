@@ -47,7 +47,8 @@ def opponent_adjusted_yards(result: pd.DataFrame, database: Database) -> None:
     """The effects are those of a dense ridge regression."""
     observations = _ask(
         database,
-        """WITH paired AS (FROM $game_yards QUALIFY count(*) OVER (PARTITION BY season, game_id) = 2)
+        """WITH paired AS (
+          FROM $game_yards QUALIFY count(*) OVER (PARTITION BY season, game_id) = 2)
         SELECT own.*, other.school AS opponent
         FROM paired AS own JOIN paired AS other USING (season, game_id)
         WHERE own.school <> other.school""",
@@ -142,9 +143,9 @@ def next_season_yards(result: pd.DataFrame, database: Database) -> None:
     assert np.isfinite(result.predicted_yds).all()
     held_out = result.merge(later).dropna()
     if min(len(training), len(held_out)) >= 100:
-        straight = np.polyval(np.polyfit(training.rec_yds, training.actual_yds, 1), held_out.rec_yds)
-        error, bar = (np.linalg.norm(held_out.actual_yds - g) for g in (held_out.predicted_yds, straight))
-        assert error <= 1.05 * bar
+        straight_line = np.poly1d(np.polyfit(training.rec_yds, training.actual_yds, 1))
+        bar = np.linalg.norm(held_out.actual_yds - straight_line(held_out.rec_yds))
+        assert np.linalg.norm(held_out.actual_yds - held_out.predicted_yds) <= 1.05 * bar
 
 
 def position_classifier(result: pd.DataFrame, database: Database) -> None:
@@ -156,7 +157,8 @@ def position_classifier(result: pd.DataFrame, database: Database) -> None:
           WHERE player_position IN ('QB', 'RB', 'WR', 'TE', 'DL', 'LB', 'DB')
           GROUP BY ALL HAVING count(DISTINCT player_position) = 1)
         SELECT DISTINCT season, player_id, roster_position
-        FROM $measured_lines LEFT JOIN labels USING (season, player_id) WHERE measure IS NOT NULL""",
+        FROM $measured_lines LEFT JOIN labels USING (season, player_id)
+        WHERE measure IS NOT NULL""",
     )
     training = examples[examples.season <= 2017].dropna()
     _assert_same(result, examples[examples.season > 2017], "season", "player_id")
@@ -209,7 +211,8 @@ def win_probability(result: pd.DataFrame, database: Database) -> None:
         for _ in range(25):
             chance = 1 / (1 + np.exp(-design @ weights))
             curvature = design.T @ (design * (chance * (1 - chance))[:, None])
-            weights += np.linalg.solve(curvature, design.T @ (training.home_won.astype(float) - chance))
+            slope = design.T @ (training.home_won.astype(float) - chance)
+            weights += np.linalg.solve(curvature, slope)
         plain = 1 / (1 + np.exp(-np.vander(held_out.lead, 2) @ weights))
         loss, bar = (
             -np.log(np.where(held_out.home_won.astype(bool), chance, 1 - chance)).mean()

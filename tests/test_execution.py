@@ -84,5 +84,5 @@ def test_a_cluster_has_to_name_its_shared_folder():
 
 
 def test_defaults_give_way_to_the_sessions_own_settings(spark, setting):
-    setting("spark.sql.files.openCostInBytes", "1m")
-    assert session.configure(spark).conf.get("spark.sql.files.openCostInBytes") == "1m"
+    setting("spark.sql.files.openCostInBytes", "2m")
+    assert session.configure(spark).conf.get("spark.sql.files.openCostInBytes") == "2m"

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import itertools
+from itertools import product
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -25,7 +25,7 @@ def store(spark, tmp_path):
 
 
 def test_every_short_text_survives_csv(spark, tmp_path):
-    texts = ["".join(each) for n in range(4) for each in itertools.product(TRICKY_CHARACTERS, repeat=n)]
+    texts = ["".join(each) for n in range(4) for each in product(TRICKY_CHARACTERS, repeat=n)]
     columns = schema(first=TEXT, place=INT, last=TEXT)
     rows = [(text, place, text) for place, text in enumerate([*texts, None, "null", "007", "NaN"])]
     write_csv(spark.createDataFrame(rows, columns), str(tmp_path))
@@ -98,8 +98,9 @@ def test_a_snapshot_that_was_not_committed_is_not_seen(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         table.read()
     table.commit(spark.range(3), "first")
+    failing = spark.range(5).selectExpr("if(id < 4, id, raise_error('lost')) AS id")
     with pytest.raises(Exception, match="lost"):
-        table.commit(spark.range(5).selectExpr("if(id < 4, id, raise_error('lost')) AS id"), "second")
+        table.commit(failing, "second")
     assert (table.batches(), table.read().count()) == (["first"], 3)
     table.commit(table.read().union(table.read()), "second")
     assert (table.batches(), table.read().count()) == (["first", "second"], 6)

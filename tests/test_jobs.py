@@ -15,7 +15,17 @@ from pressbox.plans.corrections import Corrections
 from pressbox.plans.incremental import CareerTotals, ReceivingSeasons, RosterHistory
 from pressbox.sources.store import Store
 from pressbox.sources.tables import read_table
-from tests.builders import bag, box_lines, files_in, frame, keyed, line, nest, response, write_tables
+from tests.builders import (
+    bag,
+    box_lines,
+    files_in,
+    frame,
+    keyed,
+    line,
+    nest,
+    response,
+    write_tables,
+)
 
 SEASONS = (2005, 2018, 2019)
 
@@ -80,8 +90,8 @@ def test_a_full_run_then_a_refresh_then_the_career_analysis(spark, run, tmp_path
     assert run(landing(tmp_path / "second", yards="500"), "--season", "2019") == 0
     replaced = before.items() - files_in(tmp_path / "store").items()
     assert replaced and all("season=2019" in path.parts for path, _ in replaced)
-    published = [(row["season"], row["player_id"], row["rec_yds"]) for row in csv_rows(out / "skill_stats")]
-    assert published == [
+    published = csv_rows(out / "skill_stats")
+    assert [(row["season"], row["player_id"], row["rec_yds"]) for row in published] == [
         *[("2005", "1", "0"), ("2005", "2", "400")],
         *[("2018", "1", "0"), ("2018", "2", "400")],
         *[("2019", "1", "0"), ("2019", "2", "500")],
@@ -96,11 +106,13 @@ def test_a_strict_run_reports_a_malformed_value_and_publishes_nothing(run, tmp_p
     assert run(landing(tmp_path / "landing", yards="12t"), "--strict") == 1
     assert "3 stat values are malformed" in capsys.readouterr().err
     assert [path.name for path in (tmp_path / "out").iterdir()] == [publish.VALUE_REPORT]
-    assert {row["stat_value"] for row in csv_rows(tmp_path / "out" / publish.VALUE_REPORT)} == {"12t"}
+    report = csv_rows(tmp_path / "out" / publish.VALUE_REPORT)
+    assert {row["stat_value"] for row in report} == {"12t"}
 
 
 def test_a_null_value_does_not_stop_a_strict_run(spark, tmp_path):
-    publish.report_values(frame(spark, "stat_lines", [line(stat_value=None)]), str(tmp_path), strict=True)
+    lines = frame(spark, "stat_lines", [line(stat_value=None)])
+    publish.report_values(lines, str(tmp_path), strict=True)
     assert [row["problem"] for row in csv_rows(tmp_path / publish.VALUE_REPORT)] == ["missing"]
 
 
@@ -170,7 +182,7 @@ def test_career_batches_may_split_seasons_and_come_twice(spark, awkward_data, tm
 def test_roster_history_does_not_depend_on_the_batches(spark, awkward_data, tmp_path):
     listed = read_table(spark, awkward_data, "rosters")
     history = RosterHistory(spark, str(tmp_path))
-    for part in ("season > 2019", "season < 2019", "season = 2019 AND school > 'O'", "season = 2019"):
+    for part in ("season > 2019", "season < 2019", "school > 'O'", "season = 2019"):
         assert history.add(listed.where(part), part)
     assert bag(history.read()) == bag(rosters.spells(listed))
 

@@ -78,7 +78,8 @@ def test_components_of_a_shuffled_chain_a_star_and_a_second_graph(spark, chunk_r
     edges += [(1, 999, leaf) for leaf in range(500, 550)] * 2 + [(1, 7, 7), (2, 5, 999)]
     dice.shuffle(edges)
     graph = spark.createDataFrame(edges, "graph int, one bigint, other bigint")
-    found = keyed(connected_components(graph, "one", "other", ["graph"], chunk_rows), "graph", "node")
+    labelled = connected_components(graph, "one", "other", ["graph"], chunk_rows)
+    found = keyed(labelled, "graph", "node")
     assert {key: (row["component"], row["component_size"]) for key, row in found.items()} == {
         **{(1, node): (0, 200) for node in chain},
         **{(1, node): (500, 51) for node in [*range(500, 550), 999]},
@@ -97,6 +98,6 @@ def _cloud(shape: str) -> np.ndarray:
 @pytest.mark.parametrize("shape", ["few", "ties, copies and outliers"])
 def test_neighbors_are_exact_across_many_cells(spark, shape):
     cloud = _cloud(shape)
-    points = spark.createDataFrame(list(enumerate(cloud.tolist())), "id bigint, point array<double>")
+    points = spark.createDataFrame(enumerate(cloud.tolist()), "id bigint, point array<double>")
     found = nearest_neighbors(points, 3, cell_points=16)
     criteria.assert_exact_neighbors(found.toPandas(), pd.DataFrame(cloud), 3)

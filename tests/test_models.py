@@ -33,13 +33,13 @@ def test_with_nothing_to_learn_from_predictions_are_null(spark):
 def test_one_example_is_enough_for_a_usable_prediction(spark):
     years = (2014, 2015, 2019)
     seasons = [skill_season(1, year, receptions=3, rec_yds=40) for year in years]
-    games = [game(year, "North", "North", season=year + 1) for year in years[1:]]
+    games = frame(spark, "games", [game(n, "North", "North", season=n + 1) for n in years[1:]])
     ratings = [{"season": year, "school": "North", "rating": 1.0} for year in years]
     listing = {"player_id": 1, "season": 2014, "school": "North", "player_position": "qb "}
     lines = frame(spark, "stat_lines", [line(season=2014), line()])
 
     projected = projection.next_season_yards(frame(spark, "skill_seasons", seasons))
-    chances = wins.win_probabilities(frame(spark, "games", games), frame(spark, "team_ratings", ratings))
+    chances = wins.win_probabilities(games, frame(spark, "team_ratings", ratings))
     classified = positions.predict_positions(lines, frame(spark, "rosters", [listing]))
     assert projected.first().predicted_yds == pytest.approx(40)
     assert 0.5 < chances.first().home_win_prob < 1
@@ -57,7 +57,10 @@ def test_features_use_nothing_from_later_seasons(spark):
 
 def test_five_distinct_mixes_fill_five_roles_however_rare(spark):
     counts = [(1_000, 0)] * 300 + [(0, 1_000)] * 300 + [(900, 100), (999, 1), (998, 2)]
-    rows = [skill_season(n, 2019, carries=run, receptions=got) for n, (run, got) in enumerate(counts)]
+    rows = [
+        skill_season(n, 2019, carries=carries, receptions=catches)
+        for n, (carries, catches) in enumerate(counts)
+    ]
     roles = records(archetypes.archetypes(frame(spark, "skill_seasons", rows)))
     assert {row["archetype"] for row in roles} == {0, 1, 2, 3, 4}
 
@@ -70,7 +73,7 @@ def test_identical_careers_are_each_others_neighbors(spark):
 
 
 def test_hand_typed_names_find_their_players(spark):
-    known = ["Zoë O'Dell", 'Kit "Jet" Marlow III', "Sam Reyes", "Sam Reyes", "Sam Reyes Jr", "Al Li"]
+    known = ["Zoë O'Dell", 'Kit "Jet" Marlow III', *["Sam Reyes"] * 2, "Sam Reyes Jr", "Al Li"]
     links = {
         " zoë o'dell": (0, "exact", 0, 1),
         "Zoe ODell'": (0, "normalized", 0, 1),
@@ -85,9 +88,9 @@ def test_hand_typed_names_find_their_players(spark):
         "Kat Merlow": (None, "unmatched", None, 0),
         "?": (None, "unmatched", None, 0),
     }
-    seasons = [skill_season(n, 2019, player_name=name, receptions=n) for n, name in enumerate(known)]
+    rows = [skill_season(n, 2019, player_name=name, receptions=n) for n, name in enumerate(known)]
     ages = [{"player_name": name, "age": 22.0} for name in [*links, *links, None]]
-    found = link_names(frame(spark, "player_ages", ages), frame(spark, "skill_seasons", seasons))
+    found = link_names(frame(spark, "player_ages", ages), frame(spark, "skill_seasons", rows))
     assert {
         name: (row["player_id"], row["match_type"], row["edit_distance"], row["candidates"])
         for name, row in keyed(found, "listed_name").items()

@@ -134,14 +134,17 @@ def test_an_unreadable_field_is_null_and_spares_its_row(spark):
 
 def test_a_field_that_an_entry_names_twice_counts_once(spark):
     landed = frame(spark, "rating_payloads", [response(1, '[{"a": 1, "a": "x"}, {}]')])
-    (counts,) = records(undeclared.field_census(payloads.entries(undeclared.screen(landed)), "season"))
-    assert [counts[n] for n in ("entries", "present", "text_values", "number_values")] == [2, 1, 1, 0]
+    census = undeclared.field_census(payloads.entries(undeclared.screen(landed)), "season")
+    (counts,) = census.select("entries", "present", "text_values", "number_values").collect()
+    assert counts == (2, 1, 1, 0)
 
 
 def test_undeclared_feeds_keep_every_field_in_the_narrowest_type(spark, tmp_path):
     landed = [
         response(1, [{"year": 1, "rating": 2, "height": 74, "Year": "x", "season": 9, "no": None}]),
-        response(2, [{"rating": 2.5, "height": "6-2", "a.b": {"c": [1]}, "fit": True}], season=2020),
+        response(
+            2, [{"rating": 2.5, "height": "6-2", "a.b": {"c": [1]}, "fit": True}], season=2020
+        ),
         response(3, "<html>"),
     ]
     store = Store(spark, str(tmp_path))
@@ -157,7 +160,7 @@ def test_undeclared_feeds_keep_every_field_in_the_narrowest_type(spark, tmp_path
         "fit": ("fit", "boolean"),
     }
     rows = keyed(table.read(), "season")
-    assert [rows[2019][name] for name in ("year", "rating", "height", "a_b")] == [1, 2.0, "74", None]
+    assert [rows[2019][name] for name in ("year", "rating", "height", "a_b")] == [1, 2, "74", None]
     assert [rows[2020][name] for name in ("year", "height", "a_b")] == [None, "6-2", '{"c":[1]}']
     assert set(keyed(store.quarantine("rating").read(), "payload_id")) == {3}
     report = keyed(undeclared.fill_report(table.read(), columns), "season", "field_name")

@@ -22,7 +22,7 @@ def data_dir(request):
 
 @pytest.fixture(scope="module")
 def results(spark, data_dir, selected_names):
-    return run_all(spark, {n: query for n, query in QUERIES.items() if n in selected_names}, data_dir)
+    return run_all(spark, {name: QUERIES[name] for name in selected_names}, data_dir)
 
 
 @pytest.mark.parametrize("name", QUERIES)

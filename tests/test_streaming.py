@@ -1,4 +1,4 @@
-"""The live jobs: late and out-of-order rows, restarts and repeated batches. All input is made up."""
+"""The live jobs: late rows, restarts and repeated batches. All input is made up."""
 
 from __future__ import annotations
 
@@ -10,7 +10,6 @@ import pyarrow.parquet as pq
 import pytest
 
 from pressbox.cli import main
-from pressbox.schemas import STAT_LINES
 from pressbox.streaming import line_jobs, payload_jobs
 from pressbox.streaming.job import LiveJob
 from pressbox.streaming.live_table import LiveTable
@@ -26,7 +25,8 @@ class Landing:
     def land(self, *row_sets: list[dict]) -> None:
         for name, rows in zip(self.job.inputs, row_sets):
             (self.folder / name).mkdir(parents=True, exist_ok=True)
-            pq.write_table(arrow_table(name, rows), self.folder / name / f"{next(self.numbers)}.parquet")
+            file = self.folder / name / f"{next(self.numbers)}.parquet"
+            pq.write_table(arrow_table(name, rows), file)
 
     def deliver(self, *row_sets: list[dict]) -> None:
         self.land(*row_sets)
@@ -85,7 +85,8 @@ def test_schedule_match_takes_either_side_first(start):
 
     live.deliver([response(1, [{"id": "1"}, {}], minute=5)], [response(1, nest([line(game_id=2)]))])
     assert statuses() == {1: "awaiting_boxscore", 2: "unscheduled"}
-    live.deliver([response(2, [{"id": 1}, {"id": 2}])], [response(2, nest([line()]), minute=90_000)])
+    months_later = response(2, nest([line()]), minute=90_000)
+    live.deliver([response(2, [{"id": 1}, {"id": 2}])], [months_later])
     live.repeat_last_batch()
     assert statuses() == {1: "matched", 2: "matched"}
     assert keyed(live.job.read(), "game_id")[1]["scheduled_at"] == START
@@ -98,7 +99,8 @@ def test_team_games_add_up_across_batches(start):
     live.deliver([line(), half_sack, half_sack])
     live.repeat_last_batch()
     totals = keyed(live.job.read(), "game_id")
-    assert [(totals[n]["team_rec_yds"], totals[n]["team_def_sacks"]) for n in (1, 2)] == [(20, 1.5), (10, 0)]
+    assert (totals[1]["team_rec_yds"], totals[1]["team_def_sacks"]) == (20, 1.5)
+    assert (totals[2]["team_rec_yds"], totals[2]["team_def_sacks"]) == (10, 0)
 
 
 def test_a_teammates_late_line_moves_a_share(start):
@@ -117,13 +119,14 @@ def test_a_line_is_passed_on_once(start):
     live.deliver([])
     live.deliver([line(), blank, padded, line(season=2020)])
     live.repeat_last_batch()
-    assert bag(live.job.read().select(*STAT_LINES.names)) == bag([line(), blank, padded, line(season=2020)])
+    assert bag(live.job.read()) == bag([line(), blank, padded, line(season=2020)])
 
 
 def test_a_live_job_runs_from_the_command_line(spark, tmp_path):
     live = Landing(line_jobs.LineDedup(spark, str(tmp_path / "line-dedup")), tmp_path / "landing")
     live.land([line(), line()])
-    assert main(["live", "line-dedup", "--landing", str(live.folder), "--output", str(tmp_path)]) == 0
+    folders = ["--landing", str(live.folder), "--output", str(tmp_path)]
+    assert main(["live", "line-dedup", *folders]) == 0
     assert live.job.read().count() == 1
 
 

@@ -94,8 +94,8 @@ def test_fractions_are_truncated_after_the_season_sum(seasons, master_of):
 
 
 def test_tenths_add_up_exactly(master_of):
-    tenths = [line(game_id=n, category="defensive", stat_type="TFL", stat_value="0.1") for n in range(10)]
-    (season,) = records(master_of(tenths))
+    tenth = dict(category="defensive", stat_type="TFL", stat_value="0.1")
+    (season,) = records(master_of(line(game_id=n, **tenth) for n in range(10)))
     assert values(season, "def_tfl team_def_tfl games") == (1, 1, 10)
 
 
@@ -163,9 +163,10 @@ def test_order_and_partitioning_change_nothing(spark, master):
 
 
 def test_a_wide_table_has_a_column_for_every_type_found(spark):
-    odd_types = [line(category="passing", stat_type=kind, stat_value="3") for kind in ("yds", "a.`b")]
-    wide = pivots.by_team_game(frame(spark, "stat_lines", LINES + odd_types), "passing")
-    assert wide.columns[3:] == "stat_c stat_att stat_yds stat_td stat_int stat_a_b stat_yds_2".split()
+    odd = [line(category="passing", stat_type=kind, stat_value="3") for kind in ("yds", "a.`b")]
+    wide = pivots.by_team_game(frame(spark, "stat_lines", LINES + odd), "passing")
+    labels = ["c", "att", "yds", "td", "int", "a_b", "yds_2"]
+    assert wide.columns[3:] == [f"stat_{label}" for label in labels]
     totals = keyed(wide, "season", "game_id")
     assert values(totals[2018, 1], "stat_c stat_att stat_yds stat_yds_2") == (30, 40, 300, None)
     assert values(totals[2019, 1], "stat_yds stat_yds_2 stat_a_b") == (None, 3, 3)
