@@ -8,6 +8,8 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
+
 from pressbox.catalog import ALL_SEASONS
 from pressbox.plans import corrections, publish, season_run
 from pressbox.plans.backfill import Backfill
@@ -42,7 +44,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(argv)
     try:
         options.command(options)
-    except publish.MalformedValueError as error:
+    except (publish.MalformedValueError, AnalysisException) as error:
         print(error, file=sys.stderr)
         return 1
     return 0
