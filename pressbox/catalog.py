@@ -47,6 +47,10 @@ class Measure:
     stat_type: str
     side: int | None = None
 
+    @property
+    def statistic(self) -> tuple[str, str]:
+        return self.category, self.stat_type
+
     @property
     def fractional(self) -> bool:
         return self.category == FRACTIONAL_CATEGORY

@@ -11,11 +11,11 @@ from collections.abc import Callable, Sequence
 from pyspark.errors import AnalysisException
 
 from pressbox.catalog import ALL_SEASONS
-from pressbox.plans import corrections, publish, season_run
+from pressbox.plans import corrections, imports, publish, season_run
 from pressbox.plans.backfill import Backfill
 from pressbox.queries.index import all_queries
 from pressbox.session import get_session
-from pressbox.sources.csv_files import write_csv
+from pressbox.sources.csv_files import MissingColumnError, write_csv
 from pressbox.sources.store import Store
 from pressbox.sources.tables import read_table
 from pressbox.streaming import line_jobs, payload_jobs
@@ -31,6 +31,7 @@ LIVE_JOBS = {
 }
 
 _FOLDERS = {
+    "csv": "CSV file, or folder of them, with a header in each",
     "data": "folder of input tables",
     "landing": "folder of landed responses",
     "store": "root folder of the store",
@@ -44,7 +45,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(argv)
     try:
         options.command(options)
-    except (publish.MalformedValueError, AnalysisException) as error:
+    except (publish.MalformedValueError, MissingColumnError, AnalysisException) as error:
         print(error, file=sys.stderr)
         return 1
     return 0
@@ -67,6 +68,11 @@ def _load(options: argparse.Namespace) -> None:
     season_run.load_store(options.data, Store(get_session(), options.store))
 
 
+def _import(options: argparse.Namespace) -> None:
+    """Bring CSV files of stat lines, season totals or ages into a store."""
+    imports.import_csv(options.table, options.csv, Store(get_session(), options.store))
+
+
 def _backfill(options: argparse.Namespace) -> None:
     """Ingest the box scores of many seasons, resuming where an earlier backfill stopped."""
     spark = get_session()
@@ -124,6 +130,9 @@ def _parser() -> argparse.ArgumentParser:
 
     add("load", _load, "data", "store")
 
+    importing = add("import", _import, "csv", "store")
+    importing.add_argument("table", choices=imports.FEED_LABELS)
+
     backfill = add("backfill", _backfill, "landing", "store")
     backfill.add_argument("--first", type=int, default=ALL_SEASONS[0], help="first season")
     backfill.add_argument("--last", type=int, default=ALL_SEASONS[-1], help="last season")

@@ -44,6 +44,11 @@ def contract(links: pd.DataFrame, within: list[str]) -> pd.DataFrame:
     return nodes.assign(low=nodes["high"].to_numpy()[root])[root != np.arange(len(nodes))]
 
 
+def step_limit(unknowns: int) -> int:
+    """Conjugate gradients need at most a step per unknown; this leaves room for rounding."""
+    return 20 * unknowns + 100
+
+
 def conjugate_gradient(terms: pd.DataFrame, tolerance: float) -> pd.DataFrame:
     """Solve a sparse symmetric system of ``row``, ``column``, ``weight`` and ``target``."""
     codes, unknowns = pd.factorize(pd.concat([terms["row"], terms["column"]]))
@@ -52,14 +57,16 @@ def conjugate_gradient(terms: pd.DataFrame, tolerance: float) -> pd.DataFrame:
     allowed = tolerance * np.bincount(row, weight * (row == column))
     direction = residual = np.bincount(row, terms["target"])
     value = np.zeros_like(residual)
-    while (np.abs(residual) > allowed).any():
+    for _ in range(step_limit(len(unknowns))):
+        if (np.abs(residual) <= allowed).all():
+            return pd.DataFrame({"row": unknowns, "value": value})
         pull = np.bincount(row, weight * direction[column])
         error = np.square(residual).sum()
         step = error / (direction * pull).sum()
         value = value + step * direction
         residual = residual - step * pull
         direction = residual + np.square(residual).sum() / error * direction
-    return pd.DataFrame({"row": unknowns, "value": value})
+    raise ArithmeticError("The equations have no solution")
 
 
 def elo_weeks(meetings: pd.DataFrame, start: float, scale: float, k_factor: float) -> pd.DataFrame:

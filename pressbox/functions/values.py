@@ -17,11 +17,13 @@ _WHOLE = rf"\A *{_DIGITS} *\z"
 _FRACTIONAL = rf"\A *{_DIGITS}(?:\.[0-9]+)? *\z"
 _PAIR = rf"\A *{_DIGITS} */ *{_DIGITS} *\z"
 
-# The tests on a stat line, as SQL. The last is null for a line without a value.
+# The tests on a stat line, as SQL. The last is null for a line without a value. Most values are a
+# single digit, and are spared the regular expression.
 HOLDS_PAIR = f"(stat_type = '{PAIR.stat_type}' AND category = '{PAIR.category}')"
 ALLOWS_FRACTION = f"category = '{FRACTIONAL_CATEGORY}'"
 WELL_FORMED = f"""CASE
     WHEN {HOLDS_PAIR} THEN stat_value RLIKE r'{_PAIR}'
+    WHEN octet_length(stat_value) = 1 THEN stat_value >= '0' AND stat_value <= '9'
     WHEN {ALLOWS_FRACTION} THEN stat_value RLIKE r'{_FRACTIONAL}'
     ELSE stat_value RLIKE r'{_WHOLE}'
 END"""

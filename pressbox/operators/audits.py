@@ -12,7 +12,7 @@ from pressbox.catalog import CATEGORIES, GAME, MEASURES, PLAYER_GAME, TEAM_GAME,
 from pressbox.functions.text import folded
 from pressbox.functions.values import WELL_FORMED
 from pressbox.operators import schedule
-from pressbox.operators.lines import is_clean, records, shows_appearance, total_by
+from pressbox.operators.lines import by_statistic, is_clean, records, shows_appearance, total_by
 from pressbox.schemas import STAT_LINES
 from pressbox.session import materialize
 
@@ -46,7 +46,7 @@ def broken_entries(lines: DataFrame) -> DataFrame:
     entry = [*PLAYER_GAME, "category"]
     catalogued = lines.where(is_clean() & records(*MEASURES))
     expected = _expected_types()
-    type_bit = F.pow(2, F.array_position(expected, F.col("stat_type"))).cast("int")
+    type_bit = by_statistic({each.statistic: 1 << n for n, each in enumerate(MEASURES.values())})
     suspects = materialize(
         catalogued.groupBy(*entry)
         .agg(F.count("*").alias("lines"), F.bit_count(F.bit_or(type_bit)).alias("types"))

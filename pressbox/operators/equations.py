@@ -10,10 +10,10 @@ group of schools.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from pressbox.functions import kernels
@@ -45,51 +45,66 @@ def solve_per_season(
 
 
 def _solve_on_cluster(matrix: DataFrame, tolerance: float) -> DataFrame:
-    weight, residual, direction, pull = map(F.col, ("weight", "residual", "direction", "pull"))
-    state = materialize(
-        matrix.groupBy("season", "row").agg(
-            (tolerance * F.sum(F.when(F.col("row") == F.col("column"), weight))).alias("allowed"),
-            F.lit(0.0).alias("value"),
-            F.sum("target").alias("residual"),
-            F.sum("target").alias("direction"),
-        )
-    )
+    """Step all seasons together. Only a few numbers per season leave the cluster in each step."""
+    state = materialize(_start(matrix, tolerance))
     solved = []
-    while True:
-        pulls = (
-            matrix.join(state.withColumnRenamed("row", "column"), ["season", "column"])
-            .groupBy("season", "row")
-            .agg(F.sum(weight * direction).alias("pull"))
-        )
-        state = materialize(state.join(pulls, ["season", "row"]))
-        # The next error is worked out from this step's sums, which saves a second pass.
-        error = F.sum(residual * residual)
-        step = F.try_divide(error, F.sum(direction * pull))
-        next_error = error - 2 * step * F.sum(residual * pull) + step * step * F.sum(pull * pull)
-        seasons = (
-            state.groupBy("season")
-            .agg(
-                F.bool_and(F.abs(residual) <= F.col("allowed")).alias("done"),
-                step.alias("step"),
-                F.try_divide(next_error, error).alias("carry"),
-            )
-            .collect()
-        )
+    for _ in range(kernels.step_limit(state.count())):
+        state = materialize(_with_pull(state, matrix))
+        seasons = _step_sizes(state).collect()
         pending = [each for each in seasons if not each.done]
         is_pending = F.col("season").isin([each.season for each in pending])
         if len(pending) < len(seasons):
             solved.append(state.where(~is_pending).select("season", "row", "value"))
         if not pending:
             return reduce(DataFrame.union, solved)
-        steps = _by_season({each.season: each.step for each in pending})
-        carries = _by_season({each.season: each.carry for each in pending})
-        state = (
-            state.where(is_pending)
-            .withColumn("value", F.col("value") + steps * direction)
-            .withColumn("residual", residual - steps * pull)
-            .withColumn("direction", residual + carries * direction)
-            .drop("pull")
-        )
+        if any(each.step is None for each in pending):
+            break
+        state = _advance(state.where(is_pending), pending)
+    raise ArithmeticError("The equations have no solution")
+
+
+def _start(matrix: DataFrame, tolerance: float) -> DataFrame:
+    own_weight = F.sum(F.when(F.col("row") == F.col("column"), F.col("weight")))
+    return matrix.groupBy("season", "row").agg(
+        (tolerance * own_weight).alias("allowed"),
+        F.lit(0.0).alias("value"),
+        F.sum("target").alias("residual"),
+        F.sum("target").alias("direction"),
+    )
+
+
+def _with_pull(state: DataFrame, matrix: DataFrame) -> DataFrame:
+    """Add ``pull``, the product of the matrix and the search direction."""
+    pulls = (
+        matrix.join(state.withColumnRenamed("row", "column"), ["season", "column"])
+        .groupBy("season", "row")
+        .agg(F.expr("sum(weight * direction) AS pull"))
+    )
+    return state.join(pulls, ["season", "row"])
+
+
+def _step_sizes(state: DataFrame) -> DataFrame:
+    """How far to ``step`` in each season, and how much of the direction to ``carry`` over."""
+    error = F.expr("sum(residual * residual)")
+    step = F.try_divide(error, F.expr("sum(direction * pull)"))
+    # The error after the step follows from sums taken before it, which saves a second pass.
+    gain = step * (2 * F.expr("sum(residual * pull)") - step * F.expr("sum(pull * pull)"))
+    return state.groupBy("season").agg(
+        F.expr("bool_and(abs(residual) <= allowed) AS done"),
+        step.alias("step"),
+        F.try_divide(error - gain, error).alias("carry"),
+    )
+
+
+def _advance(state: DataFrame, seasons: Sequence[Row]) -> DataFrame:
+    step = _by_season({each.season: each.step for each in seasons})
+    carry = _by_season({each.season: each.carry for each in seasons})
+    return (
+        state.withColumn("value", F.col("value") + step * F.col("direction"))
+        .withColumn("residual", F.col("residual") - step * F.col("pull"))
+        .withColumn("direction", F.col("residual") + carry * F.col("direction"))
+        .drop("pull")
+    )
 
 
 def _by_season(numbers: Mapping[int, float]) -> Column:

@@ -6,7 +6,7 @@ lines add up, and a value that is absent, null or malformed counts as zero.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,6 +40,15 @@ def shows_appearance(*categories: str) -> Column:
     return F.expr(" OR ".join(any_line + _tests_for(measures_of(*closed))))
 
 
+def by_statistic(choices: Mapping[tuple[str, str], int | str]) -> Column:
+    """Choose a number or SQL expression by a line's ``(category, stat_type)``; null for others."""
+    branches: dict[str, str] = {}
+    for (category, stat_type), choice in choices.items():
+        branches[category] = f"{branches.get(category, '')} WHEN '{stat_type}' THEN {choice}"
+    cases = (f"WHEN '{name}' THEN CASE stat_type {types} END" for name, types in branches.items())
+    return F.expr(f"CASE category {' '.join(cases)} END" if choices else "NULL")
+
+
 def with_amounts(lines: DataFrame) -> DataFrame:
     """Read each well-formed value into ``amount``, or ``exact_amount`` if it may be a fraction.
 
@@ -63,8 +72,15 @@ def total_by(
     All measures share one aggregation, which is combined on the map side. Totals that may have
     fractions are exact decimals.
     """
-    totals = [_total(name) for name in measures]
-    return with_amounts(lines.where(is_clean())).groupBy(*keys).agg(*totals, *extras)
+    # Each line's text is compared once, and every measure then tests only a number.
+    slots = {MEASURES[name].statistic: slot for slot, name in enumerate(measures)}
+    totals = [_total(name, slots[MEASURES[name].statistic]) for name in measures]
+    return (
+        with_amounts(lines.where(is_clean()))
+        .withColumn("slot", by_statistic(slots))
+        .groupBy(*keys)
+        .agg(*totals, *extras)
+    )
 
 
 def yards_by(lines: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
@@ -81,32 +97,28 @@ def fractions_as(totals: DataFrame, data_type: str) -> DataFrame:
 
 def typed_lines(lines: DataFrame) -> DataFrame:
     """One row per number in the clean, catalogued lines: ``measure``, ``amount`` and ``status``."""
-    held: dict[str, list[str]] = {}
-    for name in MEASURES:
-        held.setdefault(_test_for(name), []).append(name)
-    cases = " ".join(f"WHEN {test} THEN array({_quoted(names)})" for test, names in held.items())
+    held: dict[tuple[str, str], list[str]] = {}
+    for name, measure in MEASURES.items():
+        held.setdefault(measure.statistic, []).append(name)
+    measures = by_statistic({each: f"array({_quoted(names)})" for each, names in held.items()})
     status = F.when(F.expr(WELL_FORMED), "ok").when(F.isnull("stat_value"), "missing")
     # Adding zero turns the negative zero of "-0" into a plain one.
     number = "CAST(substring_index(stat_value, '/', if(side = 0, 1, -1)) AS DOUBLE) + 0"
     return (
         lines.where(is_clean() & records(*MEASURES))
         .withColumn("status", status.otherwise("malformed"))
-        .selectExpr("*", f"posexplode(CASE {cases} END) AS (side, measure)")
+        .select("*", F.posexplode(measures).alias("side", "measure"))
         .withColumn("amount", F.expr(f"if(status = 'ok', {number}, 0)"))
         .select(*PLAYER_GAME, "player_name", "measure", "amount", "status")
     )
 
 
-def _total(name: str) -> Column:
+def _total(name: str, slot: int) -> Column:
     measure = MEASURES[name]
     amount = "exact_amount" if measure.fractional else "amount"
     if measure.side == 2:
         amount = "second_amount"
-    return F.expr(f"coalesce(sum({amount}) FILTER (WHERE {_test_for(name)}), 0) AS {name}")
-
-
-def _test_for(measure: str) -> str:
-    return _tests_for([measure])[0]
+    return F.expr(f"coalesce(sum({amount}) FILTER (WHERE slot = {slot}), 0) AS {name}")
 
 
 def _tests_for(measures: Sequence[str]) -> list[str]:

@@ -4,12 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
 
 from pressbox.operators.lines import is_clean
-from pressbox.schemas import INT, LONG, TEXT, schema
-
-SKETCHES = schema(season=INT, category=TEXT, line_count=LONG, player_sketch=BinaryType())
 
 # 2^15 registers take at most 32 KB, and give a standard error of about 0.6 percent.
 _SKETCH_BITS = 15

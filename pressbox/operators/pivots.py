@@ -65,7 +65,7 @@ def _sums_by_type(lines: DataFrame, category: str, expected: Sequence[str]) -> d
     amount = "exact_amount" if category == FRACTIONAL_CATEGORY else "amount"
     cells = []
     for stat_type in dict.fromkeys([*known, *found]):
-        if (category, stat_type) == (PAIR.category, PAIR.stat_type):
+        if (category, stat_type) == PAIR.statistic:
             parts = zip(stat_type.split("/"), ("amount", "second_amount"))
         else:
             parts = [(stat_type, amount)]

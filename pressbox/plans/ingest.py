@@ -56,9 +56,7 @@ def ingest_as_delivered(
     with cached(undeclared.screen(landed)) as screened:
         entries = payloads.entries(screened)
         columns = undeclared.infer_columns(entries)
-        rows = undeclared.with_columns(entries, columns)
-        table = store.table(f"as_delivered/{feed}", rows.schema)
-        table.replace(by_season(rows))
+        table = store.save(f"as_delivered/{feed}", undeclared.with_columns(entries, columns))
         store.quarantine(feed).replace(by_season(payloads.rejected(screened)))
     return table, columns
 

@@ -32,7 +32,7 @@ def boxscore_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def boxscore_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the clean lines of the scheduled weeks per season, each game from its latest fetch."""
-    store = Store(spark, scratch_folder(spark, "store"))
+    store = Store.temporary(spark)
     ingest.ingest_lines(
         read_table(spark, data_dir, "boxscore_payloads"),
         read_table(spark, data_dir, "schedule_payloads"),
@@ -43,7 +43,7 @@ def boxscore_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payload_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the box-score responses that cannot be used, and list them for fetching again."""
-    quarantine = Store(spark, scratch_folder(spark, "store")).quarantine("boxscore")
+    quarantine = Store.temporary(spark).quarantine("boxscore")
     screened = boxscores.screen(read_table(spark, data_dir, "boxscore_payloads"))
     quarantine.replace(by_season(payloads.rejected(screened)))
     return quarantine.read().select("payload_id", *feeds.WEEK, "reason")
@@ -51,21 +51,21 @@ def payload_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def games_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the landed schedules as game rows, per season and season type."""
-    store = Store(spark, scratch_folder(spark, "store"))
+    store = Store.temporary(spark)
     ingest.ingest_games(read_table(spark, data_dir, "schedule_payloads"), store)
     return store.games.read()
 
 
 def ratings_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the landed team ratings as rows, per season."""
-    store = Store(spark, scratch_folder(spark, "store"))
+    store = Store.temporary(spark)
     ingest.ingest_ratings(read_table(spark, data_dir, "rating_payloads"), store)
     return store.ratings.read()
 
 
 def roster_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the landed rosters of the schools that have stat lines, per season."""
-    store = Store(spark, scratch_folder(spark, "store"))
+    store = Store.temporary(spark)
     ingest.ingest_rosters(
         read_table(spark, data_dir, "roster_payloads"),
         read_table(spark, data_dir, "stat_lines"),
@@ -113,7 +113,7 @@ def inferred_schema_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     The result has one row per feed, season and field: its column and inferred type, the number of
     stored rows, and how many of them have a value.
     """
-    store = Store(spark, scratch_folder(spark, "store"))
+    store = Store.temporary(spark)
 
     def store_and_describe(feed: str) -> DataFrame:
         landed = read_table(spark, data_dir, f"{feed}_payloads")

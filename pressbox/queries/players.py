@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pressbox.catalog import PLAYER_SEASON, TEAM_MEASURES, team_columns
 from pressbox.operators import game_logs, identity, leaders, participation, pivots, players
 from pressbox.operators.lines import typed_lines
-from pressbox.session import materialize, scratch_folder
 from pressbox.sources.store import Store
 from pressbox.sources.tables import read_table
 
@@ -69,9 +68,9 @@ def player_season_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_table_player(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the wide table of fumbles per player-season, and return its main columns."""
-    lines = _lines(spark, data_dir)
-    wide = materialize(pivots.by_player_season(lines, "fumbles", expected=("LOST", "REC")))
-    return wide.select(
+    wide = pivots.by_player_season(_lines(spark, data_dir), "fumbles", expected=("LOST", "REC"))
+    stored = Store.temporary(spark).save("player_fumbles", wide).read()
+    return stored.select(
         *PLAYER_SEASON, "games", "stat_fum", "stat_lost", "stat_rec", *team_columns(*TEAM_MEASURES)
     )
 
@@ -123,9 +122,8 @@ def approx_yardage_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many players record each category, per season and overall, from stored sketches."""
-    table = Store(spark, scratch_folder(spark, "store")).table("sketches", participation.SKETCHES)
-    table.replace(participation.sketch_players(_lines(spark, data_dir)))
-    return participation.estimate_players(table.read())
+    sketches = participation.sketch_players(_lines(spark, data_dir))
+    return participation.estimate_players(Store.temporary(spark).save("sketches", sketches).read())
 
 
 def player_game_log(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -84,7 +84,7 @@ def receiving_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schedule_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge landed schedules and scores into the stored games, and say how each game fared."""
-    games = Store(spark, scratch_folder(spark, "store")).games
+    games = Store.temporary(spark).games
     games.replace(by_season(read_table(spark, data_dir, "games").distinct()))
     changes = merge_schedules(read_table(spark, data_dir, "schedule_payloads"), games)
     return (
@@ -96,7 +96,7 @@ def schedule_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _store_of_lines(spark: SparkSession, data_dir: str) -> Store:
-    store = Store(spark, scratch_folder(spark, "store"))
+    store = Store.temporary(spark)
     store.lines.replace(read_table(spark, data_dir, "stat_lines"))
     return store
 

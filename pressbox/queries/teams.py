@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pressbox.catalog import TEAM_GAME
 from pressbox.operators import pivots, teams
-from pressbox.session import materialize
+from pressbox.sources.store import Store
 from pressbox.sources.tables import read_table
 
 
@@ -49,8 +49,9 @@ def team_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_table_team(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the wide table of interceptions per team-game, and return its three main columns."""
     lines = read_table(spark, data_dir, "stat_lines")
-    wide = materialize(pivots.by_team_game(lines, "interceptions", expected=("YDS", "TD")))
-    return wide.select(*TEAM_GAME, "stat_int", "stat_yds", "stat_td")
+    wide = pivots.by_team_game(lines, "interceptions", expected=("YDS", "TD"))
+    stored = Store.temporary(spark).save("team_interceptions", wide).read()
+    return stored.select(*TEAM_GAME, "stat_int", "stat_yds", "stat_td")
 
 
 def lines_with_team_context(spark: SparkSession, data_dir: str) -> DataFrame:

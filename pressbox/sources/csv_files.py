@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import csv
 from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,10 @@ _ROWS_PER_FILE = 2_000_000
 _UNUSED_NULL_MARKER = "\uffff\ufffe"
 
 
+class MissingColumnError(ValueError):
+    """A file's header lacks a column that the job cannot do without."""
+
+
 def write_csv(rows: DataFrame, path: str, *folders: str) -> None:
     """Overwrite ``path``. Given ``folders`` to partition by, replace only those that occur."""
     (
@@ -54,23 +59,34 @@ def read_csv(
     return reader.csv(path).select(*columns.names)
 
 
-def read_csv_by_header(spark: SparkSession, root: str, columns: StructType) -> DataFrame:
+def read_csv_by_header(
+    spark: SparkSession,
+    root: str,
+    columns: StructType,
+    aliases: Mapping[str, str] | None = None,
+    required: Sequence[str] = (),
+) -> DataFrame:
     """Stack all files below ``root``, whatever the order and number of their columns.
 
-    Files with the same header share one scan. Declared columns that a file lacks are null, as is
-    empty text; columns that are not declared are left out.
+    Files with the same header share one scan. ``aliases`` maps other labels to declared names.
+    A declared column that a file lacks is null, unless it is ``required``; so is empty text.
+    Columns that are not declared are left out.
     """
     scans = []
     for header, files in _files_by_header(spark, root).items():
+        names = [(aliases or {}).get(label, label) for label in header]
+        missing = [name for name in required if name not in names]
+        if missing:
+            raise MissingColumnError(f"{files[0]} lacks the columns {', '.join(missing)}")
         layout = StructType(
             [
                 columns[name] if name in columns.names else StructField(f"_unused{place}", TEXT)
-                for place, name in enumerate(header)
+                for place, name in enumerate(names)
             ]
         )
         reader = spark.read.schema(layout).options(**_DIALECT, multiLine=True, mode="FAILFAST")
         scans.append(reader.csv(files).to(columns))
-    return reduce(DataFrame.unionByName, scans, no_rows(spark, columns))
+    return reduce(DataFrame.unionByName, scans) if scans else no_rows(spark, columns)
 
 
 def _files_by_header(spark: SparkSession, root: str) -> dict[tuple[str, ...], list[str]]:

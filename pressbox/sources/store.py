@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from pressbox import schemas
 from pressbox.schemas import TEXT, schema
+from pressbox.session import scratch_folder
 from pressbox.sources import feeds, filesystem
 from pressbox.sources.tables import INPUT_SCHEMAS
 
@@ -110,6 +111,11 @@ class Store:
         self.ratings = self.table("team_ratings", feeds.RATINGS.schema)
         self.rosters = self.table("rosters", feeds.ROSTERS.schema)
 
+    @classmethod
+    def temporary(cls, spark: SparkSession) -> Store:
+        """An empty store in the shared folder, which lasts until the application ends."""
+        return cls(spark, scratch_folder(spark, "store"))
+
     def quarantine(self, feed: str) -> SeasonTable:
         """The rejects of a feed: ``boxscore``, ``schedule``, ``rating`` or ``roster``."""
         columns = schema(INPUT_SCHEMAS[f"{feed}_payloads"], reason=TEXT)
@@ -118,3 +124,9 @@ class Store:
     def table(self, name: str, columns: StructType, *subfolders: str) -> SeasonTable:
         """A table in this store, partitioned by season and then by ``subfolders``."""
         return SeasonTable(self.spark, f"{self.root}/{name}", columns, ("season", *subfolders))
+
+    def save(self, name: str, rows: DataFrame) -> SeasonTable:
+        """Store derived rows per season, with the columns that they have."""
+        table = self.table(name, rows.schema)
+        table.replace(by_season(rows))
+        return table

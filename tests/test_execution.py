@@ -63,6 +63,8 @@ def test_a_hot_team_game_is_split_across_tasks(spark, larger_data, plan_of, sett
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     setting("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "64k")
     setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
+    # A partition is split between map outputs, so the scan needs several tasks.
+    setting("spark.sql.files.maxPartitionBytes", "128k")
     hot = {"season": 2019, "game_id": 1, "school": "North"}
     lines = read_table(spark, larger_data, "stat_lines").withColumns(
         {key: F.when(F.hash("player_id") > 0, hot[key]).otherwise(F.col(key)) for key in hot}

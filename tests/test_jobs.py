@@ -13,6 +13,7 @@ from pressbox.operators import players, rosters
 from pressbox.plans import backfill, publish
 from pressbox.plans.corrections import Corrections
 from pressbox.plans.incremental import CareerTotals, ReceivingSeasons, RosterHistory
+from pressbox.queries.careers import receiver_ages
 from pressbox.sources.store import Store
 from pressbox.sources.tables import read_table
 from tests.builders import (
@@ -193,3 +194,27 @@ def test_queries_can_be_listed_and_run(spark, tmp_path, capsys):
     data, output = write_tables(tmp_path / "data", stat_lines=[line()]), str(tmp_path / "rows")
     assert main(["query", "team_receiving", "--data", data, "--output", output]) == 0
     assert spark.read.parquet(output).first().team_rec_yds == 10
+
+
+def test_files_with_the_feeds_own_labels_can_be_imported_and_queried(spark, tmp_path, capsys):
+    files = {
+        "stat_lines": "id,name,stat,game.id,game.teams.school,game.teams.categories.name,"
+        "game.teams.categories.types.name,season\n1,Wren,10,1,North,receiving,YDS,2019\n",
+        "skill_seasons": "season,id,name,game.teams.school,games,statCAR,rush_yds,rush_tds,statFUM,"
+        "team_statCAR,team_rush_yds,team_rush_tds,statREC,rec_yds,rec_tds,team_statREC,"
+        "team_rec_yds,team_rec_tds,team_attempts,puntReturns,puntReturns_yds,puntReturns_tds,"
+        "kickReturns,kickReturns_yds,kickReturns_tds\n"
+        f"2019,1,Wren,North,{','.join(map(str, range(30, 51)))}\n",
+        "player_ages": "\ufeffName,Age\r\nWren,21.5\r\nRemy,\r\n",
+    }
+    store = str(tmp_path / "store")
+    for table, text in files.items():
+        (tmp_path / table).write_bytes(text.encode())
+        assert main(["import", table, "--csv", str(tmp_path / table), "--store", store]) == 0
+    assert bag(read_table(spark, store, "stat_lines")) == bag([line()])
+    assert read_table(spark, store, "skill_seasons").first()[4:] == tuple(range(30, 51))
+    assert receiver_ages(spark, store).first().age == 21.5
+
+    wrong_file = str(tmp_path / "player_ages")
+    assert main(["import", "stat_lines", "--csv", wrong_file, "--store", store]) == 1
+    assert "lacks the columns season, game_id" in capsys.readouterr().err

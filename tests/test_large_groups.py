@@ -10,6 +10,7 @@ import pytest
 
 from pressbox.operators import elo, game_logs, ratings
 from pressbox.operators.components import connected_components
+from pressbox.operators.equations import solve_per_season
 from pressbox.operators.neighbors import nearest_neighbors
 from pressbox.queries import sql
 from pressbox.sources.tables import read_table
@@ -60,6 +61,15 @@ def test_ratings_converge_on_a_long_chain_with_a_hub(spark, tmp_path):
     criteria.simple_rating(result.toPandas(), database(data))
 
 
+@pytest.mark.parametrize("max_group_rows", [0, TINY_LIMIT])
+def test_equations_that_contradict_each_other_are_an_error(spark, max_group_rows):
+    terms = [(1, row, column, 1 if row == column else -1, 1) for row in "ab" for column in "ab"]
+    columns = "season int, row string, column string, weight int, target int"
+    system = spark.createDataFrame(terms, columns)
+    with pytest.raises(Exception, match="no solution"):
+        solve_per_season(system, 1e-6, max_group_rows).collect()
+
+
 @pytest.mark.parametrize(
     ("operator", "name"),
     [(game_logs.game_log, "player_game_log"), (game_logs.streaks, "hundred_yard_streaks")],
