@@ -1 +1,5 @@
-"""Transformations from DataFrames to DataFrames. They know no paths and publish nothing."""
+"""Transformations from DataFrames to DataFrames. They know no paths and publish nothing.
+
+Most are lazy. One that needs an intermediate result more than once, or has to know its size,
+computes that result into the shared folder when it is called.
+"""

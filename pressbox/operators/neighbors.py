@@ -41,7 +41,8 @@ def nearest_neighbors(points: DataFrame, count: int, cell_points: int = 1_000) -
     at_home = materialize(_search(seekers, residents, sought, ["cell"]))
     radius = F.when(F.count("*") == sought, F.max("distance")).otherwise(math.inf)
     reaching = seekers.join(at_home.groupBy("id").agg(radius.alias("radius")), "id")
-    abroad = _search_in_shifts(_visits(reaching, levels), residents, sought, 4 * cell_points)
+    visits = materialize(_visits(reaching, levels))
+    abroad = _search_in_shifts(visits, residents, sought, shift_size=4 * cell_points)
 
     closest_first = Window.partitionBy("id").orderBy("distance", "neighbor_id")
     lists = (

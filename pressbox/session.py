@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import partial
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -26,8 +28,6 @@ STARTUP_SETTINGS = {
 DEFAULT_SETTINGS = {
     # Split a hot join key even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Join by hashing, without a sort, wherever every partition of one side proves to be small.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Cached results are sized adaptively as well, and so are not written as many tiny files.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Equal stages then share their compiled code, across micro-batches and loop passes too.
@@ -84,10 +84,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     The result has no lineage and outlives any executor. Its true size is also known to the
     planner, which will broadcast it only if it is small.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'table')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_and_scan(scratch_folder(rows.sparkSession, "table"), rows)
+
+
+@contextmanager
+def short_lived_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give a ``materialize`` whose tables go when the block ends, for jobs that never end."""
+    with filesystem.short_lived_folder(spark, shared_folder(spark), "pressbox-step") as folder:
+        yield partial(_write_and_scan, folder)
 
 
 @contextmanager
@@ -107,5 +111,11 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
         return [step.result() for step in running]
 
 
+def _write_and_scan(folder: str, rows: DataFrame) -> DataFrame:
+    path = f"{folder}/{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -68,3 +70,15 @@ def new_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     system.mkdirs(location)
     system.deleteOnExit(location)
     return path
+
+
+@contextmanager
+def short_lived_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
+    """Make such a folder for a ``with`` block, and remove it when the block ends."""
+    own_folder = new_temporary_folder(spark, parent, prefix)
+    try:
+        yield own_folder
+    finally:
+        system, location = _open(spark, own_folder)
+        system.delete(location, True)
+        system.cancelDeleteOnExit(location)

@@ -10,6 +10,7 @@ from pyspark.sql.types import ArrayType, MapType, VariantType
 
 from pressbox.functions.text import column_names
 from pressbox.schemas import LONG, TEXT, schema
+from pressbox.session import materialize
 from pressbox.sources import payloads
 
 # A feed with more fields than this uses field names as data, and does not fit a table.
@@ -50,29 +51,25 @@ def field_census(entries: DataFrame, *keys: str) -> DataFrame:
     Each entry also yields a row without a field name. These rows count the entries themselves,
     in the same pass over the responses.
     """
+    kind = F.col("kind")
+    counts = {
+        "present": F.count("*"),
+        "null_values": F.count_if(kind == "null"),
+        "text_values": F.count_if(kind == "text"),
+        "number_values": F.count_if(kind.isin("integer", "number")),
+    }
     fields = F.array_append(_fields(F.col("entry")), F.lit(None))
-    counts = (
+    census = materialize(
         entries.select(*keys, F.inline(fields).alias("field_name", "value"))
         .withColumn("kind", _kind(F.col("value")))
-        .groupBy(*keys, "field_name", "kind")
-        .count()
-    )
-
-    def of_kind(*kinds: str) -> Column:
-        return F.sum(F.when(F.col("kind").isin(*kinds), F.col("count")).otherwise(0))
-
-    unnamed = F.col("field_name").isNull()
-    totals = counts.groupBy(*keys).agg(F.sum(F.when(unnamed, F.col("count"))).alias("entries"))
-    census = counts.groupBy(*keys, "field_name").agg(
-        F.sum(F.when(~unnamed, F.col("count"))).alias("present"),
-        of_kind("null").alias("null_values"),
-        of_kind("text").alias("text_values"),
-        of_kind("integer", "number").alias("number_values"),
+        .groupBy(*keys, "field_name")
+        .agg(*(count.alias(name) for name, count in counts.items()))
     )
+    totals = census.where(F.isnull("field_name")).select(*keys, F.col("present").alias("entries"))
     return (
-        census.where(F.col("present").isNotNull())
+        census.where(F.isnotnull("field_name"))
         .join(totals, list(keys))
-        .select(*keys, "field_name", "entries", *census.columns[len(keys) + 1 :])
+        .select(*keys, "field_name", "entries", *counts)
     )
 
 
@@ -89,6 +86,7 @@ def infer_columns(entries: DataFrame) -> list[InferredColumn]:
     )
     if len(found) > MAX_FIELDS:
         raise ValueError(f"The feed has more than {MAX_FIELDS} different fields")
+    # A field that is spelt in lower case gets the first claim on its name.
     kinds = dict(sorted(found, key=lambda row: (row[0] != row[0].lower(), row[0])))
     taken = entries.drop("entry").columns
     names = column_names((f"entry_{field}" if field in taken else field for field in kinds), taken)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pressbox import session
 from pressbox.operators import teams
 from pressbox.queries.index import all_queries
+from pressbox.sources import filesystem
 from pressbox.sources.tables import read_table
 
 
@@ -79,6 +80,15 @@ def test_scratch_space_lies_in_the_shared_folder(spark):
     assert session.shared_folder(spark).removeprefix("file:") in file
 
 
+def test_short_lived_tables_go_with_their_block_and_nothing_else_does(spark):
+    lasting = session.materialize(spark.range(3))
+    with session.short_lived_tables(spark) as materialize:
+        (file,) = materialize(lasting.coalesce(1)).inputFiles()
+        assert filesystem.exists(spark, file)
+    assert not filesystem.exists(spark, file)
+    assert lasting.count() == 3
+
+
 def test_a_cluster_has_to_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
