@@ -97,18 +97,24 @@ def elo_weeks(meetings: pd.DataFrame, start: float, scale: float, k_factor: floa
 
 
 def nearest(seekers: pd.DataFrame, residents: pd.DataFrame, count: int) -> pd.DataFrame:
-    """For each seeker, its ``count`` nearest among the residents of one cell."""
+    """For each seeker, up to ``count`` nearest residents of one cell within its ``radius``."""
     if seekers.empty or residents.empty:
         return pd.DataFrame()
     count = min(count, len(residents))
     sought, homes = np.stack(seekers["point"]), np.stack(residents["point"])
+    gap = np.linalg.norm(sought - sought.clip(homes.min(axis=0), homes.max(axis=0)), axis=1)
+    in_reach = gap < seekers["radius"].to_numpy()
+    seekers, sought = seekers[in_reach], sought[in_reach]
+
     squares = np.zeros((len(sought), len(homes)))
-    for axis in range(sought.shape[1]):
-        squares += np.square(np.subtract.outer(sought[:, axis], homes[:, axis]))
+    for axis in range(homes.shape[1]):
+        squares += np.subtract.outer(sought[:, axis], homes[:, axis]) ** 2
     best = np.argpartition(squares, count - 1, axis=1)[:, :count]
-    found = {
-        "id": seekers["id"].to_numpy().repeat(count),
-        "neighbor_id": residents["id"].to_numpy()[best].ravel(),
-        "distance": np.sqrt(np.take_along_axis(squares, best, axis=1)).ravel(),
-    }
-    return pd.DataFrame(found)
+    found = pd.DataFrame(
+        {
+            "id": seekers["id"].to_numpy().repeat(count),
+            "neighbor_id": residents["id"].to_numpy()[best].ravel(),
+            "distance": np.sqrt(np.take_along_axis(squares, best, axis=1)).ravel(),
+        }
+    )
+    return found[found["distance"] < seekers["radius"].to_numpy().repeat(count)]

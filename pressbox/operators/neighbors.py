@@ -38,7 +38,8 @@ def nearest_neighbors(points: DataFrame, count: int, cell_points: int = 1_000) -
     residents, levels = _into_cells(residents, max(cell_points, 4 * sought))
     seekers = residents.where("copy_no = 1")
 
-    at_home = materialize(_search(seekers, residents, sought, ["cell"]))
+    unbounded = seekers.withColumn("radius", F.lit(math.inf))
+    at_home = materialize(_search(unbounded, residents, sought, ["cell"]))
     radius = F.when(F.count("*") == sought, F.max("distance")).otherwise(math.inf)
     reaching = seekers.join(at_home.groupBy("id").agg(radius.alias("radius")), "id")
     visits = materialize(_visits(reaching, levels))
@@ -98,7 +99,7 @@ def _visits(seekers: DataFrame, levels: Sequence[DataFrame]) -> DataFrame:
         children = F.sequence(_child(_slot(along - reach)), _child(_slot(along + reach)))
         visits = visits.join(cuts, "cell").withColumn("cell", F.explode(children))
         visits = visits.drop("axis", "cuts")
-    return visits.where("cell != home").select("cell", "id", "point")
+    return visits.where("cell != home").drop("home")
 
 
 def _search_in_shifts(
@@ -114,15 +115,13 @@ def _search_in_shifts(
 
 
 def _search(seekers: DataFrame, residents: DataFrame, count: int, keys: list[str]) -> DataFrame:
-    columns = [*keys, "id", "point"]
-
-    def grouped(rows: DataFrame) -> GroupedData:
+    def grouped(rows: DataFrame, *columns: str) -> GroupedData:
         """Both sides stem from one table; naming the columns anew lets Spark tell them apart."""
-        return rows.select(*columns).toDF(*columns).groupBy(*keys)
+        return rows.select(*keys, *columns).toDF(*keys, *columns).groupBy(*keys)
 
     return (
-        grouped(seekers)
-        .cogroup(grouped(residents))
+        grouped(seekers, "id", "point", "radius")
+        .cogroup(grouped(residents, "id", "point"))
         .applyInPandas(
             lambda asking, present: kernels.nearest(asking, present, count),
             "id bigint, neighbor_id bigint, distance double",
