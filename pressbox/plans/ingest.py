@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from pressbox.catalog import ALL_SEASONS
 from pressbox.operators.lines import is_clean
-from pressbox.plans.requests import boxscore_requests, roster_requests
+from pressbox.plans.fetch_list import boxscore_requests, roster_requests
 from pressbox.session import cached, materialize
 from pressbox.sources import boxscores, feeds, payloads, undeclared
 from pressbox.sources.store import SeasonTable, Store, by_season

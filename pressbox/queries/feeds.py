@@ -7,7 +7,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pressbox.plans import ingest, requests
+from pressbox.plans import fetch_list, ingest
 from pressbox.session import run_together, scratch_folder
 from pressbox.sources import boxscores, feeds, json_files, payloads, undeclared
 from pressbox.sources.store import Store, by_season
@@ -87,7 +87,7 @@ def scheduled_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The box-score and roster requests that a run needs and no sound response answers."""
-    return requests.unanswered(
+    return fetch_list.unanswered(
         schedules=read_table(spark, data_dir, "schedule_payloads"),
         box_scores=read_table(spark, data_dir, "boxscore_payloads"),
         lines=read_table(spark, data_dir, "stat_lines"),

@@ -12,7 +12,7 @@ from pressbox.schemas import BOXSCORE_PAYLOADS, INT, LONG, STAT_LINES, TEXT, sch
 from pressbox.session import cached
 from pressbox.sources import boxscores, feeds, payloads
 from pressbox.sources.store import SeasonTable
-from pressbox.streaming.job import LiveJob
+from pressbox.streaming.job import LiveAggregate, LiveJob
 from pressbox.streaming.live_table import LiveTable
 
 
@@ -78,17 +78,14 @@ class GameTotals(LiveJob):
         return teams.select(*GAME, "school", *teams.drop(*GAME, "school").columns)
 
 
-class FetchHealth(LiveJob):
+class FetchHealth(LiveAggregate):
     """Responses, rejects and games per hour of fetching."""
 
     inputs = ("boxscore_payloads",)
+    keys = ("window_start",)
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.table = LiveTable(spark, f"{folder}/hours", ["window_start"])
-
-    def sink(self, landed: DataFrame) -> DataStreamWriter:
-        hours = (
+    def aggregate(self, landed: DataFrame) -> DataFrame:
+        return (
             boxscores.screen(landed)
             .groupBy(F.window("fetched_at", "1 hour").start.alias("window_start"))
             .agg(
@@ -98,13 +95,9 @@ class FetchHealth(LiveJob):
             )
             .withColumn("reject_rate", F.col("rejected") / F.col("payloads"))
         )
-        return hours.writeStream.outputMode("update").foreachBatch(self.table.upsert)
-
-    def read(self) -> DataFrame:
-        return self.table.read()
 
 
-class ScheduleMatch(LiveJob):
+class ScheduleMatch(LiveAggregate):
     """When each game was first seen in a schedule and in a box score, and which is still missing.
 
     The two streams are stacked and aggregated, not joined. That keeps one row of state per game
@@ -112,12 +105,9 @@ class ScheduleMatch(LiveJob):
     """
 
     inputs = ("schedule_payloads", "boxscore_payloads")
+    keys = GAME
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.table = LiveTable(spark, f"{folder}/games", GAME)
-
-    def sink(self, schedules: DataFrame, landed: DataFrame) -> DataStreamWriter:
+    def aggregate(self, schedules: DataFrame, landed: DataFrame) -> DataFrame:
         scheduled = feeds.SCHEDULES.read(schedules, "fetched_at").dropna(subset="game_id")
         boxed = boxscores.documents(boxscores.screen(landed))
         sightings = scheduled.select(*GAME, F.col("fetched_at").alias("scheduled_at")).unionByName(
@@ -128,12 +118,8 @@ class ScheduleMatch(LiveJob):
             .when(F.col("scheduled_at").isNull(), "unscheduled")
             .otherwise("matched")
         )
-        games = (
+        return (
             sightings.groupBy(*GAME)
             .agg(*(F.min(name).alias(name) for name in ("scheduled_at", "boxed_at")))
             .withColumn("status", status)
         )
-        return games.writeStream.outputMode("update").foreachBatch(self.table.upsert)
-
-    def read(self) -> DataFrame:
-        return self.table.read()
