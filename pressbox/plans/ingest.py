@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from pressbox.catalog import ALL_SEASONS
+from pressbox.catalog import ALL_SEASONS, GAME
 from pressbox.operators.lines import is_clean
 from pressbox.plans.fetch_list import boxscore_requests, roster_requests
 from pressbox.session import cached, materialize
@@ -43,7 +43,9 @@ def ingest_lines(
 
     def clean_lines(screened: DataFrame) -> DataFrame:
         current = boxscores.latest(boxscores.documents(screened))
-        return boxscores.flatten(by_season(current)).where(is_clean())
+        # Ranges of games spread a large season evenly, and give each file one stretch of ids.
+        in_order = current.repartitionByRange(*GAME).sortWithinPartitions(*GAME)
+        return boxscores.flatten(in_order).where(is_clean())
 
     wanted = _requested_for(feeds.in_scope(landed, seasons), boxscore_requests(schedules, seasons))
     _store(boxscores.screen(wanted), clean_lines, store.lines, store.quarantine("boxscore"))
