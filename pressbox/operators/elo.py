@@ -38,11 +38,13 @@ def weekly_ratings(
 ) -> DataFrame:
     """Each school's rating before and after every week in which it played.
 
-    A week moves the rating by ``k_factor`` times the mean of result minus expected result.
+    A week moves the rating by ``k_factor`` times the mean of result minus expected result. A game
+    that the schedule places in no week is left out.
     """
     result = (F.signum(F.col("points_for") - F.col("points_against")) + 1) / 2
     meetings = materialize(
         schedule.results(games)
+        .dropna(subset=["season_type", "week"])
         .withColumn("postseason", F.col("season_type") == "postseason")
         .groupBy("season", "postseason", "week", "school", "opponent")
         .agg(F.count("*").alias("games"), F.sum(result).alias("points"))

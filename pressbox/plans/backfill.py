@@ -17,7 +17,8 @@ from pressbox.sources.store import Store
 class Backfill:
     """Keeps one small record per finished season, written only after the season's lines are.
 
-    A season without a record counts as unfinished whatever its folder holds, and is replaced.
+    A season without a record counts as unfinished whatever its folder holds, and is replaced. One
+    for which nothing usable has landed gets no record, so the next run tries it again.
     """
 
     def __init__(self, store: Store):
@@ -46,8 +47,7 @@ class Backfill:
         pending = sorted(set(seasons) - set(finished))
         for start in range(0, len(pending), seasons_per_step):
             step = pending[start : start + seasons_per_step]
-            ingest_lines(boxscores, schedules, self.store, step)
-            for season in step:
+            for season in ingest_lines(boxscores, schedules, self.store, step):
                 record = json.dumps({"season": season, "run": run_no})
                 filesystem.create_text(self.store.spark, f"{self.records}/{season}.json", record)
 

@@ -6,6 +6,7 @@ score, or by its stat type. Those labels are understood as well as this library'
 
 from __future__ import annotations
 
+from pressbox.session import materialize
 from pressbox.sources.csv_files import read_csv_by_header
 from pressbox.sources.store import Store
 from pressbox.sources.tables import INPUT_SCHEMAS
@@ -44,5 +45,8 @@ def import_csv(table: str, path: str, store: Store) -> None:
     rows = read_csv_by_header(store.spark, path, columns, FEED_LABELS[table], columns.names)
     if "season" in columns.names:
         store.table(table, columns).replace(rows)
-    else:
-        rows.write.mode("overwrite").parquet(f"{store.root}/{table}")
+        return
+    # An overwrite clears its folder first, so every row has to be read before it starts.
+    checked = materialize(rows)
+    if not checked.isEmpty():
+        checked.write.mode("overwrite").parquet(f"{store.root}/{table}")

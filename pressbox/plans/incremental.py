@@ -84,9 +84,12 @@ class ReceivingSeasons:
     def __init__(self, spark: SparkSession, path: str):
         self.table = SnapshotTable(spark, path)
 
-    def rebuild(self, lines: DataFrame, batch: str) -> None:
-        """Store the totals of all ``lines``."""
+    def rebuild(self, lines: DataFrame, batch: str) -> bool:
+        """Store the totals of all ``lines``. Returns whether the batch was new."""
+        if batch in self.table.batches():
+            return False
         self.table.commit(self._totals(lines), batch)
+        return True
 
     def correct(self, lines: DataFrame, corrections: Corrections, batch: str) -> DataFrame:
         """Apply corrections and return the player-seasons that changed, teammates included.

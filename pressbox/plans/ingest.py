@@ -6,7 +6,7 @@ be run again at any time. Unsound responses go to the feed's quarantine table an
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
@@ -38,17 +38,20 @@ def ingest_rosters(
 
 def ingest_lines(
     landed: DataFrame, schedules: DataFrame, store: Store, seasons: Sequence[int] = ALL_SEASONS
-) -> None:
-    """Store the clean lines of the scheduled weeks, each game from its latest sound response."""
+) -> list[int]:
+    """Store the clean lines of the scheduled weeks, each game from its latest sound response.
 
-    def clean_lines(screened: DataFrame) -> DataFrame:
+    Returns the seasons for which there was such a response.
+    """
+    wanted = _requested_for(feeds.in_scope(landed, seasons), boxscore_requests(schedules, seasons))
+    with cached(boxscores.screen(wanted)) as screened:
         current = boxscores.latest(boxscores.documents(screened))
         # Ranges of games spread a large season evenly, and give each file one stretch of ids.
         in_order = current.repartitionByRange(*GAME).sortWithinPartitions(*GAME)
-        return boxscores.flatten(in_order).where(is_clean())
-
-    wanted = _requested_for(feeds.in_scope(landed, seasons), boxscore_requests(schedules, seasons))
-    _store(boxscores.screen(wanted), clean_lines, store.lines, store.quarantine("boxscore"))
+        store.lines.replace(boxscores.flatten(in_order).where(is_clean()))
+        quarantine("boxscore", screened, store)
+        answered = screened.where("reason IS NULL").select("season").distinct()
+        return sorted(row.season for row in answered.collect())
 
 
 def ingest_as_delivered(
@@ -59,28 +62,21 @@ def ingest_as_delivered(
         entries = payloads.entries(screened)
         columns = undeclared.infer_columns(entries)
         table = store.save(f"as_delivered/{feed}", undeclared.with_columns(entries, columns))
-        store.quarantine(feed).replace(by_season(payloads.rejected(screened)))
+        quarantine(feed, screened, store)
     return table, columns
 
 
+def quarantine(feed: str, screened: DataFrame, store: Store) -> None:
+    """Store the unsound responses. A season keeps its last rejects until a run finds others."""
+    store.quarantine(feed).replace(by_season(payloads.rejected(screened)))
+
+
 def _requested_for(landed: DataFrame, requests: DataFrame) -> DataFrame:
     """With the list's true size known, Spark broadcasts it if it can, and no body is shuffled."""
     return landed.join(materialize(requests), requests.columns, "left_semi")
 
 
 def _ingest_flat(feed: feeds.Feed, landed: DataFrame, store: Store, table: SeasonTable) -> None:
-    def rows(screened: DataFrame) -> DataFrame:
-        return by_season(feed.rows(screened))
-
-    _store(feed.screen(landed), rows, table, store.quarantine(feed.name))
-
-
-def _store(
-    screened: DataFrame,
-    to_rows: Callable[[DataFrame], DataFrame],
-    table: SeasonTable,
-    quarantine: SeasonTable,
-) -> None:
-    with cached(screened):
-        table.replace(to_rows(screened))
-        quarantine.replace(by_season(payloads.rejected(screened)))
+    with cached(feed.screen(landed)) as screened:
+        table.replace(by_season(feed.rows(screened)))
+        quarantine(feed.name, screened, store)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pressbox.plans import fetch_list, ingest
 from pressbox.session import run_together, scratch_folder
 from pressbox.sources import boxscores, feeds, json_files, payloads, undeclared
-from pressbox.sources.store import Store, by_season
+from pressbox.sources.store import Store
 from pressbox.sources.tables import read_table
 
 _FLAT_FEEDS = ("schedule", "rating", "roster")
@@ -43,10 +43,10 @@ def boxscore_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payload_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the box-score responses that cannot be used, and list them for fetching again."""
-    quarantine = Store.temporary(spark).quarantine("boxscore")
+    store = Store.temporary(spark)
     screened = boxscores.screen(read_table(spark, data_dir, "boxscore_payloads"))
-    quarantine.replace(by_season(payloads.rejected(screened)))
-    return quarantine.read().select("payload_id", *feeds.WEEK, "reason")
+    ingest.quarantine("boxscore", screened, store)
+    return store.quarantine("boxscore").read().select("payload_id", *feeds.WEEK, "reason")
 
 
 def games_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

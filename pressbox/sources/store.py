@@ -78,6 +78,8 @@ class SeasonTable:
         )
         if not touched:
             return
+        if any(None in tuple(partition) for partition in touched):
+            raise ValueError(f"Rows merged into {self.path} need {' and '.join(self.partitions)}")
         in_touched = reduce(operator.or_, map(self._within, touched))
         kept = stored.where(in_touched).join(keys, keys.columns, "left_anti")
         emptied = [

@@ -93,6 +93,12 @@ def test_a_merge_follows_a_row_to_another_partition(spark, store, old_type):
     assert [row["season"] for row in records(store.games.read())] == [2020]
 
 
+def test_a_merge_refuses_rows_that_belong_to_no_partition(spark, store):
+    unplaced = frame(spark, "games", [game(1, "North", "South", season_type=None)])
+    with pytest.raises(ValueError, match="need season and season_type"):
+        store.games.merge(unplaced.select("game_id"), unplaced)
+
+
 def test_a_snapshot_that_was_not_committed_is_not_seen(spark, tmp_path):
     table = SnapshotTable(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError):

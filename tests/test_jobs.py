@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pressbox.cli import main
 from pressbox.operators import players, rosters
-from pressbox.plans import backfill, publish
+from pressbox.plans import backfill, imports, publish
 from pressbox.plans.corrections import Corrections
 from pressbox.plans.incremental import CareerTotals, ReceivingSeasons, RosterHistory
 from pressbox.queries.careers import receiver_ages
@@ -127,7 +127,7 @@ def test_a_backfill_resumes_after_a_crash(spark, tmp_path, monkeypatch):
         if 2019 in seasons:
             store.lines.replace(frame(spark, "stat_lines", box_score(2019)[:3]))
             raise ConnectionError
-        ingest_lines(boxscores, schedules, store, seasons)
+        return ingest_lines(boxscores, schedules, store, seasons)
 
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
         patch.setattr(backfill, "ingest_lines", crash_in_2019)
@@ -137,7 +137,8 @@ def test_a_backfill_resumes_after_a_crash(spark, tmp_path, monkeypatch):
     assert [progress[season]["written_by_run"] for season in (2018, 2019)] == [1, None]
 
     assert main(command) == 0
-    assert backfill.Backfill(store).finished() == {2018: 1, 2019: 2, 2020: 2}
+    # Nothing has landed for 2020, so it stays open.
+    assert backfill.Backfill(store).finished() == {2018: 1, 2019: 2}
     assert bag(store.lines.read()) == bag(box_score(2018) + box_score(2019))
     assert files_in(Path(store.lines.path, "season=2018")) == finished_files
 
@@ -160,6 +161,7 @@ def test_corrected_receiving_seasons_equal_a_rebuild(spark, awkward_data, tmp_pa
     seasons = ReceivingSeasons(spark, str(tmp_path / "receiving"))
     seasons.rebuild(lines, "start")
     changes = bag(seasons.correct(lines, corrections, "fetch 1"))
+    assert not seasons.rebuild(lines, "start")
 
     store = Store(spark, str(tmp_path / "store"))
     store.lines.replace(lines)
@@ -218,3 +220,17 @@ def test_files_with_the_feeds_own_labels_can_be_imported_and_queried(spark, tmp_
     wrong_file = str(tmp_path / "player_ages")
     assert main(["import", "stat_lines", "--csv", wrong_file, "--store", store]) == 1
     assert "lacks the columns season, game_id" in capsys.readouterr().err
+
+
+def test_a_broken_or_empty_age_list_leaves_the_stored_one(spark, tmp_path):
+    store, file = Store(spark, str(tmp_path / "store")), tmp_path / "ages.csv"
+
+    def import_ages(rows: str) -> None:
+        file.write_text(f"Name,Age\n{rows}")
+        imports.import_csv("player_ages", str(file), store)
+
+    import_ages("Wren,21.5\n")
+    import_ages("")
+    with pytest.raises(Exception, match="Malformed"):
+        import_ages("Remy,n/a\n")
+    assert read_table(spark, store.root, "player_ages").collect() == [("Wren", 21.5)]

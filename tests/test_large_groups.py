@@ -15,7 +15,7 @@ from pressbox.operators.neighbors import nearest_neighbors
 from pressbox.queries import sql
 from pressbox.sources.tables import read_table
 from tests import criteria
-from tests.builders import game, keyed, line, write_tables
+from tests.builders import frame, game, keyed, line, write_tables
 from tests.comparing import assert_matches_sql, database
 
 # Of the league's two seasons, the later one exceeds this and the earlier one does not.
@@ -52,6 +52,13 @@ def test_a_season_too_large_for_one_task(spark, league, operator, table, criteri
     criterion(result.toPandas(), database(league))
 
 
+@pytest.mark.parametrize("max_group_rows", [0, TINY_LIMIT])
+def test_elo_leaves_out_games_without_a_week(spark, max_group_rows):
+    games = [game(1, "A", "B"), *(game(n, "A", "B", season=n, week=None) for n in (2018, 2019))]
+    weeks = elo.weekly_ratings(frame(spark, "games", games), max_group_rows=max_group_rows)
+    assert sorted(row.rating_after for row in weeks.collect()) == [1490, 1510]
+
+
 def test_ratings_converge_on_a_long_chain_with_a_hub(spark, tmp_path):
     dice = random.Random(1)
     pairs = [(f"S{n}", f"S{n + 1}") for n in range(300)] + [("Hub", f"T{n}") for n in range(300)]

@@ -10,10 +10,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from pressbox.cli import main
+from pressbox.sources.store import Store
 from pressbox.streaming import line_jobs, payload_jobs
 from pressbox.streaming.job import LiveJob
 from pressbox.streaming.live_table import LiveTable
-from tests.builders import START, arrow_table, bag, keyed, line, nest, records, response
+from tests.builders import START, arrow_table, bag, frame, keyed, line, nest, records, response
 
 
 class Landing:
@@ -122,6 +123,19 @@ def test_a_line_is_passed_on_once(start):
     assert bag(live.job.read()) == bag([line(), blank, padded, line(season=2020)])
 
 
+def test_a_line_without_a_season_does_not_stop_the_stream(start):
+    live = start(line_jobs.LineDedup)
+    live.deliver([line(), line(season=None)])
+    assert live.job.read().count() == 2
+
+
+def test_files_may_land_in_season_folders(spark, start):
+    live = start(line_jobs.TeamGames)
+    Store(spark, str(live.folder)).lines.replace(frame(spark, "stat_lines", [line()]))
+    live.deliver()
+    assert live.job.read().first().season == 2019
+
+
 def test_a_live_job_runs_from_the_command_line(spark, tmp_path):
     live = Landing(line_jobs.LineDedup(spark, str(tmp_path / "line-dedup")), tmp_path / "landing")
     live.land([line(), line()])
