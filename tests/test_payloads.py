@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 import json
+import random
 from datetime import datetime, timezone
 
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 
 from pressbox.plans.ingest import ingest_as_delivered
 from pressbox.schemas import STAT_LINES
@@ -72,23 +71,19 @@ def test_rejects_keep_their_bodies(spark):
     assert (reject["payload_id"], reject["body"]) == (2, " [{ \n")
 
 
-IDS = st.integers(-(2**63), 2**63 - 1)
-TEXTS = st.text(max_size=8)
-ANY_LINE = st.builds(
-    line,
-    game_id=IDS,
-    school=TEXTS,
-    player_id=IDS,
-    player_name=st.none() | TEXTS,
-    category=TEXTS,
-    stat_type=TEXTS,
-    stat_value=st.none() | TEXTS,
-)
-
-
-@settings(max_examples=8, deadline=None, database=None)
-@given(lines=st.lists(ANY_LINE, min_size=10, max_size=30))
-def test_flattening_undoes_nesting(spark, lines):
+def test_flattening_undoes_nesting(spark):
+    dice = random.Random(1)
+    characters = [*map(chr, range(0x180)), "\u2028", "\ufeff", "\uffff", "\U0001f3c8"]
+    texts = ["".join(dice.choices(characters, k=length % 9)) for length in range(400)]
+    ids = [0, -1, 2**63 - 1, -(2**63), dice.getrandbits(63)]
+    lines = [
+        line(
+            **{name: dice.choice(ids) for name in ("game_id", "player_id")},
+            **{name: dice.choice(texts[:5]) for name in ("school", "category", "stat_type")},
+            **{name: dice.choice([None, *texts]) for name in ("player_name", "stat_value")},
+        )
+        for _ in range(2_000)
+    ]
     screened = boxscores.screen(frame(spark, "boxscore_payloads", [response(1, nest(lines))]))
     assert bag(boxscores.traced_lines(screened).select(*STAT_LINES.names)) == bag(lines)
 
