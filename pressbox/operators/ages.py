@@ -62,9 +62,11 @@ def link_names(ages: DataFrame, skill_stats: DataFrame) -> DataFrame:
     """Find the player behind each distinct listed name, by the first of three tests that has one.
 
     ``exact`` ignores case and outer spaces. ``normalized`` also ignores accents, punctuation,
-    nicknames and suffixes. ``misspelt`` then allows one wrong, missing, extra or misplaced letter.
-    Otherwise the name is ``unmatched``. ``candidates`` counts the careers that fit equally well;
-    the list is one of receivers, so of several the one with the best receiving season is given.
+    nicknames and suffixes. ``misspelt`` then allows one wrong, missing, extra or misplaced letter,
+    if that leads to just one known name. Otherwise the name is ``unmatched``.
+
+    ``candidates`` counts the namesakes that fit. The list is one of receivers, so of several the
+    one with the most receptions in a season is given.
     """
     forms = {"spelling": folded("player_name"), "key": name_key("player_name")}
     listed = materialize(
@@ -103,15 +105,13 @@ def _ages_by(ages: DataFrame, name: Column) -> DataFrame:
     return ages.groupBy(name).agg(single_age.alias("age"), status.alias("status"))
 
 
-def _match(career: Column, candidates: Column, edits: Column) -> Column:
-    fields = (career.alias("career"), candidates.alias("candidates"), edits.alias("edits"))
-    return F.struct(*fields).alias("match")
-
-
 def _likeliest(careers: DataFrame, form: str) -> DataFrame:
     """One row per form of a name, so that joining namesakes never multiplies rows."""
     preference = F.struct((-F.col("best")).alias("shortfall"), *CAREER)
-    return careers.groupBy(form).agg(_match(F.min(preference), F.count("*"), F.lit(0)))
+    match = F.struct(
+        F.min(preference).alias("career"), F.count("*").alias("candidates"), F.lit(0).alias("edits")
+    )
+    return careers.groupBy(form).agg(match.alias("match"))
 
 
 def _nearest(keys: DataFrame, known: DataFrame) -> DataFrame:
@@ -130,8 +130,7 @@ def _nearest(keys: DataFrame, known: DataFrame) -> DataFrame:
         .select("key", "match", F.levenshtein("key", "known_key", 2).alias("edits"))
         .where("edits > 0")
         .distinct()
-        .withColumn("closeness", F.rank().over(Window.partitionBy("key").orderBy("edits")))
-        .where("closeness = 1")
-        .groupBy("key")
-        .agg(_match(F.min("match.career"), F.sum("match.candidates"), F.min("edits")))
+        .withColumn("as_close", F.count("*").over(Window.partitionBy("key").orderBy("edits")))
+        .where("as_close = 1")
+        .select("key", F.col("match").withField("edits", F.col("edits")).alias("match"))
     )

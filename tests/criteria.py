@@ -169,7 +169,7 @@ def position_classifier(result: pd.DataFrame, database: Database) -> None:
         assert (held_out.roster_position == held_out.predicted_position).mean() >= bar + 0.2
 
 
-def player_archetypes(result: pd.DataFrame, database: Database, max_spread: float = 0.15) -> None:
+def player_archetypes(result: pd.DataFrame, database: Database) -> None:
     """All five roles are used, nearly all players are in their nearest, and the roles are tight."""
     players = _ask(
         database,
@@ -186,7 +186,7 @@ def player_archetypes(result: pd.DataFrame, database: Database, max_spread: floa
     squares = np.square(points.to_numpy()[:, None] - means.to_numpy()).sum(axis=2)
     own = squares[np.arange(len(result)), result.archetype]
     assert (own <= squares.min(axis=1) + 1e-12).mean() >= 0.98
-    assert own.sum() <= max_spread * np.square(points - points.mean()).to_numpy().sum()
+    assert own.sum() <= 0.15 * np.square(points - points.mean()).to_numpy().sum()
 
 
 def win_probability(result: pd.DataFrame, database: Database) -> None:

@@ -74,6 +74,7 @@ def test_identical_careers_are_each_others_neighbors(spark):
 
 def test_hand_typed_names_find_their_players(spark):
     known = ["Zoë O'Dell", 'Kit "Jet" Marlow III', *["Sam Reyes"] * 2, "Sam Reyes Jr", "Al Li"]
+    known += ["Dan Ashby", "Don Ashby"]
     links = {
         " zoë o'dell": (0, "exact", 0, 1),
         "Zoe ODell'": (0, "normalized", 0, 1),
@@ -84,6 +85,8 @@ def test_hand_typed_names_find_their_players(spark):
         "Kit Malrow": (1, "misspelt", 2, 1),
         "Sam Reyes": (3, "exact", 0, 2),
         "SAM REYES JR": (4, "exact", 0, 1),
+        "Sam Reyez": (4, "misspelt", 1, 3),
+        "Den Ashby": (None, "unmatched", None, 0),
         "Al Lu": (None, "unmatched", None, 0),
         "Kat Merlow": (None, "unmatched", None, 0),
         "?": (None, "unmatched", None, 0),
