@@ -20,6 +20,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The full form of a path, with the scheme of the file system on which Spark would look."""
+    system, location = _open(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without hidden ones; none if the folder does not exist."""
     system, location = _open(spark, folder)
