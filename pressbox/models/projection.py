@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pressbox.operators.trajectories import season_records
 from pressbox.session import materialize
 
-# In order of usefulness. A further feature is let in only when there are examples to support it.
 FEATURES = ("rec_yds", "receptions", "mean_yds", "yds_per_game", "experience", "games", "rush_yds")
-EXAMPLES_PER_FEATURE = 100
+# The ridge penalty weighs as much as so many examples that lie exactly on the straight line.
+PRIOR_EXAMPLES = 100
 
 
 def examples(skill_stats: DataFrame) -> DataFrame:
@@ -32,19 +34,27 @@ def examples(skill_stats: DataFrame) -> DataFrame:
 
 
 def next_season_yards(skill_stats: DataFrame, last_training_season: int = 2015) -> DataFrame:
-    """Fit a linear model up to one season and project all later ones; null without examples."""
-    rows = materialize(examples(skill_stats))
+    """Fit a linear model up to one season and project all later ones; null without examples.
+
+    The model is a straight line on the season's yards, corrected by a ridge regression on all
+    features. With few examples the correction is small, and it grows as they support it.
+    """
+    rows = materialize(examples(skill_stats)).withColumn("predicted_yds", F.lit(0.0))
     is_past = F.col("season") <= last_training_season
-    training, later = rows.where(is_past).dropna(subset="actual_yds"), rows.where(~is_past)
-    size = training.count()
-    if size:
-        inputs = list(FEATURES[: max(1, size // EXAMPLES_PER_FEATURE)])
-        assembler = VectorAssembler(inputCols=inputs, outputCol="features")
-        regression = LinearRegression(
-            labelCol="actual_yds", predictionCol="predicted_yds", solver="normal", regParam=0.01
-        )
-        model = regression.fit(assembler.transform(training))
-        projected = model.transform(assembler.transform(later))
-    else:
-        projected = later.withColumn("predicted_yds", F.lit(None).cast("double"))
-    return projected.select("player_id", "season", "actual_yds", "predicted_yds")
+    for features, prior in ((["rec_yds"], 0), (FEATURES, PRIOR_EXAMPLES)):
+        training = rows.where(is_past).withColumn("label", F.expr("actual_yds - predicted_yds"))
+        correction = _fit(training.dropna(subset="label"), features, prior)
+        rows = rows.withColumn("predicted_yds", F.col("predicted_yds") + correction)
+    return rows.where(~is_past).select("player_id", "season", "actual_yds", "predicted_yds")
+
+
+def _fit(training: DataFrame, features: Sequence[str], prior: int) -> Column:
+    size, mean, spread = training.agg(F.count("*"), F.avg("label"), F.stddev_pop("label")).first()
+    if not spread:
+        return F.lit(mean).cast("double")
+    # Spark divides the penalty by the spread of the labels.
+    regression = LinearRegression(solver="normal", regParam=spread * prior / size)
+    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
+    model = regression.fit(assembler.transform(training))
+    weights = zip(features, model.coefficients.toArray().tolist())
+    return model.intercept + sum(F.col(name) * weight for name, weight in weights)

@@ -12,9 +12,6 @@ from pressbox.operators.careers import CAREER, PRODUCTIVE_RECEPTIONS
 from pressbox.operators.skew import lookup
 from pressbox.session import materialize
 
-# In a name with fewer letters than this, one different letter is more likely another name.
-MIN_LETTERS_FOR_TYPO = 6
-
 
 def receiver_ages(
     skill_stats: DataFrame, ages: DataFrame, receptions_over: int = PRODUCTIVE_RECEPTIONS
@@ -30,22 +27,29 @@ def receiver_ages(
     return lookup(receivers, listed, ["spelling"]).drop("spelling").fillna({"status": "unlisted"})
 
 
-def prospect_board(skill_stats: DataFrame, ages: DataFrame) -> DataFrame:
+def prospect_board(
+    skill_stats: DataFrame,
+    ages: DataFrame,
+    age_season: int | None = None,
+    min_confidence: float = 1.0,
+) -> DataFrame:
     """Productive receivers of known age, with how dominant they were and how young they broke out.
 
-    The listed age is taken to be that in the player's last season under the listed name. A player
-    whose spellings are listed with ages that contradict each other is left out.
+    ``age_season`` is the season in which the list was taken. Without it, each age is taken to be
+    that in the player's last season, as on a list of draft prospects. Names go to productive
+    receivers by ``link_names``, and count from ``min_confidence``, so by default no typo does. A
+    name that fits several receivers gives none an age, and a player listed with two is left out.
     """
-    birth_year = F.round(F.col("last_season") - F.col("age"), 6)
-    known = (
-        receiver_ages(skill_stats, ages)
-        .groupBy("player_id")
-        .agg(F.min(birth_year).alias("born"), F.max(birth_year).alias("born_by"))
-        .where("born = born_by")
-    )
+    productive = skill_stats.where(F.col("receptions") > PRODUCTIVE_RECEPTIONS).select("player_id")
+    links = link_names(ages, skill_stats.join(productive, "player_id", "left_semi"))
+    sure = links.where("player_id IS NOT NULL").where(F.col("confidence") >= min_confidence)
+    listed = ages.join(sure.selectExpr("listed_name AS player_name", "player_id"), "player_name")
+    known = _ages_by(listed, F.col("player_id")).where("age IS NOT NULL")
+    listed_in = F.col("last_season") if age_season is None else F.lit(age_season)
     return (
         known.join(trajectories.dominators(skill_stats), "player_id")
         .join(trajectories.breakouts(skill_stats), "player_id", "left")
+        .withColumn("born", listed_in - F.col("age"))
         .select(
             *CAREER,
             "last_season",
@@ -63,38 +67,39 @@ def link_names(ages: DataFrame, skill_stats: DataFrame) -> DataFrame:
 
     ``exact`` ignores case and outer spaces. ``normalized`` also ignores accents, punctuation,
     nicknames and suffixes. ``misspelt`` then allows one wrong, missing, extra or misplaced letter,
-    if that leads to just one known name. Otherwise the name is ``unmatched``.
+    in a name of any length. Otherwise the name is ``unmatched``.
 
-    ``candidates`` counts the namesakes that fit. The list is one of receivers, so of several the
-    one with the most receptions in a season is given.
+    ``candidates`` counts the players that fit equally well. If there are several, the name is
+    ``ambiguous`` and is linked to none. ``confidence`` is the share of its letters that needed no
+    edit, divided among the candidates, so a typo in a short name counts for little.
     """
     forms = {"spelling": folded("player_name"), "key": name_key("player_name")}
     listed = materialize(
         _ages_by(ages.dropna(subset="player_name"), F.col("player_name")).withColumns(forms)
     )
-    careers = materialize(
-        skill_stats.groupBy(*CAREER).agg(F.max("receptions").alias("best")).withColumns(forms)
-    )
-    by_key = _likeliest(careers, "key")
-    unknown_keys = listed.select("key").distinct().join(by_key, "key", "left_anti")
+    careers = materialize(skill_stats.select(*CAREER).distinct().withColumns(forms))
+    careers = careers.withColumns({"edits": F.lit(0), "letters": F.length("key")})
+    unknown_keys = listed.select("key").subtract(careers.select("key").distinct())
     tiers = {
-        "exact": (_likeliest(careers, "spelling"), "spelling"),
-        "normalized": (by_key, "key"),
-        "misspelt": (_nearest(unknown_keys, by_key), "key"),
+        "exact": (_matches(careers, "spelling"), "spelling"),
+        "normalized": (_matches(careers, "key"), "key"),
+        "misspelt": (_matches(_nearest(unknown_keys, careers), "key"), "key"),
     }
     for tier, (matches, form) in tiers.items():
         listed = lookup(listed, matches.withColumnRenamed("match", tier), [form])
     first_tier = F.coalesce(*(F.when(F.col(tier).isNotNull(), tier) for tier in tiers))
     match = F.coalesce(*tiers)
+    is_single = match["candidates"] == 1
+    letters = F.greatest(F.length("key"), match["letters"], F.lit(1))
     return listed.select(
         F.col("player_name").alias("listed_name"),
         "age",
-        match["career"]["player_id"].alias("player_id"),
-        match["career"]["player_name"].alias("player_name"),
-        F.coalesce(first_tier, F.lit("unmatched")).alias("match_type"),
+        *(F.when(is_single, match[name]).alias(name) for name in CAREER),
+        F.when(is_single, first_tier).when(~is_single, "ambiguous").alias("match_type"),
         match["edits"].alias("edit_distance"),
         F.zeroifnull(match["candidates"]).alias("candidates"),
-    )
+        F.zeroifnull((1 - match["edits"] / letters) / match["candidates"]).alias("confidence"),
+    ).fillna({"match_type": "unmatched"})
 
 
 def _ages_by(ages: DataFrame, name: Column) -> DataFrame:
@@ -105,32 +110,31 @@ def _ages_by(ages: DataFrame, name: Column) -> DataFrame:
     return ages.groupBy(name).agg(single_age.alias("age"), status.alias("status"))
 
 
-def _likeliest(careers: DataFrame, form: str) -> DataFrame:
+def _matches(careers: DataFrame, form: str) -> DataFrame:
     """One row per form of a name, so that joining namesakes never multiplies rows."""
-    preference = F.struct((-F.col("best")).alias("shortfall"), *CAREER)
     match = F.struct(
-        F.min(preference).alias("career"), F.count("*").alias("candidates"), F.lit(0).alias("edits")
+        *(F.min(name).alias(name) for name in (*CAREER, "edits", "letters")),
+        F.count_distinct("player_id").alias("candidates"),
     )
     return careers.groupBy(form).agg(match.alias("match"))
 
 
-def _nearest(keys: DataFrame, known: DataFrame) -> DataFrame:
-    """Match keys through their one-letter deletions.
+def _nearest(keys: DataFrame, careers: DataFrame) -> DataFrame:
+    """The careers that are the fewest edits from each key, found through one-letter deletions.
 
     Both sides are distinct keys, so a bucket holds at most one per letter and place in the name.
     """
 
     def buckets(rows: DataFrame) -> DataFrame:
-        long_enough = rows.where(F.length("key") >= MIN_LETTERS_FOR_TYPO)
-        return long_enough.withColumn("bucket", F.explode(deletion_hashes(F.col("key"))))
+        distinct = rows.select("key").dropna().distinct()
+        return distinct.withColumn("bucket", F.explode(deletion_hashes(F.col("key"))))
 
     return (
         buckets(keys)
-        .join(buckets(known).withColumnRenamed("key", "known_key"), "bucket")
-        .select("key", "match", F.levenshtein("key", "known_key", 2).alias("edits"))
-        .where("edits > 0")
+        .join(buckets(careers).withColumnRenamed("key", "known_key"), "bucket")
+        .select("key", "known_key", F.levenshtein("key", "known_key").alias("edits"))
         .distinct()
-        .withColumn("as_close", F.count("*").over(Window.partitionBy("key").orderBy("edits")))
-        .where("as_close = 1")
-        .select("key", F.col("match").withField("edits", F.col("edits")).alias("match"))
+        .withColumn("fewest", F.min("edits").over(Window.partitionBy("key")))
+        .where("edits = fewest")
+        .join(careers.selectExpr(*CAREER, "letters", "key AS known_key"), "known_key")
     )

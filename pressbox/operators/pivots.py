@@ -21,9 +21,6 @@ from pressbox.functions.text import column_names
 from pressbox.operators.lines import fractions_as, is_clean, total_by
 from pressbox.operators.teams import with_team_totals
 
-# A category with more stat types than this is corrupt, and would not fit a table.
-MAX_STAT_TYPES = 1_000
-
 
 def by_team_game(lines: DataFrame, category: str, expected: Sequence[str] = ()) -> DataFrame:
     """Sum each stat type of the category per team-game, into columns named ``stat_<type>``.
@@ -58,9 +55,7 @@ def _of(lines: DataFrame, category: str) -> DataFrame:
 def _sums_by_type(lines: DataFrame, category: str, expected: Sequence[str]) -> dict[str, Column]:
     known = [*stat_types_of(category), *expected]
     present = _of(lines, category).where(is_clean()).select("stat_type").distinct()
-    found = sorted(row.stat_type for row in present.limit(MAX_STAT_TYPES + 1).collect())
-    if len(found) > MAX_STAT_TYPES:
-        raise ValueError(f"Category {category!r} has more than {MAX_STAT_TYPES} stat types")
+    found = sorted(row.stat_type for row in present.collect())
 
     amount = "exact_amount" if category == FRACTIONAL_CATEGORY else "amount"
     cells = []

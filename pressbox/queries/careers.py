@@ -81,10 +81,10 @@ def receiver_ages(spark: SparkSession, data_dir: str) -> DataFrame:
     return ages.receiver_ages(_seasons(spark, data_dir), read_table(spark, data_dir, "player_ages"))
 
 
-def prospect_board(spark: SparkSession, data_dir: str) -> DataFrame:
+def prospect_board(spark: SparkSession, data_dir: str, age_season: int | None = None) -> DataFrame:
     """Receivers of known age with their dominator ratings and the age at which they broke out."""
     listed = read_table(spark, data_dir, "player_ages")
-    return ages.prospect_board(_seasons(spark, data_dir), listed)
+    return ages.prospect_board(_seasons(spark, data_dir), listed, age_season)
 
 
 def fuzzy_name_linkage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
 from pressbox.models import archetypes, comparables, positions, projection, wins
-from pressbox.operators.ages import link_names
+from pressbox.operators.ages import link_names, prospect_board
 from pressbox.queries import models
 from tests import criteria
 from tests.builders import frame, game, keyed, line, records, skill_season
@@ -20,6 +22,12 @@ def test_the_model_clears_its_bar(spark, larger_data, name):
     getattr(criteria, name)(result.toArrow().to_pandas(), database(larger_data))
 
 
+def test_the_projection_also_clears_its_bar_on_the_largest_data(spark, sample_data):
+    largest = str(Path(sample_data).with_name("sf0.1"))
+    result = models.next_season_yards(spark, largest)
+    criteria.next_season_yards(result.toArrow().to_pandas(), database(largest))
+
+
 def test_with_nothing_to_learn_from_predictions_are_null(spark):
     seasons = frame(spark, "skill_seasons", [skill_season(1, 2019, receptions=3)])
     lines, rosters = frame(spark, "stat_lines", [line()]), frame(spark, "rosters", [])
@@ -74,27 +82,38 @@ def test_identical_careers_are_each_others_neighbors(spark):
 
 def test_hand_typed_names_find_their_players(spark):
     known = ["Zoë O'Dell", 'Kit "Jet" Marlow III', *["Sam Reyes"] * 2, "Sam Reyes Jr", "Al Li"]
-    known += ["Dan Ashby", "Don Ashby"]
+    known += ["Dan Ashby", "Don Ashby", "Ty Hill", "Bo Nix"]
     links = {
-        " zoë o'dell": (0, "exact", 0, 1),
-        "Zoe ODell'": (0, "normalized", 0, 1),
-        "Kit Marlow, Jr.": (1, "normalized", 0, 1),
-        "Kit Marlowe": (1, "misspelt", 1, 1),
-        "Kit Marow": (1, "misspelt", 1, 1),
-        "Kit Merlow": (1, "misspelt", 1, 1),
-        "Kit Malrow": (1, "misspelt", 2, 1),
-        "Sam Reyes": (3, "exact", 0, 2),
-        "SAM REYES JR": (4, "exact", 0, 1),
-        "Sam Reyez": (4, "misspelt", 1, 3),
-        "Den Ashby": (None, "unmatched", None, 0),
-        "Al Lu": (None, "unmatched", None, 0),
-        "Kat Merlow": (None, "unmatched", None, 0),
-        "?": (None, "unmatched", None, 0),
+        " zoë o'dell": (0, "exact", 0, 1, 1),
+        "Zoe ODell'": (0, "normalized", 0, 1, 1),
+        "Kit Marlow, Jr.": (1, "normalized", 0, 1, 1),
+        "Kit Marlowe": (1, "misspelt", 1, 1, 0.9),
+        "Kit Marow": (1, "misspelt", 1, 1, 0.89),
+        "Kit Merlow": (1, "misspelt", 1, 1, 0.89),
+        "Kit Malrow": (1, "misspelt", 2, 1, 0.78),
+        "Ty Hil": (8, "misspelt", 1, 1, 0.83),
+        "Bo Nixx": (9, "misspelt", 1, 1, 0.83),
+        "Al Lu": (5, "misspelt", 1, 1, 0.75),
+        "Bo Nix": (9, "exact", 0, 1, 1),
+        "Sam Reyes": (None, "ambiguous", 0, 2, 0.5),
+        "SAM REYES JR": (4, "exact", 0, 1, 1),
+        "Sam Reyez": (None, "ambiguous", 1, 3, 0.29),
+        "Den Ashby": (None, "ambiguous", 1, 2, 0.44),
+        "Kat Merlow": (None, "unmatched", None, 0, 0),
+        "?": (None, "unmatched", None, 0, 0),
     }
     rows = [skill_season(n, 2019, player_name=name, receptions=n) for n, name in enumerate(known)]
+    rows.append(skill_season(9, 2020, player_name="BO NIX"))
     ages = [{"player_name": name, "age": 22.0} for name in [*links, *links, None]]
     found = link_names(frame(spark, "player_ages", ages), frame(spark, "skill_seasons", rows))
+    columns = ("player_id", "match_type", "edit_distance", "candidates")
     assert {
-        name: (row["player_id"], row["match_type"], row["edit_distance"], row["candidates"])
+        name: (*(row[column] for column in columns), round(row["confidence"], 2))
         for name, row in keyed(found, "listed_name").items()
     } == links
+
+
+def test_ages_can_be_dated_to_a_season(spark):
+    seasons = frame(spark, "skill_seasons", [skill_season(1, 2018, receptions=40)])
+    ages = frame(spark, "player_ages", [{"player_name": "P1", "age": 23.5}])
+    assert prospect_board(seasons, ages, age_season=2020).first().age == 21.5

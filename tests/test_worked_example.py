@@ -179,3 +179,9 @@ def test_a_wide_table_has_a_column_for_every_type_found(spark):
 def test_an_unknown_category_is_rejected(spark, operator):
     with pytest.raises(ValueError, match="Unknown category 'Fumbles'"):
         operator(frame(spark, "stat_lines", LINES), "Fumbles")
+
+
+def test_a_wide_table_may_have_over_a_thousand_types(spark):
+    rows = [line(category="fumbles", stat_type=f"T{n}", stat_value=str(n)) for n in range(1_001)]
+    wide = pivots.by_team_game(frame(spark, "stat_lines", rows), "fumbles").first()
+    assert [wide[f"stat_t{n}"] for n in range(1_001)] == list(range(1_001))
