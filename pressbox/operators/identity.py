@@ -11,12 +11,17 @@ from pressbox.operators.lines import is_clean, total_by
 IDENTITY = (*PLAYER_SEASON, "player_name", "school")
 
 
-def identities(lines: DataFrame) -> DataFrame:
-    """Every name and school under which a player has a clean line, of any category, in a season."""
-    return lines.where(is_clean()).select(*IDENTITY).distinct()
+def identities(appearances: DataFrame) -> DataFrame:
+    """Every name and school under which a player appears in a season."""
+    return appearances.select(*IDENTITY).distinct()
 
 
 def primary_identities(lines: DataFrame) -> DataFrame:
+    """The ``main_identities`` among the clean lines of any category."""
+    return main_identities(lines.where(is_clean()))
+
+
+def main_identities(appearances: DataFrame) -> DataFrame:
     """The identity with the most games in each player-season.
 
     Ties go to the smaller name, with a missing name last, and then to the smaller school.
@@ -29,8 +34,7 @@ def primary_identities(lines: DataFrame) -> DataFrame:
         "identity_games",
     )
     return (
-        lines.where(is_clean())
-        .groupBy(*IDENTITY)
+        appearances.groupBy(*IDENTITY)
         .agg(F.count_distinct("game_id").alias("identity_games"))
         .groupBy(*PLAYER_SEASON)
         .agg(F.min(preference).alias("main"), F.count("*").alias("identities"))

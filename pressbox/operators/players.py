@@ -6,9 +6,9 @@ which the player has a line in the category, so a share of it is fair to someone
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pressbox.catalog import (
@@ -18,6 +18,7 @@ from pressbox.catalog import (
     PLAYER_GAME,
     PLAYER_SEASON,
     SCHOOL_SEASON,
+    TEAM_GAME,
     measures_of,
 )
 from pressbox.functions.ratios import ieee_ratio
@@ -58,14 +59,7 @@ def season_totals(
     )
     if context:
         outings = with_team_totals(outings, lines, list(context))
-    return outings.groupBy(*keys).agg(
-        *_game_counts(categories),
-        *(F.expr(f"sum({name}) AS {name}") for name in own),
-        *(
-            F.expr(f"coalesce(sum(team_{name}) FILTER (WHERE in_{category}), 0) AS team_{name}")
-            for name, category in context.items()
-        ),
-    )
+    return outings.groupBy(*keys).agg(*_game_counts(categories), *_sums(own), *_team_sums(context))
 
 
 def player_category(lines: DataFrame, *categories: str) -> DataFrame:
@@ -88,17 +82,21 @@ def player_seasons(
     ``one_identity`` keeps only the main one. Season sums are truncated to whole numbers, so 2.5
     sacks become 2, unless ``keep_fractions`` is set.
     """
-    # Own totals need no detour through games. Taken straight from the lines, they stay out of the
-    # shuffles of player-games, which nearly halves the bytes that the job shuffles.
-    own = total_by(lines.where(shows_appearance(*CATEGORIES)), PLAYER_SEASON, list(MEASURES))
-    context = season_totals(lines, list(GAME_COUNTS)).drop(*MEASURES)
+    # The lines are scanned once, into a table several times smaller that serves all the rest.
+    flags = [F.bool_or(shows_appearance(each)).alias(f"in_{each}") for each in GAME_COUNTS]
+    takes_part = F.bool_or(shows_appearance(*CATEGORIES)).alias("takes_part")
+    outings = materialize(
+        total_by(lines, (*PLAYER_GAME, "player_name"), list(MEASURES), *flags, takes_part)
+    )
+    own = outings.where("takes_part").groupBy(*PLAYER_SEASON).agg(*_sums(MEASURES))
+    context = _games_and_team_totals(outings)
     totals = (
         own.join(context, list(PLAYER_SEASON), "left")
         .fillna(0, context.drop(*PLAYER_SEASON).columns)
         .withColumn("games", F.greatest(*GAME_COUNTS.values()))
         .transform(fractions_as, "double" if keep_fractions else "bigint")
     )
-    names = identity.primary_identities(lines) if one_identity else identity.identities(lines)
+    names = identity.main_identities(outings) if one_identity else identity.identities(outings)
     return lookup(names, totals, PLAYER_SEASON, "inner").select(*PLAYER_SEASONS.names)
 
 
@@ -131,6 +129,44 @@ def receiving_shares(lines: DataFrame) -> DataFrame:
     return lookup(receivers, schools, SCHOOL_SEASON).withColumns(shares)
 
 
+def target_concentration(lines: DataFrame) -> DataFrame:
+    """How evenly each school spreads a season's receiving yards among those who gained any.
+
+    ``hhi`` sums their squared shares. Its inverse is the number of receivers with equal shares
+    that would be as concentrated.
+    """
+    catches = lines.where(shows_appearance("receiving"))
+    receivers = materialize(total_by(catches, (*SCHOOL_SEASON, "player_id"), ["rec_yds"]))
+    place = F.row_number().over(Window.partitionBy(*SCHOOL_SEASON).orderBy(F.desc("rec_yds")))
+    leaders = (
+        receivers.where("rec_yds > 0")
+        .withColumn("place", place)
+        .where("place <= 3")
+        .groupBy(*SCHOOL_SEASON)
+        .agg(F.max("rec_yds").alias("top"), F.sum("rec_yds").alias("top3"))
+    )
+    gain = F.when(F.col("rec_yds") > 0, F.col("rec_yds").cast("double"))
+    return (
+        receivers.groupBy(*SCHOOL_SEASON)
+        .agg(
+            F.count("*").alias("receivers"),
+            F.sum("rec_yds").alias("rec_yds"),
+            F.sum(gain).alias("gained"),
+            F.sum(gain * gain).alias("squares"),
+        )
+        .join(leaders, list(SCHOOL_SEASON), "left")
+        .selectExpr(
+            *SCHOOL_SEASON,
+            "receivers",
+            "rec_yds",
+            "top / gained AS top_share",
+            "top3 / gained AS top3_share",
+            "squares / (gained * gained) AS hhi",
+            "gained * gained / squares AS effective_receivers",
+        )
+    )
+
+
 def defense_shares(lines: DataFrame) -> DataFrame:
     """Each defender's share of the team's defensive plays in the games that they took part in."""
     shares = {
@@ -161,6 +197,34 @@ def passer_ratings(lines: DataFrame) -> DataFrame:
     return own_totals(lines, "passing").where("attempts > 0").withColumns(passing_rates())
 
 
+def _games_and_team_totals(outings: DataFrame) -> DataFrame:
+    """Each player-season's games and team totals. A game under two spellings counts once."""
+    context = {name: category for category, names in TEAM_CONTEXT.items() for name in names}
+    teams = outings.groupBy(*TEAM_GAME).agg(*(F.sum(n).alias(f"team_{n}") for n in context))
+    flags = [f"in_{category}" for category in GAME_COUNTS]
+    games = (
+        outings.where(" OR ".join(flags))
+        .groupBy(*PLAYER_GAME)
+        .agg(*(F.bool_or(flag).alias(flag) for flag in flags))
+    )
+    return (
+        lookup(games, teams, TEAM_GAME)
+        .groupBy(*PLAYER_SEASON)
+        .agg(*_game_counts(CATEGORIES), *_team_sums(context))
+    )
+
+
+def _sums(measures: Iterable[str]) -> list[Column]:
+    return [F.expr(f"sum({name}) AS {name}") for name in measures]
+
+
+def _team_sums(context: Mapping[str, str]) -> list[Column]:
+    return [
+        F.expr(f"coalesce(sum(team_{name}) FILTER (WHERE in_{category}), 0) AS team_{name}")
+        for name, category in context.items()
+    ]
+
+
 def _game_counts(categories: Sequence[str]) -> list[Column]:
     counted = [category for category in categories if category in GAME_COUNTS]
     return [F.count_if(f"in_{category}").alias(GAME_COUNTS[category]) for category in counted]

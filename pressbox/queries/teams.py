@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pressbox.catalog import TEAM_GAME
-from pressbox.operators import pivots, teams
+from pressbox.operators import pivots, players, teams
 from pressbox.sources.store import Store
 from pressbox.sources.tables import read_table
 
@@ -66,6 +66,11 @@ def team_season_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def target_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How evenly each school spreads its receiving yards among its players in a season."""
+    return players.target_concentration(read_table(spark, data_dir, "stat_lines"))
+
+
 def conference_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passing and rushing volume by school, conference and season, with subtotals."""
     return teams.conference_rollup(
