@@ -28,6 +28,7 @@ WELL_FORMED = f"""CASE
     ELSE stat_value RLIKE r'{_WHOLE}'
 END"""
 
+JSON_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 _DECIMAL_NUMBER = r"\A\s*[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\s*\z"
 # An ISO 8601 instant in four groups: date, hour and minute, seconds, offset.
 _INSTANT = (
@@ -45,6 +46,14 @@ def read_as(text: Column, kind: DataType) -> Column:
     return text.try_cast(kind)
 
 
+def as_text(value: Column, kind: DataType) -> Column:
+    """Write a value the way a feed would send it, an instant as ISO 8601 in UTC."""
+    if not isinstance(kind, TimestampType):
+        return value.cast("string")
+    in_utc = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSX", "timeZone": "UTC"}
+    return F.when(value.isNotNull(), F.to_csv(F.struct(value), in_utc))
+
+
 def _instant(text: Column) -> Column:
     """Read ISO 8601 text. Without an offset it means UTC, whatever the session's time zone."""
 

@@ -48,7 +48,7 @@ def _has_athlete(game: Column) -> Column:
 
 # Labels are parsed as variants, because a string field would accept a number or an object too.
 RULES = payloads.EntryRules(
-    schema(id=TEXT, teams=_teams_type(VariantType())), _is_complete, _has_athlete
+    schema(id=TEXT, teams=_teams_type(VariantType())), _is_complete, _has_athlete, "stat"
 )
 
 

@@ -18,9 +18,10 @@ def land_boxscores(boxscore_payloads: DataFrame, path: str) -> None:
     """Add responses to the folders, sound or not, without parsing them."""
     # JSON allows a tab exactly where it allows a line break, so this changes no body's meaning.
     one_line = F.regexp_replace(F.coalesce("body", F.lit("")), r"[\r\n]", "\t")
-    line = payloads.envelope(one_line, payload_id=F.col("payload_id"))
+    line = payloads.envelope(F.col("body"), boxscores.RULES, payload_id=F.col("payload_id"))
     (
         boxscore_payloads.hint("rebalance", *WEEK)
+        .withColumn("body", one_line)
         .select(*WEEK, line.alias("value"))
         .write.mode("append")
         .partitionBy(*WEEK)

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
+from pressbox.functions.values import JSON_NUMBER
 from pressbox.schemas import BOOLEAN, TEXT, schema
 
 STRICT_JSON = {
@@ -28,33 +29,48 @@ STRICT_JSON = {
     "columnNameOfCorruptRecord": "unparsed",
 }
 
+# The white space that JSON allows between tokens.
+_GAP = r"[ \t\r\n]*+"
+
 
 @dataclass(frozen=True)
 class EntryRules:
-    """The declared type of a feed's entries, and the tests that each parsed entry is put to."""
+    """The declared type of a feed's entries, and the tests that each parsed entry is put to.
+
+    A number in the ``verbatim_field`` is read as the very text in which it was sent.
+    """
 
     entry_type: DataType
     is_complete: Callable[[Column], Column] = F.isnotnull
     holds_data: Callable[[Column], Column] = F.isnotnull
+    verbatim_field: str | None = None
 
     @property
     def envelope_type(self) -> StructType:
         return schema(body=ArrayType(ArrayType(self.entry_type)), closed=BOOLEAN, unparsed=TEXT)
 
 
-def envelope(body: Column, **numbers: Column) -> Column:
+def envelope(body: Column, rules: EntryRules, **numbers: Column) -> Column:
     """Wrap a body as ``{"body": [<body>], "closed": true}``, after any numeric fields given.
 
     On a bare body, Spark's parser takes a lone object for an array of one and ignores whatever
-    follows the array. Inside the envelope both are noticed.
+    follows the array. Inside the envelope both are noticed. A body that could close the envelope
+    itself is left out, which makes it unreadable.
     """
+    text = body
+    if rules.verbatim_field:
+        # Spark would print the number anew, as 1.5 for 1.50 and 5.0E-4 for 0.0005.
+        key = f'"{rules.verbatim_field}"'
+        bare_number = rf"{key}{_GAP}:{_GAP}({JSON_NUMBER})(?={_GAP}[,}}])"
+        text = F.regexp_replace(body, bare_number, f'{key}:"$1"')
+    text = F.when(_could_escape(body), "").otherwise(text)
     fields = [F.concat(F.lit(f'"{name}":'), value, F.lit(",")) for name, value in numbers.items()]
-    return F.concat(F.lit("{"), *fields, F.lit('"body":['), body, F.lit('],"closed":true}'))
+    return F.concat(F.lit("{"), *fields, F.lit('"body":['), text, F.lit('],"closed":true}'))
 
 
 def screen(payloads: DataFrame, rules: EntryRules) -> DataFrame:
     """Parse and judge the ``body`` of each response, in a table or a stream."""
-    parsed = F.from_json(envelope(F.col("body")), rules.envelope_type, STRICT_JSON)
+    parsed = F.from_json(envelope(F.col("body"), rules), rules.envelope_type, STRICT_JSON)
     judged = judge(payloads.withColumn("parsed", _evaluated_once(parsed)), rules)
     return judged.withColumn("body", F.when(F.col("reason").isNotNull(), F.col("body")))
 
@@ -96,6 +112,29 @@ def entries(screened: DataFrame) -> DataFrame:
     )
 
 
+def fields_of(entry: Column) -> Column:
+    """An entry's fields. Where a name occurs twice, the last value counts, as usual in JSON."""
+    names = F.map_keys(entry)
+    fields = F.map_entries(entry)
+
+    def is_last(field: Column, place: Column) -> Column:
+        return ~F.array_contains(F.slice(names, place + 2, F.size(names)), field["key"])
+
+    all_distinct = F.size(F.array_distinct(names)) == F.size(names)
+    return F.when(all_distinct, fields).otherwise(F.filter(fields, is_last))
+
+
+def _could_escape(body: Column) -> Column:
+    """Whether a body is no JSON on its own, although it might pass for an array in the envelope.
+
+    It could only by closing or reopening the envelope's bracket right next to its own. Few bodies
+    have two such brackets in a row, and these are tried between braces, where that cannot work.
+    """
+    braced = F.concat(F.lit('{"body":'), body, F.lit(',"closed":true}'))
+    parsed = F.from_json(braced, schema(closed=BOOLEAN, unparsed=TEXT), STRICT_JSON)
+    return body.rlike(r"([\[\]])\s*+\1") & parsed.unparsed.isNotNull()
+
+
 def _is_one_array(parsed: Column) -> Column:
     is_json = parsed.unparsed.isNull() & parsed.closed.isNotNull()
     return is_json & F.get(parsed.body, 0).isNotNull() & (F.size(parsed.body) == 1)

@@ -13,9 +13,6 @@ from pressbox.schemas import LONG, TEXT, schema
 from pressbox.session import materialize
 from pressbox.sources import payloads
 
-# A feed with more fields than this uses field names as data, and does not fit a table.
-MAX_FIELDS = 2_000
-
 # Spark's name for the type of a variant, and the kind of JSON value that it stands for.
 _KINDS = {
     "VOID": "null",
@@ -58,7 +55,7 @@ def field_census(entries: DataFrame, *keys: str) -> DataFrame:
         "text_values": F.count_if(kind == "text"),
         "number_values": F.count_if(kind.isin("integer", "number")),
     }
-    fields = F.array_append(_fields(F.col("entry")), F.lit(None))
+    fields = F.array_append(payloads.fields_of(F.col("entry")), F.lit(None))
     census = materialize(
         entries.select(*keys, F.inline(fields).alias("field_name", "value"))
         .withColumn("kind", _kind(F.col("value")))
@@ -76,16 +73,13 @@ def field_census(entries: DataFrame, *keys: str) -> DataFrame:
 def infer_columns(entries: DataFrame) -> list[InferredColumn]:
     """Choose for every field the narrowest type that holds all its values; mixed kinds are text."""
     found = (
-        entries.select(F.inline(_fields(F.col("entry"))).alias("field_name", "value"))
+        entries.select(F.inline(payloads.fields_of(F.col("entry"))).alias("field_name", "value"))
         .select("field_name", _kind(F.col("value")).alias("kind"))
         .distinct()
         .groupBy("field_name")
         .agg(F.collect_list("kind"))
-        .limit(MAX_FIELDS + 1)
         .collect()
     )
-    if len(found) > MAX_FIELDS:
-        raise ValueError(f"The feed has more than {MAX_FIELDS} different fields")
     # A field that is spelt in lower case gets the first claim on its name.
     kinds = dict(sorted(found, key=lambda row: (row[0] != row[0].lower(), row[0])))
     taken = entries.drop("entry").columns
@@ -100,7 +94,7 @@ def with_columns(entries: DataFrame, columns: list[InferredColumn]) -> DataFrame
     """Replace each ``entry`` by one typed column per field. Nested values stay as JSON text."""
     entry = F.col("entry")
     typed = {each.column_name: entry[each.field_name].cast(each.data_type) for each in columns}
-    distinct_fields = entries.withColumn("entry", F.map_from_entries(_fields(entry)))
+    distinct_fields = entries.withColumn("entry", F.map_from_entries(payloads.fields_of(entry)))
     return distinct_fields.select(
         *entries.drop("entry").columns, *(value.alias(name) for name, value in typed.items())
     )
@@ -120,18 +114,6 @@ def fill_report(rows: DataFrame, columns: list[InferredColumn]) -> DataFrame:
     return rows.groupBy("season").agg(report).select("season", F.inline("report"))
 
 
-def _fields(entry: Column) -> Column:
-    """An entry's fields. Where a name occurs twice, the last value counts, as usual in JSON."""
-    names = F.map_keys(entry)
-    fields = F.map_entries(entry)
-
-    def is_last(field: Column, place: Column) -> Column:
-        return ~F.array_contains(F.slice(names, place + 2, F.size(names)), field["key"])
-
-    all_distinct = F.size(F.array_distinct(names)) == F.size(names)
-    return F.when(all_distinct, fields).otherwise(F.filter(fields, is_last))
-
-
 def _kind(value: Column) -> Column:
     kinds = F.create_map(*(F.lit(text) for pair in _KINDS.items() for text in pair))
     variant_type = F.substring_index(F.schema_of_variant(value), "(", 1)

@@ -22,6 +22,7 @@ VERDICTS = [
     (GOOD.replace('"id": 1', '"id": "1", "extra": [{}]'), None),
     (GOOD.replace('"name": "Wren", "stat": "10"', '"stat": {"odd": true}'), None),
     (GOOD[:-1] + ', {"id": 2, "teams": []}]', None),
+    (GOOD.replace('"id": 1', '"id": 1, "grid": [[1], [2]], "note": "]]"'), None),
     (None, "unreadable"),
     ("", "unreadable"),
     ("null", "unreadable"),
@@ -34,6 +35,10 @@ VERDICTS = [
     (GOOD + "}", "unreadable"),
     (GOOD + "]}", "unreadable"),
     (GOOD + ', "page": 2', "unreadable"),
+    (GOOD + '],"x":[1', "unreadable"),
+    (GOOD + ' ], "closed": true}', "unreadable"),
+    ('null],"body":[' + GOOD, "unreadable"),
+    (GOOD.replace('"10"', "010"), "unreadable"),
     (GOOD.replace('"', "'"), "unreadable"),
     (GOOD.replace("Wren", "Wr\nen"), "unreadable"),
     ('[{"id": 1, "teams": 5}', "unreadable"),
@@ -52,19 +57,31 @@ VERDICTS = [
 ]
 
 
+def screen_from(source: str, landed, folder):
+    if source == "table":
+        return boxscores.screen(landed)
+    json_files.land_boxscores(landed, str(folder))
+    assert (folder / "season=2019" / "season_type=regular" / "week=1").is_dir()
+    return json_files.screen_boxscore_files(landed.sparkSession, str(folder))
+
+
 @pytest.mark.parametrize("source", ["table", "files"])
 def test_each_response_gets_its_verdict(spark, tmp_path, source):
     landed = frame(spark, "boxscore_payloads", (response(n, v[0]) for n, v in enumerate(VERDICTS)))
-    if source == "files":
-        json_files.land_boxscores(landed, str(tmp_path))
-        assert (tmp_path / "season=2019" / "season_type=regular" / "week=1").is_dir()
-        screened = json_files.screen_boxscore_files(spark, str(tmp_path))
-    else:
-        screened = boxscores.screen(landed)
+    screened = screen_from(source, landed, tmp_path)
     reasons = keyed(screened.select("payload_id", "reason"), "payload_id")
     assert [(body, reasons[n]["reason"]) for n, (body, _) in enumerate(VERDICTS)] == VERDICTS
 
 
+@pytest.mark.parametrize("source", ["table", "files"])
+def test_a_numeric_stat_keeps_the_text_in_which_it_was_sent(spark, tmp_path, source):
+    numbers = ["1.50", "1e2", "0.0005", "12345678.5", "-0", "7"]
+    sent = (response(n, GOOD.replace('"10"', f"\n{number} ")) for n, number in enumerate(numbers))
+    screened = screen_from(source, frame(spark, "boxscore_payloads", sent), tmp_path)
+    lines = boxscores.traced_lines(screened).orderBy("payload_id")
+    assert [row["stat_value"] for row in records(lines)] == numbers
+
+
 def test_rejects_keep_their_bodies(spark):
     landed = frame(spark, "boxscore_payloads", [response(1, GOOD), response(2, " [{ \n")])
     (reject,) = records(payloads.rejected(boxscores.screen(landed)))
@@ -160,3 +177,11 @@ def test_undeclared_feeds_keep_every_field_in_the_narrowest_type(spark, tmp_path
     assert set(keyed(store.quarantine("rating").read(), "payload_id")) == {3}
     report = keyed(undeclared.fill_report(table.read(), columns), "season", "field_name")
     assert [report[season, "fit"]["filled"] for season in (2019, 2020)] == [0, 1]
+
+
+def test_a_response_with_thousands_of_fields_is_stored_like_any_other(spark, tmp_path):
+    sent = [response(1, [{f"f{n}": n for n in range(2_001)}]), response(2, [{"f7": 70}])]
+    landed = frame(spark, "rating_payloads", sent)
+    table, columns = ingest_as_delivered("rating", landed, Store(spark, str(tmp_path)))
+    assert len(columns) == 2_001
+    assert sorted(table.read().select("f7", "f2000").collect()) == [(7, 2000), (70, None)]
