@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.errors import AnalysisException
 
 from pressbox.catalog import ALL_SEASONS
-from pressbox.plans import corrections, imports, publish, season_run
+from pressbox.plans import corrections, data_folder, imports, publish, season_run
 from pressbox.plans.backfill import Backfill
 from pressbox.queries.index import all_queries
 from pressbox.session import get_session
@@ -33,11 +33,19 @@ LIVE_JOBS = {
 _FOLDERS = {
     "csv": "CSV file, or folder of them, with a header in each",
     "data": "folder of input tables",
+    "folder": "folder of per-season CSV files",
     "landing": "folder of landed responses",
     "store": "root folder of the store",
     "output": "folder to write the results to",
 }
 
+_INPUT_ERRORS = (
+    publish.MalformedValueError,
+    MissingColumnError,
+    FileNotFoundError,
+    AnalysisException,
+)
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
@@ -45,7 +53,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(argv)
     try:
         options.command(options)
-    except (publish.MalformedValueError, MissingColumnError, AnalysisException) as error:
+    except _INPUT_ERRORS as error:
         print(error, file=sys.stderr)
         return 1
     return 0
@@ -73,6 +81,16 @@ def _import(options: argparse.Namespace) -> None:
     imports.import_csv(options.table, options.csv, Store(get_session(), options.store))
 
 
+def _import_folder(options: argparse.Namespace) -> None:
+    """Bring a whole folder of per-season CSV files into a store."""
+    data_folder.import_folder(options.folder, Store(get_session(), options.store))
+
+
+def _export(options: argparse.Namespace) -> None:
+    """Hand a store out as a folder of per-season CSV files, with every delivered field."""
+    data_folder.export_store(Store(get_session(), options.store), options.folder, *options.season)
+
+
 def _backfill(options: argparse.Namespace) -> None:
     """Ingest the box scores of many seasons, resuming where an earlier backfill stopped."""
     spark = get_session()
@@ -133,6 +151,11 @@ def _parser() -> argparse.ArgumentParser:
     importing = add("import", _import, "csv", "store")
     importing.add_argument("table", choices=imports.FEED_LABELS)
 
+    add("import-folder", _import_folder, "folder", "store")
+
+    export = add("export", _export, "store", "folder")
+    export.add_argument("--season", type=int, nargs="+", default=[], help="only these seasons")
+
     backfill = add("backfill", _backfill, "landing", "store")
     backfill.add_argument("--first", type=int, default=ALL_SEASONS[0], help="first season")
     backfill.add_argument("--last", type=int, default=ALL_SEASONS[-1], help="last season")

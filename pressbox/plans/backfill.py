@@ -18,12 +18,14 @@ class Backfill:
     """Keeps one small record per finished season, written only after the season's lines are.
 
     A season without a record counts as unfinished whatever its folder holds, and is replaced. One
-    for which nothing usable has landed gets no record, so the next run tries it again.
+    for which nothing usable has landed gets no record, so the next run tries it again. Runs are
+    numbered and recorded as they start, whether or not they go on to finish anything.
     """
 
     def __init__(self, store: Store):
         self.store = store
         self.records = f"{store.root}/backfill"
+        self.runs = f"{self.records}/_runs"
 
     def finished(self) -> dict[int, int]:
         """The finished seasons, each with the number of the run that finished it."""
@@ -39,12 +41,14 @@ class Backfill:
         boxscores: DataFrame,
         schedules: DataFrame,
         seasons: Sequence[int] = ALL_SEASONS,
-        seasons_per_step: int = 5,
+        seasons_per_step: int = 1,
     ) -> None:
         """Ingest the unfinished ones of ``seasons``, in order. A stop loses at most one step."""
         finished = self.finished()
-        run_no = max(finished.values(), default=0) + 1
         pending = sorted(set(seasons) - set(finished))
+        started = map(int, filesystem.names_in(self.store.spark, self.runs))
+        run_no = max([0, *started, *finished.values()]) + 1
+        filesystem.create_text(self.store.spark, f"{self.runs}/{run_no}", json.dumps(pending))
         for start in range(0, len(pending), seasons_per_step):
             step = pending[start : start + seasons_per_step]
             for season in ingest_lines(boxscores, schedules, self.store, step):

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pressbox.catalog import GAME
-from pressbox.operators import audits, schedule
+from pressbox.operators import audits
 from pressbox.operators.lines import is_clean
 from pressbox.session import materialize
 from pressbox.sources import boxscores, feeds
-from pressbox.sources.store import SeasonTable, Store
+from pressbox.sources.season_table import SeasonTable
+from pressbox.sources.store import Store
 from pressbox.sources.tables import read_table
 
 # What makes a game a different fixture or result; attendance, notes and the like do not.
@@ -66,12 +67,11 @@ def correct_store(landing_dir: str, store: Store) -> None:
 
 def merge_schedules(landed: DataFrame, table: SeasonTable) -> DataFrame:
     """Replace or add each landed game's row, and return the ``change_type`` of each such game."""
-    entries = feeds.SCHEDULES.read(landed, "fetched_at", "entry_no")
     stored = table.read().select("game_id", F.struct(*FIXTURE).alias("before"))
     is_unchanged = F.bool_or(F.col("before") == F.col("after"))
     change_type = F.when(is_unchanged, "unchanged").when(~is_unchanged, "updated")
 
-    updates = materialize(schedule.latest_entries(entries))
+    updates = materialize(feeds.SCHEDULES.latest(feeds.SCHEDULES.read(landed)))
     changes = materialize(
         updates.select("game_id", F.struct(*FIXTURE).alias("after"))
         .join(stored, "game_id", "left")

@@ -6,23 +6,17 @@ score, or by its stat type. Those labels are understood as well as this library'
 
 from __future__ import annotations
 
+from pressbox.plans.data_folder import LINE_LABELS
+from pressbox.schemas import INPUT_SCHEMAS
 from pressbox.session import materialize
 from pressbox.sources.csv_files import read_csv_by_header
 from pressbox.sources.store import Store
-from pressbox.sources.tables import INPUT_SCHEMAS
 
 # For each table that can be imported, the feed-style labels and the columns that they stand for.
-_PLAYER_LABELS = {"id": "player_id", "name": "player_name", "game.teams.school": "school"}
 FEED_LABELS = {
-    "stat_lines": {
-        **_PLAYER_LABELS,
-        "game.id": "game_id",
-        "game.teams.categories.name": "category",
-        "game.teams.categories.types.name": "stat_type",
-        "stat": "stat_value",
-    },
+    "stat_lines": LINE_LABELS,
     "skill_seasons": {
-        **_PLAYER_LABELS,
+        **LINE_LABELS,
         "statCAR": "carries",
         "statFUM": "fumbles",
         "statREC": "receptions",

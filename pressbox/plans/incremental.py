@@ -14,6 +14,7 @@ from pressbox.functions.ratios import ieee_ratio
 from pressbox.operators import players, rosters
 from pressbox.operators.careers import CAREER
 from pressbox.plans.corrections import Corrections
+from pressbox.session import materialize
 from pressbox.sources.snapshots import SnapshotTable
 
 
@@ -35,7 +36,12 @@ class CareerTotals:
         totals = skill_stats.groupBy(*CAREER).agg(F.collect_set("season").alias("played"), *sums)
         if applied:
             played = F.array_distinct(F.flatten(F.collect_list("played"))).alias("played")
-            totals = self.table.read().unionByName(totals).groupBy(*CAREER).agg(played, *sums)
+            # Written out, a small batch picks its careers by broadcast, and no other is shuffled.
+            added, stored = materialize(totals).alias("added"), self.table.read().alias("stored")
+            same = F.expr(" AND ".join(f"stored.{key} <=> added.{key}" for key in CAREER))
+            touched = stored.join(added, same, "left_semi").unionByName(added)
+            totals = touched.groupBy(*CAREER).agg(played, *sums)
+            totals = totals.unionByName(stored.join(added, same, "left_anti"))
         self.table.commit(totals, batch)
         return True
 

@@ -15,7 +15,8 @@ from pressbox.operators.lines import is_clean
 from pressbox.plans.fetch_list import boxscore_requests, roster_requests
 from pressbox.session import cached, materialize
 from pressbox.sources import boxscores, feeds, payloads, undeclared
-from pressbox.sources.store import SeasonTable, Store, by_season
+from pressbox.sources.season_table import SeasonTable, by_season
+from pressbox.sources.store import Store
 
 
 def ingest_ratings(landed: DataFrame, store: Store, seasons: Sequence[int] = ALL_SEASONS) -> None:
@@ -45,10 +46,9 @@ def ingest_lines(
     """
     wanted = _requested_for(feeds.in_scope(landed, seasons), boxscore_requests(schedules, seasons))
     with cached(boxscores.screen(wanted)) as screened:
-        current = boxscores.latest(boxscores.documents(screened))
-        # Ranges of games spread a large season evenly, and give each file one stretch of ids.
-        in_order = current.repartitionByRange(*GAME).sortWithinPartitions(*GAME)
-        store.lines.replace(boxscores.flatten(in_order).where(is_clean()))
+        # The shuffle that finds each game's latest fetch also spreads and sorts it for the write.
+        current = boxscores.latest(boxscores.documents(screened)).sortWithinPartitions(*GAME)
+        store.lines.replace(boxscores.flatten(current).where(is_clean()))
         quarantine("boxscore", screened, store)
         answered = screened.where("reason IS NULL").select("season").distinct()
         return sorted(row.season for row in answered.collect())
@@ -67,8 +67,10 @@ def ingest_as_delivered(
 
 
 def quarantine(feed: str, screened: DataFrame, store: Store) -> None:
-    """Store the unsound responses. A season keeps its last rejects until a run finds others."""
-    store.quarantine(feed).replace(by_season(payloads.rejected(screened)))
+    """Store the unsound responses. Those of earlier runs stay, and none is stored twice."""
+    table = store.quarantine(feed)
+    known = table.read().select("payload_id")
+    table.append(by_season(payloads.rejected(screened).join(known, "payload_id", "left_anti")))
 
 
 def _requested_for(landed: DataFrame, requests: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pressbox.catalog import ALL_SEASONS
 from pressbox.plans import ingest, publish
 from pressbox.session import run_together
@@ -16,26 +18,21 @@ def run(
 
     A strict run stops before it publishes any player table if a stored value is malformed.
     """
-    spark = store.spark
     seasons = ALL_SEASONS if season is None else (season,)
-    boxscores, schedules, ratings, rosters = (
-        read_table(spark, landing_dir, f"{feed}_payloads")
-        for feed in ("boxscore", "schedule", "rating", "roster")
-    )
+    _ingest_games_and_ratings(landing_dir, store, seasons)
     run_together(
-        spark,
-        lambda: ingest.ingest_lines(boxscores, schedules, store, seasons),
-        lambda: ingest.ingest_games(schedules, store, seasons),
-        lambda: ingest.ingest_ratings(ratings, store, seasons),
-    )
-    lines = store.lines.read()
-    run_together(
-        spark,
-        lambda: publish.check_and_publish(lines, output_dir, strict=strict),
-        lambda: ingest.ingest_rosters(rosters, lines, store, seasons),
+        store.spark,
+        lambda: publish.check_and_publish(store.lines.read(), output_dir, strict=strict),
+        lambda: _ingest_rosters(landing_dir, store, seasons),
     )
 
 
+def fill_store(landing_dir: str, store: Store, seasons: Sequence[int] = ALL_SEASONS) -> None:
+    """Ingest all four feeds as a run does, without publishing."""
+    _ingest_games_and_ratings(landing_dir, store, seasons)
+    _ingest_rosters(landing_dir, store, seasons)
+
+
 def load_store(data_dir: str, store: Store) -> None:
     """Fill a store from existing tables of stat lines, games, team ratings and rosters."""
     spark = store.spark
@@ -46,3 +43,22 @@ def load_store(data_dir: str, store: Store) -> None:
         lambda: store.ratings.replace(read_table(spark, data_dir, "team_ratings")),
         lambda: store.rosters.replace(read_table(spark, data_dir, "rosters")),
     )
+
+
+def _ingest_games_and_ratings(landing_dir: str, store: Store, seasons: Sequence[int]) -> None:
+    boxscores, schedules, ratings = (
+        read_table(store.spark, landing_dir, f"{feed}_payloads")
+        for feed in ("boxscore", "schedule", "rating")
+    )
+    run_together(
+        store.spark,
+        lambda: ingest.ingest_lines(boxscores, schedules, store, seasons),
+        lambda: ingest.ingest_games(schedules, store, seasons),
+        lambda: ingest.ingest_ratings(ratings, store, seasons),
+    )
+
+
+def _ingest_rosters(landing_dir: str, store: Store, seasons: Sequence[int]) -> None:
+    """Rosters come last, as the stored lines decide whose are needed."""
+    landed = read_table(store.spark, landing_dir, "roster_payloads")
+    ingest.ingest_rosters(landed, store.lines.read(), store, seasons)

@@ -13,7 +13,7 @@ from pressbox.sources import boxscores, feeds, json_files, payloads, undeclared
 from pressbox.sources.store import Store
 from pressbox.sources.tables import read_table
 
-_FLAT_FEEDS = ("schedule", "rating", "roster")
+_FLAT_FEEDS = [feed.name for feed in feeds.FLAT_FEEDS]
 
 
 def boxscore_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,14 +53,14 @@ def games_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the landed schedules as game rows, per season and season type."""
     store = Store.temporary(spark)
     ingest.ingest_games(read_table(spark, data_dir, "schedule_payloads"), store)
-    return store.games.read()
+    return store.games.read().select(*feeds.SCHEDULES.schema.names)
 
 
 def ratings_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the landed team ratings as rows, per season."""
     store = Store.temporary(spark)
     ingest.ingest_ratings(read_table(spark, data_dir, "rating_payloads"), store)
-    return store.ratings.read()
+    return store.ratings.read().select(*feeds.RATINGS.schema.names)
 
 
 def roster_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +71,7 @@ def roster_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "stat_lines"),
         store,
     )
-    return store.rosters.read()
+    return store.rosters.read().select(*feeds.ROSTERS.schema.names)
 
 
 def scheduled_weeks(spark: SparkSession, data_dir: str) -> DataFrame:

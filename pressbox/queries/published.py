@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pressbox.catalog import ALL_SEASONS
-from pressbox.plans import publish, season_run
+from pressbox.plans import data_folder, publish, season_run
 from pressbox.session import scratch_folder
 from pressbox.sources.store import Store
 from pressbox.sources.tables import read_table
@@ -62,6 +62,14 @@ def season_refresh_run(
     return publish.read_published(spark, f"{folder}/published", "skill_stats")
 
 
+def data_folder_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest every season, export the store as CSV, and return control totals of the files."""
+    store, folder = Store.temporary(spark), scratch_folder(spark, "export")
+    season_run.fill_store(data_dir, store)
+    data_folder.export_store(store, folder)
+    return data_folder.control_totals(spark, folder)
+
+
 def _mart(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     folder = scratch_folder(spark, "published")
     publish.publish_tables(read_table(spark, data_dir, "stat_lines"), folder, [name])

@@ -14,7 +14,8 @@ from pressbox.schemas import STAT_LINES
 from pressbox.session import run_together, scratch_folder
 from pressbox.sources import feeds
 from pressbox.sources.csv_files import read_csv, write_csv
-from pressbox.sources.store import Store, by_season
+from pressbox.sources.season_table import by_season
+from pressbox.sources.store import Store
 from pressbox.sources.tables import read_table
 
 

@@ -111,3 +111,16 @@ DEFENSE_STATS = schema(
     schema(season=INT, player_id=LONG, player_name=TEXT),
     _counts("games", *_DEFENSE),
 )
+
+INPUT_SCHEMAS = {
+    "boxscore_payloads": BOXSCORE_PAYLOADS,
+    "schedule_payloads": SCHEDULE_PAYLOADS,
+    "rating_payloads": RATING_PAYLOADS,
+    "roster_payloads": ROSTER_PAYLOADS,
+    "stat_lines": STAT_LINES,
+    "games": GAMES,
+    "team_ratings": TEAM_RATINGS,
+    "rosters": ROSTERS,
+    "skill_seasons": SKILL_STATS,
+    "player_ages": PLAYER_AGES,
+}

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import itertools
 import tempfile
 import threading
 import uuid
 from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from functools import partial
 from typing import Any
 
@@ -51,22 +52,23 @@ _holders_lock = threading.Lock()
 
 
 def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. The master and its resources are left to ``spark-submit``."""
-    builder = SparkSession.builder.appName("pressbox")
-    return configure(builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate())
-
+    """Start or join a session, with ``DEFAULT_SETTINGS`` wherever it has no value of its own.
 
-def configure(spark: SparkSession) -> SparkSession:
-    """Apply ``DEFAULT_SETTINGS`` wherever the session has no value of its own."""
-    defaults = dict(DEFAULT_SETTINGS)
-    if _is_local(spark):
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    for key, value in defaults.items():
+    The master and its resources are left to ``spark-submit``.
+    """
+    builder = SparkSession.builder.appName("pressbox")
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    for key, value in _defaults(spark).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
 
 
+def job_settings(spark: SparkSession) -> AbstractContextManager[None]:
+    """Lend ``DEFAULT_SETTINGS`` to a caller's own session, for the length of a ``with`` block."""
+    return settings_for_now(spark, _defaults(spark))
+
+
 @contextmanager
 def settings_for_now(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply ``settings`` where the session has none, until the last block that wants them ends."""
@@ -75,8 +77,9 @@ def settings_for_now(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             key for key in settings if _holders[spark, key] or spark.conf.get(key, None) is None
         ]
         for key in held:
+            if not _holders[spark, key]:
+                spark.conf.set(key, settings[key])
             _holders[spark, key] += 1
-            spark.conf.set(key, settings[key])
     try:
         yield
     finally:
@@ -88,6 +91,14 @@ def settings_for_now(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                     spark.conf.unset(key)
 
 
+def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A copy of the session with other ``settings``, which jobs running beside it don't see."""
+    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for key, value in settings.items():
+        copy.conf.set(key, value)
+    return copy
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that all executors can reach. Only a local session may go without one."""
     context = spark.sparkContext
@@ -124,23 +135,53 @@ def short_lived_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], Da
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for the actions in a ``with`` block. Lost blocks are simply computed again."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+    with job_settings(rows.sparkSession):
+        rows.persist()
+        try:
+            yield rows
+        finally:
+            rows.unpersist()
+
+
+@contextmanager
+def loop_state(
+    spark: SparkSession, cut_every: int = 4
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give a function that holds on to each state of a loop, for the next to be made from it.
+
+    States are cached, and every ``cut_every``-th is written out instead. That cuts the lineage and
+    releases all states before it, so a loop of any length needs bounded plans, memory and disk.
+    """
+    steps = itertools.count(1)
+    with job_settings(spark), ExitStack() as held:
+
+        def hold(state: DataFrame) -> DataFrame:
+            if next(steps) % cut_every:
+                return held.enter_context(cached(state))
+            with held.pop_all():
+                return held.enter_context(short_lived_tables(spark))(state)
+
+        yield hold
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps side by side, so that small jobs don't leave the cluster idle."""
-    with ThreadPoolExecutor(len(steps)) as pool:
+    with job_settings(spark), ThreadPoolExecutor(len(steps)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]
 
 
+def _defaults(spark: SparkSession) -> dict[str, str]:
+    if not _is_local(spark):
+        return DEFAULT_SETTINGS
+    cores = spark.sparkContext.defaultParallelism
+    return {**DEFAULT_SETTINGS, "spark.sql.shuffle.partitions": str(cores)}
+
+
 def _write_and_scan(folder: str, rows: DataFrame) -> DataFrame:
     path = f"{folder}/{uuid.uuid4().hex}"
-    rows.write.parquet(path)
+    with job_settings(rows.sparkSession):
+        rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -1,30 +1,33 @@
-"""CSV with a header, written and read so that every value comes back as it was.
-
-The one exception is the NUL character, which RFC 4180 does not allow and which Spark drops from
-some quoted values.
-"""
+"""CSV with a header, written and read so that every value comes back as it was."""
 
 from __future__ import annotations
 
 import csv
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Container, Mapping, Sequence
 from functools import reduce
+from itertools import islice
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
-from pressbox.schemas import TEXT
-from pressbox.sources.store import no_rows
+from pressbox.schemas import TEXT, schema
+from pressbox.session import cached, side_session
+from pressbox.sources import filesystem
+from pressbox.sources.season_table import no_rows
 
 # RFC 4180 quoting, with outer spaces kept: ' Team' and 'Team' are different names.
 _DIALECT = {
     "header": "true",
     "escape": '"',
+    # Left unset, this would be the NUL character, which would then vanish before a quote.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+_READ_OPTIONS = {**_DIALECT, "multiLine": "true", "mode": "FAILFAST"}
+_FILE = "_metadata.file_path"
 # A file whose values may hold line breaks is read by one task, so no file may grow large.
 _ROWS_PER_FILE = 2_000_000
 # With a null marker that no text holds, a bare empty field reads as null and "" as empty text.
@@ -50,11 +53,7 @@ def read_csv(
 ) -> DataFrame:
     """Read files that have the given columns. A wrong header or a broken row is an error."""
     reader = spark.read.schema(columns).options(
-        **_DIALECT,
-        multiLine=True,
-        enforceSchema=False,
-        mode="FAILFAST",
-        nullValue="" if empty_as_null else _UNUSED_NULL_MARKER,
+        **_READ_OPTIONS, enforceSchema=False, nullValue="" if empty_as_null else _UNUSED_NULL_MARKER
     )
     return reader.csv(path).select(*columns.names)
 
@@ -72,40 +71,56 @@ def read_csv_by_header(
     A declared column that a file lacks is null, unless it is ``required``; so is empty text.
     Columns that are not declared are left out.
     """
-    scans = []
-    for header, files in _files_by_header(spark, root).items():
-        names = [(aliases or {}).get(label, label) for label in header]
-        missing = [name for name in required if name not in names]
-        if missing:
-            raise MissingColumnError(f"{files[0]} lacks the columns {', '.join(missing)}")
-        layout = StructType(
-            [
-                columns[name] if name in columns.names else StructField(f"_unused{place}", TEXT)
-                for place, name in enumerate(names)
-            ]
-        )
-        reader = spark.read.schema(layout).options(**_DIALECT, multiLine=True, mode="FAILFAST")
-        scans.append(reader.csv(files).to(columns))
-    return reduce(DataFrame.unionByName, scans) if scans else no_rows(spark, columns)
-
-
-def _files_by_header(spark: SparkSession, root: str) -> dict[tuple[str, ...], list[str]]:
-    """Read each file's first line on the executors; one row per file comes back."""
-    # The reader reports a file as a URI, but takes it as a plain path that may hold wildcards.
-    plain_path = F.url_decode(F.replace(F.col("file"), F.lit("+"), F.lit("%2B")))
-    first_lines = (
-        spark.read.text(root, recursiveFileLookup=True)
-        .where(F.col("_metadata.file_block_start") == 0)
-        .select(
-            F.col("_metadata.file_path").alias("file"),
-            F.monotonically_increasing_id().alias("line_no"),
-            "value",
-        )
-        .groupBy("file")
-        .agg(F.min_by("value", "line_no").alias("header"))
-        .select(F.regexp_replace(plain_path, r"([\\*?\[\]{}])", r"\\$1"), "header")
-    )
-    files = defaultdict(list)
-    for path, header in sorted(first_lines.collect()):
-        files[tuple(next(csv.reader([header])))].append(path)
-    return files
+    layouts = []
+    for header, rows in scans_by_header(spark, [root]).items():
+        places = {(aliases or {}).get(label, label): place for place, label in enumerate(header)}
+        require_columns(root, places, required)
+        present = [column for column in columns if column.name in places]
+        typed = (F.col(f"_c{places[c.name]}").cast(c.dataType).alias(c.name) for c in present)
+        layouts.append(rows.select(*typed).to(columns))
+    return reduce(DataFrame.unionByName, layouts) if layouts else no_rows(spark, columns)
+
+
+def require_columns(source: str, present: Container[str], required: Sequence[str]) -> None:
+    """Raise ``MissingColumnError`` unless all required columns are present."""
+    missing = [name for name in required if name not in present]
+    if missing:
+        raise MissingColumnError(f"A file of {source} lacks the columns {', '.join(missing)}")
+
+
+def scans_by_header(spark: SparkSession, roots: list[str]) -> dict[tuple[str, ...], DataFrame]:
+    """One scan per header below ``roots``: its cells as text, ``_c0`` and on, and the ``file``.
+
+    Where all files have the same header, the roots themselves are scanned. Otherwise the names of
+    the files are gathered, which Spark holds to plan any scan of them.
+    """
+    if not roots:
+        return {}
+    with cached(_first_lines(spark, roots)) as first_lines:
+        headers = sorted(line for (line,) in first_lines.select("value").distinct().collect())
+        paths = {line: roots if len(headers) == 1 else [] for line in headers}
+        if len(headers) > 1:
+            for file, line in first_lines.collect():
+                paths[line].append(filesystem.literal(unquote(file)))
+    scans: dict[tuple[str, ...], DataFrame] = {}
+    for line, own in paths.items():
+        header = tuple(next(csv.reader([line]), ()))
+        cells = schema(**{f"_c{place}": TEXT for place in range(len(header))})
+        reader = spark.read.schema(cells).options(**_READ_OPTIONS)
+        rows = reader.csv(own, recursiveFileLookup=True).withColumn("file", F.col(_FILE))
+        scans[header] = scans[header].union(rows) if header in scans else rows
+    return scans
+
+
+def _first_lines(spark: SparkSession, roots: list[str]) -> DataFrame:
+    """Each file's first line. A task gets one whole file, and stops after the first few lines."""
+
+    def first(batches):
+        # Asking for a second batch lets a short file end normally, and its worker be used again.
+        for batch in list(islice(batches, 2))[:1]:
+            yield batch[:1]
+
+    sizes = ("maxPartitionBytes", "openCostInBytes")
+    own = side_session(spark, {f"spark.sql.files.{name}": "1t" for name in sizes})
+    lines = own.read.text(roots, recursiveFileLookup=True).where("value != ''")
+    return lines.select(_FILE, "value").mapInArrow(first, "file_path string, value string")

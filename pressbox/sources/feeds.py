@@ -5,74 +5,122 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import MapType, StructType
 
 from pressbox import schemas
 from pressbox.catalog import ALL_SEASONS, LAST_POSTSEASON_WEEK, SEASON_TYPES
-from pressbox.functions.values import read_as
-from pressbox.schemas import BOOLEAN, INT, LONG, TEXT, schema
+from pressbox.functions.values import as_text, read_as
+from pressbox.schemas import BOOLEAN, INT, LONG, TEXT, TIMESTAMP, schema
 from pressbox.sources import payloads
 
 WEEK = ("season", "season_type", "week")
 
+# Every field of an entry, as text.
+FIELDS = MapType(TEXT, TEXT)
+
 
 @dataclass(frozen=True)
 class Feed:
     """How a feed becomes rows: the columns taken from the request, and those from each entry.
 
-    ``sent_as`` gives the feed's own name for a column wherever the two differ.
+    ``sent_as`` gives the feed's own name for a column wherever the two differ. The rows are kept in
+    the store's ``table``. Its readers rely on the ``required`` columns having a value, and on one
+    row for each value of ``unique``.
     """
 
     name: str
+    table: str
     request_columns: StructType
     entry_columns: StructType
     sent_as: Mapping[str, str]
+    required: Sequence[str]
+    unique: str | None = None
+    subfolders: Sequence[str] = ()
 
     @property
     def schema(self) -> StructType:
         return schema(self.request_columns, self.entry_columns)
 
+    @property
+    def origin(self) -> list[str]:
+        """The columns that say where a stored entry came from."""
+        return [*self.request_columns.names, "fetched_at", "entry_no"]
+
+    @property
+    def stored_schema(self) -> StructType:
+        """Beside the declared columns, the store keeps all ``fields`` as they were delivered."""
+        return schema(self.schema, fetched_at=TIMESTAMP, entry_no=INT, fields=FIELDS)
+
     def screen(self, landed: DataFrame) -> DataFrame:
         """Parse and judge each response. Fields are parsed as text, so none can spoil its entry."""
-        fields = {self._field(name): TEXT for name in self.entry_columns.names}
-        return payloads.screen(landed, payloads.EntryRules(schema(**fields)))
+        return payloads.screen(landed, payloads.EntryRules(FIELDS))
 
-    def rows(self, screened: DataFrame, *carried: str) -> DataFrame:
-        """One typed row per entry of the sound responses. An unreadable field becomes null."""
+    def rows(self, screened: DataFrame) -> DataFrame:
+        """One row to store per entry of the sound responses. An unreadable column is null."""
+        fields = F.map_from_entries(payloads.fields_of(F.col("entry")))
         typed = [
-            read_as(F.col("entry")[self._field(column.name)], column.dataType).alias(column.name)
+            read_as(F.col("fields")[self.field_of(column.name)], column.dataType).alias(column.name)
             for column in self.entry_columns
         ]
-        return payloads.entries(screened).select(*self.request_columns.names, *typed, *carried)
+        entries = payloads.entries(screened).withColumn("fields", fields)
+        return entries.select(*self.origin, *typed, "fields")
 
-    def read(self, landed: DataFrame, *carried: str) -> DataFrame:
+    def read(self, landed: DataFrame) -> DataFrame:
         """Go straight from responses to rows, for callers with no use for the rejects."""
-        return self.rows(self.screen(landed), *carried)
-
-    def _field(self, column: str) -> str:
+        return self.rows(self.screen(landed))
+
+    def latest(self, rows: DataFrame) -> DataFrame:
+        """For each value of ``unique``, its last entry in the latest response that lists it."""
+        order = [F.desc(name) for name in ("fetched_at", "payload_id", "entry_no")]
+        age = F.row_number().over(Window.partitionBy(self.unique).orderBy(*order))
+        return rows.dropna(subset=self.unique).withColumn("age", age).where("age = 1").drop("age")
+
+    def current(self, stored: DataFrame) -> DataFrame:
+        """The stored rows that readers may rely on."""
+        complete = stored.dropna(subset=list(self.required))
+        return self.latest(complete) if self.unique else complete
+
+    def with_fields(self, stored: DataFrame) -> DataFrame:
+        """Give rows that came from a table, not a response, their own columns as ``fields``."""
+        labels = [self.field_of(name) for name in self.entry_columns.names]
+        texts = [as_text(F.col(column.name), column.dataType) for column in self.entry_columns]
+        declared = F.map_from_arrays(F.lit(labels), F.array(*texts))
+        return stored.withColumn("fields", F.coalesce("fields", declared))
+
+    def field_of(self, column: str) -> str:
+        """The feed's own name for a column."""
         return self.sent_as.get(column, column)
 
 
 SCHEDULES = Feed(
-    "schedule",
-    schema(payload_id=LONG, season=INT, season_type=TEXT),
-    schema(schema(game_id=LONG), schemas.GAME_DETAILS),
-    {"game_id": "id"},
+    name="schedule",
+    table="games",
+    request_columns=schema(payload_id=LONG, season=INT, season_type=TEXT),
+    entry_columns=schema(schema(game_id=LONG), schemas.GAME_DETAILS),
+    sent_as={"game_id": "id"},
+    required=("game_id", "week", "home_team", "away_team"),
+    unique="game_id",
+    subfolders=("season_type",),
 )
 RATINGS = Feed(
-    "rating",
-    schema(payload_id=LONG, season=INT),
-    schemas.RATING_DETAILS,
-    {"school": "team"},
+    name="rating",
+    table="team_ratings",
+    request_columns=schema(payload_id=LONG, season=INT),
+    entry_columns=schemas.RATING_DETAILS,
+    sent_as={"school": "team"},
+    required=("school",),
 )
 ROSTERS = Feed(
-    "roster",
-    schema(payload_id=LONG, season=INT, school=TEXT),
-    schema(schema(player_id=LONG), schemas.PLAYER_DETAILS, redshirt=BOOLEAN),
-    {"player_id": "id", "player_position": "position", "class_year": "year"},
+    name="roster",
+    table="rosters",
+    request_columns=schema(payload_id=LONG, season=INT, school=TEXT),
+    entry_columns=schema(schema(player_id=LONG), schemas.PLAYER_DETAILS, redshirt=BOOLEAN),
+    sent_as={"player_id": "id", "player_position": "position", "class_year": "year"},
+    required=("player_id", "school"),
 )
+FLAT_FEEDS = (SCHEDULES, RATINGS, ROSTERS)
 
 
 def in_scope(landed: DataFrame, seasons: Sequence[int] = ALL_SEASONS) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -26,6 +27,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def literal(path: str) -> str:
+    """Escape the characters that Spark's readers would take for wildcards."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without hidden ones; none if the folder does not exist."""
     system, location = _open(spark, folder)
@@ -85,6 +91,11 @@ def short_lived_folder(spark: SparkSession, parent: str, prefix: str) -> Iterato
     try:
         yield own_folder
     finally:
-        system, location = _open(spark, own_folder)
-        system.delete(location, True)
-        system.cancelDeleteOnExit(location)
+        remove_own_folder(spark, own_folder)
+
+
+def remove_own_folder(spark: SparkSession, own_folder: str) -> None:
+    """Remove a uniquely named folder that the caller has just made and used itself."""
+    system, location = _open(spark, own_folder)
+    system.delete(location, True)
+    system.cancelDeleteOnExit(location)

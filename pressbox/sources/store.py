@@ -1,117 +1,30 @@
-"""The store: Parquet tables kept in one folder per season, so that seasons change independently."""
+"""The store: stat lines and the three flat feeds, kept per season under one root folder."""
 
 from __future__ import annotations
 
-import operator
-from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import reduce
-from urllib.parse import unquote
-
-from pyspark.sql import Column, DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from pressbox import schemas
-from pressbox.schemas import TEXT, schema
+from pressbox.schemas import INPUT_SCHEMAS, TEXT, schema
 from pressbox.session import scratch_folder
-from pressbox.sources import feeds, filesystem
-from pressbox.sources.tables import INPUT_SCHEMAS
-
-
-def no_rows(spark: SparkSession, columns: StructType) -> DataFrame:
-    """An empty table with the given columns."""
-    return spark.range(0).drop("id").to(columns)
-
-
-def by_season(rows: DataFrame) -> DataFrame:
-    """Gather scattered rows, to be written as few and even files. Large seasons are split."""
-    return rows.hint("rebalance", "season")
-
-
-@dataclass(frozen=True)
-class SeasonTable:
-    """A Parquet table with a declared schema, partitioned by season and perhaps further."""
-
-    spark: SparkSession
-    path: str
-    schema: StructType
-    partitions: Sequence[str] = ("season",)
-
-    def read(self, *seasons: int) -> DataFrame:
-        """Scan the given seasons, or all. A table that was never written is empty."""
-        if not filesystem.exists(self.spark, self.path):
-            return no_rows(self.spark, self.schema)
-        rows = self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
-        # A folder's name cannot tell empty text from null, and partition keys are never null.
-        rows = rows.fillna("", list(self.partitions))
-        return rows.where(F.col("season").isin(*seasons)) if seasons else rows
-
-    def replace(self, rows: DataFrame) -> None:
-        """Replace the partitions that occur in ``rows``, and touch no other.
-
-        Columns are matched by name, and those that ``rows`` lacks are stored as null.
-        """
-        (
-            rows.to(self.schema)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*self.partitions)
-            .parquet(self.path)
-        )
-
-    def merge(self, keys: DataFrame, rows: DataFrame) -> None:
-        """Put ``rows`` in the place of all stored rows that match a row of ``keys``.
-
-        Only partitions that gain or lose rows are read and rewritten. Both arguments are scanned
-        more than once, so materialize them if they are costly.
-        """
-        stored = self.read()
-        locates_itself = set(self.partitions) <= set(keys.columns)
-        outgoing = keys if locates_itself else stored.join(keys, keys.columns, "left_semi")
-        touched = (
-            outgoing.select(*self.partitions, F.lit(False).alias("refilled"))
-            .union(rows.select(*self.partitions, F.lit(True)))
-            .groupBy(*self.partitions)
-            .agg(F.bool_or("refilled").alias("refilled"))
-            .collect()
-        )
-        if not touched:
-            return
-        if any(None in tuple(partition) for partition in touched):
-            raise ValueError(f"Rows merged into {self.path} need {' and '.join(self.partitions)}")
-        in_touched = reduce(operator.or_, map(self._within, touched))
-        kept = stored.where(in_touched).join(keys, keys.columns, "left_anti")
-        emptied = [
-            partition
-            for partition in touched
-            if not partition.refilled and kept.where(self._within(partition)).isEmpty()
-        ]
-        self.replace(kept.unionByName(by_season(rows).to(self.schema)))
-        for partition in emptied:
-            self._write_empty(partition)
-
-    def _within(self, partition: Row) -> Column:
-        return reduce(operator.and_, (F.col(key) == partition[key] for key in self.partitions))
-
-    def _write_empty(self, partition: Row) -> None:
-        """A dynamic overwrite skips a partition that is left without rows, so write it apart."""
-        file = self.read().where(self._within(partition)).select(F.input_file_name()).first()
-        if file:
-            nothing = no_rows(self.spark, self.schema).drop(*self.partitions)
-            nothing.write.mode("overwrite").parquet(unquote(file[0]).rpartition("/")[0])
+from pressbox.sources import feeds
+from pressbox.sources.season_table import SeasonTable, by_season
 
 
 class Store:
-    """The stored feeds under one root folder, and a quarantine table for each feed."""
+    """The stored feeds, with every entry of every fetch, and a quarantine table for each feed.
+
+    Queries see the feeds through ``read_table``, which gives them the current, complete rows.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
         self.lines = self.table("stat_lines", schemas.STAT_LINES)
-        self.games = self.table("games", feeds.SCHEDULES.schema, "season_type")
-        self.ratings = self.table("team_ratings", feeds.RATINGS.schema)
-        self.rosters = self.table("rosters", feeds.ROSTERS.schema)
+        self.games = self.table_of(feeds.SCHEDULES)
+        self.ratings = self.table_of(feeds.RATINGS)
+        self.rosters = self.table_of(feeds.ROSTERS)
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Store:
@@ -127,6 +40,10 @@ class Store:
         """A table in this store, partitioned by season and then by ``subfolders``."""
         return SeasonTable(self.spark, f"{self.root}/{name}", columns, ("season", *subfolders))
 
+    def table_of(self, feed: feeds.Feed) -> SeasonTable:
+        """The table that holds a flat feed."""
+        return self.table(feed.table, feed.stored_schema, *feed.subfolders)
+
     def save(self, name: str, rows: DataFrame) -> SeasonTable:
         """Store derived rows per season, with the columns that they have."""
         table = self.table(name, rows.schema)

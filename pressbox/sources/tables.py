@@ -1,31 +1,26 @@
-"""The input tables, read from a folder that holds a ``<name>`` or ``<name>.parquet`` for each."""
+"""The input tables, read from a store or from a folder that holds a ``<name>.parquet`` for each."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pressbox import schemas
-from pressbox.session import configure
-from pressbox.sources import filesystem
-
-INPUT_SCHEMAS = {
-    "boxscore_payloads": schemas.BOXSCORE_PAYLOADS,
-    "schedule_payloads": schemas.SCHEDULE_PAYLOADS,
-    "rating_payloads": schemas.RATING_PAYLOADS,
-    "roster_payloads": schemas.ROSTER_PAYLOADS,
-    "stat_lines": schemas.STAT_LINES,
-    "games": schemas.GAMES,
-    "team_ratings": schemas.TEAM_RATINGS,
-    "rosters": schemas.ROSTERS,
-    "skill_seasons": schemas.SKILL_STATS,
-    "player_ages": schemas.PLAYER_AGES,
-}
+from pressbox.schemas import INPUT_SCHEMAS
+from pressbox.sources import feeds, filesystem
+from pressbox.sources.season_table import SeasonTable
+from pressbox.sources.store import Store
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan one input table, a single file or a folder of files, with its declared schema."""
-    path = f"{data_dir}/{name}"
+    """Scan one input table with its declared schema.
+
+    A store keeps every fetch of a feed. Of these, only rows with all their required values are
+    given, and each game just once, as its latest fetch has it.
+    """
+    path, columns = f"{data_dir}/{name}", INPUT_SCHEMAS[name]
     if not filesystem.exists(spark, path):
-        path += ".parquet"
-    columns = INPUT_SCHEMAS[name]
-    return configure(spark).read.schema(columns).parquet(path).select(*columns.names)
+        return spark.read.schema(columns).parquet(f"{path}.parquet").select(*columns.names)
+    for feed in feeds.FLAT_FEEDS:
+        if feed.table == name:
+            stored = Store(spark, data_dir).table_of(feed).read()
+            return feed.current(stored).select(*columns.names)
+    return SeasonTable(spark, path, columns, partitions=()).read()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -43,12 +43,15 @@ class LiveTable:
             .parquet(f"{self.path}/{folder}")
         )
 
-    def read(self) -> DataFrame:
-        """The current row of each key."""
+    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The current row of each key, or of the keys that ``narrow`` picks.
+
+        It is applied before versions are compared, so a few keys cost no shuffle of the others.
+        """
         folders = self._folders()
         if not folders:
             raise FileNotFoundError(f"No batch has reached {self.path} yet")
-        return self._current(self._scan(folders)).drop("batch_id")
+        return self._current(narrow(self._scan(folders))).drop("batch_id")
 
     def _folders(self) -> list[str]:
         return [

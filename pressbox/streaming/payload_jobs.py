@@ -11,40 +11,34 @@ from pressbox.operators.lines import is_clean, total_by
 from pressbox.schemas import BOXSCORE_PAYLOADS, INT, LONG, STAT_LINES, TEXT, schema
 from pressbox.session import cached
 from pressbox.sources import boxscores, feeds, payloads
-from pressbox.sources.store import SeasonTable
+from pressbox.streaming.append_table import AppendTable
 from pressbox.streaming.job import LiveAggregate, LiveJob
 from pressbox.streaming.live_table import LiveTable
 
 
 class BoxscoreIngest(LiveJob):
-    """Append the clean lines of each sound response, and quarantine the others.
-
-    Each batch owns its partitions of both tables, so running it again replaces it exactly.
-    """
+    """Append the clean lines of each sound response, and quarantine the others, each just once."""
 
     inputs = ("boxscore_payloads",)
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        origin = schema(payload_id=LONG, season_type=TEXT, week=INT)
-        lines = schema(origin, STAT_LINES, batch_id=LONG)
-        rejects = schema(BOXSCORE_PAYLOADS, reason=TEXT, batch_id=LONG)
-        self.lines = SeasonTable(spark, f"{folder}/stat_lines", lines, ("season", "batch_id"))
-        self.quarantine = SeasonTable(spark, f"{folder}/quarantine", rejects, ("batch_id",))
+        lines = schema(schema(payload_id=LONG, season_type=TEXT, week=INT), STAT_LINES)
+        rejects = schema(BOXSCORE_PAYLOADS, reason=TEXT)
+        self.lines = AppendTable(spark, f"{folder}/stat_lines", lines)
+        self.quarantine = AppendTable(spark, f"{folder}/quarantine", rejects)
 
     def sink(self, landed: DataFrame) -> DataStreamWriter:
         return boxscores.screen(landed).writeStream.foreachBatch(self.append)
 
     def append(self, screened: DataFrame, batch_id: int) -> None:
         """Write one batch of screened responses."""
-        batch = {"batch_id": F.lit(batch_id)}
         with cached(screened):
-            lines = boxscores.traced_lines(screened).where(is_clean())
-            self.lines.replace(lines.withColumns(batch))
-            self.quarantine.replace(payloads.rejected(screened).withColumns(batch))
+            self.lines.append(boxscores.traced_lines(screened).where(is_clean()), batch_id)
+            self.quarantine.append(payloads.rejected(screened), batch_id)
 
     def read(self) -> DataFrame:
-        return self.lines.read().drop("batch_id")
+        return self.lines.read()
 
 
 class GameTotals(LiveJob):
@@ -108,7 +102,7 @@ class ScheduleMatch(LiveAggregate):
     keys = GAME
 
     def aggregate(self, schedules: DataFrame, landed: DataFrame) -> DataFrame:
-        scheduled = feeds.SCHEDULES.read(schedules, "fetched_at").dropna(subset="game_id")
+        scheduled = feeds.SCHEDULES.read(schedules).dropna(subset="game_id")
         boxed = boxscores.documents(boxscores.screen(landed))
         sightings = scheduled.select(*GAME, F.col("fetched_at").alias("scheduled_at")).unionByName(
             boxed.select(*GAME, F.col("fetched_at").alias("boxed_at")), allowMissingColumns=True

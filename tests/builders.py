@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from pressbox.operators.careers import SKILL_MEASURES
-from pressbox.sources.tables import INPUT_SCHEMAS
+from pressbox.schemas import INPUT_SCHEMAS
 
 START = datetime(2022, 2, 1, tzinfo=timezone.utc)
 

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 
 from pressbox.queries.index import Query
-from pressbox.sources.tables import INPUT_SCHEMAS
+from pressbox.schemas import INPUT_SCHEMAS
 
 
 def run_all(spark: SparkSession, queries: Mapping[str, Query], data_dir: str) -> dict[str, Future]:

@@ -9,9 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from pressbox import session
-from pressbox.operators import teams
+from pressbox.operators import players, teams
 from pressbox.queries.index import all_queries
 from pressbox.sources import filesystem
+from pressbox.sources.season_table import SeasonTable
 from pressbox.sources.tables import read_table
 
 
@@ -34,16 +35,40 @@ def plan_of(capsys):
         ("season_peak", 1, 1),
         ("career", 1, 1),
         ("games_played", 1, 2),
-        ("lines_with_team_context", 2, 1),
-        ("player_receiving", 2, 3),
+        ("lines_with_team_context", 2, 3),
+        ("player_receiving", 2, 5),
     ],
 )
-def test_scans_and_shuffles(spark, sample_data, plan_of, name, scans, shuffles):
+def test_scans_and_shuffles(spark, sample_data, plan_of, setting, name, scans, shuffles):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     plan = plan_of(all_queries()[name](spark, sample_data))
     assert (plan.count("FileScan"), plan.count("Exchange hashpartitioning")) == (scans, shuffles)
     assert not re.search("Python|Pandas|Cartesian|NestedLoop|SinglePartition", plan)
 
 
+def test_the_master_table_scans_the_lines_once(spark, sample_data, plan_of, setting, monkeypatch):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plans = []
+
+    def materialize(rows):
+        plans.append(plan_of(rows, "formatted"))
+        return session.materialize(rows)
+
+    monkeypatch.setattr(players, "materialize", materialize)
+    master = players.player_seasons(read_table(spark, sample_data, "stat_lines"))
+    assert "".join([*plans, plan_of(master, "formatted")]).count("stat_lines.parquet") == 1
+
+
+def test_the_ingest_shuffles_documents_once(spark, sample_data, plan_of, setting, monkeypatch):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plans = []
+    monkeypatch.setattr(
+        SeasonTable, "replace", lambda table, rows: plans.append(plan_of(rows, "formatted"))
+    )
+    all_queries()["boxscore_ingest"](spark, sample_data)
+    assert len(re.findall(r"\) Exchange\nInput .*teams#", "".join(plans))) == 1
+
+
 def test_a_category_filter_reaches_the_scan(spark, sample_data, plan_of):
     plan = plan_of(all_queries()["team_rushing"](spark, sample_data), "formatted")
     assert re.search(r"PushedFilters: .*EqualTo\(category,rushing\)", plan)
@@ -60,17 +85,21 @@ def test_a_top_list_is_cut_before_the_shuffle(spark, sample_data, plan_of):
     assert re.search("WindowGroupLimit .* Partial", plan)
 
 
-def test_a_hot_team_game_is_split_across_tasks(spark, larger_data, plan_of, setting):
+@pytest.mark.parametrize("operator", [teams.lines_with_team_context, players.player_seasons])
+def test_a_hot_team_game_is_split_across_tasks(spark, larger_data, plan_of, setting, operator):
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
-    setting("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "64k")
-    setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
+    setting("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "8k")
+    setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "8k")
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    setting("spark.sql.shuffle.partitions", "32")
+    setting("spark.sql.adaptive.skewJoin.skewedPartitionFactor", "2")
     # A partition is split between map outputs, so the scan needs several tasks.
     setting("spark.sql.files.maxPartitionBytes", "128k")
     hot = {"season": 2019, "game_id": 1, "school": "North"}
     lines = read_table(spark, larger_data, "stat_lines").withColumns(
         {key: F.when(F.hash("player_id") > 0, hot[key]).otherwise(F.col(key)) for key in hot}
     )
-    result = teams.lines_with_team_context(lines).agg(F.sum("team_rec_yds"), F.max("player_name"))
+    result = operator(lines).agg(F.sum("team_rec_yds"), F.max("player_name"))
     result.collect()
     assert "skew=true" in plan_of(result)
 
@@ -97,4 +126,25 @@ def test_a_cluster_has_to_name_its_shared_folder():
 
 def test_defaults_give_way_to_the_sessions_own_settings(spark, setting):
     setting("spark.sql.files.openCostInBytes", "2m")
-    assert session.configure(spark).conf.get("spark.sql.files.openCostInBytes") == "2m"
+    with session.job_settings(spark):
+        assert spark.conf.get("spark.sql.files.openCostInBytes") == "2m"
+    assert session.get_session().conf.get("spark.sql.files.openCostInBytes") == "2m"
+
+
+def test_a_callers_session_is_left_as_it_was(spark, sample_data):
+    own = spark.newSession()
+    before = own.conf.getAll
+    assert all_queries()["skill_stats"](own, sample_data).count()
+    assert own.conf.getAll == before
+
+
+def test_a_long_loop_keeps_only_its_last_tables(spark):
+    def tables() -> int:
+        return len(filesystem.names_in(spark, session.shared_folder(spark)))
+
+    before, state = tables(), spark.range(1)
+    with session.loop_state(spark, cut_every=2) as hold:
+        for step in range(1, 10):
+            state = hold(state.selectExpr("id + 1 AS id"))
+            assert state.first().id == step and tables() <= before + 1
+    assert tables() == before

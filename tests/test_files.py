@@ -6,14 +6,17 @@ from itertools import product
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from pressbox.schemas import INT, ROSTERS, STAT_LINES, TEXT, schema
 from pressbox.sources.csv_files import read_csv, read_csv_by_header, write_csv
+from pressbox.sources.season_table import SeasonTable
 from pressbox.sources.snapshots import SnapshotTable
 from pressbox.sources.store import Store
+from pressbox.sources.tables import read_table
 from tests.builders import bag, files_in, frame, game, keyed, line, records
 
-TRICKY_CHARACTERS = '",\\\n\r \t#aé\x01\ufeff'
+TRICKY_CHARACTERS = '",\\\n\r \t#aé\x00\x01\ufeff'
 
 
 @pytest.fixture
@@ -57,6 +60,14 @@ def test_files_are_aligned_by_their_own_headers(spark, tmp_path):
     }
 
 
+def test_headers_are_found_in_files_of_many_batches_and_splits(spark, tmp_path, setting):
+    setting("spark.sql.files.maxPartitionBytes", "64k")
+    (tmp_path / "a.csv").write_text("player_id,jersey\n" + "1,2\n" * 50_000)
+    (tmp_path / "b.csv").write_text("jersey,player_id\n" + "2,1\n" * 50_000)
+    rows = read_csv_by_header(spark, str(tmp_path), ROSTERS)
+    assert rows.groupBy("player_id", "jersey").count().collect() == [(1, 2, 100_000)]
+
+
 def test_replacing_a_season_leaves_the_files_of_the_others(spark, store, tmp_path):
     before = files_in(tmp_path)
     store.lines.replace(frame(spark, "stat_lines", [line(season=2019, game_id=7)]))
@@ -85,6 +96,35 @@ def test_a_merge_can_replace_add_and_empty(spark, store, tmp_path):
     assert untouched.items() <= files_in(tmp_path).items()
 
 
+def test_a_merge_that_dies_while_swapping_a_season_loses_nothing(spark, store, monkeypatch):
+    history, landed = records(store.lines.read()), [line(season=2019, game_id=5)]
+    new_lines, write = frame(spark, "stat_lines", landed), SeasonTable._write
+
+    def half_written(table, rows, mode):
+        write(table, rows.where("game_id = 5"), mode)
+        raise ConnectionError
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(SeasonTable, "_write", half_written)
+        store.lines.merge(new_lines.select("season", "game_id"), new_lines)
+    assert bag(read_table(spark, store.root, "stat_lines")) == bag(history + landed)
+
+    later = [line(season=2021)]
+    store.lines.replace(frame(spark, "stat_lines", later))
+    assert bag(spark.read.parquet(store.lines.path)) == bag(history + landed + later)
+    store.lines.replace(new_lines)
+    assert bag(store.lines.read(2019)) == bag(landed)
+
+
+def test_a_merge_that_dies_before_its_commit_changes_nothing(spark, store):
+    before = bag(store.lines.read())
+    rows = frame(spark, "stat_lines", [line(game_id=2019)]).repartition(1)
+    failing = rows.withColumn("school", F.expr("if(game_id < 0, school, raise_error('lost'))"))
+    with pytest.raises(Exception, match="lost"):
+        store.lines.merge(rows.select("season", "game_id"), failing)
+    assert bag(store.lines.read()) == before
+
+
 @pytest.mark.parametrize("old_type", ["regular", "all-star, 50%/50%", ""])
 def test_a_merge_follows_a_row_to_another_partition(spark, store, old_type):
     store.games.replace(frame(spark, "games", [game(1, "North", "South", season_type=old_type)]))

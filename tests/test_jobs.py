@@ -10,17 +10,20 @@ from pyspark.sql import functions as F
 
 from pressbox.cli import main
 from pressbox.operators import players, rosters
-from pressbox.plans import backfill, imports, publish
+from pressbox.plans import backfill, imports, ingest, publish
 from pressbox.plans.corrections import Corrections
 from pressbox.plans.incremental import CareerTotals, ReceivingSeasons, RosterHistory
 from pressbox.queries.careers import receiver_ages
+from pressbox.queries.teams import team_season_summary
 from pressbox.sources.store import Store
 from pressbox.sources.tables import read_table
 from tests.builders import (
+    START,
     bag,
     box_lines,
     files_in,
     frame,
+    game,
     keyed,
     line,
     nest,
@@ -103,6 +106,79 @@ def test_a_full_run_then_a_refresh_then_the_career_analysis(spark, run, tmp_path
     assert (profile["rec_yds_max"], profile["rec_yds_career"]) == ("500", "1300")
 
 
+def test_a_store_can_be_queried_straight_after_a_run(spark, run, tmp_path):
+    played = {"id": 1, "week": 1, "home_team": "North", "away_team": "South", "away_points": 14}
+    corrected = [played | {"home_points": 99}, played | {"home_points": 10}]
+    broken = [played | {"home_points": 50, gap: None} for gap in ("id", "week", "home_team")]
+    source = write_tables(
+        tmp_path / "landing",
+        schedule_payloads=[
+            response(9, [played | {"home_points": 21}]),
+            response(2, corrected + broken, minute=5),
+        ],
+        rating_payloads=[response(1, [{"team": "North"}, {"rating": 3}])],
+    )
+    assert run(source) == 0
+    store = Store(spark, str(tmp_path / "store"))
+    north = keyed(team_season_summary(spark, store.root), "school")["North"]
+    assert (north["wins"], north["losses"], north["points_for"]) == (0, 1, 10)
+    assert read_table(spark, store.root, "team_ratings").count() == 1
+    assert (store.games.read().count(), store.ratings.read().count()) == (6, 2)
+
+
+def test_the_quarantine_keeps_the_rejects_of_every_run_once(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    for ids in ([1], [2], [2, 3]):
+        landed = frame(spark, "rating_payloads", [response(n, "<html>") for n in ids])
+        ingest.ingest_ratings(landed, store)
+    assert set(keyed(store.quarantine("rating").read(), "payload_id")) == {1, 2, 3}
+
+
+def test_a_store_survives_export_and_import_with_every_field(spark, run, tmp_path):
+    played = {"id": 1, "week": 1, "home_team": "N", "away_team": "S", "attendance": "n/a"}
+    source = write_tables(
+        tmp_path / "data",
+        schedule_payloads=[response(1, [played | {"venue": {"city": "Ash, Upper"}, "Venue": 1}])],
+        boxscore_payloads=[response(1, nest([line(player_name=' "Kit"\nV ', stat_value="007")]))],
+        rating_payloads=[response(1, [{"team": "North", "rating": 1.5, "division": "East"}])],
+        roster_payloads=[response(1, [{"id": "1", "year": 2}])],
+        games=[game(7, "N", "S", season=2010, season_type="a+b/c 5%", start_date=START)],
+    )
+    first, second, folder, again = (str(tmp_path / name) for name in ("store", "copy", "a", "b"))
+    assert main(["load", "--data", source, "--store", first]) == run(source) == 0
+    for _ in range(2):
+        assert main(["export", "--store", first, "--folder", folder]) == 0
+        assert main(["import-folder", "--folder", folder, "--store", second]) == 0
+    for name in ("stat_lines", "games", "team_ratings", "rosters"):
+        assert bag(read_table(spark, second, name)) == bag(read_table(spark, first, name)) != []
+
+    assert main(["export", "--store", second, "--folder", again, "--season", "2019"]) == 0
+    assert len(list(Path(again).glob("export=*"))) == 4
+    (fixture,) = csv_rows(Path(again, "export=games_2019_regular"))
+    (rating,) = csv_rows(Path(again, "export=ratings_2019"))
+    assert (fixture["venue"], fixture["Venue"]) == ('{"city":"Ash, Upper"}', "1")
+    assert (fixture["attendance"], rating["division"]) == ("n/a", "East")
+
+
+def test_a_folder_of_single_files_is_imported_by_their_names(spark, tmp_path, capsys):
+    files = {
+        "games_2018_postseason.csv": "home_points,id,week,home_team,away_team\n21.0,5,1,N,S\n",
+        "roster_2018.csv": "id,school,height,year\n1,North,74.0,2\n",
+        "roster_2019.csv": "year,height,school,id\n3,6-2,North,1\n",
+        "qb_stats.csv": "not,a,dataset\n",
+    }
+    for name, text in files.items():
+        (tmp_path / name).write_text(text)
+    store = str(tmp_path / "store")
+    assert main(["import-folder", "--folder", str(tmp_path), "--store", store]) == 0
+    games = read_table(spark, store, "games").select("season", "season_type", "home_points")
+    squads = read_table(spark, store, "rosters").select("season", "class_year", "height")
+    assert games.collect() == [(2018, "postseason", 21)]
+    assert sorted(squads.collect()) == [(2018, 2, 74), (2019, 3, None)]
+    assert main(["import-folder", "--folder", str(tmp_path / "typo"), "--store", store]) == 1
+    assert "There is no folder" in capsys.readouterr().err
+
+
 def test_a_strict_run_reports_a_malformed_value_and_publishes_nothing(run, tmp_path, capsys):
     assert run(landing(tmp_path / "landing", yards="12t"), "--strict") == 1
     assert "3 stat values are malformed" in capsys.readouterr().err
@@ -143,6 +219,14 @@ def test_a_backfill_resumes_after_a_crash(spark, tmp_path, monkeypatch):
     assert files_in(Path(store.lines.path, "season=2018")) == finished_files
 
 
+def test_a_backfill_that_finishes_nothing_still_counts_as_a_run(spark, tmp_path):
+    source, job = landing(tmp_path / "landing"), backfill.Backfill(Store(spark, str(tmp_path)))
+    landed = [read_table(spark, source, f"{feed}_payloads") for feed in ("boxscore", "schedule")]
+    job.run(*landed, [2012])
+    job.run(*landed, [2012, 2018])
+    assert job.finished() == {2018: 2}
+
+
 def test_corrections_replace_whole_games_and_can_be_repeated(spark, tmp_path):
     other_game = line(game_id=5, player_name=" Team")
     source = landing(tmp_path / "data", stat_lines=[line(game_id=2019, player_id=8), other_game])
@@ -231,6 +315,6 @@ def test_a_broken_or_empty_age_list_leaves_the_stored_one(spark, tmp_path):
 
     import_ages("Wren,21.5\n")
     import_ages("")
-    with pytest.raises(Exception, match="Malformed"):
+    with pytest.raises(Exception, match="malformed"):
         import_ages("Remy,n/a\n")
     assert read_table(spark, store.root, "player_ages").collect() == [("Wren", 21.5)]

@@ -10,8 +10,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from pressbox.cli import main
+from pressbox.schemas import INT, LONG, schema
 from pressbox.sources.store import Store
 from pressbox.streaming import line_jobs, payload_jobs
+from pressbox.streaming.append_table import AppendTable
 from pressbox.streaming.job import LiveJob
 from pressbox.streaming.live_table import LiveTable
 from tests.builders import START, arrow_table, bag, frame, keyed, line, nest, records, response
@@ -159,3 +161,26 @@ def test_a_live_table_stays_bounded_and_survives_failed_batches(spark, tmp_path)
         expected.update(changes)
         assert dict(table.read().collect()) == expected
     assert len(list(tmp_path.iterdir())) == 4
+
+
+def test_a_live_table_is_narrowed_before_versions_are_compared(spark, tmp_path, capsys):
+    table = LiveTable(spark, str(tmp_path), ["id"])
+    table.upsert(spark.range(100), 0)
+    table.read(lambda versions: versions.join(spark.range(3), "id", "left_semi")).explain()
+    plan = capsys.readouterr().out
+    assert plan.rindex("Window") < plan.index("LeftSemi")
+
+
+def test_an_append_table_gathers_its_batches_in_few_folders(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), schema(season=INT, id=LONG), fan_in=3)
+    for batch_id in range(28):
+        rows = spark.range(batch_id, batch_id + 1, numPartitions=1).selectExpr("*", "2019 season")
+        if batch_id in (9, 11):
+            with pytest.raises(Exception, match="lost"):
+                table.append(rows.where("id < 0 OR isnull(raise_error('lost'))"), batch_id)
+            assert table.read().count() == batch_id
+        for _ in range(2):
+            table.append(rows, batch_id)
+    assert sorted(row.id for row in table.read().collect()) == list(range(28))
+    assert len(list(tmp_path.iterdir())) == 7
+    assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) == 2
