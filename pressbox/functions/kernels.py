@@ -44,58 +44,6 @@ def contract(links: pd.DataFrame, within: list[str]) -> pd.DataFrame:
     return nodes.assign(low=nodes["high"].to_numpy()[root])[root != np.arange(len(nodes))]
 
 
-def step_limit(unknowns: int) -> int:
-    """Conjugate gradients need at most a step per unknown; this leaves room for rounding."""
-    return 20 * unknowns + 100
-
-
-def conjugate_gradient(terms: pd.DataFrame, tolerance: float) -> pd.DataFrame:
-    """Solve a sparse symmetric system of ``row``, ``column``, ``weight`` and ``target``."""
-    codes, unknowns = pd.factorize(pd.concat([terms["row"], terms["column"]]))
-    row, column = codes.reshape(2, -1)
-    weight = terms["weight"].to_numpy()
-    allowed = tolerance * np.bincount(row, weight * (row == column))
-    direction = residual = np.bincount(row, terms["target"])
-    value = np.zeros_like(residual)
-    for _ in range(step_limit(len(unknowns))):
-        if (np.abs(residual) <= allowed).all():
-            return pd.DataFrame({"row": unknowns, "value": value})
-        pull = np.bincount(row, weight * direction[column])
-        error = np.square(residual).sum()
-        step = error / (direction * pull).sum()
-        value = value + step * direction
-        residual = residual - step * pull
-        direction = residual + np.square(residual).sum() / error * direction
-    raise ArithmeticError("The equations have no solution")
-
-
-def elo_weeks(meetings: pd.DataFrame, start: float, scale: float, k_factor: float) -> pd.DataFrame:
-    """Play one season's meetings week by week, giving each school's rating before and after."""
-    codes, schools = pd.factorize(pd.concat([meetings["school"], meetings["opponent"]]))
-    school, opponent = codes.reshape(2, -1)
-    games, points = meetings["games"].to_numpy(), meetings["points"].to_numpy()
-    rating = np.full(len(schools), start)
-    calendar = meetings.groupby(["postseason", "week"]).indices
-    weeks = []
-    for (postseason, week), rows in sorted(calendar.items()):
-        playing, slot = np.unique(school[rows], return_inverse=True)
-        expected = 1 / (1 + 10 ** ((rating[opponent[rows]] - rating[school[rows]]) / scale))
-        played = np.bincount(slot, games[rows])
-        before = rating[playing]
-        surprise = np.bincount(slot, points[rows] - games[rows] * expected) / played
-        rating[playing] += k_factor * surprise
-        columns = {
-            "postseason": postseason,
-            "week": week,
-            "school": schools[playing],
-            "games": played.astype("int64"),
-            "rating_before": before,
-            "rating_after": rating[playing],
-        }
-        weeks.append(pd.DataFrame(columns))
-    return pd.concat(weeks)
-
-
 def nearest(seekers: pd.DataFrame, residents: pd.DataFrame, count: int) -> pd.DataFrame:
     """For each seeker, up to ``count`` nearest residents of one cell within its ``radius``."""
     if seekers.empty or residents.empty:

@@ -1,7 +1,7 @@
 """Elo ratings that start afresh each season and move once a week.
 
-Weeks must be played in order, but seasons are independent. A season that fits one task is played
-there, all such seasons side by side. Larger seasons are played on the cluster, a week per job.
+Weeks must be played in order, but seasons are independent. So each week of the calendar is one job,
+which plays the games of that week in all seasons.
 """
 
 from __future__ import annotations
@@ -12,11 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pressbox.catalog import SCHOOL_SEASON
-from pressbox.functions import kernels
 from pressbox.operators import schedule
-from pressbox.operators.skew import MAX_GROUP_ROWS, split_by_size
 from pressbox.schemas import BOOLEAN, DOUBLE, INT, LONG, TEXT, schema
-from pressbox.session import materialize
+from pressbox.session import materialize, short_lived_tables
+from pressbox.sources.season_table import no_rows
 
 START_RATING = 1500.0
 # A lead of this many points makes a win ten times as likely as a loss.
@@ -33,54 +32,42 @@ WEEKLY_RATINGS = schema(
 )
 
 
-def weekly_ratings(
-    games: DataFrame, k_factor: float = 20.0, max_group_rows: int = MAX_GROUP_ROWS
-) -> DataFrame:
+def weekly_ratings(games: DataFrame, k_factor: float = 20.0) -> DataFrame:
     """Each school's rating before and after every week in which it played.
 
     A week moves the rating by ``k_factor`` times the mean of result minus expected result. A game
     that the schedule places in no week is left out.
     """
     result = (F.signum(F.col("points_for") - F.col("points_against")) + 1) / 2
-    meetings = materialize(
-        schedule.results(games)
-        .dropna(subset=["season_type", "week"])
-        .withColumn("postseason", F.col("season_type") == "postseason")
-        .groupBy("season", "postseason", "week", "school", "opponent")
-        .agg(F.count("*").alias("games"), F.sum(result).alias("points"))
-        .sortWithinPartitions("postseason", "week")
-    )
-
-    def play(key, season):
-        return kernels.elo_weeks(season, START_RATING, SCALE, k_factor).assign(season=key[0])
-
-    small, large = split_by_size(meetings, "season", max_group_rows)
-    played = small.groupBy("season").applyInPandas(play, WEEKLY_RATINGS)
-    return played if large is None else played.unionByName(_play_on_cluster(large, k_factor))
+    weeks = [no_rows(games.sparkSession, WEEKLY_RATINGS)]
+    with short_lived_tables(games.sparkSession) as write_out:
+        meetings = write_out(
+            schedule.results(games)
+            .dropna(subset=["season_type", "week"])
+            .withColumn("postseason", F.col("season_type") == "postseason")
+            .groupBy("season", "postseason", "week", "school", "opponent")
+            .agg(F.count("*").alias("games"), F.sum(result).alias("points"))
+            .sortWithinPartitions("postseason", "week")
+        )
+        schools = meetings.select(*SCHOOL_SEASON).distinct()
+        standings = write_out(schools.withColumn("rating_after", F.lit(START_RATING)))
+        for postseason, week in sorted(meetings.select("postseason", "week").distinct().collect()):
+            played = meetings.where((F.col("postseason") == postseason) & (F.col("week") == week))
+            standings = write_out(_play(standings, played, k_factor))
+            dated = standings.withColumns({"postseason": F.lit(postseason), "week": F.lit(week)})
+            weeks.append(dated.where("games > 0"))
+        return materialize(reduce(DataFrame.unionByName, weeks))
 
 
-def _play_on_cluster(meetings: DataFrame, k_factor: float) -> DataFrame:
-    calendar = sorted(meetings.select("postseason", "week").distinct().collect())
-    standings = materialize(
-        meetings.select(*SCHOOL_SEASON).distinct().withColumn("rating_after", F.lit(START_RATING))
-    )
+def _play(standings: DataFrame, meetings: DataFrame, k_factor: float) -> DataFrame:
+    """The standings after one week's meetings, also of the schools that had none."""
+    before = standings.selectExpr(*SCHOOL_SEASON, "rating_after AS rating_before")
+    opponents = before.toDF("season", "opponent", "opponent_rating")
     expected = 1 / (1 + F.pow(10, (F.col("opponent_rating") - F.col("rating_before")) / SCALE))
     surprise = F.sum(F.col("points") - F.col("games") * expected) / F.sum("games")
-    weeks = []
-    for postseason, week in calendar:
-        before = standings.select(*SCHOOL_SEASON, F.col("rating_after").alias("rating_before"))
-        changes = (
-            meetings.where((F.col("postseason") == postseason) & (F.col("week") == week))
-            .join(before.toDF("season", "opponent", "opponent_rating"), ["season", "opponent"])
-            .join(before, list(SCHOOL_SEASON))
-            .groupBy(*SCHOOL_SEASON)
-            .agg(F.sum("games").alias("games"), (k_factor * surprise).alias("change"))
-        )
-        standings = materialize(
-            before.join(changes, list(SCHOOL_SEASON), "left")
-            .withColumn("rating_after", F.col("rating_before") + F.zeroifnull("change"))
-            .withColumns({"postseason": F.lit(postseason), "week": F.lit(week)})
-            .select(*WEEKLY_RATINGS.names)
-        )
-        weeks.append(standings.where(F.col("games").isNotNull()))
-    return reduce(DataFrame.union, weeks)
+    after = F.col("rating_before") + F.zeroifnull(k_factor * surprise)
+    return (
+        before.join(meetings.join(opponents, ["season", "opponent"]), list(SCHOOL_SEASON), "left")
+        .groupBy(*before.columns)
+        .agg(F.sum("games").alias("games"), after.alias("rating_after"))
+    )

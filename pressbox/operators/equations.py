@@ -1,111 +1,104 @@
 """Solve one sparse, symmetric system of equations per season, by conjugate gradients.
 
-A season whose system fits one task is solved there, and all such seasons side by side. Larger
-systems stay spread over the cluster, where each step is a join and an aggregation.
-
-The method starts from zero and uses no preconditioner. Of the many solutions of a singular system
-it therefore finds the shortest, which for ratings is the one with mean zero in each connected
-group of schools.
+All seasons take their steps together, spread over the cluster. The matrix is partitioned once, a
+step shuffles only its product with a vector, and only a few sums per season leave the executors.
+Each equation is scaled by its own unknown's weight, so that a school with very many games does not
+slow the others down.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from pressbox.functions import kernels
-from pressbox.operators.skew import MAX_GROUP_ROWS, split_by_size
-from pressbox.session import materialize
+from pressbox.session import cached, loop_state, materialize
+
+_VECTORS = ("value", "residual", "direction")
 
 
-def solve_per_season(
-    terms: DataFrame, tolerance: float, max_group_rows: int = MAX_GROUP_ROWS
-) -> DataFrame:
+def solve_per_season(terms: DataFrame, tolerance: float) -> DataFrame:
     """Return the ``value`` of each unknown, named by ``season`` and ``row``.
 
     A term adds ``weight`` times the unknown ``column`` to the left side of the equation ``row``,
-    and ``target`` to its right side. The system must be positive semi-definite and solvable. Each
-    equation is met to within ``tolerance`` times its own unknown's weight.
+    and ``target`` to its right side. The system must be positive semi-definite and solvable; of
+    several solutions, any may be returned. Each equation is met to within ``tolerance`` times its
+    own unknown's weight.
     """
-    matrix = materialize(
+    summed = materialize(
         terms.groupBy("season", "row", "column").agg(
             *(F.sum(name).cast("double").alias(name) for name in ("weight", "target"))
         )
     )
-
-    def solve(key, system):
-        return kernels.conjugate_gradient(system, tolerance).assign(season=key[0])
-
-    small, large = split_by_size(matrix, "season", max_group_rows)
-    solved = small.groupBy("season").applyInPandas(solve, "season int, row string, value double")
-    return solved if large is None else solved.unionByName(_solve_on_cluster(large, tolerance))
-
-
-def _solve_on_cluster(matrix: DataFrame, tolerance: float) -> DataFrame:
-    """Step all seasons together. Only a few numbers per season leave the cluster in each step."""
-    state = materialize(_start(matrix, tolerance))
-    solved = []
-    for _ in range(kernels.step_limit(state.count())):
-        state = materialize(_with_pull(state, matrix))
-        seasons = _step_sizes(state).collect()
-        pending = [each for each in seasons if not each.done]
-        is_pending = F.col("season").isin([each.season for each in pending])
-        if len(pending) < len(seasons):
-            solved.append(state.where(~is_pending).select("season", "row", "value"))
-        if not pending:
-            return reduce(DataFrame.union, solved)
-        if any(each.step is None for each in pending):
-            break
-        state = _advance(state.where(is_pending), pending)
-    raise ArithmeticError("The equations have no solution")
-
-
-def _start(matrix: DataFrame, tolerance: float) -> DataFrame:
-    own_weight = F.sum(F.when(F.col("row") == F.col("column"), F.col("weight")))
-    return matrix.groupBy("season", "row").agg(
-        (tolerance * own_weight).alias("allowed"),
+    by_column = summed.drop("target").repartition("season", "column")
+    with cached(by_column) as matrix, loop_state(terms.sparkSession) as hold:
+        state = _start(summed)
+        for steps in count():
+            state = hold(_with_pull(state, matrix))
+            pending = [each for each in _step_sizes(state).collect() if each.worst > tolerance]
+            if not pending:
+                return materialize(state.select("season", "row", "value"))
+            # A step per unknown is enough in exact arithmetic; this leaves room for rounding.
+            if any(each.step is None or steps > 20 * each.unknowns + 100 for each in pending):
+                raise ArithmeticError("The equations have no solution")
+            state = _advance(state, pending)
+
+
+def _start(matrix: DataFrame) -> DataFrame:
+    return matrix.groupBy("season", F.col("row").alias("unknown")).agg(
         F.lit(0.0).alias("value"),
-        F.sum("target").alias("residual"),
-        F.sum("target").alias("direction"),
+        F.expr("sum(target) AS residual"),
+        F.expr("sum(target) / sum(weight) FILTER (WHERE `row` = `column`) AS direction"),
     )
 
 
 def _with_pull(state: DataFrame, matrix: DataFrame) -> DataFrame:
-    """Add ``pull``, the product of the matrix and the search direction."""
-    pulls = (
-        matrix.join(state.withColumnRenamed("row", "column"), ["season", "column"])
+    """Add ``pull``, the product of the matrix and the search direction, and the own ``weight``.
+
+    Each unknown's numbers travel with its diagonal entry, which saves joining them back.
+    """
+    on_diagonal = "max({0}) FILTER (WHERE `row` = `column`) AS {0}"
+    return (
+        matrix.join(state.withColumnRenamed("unknown", "column"), ["season", "column"])
         .groupBy("season", "row")
-        .agg(F.expr("sum(weight * direction) AS pull"))
+        .agg(
+            F.expr("sum(weight * direction) AS pull"),
+            *(F.expr(on_diagonal.format(name)) for name in (*_VECTORS, "weight")),
+        )
     )
-    return state.join(pulls, ["season", "row"])
 
 
 def _step_sizes(state: DataFrame) -> DataFrame:
     """How far to ``step`` in each season, and how much of the direction to ``carry`` over."""
-    error = F.expr("sum(residual * residual)")
-    step = F.try_divide(error, F.expr("sum(direction * pull)"))
+    error = "sum(residual * residual / weight)"
+    step = f"try_divide({error}, sum(direction * pull))"
     # The error after the step follows from sums taken before it, which saves a second pass.
-    gain = step * (2 * F.expr("sum(residual * pull)") - step * F.expr("sum(pull * pull)"))
+    gain = f"{step} * (2 * sum(residual * pull / weight) - {step} * sum(pull * pull / weight))"
     return state.groupBy("season").agg(
-        F.expr("bool_and(abs(residual) <= allowed) AS done"),
-        step.alias("step"),
-        F.try_divide(error - gain, error).alias("carry"),
+        F.expr("count(*) AS unknowns"),
+        F.expr("max(abs(residual) / weight) AS worst"),
+        F.expr(f"{step} AS step"),
+        F.expr(f"1 - try_divide({gain}, {error}) AS carry"),
     )
 
 
-def _advance(state: DataFrame, seasons: Sequence[Row]) -> DataFrame:
-    step = _by_season({each.season: each.step for each in seasons})
-    carry = _by_season({each.season: each.carry for each in seasons})
-    return (
-        state.withColumn("value", F.col("value") + step * F.col("direction"))
-        .withColumn("residual", F.col("residual") - step * F.col("pull"))
-        .withColumn("direction", F.col("residual") + carry * F.col("direction"))
-        .drop("pull")
+def _advance(state: DataFrame, pending: Sequence[Row]) -> DataFrame:
+    """Take a step in the pending seasons. The others keep their values."""
+    sizes = {
+        name: _by_season({each.season: each[name] for each in pending})
+        for name in ("step", "carry")
+    }
+    return state.withColumns(sizes).selectExpr(
+        "season",
+        "`row` AS unknown",
+        "value + step * direction AS value",
+        "residual - step * pull AS residual",
+        "(residual - step * pull) / weight + carry * direction AS direction",
     )
 
 
 def _by_season(numbers: Mapping[int, float]) -> Column:
-    return F.map_from_arrays(F.lit(list(numbers)), F.lit(list(numbers.values())))[F.col("season")]
+    pairs = ", ".join(f"{season}, {number!r}D" for season, number in numbers.items())
+    return F.expr(f"coalesce(map({pairs})[season], 0D)")

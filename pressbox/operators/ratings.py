@@ -10,9 +10,9 @@ from pressbox.functions.values import is_finite
 from pressbox.operators import schedule
 from pressbox.operators.equations import solve_per_season
 from pressbox.operators.lines import is_clean, shows_appearance
-from pressbox.operators.skew import MAX_GROUP_ROWS, lookup
+from pressbox.operators.skew import lookup
 from pressbox.operators.teams import game_yards
-from pressbox.session import materialize
+from pressbox.session import materialize, run_together
 
 
 def provider_ratings(team_ratings: DataFrame) -> DataFrame:
@@ -67,9 +67,29 @@ def opponent_strength(lines: DataFrame, games: DataFrame, team_ratings: DataFram
     )
 
 
-def simple_ratings(
-    games: DataFrame, tolerance: float = 1e-5, max_group_rows: int = MAX_GROUP_ROWS
-) -> DataFrame:
+def schedule_strength(games: DataFrame, team_ratings: DataFrame) -> DataFrame:
+    """The mean rating of each school's opponents, in its played, its remaining and all its games.
+
+    A game is played once it has both scores. Unrated opponents are left out of the means.
+    """
+    opponents = provider_ratings(team_ratings).withColumnRenamed("school", "opponent")
+    played = F.col("points_for").isNotNull() & F.col("points_against").isNotNull()
+    figures = []
+    for name, counts in {"played": played, "remaining": ~played}.items():
+        rating = F.when(counts, F.col("rating"))
+        figures += [
+            F.count_if(counts).alias(f"{name}_games"),
+            F.count(rating).alias(f"{name}_rated"),
+            F.round(F.avg(rating), 6).alias(f"{name}_sos"),
+        ]
+    return (
+        lookup(schedule.fixtures(games), opponents, ("season", "opponent"))
+        .groupBy(*SCHOOL_SEASON)
+        .agg(*figures, F.round(F.avg("rating"), 6).alias("overall_sos"))
+    )
+
+
+def simple_ratings(games: DataFrame, tolerance: float = 1e-4) -> DataFrame:
     """Rate each school as its mean margin plus the mean rating of its opponents.
 
     Ratings average zero within each group of schools that a season's games connect.
@@ -78,17 +98,22 @@ def simple_ratings(
     results = schedule.results(games).select(*SCHOOL_SEASON, "opponent", margin)
     school, opponent = F.col("school"), F.col("opponent")
     terms = F.array(_term(school, school, 1, F.col("margin")), _term(school, opponent, -1))
-    ratings = solve_per_season(results.select("season", F.inline(terms)), tolerance, max_group_rows)
+    solved, groups = run_together(
+        games.sparkSession,
+        lambda: solve_per_season(results.select("season", F.inline(terms)), tolerance),
+        lambda: schedule.components(games),
+    )
+    rated = materialize(solved.toDF(*SCHOOL_SEASON, "value").join(groups, list(SCHOOL_SEASON)))
+    levels = rated.groupBy("season", "component").agg(F.avg("value").alias("level"))
+    centred = lookup(rated, levels, ("season", "component"))
     return (
         results.groupBy(*SCHOOL_SEASON)
         .agg(F.count("*").alias("games"), F.avg("margin").alias("mean_margin"))
-        .join(ratings.toDF(*SCHOOL_SEASON, "rating"), list(SCHOOL_SEASON))
+        .join(centred.selectExpr(*SCHOOL_SEASON, "value - level AS rating"), list(SCHOOL_SEASON))
     )
 
 
-def adjusted_yards(
-    lines: DataFrame, tolerance: float = 1e-10, max_group_rows: int = MAX_GROUP_ROWS
-) -> DataFrame:
+def adjusted_yards(lines: DataFrame, tolerance: float = 1e-9) -> DataFrame:
     """The yards per game that each school would gain and allow against an average opponent.
 
     A ridge regression, with a penalty of 1, explains each team-game's yards above the season's
@@ -117,7 +142,7 @@ def adjusted_yards(
         return F.max(F.when(F.col("row").startswith(unit), F.col("value")))
 
     effects = (
-        solve_per_season(terms, tolerance, max_group_rows)
+        solve_per_season(terms, tolerance)
         .groupBy("season", F.substr("row", F.lit(2)).alias("school"))
         .agg(effect_of("O").alias("offense"), effect_of("D").alias("defense"))
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pressbox.catalog import GAME
@@ -24,7 +24,12 @@ def by_side(*, home: str, away: str) -> Column:
 
 
 def results(games: DataFrame) -> DataFrame:
-    """Two rows per game with a final score between different teams, one from each team's view."""
+    """The ``fixtures`` that have a final score."""
+    return fixtures(games.where(_was_played()))
+
+
+def fixtures(games: DataFrame) -> DataFrame:
+    """Two rows per game between different teams, one from each team's view."""
 
     def view(own: str, other: str) -> Column:
         return F.struct(
@@ -36,7 +41,7 @@ def results(games: DataFrame) -> DataFrame:
 
     when = (*GAME, "season_type", "week")
     return (
-        games.where(_was_played())
+        games.where("home_team != away_team")
         .select(*when, "home_team", "away_team", "home_points", "away_points")
         .distinct()
         .select(*when, F.inline(F.array(view("home", "away"), view("away", "home"))))
@@ -50,17 +55,6 @@ def components(games: DataFrame) -> DataFrame:
     return labelled.withColumnRenamed("node", "school")
 
 
-def latest_entries(entries: DataFrame) -> DataFrame:
-    """The last word on each game: its last entry in the latest schedule response that lists it."""
-    order = [F.desc(name) for name in ("fetched_at", "payload_id", "entry_no")]
-    return (
-        entries.where(F.col("game_id").isNotNull())
-        .withColumn("age", F.row_number().over(Window.partitionBy("game_id").orderBy(*order)))
-        .where("age = 1")
-        .drop("age", "fetched_at", "entry_no")
-    )
-
-
 def _was_played() -> Column:
     scored = F.col("home_points").isNotNull() & F.col("away_points").isNotNull()
     return scored & (F.col("home_team") != F.col("away_team"))

@@ -27,17 +27,6 @@ def lookup(
     return rows.join(summary.coalesce(_ANY_NUMBER), list(keys), how)
 
 
-def split_by_size(
-    rows: DataFrame, key: str, max_rows: int = MAX_GROUP_ROWS
-) -> tuple[DataFrame, DataFrame | None]:
-    """Separate the groups that fit one task from the others; the latter are None if all fit."""
-    sizes = rows.groupBy(key).count()
-    oversized = [row[key] for row in sizes.where(F.col("count") > max_rows).collect()]
-    if not oversized:
-        return rows, None
-    return rows.where(~F.col(key).isin(oversized)), rows.where(F.col(key).isin(oversized))
-
-
 def groups_fit(rows: DataFrame, group: Sequence[str], max_rows: int = MAX_GROUP_ROWS) -> bool:
     """Whether every group is small enough for a plain window."""
     return rows.groupBy(*group).count().where(F.col("count") > max_rows).isEmpty()

@@ -38,8 +38,15 @@ def opponent_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def strength_of_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean rating of the opponents that each school has played, and has still to play."""
+    return ratings.schedule_strength(
+        read_table(spark, data_dir, "games"), read_table(spark, data_dir, "team_ratings")
+    )
+
+
 def rating_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ratings that the provider has added or revised since they were stored."""
     responses = read_table(spark, data_dir, "rating_payloads")
-    landed = feeds.RATINGS.read(responses, "fetched_at", "entry_no")
+    landed = feeds.RATINGS.read(responses)
     return ratings.revisions(read_table(spark, data_dir, "team_ratings"), landed)

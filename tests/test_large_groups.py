@@ -1,4 +1,4 @@
-"""The paths that only large or skewed data takes, forced here by lowering their size limits."""
+"""Iterative jobs, and the paths that only skewed data takes, forced here by lowering their limits."""
 
 from __future__ import annotations
 
@@ -18,9 +18,6 @@ from tests import criteria
 from tests.builders import frame, game, keyed, line, write_tables
 from tests.comparing import assert_matches_sql, database
 
-# Of the league's two seasons, the later one exceeds this and the earlier one does not.
-TINY_LIMIT = 8
-
 
 @pytest.fixture(scope="module")
 def league(tmp_path_factory):
@@ -47,15 +44,14 @@ def league(tmp_path_factory):
         (elo.weekly_ratings, "games", criteria.weekly_elo),
     ],
 )
-def test_a_season_too_large_for_one_task(spark, league, operator, table, criterion):
-    result = operator(read_table(spark, league, table), max_group_rows=TINY_LIMIT)
+def test_seasons_of_different_sizes_are_rated_together(spark, league, operator, table, criterion):
+    result = operator(read_table(spark, league, table))
     criterion(result.toPandas(), database(league))
 
 
-@pytest.mark.parametrize("max_group_rows", [0, TINY_LIMIT])
-def test_elo_leaves_out_games_without_a_week(spark, max_group_rows):
+def test_elo_leaves_out_games_without_a_week(spark):
     games = [game(1, "A", "B"), *(game(n, "A", "B", season=n, week=None) for n in (2018, 2019))]
-    weeks = elo.weekly_ratings(frame(spark, "games", games), max_group_rows=max_group_rows)
+    weeks = elo.weekly_ratings(frame(spark, "games", games))
     assert sorted(row.rating_after for row in weeks.collect()) == [1490, 1510]
 
 
@@ -68,13 +64,12 @@ def test_ratings_converge_on_a_long_chain_with_a_hub(spark, tmp_path):
     criteria.simple_rating(result.toPandas(), database(data))
 
 
-@pytest.mark.parametrize("max_group_rows", [0, TINY_LIMIT])
-def test_equations_that_contradict_each_other_are_an_error(spark, max_group_rows):
+def test_equations_that_contradict_each_other_are_an_error(spark):
     terms = [(1, row, column, 1 if row == column else -1, 1) for row in "ab" for column in "ab"]
     columns = "season int, row string, column string, weight int, target int"
     system = spark.createDataFrame(terms, columns)
     with pytest.raises(Exception, match="no solution"):
-        solve_per_season(system, 1e-6, max_group_rows).collect()
+        solve_per_season(system, 1e-6).collect()
 
 
 @pytest.mark.parametrize(
