@@ -56,10 +56,7 @@ def write(folder: Path, seed: int = 1) -> str:
         team_ratings=[_rating(dice) for _ in range(150)],
         rosters=[_listing(dice) for _ in range(400)],
         skill_seasons=_skill_seasons(dice),
-        player_ages=[
-            {"player_name": dice.choice(NAMES), "age": dice.choice([21.5, 22.0, None, math.nan])}
-            for _ in range(25)
-        ],
+        player_ages=_ages(dice),
     )
 
 
@@ -194,4 +191,11 @@ def _skill_seasons(dice: random.Random) -> list[dict]:
         key = (player_id, dice.choice(SEASONS), name, dice.choice(SCHOOLS))
         totals = {each: dice.choice([0, -3, 5, 30, 31, 60, 155, 300]) for each in SKILL_MEASURES}
         rows[key] = skill_season(*key[:2], player_name=name, school=key[3], **totals)
-    return list(rows.values())
+    # Nearly everyone else has a namesake, and so cannot be given an age.
+    return [*rows.values(), skill_season(999, 2019, player_name="Léa Only III", receptions=31)]
+
+
+def _ages(dice: random.Random) -> list[dict]:
+    ages = [21.5, 22.0, None, math.nan]
+    rows = [{"player_name": dice.choice(NAMES), "age": dice.choice(ages)} for _ in range(25)]
+    return [*rows, {"player_name": " lea only", "age": 20.5}]
