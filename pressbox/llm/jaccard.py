@@ -48,6 +48,8 @@ from pressbox.operators.skew import lookup
 
 # Each pass over the shingles that still list unconnected sets takes so many times more pivots.
 _PIVOT_GROWTH = 256
+# A shingle's list is compared in slices of about so many sets, which different tasks can take.
+_SLICE_SETS = 512
 
 
 def link_similar(
@@ -90,6 +92,45 @@ def drop_near_duplicates(
     return judged.where("leads").dropDuplicates(list(KEY)).select("row.*")
 
 
+def similar_pairs(
+    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, fragment_bits: int = 3
+) -> DataFrame:
+    """The links of ``link_similar`` themselves: ``doc_id``, a later ``other_id`` and ``jaccard``.
+
+    Documents with equal sets are each paired only with the first of them, and that one stands for
+    them in all other pairs. Every link between different sets is listed, so unlike the components,
+    this result grows with the square of a group of near copies.
+    """
+    least = _exact(threshold)
+    with workspace(docs.sparkSession) as save:
+        _, members, sets = _distinct_sets(docs, shingle_words, least, fragment_bits, save)
+        listings = _with_central_pivots(_rarest_shingles(sets, least, save))
+        candidates = save(_candidates(save(listings.withColumn("pivot", F.lit(True))), least))
+        links = _verify(candidates, sets, least, fragment_bits)
+        for end in ("one", "other"):
+            links = links.join(sets.selectExpr(f"node AS {end}", f"leader AS {end}_key"), end)
+        copies = (
+            members.select(_seniority().alias("one_key"), "digest")
+            .distinct()
+            .join(sets.selectExpr("digest", "leader AS other_key", "1D AS jaccard"), "digest")
+            .where("one_key != other_key")
+        )
+        pairs = stack(rows.select("one_key", "other_key", "jaccard") for rows in (links, copies))
+        return keep(
+            pairs.select(
+                F.least("one_key", "other_key")["doc_id"].alias("doc_id"),
+                F.greatest("one_key", "other_key")["doc_id"].alias("other_id"),
+                "jaccard",
+            )
+        )
+
+
+def _exact(threshold: float) -> Fraction:
+    if not 0 < threshold <= 1:
+        raise ValueError("The threshold must be above 0 and at most 1")
+    return Fraction(threshold).limit_denominator(1_000_000)
+
+
 def _seniority() -> Column:
     return F.struct(F.isnull("doc_id").alias("unnamed"), *KEY)
 
@@ -98,25 +139,30 @@ def _components(
     docs: DataFrame, shingle_words: int, threshold: float, fragment_bits: int
 ) -> DataFrame:
     """The set ``size`` of each distinct document, and the key of its component's ``leader``."""
-    if not 0 < threshold <= 1:
-        raise ValueError("The threshold must be above 0 and at most 1")
-    least = Fraction(threshold).limit_denominator(1_000_000)
-    texts = keyed(docs, text=text_bytes())
+    least = _exact(threshold)
     with workspace(docs.sparkSession) as save:
-        screened = _screen(texts, shingle_words, least, fragment_bits, save)
-        hopeful = attach(texts, screened.where("hopeful"), lambda found: {"size": found["size"]})
-        members = save(_shingle(hopeful.where("size > 0"), shingle_words, Fraction(1)))
-        sets = save(
-            members.groupBy("digest", "size")
-            .agg(F.min(_seniority()).alias("leader"), F.first("shingles").alias("shingles"))
-            .withColumn("node", F.monotonically_increasing_id())
-        )
+        alone, members, sets = _distinct_sets(docs, shingle_words, least, fragment_bits, save)
         labelled = _with_component(sets, _connect(sets, least, fragment_bits, save))
         leaders = labelled.groupBy("component").agg(F.min("leader").alias("leader"))
         by_digest = lookup(labelled.select("digest", "component"), leaders, ["component"])
-        linked = members.select(*KEY, "size", "digest").join(by_digest, "digest")
-        alone = screened.where("NOT hopeful").withColumn("leader", _seniority())
-        return keep(stack(rows.select(*KEY, "size", "leader") for rows in (linked, alone)).distinct())
+        judged = (members.join(by_digest, "digest"), alone.withColumn("leader", _seniority()))
+        return keep(stack(rows.select(*KEY, "size", "leader") for rows in judged).distinct())
+
+
+def _distinct_sets(
+    docs: DataFrame, shingle_words: int, least: Fraction, fragment_bits: int, save: Save
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The documents that can have no link, the others, and each of their sets as a ``node``."""
+    texts = keyed(docs, text=text_bytes())
+    screened = _screen(texts, shingle_words, least, fragment_bits, save)
+    hopeful = attach(texts, screened.where("hopeful"), lambda found: {"size": found["size"]})
+    members = save(_shingle(hopeful.where("size > 0"), shingle_words, Fraction(1)))
+    sets = save(
+        members.groupBy("digest", "size")
+        .agg(F.min(_seniority()).alias("leader"), F.first("shingles").alias("shingles"))
+        .withColumn("node", F.monotonically_increasing_id())
+    )
+    return screened.where("NOT hopeful"), members, sets
 
 
 def _screen(
@@ -144,7 +190,7 @@ def _screen(
 
 
 def _shingle(texts: DataFrame, shingle_words: int, leading: Fraction) -> DataFrame:
-    """Each set's ``size`` and ``digest``, and its ``shingles`` in the ``leading`` part of the order."""
+    """Each set's ``size``, ``digest`` and ``shingles`` in the ``leading`` part of the order."""
     cut = partial(_shingle_sets, width=shingle_words, last=int(leading * 2**63) - 1)
     columns = "doc_id long, variant long, size long, digest binary, shingles array<long>"
     return texts.select(*KEY, "text").mapInArrow(cut, columns)
@@ -189,13 +235,13 @@ def _distinct(values: np.ndarray) -> np.ndarray:
 
 def _connect(sets: DataFrame, least: Fraction, fragment_bits: int, save: Save) -> DataFrame:
     """The ``component`` of each ``node`` that has a link."""
-    listings = _rarest_shingles(sets, least, save).withColumn("component", F.col("node"))
-    listings, links = save(_with_central_pivots(listings)), []
+    listings, links = save(_with_central_pivots(_rarest_shingles(sets, least, save))), []
     for passes in count(1):
         candidates = save(_candidates(listings, least))
         links.append(save(_verify(candidates, sets, least, fragment_bits)))
         components = save(connected_components(stack(links), "one", "other"))
-        waiting = _with_component(listings.where("NOT pivot").drop("component"), components)
+        waiting = listings.where("NOT pivot").drop("component", "members", "pivot")
+        waiting = _with_component(waiting, components)
         listings = save(_with_outside_pivots(waiting, _PIVOT_GROWTH**passes))
         if listings.isEmpty():
             return components
@@ -225,7 +271,7 @@ def _rarest_shingles(sets: DataFrame, least: Fraction, save: Save) -> DataFrame:
             F.size("by_rarity").alias("shared"),
             F.posexplode(F.slice("by_rarity.shingle", 1, usable)).alias("rarer", "shingle"),
         )
-        .select("shingle", "node", "size", F.expr("bigint(shared - rarer) AS rest"))
+        .selectExpr("shingle", "node", "size", "bigint(shared - rarer) AS rest")
     )
 
 
@@ -235,8 +281,8 @@ def _with_central_pivots(listings: DataFrame) -> DataFrame:
     lists = listings.groupBy("shingle").agg(
         F.max(centrality)["node"].alias("centre"), F.count("*").alias("members")
     )
-    return lookup(listings, lists.where("members > 1"), ["shingle"], "inner").select(
-        *listings.columns, F.expr("node = centre AS pivot")
+    return lookup(listings, lists.where("members > 1"), ["shingle"], "inner").selectExpr(
+        *listings.columns, "node AS component", "members", "node = centre AS pivot"
     )
 
 
@@ -248,15 +294,14 @@ def _with_outside_pivots(listings: DataFrame, pivots: int) -> DataFrame:
         .groupBy("shingle")
         .agg(
             F.max(F.struct("count", "component"))["component"].alias("largest"),
+            F.sum("count").alias("members"),
             (F.sum("count") - F.max("count")).alias("outsiders"),
         )
     )
     lot = F.pmod(F.xxhash64("node"), F.lit(2**53)) / 2**53
     pivot = (F.col("component") != F.col("largest")) & (lot * F.col("outsiders") < float(pivots))
-    return (
-        lookup(listings, lists.where("outsiders > 0"), ["shingle"], "inner")
-        .withColumn("pivot", pivot)
-        .select(*listings.columns)
+    return lookup(listings, lists.where("outsiders > 0"), ["shingle"], "inner").select(
+        *listings.columns, "members", pivot.alias("pivot")
     )
 
 
@@ -266,14 +311,15 @@ def _links(overlap: Column, sizes: Column, least: Fraction) -> Column:
 
 def _candidates(listings: DataFrame, least: Fraction) -> DataFrame:
     """Pair each pivot with the unconnected sets under its shingle that could overlap enough."""
+    slices = F.ceil(F.col("members") / _SLICE_SETS)
+    pivots = listings.where("pivot").withColumn("part", F.explode(F.sequence(F.lit(0), slices - 1)))
+    members = listings.withColumn("part", F.pmod(F.hash("node"), slices))
+    meet = F.expr("a.shingle = b.shingle AND a.part = b.part AND a.component != b.component")
+    once = F.expr("a.node < b.node OR NOT b.pivot")
     sizes = F.expr("a.size + b.size")
-    promising = F.expr(
-        "a.shingle = b.shingle AND a.component != b.component AND (a.node < b.node OR NOT b.pivot)"
-    ) & _links(F.least("a.rest", "b.rest"), sizes, least)
     return (
-        listings.where("pivot")
-        .alias("a")
-        .join(listings.alias("b"), promising)
+        pivots.alias("a")
+        .join(members.alias("b"), meet & once & _links(F.least("a.rest", "b.rest"), sizes, least))
         .select(
             F.least("a.node", "b.node").alias("one"),
             F.greatest("a.node", "b.node").alias("other"),
@@ -283,7 +329,9 @@ def _candidates(listings: DataFrame, least: Fraction) -> DataFrame:
     )
 
 
-def _verify(candidates: DataFrame, sets: DataFrame, least: Fraction, fragment_bits: int) -> DataFrame:
+def _verify(
+    candidates: DataFrame, sets: DataFrame, least: Fraction, fragment_bits: int
+) -> DataFrame:
     """Count each pair's overlap fragment by fragment, and keep the pairs whose sum is enough."""
     fragments = F.sequence(F.lit(0), F.lit(2**fragment_bits - 1))
 
@@ -305,5 +353,5 @@ def _verify(candidates: DataFrame, sets: DataFrame, least: Fraction, fragment_bi
         .groupBy("one", "other", "sizes")
         .agg(F.sum(F.size(F.array_intersect("of_one", "of_other"))).alias("overlap"))
         .where(_links(F.col("overlap"), F.col("sizes"), least))
-        .select("one", "other")
+        .selectExpr("one", "other", "overlap / (sizes - overlap) AS jaccard")
     )

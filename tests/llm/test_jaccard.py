@@ -9,7 +9,7 @@ from itertools import combinations
 import pytest
 
 from pressbox.llm import jaccard
-from pressbox.llm.jaccard import drop_near_duplicates, link_similar
+from pressbox.llm.jaccard import drop_near_duplicates, link_similar, similar_pairs
 from tests.llm.corpus import (
     assert_keeps_clashing_columns,
     counted,
@@ -22,12 +22,16 @@ from tests.llm.corpus import (
 COLUMNS = ("doc_id", "n_shingles", "component_id")
 
 
-def by_all_pairs(rows: list[tuple], width: int, percent: int) -> Counter:
+def shingle_sets(rows: list[tuple], width: int) -> list[set]:
     texts = [(text or "").encode().lower().split() for _, text in rows]
-    sets = [
+    return [
         {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, 1))} - {()}
         for words in texts
     ]
+
+
+def by_all_pairs(rows: list[tuple], width: int, percent: int) -> Counter:
+    sets = shingle_sets(rows, width)
     labels = list(range(len(rows)))
     for a, b in combinations(range(len(rows)), 2):
         if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
@@ -37,7 +41,7 @@ def by_all_pairs(rows: list[tuple], width: int, percent: int) -> Counter:
         ids = {doc_id for (doc_id, _), other in zip(rows, labels) if other == label}
         return min(ids - {None}, default=None)
 
-    return Counter((row[0], len(own), first_id(label)) for row, own, label in zip(rows, sets, labels))
+    return Counter(zip([doc_id for doc_id, _ in rows], map(len, sets), map(first_id, labels)))
 
 
 def drifting_families(seed: int) -> list[tuple]:
@@ -52,20 +56,36 @@ def drifting_families(seed: int) -> list[tuple]:
     return list(zip(dice.sample(range(1000), len(texts)), map(" ".join, texts)))
 
 
-@pytest.mark.parametrize(("width", "percent", "fragment_bits"), [(4, 85, 3), (5, 80, 5), (1, 50, 0)])
+@pytest.mark.parametrize(
+    ("width", "percent", "fragment_bits"), [(4, 85, 3), (5, 80, 5), (1, 50, 0)]
+)
 def test_families_near_the_threshold(spark, width, percent, fragment_bits):
     rows = drifting_families(percent)
     linked = link_similar(documents(spark, rows), width, percent / 100, fragment_bits)
     assert counted(linked, *COLUMNS) == by_all_pairs(rows, width, percent)
 
 
-def test_few_pivots_at_a_time_lose_no_link(spark, monkeypatch):
+def test_few_pivots_and_small_slices_lose_no_link(spark, monkeypatch):
     monkeypatch.setattr(jaccard, "_PIVOT_GROWTH", 4)
+    monkeypatch.setattr(jaccard, "_SLICE_SETS", 3)
     rows = drifting_families(1)
     linked = link_similar(documents(spark, rows), 4, 0.85)
     assert counted(linked, *COLUMNS) == by_all_pairs(rows, 4, 85)
 
 
+def test_every_link_between_different_sets_can_be_listed(spark):
+    rows, firsts, expected = sorted(drifting_families(2)), {}, Counter()
+    for (doc_id, _), own in zip(rows, map(frozenset, shingle_sets(rows, 5))):
+        if firsts.setdefault(own, doc_id) != doc_id:
+            expected[firsts[own], doc_id, 1] += 1
+    for one, other in combinations(firsts, 2):
+        if 5 * len(one & other) >= 4 * len(one | other):
+            expected[firsts[one], firsts[other], len(one & other) / len(one | other)] += 1
+    expected[rows[0][0], 5000, 1] += 1
+    pairs = similar_pairs(documents(spark, [*rows, rows[1], (5000, rows[0][1]), (5001, None)]))
+    assert counted(pairs, "doc_id", "other_id", "jaccard") == expected
+
+
 def test_the_threshold_itself_short_texts_nulls_and_repeated_rows(spark):
     words, long = prose(1, 23).split(), prose(2, 50_000)
     rows = [(1, " ".join(words)), (2, " ".join(words[:20])), (3, " ".join(words[4:]))]
