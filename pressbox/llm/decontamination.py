@@ -83,7 +83,7 @@ def find_benchmark_leaks(
             return _sized_for_joins(rows, broadcast_rows, save)
 
         seeds = items.select(F.explode_outer(_seeds(seed_length, 1, lexicon)).alias("seed"))
-        known = _windows(items, F.array("length"), lexicon)
+        known = save(_windows(items, F.array("length"), lexicon))
         templates = known.where("specific").groupBy("template", "slots")
         hits = _seeds_in_context(docs, seed_length, lengths, lexicon).join(
             index(seeds.distinct()), "seed"
@@ -211,6 +211,7 @@ def _windows(rows: DataFrame, lengths: Column, lexicon: Lexicon) -> DataFrame:
                 "wording": F.xxhash64(plain),
             }
         )
+        .drop("tokens", "plain")
     )
 
 

@@ -37,9 +37,9 @@ def test_changed_values_are_caught_if_they_are_consistent(spark, setting, broadc
     items = benchmark(spark, (1, ITEM), (9, ITEM), (2, SHORT_ITEM), (3, "true or false"))
     leaks = find_benchmark_leaks(documents(spark, rows), items, broadcast_rows=broadcast_rows)
     found = keyed(leaks, "doc_id")
-    for n, (text, *expected) in enumerate(cases):
+    for n, (_, *expected) in enumerate(cases):
         row = found[n]
-        assert [row["leaked_windows"], row["verbatim_windows"], row["leaked_items"]] == expected, text
+        assert [row["leaked_windows"], row["verbatim_windows"], row["leaked_items"]] == expected
         assert row["contaminated"] == bool(expected[0])
 
 
@@ -70,10 +70,10 @@ def test_seeds_miss_no_window_at_any_place(spark):
     }
 
 
-def test_nulls_repeated_rows_a_long_text_and_clashing_columns(spark):
+def test_nulls_repeated_rows_long_texts_and_clashing_columns(spark):
     rows = [(1, None), (2, ""), (3, f"{prose(1, 200_000)} {ITEM}"), (3, "1," * 50_000)]
     docs = with_clashes(documents(spark, [*rows, (None, ITEM), (None, ITEM)]))
-    items = with_clashes(benchmark(spark, (None, ITEM), (1, None), (2, "")))
+    items = with_clashes(benchmark(spark, (None, ITEM), (1, None), (2, ""), (3, prose(2, 50_000))))
     leaks = find_benchmark_leaks(docs, items)
     assert counted(leaks.where("contaminated"), "doc_id", "leaked_windows") == {
         (3, 4): 1,
