@@ -39,7 +39,7 @@ def chunks(
 
 
 def text_udf(function: Callable[..., pa.Array], returns: str) -> Callable[..., Column]:
-    """Make a UDF that passes chunks of texts, and the same rows of other columns, to ``function``."""
+    """A UDF that passes chunks of texts, and the same rows of other columns, to ``function``."""
 
     def in_chunks(texts, *others):
         sizes = pc.binary_length(texts).to_numpy()

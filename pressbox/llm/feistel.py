@@ -15,7 +15,7 @@ from pressbox.llm.arrays import scramble
 
 
 def permute(numbers: np.ndarray, size: int, key: int, inverse: bool = False) -> np.ndarray:
-    """Where the permutation for ``key`` takes each number, or with ``inverse``, where it is from."""
+    """Where the permutation for ``key`` takes each number, or with ``inverse``, its origin."""
     if np.any((numbers < 0) | (numbers >= size)):
         raise ValueError(f"Only numbers from 0 to {size - 1} can be permuted")
     half_bits = np.uint64(max(1, ((size - 1).bit_length() + 1) // 2))

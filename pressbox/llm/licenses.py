@@ -93,16 +93,14 @@ def _telltales(templates: list[Template], least: Fraction) -> set[str]:
 
 def _has_any(text: Column, bigrams: set[str]) -> Column:
     openers = sorted({bigram.split(" ")[0] for bigram in bigrams})
-    return let(
-        _words(text),
-        lambda words: F.size(
-            F.filter(
-                words,
-                lambda word, at: word.isin(openers) & _bigram(words, word, at).isin(sorted(bigrams)),
-            )
-        )
-        > 0,
-    )
+
+    def among(words: Column) -> Column:
+        def opens_one(word: Column, at: Column) -> Column:
+            return word.isin(openers) & _bigram(words, word, at).isin(sorted(bigrams))
+
+        return F.size(F.filter(words, opens_one)) > 0
+
+    return let(_words(text), among)
 
 
 def _passages(text: Column, templates: list[Template]) -> Column:

@@ -54,7 +54,7 @@ def mix_sources(docs: DataFrame, mix: Mix) -> DataFrame:
     Also adds the document's ``size`` in words, the ``source_size``, the source's ``target`` and the
     words ``taken``. Documents are taken whole, so a source misses its target by at most half of
     the one at the threshold. Null and blank texts have size 0. Repeats of a row each count, and are
-    taken together. The choice depends only on the rows and the recipe. An empty table gives no rows.
+    taken together. Only the rows and the recipe decide. An empty table gives no rows.
     """
     sized = keep(_sized(docs, mix))
     decisions = _decide(sized.distinct(), _plan(sized, mix))
@@ -137,7 +137,8 @@ def _targets(sources: DataFrame, share: float, max_epochs: int) -> DataFrame:
             F.sum(F.when(full, size).otherwise(0)) * max_epochs,
             F.sum(F.when(~full, weight).cast("decimal(28, 12)")),
         ).first()
-        if not open_weight or (raised := (budget - capped) / float(open_weight)) <= words_per_weight:
+        raised = (budget - capped) / float(open_weight) if open_weight else 0
+        if raised <= words_per_weight:
             break
         words_per_weight = raised
     target = F.least(cap, weight * words_per_weight)

@@ -139,9 +139,8 @@ def _header(turn: Column, template: ChatTemplate) -> Column:
 
 def _written(turns: Column, template: ChatTemplate) -> Column:
     closing = F.lit(template.end_of_turn + template.between_turns)
-    return F.array_join(
-        F.transform(turns, lambda turn: F.concat(_header(turn, template), turn["text"], closing)), ""
-    )
+    written = F.transform(turns, lambda one: F.concat(_header(one, template), one["text"], closing))
+    return F.array_join(written, "")
 
 
 def _mask(turns: Column, template: ChatTemplate) -> Column:

@@ -20,6 +20,8 @@ from pressbox.llm.suffix_dedup import remove_repeated_bytes
 from pressbox.llm.tokenizer import load_tokenizer
 from pressbox.session import shared_folder
 
+SHARD_FOLDER_SETTING = "spark.pressbox.shards.dir"
+
 # Sources weigh 5, 2 and 1 in turn, share 150% of all words, and are each taken twice at most.
 PRODUCTION_MIX = Mix(weights=(5, 2, 1), shares=(1.5,), max_epochs=2)
 
@@ -29,9 +31,13 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def new_shard_folder(spark: SparkSession) -> str:
-    """Name a new folder inside the shared one. Unlike scratch tables, it outlasts the application."""
-    return f"{shared_folder(spark)}/training-shards-{uuid.uuid4().hex}"
+def shard_folder(spark: SparkSession) -> str:
+    """The folder that ``SHARD_FOLDER_SETTING`` names, or else a new one inside the shared folder.
+
+    Unlike scratch tables, it outlasts the application.
+    """
+    chosen = spark.conf.get(SHARD_FOLDER_SETTING, None)
+    return chosen or f"{shared_folder(spark)}/training-shards-{uuid.uuid4().hex}"
 
 
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +69,7 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as shuffled sequences of 2,048 token ids, and return their index."""
     docs = read_corpus_table(spark, data_dir)
-    return write_shards(docs, new_shard_folder(spark), load_tokenizer())
+    return write_shards(docs, shard_folder(spark), load_tokenizer())
 
 
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:

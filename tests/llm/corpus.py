@@ -33,7 +33,7 @@ def edited(text: str, *places: int) -> str:
 
 def documents(spark: SparkSession, rows: Iterable[tuple], partitions: int = 3) -> DataFrame:
     """A table from rows of an id and a text, and perhaps a language and a source."""
-    columns = {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string()}
+    columns = {"doc_id": pa.int64(), **dict.fromkeys(["text", "lang", "source"], pa.string())}
     table = pa.Table.from_pylist([dict(zip(columns, row)) for row in rows], pa.schema(columns))
     return spark.createDataFrame(table).repartition(partitions)
 

@@ -45,7 +45,8 @@ def test_backpropagation_agrees_with_finite_differences():
 
     for part, slope in gru.gradients(weights, symbols, labels)._asdict().items():
         step = random.normal(0, 1e-6, slope.shape)
-        assert (slope * step).sum() == pytest.approx((loss(part, step) - loss(part, -step)) / 2, 1e-4)
+        measured = (loss(part, step) - loss(part, -step)) / 2
+        assert (slope * step).sum() == pytest.approx(measured, 1e-4)
 
 
 def test_a_position_is_judged_from_both_sides():
@@ -81,7 +82,8 @@ def test_every_position_is_labelled(spark, model):
     halves = [prose(1, 80, syllables).encode() for syllables in SYLLABLES.values()]
     docs = documents(spark, [(1, b"".join(halves).decode()), (2, None)])
     found = keyed(label_positions(docs, model), "doc_id")
-    labels = [run["lang"] for run in found[1]["lang_spans"] for _ in range(run["start"], run["end"])]
+    runs = found[1]["lang_spans"]
+    labels = [run["lang"] for run in runs for _ in range(run["start"], run["end"])]
     truth = ["up"] * len(halves[0]) + ["down"] * len(halves[1])
     assert np.mean(np.array(labels) == truth) > 0.95
     assert found[2]["lang_spans"] == []

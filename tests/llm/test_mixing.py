@@ -33,7 +33,8 @@ def test_what_a_source_cannot_supply_is_reshared_by_weight(spark):
     found = {source: rest for source, *rest in totals.collect()}
     targets = {"B": 200, "a": 3700, "é": 1850, None: 9250}
     assert {source: row[1] for source, row in found.items()} == pytest.approx(targets)
-    assert all(abs(taken - target) <= 4.5 and most <= 2 for _, target, taken, most in found.values())
+    for _, target, taken, most in found.values():
+        assert abs(taken - target) <= 4.5 and most <= 2
     assert found[None][0] == 5000
 
 

@@ -34,7 +34,7 @@ def by_all_strings(rows: list[tuple], length: int) -> dict:
 
 def outcome(result) -> dict:
     return {
-        row.doc_id: (row.n_bytes, row.n_removed, list(map(tuple, row.removed_spans)), row.kept_bytes)
+        row.doc_id: (row.n_bytes, row.n_removed, [*map(tuple, row.removed_spans)], row.kept_bytes)
         for row in result.collect()
     }
 
