@@ -7,16 +7,25 @@ passes through every stage. The operators say what becomes of nulls, ties and re
 
 from __future__ import annotations
 
+import argparse
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pressbox.llm.decontamination import drop_benchmark_leaks
 from pressbox.llm.jaccard import drop_near_duplicates
 from pressbox.llm.language_id import keep_identified, train_language_model
 from pressbox.llm.mixing import take_mix
-from pressbox.llm.queries import PRODUCTION_MIX, new_shard_folder, read_corpus_table
-from pressbox.llm.scratch import keep
+from pressbox.llm.queries import (
+    PRODUCTION_MIX,
+    SHARD_FOLDER_SETTING,
+    read_corpus_table,
+    shard_folder,
+)
+from pressbox.llm.scratch import keep, workspace
 from pressbox.llm.shards import write_shards
 from pressbox.llm.tokenizer import load_tokenizer
+from pressbox.session import get_session
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,8 +49,8 @@ def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def training_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write shards to a new ``training-shards-*`` in the shared folder, and return their index."""
-    return write_shards(docs, new_shard_folder(spark), load_tokenizer())
+    """Write shards to ``spark.pressbox.shards.dir`` or the shared folder, and return the index."""
+    return write_shards(docs, shard_folder(spark), load_tokenizer())
 
 
 STAGES = [
@@ -56,6 +65,18 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table ``documents``, writing each result and reading it again."""
     docs = read_corpus_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = keep(stage(spark, docs, sf_dir))
-    return docs
+    with ExitStack() as tables:
+        for _, stage in STAGES:
+            # The table that a stage reads is removed as soon as its own is written.
+            with tables.pop_all():
+                docs = tables.enter_context(workspace(spark))(stage(spark, docs, sf_dir))
+        return keep(docs)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("shards", help="new folder to write the shards to")
+    options = parser.parse_args()
+    index = run(get_session({SHARD_FOLDER_SETTING: options.shards}), options.data)
+    print(f"Wrote {index.count()} sequences to {options.shards}")
