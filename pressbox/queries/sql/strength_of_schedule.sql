@@ -4,7 +4,8 @@ WITH ratings AS (
   WHERE isfinite(team_ratings.rating)
   GROUP BY ALL
 ), fixtures AS (
-  SELECT season, unnest([home_team, away_team]) AS school, unnest([away_team, home_team]) AS opponent,
+  SELECT season,
+    unnest([home_team, away_team]) AS school, unnest([away_team, home_team]) AS opponent,
     home_points IS NOT NULL AND away_points IS NOT NULL AS played
   FROM (SELECT DISTINCT * FROM games WHERE home_team <> away_team)
 )

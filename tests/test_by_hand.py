@@ -274,7 +274,7 @@ def school_transfers():
 @case
 def share_trend():
     gains = [(1, 2016, 10), (1, 2018, 20), (1, 2019, 50), (2, 2019, 20), (3, 2019, 20)]
-    rows = [skill_season(*who, receptions=1, rec_yds=gain, team_rec_yds=100) for *who, gain in gains]
+    rows = [skill_season(*who, receptions=1, rec_yds=yds, team_rec_yds=100) for *who, yds in gains]
     rows += [skill_season(4, 2019, receptions=1), skill_season(5, 2019, team_rec_yds=9)]
     return {"skill_seasons": rows}, [
         (2016, 1, 0.1, 1, None, None),
@@ -344,10 +344,11 @@ def person_careers():
 @case
 def opponent_rating():
     games = [game(1, "North", "A"), game(2, "A", "North"), game(3, "B", "North")]
+    catches = [line(game_id=n) for n in range(1, 6)]
     return {
         "games": [*games, *games, game(4, "North", "C")],
         "team_ratings": rated("A", 1, 1, 4, None, inf) + rated("B", -4) + rated("C", nan),
-        "stat_lines": [*(line(game_id=n) for n in range(1, 6)), line(game_id=4, category="rushing")],
+        "stat_lines": [*catches, line(game_id=4, category="rushing")],
     }, [(2019, 1, "receiving", 5, 3, 0.333333), (2019, 1, "rushing", 1, 0, None)]
 
 
@@ -440,9 +441,10 @@ def refresh_diff():
 
 @case
 def refetch_plan():
+    failures = [response(2, "["), response(3, "", week=2)]
     return {
         "schedule_payloads": [response(1, [{"id": week, "week": week} for week in (1, 2, 3)])],
-        "boxscore_payloads": [response(1, nest([line()])), response(2, "["), response(3, "", week=2)],
+        "boxscore_payloads": [response(1, nest([line()])), *failures],
         "stat_lines": [line(), line(school="South")],
         "roster_payloads": [response(1, [{"id": 1}])],
     }, [

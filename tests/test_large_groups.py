@@ -1,4 +1,4 @@
-"""Iterative jobs, and the paths that only skewed data takes, forced here by lowering their limits."""
+"""Iterative jobs, and the paths that only skewed data takes, forced by lowering their limits."""
 
 from __future__ import annotations
 
