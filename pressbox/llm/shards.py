@@ -32,6 +32,7 @@ from pressbox.llm.arrays import binary_array, bounds_of, chunks, flat_bytes, ran
 from pressbox.llm.feistel import permute
 from pressbox.llm.frames import KEY, keyed, text_bytes
 from pressbox.llm.scratch import Save, workspace, write_table
+from pressbox.llm.tokenizer import token_ids
 from pressbox.sources import filesystem
 
 _PIECES = "slot long, offset long, doc_id long, tokens binary"
@@ -187,10 +188,7 @@ def _lay_out(
 
 
 def _encode(texts: pa.Array, tokenizer: tiktoken.Encoding, dtype: str) -> pa.Array:
-    encoded = [
-        tokenizer.encode_to_numpy(text.decode(errors="replace"), disallowed_special=())
-        for text in texts.to_pylist()
-    ]
+    encoded = [token_ids(tokenizer, text.decode(errors="replace")) for text in texts.to_pylist()]
     bounds = bounds_of([len(ids) for ids in encoded])
     ids = np.insert(np.concatenate(encoded), bounds[1:], tokenizer.eot_token).astype(dtype)
     return binary_array(ids, (bounds + np.arange(len(bounds))) * ids.itemsize)

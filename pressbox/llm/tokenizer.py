@@ -6,6 +6,7 @@ import base64
 import os
 from pathlib import Path
 
+import numpy as np
 import tiktoken
 
 DEFAULT_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -28,3 +29,17 @@ def load_tokenizer(path: str | None = None, pattern: str = SPLIT_PATTERN) -> tik
         mergeable_ranks=ranks,
         special_tokens={"<|endoftext|>": max(ranks.values()) + 1},
     )
+
+
+def token_ids(tokenizer: tiktoken.Encoding, text: str) -> np.ndarray:
+    """The ids of a text, in which the spelling of a special token is ordinary text.
+
+    The split pattern gives up on about a million white-space characters in a row. Such a text is
+    encoded in halves, which decode to the same.
+    """
+    try:
+        return tokenizer.encode_to_numpy(text, disallowed_special=())
+    except ValueError:
+        if not (half := len(text) // 2):
+            raise
+        return np.concatenate([token_ids(tokenizer, part) for part in (text[:half], text[half:])])

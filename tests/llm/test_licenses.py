@@ -30,7 +30,7 @@ def test_licences_inside_other_text(spark):
         (f"{before}\nRELEASED under the  MIT licence\n{after}", ["MIT"]),
         (f"© 2020 Ashby Ltd. All rights reserved. {after}", ["LicenseRef-All-Rights-Reserved"]),
         ("Released under the MIT License\n" * 2 + "Released under the ISC License", ["ISC", "MIT"]),
-        ("The driver had no license, and all rights of way were reserved for the bus.", []),
+        ("The cyclist had no license, and all rights of way were reserved for the bus.", []),
     ]
     docs = documents(spark, enumerate(text for text, _ in cases))
     found = keyed(scan_licenses(docs), "doc_id")
