@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from pressbox.functions import kernels
 from pressbox.operators.skew import MAX_GROUP_ROWS, lookup
-from pressbox.session import materialize
+from pressbox.session import loop_state, materialize
 
 
 def connected_components(
@@ -41,8 +41,8 @@ def connected_components(
     )
     # Rebalancing keeps a small graph in one partition, and splits a large one over many.
     links = materialize(links.hint("rebalance", *within).mapInPandas(contract, links.schema))
-    while not _are_stars(links, within):
-        links = materialize(_small_star(_large_star(links, within), within))
+    if not _are_stars(links, within):
+        links = _into_stars(links, within)
 
     members = links.select(*within, F.col("high").alias("node"), F.col("low").alias("component"))
     sizes = members.groupBy(*within, "component").agg((F.count("*") + 1).alias("component_size"))
@@ -53,6 +53,14 @@ def connected_components(
     )
 
 
+def _into_stars(links: DataFrame, within: list[str]) -> DataFrame:
+    with loop_state(links.sparkSession, cut_every=1) as hold:
+        while True:
+            links = hold(_small_star(_large_star(links, within), within))
+            if _are_stars(links, within):
+                return materialize(links)
+
+
 def _with_lowest_neighbor(links: DataFrame, within: list[str], end: str) -> DataFrame:
     lowest = links.groupBy(*within, "high").agg(F.min("low").alias("lowest"))
     return lookup(links, lowest.withColumnRenamed("high", end), [*within, end])

@@ -14,9 +14,11 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from pressbox.operators.skew import MAX_GROUP_ROWS
 from pressbox.session import cached, loop_state, materialize
 
-_VECTORS = ("value", "residual", "direction")
+_COLUMN_PART = ["season", "column", "part"]
+_CARRIED = ("parts", "value", "residual", "direction", "weight")
 
 
 def solve_per_season(terms: DataFrame, tolerance: float) -> DataFrame:
@@ -32,9 +34,8 @@ def solve_per_season(terms: DataFrame, tolerance: float) -> DataFrame:
             *(F.sum(name).cast("double").alias(name) for name in ("weight", "target"))
         )
     )
-    by_column = summed.drop("target").repartition("season", "column")
-    with cached(by_column) as matrix, loop_state(terms.sparkSession) as hold:
-        state = _start(summed)
+    state = materialize(_start(summed))
+    with cached(_by_column(summed, state)) as matrix, loop_state(terms.sparkSession) as hold:
         for steps in count():
             state = hold(_with_pull(state, matrix))
             pending = [each for each in _step_sizes(state).collect() if each.worst > tolerance]
@@ -48,24 +49,36 @@ def solve_per_season(terms: DataFrame, tolerance: float) -> DataFrame:
 
 def _start(matrix: DataFrame) -> DataFrame:
     return matrix.groupBy("season", F.col("row").alias("unknown")).agg(
+        F.ceil(F.count("*") / MAX_GROUP_ROWS).alias("parts"),
         F.lit(0.0).alias("value"),
         F.expr("sum(target) AS residual"),
         F.expr("sum(target) / sum(weight) FILTER (WHERE `row` = `column`) AS direction"),
     )
 
 
+def _by_column(matrix: DataFrame, state: DataFrame) -> DataFrame:
+    """Partition the matrix by column, and a column that is too long for one task by ``part``."""
+    parts = state.selectExpr("season", "unknown AS `column`", "parts")
+    return (
+        matrix.join(parts, ["season", "column"])
+        .selectExpr("season", "`row`", "`column`", "weight", "pmod(hash(`row`), parts) AS part")
+        .repartition(*_COLUMN_PART)
+    )
+
+
 def _with_pull(state: DataFrame, matrix: DataFrame) -> DataFrame:
     """Add ``pull``, the product of the matrix and the search direction, and the own ``weight``.
 
     Each unknown's numbers travel with its diagonal entry, which saves joining them back.
     """
     on_diagonal = "max({0}) FILTER (WHERE `row` = `column`) AS {0}"
+    copies = state.selectExpr("*", "unknown AS `column`", "explode(sequence(0, parts - 1)) AS part")
     return (
-        matrix.join(state.withColumnRenamed("unknown", "column"), ["season", "column"])
+        matrix.join(copies, _COLUMN_PART)
         .groupBy("season", "row")
         .agg(
             F.expr("sum(weight * direction) AS pull"),
-            *(F.expr(on_diagonal.format(name)) for name in (*_VECTORS, "weight")),
+            *(F.expr(on_diagonal.format(name)) for name in _CARRIED),
         )
     )
 
@@ -93,6 +106,7 @@ def _advance(state: DataFrame, pending: Sequence[Row]) -> DataFrame:
     return state.withColumns(sizes).selectExpr(
         "season",
         "`row` AS unknown",
+        "parts",
         "value + step * direction AS value",
         "residual - step * pull AS residual",
         "(residual - step * pull) / weight + carry * direction AS direction",

@@ -9,6 +9,7 @@ from pressbox.catalog import PLAYER_SEASON, measures_of, team_columns
 from pressbox.functions.ratios import RECEIVING_RATIOS, receiving_ratios
 from pressbox.operators.careers import LAST_PARTIAL_CAREER, PRODUCTIVE_RECEPTIONS, SKILL_MEASURES
 from pressbox.operators.skew import blockwise_running_sums, lookup
+from pressbox.session import materialize
 
 # A main target gains at least one in this many of the team's receiving yards.
 MAIN_TARGET_ONE_IN = 5
@@ -123,7 +124,7 @@ def dominators(skill_stats: DataFrame) -> DataFrame:
 
 def share_trends(skill_stats: DataFrame) -> DataFrame:
     """Each receiver's yardage share, its percentile in the season and its change in a year."""
-    shares = (
+    shares = materialize(
         season_records(skill_stats)
         .where("receptions > 0 AND team_rec_yds > 0")
         .select(*PLAYER_SEASON, F.try_divide("rec_yds", "team_rec_yds").alias("ms_rec_yds"))

@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from pressbox.operators import elo, game_logs, ratings
+from pressbox.operators import elo, equations, game_logs, ratings
 from pressbox.operators.components import connected_components
 from pressbox.operators.equations import solve_per_season
 from pressbox.operators.neighbors import nearest_neighbors
@@ -44,7 +44,10 @@ def league(tmp_path_factory):
         (elo.weekly_ratings, "games", criteria.weekly_elo),
     ],
 )
-def test_seasons_of_different_sizes_are_rated_together(spark, league, operator, table, criterion):
+def test_seasons_of_different_sizes_are_rated_together(
+    spark, league, monkeypatch, operator, table, criterion
+):
+    monkeypatch.setattr(equations, "MAX_GROUP_ROWS", 2)
     result = operator(read_table(spark, league, table))
     criterion(result.toPandas(), database(league))
 
