@@ -64,12 +64,20 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 100, max_crowd: int = 6
 
 
 def _seen_before(pieces: pa.RecordBatch, length: int) -> np.ndarray:
-    """Mark the windows of sorted pieces that also start at an earlier place in their bucket."""
+    """Mark the windows of sorted pieces that also start at an earlier place in their bucket.
+
+    Of equal pieces only the earliest is indexed. If that leaves a bucket with a single occurrence
+    of its minimiser, it has no two equal windows, and needs no suffix array.
+    """
     texts = pieces["text"]
     windows = pc.binary_length(texts).to_numpy() - length + 1
     distinct = np.append(True, pc.not_equal(texts[1:], texts[:-1]).to_numpy(zero_copy_only=False))
+    buckets = changes(pieces["minimiser"].to_numpy()).cumsum()
+    occurrences = np.bincount(buckets, pieces["occurrences"].to_numpy() * distinct)
+    indexed = distinct & (occurrences[buckets] > 1)
     marks = ~distinct.repeat(windows)
-    marks[~marks] = _later_neighbors(pieces.filter(distinct), length)
+    if indexed.any():
+        marks[indexed.repeat(windows)] = _later_neighbors(pieces.filter(indexed), length)
     return marks
 
 

@@ -47,7 +47,7 @@ PLACE = (*KEY, "start")
 
 _SPANS = "doc_id long, variant long, start long, end long"
 _RUNS = "string long, minimiser long, offset int, size int, occurrences int"
-_PIECES = f"{_SPANS}, copies long, minimiser long, crowd long, text binary"
+_PIECES = f"{_SPANS}, copies long, minimiser long, crowd long, occurrences int, text binary"
 
 # Minimisers are found for so many windows at a time, which keeps the arrays in a processor's cache.
 _BLOCK = 1 << 15
@@ -73,8 +73,9 @@ class Partitioned(NamedTuple):
     """All three tables give the document's key and the range ``[start, end)`` of a string.
 
     ``pieces`` are the super-k-mers, with their ``text``, their ``minimiser``, the size of its
-    ``crowd`` and the number of ``copies`` that they stand for. ``echoes`` are the strings that were
-    merged into an earlier equal one, and ``originals`` those that they were merged into.
+    ``crowd``, its ``occurrences`` in them, and the number of ``copies`` that they stand for.
+    ``echoes`` are the strings that were merged into an earlier equal one, and ``originals`` those
+    that they were merged into.
     """
 
     pieces: DataFrame
@@ -82,7 +83,9 @@ class Partitioned(NamedTuple):
     originals: DataFrame
 
 
-def partition(docs: DataFrame, units: Units, window: int, max_crowd: int, save: Save) -> Partitioned:
+def partition(
+    docs: DataFrame, units: Units, window: int, max_crowd: int, save: Save
+) -> Partitioned:
     """Cut documents into super-k-mers, with at most about ``max_crowd`` for one minimiser."""
     if window < 1:
         raise ValueError("A window needs a length of 1 at least")
@@ -110,7 +113,7 @@ def partition(docs: DataFrame, units: Units, window: int, max_crowd: int, save:
         if strings.isEmpty():
             break
     else:
-        pieces.append(merged(strings, "minimiser", "crowd").drop("string"))
+        pieces.append(merged(strings, "minimiser", "crowd", "occurrences").drop("string"))
     return Partitioned(stack(pieces), stack(echoes), stack(originals))
 
 
@@ -146,7 +149,7 @@ def ranges_by_document(*tables: DataFrame) -> DataFrame:
 
 
 def in_ranges(listed: pa.Array, bounds: np.ndarray, window: int) -> np.ndarray:
-    """Mark the units of texts that their ``listed`` ranges cover. A text without a window has none."""
+    """Mark the units that the texts' ``listed`` ranges cover, in texts as long as a window."""
     sizes = np.diff(bounds)
     rows = np.arange(len(sizes)).repeat(listed.value_lengths().fill_null(0).to_numpy())
     reach = np.where(sizes >= window, sizes, 0)[rows]
@@ -166,11 +169,8 @@ def _shared_pieces(
             .agg(F.count("*").alias("crowd"), F.sum("occurrences").alias("total"))
             .where("total > 1")
         )
-        wanted = save(
-            runs.join(crowds, "minimiser")
-            .groupBy("string")
-            .agg(F.collect_list(F.struct("minimiser", "crowd", "offset", "size")).alias("runs"))
-        )
+        listed = F.collect_list(F.struct("minimiser", "crowd", "occurrences", "offset", "size"))
+        wanted = save(runs.join(crowds, "minimiser").groupBy("string").agg(listed.alias("runs")))
     return save(strings.join(wanted, "string").mapInArrow(partial(_cut, units=units), _PIECES))
 
 
@@ -184,7 +184,8 @@ def _find_runs(
     """
     for batch in chunks(batches):
         values, bounds = units.split(batch["text"])
-        rows, starts, sizes, minimisers = _minimiser_runs(units.hash(values), bounds, window, length)
+        symbols = units.hash(values)
+        rows, starts, sizes, minimisers = _minimiser_runs(symbols, bounds, window, length)
         offsets = starts - bounds[rows]
         fresh = changes(minimisers) | changes(rows) | changes(offsets // _LONGEST_RUN)
         edges = np.append(np.flatnonzero(fresh), len(fresh))
@@ -239,7 +240,8 @@ def _cut(batches: Iterator[pa.RecordBatch], units: Units) -> Iterator[pa.RecordB
     for batch in chunks(batches, limit=_BUCKET_BYTES):
         values, bounds = units.split(batch["text"])
         rows = np.arange(len(batch)).repeat(batch["runs"].value_lengths().to_numpy())
-        minimisers, crowds, offsets, sizes = map(np.asarray, batch["runs"].flatten().flatten())
+        runs = batch["runs"].flatten()
+        minimisers, crowds, occurrences, offsets, sizes = map(np.asarray, runs.flatten())
         starts = batch["start"].to_numpy()[rows] + offsets
         for some in portions(sizes, _BUCKET_BYTES):
             places = ranges(bounds[rows[some]] + offsets[some], sizes[some])
@@ -251,6 +253,7 @@ def _cut(batches: Iterator[pa.RecordBatch], units: Units) -> Iterator[pa.RecordB
                     "copies": batch["copies"].take(rows[some]),
                     "minimiser": minimisers[some],
                     "crowd": crowds[some],
+                    "occurrences": occurrences[some],
                     "text": units.join(values.take(places), bounds_of(sizes[some])),
                 }
             )
