@@ -72,15 +72,25 @@ def total_by(
     All measures share one aggregation, which is combined on the map side. Totals that may have
     fractions are exact decimals.
     """
-    # Each line's text is compared once, and every measure then tests only a number.
-    slots = {MEASURES[name].statistic: slot for slot, name in enumerate(measures)}
-    totals = [_total(name, slots[MEASURES[name].statistic]) for name in measures]
-    return (
-        with_amounts(lines.where(is_clean()))
-        .withColumn("slot", by_statistic(slots))
-        .groupBy(*keys)
-        .agg(*totals, *extras)
-    )
+    totals = [F.expr(f"coalesce({sql}, 0) AS {name}") for name, sql in sums_of(measures).items()]
+    return with_slots(lines, measures).groupBy(*keys).agg(*totals, *extras)
+
+
+def with_slots(lines: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """The clean lines with their amounts, and a ``slot`` that numbers the measures' statistics.
+
+    Each line's text is thus compared once, and every measure then tests only a number.
+    """
+    return with_amounts(lines.where(is_clean())).withColumn("slot", by_statistic(_slots(measures)))
+
+
+def sums_of(measures: Sequence[str]) -> dict[str, str]:
+    """For each measure, the SQL that sums it over rows of ``with_slots``; null without a line."""
+    slots = _slots(measures)
+    return {
+        name: f"sum({_amount_of(name)}) FILTER (WHERE slot = {slots[MEASURES[name].statistic]})"
+        for name in measures
+    }
 
 
 def yards_by(lines: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
@@ -113,12 +123,14 @@ def typed_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def _total(name: str, slot: int) -> Column:
-    measure = MEASURES[name]
-    amount = "exact_amount" if measure.fractional else "amount"
-    if measure.side == 2:
-        amount = "second_amount"
-    return F.expr(f"coalesce(sum({amount}) FILTER (WHERE slot = {slot}), 0) AS {name}")
+def _slots(measures: Sequence[str]) -> dict[tuple[str, str], int]:
+    return {MEASURES[name].statistic: slot for slot, name in enumerate(measures)}
+
+
+def _amount_of(name: str) -> str:
+    if MEASURES[name].side == 2:
+        return "second_amount"
+    return "exact_amount" if MEASURES[name].fractional else "amount"
 
 
 def _tests_for(measures: Sequence[str]) -> list[str]:

@@ -6,7 +6,7 @@ which the player has a line in the category, so a share of it is fair to someone
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,7 +23,7 @@ from pressbox.catalog import (
 )
 from pressbox.functions.ratios import ieee_ratio
 from pressbox.operators import identity
-from pressbox.operators.lines import fractions_as, shows_appearance, total_by
+from pressbox.operators.lines import fractions_as, shows_appearance, sums_of, total_by, with_slots
 from pressbox.operators.skew import lookup
 from pressbox.operators.teams import with_team_totals
 from pressbox.schemas import PLAYER_SEASONS
@@ -37,6 +37,7 @@ TEAM_CONTEXT: Mapping[str, Sequence[str]] = {
     "receiving": ("attempts", *measures_of("receiving")),
     "defensive": measures_of("defensive"),
 }
+_CATEGORY_OF_TEAM_TOTAL = {name: each for each, names in TEAM_CONTEXT.items() for name in names}
 
 # The weights of the college passing efficiency formula, per attempt.
 EFFICIENCY_WEIGHTS = {"pass_yds": 8.4, "pass_tds": 330, "completions": 100, "pass_ints": -200}
@@ -59,7 +60,7 @@ def season_totals(
     )
     if context:
         outings = with_team_totals(outings, lines, list(context))
-    return outings.groupBy(*keys).agg(*_game_counts(categories), *_sums(own), *_team_sums(context))
+    return _aggregate(outings, keys, *_game_counts(categories), *_sums(own), *_team_sums(context))
 
 
 def player_category(lines: DataFrame, *categories: str) -> DataFrame:
@@ -82,21 +83,22 @@ def player_seasons(
     ``one_identity`` keeps only the main one. Season sums are truncated to whole numbers, so 2.5
     sacks become 2, unless ``keep_fractions`` is set.
     """
-    # The lines are scanned once, into a table several times smaller that serves all the rest.
-    flags = [F.bool_or(shows_appearance(each)).alias(f"in_{each}") for each in GAME_COUNTS]
-    takes_part = F.bool_or(shows_appearance(*CATEGORIES)).alias("takes_part")
-    outings = materialize(
-        total_by(lines, (*PLAYER_GAME, "player_name"), list(MEASURES), *flags, takes_part)
+    per_name = (*identity.IDENTITY, "game_id") if one_identity else identity.IDENTITY
+    named, teams, games = _summaries(lines, per_name)
+    own = _aggregate(named.where("roles > 0"), PLAYER_SEASON, *_sums(MEASURES))
+    context = _aggregate(
+        games.join(teams, list(TEAM_GAME)),
+        PLAYER_SEASON,
+        *_game_counts(CATEGORIES),
+        *_team_sums(_CATEGORY_OF_TEAM_TOTAL),
     )
-    own = outings.where("takes_part").groupBy(*PLAYER_SEASON).agg(*_sums(MEASURES))
-    context = _games_and_team_totals(outings)
-    totals = (
-        own.join(context, list(PLAYER_SEASON), "left")
-        .fillna(0, context.drop(*PLAYER_SEASON).columns)
-        .withColumn("games", F.greatest(*GAME_COUNTS.values()))
-        .transform(fractions_as, "double" if keep_fractions else "bigint")
+    totals = own.join(context, list(PLAYER_SEASON), "left").selectExpr(
+        *PLAYER_SEASON,
+        f"coalesce(greatest({', '.join(GAME_COUNTS.values())}), 0) AS games",
+        *_for_output(MEASURES, "", keep_fractions),
+        *_for_output(_CATEGORY_OF_TEAM_TOTAL, "team_", keep_fractions),
     )
-    names = identity.main_identities(outings) if one_identity else identity.identities(outings)
+    names = identity.main_identities(named) if one_identity else identity.identities(named)
     return lookup(names, totals, PLAYER_SEASON, "inner").select(*PLAYER_SEASONS.names)
 
 
@@ -105,8 +107,7 @@ def games_played(lines: DataFrame) -> DataFrame:
     flags = [F.bool_or(shows_appearance(each)).alias(f"in_{each}") for each in GAME_COUNTS]
     return (
         total_by(lines, PLAYER_GAME, (), *flags)
-        .groupBy(*PLAYER_SEASON)
-        .agg(*_game_counts(CATEGORIES), F.count("*").alias("games_any"))
+        .transform(_aggregate, PLAYER_SEASON, *_game_counts(CATEGORIES), "count(*) AS games_any")
         .withColumn("games", F.greatest(*GAME_COUNTS.values()))
         .select(*PLAYER_SEASON, *GAME_COUNTS.values(), "games", "games_any")
     )
@@ -197,34 +198,65 @@ def passer_ratings(lines: DataFrame) -> DataFrame:
     return own_totals(lines, "passing").where("attempts > 0").withColumns(passing_rates())
 
 
-def _games_and_team_totals(outings: DataFrame) -> DataFrame:
-    """Each player-season's games and team totals. A game under two spellings counts once."""
-    context = {name: category for category, names in TEAM_CONTEXT.items() for name in names}
-    teams = outings.groupBy(*TEAM_GAME).agg(*(F.sum(n).alias(f"team_{n}") for n in context))
-    flags = [f"in_{category}" for category in GAME_COUNTS]
-    games = (
-        outings.where(" OR ".join(flags))
-        .groupBy(*PLAYER_GAME)
-        .agg(*(F.bool_or(flag).alias(flag) for flag in flags))
+def _summaries(lines: DataFrame, per_name: Sequence[str]) -> tuple[DataFrame, ...]:
+    """From one scan: totals ``per_name``, totals per team-game, and each player-game's categories.
+
+    Each line counts at all three grains in the same aggregation. So it is combined where it was
+    read, among the lines of its game and its player, and the many player-games carry no amounts.
+    """
+    grains = (per_name, TEAM_GAME, PLAYER_GAME)
+    keys = {
+        key: ", ".join(str(number) for number, grain in enumerate(grains) if key in grain)
+        for key in (*PLAYER_GAME, "player_name")
+    }
+    # One bit for each category that counts games, and the lowest for taking part in any other.
+    bits = {category: 2 << place for place, category in enumerate(GAME_COUNTS)}
+    cases = " ".join(f"WHEN '{category}' THEN {bit}" for category, bit in bits.items())
+    role = F.when(shows_appearance(*CATEGORIES), F.expr(f"CASE category {cases} ELSE 1 END"))
+    spread = (
+        with_slots(lines, list(MEASURES))
+        .withColumn("role", role.otherwise(0))
+        .selectExpr("*", "explode(if(role > 1, array(0, 1, 2), array(0))) AS grain")
+        .selectExpr(
+            f"* EXCEPT (slot, {', '.join(keys)})",
+            "if(grain < 2, slot, NULL) AS slot",
+            *(f"if(grain IN ({numbers}), {key}, NULL) AS {key}" for key, numbers in keys.items()),
+        )
     )
+    sums = (f"{sql} AS {name}" for name, sql in sums_of(list(MEASURES)).items())
+    summary = materialize(_aggregate(spread, ["grain", *keys], *sums, "bit_or(role) AS roles"))
+    team_totals = (f"{name} AS team_{name}" for name in _CATEGORY_OF_TEAM_TOTAL)
+    flags = (f"roles & {bit} != 0 AS in_{category}" for category, bit in bits.items())
     return (
-        lookup(games, teams, TEAM_GAME)
-        .groupBy(*PLAYER_SEASON)
-        .agg(*_game_counts(CATEGORIES), *_team_sums(context))
+        summary.where("grain = 0"),
+        summary.where("grain = 1").selectExpr(*TEAM_GAME, *team_totals),
+        summary.where("grain = 2").selectExpr(*PLAYER_GAME, *flags),
     )
 
 
-def _sums(measures: Iterable[str]) -> list[Column]:
-    return [F.expr(f"sum({name}) AS {name}") for name in measures]
+def _aggregate(rows: DataFrame, keys: Sequence[str], *totals: str) -> DataFrame:
+    """Group by ``keys``. The many ``totals`` go to Spark as one text, which plans much faster."""
+    together = F.expr(f"struct({', '.join(totals)}) AS totals")
+    return rows.groupBy(*keys).agg(together).selectExpr(*keys, "totals.*")
+
 
+def _sums(measures: Iterable[str]) -> list[str]:
+    return [f"sum({name}) AS {name}" for name in measures]
 
-def _team_sums(context: Mapping[str, str]) -> list[Column]:
+
+def _team_sums(context: Mapping[str, str]) -> list[str]:
     return [
-        F.expr(f"coalesce(sum(team_{name}) FILTER (WHERE in_{category}), 0) AS team_{name}")
+        f"coalesce(sum(team_{name}) FILTER (WHERE in_{category}), 0) AS team_{name}"
         for name, category in context.items()
     ]
 
 
-def _game_counts(categories: Sequence[str]) -> list[Column]:
+def _game_counts(categories: Sequence[str]) -> list[str]:
     counted = [category for category in categories if category in GAME_COUNTS]
-    return [F.count_if(f"in_{category}").alias(GAME_COUNTS[category]) for category in counted]
+    return [f"count_if(in_{category}) AS {GAME_COUNTS[category]}" for category in counted]
+
+
+def _for_output(measures: Iterable[str], prefix: str, keep_fractions: bool) -> Iterator[str]:
+    for name in measures:
+        kind = "DOUBLE" if keep_fractions and MEASURES[name].fractional else "BIGINT"
+        yield f"CAST(coalesce({prefix}{name}, 0) AS {kind}) AS {prefix}{name}"

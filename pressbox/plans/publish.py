@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -64,10 +65,9 @@ def publish_tables(lines: DataFrame, output_dir: str, names: Sequence[str] = ALL
     def export(name: str) -> None:
         output = OUTPUTS[name]
         rows = output.derive(master)
-        if output.order:
-            # A sort reads its input twice, the first time for a sample.
-            rows = (rows if len(names) > 1 else materialize(rows)).orderBy(*output.order)
-        write_csv(rows, f"{output_dir}/{name}")
+        # A sort reads its input twice, the first time for a sample.
+        with cached(rows) if output.order and len(names) == 1 else nullcontext():
+            write_csv(rows.orderBy(*output.order) if output.order else rows, f"{output_dir}/{name}")
 
     run_together(lines.sparkSession, *(partial(export, name) for name in names))
 
