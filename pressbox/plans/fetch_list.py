@@ -14,7 +14,7 @@ from pressbox.sources import boxscores, feeds
 
 def boxscore_requests(schedules: DataFrame, seasons: Sequence[int] = ALL_SEASONS) -> DataFrame:
     """The keys of the weeks that the landed schedules call for."""
-    games = feeds.SCHEDULES.read(feeds.in_scope(schedules, seasons))
+    games = feeds.SCHEDULES.only("game_id", "week").read(feeds.in_scope(schedules, seasons))
     return feeds.scheduled_weeks(games).select(*feeds.WEEK)
 
 

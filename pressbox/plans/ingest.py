@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pressbox.catalog import ALL_SEASONS, GAME
 from pressbox.operators.lines import is_clean
 from pressbox.plans.fetch_list import boxscore_requests, roster_requests
-from pressbox.session import cached, materialize
+from pressbox.session import cached, materialize, run_together
 from pressbox.sources import boxscores, feeds, payloads, undeclared
 from pressbox.sources.season_table import SeasonTable, by_season
 from pressbox.sources.store import Store
@@ -46,12 +46,13 @@ def ingest_lines(
     """
     wanted = _requested_for(feeds.in_scope(landed, seasons), boxscore_requests(schedules, seasons))
     with cached(boxscores.screen(wanted)) as screened:
-        # The shuffle that finds each game's latest fetch also spreads and sorts it for the write.
-        current = boxscores.latest(boxscores.documents(screened)).sortWithinPartitions(*GAME)
-        store.lines.replace(boxscores.flatten(current).where(is_clean()))
-        quarantine("boxscore", screened, store)
-        answered = screened.where("reason IS NULL").select("season").distinct()
-        return sorted(row.season for row in answered.collect())
+        answered, *_ = run_together(
+            store.spark,
+            screened.where("reason IS NULL").select("season").distinct().collect,
+            lambda: store.lines.replace(_latest_lines(screened)),
+            lambda: quarantine("boxscore", screened, store),
+        )
+    return sorted(row.season for row in answered)
 
 
 def ingest_as_delivered(
@@ -73,6 +74,12 @@ def quarantine(feed: str, screened: DataFrame, store: Store) -> None:
     table.append(by_season(payloads.rejected(screened).join(known, "payload_id", "left_anti")))
 
 
+def _latest_lines(screened: DataFrame) -> DataFrame:
+    """The shuffle that finds each game's latest fetch also spreads and sorts it for the write."""
+    current = boxscores.latest(boxscores.documents(screened)).sortWithinPartitions(*GAME)
+    return boxscores.flatten(current).where(is_clean())
+
+
 def _requested_for(landed: DataFrame, requests: DataFrame) -> DataFrame:
     """With the list's true size known, Spark broadcasts it if it can, and no body is shuffled."""
     return landed.join(materialize(requests), requests.columns, "left_semi")
@@ -80,5 +87,8 @@ def _requested_for(landed: DataFrame, requests: DataFrame) -> DataFrame:
 
 def _ingest_flat(feed: feeds.Feed, landed: DataFrame, store: Store, table: SeasonTable) -> None:
     with cached(feed.screen(landed)) as screened:
-        table.replace(by_season(feed.rows(screened)))
-        quarantine(feed.name, screened, store)
+        run_together(
+            store.spark,
+            lambda: table.replace(by_season(feed.rows(screened))),
+            lambda: quarantine(feed.name, screened, store),
+        )

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -71,6 +71,10 @@ class Feed:
         """Go straight from responses to rows, for callers with no use for the rejects."""
         return self.rows(self.screen(landed))
 
+    def only(self, *columns: str) -> Feed:
+        """The same feed with fewer declared columns, whose rows are quicker to plan."""
+        return replace(self, entry_columns=StructType([self.entry_columns[n] for n in columns]))
+
     def latest(self, rows: DataFrame) -> DataFrame:
         """For each value of ``unique``, its last entry in the latest response that lists it."""
         order = [F.desc(name) for name in ("fetched_at", "payload_id", "entry_no")]
