@@ -19,7 +19,7 @@ from pressbox.llm.scratch import workspace
 from pressbox.llm.super_kmers import WORDS, in_ranges, mark_windows, partition, ranges_by_document
 
 
-def remove_repeated_words(docs: DataFrame, window: int = 35, max_crowd: int = 1024) -> DataFrame:
+def remove_repeated_words(docs: DataFrame, window: int = 35, max_crowd: int = 64) -> DataFrame:
     """Remove each word that lies in a run of ``window`` words which also starts anywhere else.
 
     Words are separated by spaces and the characters 9 to 13, and compared unchanged. The other run
