@@ -104,7 +104,7 @@ def similar_pairs(
     least = _exact(threshold)
     with workspace(docs.sparkSession) as save:
         _, members, sets = _distinct_sets(docs, shingle_words, least, fragment_bits, save)
-        listings = _with_central_pivots(_rarest_shingles(sets, least, save))
+        listings = _with_central_pivots(_rarest_shingles(sets, least, save), least)
         candidates = save(_candidates(save(listings.withColumn("pivot", F.lit(True))), least))
         links = _verify(candidates, sets, least, fragment_bits)
         for end in ("one", "other"):
@@ -235,11 +235,12 @@ def _distinct(values: np.ndarray) -> np.ndarray:
 
 def _connect(sets: DataFrame, least: Fraction, fragment_bits: int, save: Save) -> DataFrame:
     """The ``component`` of each ``node`` that has a link."""
-    listings, links = save(_with_central_pivots(_rarest_shingles(sets, least, save))), []
+    listings, links = save(_with_central_pivots(_rarest_shingles(sets, least, save), least)), []
     for passes in count(1):
         candidates = save(_candidates(listings, least))
         links.append(save(_verify(candidates, sets, least, fragment_bits)))
-        components = save(connected_components(stack(links), "one", "other"))
+        if passes == 1 or not links[-1].isEmpty():
+            components = save(connected_components(stack(links), "one", "other"))
         waiting = listings.where("NOT pivot").drop("component", "members", "pivot")
         waiting = _with_component(waiting, components)
         listings = save(_with_outside_pivots(waiting, _PIVOT_GROWTH**passes))
@@ -275,14 +276,21 @@ def _rarest_shingles(sets: DataFrame, least: Fraction, save: Save) -> DataFrame:
     )
 
 
-def _with_central_pivots(listings: DataFrame) -> DataFrame:
-    """Under each shingle, choose the set with the smallest part of rarer ones as the ``pivot``."""
+def _with_central_pivots(listings: DataFrame, least: Fraction) -> DataFrame:
+    """Under each shingle, choose the set with the smallest part of rarer ones as the ``pivot``.
+
+    A set whose ``rest`` is too little even for the smallest set there is taken off the list.
+    """
     centrality = F.struct(F.col("rest") / F.col("size"), "node")
     lists = listings.groupBy("shingle").agg(
-        F.max(centrality)["node"].alias("centre"), F.count("*").alias("members")
+        F.max(centrality)["node"].alias("centre"),
+        F.count("*").alias("members"),
+        F.min("size").alias("smallest"),
     )
-    return lookup(listings, lists.where("members > 1"), ["shingle"], "inner").selectExpr(
-        *listings.columns, "node AS component", "members", "node = centre AS pivot"
+    return (
+        lookup(listings, lists.where("members > 1"), ["shingle"], "inner")
+        .where(_links(F.col("rest"), F.col("size") + F.col("smallest"), least))
+        .selectExpr(*listings.columns, "node AS component", "members", "node = centre AS pivot")
     )
 
 
