@@ -82,14 +82,16 @@ def drop_near_duplicates(
     any one stays.
     """
     components = _components(docs, shingle_words, threshold, fragment_bits)
-    leaders = components.where(F.col("leader") == _seniority()).select(*KEY)
-    judged = attach(
-        keyed(docs, row=F.struct("*")),
-        leaders,
-        lambda found: {"leads": found.isNotNull()},
-        on={name: F.col(name) for name in KEY},
+    leaders = components.where(F.col("leader") == _seniority()).selectExpr(*KEY, "true AS leads")
+    # One shuffle both finds a row's verdict and merges its repeats.
+    return (
+        keyed(docs, row=F.struct("*"))
+        .unionByName(leaders, allowMissingColumns=True)
+        .groupBy(*KEY)
+        .agg(F.first("row", ignorenulls=True).alias("row"), F.bool_or("leads").alias("leads"))
+        .where("leads")
+        .select("row.*")
     )
-    return judged.where("leads").dropDuplicates(list(KEY)).select("row.*")
 
 
 def similar_pairs(
