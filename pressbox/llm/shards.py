@@ -28,11 +28,11 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pressbox.llm.arrays import binary_array, bounds_of, chunks, flat_bytes, ranges
+from pressbox.llm.arrays import binary_array, chunks, flat_bytes, ranges
 from pressbox.llm.feistel import permute
 from pressbox.llm.frames import KEY, keyed, text_bytes
 from pressbox.llm.scratch import Save, workspace, write_table
-from pressbox.llm.tokenizer import token_ids
+from pressbox.llm.tokenizer import flat_token_ids
 from pressbox.sources import filesystem
 
 _PIECES = "slot long, offset long, doc_id long, tokens binary"
@@ -188,9 +188,8 @@ def _lay_out(
 
 
 def _encode(texts: pa.Array, tokenizer: tiktoken.Encoding, dtype: str) -> pa.Array:
-    encoded = [token_ids(tokenizer, text.decode(errors="replace")) for text in texts.to_pylist()]
-    bounds = bounds_of([len(ids) for ids in encoded])
-    ids = np.insert(np.concatenate(encoded), bounds[1:], tokenizer.eot_token).astype(dtype)
+    ids, bounds = flat_token_ids(tokenizer, texts)
+    ids = np.insert(ids.astype(dtype), bounds[1:], tokenizer.eot_token)
     return binary_array(ids, (bounds + np.arange(len(bounds))) * ids.itemsize)
 
 

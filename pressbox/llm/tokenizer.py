@@ -7,13 +7,19 @@ import os
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import tiktoken
 
+from pressbox.llm.arrays import binary_array, bounds_of, flat_bytes
+
 DEFAULT_FILE = "byte_bpe_multi_50k.tiktoken"
 
 # How the published byte-level vocabularies split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# For each byte, whether no white-space character begins with it in UTF-8.
+_NEVER_SPACE = ~np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+
 
 def load_tokenizer(path: str | None = None, pattern: str = SPLIT_PATTERN) -> tiktoken.Encoding:
     """Read a ``.tiktoken`` file, by default ``DEFAULT_FILE`` in the folder ``$TOKENIZER_DIR``.
@@ -43,3 +49,42 @@ def token_ids(tokenizer: tiktoken.Encoding, text: str) -> np.ndarray:
         if not (half := len(text) // 2):
             raise
         return np.concatenate([token_ids(tokenizer, part) for part in (text[:half], text[half:])])
+
+
+def flat_token_ids(tokenizer: tiktoken.Encoding, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The ``token_ids`` of texts that are given as bytes, end to end, and their bounds.
+
+    No token reaches across the start of a word, so each distinct word is encoded only once. Under
+    a split pattern other than ``SPLIT_PATTERN`` that is not certain, and texts are encoded whole.
+    Bytes that are not UTF-8 count as the replacement character.
+    """
+    decoded = [text.decode(errors="replace") for text in texts.to_pylist()]
+    data, bounds = flat_bytes(pa.array(decoded, pa.large_string()))
+    cuts = _word_starts(tokenizer, data, bounds)
+    cuts[bounds] = True
+    edges = np.flatnonzero(cuts)
+    words = binary_array(data, edges).dictionary_encode()
+    encoded, offsets = flat_bytes(_encode_words(tokenizer, words.dictionary).take(words.indices))
+    ids = encoded.view(np.uint32)
+    return ids, offsets[edges.searchsorted(bounds)] // ids.itemsize
+
+
+def _word_starts(tokenizer: tiktoken.Encoding, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Mark the spaces at which the pattern splits whatever comes before: those that lead a word."""
+    marks = np.zeros(len(data) + 1, bool)
+    if tokenizer._pat_str == SPLIT_PATTERN:
+        spaces = np.flatnonzero(data[:-1] == ord(" "))
+        marks[spaces] = _NEVER_SPACE[data[spaces + 1]]
+        marks[bounds - 1] = False
+    return marks
+
+
+def _encode_words(tokenizer: tiktoken.Encoding, words: pa.Array) -> pa.Array:
+    """The bytes of each word's ids. Words that the pattern will split again share one call."""
+    data, bounds = flat_bytes(words)
+    apart = bounds[~_word_starts(tokenizer, data, bounds)[bounds]]
+    runs = (run.tobytes().decode() for run in np.split(data, apart))
+    ids = np.concatenate([token_ids(tokenizer, run) for run in runs])
+    lengths, used = np.zeros(tokenizer.n_vocab, np.int64), np.flatnonzero(np.bincount(ids))
+    lengths[used] = list(map(len, tokenizer.decode_tokens_bytes(used.tolist())))
+    return binary_array(ids, bounds_of(lengths[ids]).searchsorted(bounds) * ids.itemsize)
