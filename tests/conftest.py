@@ -26,6 +26,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             # Half an hour off the UTC grid, so that anything that leans on the zone shows.
             "spark.sql.session.timeZone": "Asia/Kolkata",
             "spark.ui.showConsoleProgress": "false",
+            # Some tests take away the shuffle files of one stage again and again.
+            "spark.stage.maxConsecutiveAttempts": "100",
         }
     )
     if session.sparkContext.getCheckpointDir() is None:
