@@ -30,11 +30,12 @@ from pyspark.sql import functions as F
 
 from pressbox.llm.arrays import binary_array, chunks, flat_bytes, ranges
 from pressbox.llm.feistel import permute
-from pressbox.llm.frames import KEY, keyed, text_bytes
+from pressbox.llm.frames import KEY, document_key, keyed, text_bytes
 from pressbox.llm.scratch import Save, workspace, write_table
 from pressbox.llm.tokenizer import flat_token_ids
 from pressbox.sources import filesystem
 
+_ENCODED = "doc_id long, variant long, tokens binary"
 _PIECES = "slot long, offset long, doc_id long, tokens binary"
 _INDEX = (
     "slot long, sequence_id long, shard long, byte_offset long, n_tokens long, "
@@ -163,15 +164,19 @@ def _lay_out(
             tokens = _encode(batch["text"], vocabulary.value, dtype)
             yield batch.select(KEY).append_column("tokens", tokens)
 
-    blocks = min(_MAX_BLOCKS, docs.count() // _DOCUMENTS_PER_BLOCK + 1)
+    rows, ids = docs.agg(F.count("*"), F.count_distinct(document_key()["doc_id"])).first()
+    encoded = keyed(docs, text=text_bytes()).mapInArrow(tokenize, _ENCODED)
+    # Where every row has an id of its own, none is a repeat, and counting them needs no shuffle.
+    counted = (
+        encoded.withColumn("count", F.lit(1).cast("long"))
+        if rows == ids
+        else encoded.groupBy(*KEY, "tokens").count()
+    )
+    blocks = min(_MAX_BLOCKS, rows // _DOCUMENTS_PER_BLOCK + 1)
     size = (F.length("tokens") / np.dtype(dtype).itemsize).cast("long")
     in_block = Window.partitionBy("block").orderBy("lot", *KEY, "copy")
     laid = save(
-        keyed(docs, text=text_bytes())
-        .mapInArrow(tokenize, "doc_id long, variant long, tokens binary")
-        .groupBy(*KEY, "tokens")
-        .count()
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), "count")))
+        counted.withColumn("copy", F.explode(F.sequence(F.lit(1), "count")))
         .withColumn("lot", F.shiftrightunsigned(F.xxhash64(F.lit(key), *KEY, "copy"), 2))
         .withColumns({"block": F.expr(f"lot DIV {2**62 // blocks + 1}"), "size": size})
         .withColumn("within", F.sum("size").over(in_block) - F.col("size"))

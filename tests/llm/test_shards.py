@@ -92,6 +92,17 @@ def test_the_files_do_not_depend_on_partitions_or_waves(spark, folder, index, to
     assert contents(tmp_path) == contents(folder)
 
 
+def test_a_repeated_row_leaves_the_order_of_the_others(spark, tokenizer, tmp_path):
+    def order(rows: list[tuple]) -> list[int]:
+        own_folder = f"{tmp_path}/{len(rows)}"
+        (only,) = write_shards(documents(spark, rows), own_folder, tokenizer).collect()
+        assert sorted(only.doc_ids) == sorted(doc_id for doc_id, _ in rows)
+        return [doc_id for doc_id in only.doc_ids if doc_id]
+
+    rows = [(n, prose(n, 3)) for n in range(30)]
+    assert order(rows) == order([*rows, rows[0]])
+
+
 def test_a_used_folder_is_left_alone(spark, folder, index, tokenizer):
     with pytest.raises(FileExistsError):
         write_shards(documents(spark, ROWS), str(folder), tokenizer)
