@@ -113,4 +113,5 @@ def control_totals(spark: SparkSession, output_dir: str) -> DataFrame:
 
 def profile_receivers(spark: SparkSession, skill_stats_csv: str) -> DataFrame:
     """The career analysis, from a CSV export in the layout of ``skill_stats``."""
-    return careers.receiver_profiles(read_csv(spark, skill_stats_csv, schemas.SKILL_STATS))
+    seasons = read_csv(spark, skill_stats_csv, schemas.SKILL_STATS, split_large=True)
+    return careers.receiver_profiles(seasons)

@@ -8,7 +8,7 @@ from functools import reduce
 from itertools import islice
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -26,9 +26,11 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-_READ_OPTIONS = {**_DIALECT, "multiLine": "true", "mode": "FAILFAST"}
 _FILE = "_metadata.file_path"
-# A file whose values may hold line breaks is read by one task, so no file may grow large.
+# A line that is a whole row: each of its cells is either bare, or quoted from start to end.
+_CELL = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+_WHOLE_ROW = rf"\A{_CELL}(?:,{_CELL})*+\z"
+# A file whose values hold line breaks is read by one task, so no file may grow large.
 _ROWS_PER_FILE = 2_000_000
 # With a null marker that no text holds, a bare empty field reads as null and "" as empty text.
 _UNUSED_NULL_MARKER = "\uffff\ufffe"
@@ -49,11 +51,20 @@ def write_csv(rows: DataFrame, path: str, *folders: str) -> None:
 
 
 def read_csv(
-    spark: SparkSession, path: str | list[str], columns: StructType, *, empty_as_null: bool = False
+    spark: SparkSession,
+    path: str | list[str],
+    columns: StructType,
+    *,
+    empty_as_null: bool = False,
+    split_large: bool = False,
 ) -> DataFrame:
-    """Read files that have the given columns. A wrong header or a broken row is an error."""
-    reader = spark.read.schema(columns).options(
-        **_READ_OPTIONS, enforceSchema=False, nullValue="" if empty_as_null else _UNUSED_NULL_MARKER
+    """Read files that have the given columns. A wrong header or a broken row is an error.
+
+    Each file goes to one task, which suits those of ``write_csv``. With ``split_large``, large
+    files are shared among tasks, unless a value holds a line break.
+    """
+    reader = _reader(spark, columns, split_large and _worth_splitting(spark, path)).options(
+        enforceSchema=False, nullValue="" if empty_as_null else _UNUSED_NULL_MARKER
     )
     return reader.csv(path).select(*columns.names)
 
@@ -69,7 +80,7 @@ def read_csv_by_header(
 
     Files with the same header share one scan. ``aliases`` maps other labels to declared names.
     A declared column that a file lacks is null, unless it is ``required``; so is empty text.
-    Columns that are not declared are left out.
+    Columns that are not declared are left out. Large files are split as in ``read_csv``.
     """
     layouts = []
     for header, rows in scans_by_header(spark, [root]).items():
@@ -106,12 +117,28 @@ def scans_by_header(spark: SparkSession, roots: list[str]) -> dict[tuple[str, ..
     for line, own in paths.items():
         header = tuple(next(csv.reader([line]), ()))
         cells = schema(**{f"_c{place}": TEXT for place in range(len(header))})
-        reader = spark.read.schema(cells).options(**_READ_OPTIONS)
+        reader = _reader(spark, cells, _worth_splitting(spark, own))
         rows = reader.csv(own, recursiveFileLookup=True).withColumn("file", F.col(_FILE))
         scans[header] = scans[header].union(rows) if header in scans else rows
     return scans
 
 
+def _worth_splitting(spark: SparkSession, paths: str | list[str]) -> bool:
+    """Whether some file is too large for one task, and every line of all files is a whole row.
+
+    Finding out the latter takes a parallel pass over the text, which small files are spared.
+    """
+    lines = spark.read.text(paths, recursiveFileLookup=True)
+    split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    large = lines.where(F.col("_metadata.file_size") > split_bytes)
+    unfinished = lines.where(F.col("value").contains('"') & ~F.col("value").rlike(_WHOLE_ROW))
+    return not large.isEmpty() and unfinished.isEmpty()
+
+
+def _reader(spark: SparkSession, columns: StructType, by_line: bool) -> DataFrameReader:
+    return spark.read.schema(columns).options(**_DIALECT, mode="FAILFAST", multiLine=not by_line)
+
+
 def _first_lines(spark: SparkSession, roots: list[str]) -> DataFrame:
     """Each file's first line. A task gets one whole file, and stops after the first few lines."""
 

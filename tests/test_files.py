@@ -35,6 +35,26 @@ def test_every_short_text_survives_csv(spark, tmp_path):
     assert set(map(tuple, read_csv(spark, str(tmp_path), columns).collect())) == set(rows)
 
 
+@pytest.mark.parametrize("line_breaks", [False, True])
+def test_a_large_file_is_split_unless_values_span_lines(spark, tmp_path, setting, line_breaks):
+    characters = set(TRICKY_CHARACTERS) - set("" if line_breaks else "\r\n")
+    texts = ["".join(each) for n in range(4) for each in product(sorted(characters), repeat=n)]
+    columns = schema(first=TEXT, place=INT, last=TEXT)
+    rows = [(text, place, text) for place, text in enumerate([*texts, None, '",' * 20_000])]
+    write_csv(spark.createDataFrame(rows, columns).coalesce(1), str(tmp_path))
+    setting("spark.sql.files.maxPartitionBytes", "8k")
+    read = read_csv(spark, str(tmp_path), columns, split_large=True)
+    assert list(map(tuple, read.orderBy("place").collect())) == rows
+    assert (read.select(F.spark_partition_id()).distinct().count() == 1) == line_breaks
+
+
+def test_a_stray_quote_does_not_hide_a_line_break(spark, tmp_path, setting):
+    setting("spark.sql.files.maxPartitionBytes", "16")
+    (tmp_path / "a.csv").write_text('height,note\n6\'2","tall\nand fast"\n')
+    rows = read_csv(spark, str(tmp_path), schema(height=TEXT, note=TEXT), split_large=True)
+    assert rows.collect() == [("6'2\"", "tall\nand fast")]
+
+
 def test_empty_text_can_be_read_as_null(spark, tmp_path):
     write_csv(frame(spark, "stat_lines", [line(player_name="")]), str(tmp_path), "season")
     read = read_csv(spark, str(tmp_path), STAT_LINES, empty_as_null=True)
@@ -66,6 +86,7 @@ def test_headers_are_found_in_files_of_many_batches_and_splits(spark, tmp_path,
     (tmp_path / "b.csv").write_text("jersey,player_id\n" + "2,1\n" * 50_000)
     rows = read_csv_by_header(spark, str(tmp_path), ROSTERS)
     assert rows.groupBy("player_id", "jersey").count().collect() == [(1, 2, 100_000)]
+    assert rows.select(F.spark_partition_id()).distinct().count() > 2
 
 
 def test_replacing_a_season_leaves_the_files_of_the_others(spark, store, tmp_path):
