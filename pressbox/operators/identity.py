@@ -11,11 +11,6 @@ from pressbox.operators.lines import is_clean, total_by
 IDENTITY = (*PLAYER_SEASON, "player_name", "school")
 
 
-def identities(appearances: DataFrame) -> DataFrame:
-    """Every name and school under which a player appears in a season."""
-    return appearances.select(*IDENTITY).distinct()
-
-
 def primary_identities(lines: DataFrame) -> DataFrame:
     """The ``main_identities`` among the clean lines of any category."""
     return main_identities(lines.where(is_clean()))

@@ -6,7 +6,7 @@ which the player has a line in the category, so a share of it is fair to someone
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Container, Iterable, Iterator, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -37,7 +37,8 @@ TEAM_CONTEXT: Mapping[str, Sequence[str]] = {
     "receiving": ("attempts", *measures_of("receiving")),
     "defensive": measures_of("defensive"),
 }
-_CATEGORY_OF_TEAM_TOTAL = {name: each for each, names in TEAM_CONTEXT.items() for name in names}
+# Each team measure, with the category whose games it is totalled over.
+_TEAM_TOTALS = {name: each for each, names in TEAM_CONTEXT.items() for name in names}
 
 # The weights of the college passing efficiency formula, per attempt.
 EFFICIENCY_WEIGHTS = {"pass_yds": 8.4, "pass_tds": 330, "completions": 100, "pass_ints": -200}
@@ -75,31 +76,39 @@ def own_totals(lines: DataFrame, *categories: str) -> DataFrame:
 
 
 def player_seasons(
-    lines: DataFrame, *, one_identity: bool = False, keep_fractions: bool = False
+    lines: DataFrame,
+    *,
+    one_identity: bool = False,
+    keep_fractions: bool = False,
+    columns: Container[str] = frozenset(PLAYER_SEASONS.names),
 ) -> DataFrame:
     """The master table: all totals per player and season, under each name and school used.
 
     A player who is listed under two names or schools gets the full totals in both rows, unless
     ``one_identity`` keeps only the main one. Season sums are truncated to whole numbers, so 2.5
-    sacks become 2, unless ``keep_fractions`` is set.
+    sacks become 2, unless ``keep_fractions`` is set. Only the given ``columns`` are totalled; a
+    later ``select`` would come too late for that, as the scan's sums are written out at once.
     """
+    measures = [name for name in MEASURES if name in columns]
+    of_team = {name: each for name, each in _TEAM_TOTALS.items() if f"team_{name}" in columns}
     per_name = (*identity.IDENTITY, "game_id") if one_identity else identity.IDENTITY
-    named, teams, games = _summaries(lines, per_name)
-    own = _aggregate(named.where("roles > 0"), PLAYER_SEASON, *_sums(MEASURES))
+    named, teams, games = _summaries(lines, per_name, measures, list(of_team))
+    own = _aggregate(named.where("roles > 0"), PLAYER_SEASON, *_sums(measures))
     context = _aggregate(
         games.join(teams, list(TEAM_GAME)),
         PLAYER_SEASON,
         *_game_counts(CATEGORIES),
-        *_team_sums(_CATEGORY_OF_TEAM_TOTAL),
+        *_team_sums(of_team),
     )
     totals = own.join(context, list(PLAYER_SEASON), "left").selectExpr(
         *PLAYER_SEASON,
         f"coalesce(greatest({', '.join(GAME_COUNTS.values())}), 0) AS games",
-        *_for_output(MEASURES, "", keep_fractions),
-        *_for_output(_CATEGORY_OF_TEAM_TOTAL, "team_", keep_fractions),
+        *_for_output(measures, "", keep_fractions),
+        *_for_output(of_team, "team_", keep_fractions),
     )
-    names = identity.main_identities(named) if one_identity else identity.identities(named)
-    return lookup(names, totals, PLAYER_SEASON, "inner").select(*PLAYER_SEASONS.names)
+    names = identity.main_identities(named) if one_identity else named.select(*identity.IDENTITY)
+    wanted = [name for name in PLAYER_SEASONS.names if name in columns]
+    return lookup(names, totals, PLAYER_SEASON, "inner").select(*wanted)
 
 
 def games_played(lines: DataFrame) -> DataFrame:
@@ -198,12 +207,15 @@ def passer_ratings(lines: DataFrame) -> DataFrame:
     return own_totals(lines, "passing").where("attempts > 0").withColumns(passing_rates())
 
 
-def _summaries(lines: DataFrame, per_name: Sequence[str]) -> tuple[DataFrame, ...]:
+def _summaries(
+    lines: DataFrame, per_name: Sequence[str], own: Sequence[str], of_team: Sequence[str]
+) -> tuple[DataFrame, ...]:
     """From one scan: totals ``per_name``, totals per team-game, and each player-game's categories.
 
     Each line counts at all three grains in the same aggregation. So it is combined where it was
     read, among the lines of its game and its player, and the many player-games carry no amounts.
     """
+    measures = list(dict.fromkeys([*own, *of_team]))
     grains = (per_name, TEAM_GAME, PLAYER_GAME)
     keys = {
         key: ", ".join(str(number) for number, grain in enumerate(grains) if key in grain)
@@ -214,7 +226,7 @@ def _summaries(lines: DataFrame, per_name: Sequence[str]) -> tuple[DataFrame, ..
     cases = " ".join(f"WHEN '{category}' THEN {bit}" for category, bit in bits.items())
     role = F.when(shows_appearance(*CATEGORIES), F.expr(f"CASE category {cases} ELSE 1 END"))
     spread = (
-        with_slots(lines, list(MEASURES))
+        with_slots(lines, measures)
         .withColumn("role", role.otherwise(0))
         .selectExpr("*", "explode(if(role > 1, array(0, 1, 2), array(0))) AS grain")
         .selectExpr(
@@ -223,9 +235,9 @@ def _summaries(lines: DataFrame, per_name: Sequence[str]) -> tuple[DataFrame, ..
             *(f"if(grain IN ({numbers}), {key}, NULL) AS {key}" for key, numbers in keys.items()),
         )
     )
-    sums = (f"{sql} AS {name}" for name, sql in sums_of(list(MEASURES)).items())
+    sums = (f"{sql} AS {name}" for name, sql in sums_of(measures).items())
     summary = materialize(_aggregate(spread, ["grain", *keys], *sums, "bit_or(role) AS roles"))
-    team_totals = (f"{name} AS team_{name}" for name in _CATEGORY_OF_TEAM_TOTAL)
+    team_totals = (f"{name} AS team_{name}" for name in of_team)
     flags = (f"roles & {bit} != 0 AS in_{category}" for category, bit in bits.items())
     return (
         summary.where("grain = 0"),

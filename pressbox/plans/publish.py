@@ -58,7 +58,8 @@ def report_values(lines: DataFrame, output_dir: str, *, strict: bool = False) ->
 
 def publish_tables(lines: DataFrame, output_dir: str, names: Sequence[str] = ALL_OUTPUTS) -> None:
     """Build the master table once and overwrite the named outputs, each in a folder of its name."""
-    master = players.player_seasons(lines)
+    needed = {column for name in names for column in OUTPUTS[name].schema.names}
+    master = players.player_seasons(lines, columns=needed)
     if len(names) > 1:
         master = materialize(master)
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pressbox.operators import ages, careers, marts, players, trajectories, unit_careers
 from pressbox.plans.publish import profile_receivers
+from pressbox.schemas import SKILL_STATS
 from pressbox.session import scratch_folder
 from pressbox.sources.csv_files import write_csv
 from pressbox.sources.tables import read_table
@@ -35,7 +36,8 @@ def receiver_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def receiver_profile_from_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """From stored stat lines all the way to the receivers' peak and career profiles."""
-    master = players.player_seasons(read_table(spark, data_dir, "stat_lines"))
+    lines = read_table(spark, data_dir, "stat_lines")
+    master = players.player_seasons(lines, columns=SKILL_STATS.names)
     return careers.receiver_profiles(marts.skill_stats(master))
 
 

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pressbox import session
+from pressbox.catalog import MEASURES
 from pressbox.operators import players, teams
 from pressbox.queries.index import all_queries
 from pressbox.sources import filesystem
@@ -59,6 +60,15 @@ def test_the_master_table_scans_the_lines_once(spark, sample_data, plan_of, sett
     assert "".join([*plans, plan_of(master, "formatted")]).count("stat_lines.parquet") == 1
 
 
+@pytest.mark.parametrize("totals", [[], ["rec_yds"], ["team_attempts"], ["def_sacks", "games"]])
+def test_the_master_table_sums_only_the_columns_asked_for(spark, awkward_data, totals):
+    lines, columns = read_table(spark, awkward_data, "stat_lines"), ["player_id", "season", *totals]
+    narrow, whole = players.player_seasons(lines, columns=columns), players.player_seasons(lines)
+    assert sorted(narrow.select(columns).collect()) == sorted(whole.select(columns).collect())
+    summed = MEASURES.keys() & spark.read.parquet(*narrow.inputFiles()).columns
+    assert summed == MEASURES.keys() & {name.removeprefix("team_") for name in totals}
+
+
 def test_the_ingest_shuffles_documents_once(spark, sample_data, plan_of, setting, monkeypatch):
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     plans = []
