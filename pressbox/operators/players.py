@@ -236,7 +236,8 @@ def _summaries(
         )
     )
     sums = (f"{sql} AS {name}" for name, sql in sums_of(measures).items())
-    summary = materialize(_aggregate(spread, ["grain", *keys], *sums, "bit_or(role) AS roles"))
+    summary = _aggregate(spread, ["grain", *keys], *sums, "bit_or(role) AS roles")
+    summary = materialize(summary, "grain")
     team_totals = (f"{name} AS team_{name}" for name in of_team)
     flags = (f"roles & {bit} != 0 AS in_{category}" for category, bit in bits.items())
     return (

@@ -116,13 +116,14 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return filesystem.new_temporary_folder(spark, shared_folder(spark), f"pressbox-{label}")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, *partitions: str) -> DataFrame:
     """Compute ``rows`` now, into a scratch table, and return a scan of that table.
 
     The result has no lineage and outlives any executor. Its true size is also known to the
-    planner, which will broadcast it only if it is small.
+    planner, which will broadcast it only if it is small. The columns named as ``partitions`` move
+    to the end, and a filter on them reads only the files that it needs.
     """
-    return _write_and_scan(scratch_folder(rows.sparkSession, "table"), rows)
+    return _write_and_scan(scratch_folder(rows.sparkSession, "table"), rows, *partitions)
 
 
 @contextmanager
@@ -178,10 +179,10 @@ def _defaults(spark: SparkSession) -> dict[str, str]:
     return {**DEFAULT_SETTINGS, "spark.sql.shuffle.partitions": str(cores)}
 
 
-def _write_and_scan(folder: str, rows: DataFrame) -> DataFrame:
+def _write_and_scan(folder: str, rows: DataFrame, *partitions: str) -> DataFrame:
     path = f"{folder}/{uuid.uuid4().hex}"
     with job_settings(rows.sparkSession):
-        rows.write.parquet(path)
+        rows.write.partitionBy(*partitions).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

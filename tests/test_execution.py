@@ -51,13 +51,15 @@ def test_the_master_table_scans_the_lines_once(spark, sample_data, plan_of, sett
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     plans = []
 
-    def materialize(rows):
+    def materialize(rows, *partitions):
         plans.append(plan_of(rows, "formatted"))
-        return session.materialize(rows)
+        return session.materialize(rows, *partitions)
 
     monkeypatch.setattr(players, "materialize", materialize)
     master = players.player_seasons(read_table(spark, sample_data, "stat_lines"))
     assert "".join([*plans, plan_of(master, "formatted")]).count("stat_lines.parquet") == 1
+    grains_read = re.findall(r"PartitionFilters: .*grain#\d+ = (\d)", plan_of(master, "formatted"))
+    assert sorted(grains_read) == ["0", "0", "1", "2"]
 
 
 @pytest.mark.parametrize("totals", [[], ["rec_yds"], ["team_attempts"], ["def_sacks", "games"]])
