@@ -24,16 +24,31 @@ STEP_SETTINGS = {
     # The usual 10,000 rows to a batch are too many when each is a whole document.
     "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
+_FILE_OPTIONS = {"parquet.block.size": 16 << 20, "compression": "zstd"}
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
+def write_table(rows: DataFrame, path: str, *partitions: str) -> DataFrame:
     """Compute ``rows`` now, into a new Parquet table, and return a scan of that table."""
     spark = rows.sparkSession
     with settings_for_now(spark, STEP_SETTINGS):
-        rows.write.option("parquet.block.size", 16 << 20).parquet(path, compression="zstd")
+        rows.write.options(**_FILE_OPTIONS).partitionBy(*partitions).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def bucketed(rows: DataFrame, buckets: int, key: str, *order: str) -> Iterator[DataFrame]:
+    """Hold ``rows`` for a ``with`` block in a sorted table, bucketed for joins on ``key``."""
+    spark, name = rows.sparkSession, f"pressbox_{uuid.uuid4().hex}"
+    with filesystem.short_lived_folder(spark, shared_folder(spark), "pressbox-buckets") as folder:
+        writer = rows.write.options(**_FILE_OPTIONS).bucketBy(buckets, key).sortBy(key, *order)
+        with settings_for_now(spark, STEP_SETTINGS):
+            writer.saveAsTable(name, "parquet", path=filesystem.qualified(spark, f"{folder}/rows"))
+        try:
+            yield spark.table(name)
+        finally:
+            spark.sql(f"DROP TABLE {name}")
+
+
 def keep(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to a table that lasts until the application ends."""
     return _write_into(scratch_folder(rows.sparkSession, "findings"), rows)
