@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pressbox.llm.collocations import mine_collocations
 from pressbox.llm.decontamination import find_benchmark_leaks
 from pressbox.llm.exact_dedup import mark_exact_copies
 from pressbox.llm.frames import text_bytes
 from pressbox.llm.jaccard import link_similar
 from pressbox.llm.language_id import identify_languages, train_language_model
 from pressbox.llm.licenses import scan_licenses
+from pressbox.llm.main_text import extract_main_text
+from pressbox.llm.merkle import build_manifest, proof_digest
 from pressbox.llm.mixing import Mix, mix_sources
 from pressbox.llm.shards import write_shards
 from pressbox.llm.substring_dedup import remove_repeated_words
@@ -40,9 +43,14 @@ def shard_folder(spark: SparkSession) -> str:
     return chosen or f"{shared_folder(spark)}/training-shards-{uuid.uuid4().hex}"
 
 
+def id_checksum() -> Column:
+    """The CRC-32 of ``doc_id`` in decimal, for choosing the same documents in every run."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary"))
+
+
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, from a model that has not seen the held-out quarter of them."""
-    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    held_out = id_checksum() % 4 == 2
     docs = read_corpus_table(spark, data_dir).withColumn("held_out", held_out.eqNullSafe(True))
     model = train_language_model(docs.where("NOT held_out"))
     return identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score")
@@ -102,3 +110,22 @@ def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of identical texts, of which the one with the largest id stays."""
     docs = read_corpus_table(spark, data_dir).withColumn("text_sha256", F.sha2(text_bytes(), 256))
     return mark_exact_copies(docs).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def manifest_audit(docs: DataFrame, copy: DataFrame) -> DataFrame:
+    """Build the manifest of ``docs``, and prove or refute that each row of a ``copy`` is in it."""
+    checked = build_manifest(docs, fan_out=16).verify(copy)
+    proof = proof_digest(F.col("proof")).alias("proof_sha256")
+    return checked.select("doc_id", "leaf", "subroot", "root", proof, "folded_root", "verified")
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most cohesive phrases of two to five words that occur 100 times."""
+    docs = read_corpus_table(spark, data_dir)
+    return mine_collocations(docs, min_count=100, max_words=5, absorbed_percent=100, top=2000)
+
+
+def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    return extract_main_text(pages).select("page_id", "url", "text", "n_chars")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import html
 import re
 import zlib
 from hashlib import sha256
@@ -23,7 +24,9 @@ def docs(larger_data):
     return {row["doc_id"]: row for row in rows}
 
 
-@pytest.mark.parametrize("name", ["exact_dedup", "substring_dedup", "jaccard_join"])
+@pytest.mark.parametrize(
+    "name", ["exact_dedup", "substring_dedup", "jaccard_join", "phrase_collocations"]
+)
 def test_a_query_equals_its_sql(spark, larger_data, name):
     database = duckdb.connect()
     database.read_parquet(f"{larger_data}/documents.parquet").to_view("documents")
@@ -82,3 +85,16 @@ def test_the_shards_hold_every_token(spark, larger_data, docs):
     assert sum(row["n_tokens"] for row in index) == sum(
         len(encode(row["text"])) + 1 for row in docs.values()
     )
+
+
+def test_the_main_text_of_each_page_is_its_article(spark, larger_data):
+    def article(page: str) -> str:
+        blocks = re.split("</?(?:h1|p)>", re.search("(?s)<article>(.*)</article>", page)[1])
+        texts = (" ".join(html.unescape(re.sub("<br?>", "", block)).split()) for block in blocks)
+        return "\n".join(filter(None, texts))
+
+    pages = pq.read_table(f"{larger_data}/pages.parquet").to_pylist()
+    found = keyed(queries.html_extraction(spark, larger_data), "page_id")
+    assert {n: row["text"] for n, row in found.items()} == {
+        page["page_id"]: article(page["html"]) for page in pages
+    }
