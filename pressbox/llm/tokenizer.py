@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import base64
 import os
+import re
+from itertools import cycle
 from pathlib import Path
 
 import numpy as np
@@ -16,6 +18,8 @@ DEFAULT_FILE = "byte_bpe_multi_50k.tiktoken"
 
 # How the published byte-level vocabularies split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# A long piece of white space under that pattern, to which the characters 28 to 31 do not belong.
+_LONG_BLANK_PIECE = re.compile(r"([^\S\x1c-\x1f]{1000,}(?![\S\x1c-\x1f]))")
 
 # For each byte, whether no white-space character begins with it in UTF-8.
 _NEVER_SPACE = ~np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
@@ -26,6 +30,8 @@ def load_tokenizer(path: str | None = None, pattern: str = SPLIT_PATTERN) -> tik
 
     The first id after the vocabulary marks the end of a document.
     """
+    if not path and "TOKENIZER_DIR" not in os.environ:
+        raise FileNotFoundError(f"Set TOKENIZER_DIR to the folder that holds {DEFAULT_FILE}")
     file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)
     lines = map(bytes.split, file.read_bytes().splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
@@ -40,15 +46,15 @@ def load_tokenizer(path: str | None = None, pattern: str = SPLIT_PATTERN) -> tik
 def token_ids(tokenizer: tiktoken.Encoding, text: str) -> np.ndarray:
     """The ids of a text, in which the spelling of a special token is ordinary text.
 
-    The split pattern gives up on about a million white-space characters in a row. Such a text is
-    encoded in halves, which decode to the same.
+    The tokenizer's own pattern matcher gives up on about a million white-space characters in a row.
+    Such pieces are then cut out here, just where the pattern would, so the ids are the same.
     """
     try:
         return tokenizer.encode_to_numpy(text, disallowed_special=())
     except ValueError:
-        if not (half := len(text) // 2):
+        if tokenizer._pat_str != SPLIT_PATTERN:
             raise
-        return np.concatenate([token_ids(tokenizer, part) for part in (text[:half], text[half:])])
+        return _ids_around_long_blanks(tokenizer, text)
 
 
 def flat_token_ids(tokenizer: tiktoken.Encoding, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -69,6 +75,12 @@ def flat_token_ids(tokenizer: tiktoken.Encoding, texts: pa.Array) -> tuple[np.nd
     return ids, offsets[edges.searchsorted(bounds)] // ids.itemsize
 
 
+def _ids_around_long_blanks(tokenizer: tiktoken.Encoding, text: str) -> np.ndarray:
+    encoders = cycle([tokenizer.encode_ordinary, tokenizer._encode_single_piece])
+    parts = zip(encoders, _LONG_BLANK_PIECE.split(text))
+    return np.concatenate([np.array(encode(part), np.uint32) for encode, part in parts])
+
+
 def _word_starts(tokenizer: tiktoken.Encoding, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Mark the spaces at which the pattern splits whatever comes before: those that lead a word."""
     marks = np.zeros(len(data) + 1, bool)

@@ -8,7 +8,12 @@ from itertools import pairwise, product
 import pyarrow as pa
 import pytest
 
-from pressbox.llm.tokenizer import flat_token_ids, load_tokenizer
+from pressbox.llm.tokenizer import (
+    _ids_around_long_blanks,
+    flat_token_ids,
+    load_tokenizer,
+    token_ids,
+)
 from tests.llm.corpus import prose
 
 WHITE_SPACE = [character for character in map(chr, range(0x3001)) if character.isspace()]
@@ -44,3 +49,17 @@ def test_no_texts_empty_texts_and_broken_characters(tokenizer, texts):
 
 def test_a_pattern_that_splits_elsewhere():
     assert_same_as_whole(load_tokenizer(pattern=r"\S+\s*|\s+"), [b"one and the same", b" and the"])
+
+
+def test_cutting_out_long_blanks_changes_no_id(tokenizer):
+    dice = random.Random(1)
+    for _ in range(300):
+        text = "".join(part * dice.choice([1, 2, 1001]) for part in dice.choices(FRAGMENTS, k=6))
+        assert _ids_around_long_blanks(tokenizer, text).tolist() == tokenizer.encode_ordinary(text)
+
+
+def test_words_keep_their_ids_beside_a_huge_run_of_white_space(tokenizer):
+    before, after = prose(1, 300_000), f" {prose(2, 9)}"
+    first, last = map(tokenizer.encode_ordinary, (before, after))
+    ids = token_ids(tokenizer, before + " " * 1_100_000 + after).tolist()
+    assert (ids[: len(first)], ids[-len(last) :]) == (first, last)
