@@ -6,7 +6,7 @@ a file of sequences without any header, so slot ``s`` is found by arithmetic alo
 straight through the files, and can resume from a single number.
 
 A finished folder holds the ``shard-*.bin`` files, an ``index`` table, and ``manifest.json``, which
-is written last.
+is written last. Until then, ``plan.json`` lets a job that was stopped go on where it left off.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pressbox.llm.arrays import binary_array, chunks, flat_bytes, ranges
@@ -46,6 +46,9 @@ _INDEX = (
 # broadcast, so their number is bounded; at this bound a block holds a millionth of the corpus.
 _MAX_BLOCKS = 1 << 20
 _DOCUMENTS_PER_BLOCK = 64
+# The most that one task writes, and the most tasks in the shuffle of one wave.
+_TASK_BYTES = 256 << 20
+_WAVE_TASKS = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -85,12 +88,15 @@ def write_shards(
     key: int = 0,
     waves: int = 2,
 ) -> DataFrame:
-    """Write shards into an empty ``folder`` that all executors reach, and return their index.
+    """Write shards into a ``folder`` that all executors reach, and return their index.
 
     The index has a row per ``slot``: its ``sequence_id`` in the stream, ``shard``, ``byte_offset``,
     ``n_tokens`` without padding, the ``doc_ids`` in it and the ``sha256`` of its bytes. The files
     depend only on the rows and the arguments, so a task that runs again writes the same bytes.
-    Shards are written in ``waves``, each of which shuffles only its own part of the tokens.
+    Shards are written in at least so many ``waves``, each of which shuffles only its own tokens.
+
+    The folder must be empty, or hold an unfinished write of the same rows with the same arguments.
+    The waves that such a write had completed are not written again.
 
     Every row is followed by an end marker, which also pads the last sequence. A null or empty text
     is that marker alone, and the marker's spelling in a text is ordinary text. Long texts span
@@ -99,11 +105,10 @@ def write_shards(
     """
     spark = docs.sparkSession
     folder = filesystem.qualified(spark, folder)
-    if filesystem.names_in(spark, folder):
-        raise FileExistsError(f"{folder} is not empty")
+    require_usable_folder(spark, folder)
     dtype = "<u2" if tokenizer.n_vocab <= 1 << 16 else "<u4"
     with workspace(spark) as save:
-        stream, tokens = _lay_out(docs, tokenizer, dtype, key, save)
+        stream, tokens, fingerprint = _lay_out(docs, tokenizer, dtype, key, save)
         manifest = Manifest(
             tokenizer=tokenizer.name,
             dtype=dtype,
@@ -113,15 +118,21 @@ def write_shards(
             sequence_length=sequence_length,
             sequences_per_shard=sequences_per_shard,
         )
-        all_shards = range(max(manifest.shards, 1))
-        per_wave = -(-len(all_shards) // waves)
-        for first in all_shards[::per_wave]:
-            index = _write_wave(stream, folder, manifest, all_shards[first : first + per_wave])
-            write_table(index, f"{folder}/index/from-shard-{first}")
+        plan = {**asdict(manifest), "fingerprint": fingerprint, "waves": waves}
+        _begin_or_resume(spark, folder, json.dumps(plan))
+        for shards in _waves(manifest, waves):
+            _write_wave(stream, folder, manifest, shards)
     filesystem.create_text(spark, f"{folder}/manifest.json", json.dumps(asdict(manifest)))
     return spark.read.schema(_INDEX).parquet(f"{folder}/index", recursiveFileLookup=True)
 
 
+def require_usable_folder(spark: SparkSession, folder: str) -> None:
+    """Raise ``FileExistsError`` unless the folder is empty or holds an unfinished write."""
+    names = filesystem.names_in(spark, folder)
+    if names and ("manifest.json" in names or "plan.json" not in names):
+        raise FileExistsError(f"{folder} is not empty")
+
+
 def read_manifest(folder: str) -> Manifest:
     """The manifest of a finished folder."""
     system, path = _locate(folder)
@@ -155,8 +166,8 @@ def _shard_file(path: str, shard: int) -> str:
 
 def _lay_out(
     docs: DataFrame, tokenizer: tiktoken.Encoding, dtype: str, key: int, save: Save
-) -> tuple[DataFrame, int]:
-    """The ``tokens`` of each row with their ``start`` in the stream, and the stream's length."""
+) -> tuple[DataFrame, int, int]:
+    """Each row's ``tokens`` and their ``start`` in the stream; the stream's length and its hash."""
     vocabulary = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -180,16 +191,17 @@ def _lay_out(
         .withColumn("lot", F.shiftrightunsigned(F.xxhash64(F.lit(key), *KEY, "copy"), 2))
         .withColumns({"block": F.expr(f"lot DIV {2**62 // blocks + 1}"), "size": size})
         .withColumn("within", F.sum("size").over(in_block) - F.col("size"))
-        .select("block", "within", "size", "doc_id", "tokens")
+        .select("block", "lot", "within", "size", "doc_id", "tokens")
     )
     vocabulary.destroy()
-    totals = laid.groupBy("block").agg(F.sum("size").alias("total"))
+    totals = laid.groupBy("block").agg(F.sum("size").alias("total"), F.bit_xor("lot").alias("lot"))
     before = F.sum("total").over(Window.orderBy("block")) - F.col("total")
     totals = save(totals.withColumn("before", before))
     stream = laid.join(F.broadcast(totals), "block").select(
         F.expr("before + within AS start"), "doc_id", "tokens"
     )
-    return stream, totals.agg(F.sum("total")).first()[0] or 0
+    tokens, fingerprint = totals.agg(F.sum("total"), F.bit_xor("lot")).first()
+    return stream, tokens or 0, fingerprint or 0
 
 
 def _encode(texts: pa.Array, tokenizer: tiktoken.Encoding, dtype: str) -> pa.Array:
@@ -198,15 +210,43 @@ def _encode(texts: pa.Array, tokenizer: tiktoken.Encoding, dtype: str) -> pa.Arr
     return binary_array(ids, (bounds + np.arange(len(bounds))) * ids.itemsize)
 
 
-def _write_wave(stream: DataFrame, folder: str, manifest: Manifest, shards: range) -> DataFrame:
-    """Slots are dense, so each shard's range is known, and becomes a partition without sampling."""
-    partition = F.expr(f"int(slot DIV {manifest.sequences_per_shard:d} - {shards.start})")
-    return (
-        stream.mapInArrow(partial(_cut, manifest=manifest, shards=shards), _PIECES)
-        .repartitionById(len(shards), partition)
-        .sortWithinPartitions("slot", "offset")
-        .mapInArrow(partial(_write_files, folder=folder, manifest=manifest), _INDEX)
-    )
+def _begin_or_resume(spark: SparkSession, folder: str, plan: str) -> None:
+    if not filesystem.exists(spark, f"{folder}/plan.json"):
+        filesystem.create_text(spark, f"{folder}/plan.json", plan)
+    elif filesystem.read_text(spark, f"{folder}/plan.json") != plan:
+        raise FileExistsError(f"{folder} holds an unfinished write of other rows or arguments")
+
+
+def _waves(manifest: Manifest, at_least: int) -> list[range]:
+    shards = range(max(manifest.shards, 1))
+    per_wave = min(-(-len(shards) // at_least), _WAVE_TASKS * _most_shards_per_task(manifest))
+    return [shards[first : first + per_wave] for first in shards[::per_wave]]
+
+
+def _most_shards_per_task(manifest: Manifest) -> int:
+    return max(_TASK_BYTES // (manifest.stride * manifest.sequences_per_shard), 1)
+
+
+def _write_wave(stream: DataFrame, folder: str, manifest: Manifest, shards: range) -> None:
+    """Write a range of shards, unless their index, which is published last, is already there.
+
+    Slots are dense, so each task's range of shards is known without sampling.
+    """
+    spark, index = stream.sparkSession, f"{folder}/index/from-shard-{shards.start}"
+    if filesystem.exists(spark, index):
+        return
+    spread = -(-len(shards) // int(spark.conf.get("spark.sql.shuffle.partitions")))
+    per_task = min(spread, _most_shards_per_task(manifest))
+    shard = f"slot DIV {manifest.sequences_per_shard:d} - {shards.start}"
+    with filesystem.short_lived_folder(spark, folder, "_drafts") as drafts:
+        written = (
+            stream.mapInArrow(partial(_cut, manifest=manifest, shards=shards), _PIECES)
+            .repartitionById(len(shards[::per_task]), F.expr(f"int(({shard}) DIV {per_task})"))
+            .sortWithinPartitions("slot", "offset")
+            .mapInArrow(partial(_write_files, drafts=drafts, manifest=manifest), _INDEX)
+        )
+        write_table(written, f"{drafts}/index")
+        filesystem.publish(spark, f"{drafts}/index", index)
 
 
 def _cut(
@@ -235,14 +275,14 @@ def _cut(
 
 
 def _write_files(
-    batches: Iterator[pa.RecordBatch], folder: str, manifest: Manifest
+    batches: Iterator[pa.RecordBatch], drafts: str, manifest: Manifest
 ) -> Iterator[pa.RecordBatch]:
-    """Write sorted pieces to their shards, each under a draft name until it is whole."""
-    system, path = _locate(folder)
+    """Write sorted pieces to their shards, each among the ``drafts`` until it is whole."""
+    system, path = _locate(drafts)
     marker = np.array(manifest.end_of_document, manifest.dtype).tobytes()
     pieces = (piece for batch in batches for piece in batch.to_pylist())
     for shard, own in groupby(pieces, lambda piece: piece["slot"] // manifest.sequences_per_shard):
-        draft, index = f"{path}/_draft-{uuid.uuid4().hex}", []
+        draft, index = f"{path}/{uuid.uuid4().hex}", []
         with system.open_output_stream(draft, buffer_size=1 << 20) as file:
             for slot, group in groupby(own, lambda piece: piece["slot"]):
                 ids, parts = zip(*((piece["doc_id"], piece["tokens"]) for piece in group))
@@ -250,7 +290,7 @@ def _write_files(
                 record = b"".join(parts) + marker * (manifest.sequence_length - size)
                 file.write(record)
                 index.append((slot, size, ids, sha256(record).hexdigest()))
-        system.move(draft, _shard_file(path, shard))
+        system.move(draft, _shard_file(path.rpartition("/")[0], shard))
         yield _index_rows(manifest, *zip(*index))
 
 

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections import Counter
-from hashlib import sha256
+from hashlib import sha256, sha512
 
 import numpy as np
 import pytest
+import xxhash
 
+from pressbox.llm import shards as writer
 from pressbox.llm.feistel import permute
 from pressbox.llm.shards import read_manifest, read_sequences, write_shards
 from pressbox.llm.tokenizer import load_tokenizer
@@ -87,11 +89,70 @@ def test_reading_resumes_at_any_slot(folder, index):
         assert [ids.tolist() for ids in read_sequences(str(folder), slot)] == whole[slot:]
 
 
-def test_the_files_do_not_depend_on_partitions_or_waves(spark, folder, index, tokenizer, tmp_path):
-    write_shards(documents(spark, ROWS[::-1], 7), str(tmp_path), tokenizer, **LAYOUT, waves=3)
+def slot_of(sequence: int, size: int, key: int) -> int:
+    """The Feistel network and its cycle-walking, one number at a time."""
+    half = max(1, ((size - 1).bit_length() + 1) // 2)
+    left, right = divmod(sequence, 2**half)
+    for at in range(0, 64, 8):
+        mixed = right ^ int.from_bytes(sha512(str(key).encode()).digest()[at : at + 8], "little")
+        for _ in range(2):
+            mixed = mixed * 0x9E3779B97F4A7C15 % 2**64
+            mixed ^= mixed >> 29
+        left, right = right, left ^ mixed % 2**half
+    slot = right * 2**half + left
+    return slot if slot < size else slot_of(slot, size, key)
+
+
+def test_the_files_equal_a_layout_made_in_memory(folder, index, tokenizer):
+    def lot(doc_id: int | None, text: str | None, copy: int) -> int:
+        """Spark's hash of several values: each one that is not null is seeded with the last."""
+        seed, variant = 42, 42 if text is None else xxhash.xxh64_intdigest(text.encode(), 42)
+        for value, width in ((LAYOUT["key"], 4), (doc_id, 8), (variant, 8), (copy, 8)):
+            if value is not None:
+                seed = xxhash.xxh64_intdigest(value.to_bytes(width, "little"), seed)
+        return seed
+
+    copies = [(*row, copy + 1) for row, count in Counter(ROWS).items() for copy in range(count)]
+    end, stream = tokenizer.eot_token, []
+    for _, text, _ in sorted(copies, key=lambda row: lot(*row)):
+        stream += [*tokenizer.encode_ordinary(text or ""), end]
+    sequences = np.array(stream + [end] * (-len(stream) % 64), "<u2").reshape(-1, 64)
+    order = np.argsort([slot_of(n, len(sequences), LAYOUT["key"]) for n in range(len(sequences))])
+    assert b"".join(contents(folder)) == sequences[order].tobytes()
+
+
+def test_the_files_do_not_depend_on_tasks(spark, folder, index, tokenizer, tmp_path, setting):
+    setting("spark.sql.shuffle.partitions", "2")
+    write_shards(documents(spark, ROWS[::-1], 7), str(tmp_path), tokenizer, **LAYOUT, waves=1)
     assert contents(tmp_path) == contents(folder)
 
 
+def test_the_waves_of_a_huge_corpus_have_a_bounded_number_of_tasks():
+    manifest = writer.Manifest("any", "<u2", 0, 0, 30 * 10**12, 2048, 4096)
+    waves = writer._waves(manifest, at_least=2)
+    assert sum(map(len, waves)) == manifest.shards and max(map(len, waves)) == 16 * 32_768
+
+
+def test_a_stopped_write_resumes(spark, folder, index, tokenizer, tmp_path, monkeypatch):
+    docs, write_table = documents(spark, ROWS), writer.write_table
+
+    def dying(rows, path):
+        write_table(rows, path)
+        if (tmp_path / "index").exists():
+            raise ConnectionError
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(writer, "write_table", dying)
+        write_shards(docs, str(tmp_path), tokenizer, **LAYOUT)
+    first_shard = (tmp_path / "shard-00000000.bin").stat()
+    with pytest.raises(FileExistsError, match="other rows"):
+        write_shards(docs.withColumn("doc_id", docs.doc_id + 1), str(tmp_path), tokenizer, **LAYOUT)
+    resumed = write_shards(docs, str(tmp_path), tokenizer, **LAYOUT)
+    assert (tmp_path / "shard-00000000.bin").stat() == first_shard
+    assert (records(resumed.orderBy("slot")), contents(tmp_path)) == (index, contents(folder))
+    assert list(tmp_path.glob("_*")) == []
+
+
 def test_a_repeated_row_leaves_the_order_of_the_others(spark, tokenizer, tmp_path):
     def order(rows: list[tuple]) -> list[int]:
         own_folder = f"{tmp_path}/{len(rows)}"
