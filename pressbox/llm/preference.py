@@ -21,6 +21,8 @@ _TURNS = "array<struct<role: string, text: string>>"
 _SPANS = "array<struct<start: int, end: int>>"
 _RESULTS = ("shared_turns", "prompt", *SIDES, "chosen_mask", "rejected_mask", "trainable")
 _BLOCK_TURNS = 100_000
+# Appending to a list copies it, so a mask is put together from runs of so many turns.
+_RUN_TURNS = 256
 
 
 @dataclass(frozen=True)
@@ -47,58 +49,63 @@ def format_pairs(pairs: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
     or escaped; masks follow the turns, so a marker inside a text cannot move them. Every row is
     rendered on its own, and an empty table gives no rows.
     """
-    return _render(pairs, F.lit(True), template)
+    return _render(pairs, template)
 
 
-def format_turns(
-    turns: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_row: int = 1024
-) -> DataFrame:
+def format_turns(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Like ``format_pairs``, from rows of ``pair_id``, ``side``, ``turn``, ``role`` and ``text``.
 
-    A pair gives one row, its ``part`` 0, unless a side has over ``turns_per_row`` turns. Then it
-    goes on in further parts, whose prompts and completions join up to the whole ones, and whose
-    masks count from their own start. So no task ever holds a conversation of unbounded length.
+    A pair gives exactly one row, however many turns it has. For conversations that are too large
+    to be one value, use ``label_turns``.
 
     Turns are ordered by number, null first, and ties by role and text. A repeated row counts once.
     Rows without a ``pair_id``, or whose ``side`` is neither "chosen" nor "rejected", belong to no
     pair and are left out. Other columns are ignored.
     """
-    turns = turns.select("pair_id", "side", "turn", "role", "text").where(
-        F.col("pair_id").isNotNull() & F.col("side").isin(*SIDES)
-    )
-    sizes = turns.groupBy("pair_id", "side").count()
-    long_pairs = keep(sizes.where(F.col("count") > turns_per_row).select("pair_id").distinct())
-    ordinary = turns.join(long_pairs, "pair_id", "left_anti").withColumn("part", F.lit(0))
-    parts = _gather(ordinary).withColumn("fork", F.lit(0))
-    if not long_pairs.isEmpty():
-        long_turns = turns.join(long_pairs, "pair_id", "left_semi")
-        parts = parts.unionByName(_in_parts(long_turns, turns_per_row, template))
-    together = F.coalesce(F.col("part") <= F.col("fork"), F.lit(True))
-    return _render(parts, together, template).select("pair_id", "part", *_RESULTS)
-
-
-def _gather(turns: DataFrame) -> DataFrame:
+
     def conversation(side: str) -> Column:
         turn = F.when(F.col("side") == side, F.struct("turn", "role", "text"))
         return F.sort_array(F.collect_set(turn)).alias(side)
 
-    return turns.groupBy("pair_id", "part").agg(*map(conversation, SIDES))
+    pairs = _paired(turns).groupBy("pair_id").agg(*map(conversation, SIDES))
+    return _render(pairs, template).select("pair_id", *_RESULTS)
+
 
+def label_turns(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """The result of ``format_turns`` with a row per turn, for which no task holds a whole pair.
 
-def _in_parts(turns: DataFrame, turns_per_row: int, template: ChatTemplate) -> DataFrame:
-    """Gather long pairs part by part. ``fork`` is the first part in which the sides differ."""
+    A turn's ``section`` is "prompt", "chosen" or "rejected", and the texts of a section join up in
+    the order of ``number``. Each ``mask`` counts from the start of its own ``text``.
+    """
     side, order = ["pair_id", "side"], ["turn", "role", "text"]
-    blocks = in_blocks(keep(turns.distinct()), [*side, *order], _BLOCK_TURNS)
-    numbered = blockwise_running_sums(blocks, side, order, {"number": F.lit(1)})
-    part = F.floor((F.col("number") - 1) / turns_per_row).cast("int")
-    parts = keep(_gather(numbered.withColumn("part", part)))
-    differing = parts.where(_filled("chosen", template) != _filled("rejected", template))
-    return lookup(parts, differing.groupBy("pair_id").agg(F.min("part").alias("fork")), ["pair_id"])
+    blocks = in_blocks(keep(_paired(turns).distinct()), [*side, *order], _BLOCK_TURNS)
+    numbered = keep(
+        blockwise_running_sums(blocks, side, order, {"number": F.lit(1)})
+        .withColumn("own", F.array(F.struct("role", "text")))
+        .select(*side, "number", _filled("own", template).alias("own"))
+    )
+    forks = (
+        numbered.groupBy("pair_id", "number", "own")
+        .count()
+        .groupBy("pair_id")
+        .agg(F.expr("min(number) FILTER (WHERE count = 1) AS fork"))
+    )
+    section = F.when(F.col("number") >= F.col("fork"), F.col("side")).otherwise("prompt")
+    rendered = {"text": _written(F.col("own"), template), "mask": _mask(F.col("own"), template)}
+    return (
+        lookup(numbered, forks, ["pair_id"])
+        .withColumns({"section": section, **rendered})
+        .where("section != 'prompt' OR side = 'chosen'")
+        .select("pair_id", "section", "number", *rendered)
+    )
+
 
+def _paired(turns: DataFrame) -> DataFrame:
+    belongs = F.col("pair_id").isNotNull() & F.col("side").isin(*SIDES)
+    return turns.select("pair_id", "side", "turn", "role", "text").where(belongs)
 
-def _render(pairs: DataFrame, together: Column, template: ChatTemplate) -> DataFrame:
-    """Render each row. Only where the sides are still ``together`` can they share turns."""
 
+def _render(pairs: DataFrame, template: ChatTemplate) -> DataFrame:
     def example(sides: Column, shared: Column) -> Column:
         rest = {side: F.slice(sides[side], shared + 1, F.size(sides[side])) for side in SIDES}
         learned = [F.array_contains(rest[side]["role"], template.learned_role) for side in SIDES]
@@ -111,7 +118,7 @@ def _render(pairs: DataFrame, together: Column, template: ChatTemplate) -> DataF
         )
 
     def from_sides(sides: Column) -> Column:
-        shared = F.when(together, _common_prefix(sides["chosen"], sides["rejected"])).otherwise(0)
+        shared = _common_prefix(sides["chosen"], sides["rejected"])
         return let(shared, lambda turns: example(sides, turns))
 
     sides = F.struct(*(_filled(side, template).alias(side) for side in SIDES))
@@ -151,5 +158,15 @@ def _mask(turns: Column, template: ChatTemplate) -> Column:
         spans = F.when(turn["role"] == template.learned_role, more).otherwise(state["spans"])
         return F.struct((end + len(template.between_turns)).alias("at"), spans.alias("spans"))
 
-    nothing = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans"))
-    return F.aggregate(turns, nothing, advance, lambda state: state["spans"])
+    def fresh(at: Column) -> Column:
+        return F.struct(at.alias("at"), F.array().cast(_SPANS).alias("spans"))
+
+    def add_run(state: Column, first: Column) -> Column:
+        def joined(own: Column) -> Column:
+            return own.withField("spans", F.concat(state["spans"], own["spans"]))
+
+        run = F.slice(turns, first + 1, _RUN_TURNS)
+        return F.aggregate(run, fresh(state["at"]), advance, joined)
+
+    firsts = F.sequence(F.lit(0), F.size(turns), F.lit(_RUN_TURNS))
+    return F.aggregate(firsts, fresh(F.lit(0)), add_run, lambda state: state["spans"])

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import random
+from os.path import commonprefix
+
 import pytest
 
-from pressbox.llm.preference import ChatTemplate, format_pairs, format_turns
+from pressbox.llm.preference import ChatTemplate, format_pairs, format_turns, label_turns
 from tests.builders import keyed, records
 from tests.llm.corpus import assert_keeps_clashing_columns, with_clashes
+from tests.losses import assert_survives_losses
 
 TURNS = "array<struct<role: string, text: string>>"
 PAIRS = f"pair_id long, chosen {TURNS}, rejected {TURNS}"
@@ -61,22 +65,60 @@ def test_turn_rows_with_gaps_ties_nulls_and_repeats(spark):
     assert (row["prompt"], row["chosen"], row["rejected"]) == ("[u]q| ", "[a]x| [a]y| ", "[a]n| ")
 
 
-@pytest.mark.parametrize("fork", [0, 17, 20, None])
-def test_the_parts_of_a_long_pair_join_up_to_the_whole(spark, fork):
-    rows = [
-        (1, side, 3 * turn, "ua"[turn % 2], side if turn == fork else f"t{turn}")
-        for side in ("chosen", "rejected")
-        for turn in range(45)
-    ]
-    turns = spark.createDataFrame(rows + rows[:5], ROWS)
-    (whole,) = records(format_turns(turns, SHORT))
-    parts = records(format_turns(turns, SHORT, turns_per_row=10).orderBy("part"))
-    assert [part["part"] for part in parts] == [0, 1, 2, 3, 4]
-    for column in ("prompt", "chosen", "rejected"):
-        assert "".join(part[column] for part in parts) == whole[column]
-    assert [text for part in parts for text in learned(part, "chosen")] == learned(whole, "chosen")
+@pytest.fixture(scope="module")
+def conversations() -> dict[tuple[int, str], list[tuple]]:
+    """Pairs that part early, late or never, some of them thousands of turns long."""
+    dice = random.Random(1)
+
+    def turns(count: int) -> list[tuple]:
+        return [(dice.choice("ua"), dice.choice(["", "é🙂", "| [a]"])) for _ in range(count)]
+
+    sizes = [(1024, 2, 2), (1, 1025, 1025), (256, 512, 0), (3000, 0, 0)]
+    sizes += [tuple(dice.choices(range(1, 4), k=3)) for _ in range(60)]
+    found = {}
+    for pair_id, (shared, chosen, rejected) in enumerate(sizes):
+        opening = turns(shared)
+        found[pair_id, "chosen"] = opening + turns(chosen)
+        found[pair_id, "rejected"] = opening + turns(rejected)
+    return found
+
+
+@pytest.fixture(scope="module")
+def turn_rows(spark, conversations):
+    rows = [(*key, 3 * n, *one) for key, own in conversations.items() for n, one in enumerate(own)]
+    return spark.createDataFrame(rows + rows[:5], ROWS)
+
+
+def test_a_pair_of_any_length_is_one_row(turn_rows, conversations):
+    def written(turns: list[tuple]) -> str:
+        return "".join(f"[{role}]{text}| " for role, text in turns)
+
+    found = keyed(format_turns(turn_rows, SHORT), "pair_id")
+    for (pair_id, side), turns in conversations.items():
+        row = found[pair_id]
+        shared = commonprefix([conversations[pair_id, each] for each in ("chosen", "rejected")])
+        rest = turns[len(shared) :]
+        assert (row["shared_turns"], row["prompt"]) == (len(shared), written(shared))
+        assert row[side] == written(rest)
+        assert learned(row, side) == [f"{text}|" for role, text in rest if role == "a"]
+
+
+def test_labelled_turns_join_up_to_the_pairs(turn_rows):
+    turns = records(label_turns(turn_rows, SHORT).orderBy("number"))
+    for pair in records(format_turns(turn_rows, SHORT)):
+        for section in ("prompt", "chosen", "rejected"):
+            own = [t for t in turns if (t["pair_id"], t["section"]) == (pair["pair_id"], section)]
+            assert "".join(turn["text"] for turn in own) == pair[section]
+            masked = [t["text"][span["start"] : span["end"]] for t in own for span in t["mask"]]
+            assert section == "prompt" or masked == learned(pair, section)
+
+
+def test_lost_shuffle_output_changes_no_pair(spark, turn_rows):
+    spread = {str(n): lambda *_, n=n: format_turns(turn_rows.repartition(n)) for n in (5, 6, 7)}
+    assert_survives_losses(spark, spread, "")
 
 
 def test_empty_tables(spark):
     assert format_pairs(spark.createDataFrame([], PAIRS)).collect() == []
     assert format_turns(spark.createDataFrame([], ROWS)).collect() == []
+    assert label_turns(spark.createDataFrame([], ROWS)).collect() == []
