@@ -6,12 +6,14 @@ one value in the item hold one value in the document, and slots that differ stil
 
 Every window contains one of the shorter, evenly spaced seeds of its document. So only the seeds
 are looked up at first, and whole windows are formed just around those that the benchmark has.
+Items fall into bands by length, each with seeds of its own, so a very short item slows no other.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import combinations, groupby
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -22,6 +24,7 @@ from pressbox.llm.scratch import Save, keep, workspace
 
 # A run of letters, a number with its separators, or a percent, degree or currency sign.
 TOKEN = r"[\p{L}\p{M}]++|\p{N}++(?:[.,]\p{N}++){0,8}|[%°\p{Sc}]"
+PLACEHOLDERS = ("<number>", "<unit>", "<name>")
 
 
 @dataclass(frozen=True)
@@ -52,56 +55,75 @@ class Lexicon:
     """
 
 
+@dataclass(frozen=True)
+class _Band:
+    """Ascending window ``lengths`` within a factor of two, which share their seeds."""
+
+    lengths: Sequence[int]
+
+    @property
+    def seed_length(self) -> int:
+        return (self.lengths[0] + 1) // 2
+
+    @property
+    def step(self) -> int:
+        """The widest spacing of seeds at which even the shortest window contains one."""
+        return self.lengths[0] - self.seed_length + 1
+
+    @property
+    def margin(self) -> int:
+        """How far the longest window can reach beyond a seed that it contains."""
+        return self.lengths[-1] - self.seed_length
+
+    def seeds(self, template: Column, step: int) -> Column:
+        def seed(start: Column) -> Column:
+            return F.xxhash64(F.lit(self.lengths[0]), F.slice(template, start, self.seed_length))
+
+        return F.transform(_starts(template, F.lit(self.seed_length), step), seed)
+
+
 def find_benchmark_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
     window: int = 13,
-    min_tokens: int = 8,
     lexicon: Lexicon = Lexicon(),
     broadcast_rows: int = 1_000_000,
 ) -> DataFrame:
     """Add whether a document is ``contaminated`` by the ``text`` of a benchmark's ``item_id``.
 
-    Also adds the number of ``leaked_windows``, the ``verbatim_windows`` among them, and the sorted
-    ``leaked_items``. A window that several items share is put down to the smallest id.
+    Also adds the number of ``leaked_windows``, the ``verbatim_windows`` among them, the length of
+    the longest as ``matched_tokens``, and the sorted ``leaked_items``. A window that several items
+    share is put down to the smallest id.
 
     A window is ``window`` tokens long; punctuation and layout are ignored, and so is a change to
-    all lower or all upper case. A shorter item must occur whole, and one of under ``min_tokens``
-    is too short to be recognised. A window that is mostly placeholders counts only verbatim.
-
-    Null and empty texts match nothing, on either side. An item without an id contaminates but is
-    not listed. Repeated rows get the same result, and repeated items count once. An empty benchmark
-    leaves all documents clean. Its windows are broadcast up to ``broadcast_rows``, else shuffled.
+    all lower or all upper case. A shorter item, down to a single token, must occur whole. The kinds
+    of token whose values differ must make up less than half of a window, so a row of numbers counts
+    only verbatim. Texts are read once as they are and once with each run of names as one name, and
+    the counts are the larger ones of the two readings.
+
+    Null and empty texts match nothing, on either side, and very long ones are searched whole. An
+    item without an id contaminates but is not listed. Repeated rows get the same result, and
+    repeated items count once. An empty benchmark leaves all documents clean. Its windows are
+    broadcast up to ``broadcast_rows``, else shuffled.
     """
     with workspace(docs.sparkSession) as save:
-        items = save(_items(benchmark, window, min(min_tokens, window)))
+        items = save(_items(benchmark, window, lexicon))
         lengths = sorted(row.length for row in items.select("length").distinct().collect())
-        lengths = lengths or [window]
-        seed_length = (lengths[0] + 1) // 2
+        bands = [_Band(list(own)) for _, own in groupby(lengths or [window], int.bit_length)]
 
         def index(rows: DataFrame) -> DataFrame:
             return _sized_for_joins(rows, broadcast_rows, save)
 
-        seeds = items.select(F.explode_outer(_seeds(seed_length, 1, lexicon)).alias("seed"))
         known = save(_windows(items, F.array("length"), lexicon))
-        templates = known.where("specific").groupBy("template", "slots")
-        hits = _seeds_in_context(docs, seed_length, lengths, lexicon).join(
-            index(seeds.distinct()), "seed"
-        )
+        seeds = index(_all_seeds(items, bands, lexicon))
+        hits = _seeds_in_context(docs, bands, lexicon).join(seeds, "seed")
         matches = (
-            _windows(hits, F.lit(lengths), lexicon)
-            .join(index(templates.agg(_first_item("alike"))), ["template", "slots"], "left")
+            _windows(hits, _of_band([band.lengths for band in bands]), lexicon)
+            .join(index(known.groupBy("pattern").agg(_first_item("alike"))), "pattern", "left")
             .join(index(known.groupBy("wording").agg(_first_item("same"))), "wording", "left")
             .where("alike IS NOT NULL OR same IS NOT NULL")
-            .withColumn("start", F.col("context_start") + F.col("offset"))
-        )
-        leaks = keep(
-            matches.groupBy(*KEY).agg(
-                F.size(F.collect_set("start")).alias("windows"),
-                F.size(F.collect_set(F.expr("IF(same IS NULL, NULL, start)"))).alias("verbatim"),
-                F.sort_array(F.collect_set(F.coalesce("same", "alike")["item_id"])).alias("items"),
-            )
         )
+        leaks = keep(_per_document(matches))
     return attach(
         docs,
         leaks,
@@ -109,16 +131,22 @@ def find_benchmark_leaks(
             "contaminated": found.isNotNull(),
             "leaked_windows": F.zeroifnull(found["windows"]).cast("long"),
             "verbatim_windows": F.zeroifnull(found["verbatim"]).cast("long"),
+            "matched_tokens": F.zeroifnull(found["length"]).cast("long"),
             "leaked_items": F.coalesce(found["items"], F.array()),
         },
     )
 
 
-def drop_benchmark_leaks(docs: DataFrame, benchmark: DataFrame, **options: Any) -> DataFrame:
-    """Keep, unchanged, the rows that ``find_benchmark_leaks`` with these options finds clean."""
+def drop_benchmark_leaks(
+    docs: DataFrame, benchmark: DataFrame, min_tokens: int = 1, **options: Any
+) -> DataFrame:
+    """Keep, unchanged, the rows that ``find_benchmark_leaks`` with these options finds clean.
+
+    Raise ``min_tokens`` to also keep those that only hold an item too short to matter.
+    """
     rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
     judged = find_benchmark_leaks(rows, benchmark, **options)
-    return judged.where("NOT contaminated").select("row.*")
+    return judged.where(F.col("matched_tokens") < max(min_tokens, 1)).select("row.*")
 
 
 def tokens_of(text: Column) -> Column:
@@ -146,14 +174,27 @@ def _lower(tokens: Column) -> Column:
     return F.transform(tokens, lambda token: F.lower(token))
 
 
-def _items(benchmark: DataFrame, window: int, min_tokens: int) -> DataFrame:
-    """Each item as written, and in either case alone, where its names cannot be recognised."""
-    spellings = F.array_distinct(F.array("text", F.lower("text"), F.upper("text")))
+def _readings(text: Column, lexicon: Lexicon) -> Column:
+    """The text, and if it has a run of names such as "Mary Ann", also the text with "MaryAnn"."""
+    letter, gap = r"[\p{L}\p{M}]", r"[\s-]++"
+    capitalised = rf"\p{{Lu}}\p{{Ll}}{letter}*+"
+    words = f"{lexicon.numbers} {lexicon.units} {lexicon.openers}".split()
+    is_name = f"(?!(?iu:{'|'.join(filter(str.isalpha, words))})(?!{letter}))"
+    leads_run = f"(?={capitalised}{gap}{capitalised})(?<!{letter})"
+    joined = F.regexp_replace(text, f"{leads_run}{is_name}({capitalised}){gap}{is_name}", "$1")
+    return F.array_distinct(F.array(text, joined))
+
+
+def _items(benchmark: DataFrame, window: int, lexicon: Lexicon) -> DataFrame:
+    """Each item's readings, and the item in either case alone, where no name can be recognised."""
+    spellings = F.array_union(
+        _readings(F.col("text"), lexicon), F.array(F.lower("text"), F.upper("text"))
+    )
     return (
         benchmark.select("item_id", F.explode(spellings).alias("text"))
         .select("item_id", tokens_of(F.col("text")).alias("tokens"))
         .withColumn("length", F.least(F.size("tokens"), F.lit(window)))
-        .where(F.col("length") >= min_tokens)
+        .where("length > 0")
     )
 
 
@@ -162,56 +203,91 @@ def _starts(tokens: Column, length: Column, step: int) -> Column:
     return F.when(last >= 1, F.sequence(F.lit(1), last, F.lit(step)))
 
 
-def _seeds(length: int, step: int, lexicon: Lexicon) -> Column:
-    return let(
+def _all_seeds(items: DataFrame, bands: Sequence[_Band], lexicon: Lexicon) -> DataFrame:
+    def of_own_band(template: Column) -> Column:
+        length = F.col("length")
+        return F.coalesce(*(F.when(length.isin(b.lengths), b.seeds(template, 1)) for b in bands))
+
+    seeds = let(template_of(F.col("tokens"), lexicon), of_own_band)
+    return items.select(F.explode_outer(seeds).alias("seed")).distinct()
+
+
+def _seeds_in_context(docs: DataFrame, bands: Sequence[_Band], lexicon: Lexicon) -> DataFrame:
+    """Each ``seed`` of a document, with the ``tokens`` of its band's windows that contain it."""
+    per_band = let(
         template_of(F.col("tokens"), lexicon),
-        lambda template: F.transform(
-            _starts(template, F.lit(length), step),
-            lambda start: F.xxhash64(F.slice(template, start, length)),
-        ),
+        lambda template: F.array(*(band.seeds(template, band.step) for band in bands)),
+    )
+    start = F.col("number") * _of_band([band.step for band in bands]) + 1
+    first = F.greatest(start - _of_band([band.margin for band in bands]), F.lit(1))
+    context = F.slice("tokens", first, _of_band([b.seed_length + 2 * b.margin for b in bands]))
+    reading = [*KEY, "reading"]
+    # An inner explode would make Spark compute its input once more, to skip rows without any.
+    return (
+        keyed(docs, readings=_readings(F.col("text"), lexicon))
+        .select(*KEY, F.posexplode_outer("readings").alias("reading", "text"))
+        .withColumn("tokens", tokens_of(F.col("text")))
+        .withColumn("per_band", per_band)
+        .select(*reading, "tokens", F.posexplode_outer("per_band").alias("band", "seeds"))
+        .select(*reading, "tokens", "band", F.posexplode_outer("seeds").alias("number", "seed"))
+        .select(*reading, "band", "seed", first.alias("context_start"), context.alias("tokens"))
     )
 
 
-def _seeds_in_context(
-    docs: DataFrame, seed_length: int, lengths: Sequence[int], lexicon: Lexicon
-) -> DataFrame:
-    """Each ``seed`` of a document, with the ``tokens`` of all windows that contain it."""
-    step, margin = lengths[0] - seed_length + 1, lengths[-1] - seed_length
-    first = F.greatest(F.col("number") * step + 1 - margin, F.lit(1))
-    context = F.slice("tokens", first, seed_length + 2 * margin)
+def _of_band(values: list) -> Column:
+    return F.lit(values)[F.col("band")]
+
+
+def _windows(rows: DataFrame, lengths: Column, lexicon: Lexicon) -> DataFrame:
+    """Each window of ``tokens``, with a hash of its ``wording`` and a row for each ``pattern``."""
+    whole = {"plain": _lower(F.col("tokens")), "template": template_of(F.col("tokens"), lexicon)}
     return (
-        keyed(docs, tokens=tokens_of(F.col("text")))
-        .withColumn("seeds", _seeds(seed_length, step, lexicon))
-        # An inner explode would make Spark compute all seeds once more, to skip rows without any.
-        .select(*KEY, "tokens", F.posexplode_outer("seeds").alias("number", "seed"))
-        .select(*KEY, "seed", first.alias("context_start"), context.alias("tokens"))
+        rows.withColumns(whole)
+        .withColumn("length", F.explode(lengths))
+        .withColumn("offset", F.explode(_starts(F.col("plain"), F.col("length"), 1)))
+        .withColumns({name: F.slice(name, F.col("offset"), F.col("length")) for name in whole})
+        .withColumns({"wording": F.xxhash64("plain"), "pattern": _patterns()})
+        .withColumn("pattern", F.explode_outer("pattern"))
+        .drop("tokens", *whole)
     )
 
 
-def _windows(rows: DataFrame, lengths: Column, lexicon: Lexicon) -> DataFrame:
-    """Describe each window of ``tokens`` by hashes of its ``template``, ``slots`` and ``wording``.
+def _patterns() -> Column:
+    """Hashes of which two windows share one just if one is the other with its values changed.
 
     ``slots`` says for every token where it first occurs in the window. Two windows of one template
-    agree in that exactly if their values correspond one to one (Baker's parameterised match).
+    agree in that exactly if their values correspond one to one (Baker's parameterised match). Where
+    placeholders abound, there is a hash for each choice of kinds that is few enough to vary.
     """
     plain, template = F.col("plain"), F.col("template")
     slots = F.transform(plain, lambda token: F.array_position(plain, token))
-    placeholders = F.size(F.filter(template, lambda token: token.startswith("<")))
-    whole = {"plain": _lower(F.col("tokens")), "template": template_of(F.col("tokens"), lexicon)}
+
+    def varying(*kinds: str) -> Column:
+        fixed = F.zip_with(template, plain, lambda kind, token: F.when(~kind.isin(*kinds), token))
+        are_few = 2 * F.size(F.filter(template, lambda kind: kind.isin(*kinds))) < F.size(template)
+        return F.when(are_few, F.xxhash64(template, slots, fixed))
+
+    some = [varying(*kinds) for count in (1, 2) for kinds in combinations(PLACEHOLDERS, count)]
+    return let(
+        varying(*PLACEHOLDERS),
+        lambda widest: F.when(widest.isNull(), F.array(*some)).otherwise(F.array(widest)),
+    )
+
+
+def _per_document(matches: DataFrame) -> DataFrame:
+    start = F.col("context_start") + F.col("offset")
+    counts = {
+        "windows": F.size(F.collect_set(start)),
+        "verbatim": F.size(F.collect_set(F.when(F.isnotnull("same"), start))),
+        "length": F.max("length"),
+    }
+    items = F.collect_set(F.coalesce("same", "alike")["item_id"]).alias("items")
+    all_items = F.sort_array(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items")
     return (
-        rows.withColumns(whole)
-        .withColumn("length", F.explode(lengths))
-        .withColumn("offset", F.explode(_starts(plain, F.col("length"), 1)))
-        .withColumns({name: F.slice(name, F.col("offset"), F.col("length")) for name in whole})
-        .withColumns(
-            {
-                "specific": 2 * placeholders < F.col("length"),
-                "template": F.xxhash64(template),
-                "slots": F.xxhash64(slots),
-                "wording": F.xxhash64(plain),
-            }
-        )
-        .drop("tokens", "plain")
+        matches.groupBy(*KEY, "reading")
+        .agg(items, *(count.alias(name) for name, count in counts.items()))
+        .groupBy(*KEY)
+        .agg(all_items, *(F.max(name).alias(name) for name in counts))
     )
 
 

@@ -95,9 +95,9 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds a benchmark item, as written or with other values."""
     benchmark = read_corpus_table(spark, data_dir, "benchmark")
-    return find_benchmark_leaks(read_corpus_table(spark, data_dir), benchmark).select(
-        "doc_id", "contaminated", "leaked_windows", "verbatim_windows", "leaked_items"
-    )
+    leaks = find_benchmark_leaks(read_corpus_table(spark, data_dir), benchmark)
+    counts = ("leaked_windows", "verbatim_windows", "matched_tokens")
+    return leaks.select("doc_id", "contaminated", *counts, "leaked_items")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

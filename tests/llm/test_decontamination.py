@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 
 from pressbox.llm.decontamination import drop_benchmark_leaks, find_benchmark_leaks
@@ -31,7 +33,8 @@ def test_changed_values_are_caught_if_they_are_consistent(spark, setting, broadc
         (ITEM.replace("mill", "shop"), 0, 0, []),
         (f"{SHORT_ITEM}? {ITEM}", 5, 5, [1, 2]),
         (SHORT_ITEM.removesuffix(" night"), 0, 0, []),
-        ("true or false", 0, 0, []),
+        ("true or false", 1, 1, [3]),
+        (QUESTION.format("Mary Ann", "3", "miles", "Quinn Lee", "Mary\nAnn"), 4, 0, [1]),
     ]
     rows = [(n, f"{prose(n, n + 20)} {case[0]} {prose(50, 9)}") for n, case in enumerate(cases)]
     items = benchmark(spark, (1, ITEM), (9, ITEM), (2, SHORT_ITEM), (3, "true or false"))
@@ -57,6 +60,63 @@ def test_a_row_of_numbers_counts_only_verbatim(spark):
     assert set(keyed(kept, "doc_id")) == {50}
 
 
+def test_short_items_count_and_can_be_waived(spark):
+    question = "What is the capital city of Australia?"
+    items = benchmark(spark, (1, question), (2, "zugzwang"), (3, ITEM), (4, "?!"))
+    docs = documents(spark, enumerate([question, f"{prose(1, 30)} zugzwang", prose(2, 30)]))
+    found = find_benchmark_leaks(docs, items)
+    assert set(counted(found, "doc_id", "matched_tokens")) == {(0, 7), (1, 1), (2, 0)}
+    assert set(keyed(drop_benchmark_leaks(docs, items, min_tokens=2), "doc_id")) == {1, 2}
+
+
+def test_unchanged_units_are_evidence(spark):
+    task = "Convert {} {} to miles and {} kg to pounds"
+    docs = documents(spark, enumerate([task.format(7, "km", 9), task.format(7, "cm", 9)]))
+    kept = drop_benchmark_leaks(docs, benchmark(spark, (1, task.format(5, "km", 3))))
+    assert set(keyed(kept, "doc_id")) == {1}
+
+
+def test_templates_and_slots_equal_a_comparison_of_all_windows(spark):
+    values = {"number": ["1", "2.5", "ten"], "unit": ["km", "kg", "%"], "name": ["Ann", "Bo", "Cy"]}
+    kind_of = {value: kind for kind, own in values.items() for value in own}
+    dice, window = random.Random(1), 9
+
+    def random_tokens(count: int) -> list[str]:
+        return dice.choices([*kind_of, *"wxyz" * 2], k=count)
+
+    def altered(tokens: list[str]) -> list[str]:
+        kinds = dice.sample(sorted(values), dice.randrange(4))
+        swaps = {a: b for k in kinds for a, b in zip(values[k], dice.choices(values[k], k=3))}
+        return [swaps.get(token, token) for token in tokens]
+
+    def corresponds(own: list[str], other: list[str]) -> bool:
+        pairs = set(zip(own, other))
+        changed = {kind_of.get(a, a) for a, b in pairs if a != b}
+        return (
+            all(kind_of.get(a, a) == kind_of.get(b, b) for a, b in pairs)
+            and len(pairs) == len(set(own)) == len(set(other))
+            and 2 * sum(kind_of.get(token) in changed for token in own) < len(own)
+        )
+
+    def leaks(tokens: list[str]) -> tuple[int, int]:
+        found = {
+            (at, len(own))
+            for own in known
+            for at in range(len(tokens) - len(own) + 1)
+            if corresponds(own, tokens[at : at + len(own)])
+        }
+        return len({at for at, _ in found}), max((length for _, length in found), default=0)
+
+    items = [random_tokens(size) for size in (1, 2, 3, 4, 5, 7, 8, 9, 12, 20)]
+    known = [own[at : at + window] for own in items for at in range(max(len(own) - window, 0) + 1)]
+    texts = [random_tokens(n % 7) + altered(items[n % 10]) + random_tokens(3) for n in range(300)]
+    docs = documents(spark, enumerate(map(", ".join, texts)))
+    found = find_benchmark_leaks(docs, benchmark(spark, *enumerate(map("; ".join, items))), window)
+    assert set(counted(found, "doc_id", "leaked_windows", "matched_tokens")) == {
+        (n, *leaks(tokens)) for n, tokens in enumerate(texts)
+    }
+
+
 def test_seeds_miss_no_window_at_any_place(spark):
     item = prose(1, 40).split()
     cases = [(lead, size) for lead in range(16) for size in (12, 13, 14, 30)]
