@@ -1,4 +1,7 @@
-"""The standard wording of common licences and of the notices that point to them, by SPDX id."""
+"""The standard wording of common licences and of the notices that point to them, by SPDX id.
+
+Square brackets mark the words that tell a licence from its relatives, which a match must have.
+"""
 
 _BSD_TERMS = """
 Redistribution and use in source and binary forms, with or without modification, are permitted
@@ -57,8 +60,8 @@ THIS SOFTWARE.
 """
 
 _APACHE_HEADER = """
-Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
-compliance with the License. You may obtain a copy of the License at
+Licensed under the [Apache License], Version 2.0 (the "License"); you may not use this file except
+in compliance with the License. You may obtain a copy of the License at
 
 http://www.apache.org/licenses/LICENSE-2.0
 
@@ -68,16 +71,24 @@ implied. See the License for the specific language governing permissions and lim
 License.
 """
 
-_GPL_HEADER = """
-This program is free software: you can redistribute it and/or modify it under the terms of the GNU
-General Public License as published by the Free Software Foundation, either version {version} of
-the License, or (at your option) any later version.
+_GNU_HEADER = """
+This program is free software: you can redistribute it and/or modify it under the terms of the
+[{name}] as published by the Free Software Foundation, either [version {version}] of the License,
+or (at your option) any later version.
+"""
 
+_GNU_DISCLAIMER = """
 This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without
-even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU
-General Public License for more details.
+even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the {name}
+for more details.
+
+You should have received a copy of the {name} along with this program.
+"""
 
-You should have received a copy of the GNU General Public License along with this program.
+_CC0_WAIVER = """
+To the greatest extent permitted by, but not in contravention of, applicable law, Affirmer hereby
+overtly, fully, permanently, irrevocably and unconditionally waives, abandons, and surrenders all of
+Affirmer's Copyright and Related Rights and associated claims and causes of action
 """
 
 _MPL_HEADER = """
@@ -86,34 +97,67 @@ the MPL was not distributed with this file, You can obtain one at https://mozill
 """
 
 
-def _gpl(version: int) -> tuple[str, ...]:
-    return (
-        _GPL_HEADER.format(version=version),
-        f"This work is licensed under the GNU General Public License, version {version}.",
-    )
+def _notices(*names: str) -> tuple[str, ...]:
+    forms = ("[under the] [{}]", "[under the] terms of the [{}]")
+    return tuple(form.format(name) for name in names for form in forms)
 
 
-def _creative_commons(code: str, terms: str) -> tuple[str, ...]:
+def _gnu(code: str, name: str, version: str, date: str) -> tuple[str, ...]:
     return (
-        f"This work is licensed under a Creative Commons {terms} 4.0 International License.",
-        f"Licensed under CC {code} 4.0.",
+        _GNU_HEADER.format(name=name, version=version),
+        (_GNU_HEADER + _GNU_DISCLAIMER).format(name=name, version=version),
+        f"[{name}] [Version {version}, {date}]",
+        *_notices(f"{name}, version {version}", f"{name} v{version}", f"{code} v{version}"),
     )
 
 
+def _creative_commons(code: str, terms: str) -> dict[str, tuple[str, ...]]:
+    return {
+        f"CC-{code}-{version}": (
+            f"licensed under a Creative [Commons {terms} {version}] {reach} License",
+            f"under the Creative [Commons {terms} {version}]",
+            f"under [CC {code} {version}]",
+        )
+        for version, reach in (("3.0", "Unported"), ("4.0", "International"))
+    }
+
+
+_WORDINGS = {
+    "AGPL-3.0": _gnu("AGPL", "GNU Affero General Public License", "3", "19 November 2007"),
+    "Apache-2.0": (
+        _APACHE_HEADER,
+        "[Apache License Version 2.0, January 2004]",
+        *_notices("Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License"),
+    ),
+    "BSD-2-Clause": (
+        _BSD_TERMS + _BSD_DISCLAIMER,
+        *_notices("BSD 2-Clause License", "2-Clause BSD License"),
+    ),
+    "BSD-3-Clause": (
+        _BSD_TERMS + _BSD_ENDORSEMENT + _BSD_DISCLAIMER,
+        *_notices("BSD 3-Clause License", "3-Clause BSD License"),
+    ),
+    **_creative_commons("BY", "Attribution"),
+    **_creative_commons("BY-NC", "Attribution-NonCommercial"),
+    **_creative_commons("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+    **_creative_commons("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+    **_creative_commons("BY-ND", "Attribution-NoDerivatives"),
+    **_creative_commons("BY-SA", "Attribution-ShareAlike"),
+    "CC0-1.0": (_CC0_WAIVER, "[CC0 1.0] Universal", "under [CC0 1.0]"),
+    "GPL-2.0": _gnu("GPL", "GNU General Public License", "2", "June 1991"),
+    "GPL-3.0": _gnu("GPL", "GNU General Public License", "3", "29 June 2007"),
+    "ISC": (_ISC, *_notices("ISC License")),
+    "LGPL-2.1": _gnu("LGPL", "GNU Lesser General Public License", "2.1", "February 1999"),
+    "LGPL-3.0": _gnu("LGPL", "GNU Lesser General Public License", "3", "29 June 2007"),
+    "MIT": (_MIT, *_notices("MIT License")),
+    "MPL-2.0": (
+        _MPL_HEADER,
+        *_notices("Mozilla Public License 2.0", "Mozilla Public License, version 2.0"),
+    ),
+    "Unlicense": ("This is free and [unencumbered software] released into the public domain.",),
+}
+
 TEMPLATES = {
-    "Apache-2.0": (_APACHE_HEADER, "Licensed under the Apache License, Version 2.0."),
-    "BSD-2-Clause": (_BSD_TERMS + _BSD_DISCLAIMER,),
-    "BSD-3-Clause": (_BSD_TERMS + _BSD_ENDORSEMENT + _BSD_DISCLAIMER,),
-    "CC-BY-4.0": _creative_commons("BY", "Attribution"),
-    "CC-BY-NC-4.0": _creative_commons("BY-NC", "Attribution-NonCommercial"),
-    "CC-BY-NC-ND-4.0": _creative_commons("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
-    "CC-BY-NC-SA-4.0": _creative_commons("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
-    "CC-BY-ND-4.0": _creative_commons("BY-ND", "Attribution-NoDerivatives"),
-    "CC-BY-SA-4.0": _creative_commons("BY-SA", "Attribution-ShareAlike"),
-    "GPL-2.0": _gpl(2),
-    "GPL-3.0": _gpl(3),
-    "ISC": (_ISC, "Released under the ISC License.", "Licensed under the ISC License."),
-    "LicenseRef-All-Rights-Reserved": ("All rights reserved.",),
-    "MIT": (_MIT, "Released under the MIT License.", "Licensed under the MIT License."),
-    "MPL-2.0": (_MPL_HEADER,),
+    **{name: (*own, f"[SPDX-License-Identifier: {name}]") for name, own in _WORDINGS.items()},
+    "LicenseRef-All-Rights-Reserved": ("[All rights reserved]",),
 }

@@ -1,12 +1,16 @@
 """Find licence texts and notices, by the Dice coefficient of their word bigrams with templates.
 
-A licence is usually a small part of its document, so passages are compared: the whole text, each
-paragraph, line and sentence, and each run of lines that are mostly worded like some template.
+A licence is usually a small part of its document. So the text is first narrowed to passages: runs
+of bigrams that occur in some template, with only short gaps. Size bounds rule out most templates
+for a passage, and a window of each remaining one's length slides over it. Related licences are
+worded alike, so the matches compete, and no word is put down to two of them.
+
 The scan is one expression per row, without a shuffle.
 """
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
@@ -17,36 +21,51 @@ from pyspark.sql import functions as F
 from pressbox.llm.frames import let, with_results
 from pressbox.llm.license_templates import TEMPLATES
 
-Template = tuple[str, list[str]]
+# A passage ends where its next known bigram is further away than this, and has a margin of others.
+MAX_GAP = 10
+MARGIN = 2
 
+_TEMPLATES = """array<struct<
+    license: string, bigrams: array<string>, essential: array<string>, length: int, needed: int
+>>"""
+# Sorted, the best comes first: ``rank`` is minus the product of ``dice`` and the bigrams matched.
+_CANDIDATES = "array<struct<rank: double, license: string, first: int, last: int, dice: double>>"
 _MATCHES = "array<struct<license: string, dice: double>>"
 
 
 def scan_licenses(
     docs: DataFrame, templates: Mapping[str, Sequence[str]] = TEMPLATES, threshold: float = 0.8
 ) -> DataFrame:
-    """Add ``licenses``, each one that a passage matches, and the best ``license`` and its ``dice``.
+    """Add the ``licenses`` that a text holds, and of these the main ``license`` and its ``dice``.
+
+    ``templates`` gives the wordings of each licence. A match must have all words that a wording
+    puts in square brackets, such as its version. Case, punctuation, layout and the spelling
+    "licence" are ignored. Matches rank by their Dice coefficient times the number of bigrams
+    matched, so a whole licence beats a short notice; ties go by name, then by place.
 
-    ``templates`` gives the wordings of each licence. Case, punctuation, layout and the spelling
-    "licence" are ignored. Matches are listed by falling Dice coefficient, ties by name. Without a
-    match, as for a null, empty or one-word text, the list is empty, ``license`` is null and
-    ``dice`` is 0. Every row is judged whole and on its own; an empty table gives no rows.
+    Without a match, as for a null, empty or one-word text, the list is empty, ``license`` is null
+    and ``dice`` is 0. Every row, however long, is judged whole and on its own. An empty table gives
+    no rows.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1")
-    least = Fraction(str(threshold))
-    known = _normalised(docs.sparkSession, templates)
-    matches = F.when(
-        _has_any(F.col("text"), _telltales(known, least)),
-        _best_per_license(
-            F.flatten(
-                F.transform(_passages(F.col("text"), known), lambda one: _match(one, known, least))
-            )
-        ),
-    ).otherwise(F.array().cast(_MATCHES))
+    known = _normalised(docs.sparkSession, templates, Fraction(str(threshold)))
+    telltales = _telltales(known)
+
+    def matches_among(bigrams: Column) -> Column:
+        passages = F.filter(
+            _passages(bigrams, known), lambda own: F.exists(own, lambda one: one.isin(telltales))
+        )
+        winners = F.transform(passages, lambda own: _winners(_candidates(own, known, threshold)))
+        return _best_per_license(F.flatten(winners))
+
+    def matches_in(words: Column) -> Column:
+        found = F.when(_has_any(words, telltales), let(_bigrams(words), matches_among))
+        return found.otherwise(F.array().cast(_MATCHES))
+
     return with_results(
         docs,
-        matches,
+        let(_words(F.col("text")), matches_in),
         lambda found: {
             "license": F.get(found, 0)["license"],
             "dice": F.zeroifnull(F.get(found, 0)["dice"]),
@@ -60,99 +79,137 @@ def _words(text: Column) -> Column:
     return F.regexp_extract_all(plain, F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
-def _bigrams(text: Column) -> Column:
-    def distinct_pairs(words: Column) -> Column:
-        pairs = F.transform(words, lambda word, at: _bigram(words, word, at))
-        return F.array_distinct(F.array_compact(pairs))
-
-    return let(_words(text), distinct_pairs)
+def _bigrams(words: Column) -> Column:
+    return F.array_compact(F.transform(words, lambda word, at: _bigram(words, word, at)))
 
 
 def _bigram(words: Column, word: Column, at: Column) -> Column:
     return F.concat(word, F.lit(" "), F.get(words, at + 1))
 
 
-def _normalised(spark: SparkSession, templates: Mapping[str, Sequence[str]]) -> list[Template]:
-    """The bigrams of every wording, made by the very expression that documents go through."""
-    names = [name for name, wordings in templates.items() for _ in wordings]
-    texts = F.lit([text for wordings in templates.values() for text in wordings])
-    (bigrams,) = spark.range(1).select(F.transform(texts.cast("array<string>"), _bigrams)).first()
-    if not bigrams or not all(bigrams):
-        raise ValueError("There must be templates, and each needs two words at least")
-    return list(zip(names, bigrams))
+def _normalised(
+    spark: SparkSession, templates: Mapping[str, Sequence[str]], least: Fraction
+) -> list[dict]:
+    """Each wording's bigrams, made as those of documents are, and how many are ``needed``."""
 
+    def bigrams_of(text: Column) -> Column:
+        return let(_words(text), _bigrams)
 
-def _telltales(templates: list[Template], least: Fraction) -> set[str]:
-    """Bigrams of which every match has one: more of each template than a match can lack."""
+    def all_and_essential(text: Column) -> Column:
+        bracketed = F.regexp_extract_all(text, F.lit(r"\[([^\]]*)\]"))
+        return F.array(bigrams_of(text), F.flatten(F.transform(bracketed, bigrams_of)))
+
+    names = [name for name, wordings in templates.items() for _ in wordings]
+    texts = _constant([text for own in templates.values() for text in own], "array<string>")
+    (found,) = spark.range(1).select(F.transform(texts, all_and_essential)).first()
+    if not found or not all(bigrams for bigrams, _ in found):
+        raise ValueError("There must be templates, and each needs two words at least")
+    return [
+        {
+            "license": name,
+            "bigrams": sorted(set(bigrams)),
+            "essential": essential,
+            "length": len(bigrams),
+            "needed": math.ceil(len(set(bigrams)) * least / (2 - least)),
+        }
+        for name, (bigrams, essential) in zip(names, found)
+    ]
+
+
+def _telltales(templates: list[dict]) -> list[str]:
+    """Bigrams of which every match has one: an essential one, or more than a match can lack."""
     telltales = set()
-    for _, bigrams in templates:
-        may_lack = len(bigrams) - math.ceil(len(bigrams) * least / (2 - least))
-        telltales.update(sorted(bigrams, key=len, reverse=True)[: may_lack + 1])
-    return telltales
+    for template in templates:
+        may_lack = 0 if template["essential"] else len(template["bigrams"]) - template["needed"]
+        longest_first = sorted(template["essential"] or template["bigrams"], key=len, reverse=True)
+        telltales.update(longest_first[: may_lack + 1])
+    return sorted(telltales)
 
 
-def _has_any(text: Column, bigrams: set[str]) -> Column:
+def _has_any(words: Column, bigrams: list[str]) -> Column:
     openers = sorted({bigram.split(" ")[0] for bigram in bigrams})
 
-    def among(words: Column) -> Column:
-        def opens_one(word: Column, at: Column) -> Column:
-            return word.isin(openers) & _bigram(words, word, at).isin(sorted(bigrams))
+    def opens_one(word: Column, at: Column) -> Column:
+        return word.isin(openers) & _bigram(words, word, at).isin(bigrams)
 
-        return F.size(F.filter(words, opens_one)) > 0
+    return F.size(F.filter(words, opens_one)) > 0
 
-    return let(_words(text), among)
 
+def _passages(bigrams: Column, templates: list[dict]) -> Column:
+    vocabulary = sorted({bigram for template in templates for bigram in template["bigrams"]})
 
-def _passages(text: Column, templates: list[Template]) -> Column:
-    vocabulary = sorted({bigram for _, bigrams in templates for bigram in bigrams})
+    def with_margin(first: Column, last: Column) -> Column:
+        start = F.greatest(first - MARGIN, F.lit(0))
+        return F.slice(bigrams, start + 1, last + MARGIN - start + 1)
 
-    def mostly_known(bigrams: Column) -> Column:
-        return 2 * F.size(F.filter(bigrams, lambda one: one.isin(vocabulary))) >= F.size(bigrams)
+    def between_gaps(places: Column) -> Column:
+        def beside_gap(side: int) -> Column:
+            def is_far(place: Column, at: Column) -> Column:
+                return ~(F.abs(F.get(places, at + side) - place) <= MAX_GAP).eqNullSafe(True)
 
-    lines = F.split(text, r"\R")
-    worded_alike = F.transform(
-        lines, lambda line: F.when(let(_bigrams(line), mostly_known), line).otherwise("\n")
-    )
-    runs = F.split(F.array_join(worded_alike, " "), "\n")
-    paragraphs = F.split(text, r"\n[^\p{L}\p{N}\n]*+\n")
-    sentences = F.split(text, r"[.!?]\s|\R")
-    return F.array_distinct(F.concat(F.array(text), runs, paragraphs, lines, sentences))
-
-
-def _match(passage: Column, templates: list[Template], least: Fraction) -> Column:
-    """The templates that a passage matches. Those of too different a size are not compared."""
-    table = F.array(
-        *(
-            F.struct(F.lit(name).alias("name"), F.split(F.lit(",".join(pairs)), ",").alias("pairs"))
-            for name, pairs in templates
-        )
-    )
+            return F.filter(places, is_far)
+
+        return F.zip_with(beside_gap(-1), beside_gap(1), with_margin)
+
+    known = F.transform(bigrams, lambda bigram, at: F.when(bigram.isin(vocabulary), at))
+    return let(F.array_compact(known), between_gaps)
+
+
+def _candidates(passage: Column, templates: list[dict], threshold: float) -> Column:
+    """Each template's best window in a passage, if that is a match."""
+
+    def best_window(template: Column) -> Column:
+        def scored(first: Column) -> Column:
+            window = F.slice(passage, first, template["length"])
+            return let(F.array_distinct(window), lambda own: as_match(own, first))
+
+        def as_match(window: Column, first: Column) -> Column:
+            def given(overlap: Column) -> Column:
+                dice = 2 * overlap / (F.size(window) + F.size(template["bigrams"]))
+                is_named = F.size(F.array_except(template["essential"], window)) == 0
+                span = (first, first + template["length"])
+                match = F.struct(-dice * overlap, template["license"], *span, dice)
+                return F.when((dice >= threshold) & is_named, match)
 
-    def compare(bigrams: Column) -> Column:
-        def dice(overlap: Column, template: Column) -> Column:
-            return 2 * overlap / (F.size(bigrams) + F.size(template["pairs"]))
+            return let(F.size(F.array_intersect(window, template["bigrams"])), given)
 
-        def in_reach(template: Column) -> Column:
-            smaller = F.least(F.size(bigrams), F.size(template["pairs"]))
-            return dice(smaller, template) >= float(least)
+        last_start = F.greatest(F.size(passage) - template["length"] + 1, F.lit(1))
+        return F.array_min(F.transform(F.sequence(F.lit(1), last_start), scored))
 
-        def score(template: Column) -> Column:
-            overlap = F.size(F.array_intersect(bigrams, template["pairs"]))
-            return F.struct(template["name"], dice(overlap, template))
+    def in_reach(distinct: Column) -> Column:
+        def could_match(template: Column) -> Column:
+            is_named = F.forall(template["essential"], lambda one: F.array_contains(distinct, one))
+            shared, needed = F.array_intersect(distinct, template["bigrams"]), template["needed"]
+            return (F.size(distinct) >= needed) & is_named & (F.size(shared) >= needed)
 
-        scores = F.transform(F.filter(table, in_reach), score).cast(_MATCHES)
-        return F.filter(scores, lambda match: match["dice"] >= float(least))
+        return F.filter(_constant(templates, _TEMPLATES), could_match)
 
-    return let(_bigrams(passage), compare)
+    windows = F.transform(let(F.array_distinct(passage), in_reach), best_window)
+    return F.array_compact(windows).cast(_CANDIDATES)
 
 
-def _best_per_license(matches: Column) -> Column:
-    def sort_key(match: Column) -> Column:
-        return F.struct((-match["dice"]).alias("rank"), match.alias("match"))
+def _winners(candidates: Column) -> Column:
+    """From the best down, the candidates that share no word with one already taken."""
 
+    def admit(taken: Column, one: Column) -> Column:
+        def overlaps(other: Column) -> Column:
+            return (other["first"] <= one["last"]) & (one["first"] <= other["last"])
+
+        return F.when(F.exists(taken, overlaps), taken).otherwise(F.array_append(taken, one))
+
+    return F.aggregate(F.sort_array(candidates), F.array().cast(_CANDIDATES), admit)
+
+
+def _best_per_license(winners: Column) -> Column:
     def first_of_each(ranked: Column) -> Column:
-        names = ranked["license"]
-        return F.filter(ranked, lambda one, at: F.array_position(names, one["license"]) == at + 1)
+        def best(name: Column) -> Column:
+            return F.struct(name, F.filter(ranked, lambda one: one["license"] == name)[0]["dice"])
+
+        return F.transform(F.array_distinct(ranked["license"]), best).cast(_MATCHES)
+
+    return let(F.sort_array(winners), first_of_each)
+
 
-    ranked = F.sort_array(F.transform(F.array_distinct(matches), sort_key))["match"]
-    return let(ranked, first_of_each)
+def _constant(value: list, kind: str) -> Column:
+    """A large constant as a single node of the plan, which is folded before any task runs."""
+    return F.from_json(F.lit(json.dumps(value)), kind)

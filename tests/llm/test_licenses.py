@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import random
+import re
 import textwrap
 from itertools import pairwise
 
 import pytest
 
 from pressbox.llm.license_templates import TEMPLATES
-from pressbox.llm.licenses import scan_licenses
+from pressbox.llm.licenses import MARGIN, MAX_GAP, scan_licenses
 from tests.builders import keyed
 from tests.llm.corpus import assert_keeps_clashing_columns, counted, documents, prose, with_clashes
 
@@ -39,25 +40,83 @@ def test_licences_inside_other_text(spark):
     assert 0.9 < found[0]["dice"] < 1
 
 
+def test_only_the_licence_that_is_there_is_named(spark):
+    reserved, gnu = "LicenseRef-All-Rights-Reserved", "This work is licensed under the GNU"
+    commons = "This work is licensed under a Creative Commons {} International License."
+    lesser = TEMPLATES["LGPL-2.1"][1].replace("program", "library")
+    cases = {
+        f"{gnu} General Public License, version 3.": ["GPL-3.0"],
+        f"{gnu} General Public License, version 1.": [],
+        f"{gnu} Lesser General Public License, version 3.": ["LGPL-3.0"],
+        f"{gnu} Affero General Public License v3.0.": ["AGPL-3.0"],
+        lesser: ["LGPL-2.1"],
+        "GNU LESSER GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007\nIt incorporates the terms and "
+        "conditions of version 3 of the GNU General Public License.": ["LGPL-3.0"],
+        commons.format("Attribution 4.0"): ["CC-BY-4.0"],
+        commons.format("Attribution-NonCommercial 4.0"): ["CC-BY-NC-4.0"],
+        commons.format("Attribution 2.5"): [],
+        "Creative Commons Legal Code\n\nCC0 1.0 Universal": ["CC0-1.0"],
+        f"Wren. All rights reserved. {TEMPLATES['BSD-3-Clause'][0]}": ["BSD-3-Clause", reserved],
+        TEMPLATES["ISC"][0] + TEMPLATES["BSD-2-Clause"][0]: ["BSD-2-Clause", "ISC"],
+        "This project is licensed under the MIT License.": ["MIT"],
+        "// SPDX-License-Identifier: MIT\nint main() {}": ["MIT"],
+        "We met under the MIT dome. This project is licensed under the Ashby License.": [],
+    }
+    found = scan_licenses(documents(spark, enumerate(cases))).collect()
+    assert {row.text: [match.license for match in row.licenses] for row in found} == cases
+
+
+def by_every_window(text: str, templates: dict, threshold: float) -> list[tuple]:
+    """Hold every window of every passage against every template, without any pruning."""
+
+    def bigrams(text: str) -> list[tuple]:
+        return list(pairwise(re.findall(r"\w+", text)))
+
+    wordings = [(name, each) for name, own in templates.items() for each in own]
+    vocabulary, spans, winners = {one for _, each in wordings for one in bigrams(each)}, [], []
+    for at in (at for at, one in enumerate(bigrams(text)) if one in vocabulary):
+        spans.append((spans.pop()[0] if spans and at - spans[-1][1] <= MAX_GAP else at, at))
+    for first, last in spans:
+        passage = bigrams(text)[max(first - MARGIN, 0) : last + MARGIN + 1]
+        candidates, used = [], set()
+        for name, wording in wordings:
+            own, length, matches = set(bigrams(wording)), len(bigrams(wording)), []
+            essential = {one for part in re.findall(r"\[.*?\]", wording) for one in bigrams(part)}
+            for start in range(max(len(passage) - length, 0) + 1):
+                window = set(passage[start : start + length])
+                dice = 2 * len(window & own) / (len(window) + len(own))
+                if dice >= threshold and essential <= window:
+                    matches.append((-dice * len(window & own), name, start, start + length, dice))
+            candidates += sorted(matches)[:1]
+        for match in sorted(candidates):
+            if used.isdisjoint(words := range(match[2], match[3] + 1)):
+                used.update(words)
+                winners.append(match)
+    best = {}
+    for _, name, *_, dice in sorted(winners):
+        best.setdefault(name, dice)
+    return list(best.items())
+
+
 @pytest.mark.parametrize("threshold", [0.5, 0.8])
 def test_pruning_loses_no_match(spark, threshold):
     dice = random.Random(1)
     templates = {f"T{size}": [prose(size, size)] for size in (3, 6, 11, 30)}
-    texts = []
-    for _ in range(400):
-        words = dice.choice(list(templates.values()))[0].split()
-        kept = [word for word in words[dice.randrange(len(words) // 2) :] if dice.random() > 0.05]
-        texts.append(" ".join(kept + prose(dice.random(), dice.randrange(len(words))).split()))
+    templates |= {f"V{n}": [f"{prose(11, 11)} [version {n}]", prose(n, 5) * 2] for n in (1, 2)}
+    wordings = [each for own in templates.values() for each in own]
 
-    def matches(text: str) -> dict[str, float]:
-        own = set(pairwise(text.split()))
-        theirs = {name: set(pairwise(wording.split())) for name, (wording,) in templates.items()}
-        scores = {name: 2 * len(own & one) / (len(own) + len(one)) for name, one in theirs.items()}
-        return {name: score for name, score in scores.items() if score >= threshold}
+    def damaged() -> str:
+        words = dice.choice(wordings).split()
+        kept = [word for word in words[dice.randrange(len(words) // 2) :] if dice.random() > 0.05]
+        return " ".join(kept + prose(dice.random(), dice.randrange(len(words))).split())
 
+    texts = [". ".join(damaged() for _ in range(n % 3 + 1)) for n in range(400)]
     scanned = scan_licenses(documents(spark, enumerate(texts)), templates, threshold).collect()
     assert 40 < sum(bool(row.licenses) for row in scanned) < 400
-    assert all(dict(row.licenses) == matches(row.text) for row in scanned)
+    for row in scanned:
+        expected = by_every_window(row.text, templates, threshold)
+        assert row.licenses == expected
+        assert (row.license, row.dice) == (expected[0] if expected else (None, 0))
 
 
 def test_nulls_repeated_rows_and_clashing_columns(spark):

@@ -64,10 +64,22 @@ def test_just_the_documents_with_a_benchmark_item_are_contaminated(spark, larger
     assert expected and set(keyed(found, "doc_id")) == expected
 
 
-def test_just_the_documents_with_a_notice_have_a_licence(spark, larger_data, docs):
-    expected = {n for n, row in docs.items() if re.search("License|rights reserved", row["text"])}
-    found = queries.license_scan(spark, larger_data).where("license IS NOT NULL")
-    assert expected and set(keyed(found, "doc_id")) == expected
+def test_each_document_has_just_the_licences_of_its_notices(spark, larger_data, docs):
+    notices = {
+        "Apache-2.0": "Apache License",
+        "CC-BY-SA-4.0": "Attribution-ShareAlike 4.0",
+        "CC-BY-NC-4.0": "Attribution-NonCommercial 4.0",
+        "CC-BY-4.0": "Attribution 4.0",
+        "GPL-3.0": "General Public License, version 3",
+        "LicenseRef-All-Rights-Reserved": "rights reserved",
+        "MIT": "MIT License",
+    }
+    found = keyed(queries.license_scan(spark, larger_data).where("license IS NOT NULL"), "doc_id")
+    assert {n: set(row["licenses"]) for n, row in found.items()} == {
+        n: {name for name, words in notices.items() if words in row["text"]}
+        for n, row in docs.items()
+        if re.search("License|rights reserved", row["text"])
+    } != {}
 
 
 def test_every_source_comes_near_its_target(spark, larger_data, docs):
