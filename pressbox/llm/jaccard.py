@@ -14,6 +14,10 @@ Only pairs that could link are counted, and no step that rules out the others ca
    Similarity Joins for Near Duplicate Detection", 2008).
 4. The sets that list such a shingle are compared with a few pivots at a time, and never once they
    are connected. A large group of near copies thus costs about one comparison per member.
+   Shingles that have the very same holders, as those of one passage do, share one list.
+5. A set's signature has a bit for each of 1,024 slivers of the order: whether it has an odd number
+   of shingles there. Each bit in which two differ proves a shingle that they do not share (Sandes
+   et al., "Bitmap Filter", 2020). This clears most pairs of templated texts before a segment moves.
 """
 
 from __future__ import annotations
@@ -28,7 +32,7 @@ from itertools import count, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pressbox.llm.arrays import (
@@ -50,6 +54,9 @@ from pressbox.operators.skew import lookup
 _PIVOT_GROWTH = 256
 # A shingle's list is compared in slices of about so many sets, which different tasks can take.
 _SLICE_SETS = 512
+# A signature has two to this power of bits, in words of 64.
+_SLIVER_BITS = 10
+_SIGNATURE_WORDS = 2**_SLIVER_BITS // 64
 
 
 def link_similar(
@@ -64,7 +71,7 @@ def link_similar(
 
     A null or blank text has an empty set and links with nothing. A row without an id links like any
     other, but names a component only if no member has one. Repeats of a row share their result.
-    An empty table gives no rows.
+    A text of any length is shingled whole. An empty table gives no rows.
     """
     return attach(
         docs,
@@ -160,7 +167,7 @@ def _distinct_sets(
     hopeful = attach(texts, screened.where("hopeful"), lambda found: {"size": found["size"]})
     members = save(_shingle(hopeful.where("size > 0"), shingle_words, Fraction(1)))
     sets = save(
-        members.groupBy("digest", "size")
+        members.groupBy("digest", "size", "signature")
         .agg(F.min(_seniority()).alias("leader"), F.first("shingles").alias("shingles"))
         .withColumn("node", F.monotonically_increasing_id())
     )
@@ -175,7 +182,7 @@ def _screen(
     # Half as much again as a link may lack leaves room for chance and for common phrases.
     leading = Fraction(min(fragments, math.floor(fragments * (1 - least) * 3 / 2) + 1), fragments)
     with workspace(texts.sparkSession) as save_briefly:
-        segments = _shingle(texts, shingle_words, leading).drop("digest")
+        segments = _shingle(texts, shingle_words, leading).drop("digest", "signature")
         segments = save_briefly(segments.withColumn("row", F.monotonically_increasing_id()))
         private = (
             segments.select("row", F.explode("shingles").alias("shingle"))
@@ -194,8 +201,8 @@ def _screen(
 def _shingle(texts: DataFrame, shingle_words: int, leading: Fraction) -> DataFrame:
     """Each set's ``size``, ``digest`` and ``shingles`` in the ``leading`` part of the order."""
     cut = partial(_shingle_sets, width=shingle_words, last=int(leading * 2**63) - 1)
-    columns = "doc_id long, variant long, size long, digest binary, shingles array<long>"
-    return texts.select(*KEY, "text").mapInArrow(cut, columns)
+    columns = "size long, digest binary, shingles array<long>, signature array<long>"
+    return texts.select(*KEY, "text").mapInArrow(cut, f"doc_id long, variant long, {columns}")
 
 
 def _shingle_sets(
@@ -205,16 +212,28 @@ def _shingle_sets(
         hashes, bounds = _shingle_hashes(batch["text"], width)
         sets = [_distinct(hashes[start:stop]) for start, stop in pairwise(bounds.tolist())]
         leads = [shingles[: shingles.searchsorted(last, "right")] for shingles in sets]
+        flat, lead_bounds = np.concatenate(leads), bounds_of(list(map(len, leads)))
         yield pa.record_batch(
             {
                 **{name: batch[name] for name in KEY},
                 "size": [len(shingles) for shingles in sets],
                 "digest": [hashlib.sha256(shingles).digest() for shingles in sets],
-                "shingles": list_array(np.concatenate(leads), bounds_of(list(map(len, leads)))),
+                "shingles": list_array(flat, lead_bounds),
+                "signature": _signatures(flat, lead_bounds),
             }
         )
 
 
+def _signatures(shingles: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The signatures of sorted sets that lie end to end."""
+    edges = np.arange(len(bounds)) * _SIGNATURE_WORDS
+    word, bit = np.divmod(shingles >> (63 - _SLIVER_BITS), 64)
+    word += edges[:-1].repeat(np.diff(bounds))
+    firsts, words = np.flatnonzero(changes(word)), np.zeros(edges[-1], np.int64)
+    words[word[firsts]] = np.bitwise_xor.reduceat(1 << bit, firsts)
+    return list_array(words, edges)
+
+
 def _shingle_hashes(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """A hash below ``2 ** 63`` for every shingle of the texts, and their bounds."""
     words, bounds = flat_words(pc.ascii_lower(texts.cast(pa.binary()).view(pa.string())))
@@ -238,9 +257,13 @@ def _distinct(values: np.ndarray) -> np.ndarray:
 def _connect(sets: DataFrame, least: Fraction, fragment_bits: int, save: Save) -> DataFrame:
     """The ``component`` of each ``node`` that has a link."""
     listings, links = save(_with_central_pivots(_rarest_shingles(sets, least, save), least)), []
+    verified: list[DataFrame] = []
     for passes in count(1):
-        candidates = save(_candidates(listings, least))
-        links.append(save(_verify(candidates, sets, least, fragment_bits)))
+        candidates = _candidates(listings, least)
+        if verified:
+            candidates = candidates.join(stack(verified), ["one", "other"], "left_anti")
+        verified.append(save(candidates))
+        links.append(save(_verify(verified[-1], sets, least, fragment_bits)))
         if passes == 1 or not links[-1].isEmpty():
             components = save(connected_components(stack(links), "one", "other"))
         waiting = listings.where("NOT pivot").drop("component", "members", "pivot")
@@ -259,22 +282,21 @@ def _rarest_shingles(sets: DataFrame, least: Fraction, save: Save) -> DataFrame:
     """List each set under the shared shingles that could be the rarest in common with a partner.
 
     ``rest`` counts the set's shingles from that one on, which bounds the overlap with the partner.
+    From here on, ``shingle`` is a hash of its holders. Should two hashes agree by chance, their
+    lists are merged, which adds candidates and loses none.
     """
-    entries = sets.select("node", "size", F.explode("shingles").alias("shingle"))
-    shared = save(entries.groupBy("shingle").count().where("count > 1"))
+    entries = sets.select("node", F.explode("shingles").alias("shingle"))
+    holders = (F.count("*").alias("count"), F.bit_xor(F.xxhash64("node")).alias("holders"))
+    shared = save(entries.groupBy("shingle").agg(*holders).where("count > 1"))
     needed = F.ceil(F.col("size") * least.numerator / least.denominator)
-    usable = F.greatest(F.size("by_rarity") - needed + 1, F.lit(0)).cast("int")
+    commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), F.desc("holders"))
     return save(
         entries.join(shared, "shingle")
-        .groupBy("node", "size")
-        .agg(F.sort_array(F.collect_list(F.struct("count", "shingle"))).alias("by_rarity"))
-        .select(
-            "node",
-            "size",
-            F.size("by_rarity").alias("shared"),
-            F.posexplode(F.slice("by_rarity.shingle", 1, usable)).alias("rarer", "shingle"),
-        )
-        .selectExpr("shingle", "node", "size", "bigint(shared - rarer) AS rest")
+        .groupBy("node", "count", "holders")
+        .agg(F.sum(F.count("*")).over(commonest_first).alias("rest"))
+        .join(sets.select("node", "size", "signature"), "node")
+        .where(F.col("rest") >= needed)
+        .selectExpr("holders AS shingle", "node", "size", "signature", "rest")
     )
 
 
@@ -327,9 +349,11 @@ def _candidates(listings: DataFrame, least: Fraction) -> DataFrame:
     meet = F.expr("a.shingle = b.shingle AND a.part = b.part AND a.component != b.component")
     once = F.expr("a.node < b.node OR NOT b.pivot")
     sizes = F.expr("a.size + b.size")
+    differing = (f"bit_count(a.signature[{n}] ^ b.signature[{n}])" for n in range(_SIGNATURE_WORDS))
+    bounds = (F.least("a.rest", "b.rest"), F.shiftright(sizes - F.expr(" + ".join(differing)), 1))
     return (
         pivots.alias("a")
-        .join(members.alias("b"), meet & once & _links(F.least("a.rest", "b.rest"), sizes, least))
+        .join(members.alias("b"), [meet, once, *(_links(bound, sizes, least) for bound in bounds)])
         .select(
             F.least("a.node", "b.node").alias("one"),
             F.greatest("a.node", "b.node").alias("other"),

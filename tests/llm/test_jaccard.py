@@ -112,6 +112,21 @@ def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkey
     assert sum(compared) < 10 * len(rows)
 
 
+def test_few_pairs_of_a_templated_family_are_verified_and_none_twice(spark, monkeypatch):
+    compared, verify, dice = [], jaccard._verify, random.Random(1)
+
+    def noting(candidates, *others):
+        compared.extend(candidates.select("one", "other").collect())
+        return verify(candidates, *others)
+
+    monkeypatch.setattr(jaccard, "_verify", noting)
+    slots = ([at for at in range(5, 300, 10) if dice.random() < 0.5] for _ in range(400))
+    rows = [(n, edited(prose(1, 300), *own)) for n, own in enumerate(slots)]
+    linked = link_similar(documents(spark, rows), 4, 0.85)
+    assert counted(linked, *COLUMNS) == by_all_pairs(rows, 4, 85)
+    assert 0 < len(set(compared)) == len(compared) < len(rows)
+
+
 def test_one_row_of_each_group_stays_unchanged(spark):
     base = prose(1, 200)
     rows = [(2, base), (2, base), (3, edited(base, 9)), (None, base), (4, None), (5, prose(2, 200))]
