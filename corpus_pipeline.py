@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. All but the
 last return the columns that they were given, unchanged, whatever their names. An empty table
-passes through every stage. The operators say what becomes of nulls, ties and repeated rows.
+passes through every stage, and a text of any length is judged whole and never cut. The operators
+say what becomes of nulls, ties and repeated rows.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pressbox.llm.queries import (
     shard_folder,
 )
 from pressbox.llm.scratch import keep, workspace
-from pressbox.llm.shards import write_shards
+from pressbox.llm.shards import require_usable_folder, write_shards
 from pressbox.llm.tokenizer import load_tokenizer
 from pressbox.session import get_session
 
@@ -63,7 +64,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents``, writing each result and reading it again."""
+    """Apply all stages to the table ``documents``, writing each result and reading it again.
+
+    What the last stage needs, a tokenizer and a folder, is checked before the first one starts.
+    """
+    load_tokenizer()
+    require_usable_folder(spark, shard_folder(spark))
     docs = read_corpus_table(spark, sf_dir)
     with ExitStack() as tables:
         for _, stage in STAGES:
@@ -76,7 +82,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data", help="folder with documents.parquet and benchmark.parquet")
-    parser.add_argument("shards", help="new folder to write the shards to")
+    parser.add_argument("shards", help="folder for the shards: new, or left unfinished")
     options = parser.parse_args()
     index = run(get_session({SHARD_FOLDER_SETTING: options.shards}), options.data)
     print(f"Wrote {index.count()} sequences to {options.shards}")
