@@ -4,9 +4,14 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
+from pressbox.llm.queries import SHARD_FOLDER_SETTING
 from pressbox.llm.scratch import keep
+from tests.comparing import run_all
 from tests.llm.corpus import assert_keeps_clashing_columns, documents, edited, prose, with_clashes
+from tests.losses import assert_survives_losses
 
 ITEM = prose(99, 20)
 CLEAN = [(n, prose(n, 100), "xx", "abc"[n % 3]) for n in range(30)]
@@ -48,3 +53,35 @@ def test_each_stage_takes_effect_and_passes_its_columns_on(spark, tmp_path):
 
 def test_an_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, data_folder(spark, tmp_path, [])).collect() == []
+
+
+def test_each_later_stage_takes_awkward_rows_directly(spark, tmp_path):
+    rows = [(1, None), (2, "", None, "a"), (None, "no id", None, "b")] + [(3, "twice", "xx")] * 2
+    folder = data_folder(spark, tmp_path, [*rows, (4, prose(4, 100_000), None, "d")])
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    stages = {
+        name: lambda spark, folder, stage=stage: stage(spark, docs, folder)
+        for name, stage in corpus_pipeline.STAGES[1:]
+    }
+    running = run_all(spark, stages, folder)
+    found = {name: running[name].result().to_pydict() for name in stages}
+    given = Counter([1, 2, 3, 3, None, 4])
+    assert Counter(found["near_duplicates"]["doc_id"]) == Counter(set(given))
+    assert Counter(found["decontamination"]["doc_id"]) == given
+    assert Counter({3: 4, None: 2, 4: 1}) <= Counter(found["source_mix"]["doc_id"]) <= given + given
+    assert {n for ids in found["training_shards"]["doc_ids"] for n in ids} == set(given)
+
+
+def test_a_missing_tokenizer_or_a_used_folder_is_found_first(spark, tmp_path, setting, monkeypatch):
+    (tmp_path / "notes.txt").touch()
+    setting(SHARD_FOLDER_SETTING, str(tmp_path))
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.run(spark, "never read")
+    monkeypatch.delenv("TOKENIZER_DIR")
+    with pytest.raises(FileNotFoundError, match="Set TOKENIZER_DIR"):
+        corpus_pipeline.run(spark, "never read")
+
+
+def test_lost_shuffle_output_changes_no_sequence(spark, tmp_path):
+    folder = data_folder(spark, tmp_path, CLEAN + UNWANTED)
+    assert_survives_losses(spark, {"pipeline": corpus_pipeline.run}, folder)
