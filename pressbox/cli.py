@@ -15,9 +15,14 @@ from pressbox.plans import corrections, data_folder, imports, publish, season_ru
 from pressbox.plans.backfill import Backfill
 from pressbox.queries.index import all_queries
 from pressbox.session import get_session
+from pressbox.sources import filesystem
 from pressbox.sources.csv_files import MissingColumnError, write_csv
+from pressbox.sources.csv_records import MalformedCsvError
+from pressbox.sources.feeds import FLAT_FEEDS
+from pressbox.sources.season_table import SeasonTable
 from pressbox.sources.store import Store
 from pressbox.sources.tables import read_table
+from pressbox.sources.versions import ConflictError, NoSuchVersionError
 from pressbox.streaming import line_jobs, payload_jobs
 
 LIVE_JOBS = {
@@ -34,15 +39,20 @@ _FOLDERS = {
     "csv": "CSV file, or folder of them, with a header in each",
     "data": "folder of input tables",
     "folder": "folder of per-season CSV files",
-    "landing": "folder of landed responses",
+    "landing": "folder of landed responses, as payload tables or as one file each",
     "store": "root folder of the store",
     "output": "folder to write the results to",
 }
 
 _INPUT_ERRORS = (
     publish.MalformedValueError,
+    data_folder.LayoutError,
+    MalformedCsvError,
     MissingColumnError,
+    NoSuchVersionError,
+    ConflictError,
     FileNotFoundError,
+    IsADirectoryError,
     AnalysisException,
 )
 
@@ -88,7 +98,42 @@ def _import_folder(options: argparse.Namespace) -> None:
 
 def _export(options: argparse.Namespace) -> None:
     """Hand a store out as a folder of per-season CSV files, with every delivered field."""
-    data_folder.export_store(Store(get_session(), options.store), options.folder, *options.season)
+    store = Store(get_session(), options.store)
+    data_folder.export_store(store, options.folder, *options.season, plain_files=options.plain)
+
+
+def _rebuild(options: argparse.Namespace) -> None:
+    """Import a folder of per-season CSV files, and rebuild the four player tables inside it."""
+    data_folder.rebuild_folder(options.folder, Store(get_session(), options.store), options.plain)
+
+
+def _versions(options: argparse.Namespace) -> None:
+    """List the versions of a stored table, with the seasons that each one changed."""
+    for number, committed_at, change, partitions, kept in _table(options).history():
+        print(number, committed_at, change + ("" if kept else " (expired)"), *partitions, sep="\t")
+
+
+def _restore(options: argparse.Namespace) -> None:
+    """Put seasons of a stored table back as they were in an earlier version."""
+    _table(options).restore(options.version, *options.season)
+
+
+def _compact(options: argparse.Namespace) -> None:
+    """Rewrite the small and overlapping files of a stored table, keeping each game together."""
+    _table(options).compact(round(options.target_mb * 2**20), *options.season)
+
+
+def _expire(options: argparse.Namespace) -> None:
+    """Give up the older versions of a stored table, and list the files that can now be removed."""
+    for path in _table(options).expire(options.keep):
+        print(path)
+
+
+def _table(options: argparse.Namespace) -> SeasonTable:
+    table = Store(get_session(), options.store).feed_tables()[options.table]
+    if not filesystem.exists(table.spark, table.path):
+        raise FileNotFoundError(f"There is no table {table.path}")
+    return table
 
 
 def _backfill(options: argparse.Namespace) -> None:
@@ -154,7 +199,22 @@ def _parser() -> argparse.ArgumentParser:
     add("import-folder", _import_folder, "folder", "store")
 
     export = add("export", _export, "store", "folder")
-    export.add_argument("--season", type=int, nargs="+", default=[], help="only these seasons")
+    rebuild = add("rebuild", _rebuild, "folder", "store")
+    for command in (export, rebuild):
+        command.add_argument("--plain", action="store_true", help="write single files, not folders")
+
+    versions = add("versions", _versions, "store")
+    restore = add("restore", _restore, "store")
+    restore.add_argument("--version", type=int, required=True, help="see the versions command")
+    compact = add("compact", _compact, "store")
+    compact.add_argument("--target-mb", type=float, default=256, help="size to aim for in a file")
+    expire = add("expire", _expire, "store")
+    expire.add_argument("--keep", type=int, required=True, help="number of versions to keep")
+    tables = ("stat_lines", *(feed.table for feed in FLAT_FEEDS))
+    for command in (versions, restore, compact, expire):
+        command.add_argument("--table", choices=tables, default=tables[0])
+    for command in (export, restore, compact):
+        command.add_argument("--season", type=int, nargs="+", default=[], help="only these seasons")
 
     backfill = add("backfill", _backfill, "landing", "store")
     backfill.add_argument("--first", type=int, default=ALL_SEASONS[0], help="first season")

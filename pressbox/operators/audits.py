@@ -8,11 +8,26 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pressbox.catalog import CATEGORIES, GAME, MEASURES, PLAYER_GAME, TEAM_GAME, stat_types_of
+from pressbox.catalog import (
+    CATEGORIES,
+    GAME,
+    MEASURES,
+    PLAYER_GAME,
+    TEAM_GAME,
+    YARDAGE,
+    stat_types_of,
+)
 from pressbox.functions.text import folded
 from pressbox.functions.values import WELL_FORMED
 from pressbox.operators import schedule
-from pressbox.operators.lines import by_statistic, is_clean, records, shows_appearance, total_by
+from pressbox.operators.lines import (
+    by_statistic,
+    is_clean,
+    records,
+    shows_appearance,
+    total_by,
+    with_amounts,
+)
 from pressbox.schemas import STAT_LINES
 from pressbox.session import materialize
 
@@ -37,6 +52,15 @@ def bad_values(lines: DataFrame) -> DataFrame:
     )
 
 
+def game_control_totals(lines: DataFrame) -> DataFrame:
+    """Each game's lines, placeholders too, and its yards, by which to compare two sets of lines."""
+    yards = (
+        F.zeroifnull(F.sum(F.when(is_clean() & records(name), F.col("amount")))).alias(name)
+        for name in YARDAGE
+    )
+    return with_amounts(lines).groupBy(*GAME).agg(F.count("*").alias("line_count"), *yards)
+
+
 def broken_entries(lines: DataFrame) -> DataFrame:
     """The statistics that a player's entry in a category lacks, or has more than once.
 

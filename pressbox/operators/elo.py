@@ -15,7 +15,7 @@ from pressbox.catalog import SCHOOL_SEASON
 from pressbox.operators import schedule
 from pressbox.schemas import BOOLEAN, DOUBLE, INT, LONG, TEXT, schema
 from pressbox.session import materialize, short_lived_tables
-from pressbox.sources.season_table import no_rows
+from pressbox.sources.scans import no_rows
 
 START_RATING = 1500.0
 # A lead of this many points makes a win ten times as likely as a loss.

@@ -54,8 +54,8 @@ class Corrections:
         return audits.differences(stored, self.lines, self.games)
 
     def merge_into(self, table: SeasonTable) -> None:
-        """Replace or add whole games. Seasons without a landed game are not rewritten."""
-        table.merge(self.games, self.lines)
+        """Replace or add whole games. Only the files that hold one of them are rewritten."""
+        table.merge(self.games, self.lines, "correct games")
 
 
 def correct_store(landing_dir: str, store: Store) -> None:
@@ -78,5 +78,5 @@ def merge_schedules(landed: DataFrame, table: SeasonTable) -> DataFrame:
         .groupBy("game_id")
         .agg(change_type.otherwise("inserted").alias("change_type"))
     )
-    table.merge(updates.select("game_id"), updates)
+    table.merge(updates.select("game_id"), updates, "correct schedules")
     return changes

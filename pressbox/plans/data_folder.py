@@ -1,88 +1,110 @@
-"""Hand a store out as a folder of per-season CSV files, and take such a folder in.
+"""A data folder of per-season CSV files: take it in, rebuild its player tables, or hand one out.
 
-The folder has a file, or a folder of files, for each dataset and season: ``season_stats_2019``,
-``games_2019_regular``, ``ratings_2019`` and ``roster_2019``. An export puts ``export=`` before
-these names, which lets Spark replace each on its own. Columns carry the feed's own labels.
+    season_stats/season_stats_2019.csv      ratings/ratings_2019.csv
+    games/games_2019_regular.csv            roster/roster_2019.csv
+    cum_stats/ind_stats.csv, skill_pos_stats.csv, qb_stats.csv and def_stats.csv
+
+Each of these may be a file, compressed or not, or a folder of files. The datasets may also lie in
+the top folder itself. Columns carry the feed's own labels.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import replace
 from functools import partial, reduce
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, TimestampType
 
 from pressbox.functions.values import JSON_NUMBER, read_as
-from pressbox.schemas import INT, STAT_LINES, TEXT, schema
+from pressbox.plans import publish
+from pressbox.schemas import INT, LONG, STAT_LINES
 from pressbox.session import materialize, run_together
-from pressbox.sources import feeds, filesystem
-from pressbox.sources.csv_files import require_columns, scans_by_header, write_csv
-from pressbox.sources.season_table import no_rows
+from pressbox.sources import feeds, filesystem, folder_names
+from pressbox.sources.csv_files import require_columns, write_csv, write_plain_csv
+from pressbox.sources.csv_records import CsvRecords, Header, read_records, text_sql
+from pressbox.sources.labels import LINE_LABELS, label_of
+from pressbox.sources.season_table import SeasonTable
 from pressbox.sources.store import Store
 
 LINES = "season_stats"
 FEEDS = {"games": feeds.SCHEDULES, "ratings": feeds.RATINGS, "roster": feeds.ROSTERS}
-
-# The header of a file of stat lines: each field's path in the box score, and the column it fills.
-LINE_LABELS = {
-    "id": "player_id",
-    "name": "player_name",
-    "stat": "stat_value",
-    "game.id": "game_id",
-    "game.teams.school": "school",
-    "game.teams.categories.name": "category",
-    "game.teams.categories.types.name": "stat_type",
-    "season": "season",
+DATASETS = (LINES, *FEEDS)
+
+# Where the folder's readers expect the four player tables.
+OUTPUT_FOLDER = "cum_stats"
+OUTPUT_FILES = {
+    "player_season": "ind_stats.csv",
+    "skill_stats": "skill_pos_stats.csv",
+    "qb_stats": "qb_stats.csv",
+    "defense_stats": "def_stats.csv",
 }
 
-# An export adds the keys of the request to a feed's delivered fields, under this prefix.
+# An export ends each row of a feed with the keys of its request, under this prefix.
 REQUEST = "request."
 
 # A dataset's file or folder. Its groups are the season and, for games, the season type.
 _NAME = r"(?:export=)?{}_(-?\d+)(?:_([^/]*?))?(?:\.csv(?:\.\w+)?)?"
 
 
-def export_store(store: Store, folder: str, *seasons: int) -> None:
-    """Write the given seasons, or all, replacing earlier exports of them and touching no other.
-
-    The feeds are written with every field that was delivered, and every fetch that is stored.
-    """
+class LayoutError(ValueError):
+    """A data folder lacks the datasets that a job needs, or has one of them twice."""
 
-    def export(dataset: str) -> None:
-        if dataset == LINES:
-            rows, keys = store.lines.read(*seasons), store.lines.partitions
-            columns = {label: F.col(name) for label, name in LINE_LABELS.items()}
-        else:
-            table = store.table_of(FEEDS[dataset])
-            rows, keys = FEEDS[dataset].with_fields(table.read(*seasons)), table.partitions
-            columns = _feed_columns(FEEDS[dataset], rows)
-        name = F.concat_ws("_", F.lit(dataset), *keys)
-        labelled = rows.select(*columns.values(), name).toDF(*columns, "export")
-        write_csv(labelled, folder, "export")
 
-    run_together(store.spark, *(partial(export, dataset) for dataset in (LINES, *FEEDS)))
+def find_datasets(spark: SparkSession, folder: str) -> dict[str, list[str]]:
+    """The paths of each dataset that the folder has. All other names in it are passed over."""
+    found = {}
+    for dataset in DATASETS:
+        matches = {
+            f"{parent}/{name}": match.groups()
+            for parent in (folder, f"{folder}/{dataset}")
+            for name in filesystem.names_in(spark, parent)
+            if (match := re.fullmatch(_NAME.format(dataset), name))
+        }
+        counts = Counter(matches.values())
+        if twice := [path for path, part in matches.items() if counts[part] > 1]:
+            raise LayoutError(f"These hold the same season; keep only one: {', '.join(twice)}")
+        if matches:
+            found[dataset] = list(matches)
+    return found
 
 
 def import_folder(folder: str, store: Store) -> None:
-    """Replace the seasons that the folder holds of each dataset. Other names in it are ignored.
+    """Replace the seasons that the folder holds of each dataset. A folder without any is an error.
 
     Columns are matched by header, and seasons taken from the names. Whole numbers may be written
     like ``21.0``. A feed's unreadable value is null, and its text is kept with the other fields.
     """
+    _import(_require_datasets(store.spark, folder, DATASETS), store)
 
-    def import_one(dataset: str) -> None:
-        for_one_layout = _lines if dataset == LINES else partial(_feed_rows, FEEDS[dataset])
-        layouts = [for_one_layout(*scan) for scan in _scans(store.spark, folder, dataset).items()]
-        if layouts:
-            table = store.lines if dataset == LINES else store.table_of(FEEDS[dataset])
-            table.replace(reduce(DataFrame.unionByName, layouts))
 
-    if not filesystem.exists(store.spark, folder):
-        raise FileNotFoundError(f"There is no folder {folder}")
-    run_together(store.spark, *(partial(import_one, dataset) for dataset in (LINES, *FEEDS)))
+def rebuild_folder(folder: str, store: Store, plain_files: bool = False) -> None:
+    """Import a folder, and overwrite its four player tables with those of all stored lines.
+
+    A table is written as one plain file if it is one already or ``plain_files`` is set, and else
+    as a folder of parts. Nothing else in the folder is touched.
+    """
+    _import(_require_datasets(store.spark, folder, [LINES]), store)
+
+    def write(name: str, rows: DataFrame) -> None:
+        path = f"{folder}/{OUTPUT_FOLDER}/{OUTPUT_FILES[name]}"
+        _write(rows.toDF(*map(label_of, rows.columns)), path, plain_files)
+
+    publish.write_tables(store.lines.read(), write)
+
+
+def export_store(store: Store, folder: str, *seasons: int, plain_files: bool = False) -> None:
+    """Write the given seasons, or all, replacing earlier exports of them and touching no other.
+
+    The feeds are written with every field that was delivered, and every fetch that is stored.
+    """
+    plans = (partial(_exports, store, each, folder, seasons, plain_files) for each in DATASETS)
+    run_together(store.spark, *(step for own in run_together(store.spark, *plans) for step in own))
 
 
 def control_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,22 +113,23 @@ def control_totals(spark: SparkSession, folder: str) -> DataFrame:
     These are the rows, the ``filled`` cells, the absolute values of those that are numbers, and
     the lengths of the others.
     """
+    paths = find_datasets(spark, folder)
 
-    def cells_of(dataset: str) -> list[DataFrame]:
-        return [
-            rows.select(F.lit(dataset), "season", F.inline(_cells(header, dataset != LINES)))
-            for header, rows in _scans(spark, folder, dataset).items()
-        ]
+    def cells_of(dataset: str) -> DataFrame:
+        records = _read(spark, dataset, paths.get(dataset, []))
+        # A cell without a label counts the row itself.
+        cells = F.array_prepend(F.map_entries(_delivered(records, dataset)), F.lit(None))
+        return records.rows.select(F.lit(dataset), "season", F.inline(cells))
 
-    found = run_together(spark, *(partial(cells_of, dataset) for dataset in (LINES, *FEEDS)))
-    nothing = no_rows(spark, schema(dataset=TEXT, season=INT, field_name=TEXT, cell=TEXT))
+    found = run_together(spark, *(partial(cells_of, dataset) for dataset in DATASETS))
     is_number = F.col("cell").rlike(rf"\A{JSON_NUMBER}\z")
     number = F.when(is_number, F.abs(F.col("cell").try_cast("double"))).otherwise(0.0)
     totals = materialize(
-        reduce(DataFrame.union, (cells for layouts in found for cells in layouts), nothing)
+        reduce(DataFrame.union, found)
+        .toDF("dataset", "season", "field_name", "cell")
         .groupBy("dataset", "season", "field_name")
         .agg(
-            F.count("cell").alias("filled"),
+            F.expr("count_if(cell IS NOT NULL OR field_name IS NULL) AS filled"),
             F.sum(number).alias("number_total"),
             F.sum(F.when(~is_number, F.length("cell")).otherwise(0)).alias("text_length"),
         )
@@ -116,73 +139,158 @@ def control_totals(spark: SparkSession, folder: str) -> DataFrame:
     return fields.select(*totals.columns[:3], "row_count", *totals.columns[3:])
 
 
-def _cells(header: Sequence[str], is_feed: bool) -> Column:
-    """A row's labels and cells, after one without a label that counts the row itself."""
-    delivered = [
-        F.struct(F.lit(label).alias("label"), F.col(f"_c{place}").alias("cell"))
-        for place, label in enumerate(header)
-        if not (is_feed and label.startswith(REQUEST))
-    ]
-    return F.array(F.struct(F.lit(None).alias("label"), F.lit("").alias("cell")), *delivered)
+def output_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Per player table, season and ``header`` in the files: its place, the rows and their total.
 
+    Columns that name the row have no total.
+    """
 
-def _feed_columns(feed: feeds.Feed, rows: DataFrame) -> dict[str, Column]:
-    names = sorted(rows.select(F.explode(F.map_keys("fields"))).distinct().collect())
-    delivered = {name: F.nullif(F.col("fields")[name], F.lit("")) for (name,) in names}
-    if "export" in delivered:
-        delivered["entry.export"] = delivered.pop("export")
-    return delivered | {REQUEST + name: F.col(name) for name in feed.origin}
+    def cells_of(name: str) -> DataFrame:
+        records = read_records(spark, [filesystem.literal(f"{folder}/{OUTPUT_FOLDER}/{name}")])
+        cells = F.arrays_zip(records.by_layout(records.headers, "string").alias("header"), "cells")
+        season = _cell(records, [header.index("season") for header in records.headers]).cast(INT)
+        return records.rows.select(F.lit(name), season, F.posexplode(cells))
+
+    found = run_together(spark, *(partial(cells_of, name) for name in OUTPUT_FILES.values()))
+    amount = F.when(~F.col("cell.header").isin(*LINE_LABELS), F.col("cell.cells")).cast(LONG)
+    return (
+        reduce(DataFrame.union, found)
+        .toDF("dataset", "season", "place", "cell")
+        .groupBy("dataset", "season", "cell.header", (F.col("place") + 1).alias("column_no"))
+        .agg(F.count("*").alias("row_count"), F.sum(amount).alias("total"))
+    )
 
 
-def _scans(spark: SparkSession, folder: str, dataset: str) -> Mapping[tuple[str, ...], DataFrame]:
-    """A dataset's files by header, with the ``season`` and ``season_type`` from their names."""
-    pattern = _NAME.format(dataset)
-    names = [name for name in filesystem.names_in(spark, folder) if re.fullmatch(pattern, name)]
+def table_of(store: Store, dataset: str) -> SeasonTable:
+    """The table of the store that holds a dataset."""
+    return store.lines if dataset == LINES else store.table_of(FEEDS[dataset])
 
-    def from_name(group: int) -> Column:
-        return F.regexp_extract("file", f".*/{pattern}(?:/|\\z)", group)
 
-    # A name is escaped once as a partition's value, and once more as part of a URI.
-    once = F.url_decode(F.replace(from_name(2), F.lit("+"), F.lit("%252B")))
-    season_type = F.coalesce(F.try_url_decode(once), once)
-    named = {"season": from_name(1).cast(INT), "season_type": season_type}
-    scans = scans_by_header(spark, [f"{folder}/{filesystem.literal(name)}" for name in names])
-    return {header: rows.withColumns(named) for header, rows in scans.items()}
+def _require_datasets(spark: SparkSession, folder: str, any_of: Sequence[str]) -> dict:
+    if not filesystem.exists(spark, folder):
+        raise FileNotFoundError(f"There is no folder {folder}")
+    found = find_datasets(spark, folder)
+    if found.keys().isdisjoint(any_of):
+        wanted = " or ".join(f"{dataset}/{dataset}_<season>.csv" for dataset in any_of)
+        raise LayoutError(f"{folder} holds no dataset named like {wanted}")
+    return found
 
 
-def _lines(header: Sequence[str], rows: DataFrame) -> DataFrame:
-    cells = {LINE_LABELS.get(label, label): F.col(f"_c{n}") for n, label in enumerate(header)}
-    cells["season"] = F.col("season")
-    require_columns(LINES, cells, STAT_LINES.names)
-    return rows.select(
-        *(
-            _plain(cells[column.name], column.dataType).cast(column.dataType).alias(column.name)
-            for column in STAT_LINES
-        )
+def _import(datasets: Mapping[str, list[str]], store: Store) -> None:
+    """All headers are checked before any table changes."""
+
+    def rows_of(dataset: str) -> DataFrame:
+        records = _read(store.spark, dataset, datasets[dataset])
+        return _lines(records) if dataset == LINES else _feed_rows(records, dataset)
+
+    found = run_together(store.spark, *(partial(rows_of, dataset) for dataset in datasets))
+    tables = (table_of(store, dataset) for dataset in datasets)
+    steps = (partial(table.replace, rows, "import") for table, rows in zip(tables, found))
+    run_together(store.spark, *steps)
+
+
+def _exports(
+    store: Store, dataset: str, folder: str, seasons: Sequence[int], plain_files: bool
+) -> list[Callable[[], None]]:
+    """A step for each partition of a dataset, which reads only that partition's files."""
+    table = table_of(store, dataset)
+    rows = table.read(*seasons)
+    if dataset == LINES:
+        columns = [F.col(name).alias(label) for label, name in LINE_LABELS.items()]
+    else:
+        rows = FEEDS[dataset].with_fields(rows)
+        columns = list(_feed_columns(rows, dataset))
+
+    def export(partition: Sequence) -> None:
+        own = rows.where(F.struct(*table.partitions) == F.struct(*map(F.lit, partition)))
+        name = quote("_".join(map(str, (dataset, *partition))), safe="")
+        _write(own.select(columns), f"{folder}/{dataset}/{name}.csv", plain_files)
+
+    return [partial(export, each) for each in rows.select(*table.partitions).distinct().collect()]
+
+
+def _feed_columns(rows: DataFrame, dataset: str) -> Iterator[Column]:
+    for (name,) in sorted(rows.select(F.explode(F.map_keys("fields"))).distinct().collect()):
+        yield F.nullif(F.col("fields")[name], F.lit("")).alias(name)
+    yield from (F.col(name).alias(REQUEST + name) for name in FEEDS[dataset].origin)
+
+
+def _write(rows: DataFrame, path: str, plain_file: bool) -> None:
+    spark = rows.sparkSession
+    is_file = filesystem.exists(spark, path) and not filesystem.is_folder(spark, path)
+    (write_plain_csv if plain_file or is_file else write_csv)(rows, path)
+
+
+def _read(spark: SparkSession, dataset: str, paths: Sequence[str]) -> CsvRecords:
+    """A dataset's records, with the ``season`` and ``season_type`` from their files' names."""
+    records = read_records(spark, [filesystem.literal(path) for path in paths])
+    season, kind = (
+        F.regexp_extract("file", f".*/{_NAME.format(dataset)}(?:/|\\z)", group) for group in (1, 2)
     )
+    named = {"season": season.cast(INT), "season_type": folder_names.unescaped(kind)}
+    return replace(records, rows=records.rows.withColumns(named))
+
+
+def _places(header: Header, dataset: str) -> tuple[dict[str, int], dict[str, int]]:
+    """The places of a header's delivered fields, and of the request's keys if an export added them.
+
+    The added ones are known by ending the header, so a delivered field may have any name at all.
+    """
+    origin = FEEDS[dataset].origin if dataset in FEEDS else []
+    first = len(header) - len(origin)
+    if header[first:] != tuple(REQUEST + name for name in origin):
+        first, origin = len(header), []
+    delivered = {label: place for place, label in enumerate(header[:first])}
+    return delivered, {name: place for place, name in enumerate(origin, first)}
+
+
+def _delivered(records: CsvRecords, dataset: str) -> Column:
+    """A map from the label of each delivered field to its text."""
+    layouts = [_places(header, dataset)[0] for header in records.headers]
+    texts = F.expr(f"transform(cells, cell -> {text_sql('cell')})")
+    places = records.by_layout([layout.values() for layout in layouts], "int")
+    picked = F.transform(F.array(texts), lambda own: F.transform(places, lambda at: own[at]))[0]
+    return F.map_from_arrays(records.by_layout(layouts, "string"), picked)
+
+
+def _lines(records: CsvRecords) -> DataFrame:
+    layouts = [
+        {LINE_LABELS.get(label, label): place for place, label in enumerate(header)}
+        for header in records.headers
+    ]
+    in_cells = [column for column in STAT_LINES if column.name != "season"]
+    for places in layouts:
+        require_columns(LINES, places, [column.name for column in in_cells])
 
+    def typed(name: str, kind: DataType) -> Column:
+        return _plain(_cell(records, [places[name] for places in layouts]), kind).cast(kind)
+
+    return records.rows.withColumns({c.name: typed(c.name, c.dataType) for c in in_cells})
+
+
+def _feed_rows(records: CsvRecords, dataset: str) -> DataFrame:
+    feed, layouts = FEEDS[dataset], [_places(header, dataset) for header in records.headers]
+
+    def typed(name: str, kind: DataType) -> Column:
+        places = [
+            added.get(name, delivered.get(feed.field_of(name), delivered.get(name)))
+            for delivered, added in layouts
+        ]
+        if isinstance(kind, TimestampType):
+            return read_as(_cell(records, places), kind)
+        return _plain(_cell(records, places), kind).try_cast(kind)
 
-def _feed_rows(feed: feeds.Feed, header: Sequence[str], rows: DataFrame) -> DataFrame:
-    cells = {label: F.col(f"_c{place}") for place, label in enumerate(header)}
-    delivered = {label: cell for label, cell in cells.items() if not label.startswith(REQUEST)}
-    columns = {name: F.col(name) for name in ("season", *feed.subfolders)}
-    columns["fields"] = F.map_from_arrays(F.lit(list(delivered)), F.array(*delivered.values()))
-    for column in feed.stored_schema:
-        labels = (REQUEST + column.name, feed.field_of(column.name), column.name)
-        text = next((cells[label] for label in labels if label in cells), F.lit(None).cast(TEXT))
-        if column.name not in columns:
-            columns[column.name] = _read_cell(text, column.dataType)
-    return rows.select(*(value.alias(name) for name, value in columns.items()))
+    known = ("season", *feed.subfolders, "fields")
+    columns = {c.name: typed(c.name, c.dataType) for c in feed.stored_schema if c.name not in known}
+    return records.rows.withColumns({**columns, "fields": _delivered(records, dataset)})
 
 
-def _read_cell(text: Column, kind: DataType) -> Column:
-    if isinstance(kind, TimestampType):
-        return read_as(text, kind)
-    return _plain(text, kind).try_cast(kind)
+def _cell(records: CsvRecords, places: Sequence[int | None]) -> Column:
+    return F.expr(records.cell_sql(places))
 
 
 def _plain(text: Column, kind: DataType) -> Column:
     """A whole number without the ``.0`` that some tools write in a column that has gaps."""
     if not isinstance(kind, IntegralType):
         return text
-    return F.when(text.endswith(".0"), F.left(text, F.length(text) - 2)).otherwise(text.cast(TEXT))
+    return F.when(text.endswith(".0"), F.left(text, F.length(text) - 2)).otherwise(text)

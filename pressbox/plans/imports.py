@@ -6,29 +6,16 @@ score, or by its stat type. Those labels are understood as well as this library'
 
 from __future__ import annotations
 
-from pressbox.plans.data_folder import LINE_LABELS
-from pressbox.schemas import INPUT_SCHEMAS
+from pressbox.schemas import INPUT_SCHEMAS, SKILL_STATS
 from pressbox.session import materialize
-from pressbox.sources.csv_files import read_csv_by_header
+from pressbox.sources.csv_files import read_csv
+from pressbox.sources.labels import LINE_LABELS, by_label
 from pressbox.sources.store import Store
 
 # For each table that can be imported, the feed-style labels and the columns that they stand for.
 FEED_LABELS = {
     "stat_lines": LINE_LABELS,
-    "skill_seasons": {
-        **LINE_LABELS,
-        "statCAR": "carries",
-        "statFUM": "fumbles",
-        "statREC": "receptions",
-        "team_statCAR": "team_carries",
-        "team_statREC": "team_receptions",
-        "puntReturns": "punt_returns",
-        "puntReturns_yds": "punt_return_yds",
-        "puntReturns_tds": "punt_return_tds",
-        "kickReturns": "kick_returns",
-        "kickReturns_yds": "kick_return_yds",
-        "kickReturns_tds": "kick_return_tds",
-    },
+    "skill_seasons": by_label(SKILL_STATS.names),
     "player_ages": {"Name": "player_name", "Age": "age"},
 }
 
@@ -36,9 +23,9 @@ FEED_LABELS = {
 def import_csv(table: str, path: str, store: Store) -> None:
     """Replace the seasons that the files hold. The age list has none, and is replaced whole."""
     columns = INPUT_SCHEMAS[table]
-    rows = read_csv_by_header(store.spark, path, columns, FEED_LABELS[table], columns.names)
+    rows = read_csv(store.spark, path, columns, aliases=FEED_LABELS[table], empty_as_null=True)
     if "season" in columns.names:
-        store.table(table, columns).replace(rows)
+        store.table(table, columns).replace(rows, "import")
         return
     # An overwrite clears its folder first, so every row has to be read before it starts.
     checked = materialize(rows)

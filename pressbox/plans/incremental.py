@@ -8,41 +8,49 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from pressbox.catalog import GAME, PLAYER_SEASON
 from pressbox.functions.ratios import ieee_ratio
 from pressbox.operators import players, rosters
 from pressbox.operators.careers import CAREER
 from pressbox.plans.corrections import Corrections
+from pressbox.schemas import INT, LONG, TEXT, schema
 from pressbox.session import materialize
+from pressbox.sources.season_table import SeasonTable
 from pressbox.sources.snapshots import SnapshotTable
 
 
 class CareerTotals:
-    """Receiving totals per player id and name, to which new season rows are added."""
+    """Receiving totals per player id and name, to which new season rows are added.
+
+    Careers are filed by ranges of ids, and a batch reads and rewrites only the files of its own.
+    """
 
     SUMS = ("games", "receptions", "rec_yds", "rec_tds", "team_rec_yds")
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = SnapshotTable(spark, path)
+        # The seasons themselves are stored, so one that is split over batches still counts once.
+        career = schema(player_id=LONG, player_name=TEXT, played=ArrayType(INT))
+        columns = schema(career, **dict.fromkeys(self.SUMS, LONG))
+        self.table = SeasonTable(spark, path, columns, partitions=(), key="player_id")
 
     def add(self, skill_stats: DataFrame, batch: str) -> bool:
         """Update known careers and insert new ones. Returns whether the batch was new."""
-        applied = self.table.batches()
+        applied = [version.change for version in self.table.history()]
         if batch in applied:
             return False
         sums = [F.sum(name).alias(name) for name in self.SUMS]
-        # The seasons themselves are stored, so one that is split over batches still counts once.
-        totals = skill_stats.groupBy(*CAREER).agg(F.collect_set("season").alias("played"), *sums)
-        if applied:
-            played = F.array_distinct(F.flatten(F.collect_list("played"))).alias("played")
-            # Written out, a small batch picks its careers by broadcast, and no other is shuffled.
-            added, stored = materialize(totals).alias("added"), self.table.read().alias("stored")
-            same = F.expr(" AND ".join(f"stored.{key} <=> added.{key}" for key in CAREER))
-            touched = stored.join(added, same, "left_semi").unionByName(added)
-            totals = touched.groupBy(*CAREER).agg(played, *sums)
-            totals = totals.unionByName(stored.join(added, same, "left_anti"))
-        self.table.commit(totals, batch)
+        added = materialize(
+            skill_stats.groupBy(*CAREER).agg(F.collect_set("season").alias("played"), *sums)
+        )
+        if not applied:
+            self.table.replace(added.repartitionByRange("player_id"), batch)
+            return True
+        ids = added.select("player_id")
+        played = F.array_distinct(F.flatten(F.collect_list("played"))).alias("played")
+        totals = self.table.matching(ids).unionByName(added).groupBy(*CAREER).agg(played, *sums)
+        self.table.merge(ids, totals, batch)
         return True
 
     def read(self) -> DataFrame:

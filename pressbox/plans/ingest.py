@@ -2,6 +2,10 @@
 
 Each job replaces the seasons for which it finds rows and leaves all others as they are, so it can
 be run again at any time. Unsound responses go to the feed's quarantine table and never stop it.
+
+A body is parsed once and is not cached. One write routes its rows to one folder, which then moves
+into the table, and a receipt for each response to another, from which the quarantine is filled.
+Given a ``ledger``, a job also screens the responses that it has no use for, and accounts for all.
 """
 
 from __future__ import annotations
@@ -9,50 +13,70 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from pressbox.catalog import ALL_SEASONS, GAME
+from pressbox.catalog import ALL_SEASONS
 from pressbox.operators.lines import is_clean
 from pressbox.plans.fetch_list import boxscore_requests, roster_requests
-from pressbox.session import cached, materialize, run_together
+from pressbox.plans.ledger import Ledger
+from pressbox.schemas import LONG, schema
+from pressbox.session import cached, job_settings, materialize, run_together
 from pressbox.sources import boxscores, feeds, payloads, undeclared
+from pressbox.sources.scans import scan_folder
 from pressbox.sources.season_table import SeasonTable, by_season
 from pressbox.sources.store import Store
 
 
-def ingest_ratings(landed: DataFrame, store: Store, seasons: Sequence[int] = ALL_SEASONS) -> None:
+def ingest_ratings(
+    landed: DataFrame,
+    store: Store,
+    seasons: Sequence[int] = ALL_SEASONS,
+    ledger: Ledger | None = None,
+) -> None:
     """Store every entry of the rating responses, per season."""
-    _ingest_flat(feeds.RATINGS, feeds.in_scope(landed, seasons), store, store.ratings)
+    _ingest_flat(feeds.RATINGS, _marked(landed, seasons, None, ledger), store, ledger)
 
 
-def ingest_games(landed: DataFrame, store: Store, seasons: Sequence[int] = ALL_SEASONS) -> None:
+def ingest_games(
+    landed: DataFrame,
+    store: Store,
+    seasons: Sequence[int] = ALL_SEASONS,
+    ledger: Ledger | None = None,
+) -> None:
     """Store every entry of the schedule responses, per season and season type."""
-    _ingest_flat(feeds.SCHEDULES, feeds.in_scope(landed, seasons), store, store.games)
+    _ingest_flat(feeds.SCHEDULES, _marked(landed, seasons, None, ledger), store, ledger)
 
 
 def ingest_rosters(
-    landed: DataFrame, lines: DataFrame, store: Store, seasons: Sequence[int] = ALL_SEASONS
+    landed: DataFrame,
+    lines: DataFrame,
+    store: Store,
+    seasons: Sequence[int] = ALL_SEASONS,
+    ledger: Ledger | None = None,
 ) -> None:
     """Store the rosters of the schools that have clean ``lines`` in the same season."""
-    wanted = _requested_for(feeds.in_scope(landed, seasons), roster_requests(lines, seasons))
-    _ingest_flat(feeds.ROSTERS, wanted, store, store.rosters)
+    marked = _marked(landed, seasons, roster_requests(lines, seasons), ledger)
+    _ingest_flat(feeds.ROSTERS, marked, store, ledger)
 
 
 def ingest_lines(
-    landed: DataFrame, schedules: DataFrame, store: Store, seasons: Sequence[int] = ALL_SEASONS
+    landed: DataFrame,
+    schedules: DataFrame,
+    store: Store,
+    seasons: Sequence[int] = ALL_SEASONS,
+    ledger: Ledger | None = None,
 ) -> list[int]:
     """Store the clean lines of the scheduled weeks, each game from its latest sound response.
 
     Returns the seasons for which there was such a response.
     """
-    wanted = _requested_for(feeds.in_scope(landed, seasons), boxscore_requests(schedules, seasons))
-    with cached(boxscores.screen(wanted)) as screened:
-        answered, *_ = run_together(
-            store.spark,
-            screened.where("reason IS NULL").select("season").distinct().collect,
-            lambda: store.lines.replace(_latest_lines(screened)),
-            lambda: quarantine("boxscore", screened, store),
-        )
-    return sorted(row.season for row in answered)
+    marked = _marked(landed, seasons, boxscore_requests(schedules, seasons), ledger)
+    games = boxscores.as_documents(payloads.entries_and_receipts(boxscores.screen(marked)))
+    # The shuffle that finds each game's latest fetch also spreads the games for the write.
+    current = boxscores.latest(games, "receipt.payload_id")
+    lines = boxscores.flatten(current, "payload_id", "receipt", keep_empty=True)
+    routed = lines.where(F.isnotnull("receipt") | (F.isnotnull("player_id") & is_clean()))
+    return _write_routed("boxscore", routed, store, store.lines, ledger)
 
 
 def ingest_as_delivered(
@@ -71,24 +95,46 @@ def quarantine(feed: str, screened: DataFrame, store: Store) -> None:
     """Store the unsound responses. Those of earlier runs stay, and none is stored twice."""
     table = store.quarantine(feed)
     known = table.read().select("payload_id")
-    table.append(by_season(payloads.rejected(screened).join(known, "payload_id", "left_anti")))
+    rejects = payloads.rejected(screened).join(known, "payload_id", "left_anti")
+    table.append(by_season(rejects), "quarantine")
 
 
-def _latest_lines(screened: DataFrame) -> DataFrame:
-    """The shuffle that finds each game's latest fetch also spreads and sorts it for the write."""
-    current = boxscores.latest(boxscores.documents(screened)).sortWithinPartitions(*GAME)
-    return boxscores.flatten(current).where(is_clean())
+def _marked(
+    landed: DataFrame, seasons: Sequence[int], requests: DataFrame | None, ledger: Ledger | None
+) -> DataFrame:
+    """Add whether each response is ``wanted``. Without a ledger, the others are not even read."""
+    wanted = feeds.is_in_scope(landed, seasons)
+    if requests is not None:
+        # With the list's true size known, Spark broadcasts it if it can, and no body is shuffled.
+        listed = materialize(requests).withColumn("requested", F.lit(True))
+        landed, wanted = landed.join(listed, requests.columns, "left"), wanted & F.col("requested")
+    marked = landed.withColumn("wanted", wanted).drop("requested")
+    return marked if ledger else marked.where("wanted")
 
 
-def _requested_for(landed: DataFrame, requests: DataFrame) -> DataFrame:
-    """With the list's true size known, Spark broadcasts it if it can, and no body is shuffled."""
-    return landed.join(materialize(requests), requests.columns, "left_semi")
+def _ingest_flat(feed: feeds.Feed, marked: DataFrame, store: Store, ledger: Ledger | None) -> None:
+    routed = feed.as_rows(payloads.entries_and_receipts(feed.screen(marked)), "receipt")
+    _write_routed(feed.name, by_season(routed), store, store.table_of(feed), ledger)
 
 
-def _ingest_flat(feed: feeds.Feed, landed: DataFrame, store: Store, table: SeasonTable) -> None:
-    with cached(feed.screen(landed)) as screened:
-        run_together(
-            store.spark,
-            lambda: table.replace(by_season(feed.rows(screened))),
-            lambda: quarantine(feed.name, screened, store),
+def _write_routed(
+    feed: str, routed: DataFrame, store: Store, table: SeasonTable, ledger: Ledger | None
+) -> list[int]:
+    """Store the rows without a ``receipt``, and return the seasons that had a response to take."""
+    spark, is_row = store.spark, F.isnull("receipt")
+    route = {"route": F.when(is_row, "rows").otherwise("receipts")}
+    # Receipts are few, so each task writes all of its own to one file.
+    folders = route | {name: F.when(is_row, F.col(name)) for name in table.partitions}
+    with table.draft() as draft, job_settings(spark):
+        routed.withColumns(folders).write.partitionBy(*folders).parquet(f"{draft}/all")
+        rows, others = (f"{draft}/all/route={name}" for name in ("rows", "receipts"))
+        receipts = scan_folder(spark, others, routed.select("receipt").schema).select("receipt.*")
+        if ledger:
+            ledger.record(feed, receipts, scan_folder(spark, rows, schema(payload_id=LONG)))
+        answered, *_ = run_together(
+            spark,
+            receipts.where("wanted AND reason IS NULL").select("season").distinct().collect,
+            lambda: table.replace_from(rows, "ingest"),
+            lambda: quarantine(feed, receipts, store),
         )
+    return sorted(row.season for row in answered)

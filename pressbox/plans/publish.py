@@ -16,6 +16,7 @@ from pressbox import schemas
 from pressbox.operators import audits, careers, marts, players
 from pressbox.session import cached, materialize, run_together
 from pressbox.sources.csv_files import read_csv, write_csv
+from pressbox.sources.labels import by_label
 
 _log = logging.getLogger(__name__)
 
@@ -58,6 +59,13 @@ def report_values(lines: DataFrame, output_dir: str, *, strict: bool = False) ->
 
 def publish_tables(lines: DataFrame, output_dir: str, names: Sequence[str] = ALL_OUTPUTS) -> None:
     """Build the master table once and overwrite the named outputs, each in a folder of its name."""
+    write_tables(lines, lambda name, rows: write_csv(rows, f"{output_dir}/{name}"), names)
+
+
+def write_tables(
+    lines: DataFrame, write: Callable[[str, DataFrame], None], names: Sequence[str] = ALL_OUTPUTS
+) -> None:
+    """Build the master table once, and pass the name and the rows of each output to ``write``."""
     needed = {column for name in names for column in OUTPUTS[name].schema.names}
     master = players.player_seasons(lines, columns=needed)
     if len(names) > 1:
@@ -68,7 +76,7 @@ def publish_tables(lines: DataFrame, output_dir: str, names: Sequence[str] = ALL
         rows = output.derive(master)
         # A sort reads its input twice, the first time for a sample.
         with cached(rows) if output.order and len(names) == 1 else nullcontext():
-            write_csv(rows.orderBy(*output.order) if output.order else rows, f"{output_dir}/{name}")
+            write(name, rows.orderBy(*output.order) if output.order else rows)
 
     run_together(lines.sparkSession, *(partial(export, name) for name in names))
 
@@ -113,6 +121,7 @@ def control_totals(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def profile_receivers(spark: SparkSession, skill_stats_csv: str) -> DataFrame:
-    """The career analysis, from a CSV export in the layout of ``skill_stats``."""
-    seasons = read_csv(spark, skill_stats_csv, schemas.SKILL_STATS, split_large=True)
+    """The career analysis, from CSV with the columns of ``skill_stats``, by name or by label."""
+    columns = schemas.SKILL_STATS
+    seasons = read_csv(spark, skill_stats_csv, columns, aliases=by_label(columns.names))
     return careers.receiver_profiles(seasons)

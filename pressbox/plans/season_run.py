@@ -2,35 +2,51 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame
 
 from pressbox.catalog import ALL_SEASONS
 from pressbox.plans import ingest, publish
+from pressbox.plans.ledger import Ledger
 from pressbox.session import run_together
+from pressbox.sources.response_files import FEEDS, holds_responses, read_responses
 from pressbox.sources.store import Store
 from pressbox.sources.tables import read_table
 
+LEDGER = "ledger"
+
 
 def run(
     landing_dir: str, store: Store, output_dir: str, season: int | None = None, strict: bool = False
 ) -> None:
     """Ingest one season, or 2004 to 2020 if none is given, and publish from all stored seasons.
 
+    ``landing_dir`` holds payload tables or response files. For files, a ledger beside the published
+    tables says what became of each one, or of each in the folders of the season.
+
     A strict run stops before it publishes any player table if a stored value is malformed.
     """
-    seasons = ALL_SEASONS if season is None else (season,)
-    _ingest_games_and_ratings(landing_dir, store, seasons)
+    spark, chosen = store.spark, () if season is None else (season,)
+    if holds_responses(spark, landing_dir):
+        landed = {feed: read_responses(spark, landing_dir, feed, *chosen) for feed in FEEDS}
+        ledger = Ledger(spark, f"{output_dir}/{LEDGER}")
+    else:
+        landed, ledger = _payload_tables(landing_dir, store), None
+    seasons = chosen or ALL_SEASONS
+    lines = _ingest_games_and_ratings(landed, store, seasons, ledger)
     run_together(
-        store.spark,
-        lambda: publish.check_and_publish(store.lines.read(), output_dir, strict=strict),
-        lambda: _ingest_rosters(landing_dir, store, seasons),
+        spark,
+        lambda: publish.check_and_publish(lines, output_dir, strict=strict),
+        lambda: ingest.ingest_rosters(landed["roster"], lines, store, seasons, ledger),
     )
 
 
 def fill_store(landing_dir: str, store: Store, seasons: Sequence[int] = ALL_SEASONS) -> None:
     """Ingest all four feeds as a run does, without publishing."""
-    _ingest_games_and_ratings(landing_dir, store, seasons)
-    _ingest_rosters(landing_dir, store, seasons)
+    landed = _payload_tables(landing_dir, store)
+    lines = _ingest_games_and_ratings(landed, store, seasons, None)
+    ingest.ingest_rosters(landed["roster"], lines, store, seasons)
 
 
 def load_store(data_dir: str, store: Store) -> None:
@@ -45,20 +61,19 @@ def load_store(data_dir: str, store: Store) -> None:
     )
 
 
-def _ingest_games_and_ratings(landing_dir: str, store: Store, seasons: Sequence[int]) -> None:
-    boxscores, schedules, ratings = (
-        read_table(store.spark, landing_dir, f"{feed}_payloads")
-        for feed in ("boxscore", "schedule", "rating")
-    )
+def _payload_tables(landing_dir: str, store: Store) -> dict[str, DataFrame]:
+    return {feed: read_table(store.spark, landing_dir, f"{feed}_payloads") for feed in FEEDS}
+
+
+def _ingest_games_and_ratings(
+    landed: Mapping[str, DataFrame], store: Store, seasons: Sequence[int], ledger: Ledger | None
+) -> DataFrame:
+    """Returns the stored lines, which decide whose rosters are needed."""
+    schedules = landed["schedule"]
     run_together(
         store.spark,
-        lambda: ingest.ingest_lines(boxscores, schedules, store, seasons),
-        lambda: ingest.ingest_games(schedules, store, seasons),
-        lambda: ingest.ingest_ratings(ratings, store, seasons),
+        lambda: ingest.ingest_lines(landed["boxscore"], schedules, store, seasons, ledger),
+        lambda: ingest.ingest_games(schedules, store, seasons, ledger),
+        lambda: ingest.ingest_ratings(landed["rating"], store, seasons, ledger),
     )
-
-
-def _ingest_rosters(landing_dir: str, store: Store, seasons: Sequence[int]) -> None:
-    """Rosters come last, as the stored lines decide whose are needed."""
-    landed = read_table(store.spark, landing_dir, "roster_payloads")
-    ingest.ingest_rosters(landed, store.lines.read(), store, seasons)
+    return store.lines.read()

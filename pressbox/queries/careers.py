@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pressbox.operators import ages, careers, marts, players, trajectories, unit_careers
+from pressbox.operators import ages, careers, marts, players, stability, trajectories, unit_careers
 from pressbox.plans.publish import profile_receivers
 from pressbox.schemas import SKILL_STATS
 from pressbox.session import scratch_folder
@@ -78,6 +78,11 @@ def share_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return trajectories.share_trends(_seasons(spark, data_dir))
 
 
+def metric_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each receiving ratio of a productive season foretells each ratio of the next."""
+    return stability.metric_stability(_seasons(spark, data_dir))
+
+
 def receiver_ages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Productive receivers with their ages from the hand-kept list, one row each."""
     return ages.receiver_ages(_seasons(spark, data_dir), read_table(spark, data_dir, "player_ages"))

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pressbox.catalog import ALL_SEASONS
 from pressbox.plans import data_folder, publish, season_run
-from pressbox.session import scratch_folder
+from pressbox.plans.ledger import Ledger
+from pressbox.session import run_together, scratch_folder
+from pressbox.sources import response_files
 from pressbox.sources.store import Store
 from pressbox.sources.tables import read_table
 
@@ -62,6 +66,19 @@ def season_refresh_run(
     return publish.read_published(spark, f"{folder}/published", "skill_stats")
 
 
+def response_files_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save every response as a file, run the whole job on these, and say what became of each."""
+    folder = scratch_folder(spark, "run")
+
+    def land(feed: str) -> None:
+        landed = read_table(spark, data_dir, f"{feed}_payloads")
+        response_files.land_responses(landed, feed, f"{folder}/landed")
+
+    run_together(spark, *(partial(land, feed) for feed in response_files.FEEDS))
+    season_run.run(f"{folder}/landed", Store(spark, f"{folder}/store"), f"{folder}/published")
+    return Ledger(spark, f"{folder}/published/{season_run.LEDGER}").read().drop("reason", "path")
+
+
 def data_folder_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest every season, export the store as CSV, and return control totals of the files."""
     store, folder = Store.temporary(spark), scratch_folder(spark, "export")

@@ -23,7 +23,7 @@ def all_seasons_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the stat lines as CSV, one folder per season, and load all seasons as one table."""
     folder = f"{scratch_folder(spark, 'csv')}/stat_lines"
     write_csv(read_table(spark, data_dir, "stat_lines"), folder, "season")
-    return read_csv(spark, folder, STAT_LINES, empty_as_null=True)
+    return read_csv(spark, folder, STAT_LINES, "season", empty_as_null=True)
 
 
 def one_season_scan(spark: SparkSession, data_dir: str, season: int = 2019) -> DataFrame:

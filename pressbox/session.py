@@ -46,6 +46,13 @@ DEFAULT_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Task counts whose defaults suit a cluster, and are far too high for one machine.
+_ONE_PER_LOCAL_CORE = (
+    "spark.sql.shuffle.partitions",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism",
+)
+_MOST_STEPS_AT_ONCE = 16
+
 # How many running blocks rely on each temporary setting of each session.
 _holders: Counter[tuple[SparkSession, str]] = Counter()
 _holders_lock = threading.Lock()
@@ -167,7 +174,7 @@ def loop_state(
 
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps side by side, so that small jobs don't leave the cluster idle."""
-    with job_settings(spark), ThreadPoolExecutor(len(steps)) as pool:
+    with job_settings(spark), ThreadPoolExecutor(_MOST_STEPS_AT_ONCE) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]
 
@@ -175,8 +182,8 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
 def _defaults(spark: SparkSession) -> dict[str, str]:
     if not _is_local(spark):
         return DEFAULT_SETTINGS
-    cores = spark.sparkContext.defaultParallelism
-    return {**DEFAULT_SETTINGS, "spark.sql.shuffle.partitions": str(cores)}
+    cores = str(spark.sparkContext.defaultParallelism)
+    return DEFAULT_SETTINGS | dict.fromkeys(_ONE_PER_LOCAL_CORE, cores)
 
 
 def _write_and_scan(folder: str, rows: DataFrame, *partitions: str) -> DataFrame:

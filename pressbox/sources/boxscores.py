@@ -46,9 +46,21 @@ def _has_athlete(game: Column) -> Column:
     return F.exists(stat_types, lambda stat_type: F.size(stat_type["athletes"]) > 0)
 
 
+def _map_texts(game: Column, change: Callable[[Column], Column]) -> Column:
+    """Apply ``change`` to the fields of every athlete in a game."""
+
+    def below(item: Column, *levels: str) -> Column:
+        if not levels:
+            return F.struct(*(change(item[name]).alias(name) for name in ("id", "name", "stat")))
+        children = F.transform(item[levels[0]], lambda child: below(child, *levels[1:]))
+        return item.withField(levels[0], children)
+
+    return below(game, "teams", "categories", "types", "athletes")
+
+
 # Labels are parsed as variants, because a string field would accept a number or an object too.
 RULES = payloads.EntryRules(
-    schema(id=TEXT, teams=_teams_type(VariantType())), _is_complete, _has_athlete, "stat"
+    schema(id=TEXT, teams=_teams_type(VariantType())), _is_complete, _has_athlete, _map_texts
 )
 
 
@@ -59,33 +71,41 @@ def screen(boxscore_payloads: DataFrame) -> DataFrame:
 
 def documents(screened: DataFrame) -> DataFrame:
     """One row per game of each sound response: ``game_no``, ``game_id`` and nested ``teams``."""
+    return as_documents(payloads.entries(screened))
+
+
+def as_documents(entries: DataFrame) -> DataFrame:
+    """Turn rows that hold an ``entry`` into those of ``documents``."""
     return (
-        payloads.entries(screened)
-        .withColumnRenamed("entry_no", "game_no")
+        entries.withColumnRenamed("entry_no", "game_no")
         .withColumn("game_id", F.col("entry.id").cast("bigint"))
         .withColumn("teams", F.col("entry.teams").cast(_teams_type(TEXT)))
         .drop("entry")
     )
 
 
-def latest(games: DataFrame) -> DataFrame:
+def latest(games: DataFrame, *further_keys: str) -> DataFrame:
     """Keep each game as the latest response has it, even if it is empty or repeated there.
 
     Spark applies the rank limit before the shuffle too, so a game that was fetched over and over
     sends only one version from each task.
     """
-    newest_first = Window.partitionBy(*GAME).orderBy(F.desc("fetched_at"), F.desc("payload_id"))
+    same_game = Window.partitionBy(*GAME, *further_keys)
+    newest_first = same_game.orderBy(F.desc("fetched_at"), F.desc("payload_id"))
     return games.withColumn("age", F.rank().over(newest_first)).where("age = 1").drop("age")
 
 
-def flatten(games: DataFrame, *carried: str) -> DataFrame:
-    """One stat line per athlete entry, uncleaned, preceded by the ``carried`` columns."""
-    context = (*carried, *GAME)
+def flatten(games: DataFrame, *carried: str, keep_empty: bool = False) -> DataFrame:
+    """One stat line per athlete entry, uncleaned, preceded by the ``carried`` columns.
+
+    With ``keep_empty``, whatever holds no athlete gives a row without a ``player_id``.
+    """
+    context, inline = (*carried, *GAME), F.inline_outer if keep_empty else F.inline
     return (
-        games.select(*context, F.inline("teams"))
-        .select(*context, "school", F.inline("categories").alias("category", "types"))
-        .select(*context, "school", "category", F.inline("types").alias("stat_type", "athletes"))
-        .select("*", F.inline("athletes").alias("player_id", "player_name", "stat_value"))
+        games.select(*context, inline("teams"))
+        .select(*context, "school", inline("categories").alias("category", "types"))
+        .select(*context, "school", "category", inline("types").alias("stat_type", "athletes"))
+        .select("*", inline("athletes").alias("player_id", "player_name", "stat_value"))
         .withColumn("player_id", F.col("player_id").cast("bigint"))
         .select(*carried, *STAT_LINES.names)
     )

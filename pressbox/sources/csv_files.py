@@ -3,37 +3,24 @@
 from __future__ import annotations
 
 import csv
+import io
 from collections.abc import Container, Mapping, Sequence
-from functools import reduce
-from itertools import islice
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from pressbox.schemas import TEXT, schema
-from pressbox.session import cached, side_session
-from pressbox.sources import filesystem
-from pressbox.sources.season_table import no_rows
+from pressbox.session import shared_folder
+from pressbox.sources import filesystem, folder_names
+from pressbox.sources.csv_records import CsvRecords, read_records
 
 # RFC 4180 quoting, with outer spaces kept: ' Team' and 'Team' are different names.
 _DIALECT = {
-    "header": "true",
     "escape": '"',
     # Left unset, this would be the NUL character, which would then vanish before a quote.
     "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-_FILE = "_metadata.file_path"
-# A line that is a whole row: each of its cells is either bare, or quoted from start to end.
-_CELL = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
-_WHOLE_ROW = rf"\A{_CELL}(?:,{_CELL})*+\z"
-# A file whose values hold line breaks is read by one task, so no file may grow large.
-_ROWS_PER_FILE = 2_000_000
-# With a null marker that no text holds, a bare empty field reads as null and "" as empty text.
-_UNUSED_NULL_MARKER = "\uffff\ufffe"
 
 
 class MissingColumnError(ValueError):
@@ -44,52 +31,58 @@ def write_csv(rows: DataFrame, path: str, *folders: str) -> None:
     """Overwrite ``path``. Given ``folders`` to partition by, replace only those that occur."""
     (
         rows.write.mode("overwrite")
-        .options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE, partitionOverwriteMode="dynamic")
+        .options(**_DIALECT, header=True, partitionOverwriteMode="dynamic")
         .partitionBy(*folders)
         .csv(path)
     )
 
 
-def read_csv(
-    spark: SparkSession,
-    path: str | list[str],
-    columns: StructType,
-    *,
-    empty_as_null: bool = False,
-    split_large: bool = False,
-) -> DataFrame:
-    """Read files that have the given columns. A wrong header or a broken row is an error.
+def write_plain_csv(rows: DataFrame, path: str) -> None:
+    """Overwrite one plain file, for readers that cannot take a folder. Sorted rows stay sorted.
 
-    Each file goes to one task, which suits those of ``write_csv``. With ``split_large``, large
-    files are shared among tasks, unless a value holds a line break.
+    The parts are still made in parallel, but their bytes then pass through one stream.
     """
-    reader = _reader(spark, columns, split_large and _worth_splitting(spark, path)).options(
-        enforceSchema=False, nullValue="" if empty_as_null else _UNUSED_NULL_MARKER
-    )
-    return reader.csv(path).select(*columns.names)
+    spark, header = rows.sparkSession, io.StringIO()
+    if filesystem.is_folder(spark, path):
+        raise IsADirectoryError(f"{path} is a folder; remove it to get a plain file there")
+    csv.writer(header, lineterminator="\n").writerow(rows.columns)
+    with filesystem.short_lived_folder(spark, shared_folder(spark), "pressbox-csv") as folder:
+        rows.write.options(**_DIALECT).csv(f"{folder}/parts")
+        # A longer name has a larger part number.
+        names = sorted(filesystem.names_in(spark, f"{folder}/parts"), key=len)
+        parts = [f"{folder}/parts/{name}" for name in names]
+        filesystem.concatenate(spark, header.getvalue(), parts, path)
 
 
-def read_csv_by_header(
+def read_csv(
     spark: SparkSession,
     root: str,
     columns: StructType,
+    *folders: str,
     aliases: Mapping[str, str] | None = None,
-    required: Sequence[str] = (),
+    optional: Container[str] = (),
+    empty_as_null: bool = False,
 ) -> DataFrame:
-    """Stack all files below ``root``, whatever the order and number of their columns.
+    """Stack all files at or below ``root``, matching each one's columns by its own header.
 
-    Files with the same header share one scan. ``aliases`` maps other labels to declared names.
-    A declared column that a file lacks is null, unless it is ``required``; so is empty text.
-    Columns that are not declared are left out. Large files are split as in ``read_csv``.
+    ``aliases`` maps other labels to declared names, and columns that are not declared are left out.
+    Those named as ``folders`` come from the path, as in ``season=2019``. A file may lack only the
+    ``optional`` columns, which are then null. A value that is not of its type fails the job.
     """
-    layouts = []
-    for header, rows in scans_by_header(spark, [root]).items():
-        places = {(aliases or {}).get(label, label): place for place, label in enumerate(header)}
-        require_columns(root, places, required)
-        present = [column for column in columns if column.name in places]
-        typed = (F.col(f"_c{places[c.name]}").cast(c.dataType).alias(c.name) for c in present)
-        layouts.append(rows.select(*typed).to(columns))
-    return reduce(DataFrame.unionByName, layouts) if layouts else no_rows(spark, columns)
+    records = read_records(spark, [root])
+    layouts = [
+        {(aliases or {}).get(label, label): place for place, label in enumerate(header)}
+        for header in records.headers
+    ]
+    for places in layouts:
+        needed = [name for name in columns.names if name not in optional and name not in folders]
+        require_columns(root, places, needed)
+    return _typed(records, layouts, columns, folders, empty_as_null)
+
+
+def read_csv_by_header(spark: SparkSession, root: str, columns: StructType) -> DataFrame:
+    """Stack files whatever the order and number of their columns. Gaps and empty text are null."""
+    return read_csv(spark, root, columns, optional=columns.names, empty_as_null=True)
 
 
 def require_columns(source: str, present: Container[str], required: Sequence[str]) -> None:
@@ -99,55 +92,19 @@ def require_columns(source: str, present: Container[str], required: Sequence[str
         raise MissingColumnError(f"A file of {source} lacks the columns {', '.join(missing)}")
 
 
-def scans_by_header(spark: SparkSession, roots: list[str]) -> dict[tuple[str, ...], DataFrame]:
-    """One scan per header below ``roots``: its cells as text, ``_c0`` and on, and the ``file``.
-
-    Where all files have the same header, the roots themselves are scanned. Otherwise the names of
-    the files are gathered, which Spark holds to plan any scan of them.
-    """
-    if not roots:
-        return {}
-    with cached(_first_lines(spark, roots)) as first_lines:
-        headers = sorted(line for (line,) in first_lines.select("value").distinct().collect())
-        paths = {line: roots if len(headers) == 1 else [] for line in headers}
-        if len(headers) > 1:
-            for file, line in first_lines.collect():
-                paths[line].append(filesystem.literal(unquote(file)))
-    scans: dict[tuple[str, ...], DataFrame] = {}
-    for line, own in paths.items():
-        header = tuple(next(csv.reader([line]), ()))
-        cells = schema(**{f"_c{place}": TEXT for place in range(len(header))})
-        reader = _reader(spark, cells, _worth_splitting(spark, own))
-        rows = reader.csv(own, recursiveFileLookup=True).withColumn("file", F.col(_FILE))
-        scans[header] = scans[header].union(rows) if header in scans else rows
-    return scans
-
-
-def _worth_splitting(spark: SparkSession, paths: str | list[str]) -> bool:
-    """Whether some file is too large for one task, and every line of all files is a whole row.
-
-    Finding out the latter takes a parallel pass over the text, which small files are spared.
-    """
-    lines = spark.read.text(paths, recursiveFileLookup=True)
-    split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    large = lines.where(F.col("_metadata.file_size") > split_bytes)
-    unfinished = lines.where(F.col("value").contains('"') & ~F.col("value").rlike(_WHOLE_ROW))
-    return not large.isEmpty() and unfinished.isEmpty()
-
-
-def _reader(spark: SparkSession, columns: StructType, by_line: bool) -> DataFrameReader:
-    return spark.read.schema(columns).options(**_DIALECT, mode="FAILFAST", multiLine=not by_line)
-
-
-def _first_lines(spark: SparkSession, roots: list[str]) -> DataFrame:
-    """Each file's first line. A task gets one whole file, and stops after the first few lines."""
-
-    def first(batches):
-        # Asking for a second batch lets a short file end normally, and its worker be used again.
-        for batch in list(islice(batches, 2))[:1]:
-            yield batch[:1]
-
-    sizes = ("maxPartitionBytes", "openCostInBytes")
-    own = side_session(spark, {f"spark.sql.files.{name}": "1t" for name in sizes})
-    lines = own.read.text(roots, recursiveFileLookup=True).where("value != ''")
-    return lines.select(_FILE, "value").mapInArrow(first, "file_path string, value string")
+def _typed(
+    records: CsvRecords,
+    layouts: Sequence[Mapping[str, int]],
+    columns: StructType,
+    folders: Sequence[str],
+    empty_as_null: bool,
+) -> DataFrame:
+    def text(name: str) -> str:
+        if name in folders:
+            return f"`{name}`"
+        return records.cell_sql([places.get(name) for places in layouts], empty_as_null)
+
+    rows = records.rows.withColumns({key: folder_names.value_in("file", key) for key in folders})
+    return rows.selectExpr(
+        *(f"CAST({text(c.name)} AS {c.dataType.simpleString()}) AS `{c.name}`" for c in columns)
+    )

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StructType
 
@@ -55,17 +55,20 @@ class Feed:
 
     def screen(self, landed: DataFrame) -> DataFrame:
         """Parse and judge each response. Fields are parsed as text, so none can spoil its entry."""
-        return payloads.screen(landed, payloads.EntryRules(FIELDS))
+        return payloads.screen(landed, payloads.EntryRules(FIELDS, map_texts=_map_fields))
 
     def rows(self, screened: DataFrame) -> DataFrame:
         """One row to store per entry of the sound responses. An unreadable column is null."""
+        return self.as_rows(payloads.entries(screened))
+
+    def as_rows(self, entries: DataFrame, *carried: str) -> DataFrame:
+        """Turn rows that hold an ``entry`` into those to store, followed by ``carried`` columns."""
         fields = F.map_from_entries(payloads.fields_of(F.col("entry")))
         typed = [
             read_as(F.col("fields")[self.field_of(column.name)], column.dataType).alias(column.name)
             for column in self.entry_columns
         ]
-        entries = payloads.entries(screened).withColumn("fields", fields)
-        return entries.select(*self.origin, *typed, "fields")
+        return entries.withColumn("fields", fields).select(*self.origin, *typed, "fields", *carried)
 
     def read(self, landed: DataFrame) -> DataFrame:
         """Go straight from responses to rows, for callers with no use for the rejects."""
@@ -129,10 +132,15 @@ FLAT_FEEDS = (SCHEDULES, RATINGS, ROSTERS)
 
 def in_scope(landed: DataFrame, seasons: Sequence[int] = ALL_SEASONS) -> DataFrame:
     """Keep the responses requested for the given seasons and, if they have one, a known type."""
+    return landed.where(is_in_scope(landed, seasons))
+
+
+def is_in_scope(landed: DataFrame, seasons: Sequence[int]) -> Column:
+    """True for the responses that ``in_scope`` keeps."""
     wanted = F.col("season").isin(list(seasons))
     if "season_type" in landed.columns:
         wanted &= F.col("season_type").isin(*SEASON_TYPES)
-    return landed.where(wanted)
+    return wanted
 
 
 def scheduled_weeks(games: DataFrame) -> DataFrame:
@@ -147,3 +155,7 @@ def scheduled_weeks(games: DataFrame) -> DataFrame:
         .groupBy(*WEEK)
         .agg(F.count_distinct("game_id").alias("games"))
     )
+
+
+def _map_fields(entry: Column, change: Callable[[Column], Column]) -> Column:
+    return F.transform_values(entry, lambda _, text: change(text))

@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 import re
+import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from urllib.parse import quote, unquote, urlsplit
 
 from pyspark.sql import SparkSession
 
+# A local rename overwrites its target, so the threads of a process take turns to claim a name.
+_naming_lock = threading.Lock()
+
 
 def _open(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -21,12 +26,36 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at ``path``."""
+    system, location = _open(spark, path)
+    return system.isDirectory(location)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The full form of a path, with the scheme of the file system on which Spark would look."""
     system, location = _open(spark, path)
     return system.makeQualified(location).toString()
 
 
+def arrow_uri(spark: SparkSession, path: str) -> str:
+    """A path as PyArrow names it: with escapes, and S3 as ``s3``."""
+    scheme, _, rest = qualified(spark, path).partition(":")
+    return f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, '/:@')}"
+
+
+def path_on_disk(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, without a scheme or host."""
+    system, location = _open(spark, path)
+    return system.makeQualified(location).toUri().getPath()
+
+
+def relative_paths(spark: SparkSession, uris: Iterable[str], folder: str) -> list[str]:
+    """The paths within ``folder`` of files that a scan has named by their URIs."""
+    top = path_on_disk(spark, folder).rstrip("/")
+    return [unquote(urlsplit(uri).path).removeprefix(f"{top}/") for uri in uris]
+
+
 def literal(path: str) -> str:
     """Escape the characters that Spark's readers would take for wildcards."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
@@ -41,6 +70,16 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
+def sizes_of(spark: SparkSession, folder: str, pattern: str) -> dict[str, int]:
+    """The bytes of each file that a pattern with wildcards matches, by its path in ``folder``."""
+    system, location = _open(spark, f"{literal(folder)}/{pattern}")
+    depth = pattern.count("/") + 1
+    return {
+        "/".join(status.getPath().toString().split("/")[-depth:]): status.getLen()
+        for status in system.globStatus(location) or ()
+    }
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """Read a small UTF-8 file."""
     system, location = _open(spark, path)
@@ -61,18 +100,45 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode())
     finally:
         stream.close()
-    publish(spark, draft, path)
+    try:
+        with _naming_lock:
+            publish(spark, draft, path)
+    except FileExistsError:
+        remove_own(spark, draft)
+        raise
+
+
+def concatenate(spark: SparkSession, opening: str, parts: Iterable[str], path: str) -> None:
+    """Overwrite a file with some ``opening`` text, followed by the bytes of other files."""
+    system, location = _open(spark, path)
+    target = system.create(location, True)
+    try:
+        target.write(opening.encode())
+        for part in parts:
+            own_system, own_location = _open(spark, part)
+            source = own_system.open(own_location)
+            try:
+                source.transferTo(target)
+            finally:
+                source.close()
+    finally:
+        target.close()
 
 
 def publish(spark: SparkSession, draft: str, path: str) -> None:
     """Give a finished file or folder its final name, which must still be free."""
     system, source = _open(spark, draft)
     _, target = _open(spark, path)
-    if system.exists(target):
-        raise FileExistsError(path)
     system.mkdirs(target.getParent())
-    if not system.rename(source, target):
-        raise OSError(f"Could not publish {draft} as {path}")
+    if system.exists(target) or not system.rename(source, target):
+        error = FileExistsError if system.exists(target) else OSError
+        raise error(f"Could not publish {draft} as {path}")
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder and those above it, unless they exist."""
+    system, location = _open(spark, path)
+    system.mkdirs(location)
 
 
 def new_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
@@ -91,11 +157,11 @@ def short_lived_folder(spark: SparkSession, parent: str, prefix: str) -> Iterato
     try:
         yield own_folder
     finally:
-        remove_own_folder(spark, own_folder)
+        remove_own(spark, own_folder)
 
 
-def remove_own_folder(spark: SparkSession, own_folder: str) -> None:
-    """Remove a uniquely named folder that the caller has just made and used itself."""
-    system, location = _open(spark, own_folder)
+def remove_own(spark: SparkSession, own_path: str) -> None:
+    """Remove a uniquely named file or folder that the caller itself has made in this run."""
+    system, location = _open(spark, own_path)
     system.delete(location, True)
     system.cancelDeleteOnExit(location)

@@ -32,22 +32,33 @@ STRICT_JSON = {
 # The white space that JSON allows between tokens.
 _GAP = r"[ \t\r\n]*+"
 
+# Spark reads a number into a double and prints it anew: 1.5 for 1.50, 5.0E-4 for 0.0005. So each
+# token that is not a plain integer is wrapped before parsing, as text in an array, behind a code
+# point that Unicode reserves for such use. As an array, it passes for neither text nor object.
+_MARK = "\ufdd0"
+_MAY_BE_RESPELT = rf"[:,\[]{_GAP}(?:-0|-?[0-9]++[.eE])"
+_OTHER_TOKENS = r'(?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+"|(?!-0)-?[0-9]++(?![.eE]))*+'
+_NEXT_RESPELT = rf"\G({_OTHER_TOKENS})({JSON_NUMBER})(?={_GAP}[,}}\]])"
+_WRAPPED = rf'\["{_MARK}({JSON_NUMBER})"\]'
+
 
 @dataclass(frozen=True)
 class EntryRules:
     """The declared type of a feed's entries, and the tests that each parsed entry is put to.
 
-    A number in the ``verbatim_field`` is read as the very text in which it was sent.
+    Given ``map_texts``, which applies a function to each text of an entry, a number that is read
+    as text is the very token that was sent.
     """
 
     entry_type: DataType
     is_complete: Callable[[Column], Column] = F.isnotnull
     holds_data: Callable[[Column], Column] = F.isnotnull
-    verbatim_field: str | None = None
+    map_texts: Callable[[Column, Callable[[Column], Column]], Column] | None = None
 
     @property
     def envelope_type(self) -> StructType:
-        return schema(body=ArrayType(ArrayType(self.entry_type)), closed=BOOLEAN, unparsed=TEXT)
+        body = ArrayType(ArrayType(self.entry_type))
+        return schema(wrapped=BOOLEAN, body=body, closed=BOOLEAN, unparsed=TEXT)
 
 
 def envelope(body: Column, rules: EntryRules, **numbers: Column) -> Column:
@@ -57,15 +68,14 @@ def envelope(body: Column, rules: EntryRules, **numbers: Column) -> Column:
     follows the array. Inside the envelope both are noticed. A body that could close the envelope
     itself is left out, which makes it unreadable.
     """
-    text = body
-    if rules.verbatim_field:
-        # Spark would print the number anew, as 1.5 for 1.50 and 5.0E-4 for 0.0005.
-        key = f'"{rules.verbatim_field}"'
-        bare_number = rf"{key}{_GAP}:{_GAP}({JSON_NUMBER})(?={_GAP}[,}}])"
-        text = F.regexp_replace(body, bare_number, f'{key}:"$1"')
-    text = F.when(_could_escape(body), "").otherwise(text)
+    text = F.concat(F.lit('"body":['), body)
+    if rules.map_texts:
+        wrapped = F.regexp_replace(body, _NEXT_RESPELT, f'$1["{_MARK}$2"]')
+        announced = F.concat(F.lit('"wrapped":true,"body":['), wrapped)
+        text = F.when(body.rlike(_MAY_BE_RESPELT), announced).otherwise(text)
+    text = F.when(_could_escape(body), '"body":[').otherwise(text)
     fields = [F.concat(F.lit(f'"{name}":'), value, F.lit(",")) for name, value in numbers.items()]
-    return F.concat(F.lit("{"), *fields, F.lit('"body":['), text, F.lit('],"closed":true}'))
+    return F.concat(F.lit("{"), *fields, text, F.lit('],"closed":true}'))
 
 
 def screen(payloads: DataFrame, rules: EntryRules) -> DataFrame:
@@ -91,6 +101,9 @@ def judge(envelopes: DataFrame, rules: EntryRules) -> DataFrame:
         .when(~complete, "incomplete")
         .when(~F.exists(found, rules.holds_data), "empty")
     )
+    if rules.map_texts:
+        unwrapped = F.transform(found, lambda entry: rules.map_texts(entry, _unwrapped))
+        found = F.when(parsed.wrapped, unwrapped).otherwise(found)
     return (
         envelopes.withColumn("reason", _evaluated_once(reason))
         .withColumn("entries", F.when(F.col("reason").isNull(), found))
@@ -112,6 +125,21 @@ def entries(screened: DataFrame) -> DataFrame:
     )
 
 
+def entries_and_receipts(screened: DataFrame) -> DataFrame:
+    """The ``entries`` of the responses marked as ``wanted``, and one more row for every response.
+
+    Only that row has a ``receipt``, which holds the response's columns, and it has no entry.
+    """
+    receipt = F.struct(*screened.drop("entries").columns)
+    taken = F.coalesce(F.when(F.col("wanted"), F.col("entries")), F.array())
+    numbered = F.posexplode(F.array_prepend(taken, F.lit(None))).alias("entry_no", "entry")
+    return (
+        screened.select("*", numbered)
+        .withColumn("receipt", F.when(F.col("entry_no") == 0, receipt))
+        .drop("entries", "body", "reason", "wanted")
+    )
+
+
 def fields_of(entry: Column) -> Column:
     """An entry's fields. Where a name occurs twice, the last value counts, as usual in JSON."""
     names = F.map_keys(entry)
@@ -124,6 +152,10 @@ def fields_of(entry: Column) -> Column:
     return F.when(all_distinct, fields).otherwise(F.filter(fields, is_last))
 
 
+def _unwrapped(text: Column) -> Column:
+    return F.when(text.contains(_MARK), F.regexp_replace(text, _WRAPPED, "$1")).otherwise(text)
+
+
 def _could_escape(body: Column) -> Column:
     """Whether a body is no JSON on its own, although it might pass for an array in the envelope.
 

@@ -1,27 +1,38 @@
-"""A Parquet table kept in one folder per season, so that seasons change independently."""
+"""A Parquet table with one folder per season, in which every change is an all-or-nothing version.
+
+A change puts its files into a folder of its own within each season, as in
+``season=2019/<change>/part-0.parquet``. Only the version log says which files count, so read such
+a table through this class or ``read_table``, never as a bare folder.
+"""
 
 from __future__ import annotations
 
-import json
-import operator
+import math
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
-from functools import reduce
-from urllib.parse import unquote
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pressbox.sources import filesystem
-
-Partition = Mapping[str, int | str]
+from pressbox.session import job_settings, run_together
+from pressbox.sources import filesystem, key_ranges
+from pressbox.sources.scans import no_rows
+from pressbox.sources.versions import (
+    ConflictError,
+    DataFile,
+    Files,
+    Version,
+    VersionLog,
+    by_partition,
+    in_seasons,
+)
 
-
-def no_rows(spark: SparkSession, columns: StructType) -> DataFrame:
-    """An empty table with the given columns."""
-    return spark.range(0).drop("id").to(columns)
+# The data files that this process wrote, by the path of their table. No other is ever removed.
+_own_files: dict[str, set[str]] = {}
 
 
 def by_season(rows: DataFrame) -> DataFrame:
@@ -31,107 +42,196 @@ def by_season(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class SeasonTable:
-    """A Parquet table with a declared schema, partitioned by season and perhaps further.
+    """A table with a declared schema, whose log knows each file's range of an integer ``key``.
 
-    A merge rewrites rows that exist nowhere else. So it first stages its partitions below
-    ``_merges`` and commits them with a record, and only then puts them in place. If it dies on the
-    way, readers get the staged rows, and the next writer completes the merge.
+    Each method that changes it returns the number of the version that it made. Wherever a change is
+    stopped, readers get the whole of the version before, and the change can simply be run again.
+    Several jobs may write at once, on any file system whose rename does not overwrite.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     partitions: Sequence[str] = ("season",)
+    key: str | None = None
+
+    @property
+    def log(self) -> VersionLog:
+        return VersionLog(self.spark, self.path, partial(self._describe, self.path))
 
-    def read(self, *seasons: int) -> DataFrame:
-        """Scan the given seasons, or all. A table that was never written is empty."""
-        rows = self._in_place()
-        for stage, partitions in self._unfinished_merges().items():
-            rows = rows.where(~_within(partitions)).unionByName(self._scan(f"{stage}/rows"))
-        return rows.where(F.col("season").isin(*seasons)) if seasons else rows
+    def history(self) -> list[Version]:
+        """All versions, oldest first."""
+        return self.log.history()
 
-    def replace(self, rows: DataFrame) -> None:
+    def read(self, *seasons: int, version: int | None = None) -> DataFrame:
+        """Scan the given seasons, or all, as of a version or now. Later changes do not show."""
+        return self._scan(self.log.files(version, seasons))
+
+    def matching(self, keys: DataFrame) -> DataFrame:
+        """The rows that match a row of ``keys``, read only from the files that could hold one."""
+        candidates = self._candidates(self.log.files(), keys)
+        return self._scan(candidates).join(keys, keys.columns, "left_semi").to(self.schema)
+
+    def replace(self, rows: DataFrame, change: str = "replace") -> int:
         """Replace the partitions that occur in ``rows``, and touch no other.
 
         Columns are matched by name, and those that ``rows`` lacks are stored as null.
         """
-        self._recover()
-        self._write(rows, "overwrite")
+        return self._replace_by(self._write(rows), change)
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, change: str = "append") -> int:
         """Add ``rows`` to those that are stored."""
-        self._recover()
-        self._write(rows, "append")
+        return self.log.commit(change, self._write(rows).union)
+
+    def draft(self) -> AbstractContextManager[str]:
+        """A short-lived folder beside the table's own, to write files for ``replace_from`` in."""
+        return filesystem.short_lived_folder(self.spark, self.log.folder, "_draft")
 
-    def merge(self, keys: DataFrame, rows: DataFrame) -> None:
+    def replace_from(self, folder: str, change: str = "replace") -> int:
+        """Like ``replace``, by moving in the files of a draft with the table's partitions."""
+        return self._replace_by(self._move_in(folder), change)
+
+    def merge(self, keys: DataFrame, rows: DataFrame, change: str = "merge") -> int:
         """Put ``rows`` in the place of all stored rows that match a row of ``keys``.
 
-        Only partitions that gain or lose rows are read and rewritten. Both arguments are scanned
-        more than once, so materialize them if they are costly.
+        The ranges rule out most files, and the key columns of the others show which really hold a
+        match. Only those are rewritten, once. ``keys`` is scanned several times, so materialize it
+        if it is costly.
         """
-        self._recover()
-        stored = self._in_place()
-        locates_itself = set(self.partitions) <= set(keys.columns)
-        outgoing = keys if locates_itself else stored.join(keys, keys.columns, "left_semi")
-        changing = outgoing.select(*self.partitions).union(rows.select(*self.partitions))
-        touched = [partition.asDict() for partition in changing.distinct().collect()]
-        if not touched:
-            return
-        if any(None in partition.values() for partition in touched):
+        unplaced = " OR ".join(f"{name} IS NULL" for name in self.partitions)
+        if unplaced and not rows.where(unplaced).isEmpty():
             raise ValueError(f"Rows merged into {self.path} need {' and '.join(self.partitions)}")
+        seen = self.log.files()
+        outgoing = self._holding(self._candidates(seen, keys), keys)
+        kept = self._scan(outgoing).join(keys, keys.columns, "left_anti")
+        incoming = rows.to(self.schema).hint("rebalance", *self.partitions)
+        written = self._write(kept.unionByName(incoming))
+
+        def swap(live: Files) -> Files:
+            if not _paths(outgoing) <= _paths(live) or self._candidates(_other(live, seen), keys):
+                raise ConflictError(f"{self.path} changed during the merge")
+            return _other(live, outgoing) | written
+
+        return self.log.commit(change, swap)
+
+    def restore(self, version: int, *seasons: int) -> int:
+        """Give the seasons, or all, exactly the rows of an earlier version. No file is written."""
+        earlier = self.log.files(version, seasons)
 
-        stage = f"{self.path}/_merges/{uuid.uuid4().hex}"
-        kept = stored.where(_within(touched)).join(keys, keys.columns, "left_anti")
-        kept.unionByName(by_season(rows).to(self.schema)).write.parquet(f"{stage}/rows")
-        filesystem.create_text(self.spark, f"{stage}/committed.json", json.dumps(touched))
-        self._put_in_place(stage, touched)
-        filesystem.remove_own_folder(self.spark, stage)
+        def swap(live: Files) -> Files:
+            return earlier.union(file for file in live if not in_seasons(file.partition, seasons))
 
-    def _scan(self, path: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(path).select(*self.schema.names)
+        return self.log.commit(f"restore version {version}", swap)
 
-    def _in_place(self) -> DataFrame:
-        if not filesystem.exists(self.spark, self.path):
+    def compact(self, target_bytes: int, *seasons: int) -> int:
+        """Rewrite small or overlapping files of the seasons, or of all, towards ``target_bytes``.
+
+        Afterwards the rows of a key lie in one file, and the ranges within a partition do not
+        overlap. Files that are in order already stay, so compacting again rewrites nothing.
+        """
+        if target_bytes < 1:
+            raise ValueError("The target size must be positive")
+        untidy = {}
+        for files in by_partition(self.log.files(seasons=seasons)).values():
+            if groups := key_ranges.groups_to_compact(files, target_bytes):
+                untidy[frozenset(files)] = groups
+        groups = [group for own in untidy.values() for group in own]
+        steps = (partial(self._rewrite, group, target_bytes) for group in groups)
+        before = frozenset().union(*untidy)
+        after = before.difference(*groups).union(*run_together(self.spark, *steps))
+
+        def swap(live: Files) -> Files:
+            if not before <= live:
+                raise ConflictError(f"{self.path} changed during the compaction")
+            return (live - before).union(file._replace(compact_at=target_bytes) for file in after)
+
+        return self.log.commit("compact", swap)
+
+    def expire(self, keep: int) -> list[str]:
+        """Give up all but the last ``keep`` versions, and free the files that only they needed.
+
+        Files that this process wrote are removed. The paths of all others are returned, for their
+        owner to remove. Keep enough versions for the longest query that may still be reading one.
+        """
+        unneeded = self.log.expire(keep)
+        for own_file in _own_files.get(self.path, set()) & unneeded:
+            filesystem.remove_own(self.spark, f"{self.path}/{own_file}")
+        paths = (f"{self.path}/{path}" for path in sorted(unneeded))
+        return [path for path in paths if filesystem.exists(self.spark, path)]
+
+    def _scan(self, files: Collection[DataFile], with_file: bool = False) -> DataFrame:
+        if not files:
             return no_rows(self.spark, self.schema)
+        paths = sorted(filesystem.literal(f"{self.path}/{file.path}") for file in files)
+        with job_settings(self.spark):
+            rows = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*paths)
+        rows = rows.select(*self.schema.names, *(["_metadata.file_path"] if with_file else []))
         # A folder's name cannot tell empty text from null, and partition keys are never null.
-        return self._scan(self.path).fillna("", list(self.partitions))
-
-    def _write(self, rows: DataFrame, mode: str) -> None:
-        writer = rows.to(self.schema).write.mode(mode).option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*self.partitions).parquet(self.path)
-
-    def _unfinished_merges(self) -> dict[str, list[Partition]]:
-        merges = f"{self.path}/_merges"
-        stages = (f"{merges}/{name}" for name in filesystem.names_in(self.spark, merges))
-        return {
-            stage: json.loads(filesystem.read_text(self.spark, f"{stage}/committed.json"))
-            for stage in stages
-            if filesystem.names_in(self.spark, stage) == ["committed.json", "rows"]
-        }
-
-    def _recover(self) -> None:
-        for stage, partitions in self._unfinished_merges().items():
-            self._put_in_place(stage, partitions)
-
-    def _put_in_place(self, stage: str, partitions: Sequence[Partition]) -> None:
-        staged = self._scan(f"{stage}/rows")
-        self._write(staged, "overwrite")
-        filled = [row.asDict() for row in staged.select(*self.partitions).distinct().collect()]
-        for partition in partitions:
-            if partition not in filled:
-                self._write_empty(partition)
-        filesystem.publish(self.spark, f"{stage}/committed.json", f"{stage}/finished.json")
-
-    def _write_empty(self, partition: Partition) -> None:
-        """A dynamic overwrite skips a partition that is left without rows, so write it apart."""
-        file = self._in_place().where(_within([partition])).select(F.input_file_name()).first()
-        if file:
-            nothing = no_rows(self.spark, self.schema).drop(*self.partitions)
-            nothing.write.mode("overwrite").parquet(unquote(file[0]).rpartition("/")[0])
-
-
-def _within(partitions: Sequence[Partition]) -> Column:
-    def matches(partition: Partition) -> Column:
-        return reduce(operator.and_, (F.col(key).eqNullSafe(partition[key]) for key in partition))
-
-    return reduce(operator.or_, map(matches, partitions))
+        return rows.fillna("", list(self.partitions))
+
+    def _candidates(self, files: Files, keys: DataFrame) -> Files:
+        return key_ranges.may_hold(files, keys, self.key) if self.key in keys.columns else files
+
+    def _holding(self, files: Files, keys: DataFrame) -> Files:
+        if not files:
+            return files
+        matches = self._scan(files, with_file=True).join(keys, keys.columns, "left_semi")
+        uris = [uri for (uri,) in matches.select("file_path").distinct().collect()]
+        paths = set(filesystem.relative_paths(self.spark, uris, self.path))
+        return frozenset(file for file in files if file.path in paths)
+
+    def _replace_by(self, written: Files, change: str) -> int:
+        replaced = {file.partition for file in written}
+        return self.log.commit(
+            change, lambda live: written.union(f for f in live if f.partition not in replaced)
+        )
+
+    def _rewrite(self, files: Collection[DataFile], target_bytes: int) -> Files:
+        count, rows = math.ceil(key_ranges.total_size(files) / target_bytes), self._scan(files)
+        if not self.key:
+            return self._write(rows.repartition(count))
+        ranges = rows.repartitionByRange(count, self.key)
+        return self._write(ranges.sortWithinPartitions(*self.partitions, self.key))
+
+    def _write(self, rows: DataFrame) -> Files:
+        with self.draft() as draft, job_settings(self.spark):
+            # A limit on the rows of a file could part those of one key.
+            writer = rows.to(self.schema).write.option("maxRecordsPerFile", 0)
+            writer.partitionBy(*self.partitions).parquet(f"{draft}/rows")
+            return self._move_in(f"{draft}/rows")
+
+    def _move_in(self, folder: str) -> Files:
+        change, moved = uuid.uuid4().hex, []
+        for partition, files in by_partition(self._describe(folder)).items():
+            target = f"{partition}/{change}".lstrip("/")
+            filesystem.publish(self.spark, f"{folder}/{partition}", f"{self.path}/{target}")
+            moved += [f._replace(path=f"{target}/{f.path.rpartition('/')[2]}") for f in files]
+        _own_files.setdefault(self.path, set()).update(_paths(moved))
+        return frozenset(moved)
+
+    def _describe(self, folder: str) -> Files:
+        """The files that lie directly in the partitions of a folder. Only their keys are read."""
+        pattern = "/".join([*(f"{name}=*" for name in self.partitions), "[^._]*.parquet"])
+        sizes, ranges = filesystem.sizes_of(self.spark, folder, pattern), {}
+        if sizes and self.key:
+            reader = self.spark.read.schema(StructType([self.schema[self.key]]))
+            folders = f"{filesystem.literal(folder)}/{pattern.rpartition('/')[0]}"
+            found = (
+                reader.parquet(folders, recursiveFileLookup=True)
+                .groupBy("_metadata.file_path")
+                .agg(F.min(self.key), F.max(self.key))
+                .collect()
+            )
+            paths = filesystem.relative_paths(self.spark, [row[0] for row in found], folder)
+            ranges = {path: row[1:] for path, row in zip(paths, found)}
+        return frozenset(DataFile(path, sizes[path], *ranges.get(path, ())) for path in sizes)
+
+
+def _paths(files: Collection[DataFile]) -> set[str]:
+    return {file.path for file in files}
+
+
+def _other(files: Files, known: Files) -> Files:
+    """The files that are not among the ``known`` ones, whatever a compaction has noted on them."""
+    paths = _paths(known)
+    return frozenset(file for file in files if file.path not in paths)

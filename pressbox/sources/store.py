@@ -11,6 +11,9 @@ from pressbox.session import scratch_folder
 from pressbox.sources import feeds
 from pressbox.sources.season_table import SeasonTable, by_season
 
+# The tables that are corrected piece by piece, and the column by which their files are found.
+_KEYS = {"stat_lines": "game_id", "games": "game_id"}
+
 
 class Store:
     """The stored feeds, with every entry of every fetch, and a quarantine table for each feed.
@@ -32,13 +35,21 @@ class Store:
         return cls(spark, scratch_folder(spark, "store"))
 
     def quarantine(self, feed: str) -> SeasonTable:
-        """The rejects of a feed: ``boxscore``, ``schedule``, ``rating`` or ``roster``."""
-        columns = schema(INPUT_SCHEMAS[f"{feed}_payloads"], reason=TEXT)
+        """The rejects of a feed: ``boxscore``, ``schedule``, ``rating`` or ``roster``.
+
+        Those that landed as files of their own have their ``path``.
+        """
+        columns = schema(INPUT_SCHEMAS[f"{feed}_payloads"], reason=TEXT, path=TEXT)
         return self.table(f"quarantine/{feed}", columns)
 
     def table(self, name: str, columns: StructType, *subfolders: str) -> SeasonTable:
         """A table in this store, partitioned by season and then by ``subfolders``."""
-        return SeasonTable(self.spark, f"{self.root}/{name}", columns, ("season", *subfolders))
+        partitions = ("season", *subfolders)
+        return SeasonTable(self.spark, f"{self.root}/{name}", columns, partitions, _KEYS.get(name))
+
+    def feed_tables(self) -> dict[str, SeasonTable]:
+        """The lines and the three flat feeds, by name."""
+        return {"stat_lines": self.lines} | {f.table: self.table_of(f) for f in feeds.FLAT_FEEDS}
 
     def table_of(self, feed: feeds.Feed) -> SeasonTable:
         """The table that holds a flat feed."""

@@ -5,22 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pressbox.schemas import INPUT_SCHEMAS
-from pressbox.sources import feeds, filesystem
-from pressbox.sources.season_table import SeasonTable
+from pressbox.sources import feeds, filesystem, response_files
+from pressbox.sources.scans import scan_folder
 from pressbox.sources.store import Store
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan one input table with its declared schema.
+    """Scan one input table with its declared schema. Payloads may also lie as response files.
 
-    A store keeps every fetch of a feed. Of these, only rows with all their required values are
-    given, and each game just once, as its latest fetch has it.
+    Of a store's table, the current version is read. A store keeps every fetch of a feed. Of these,
+    only rows with all their required values are given, and each game once, from its latest fetch.
     """
     path, columns = f"{data_dir}/{name}", INPUT_SCHEMAS[name]
     if not filesystem.exists(spark, path):
+        feed = name.removesuffix("_payloads")
+        if feed != name and response_files.holds_responses(spark, data_dir):
+            return response_files.read_responses(spark, data_dir, feed).select(*columns.names)
         return spark.read.schema(columns).parquet(f"{path}.parquet").select(*columns.names)
-    for feed in feeds.FLAT_FEEDS:
-        if feed.table == name:
-            stored = Store(spark, data_dir).table_of(feed).read()
-            return feed.current(stored).select(*columns.names)
-    return SeasonTable(spark, path, columns, partitions=()).read()
+    flat_feed = next((feed for feed in feeds.FLAT_FEEDS if feed.table == name), None)
+    store = Store(spark, data_dir)
+    table = store.table_of(flat_feed) if flat_feed else store.table(name, columns)
+    has_versions = filesystem.exists(spark, table.log.folder)
+    rows = table.read() if has_versions else scan_folder(spark, path, table.schema)
+    return flat_feed.current(rows).select(*columns.names) if flat_feed else rows

@@ -139,3 +139,9 @@ def bag(rows: DataFrame | Iterable[Mapping]) -> list[str]:
 def files_in(folder: Path) -> dict[Path, int]:
     """The data files below a folder with their modification times, to see what a job touched."""
     return {path: path.stat().st_mtime_ns for path in folder.rglob("part-*")}
+
+
+def season_of(path: Path) -> int:
+    """The season in whose folder a stored file lies."""
+    (folder,) = (name for name in path.parts if name.startswith("season="))
+    return int(folder.removeprefix("season="))

@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 from pressbox import session
 from pressbox.catalog import MEASURES
 from pressbox.operators import players, teams
+from pressbox.plans import ingest
 from pressbox.queries.index import all_queries
 from pressbox.sources import filesystem
-from pressbox.sources.season_table import SeasonTable
 from pressbox.sources.tables import read_table
 
+NESTED_BODY = "StructField(body,ArrayType(ArrayType(StructType"
+
 
 @pytest.fixture
 def plan_of(capsys):
@@ -71,14 +73,17 @@ def test_the_master_table_sums_only_the_columns_asked_for(spark, awkward_data, t
     assert summed == MEASURES.keys() & {name.removeprefix("team_") for name in totals}
 
 
-def test_the_ingest_shuffles_documents_once(spark, sample_data, plan_of, setting, monkeypatch):
+def test_the_ingest_parses_and_shuffles_once(spark, sample_data, plan_of, setting, monkeypatch):
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     plans = []
     monkeypatch.setattr(
-        SeasonTable, "replace", lambda table, rows: plans.append(plan_of(rows, "formatted"))
+        ingest, "_write_routed", lambda _, rows, *others: plans.append(plan_of(rows, "formatted"))
     )
     all_queries()["boxscore_ingest"](spark, sample_data)
-    assert len(re.findall(r"\) Exchange\nInput .*teams#", "".join(plans))) == 1
+    (plan,) = plans
+    assert len(re.findall(r"\) Exchange\nInput .*teams#", plan)) == 1
+    assert plan.count(NESTED_BODY) == 1
+    assert "InMemory" not in plan
 
 
 def test_a_category_filter_reaches_the_scan(spark, sample_data, plan_of):
@@ -89,7 +94,7 @@ def test_a_category_filter_reaches_the_scan(spark, sample_data, plan_of):
 
 def test_a_body_is_parsed_with_the_nested_schema_only_once(spark, sample_data, plan_of):
     plan = plan_of(all_queries()["boxscore_flatten"](spark, sample_data))
-    assert plan.count("from_json(StructField(body,ArrayType(ArrayType(StructType") == 1
+    assert plan.count(NESTED_BODY) == 1
 
 
 def test_a_top_list_is_cut_before_the_shuffle(spark, sample_data, plan_of):

@@ -28,6 +28,8 @@ from tests.builders import (
     line,
     nest,
     response,
+    season_of,
+    skill_season,
     write_tables,
 )
 
@@ -86,14 +88,14 @@ def test_a_full_run_then_a_refresh_then_the_career_analysis(spark, run, tmp_path
     assert bag(store.lines.read()) == bag(row for season in SEASONS for row in box_score(season))
     assert set(keyed(store.games.read(), "game_id")) == {*SEASONS, 99}
     assert set(keyed(store.rosters.read(), "player_id")) == {2}
-    assert {path.parent.name for path in files_in(Path(store.ratings.path))} == {"season=2019"}
+    assert {season_of(path) for path in files_in(Path(store.ratings.path))} == {2019}
     assert set(keyed(store.quarantine("boxscore").read(), "payload_id")) == {1}
     assert {path.name for path in out.iterdir()} == {*publish.OUTPUTS, publish.VALUE_REPORT}
 
     before = files_in(tmp_path / "store")
     assert run(landing(tmp_path / "second", yards="500"), "--season", "2019") == 0
-    replaced = before.items() - files_in(tmp_path / "store").items()
-    assert replaced and all("season=2019" in path.parts for path, _ in replaced)
+    touched = before.items() ^ files_in(tmp_path / "store").items()
+    assert {season_of(path) for path, _ in touched} == {2019}
     published = csv_rows(out / "skill_stats")
     assert [(row["season"], row["player_id"], row["rec_yds"]) for row in published] == [
         *[("2005", "1", "0"), ("2005", "2", "400")],
@@ -153,9 +155,9 @@ def test_a_store_survives_export_and_import_with_every_field(spark, run, tmp_pat
         assert bag(read_table(spark, second, name)) == bag(read_table(spark, first, name)) != []
 
     assert main(["export", "--store", second, "--folder", again, "--season", "2019"]) == 0
-    assert len(list(Path(again).glob("export=*"))) == 4
-    (fixture,) = csv_rows(Path(again, "export=games_2019_regular"))
-    (rating,) = csv_rows(Path(again, "export=ratings_2019"))
+    assert len(list(Path(again).glob("*/*.csv"))) == 4
+    (fixture,) = csv_rows(Path(again, "games/games_2019_regular.csv"))
+    (rating,) = csv_rows(Path(again, "ratings/ratings_2019.csv"))
     assert (fixture["venue"], fixture["Venue"]) == ('{"city":"Ash, Upper"}', "1")
     assert (fixture["attendance"], rating["division"]) == ("n/a", "East")
 
@@ -266,6 +268,16 @@ def test_career_batches_may_split_seasons_and_come_twice(spark, awkward_data, tm
     assert bag(in_batches.read()) == bag(at_once.read())
 
 
+def test_a_career_batch_rewrites_only_the_files_of_its_own_players(spark, tmp_path, setting):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    careers = CareerTotals(spark, str(tmp_path))
+    careers.add(frame(spark, "skill_seasons", (skill_season(n, 2019) for n in range(80))), "old")
+    before = careers.table.log.files()
+    careers.add(frame(spark, "skill_seasons", [skill_season(79, 2020)]), "new")
+    assert len(before) > 2 and [file.high for file in before - careers.table.log.files()] == [79]
+    assert dict(careers.read().groupBy("seasons").count().collect()) == {1: 79, 2: 1}
+
+
 def test_roster_history_does_not_depend_on_the_batches(spark, awkward_data, tmp_path):
     listed = read_table(spark, awkward_data, "rosters")
     history = RosterHistory(spark, str(tmp_path))

@@ -10,8 +10,9 @@ import pytest
 
 from pressbox.plans.ingest import ingest_as_delivered
 from pressbox.schemas import STAT_LINES
-from pressbox.sources import boxscores, feeds, json_files, payloads, undeclared
+from pressbox.sources import boxscores, feeds, json_files, payloads, response_files, undeclared
 from pressbox.sources.store import Store
+from pressbox.sources.tables import read_table
 from tests.builders import bag, frame, keyed, line, nest, records, response
 
 GOOD = json.dumps(nest([line()]))
@@ -39,6 +40,8 @@ VERDICTS = [
     (GOOD + ' ], "closed": true}', "unreadable"),
     ('null],"body":[' + GOOD, "unreadable"),
     (GOOD.replace('"10"', "010"), "unreadable"),
+    *((GOOD.replace('"10"', text), "unreadable") for text in ("01.5", "1.5.2", "1.", "1.5 2.5")),
+    ("1.5", "unreadable"),
     (GOOD.replace('"', "'"), "unreadable"),
     (GOOD.replace("Wren", "Wr\nen"), "unreadable"),
     ('[{"id": 1, "teams": 5}', "unreadable"),
@@ -47,6 +50,8 @@ VERDICTS = [
     (GOOD[:-1] + ', {"id": 2}]', "incomplete"),
     (GOOD[:-1] + ', {"id": 2, "teams": {}}]', "incomplete"),
     (GOOD.replace('"North"', "12"), "incomplete"),
+    (GOOD.replace('"North"', "1.5"), "incomplete"),
+    (GOOD[:-1] + ", 1.5]", "incomplete"),
     (GOOD.replace('"receiving"', "null"), "incomplete"),
     (GOOD.replace('"id": "1"', '"id": "unknown"'), "incomplete"),
     (GOOD.replace('"id": 1', '"id": 1.5'), "incomplete"),
@@ -60,12 +65,15 @@ VERDICTS = [
 def screen_from(source: str, landed, folder):
     if source == "table":
         return boxscores.screen(landed)
+    if source == "bare files":
+        response_files.land_responses(landed, "boxscore", str(folder))
+        return boxscores.screen(read_table(landed.sparkSession, str(folder), "boxscore_payloads"))
     json_files.land_boxscores(landed, str(folder))
     assert (folder / "season=2019" / "season_type=regular" / "week=1").is_dir()
     return json_files.screen_boxscore_files(landed.sparkSession, str(folder))
 
 
-@pytest.mark.parametrize("source", ["table", "files"])
+@pytest.mark.parametrize("source", ["table", "files", "bare files"])
 def test_each_response_gets_its_verdict(spark, tmp_path, source):
     landed = frame(spark, "boxscore_payloads", (response(n, v[0]) for n, v in enumerate(VERDICTS)))
     screened = screen_from(source, landed, tmp_path)
@@ -73,13 +81,26 @@ def test_each_response_gets_its_verdict(spark, tmp_path, source):
     assert [(body, reasons[n]["reason"]) for n, (body, _) in enumerate(VERDICTS)] == VERDICTS
 
 
-@pytest.mark.parametrize("source", ["table", "files"])
+@pytest.mark.parametrize("source", ["table", "files", "bare files"])
 def test_a_numeric_stat_keeps_the_text_in_which_it_was_sent(spark, tmp_path, source):
     numbers = ["1.50", "1e2", "0.0005", "12345678.5", "-0", "7"]
-    sent = (response(n, GOOD.replace('"10"', f"\n{number} ")) for n, number in enumerate(numbers))
+    name = 'says "stat": 1.50, [2.0] \\'
+    body = GOOD.replace('"Wren"', json.dumps(name))
+    bodies = [body, body.replace('"stat": "10"', '"st\\u0061t": "10"')]
+    texts = (each.replace('"10"', f"\n{number} ") for each in bodies for number in numbers)
+    sent = (response(n, text) for n, text in enumerate(texts))
     screened = screen_from(source, frame(spark, "boxscore_payloads", sent), tmp_path)
     lines = boxscores.traced_lines(screened).orderBy("payload_id")
-    assert [row["stat_value"] for row in records(lines)] == numbers
+    assert [row["stat_value"] for row in records(lines)] == numbers * 2
+    assert {row["player_name"] for row in records(lines)} == {name}
+
+
+def test_numbers_in_a_flat_feed_keep_their_tokens_at_any_depth(spark):
+    sent = {"a": "1.10", "b": "-1E400", "c": '[[0.5],{"d":-0.0,"e":"1.50,"}]', "f": "9" * 40}
+    entry = "{" + ",".join(f'"{name}": {text}' for name, text in sent.items()) + "}"
+    landed = [response(1, f"[{','.join([entry] * 20_000)}]"), response(2, "[1.5]")]
+    rows = feeds.RATINGS.read(frame(spark, "rating_payloads", landed))
+    assert [row.fields for row in rows.collect()] == [sent] * 20_000
 
 
 def test_rejects_keep_their_bodies(spark):
