@@ -54,7 +54,8 @@ def mix_sources(docs: DataFrame, mix: Mix) -> DataFrame:
     Also adds the document's ``size`` in words, the ``source_size``, the source's ``target`` and the
     words ``taken``. Documents are taken whole, so a source misses its target by at most half of
     the one at the threshold. Null and blank texts have size 0. Repeats of a row each count, and are
-    taken together. Only the rows and the recipe decide. An empty table gives no rows.
+    taken together. A very long text is never cut to fit a target. Only the rows and the recipe
+    decide. An empty table gives no rows.
     """
     sized = keep(_sized(docs, mix))
     decisions = _decide(sized.distinct(), _plan(sized, mix))

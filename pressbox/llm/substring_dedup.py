@@ -28,8 +28,8 @@ def remove_repeated_words(docs: DataFrame, window: int = 35, max_crowd: int = 64
     bucket and never changes a result.
 
     A null or blank text has no words, and one of fewer than ``window`` keeps them all. Ids play no
-    part, so there are no ties, and repeats of a row remove each other like any copies. An empty
-    table gives no rows.
+    part, so there are no ties, and repeats of a row remove each other like any copies. A text of
+    any length is searched whole. An empty table gives no rows.
     """
     with workspace(docs.sparkSession) as save:
         pieces, echoes, originals = partition(docs, WORDS, window, max_crowd, save)

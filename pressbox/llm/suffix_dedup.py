@@ -48,7 +48,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 100, max_crowd: int = 6
 
     A null text is empty, and one shorter than ``length`` stays whole. A null id comes first.
     Different texts under one id are ordered by their hash, and repeats of a row are one document
-    with one result. An empty table gives no rows.
+    with one result. A text of any length is searched whole. An empty table gives no rows.
     """
     with workspace(docs.sparkSession) as save:
         pieces, echoes, _ = partition(docs, BYTES, length, max_crowd, save)

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import zlib
+from dataclasses import replace
+
 import numpy as np
 import pytest
 
-from pressbox.llm import gru
+from pressbox.llm import gru, queries
 from pressbox.llm.language_id import (
     Training,
     identify_languages,
@@ -63,6 +66,55 @@ def test_unseen_texts_are_identified(spark, model):
     }
 
 
+def plain_probabilities(model, text: str) -> np.ndarray:
+    """The network's equations, one byte at a time, and their mean over the text."""
+
+    def softsign(values: np.ndarray) -> np.ndarray:
+        return values / (1 + np.abs(values))
+
+    weights, length, data, chances = model.weights, model.segment_bytes, text.encode(), []
+    for start in range(0, len(data), length):
+        segment = [*data[start : start + length], *[gru.PADDING] * length][:length]
+        scores = np.tile(weights.bias, (length, 1))
+        for way, places in enumerate([range(length), range(length)[::-1]]):
+            state = np.zeros(weights.inputs.shape[-1])
+            for at in places:
+                seen, recalled = weights.inputs[way, :, segment[at]], state @ weights.recurrent[way]
+                update, reset = (softsign(seen[:2] + recalled[:2]) + 1) / 2
+                state = (1 - update) * state + update * softsign(seen[2] + reset * recalled[2])
+                scores[at] += weights.outputs[way] @ state
+        chances += [np.exp(row) / np.exp(row).sum() for row in scores]
+    return np.mean(chances[: len(data)], axis=0)
+
+
+def test_scores_equal_a_plain_forward_pass_with_pooling(spark, model):
+    texts = [prose(n, n, "ab cd ba dc gé") for n in range(1, 20)]
+    for row in identify_languages(documents(spark, enumerate(texts)), model).collect():
+        expected = plain_probabilities(model, row.text)
+        assert row.lang_pred == model.languages[expected.argmax()]
+        assert row.score == pytest.approx(expected.max(), abs=1e-4)
+
+
+def test_a_tie_goes_to_the_first_language(spark, model):
+    undecided = replace(model, weights=gru.Weights(*map(np.zeros_like, model.weights)))
+    found = identify_languages(documents(spark, [(1, "abcd")]), undecided)
+    assert counted(found, "lang_pred", "score") == {("down", 0.5): 1}
+
+
+def test_held_out_labels_never_reach_the_model(spark, tmp_path, monkeypatch, model):
+    learned_from, rows = [], labelled(40)
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    monkeypatch.setattr(
+        queries, "train_language_model", lambda docs: learned_from.append(docs) or model
+    )
+    predicted = counted(queries.language_id(spark, str(tmp_path)), "doc_id", "lang_pred", "score")
+    assert set(keyed(*learned_from, "doc_id")) == {
+        n for n in range(40) if zlib.crc32(str(n).encode()) % 4 != 2
+    }
+    unlabelled = identify_languages(documents(spark, [row[:2] for row in rows]), model)
+    assert predicted == counted(unlabelled, "doc_id", "lang_pred", "score")
+
+
 def test_whole_texts_nulls_repeated_rows_and_clashing_columns(spark, model):
     late_turn = f"{prose(1, 100_000, SYLLABLES['up'])} {prose(2, 300_000, SYLLABLES['down'])}"
     rows = [(1, late_turn, "up"), (2, None), (3, ""), (4, "12 + 3 ?"), *[(None, "abcd efab")] * 2]

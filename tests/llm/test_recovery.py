@@ -5,7 +5,15 @@ from __future__ import annotations
 from pressbox.llm import queries
 from tests.losses import assert_survives_losses
 
+
+def manifest_audit(spark, data_dir):
+    docs = queries.read_corpus_table(spark, data_dir)
+    return queries.manifest_audit(docs, docs)
+
+
 SHUFFLING = (
+    manifest_audit,
+    queries.phrase_collocations,
     queries.jaccard_join,
     queries.exact_dedup,
     queries.suffix_dedup,
