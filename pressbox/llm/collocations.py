@@ -14,12 +14,12 @@ from __future__ import annotations
 import string
 from contextlib import ExitStack
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pressbox.llm.frames import stack
 from pressbox.llm.scratch import bucketed, keep, workspace
-from pressbox.operators.skew import lookup
+from pressbox.operators.skew import blockwise_running_sums, in_blocks, lookup
 from pressbox.session import settings_for_now
 
 # No phrase reaches across one of these marks or a line end.
@@ -31,6 +31,8 @@ UNKNOWN_LANGUAGE = "und"
 _MERGE_SETTINGS = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
 # What a row takes in a broadcast table, beside its text.
 _ROW_BYTES = 64
+_BLOCK_PHRASES = 500_000
+_RANKING = ("lang", "rank", "phrase", "a", "l", "r", "n", "score")
 
 
 def mine_collocations(
@@ -91,14 +93,12 @@ def rank_collocations(
     phrases: DataFrame, absorbed_percent: int = 100, top: int = 2000
 ) -> DataFrame:
     """Rank the rows of ``frequent_phrases`` as ``mine_collocations`` describes."""
-    scored = _weakest_cuts(_not_absorbed(phrases, absorbed_percent), phrases)
-    best_first = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = scored.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= top)
-    # Each task then cuts its own list before the shuffle, so no language is gathered whole.
-    early_cut = {"spark.sql.optimizer.windowGroupLimitThreshold": str(top)}
-    with settings_for_now(phrases.sparkSession, early_cut):
-        rank = F.col("rank").cast("long")
-        return keep(ranked.select("lang", rank, "phrase", "a", "l", "r", "n", "score"))
+    scored = keep(_weakest_cuts(_not_absorbed(phrases, absorbed_percent), phrases))
+    # Ranks are counted block by block, so that no task gathers a whole language.
+    best_first = [F.desc("score"), F.desc("a"), "phrase"]
+    blocks = in_blocks(scored, ["lang", *best_first], _BLOCK_PHRASES)
+    ranked = blockwise_running_sums(blocks, ["lang"], best_first, {"rank": F.lit(1)})
+    return ranked.where(F.col("rank") <= top).select(*_RANKING)
 
 
 def _pieces(docs: DataFrame) -> DataFrame:
