@@ -7,6 +7,8 @@ which the player has a line in the category, so a share of it is fair to someone
 from __future__ import annotations
 
 from collections.abc import Container, Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,7 +25,15 @@ from pressbox.catalog import (
 )
 from pressbox.functions.ratios import ieee_ratio
 from pressbox.operators import identity
-from pressbox.operators.lines import fractions_as, shows_appearance, sums_of, total_by, with_slots
+from pressbox.operators.lines import (
+    fractions_as,
+    is_clean,
+    records,
+    shows_appearance,
+    sums_of,
+    total_by,
+    with_slots,
+)
 from pressbox.operators.skew import lookup
 from pressbox.operators.teams import with_team_totals
 from pressbox.schemas import PLAYER_SEASONS
@@ -75,14 +85,27 @@ def own_totals(lines: DataFrame, *categories: str) -> DataFrame:
     return fractions_as(total_by(taking_part, PLAYER_SEASON, measures_of(*categories)), "double")
 
 
-def player_seasons(
+@dataclass(frozen=True)
+class MasterTable:
+    """The ``rows`` of the master table, and the ``bad_values`` that were met while summing them."""
+
+    rows: DataFrame
+    bad_values: DataFrame
+
+
+def player_seasons(lines: DataFrame, **options: Any) -> DataFrame:
+    """Just the rows of ``master_table``."""
+    return master_table(lines, **options).rows
+
+
+def master_table(
     lines: DataFrame,
     *,
     one_identity: bool = False,
     keep_fractions: bool = False,
     columns: Container[str] = frozenset(PLAYER_SEASONS.names),
-) -> DataFrame:
-    """The master table: all totals per player and season, under each name and school used.
+) -> MasterTable:
+    """All totals per player and season, under each name and school used.
 
     A player who is listed under two names or schools gets the full totals in both rows, unless
     ``one_identity`` keeps only the main one. Season sums are truncated to whole numbers, so 2.5
@@ -92,10 +115,12 @@ def player_seasons(
     measures = [name for name in MEASURES if name in columns]
     of_team = {name: each for name, each in _TEAM_TOTALS.items() if f"team_{name}" in columns}
     per_name = (*identity.IDENTITY, "game_id") if one_identity else identity.IDENTITY
-    named, teams, games = _summaries(lines, per_name, measures, list(of_team))
-    own = _aggregate(named.where("roles > 0"), PLAYER_SEASON, *_sums(measures))
+    named, teams, bad_values = _summaries(lines, per_name, measures, list(of_team))
+    own = _aggregate(named.where("appears"), PLAYER_SEASON, *_sums(measures))
+    # An empty school comes back from CSV as null, and is still one team.
+    games, teams = (rows.fillna({"school": ""}) for rows in (_appearances(lines), teams))
     context = _aggregate(
-        games.join(teams, list(TEAM_GAME)),
+        games.join(teams, list(TEAM_GAME), "left"),
         PLAYER_SEASON,
         *_game_counts(CATEGORIES),
         *_team_sums(of_team),
@@ -108,7 +133,7 @@ def player_seasons(
     )
     names = identity.main_identities(named) if one_identity else named.select(*identity.IDENTITY)
     wanted = [name for name in PLAYER_SEASONS.names if name in columns]
-    return lookup(names, totals, PLAYER_SEASON, "inner").select(*wanted)
+    return MasterTable(lookup(names, totals, PLAYER_SEASON, "inner").select(*wanted), bad_values)
 
 
 def games_played(lines: DataFrame) -> DataFrame:
@@ -210,43 +235,54 @@ def passer_ratings(lines: DataFrame) -> DataFrame:
 def _summaries(
     lines: DataFrame, per_name: Sequence[str], own: Sequence[str], of_team: Sequence[str]
 ) -> tuple[DataFrame, ...]:
-    """From one scan: totals ``per_name``, totals per team-game, and each player-game's categories.
+    """From the one scan that parses values: totals ``per_name`` and team-game, and the bad values.
 
-    Each line counts at all three grains in the same aggregation. So it is combined where it was
-    read, among the lines of its game and its player, and the many player-games carry no amounts.
+    Each line counts at two grains in the same aggregation, and so is combined where it was read. A
+    bad value adds nothing to its team, and counts under its own text instead.
     """
     measures = list(dict.fromkeys([*own, *of_team]))
-    grains = (per_name, TEAM_GAME, PLAYER_GAME)
+    bad_value = ("season", "category", "stat_type", "stat_value")
+    grains = (per_name, TEAM_GAME, bad_value)
     keys = {
         key: ", ".join(str(number) for number, grain in enumerate(grains) if key in grain)
-        for key in (*PLAYER_GAME, "player_name")
+        for key in dict.fromkeys(sum(grains, ()))
     }
-    # One bit for each category that counts games, and the lowest for taking part in any other.
-    bits = {category: 2 << place for place, category in enumerate(GAME_COUNTS)}
-    cases = " ".join(f"WHEN '{category}' THEN {bit}" for category, bit in bits.items())
-    role = F.when(shows_appearance(*CATEGORIES), F.expr(f"CASE category {cases} ELSE 1 END"))
+    is_bad = F.expr("amount IS NULL AND exact_amount IS NULL") & records(*MEASURES)
+    for_team = records(*of_team) if of_team else F.lit(False)
+    counts_at = F.when(is_bad, F.lit([0, 2])).when(for_team, F.lit([0, 1])).otherwise(F.lit([0]))
     spread = (
         with_slots(lines, measures)
-        .withColumn("role", role.otherwise(0))
-        .selectExpr("*", "explode(if(role > 1, array(0, 1, 2), array(0))) AS grain")
+        .withColumn("appears", shows_appearance(*CATEGORIES))
+        .withColumn("grain", F.explode_outer(counts_at))
         .selectExpr(
-            f"* EXCEPT (slot, {', '.join(keys)})",
-            "if(grain < 2, slot, NULL) AS slot",
+            f"* EXCEPT ({', '.join(keys)})",
+            "game_id AS any_game_id",
             *(f"if(grain IN ({numbers}), {key}, NULL) AS {key}" for key, numbers in keys.items()),
         )
     )
     sums = (f"{sql} AS {name}" for name, sql in sums_of(measures).items())
-    summary = _aggregate(spread, ["grain", *keys], *sums, "bit_or(role) AS roles")
+    counts = "count(*) AS line_count, min(any_game_id) AS first_game_id"
+    summary = _aggregate(spread, ["grain", *keys], *sums, "bool_or(appears) AS appears", counts)
     summary = materialize(summary, "grain")
     team_totals = (f"{name} AS team_{name}" for name in of_team)
-    flags = (f"roles & {bit} != 0 AS in_{category}" for category, bit in bits.items())
+    problem = "if(stat_value IS NULL, 'missing', 'malformed') AS problem"
     return (
         summary.where("grain = 0"),
         summary.where("grain = 1").selectExpr(*TEAM_GAME, *team_totals),
-        summary.where("grain = 2").selectExpr(*PLAYER_GAME, *flags),
+        summary.where("grain = 2").selectExpr(*bad_value, problem, "line_count", "first_game_id"),
     )
 
 
+def _appearances(lines: DataFrame) -> DataFrame:
+    """The categories of each player-game. These rows are many, so they carry only one bit mask."""
+    bits = {category: 1 << place for place, category in enumerate(GAME_COUNTS)}
+    cases = " ".join(f"WHEN '{category}' THEN {bit}" for category, bit in bits.items())
+    counted = lines.where(is_clean() & shows_appearance(*GAME_COUNTS))
+    games = _aggregate(counted, PLAYER_GAME, f"bit_or(CASE category {cases} END) AS roles")
+    flags = (f"roles & {bit} != 0 AS in_{category}" for category, bit in bits.items())
+    return games.selectExpr(*PLAYER_GAME, *flags)
+
+
 def _aggregate(rows: DataFrame, keys: Sequence[str], *totals: str) -> DataFrame:
     """Group by ``keys``. The many ``totals`` go to Spark as one text, which plans much faster."""
     together = F.expr(f"struct({', '.join(totals)}) AS totals")

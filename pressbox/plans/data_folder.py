@@ -22,12 +22,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, TimestampType
 
 from pressbox.functions.values import JSON_NUMBER, read_as
+from pressbox.operators.players import player_seasons
 from pressbox.plans import publish
 from pressbox.schemas import INT, LONG, STAT_LINES
 from pressbox.session import materialize, run_together
 from pressbox.sources import feeds, filesystem, folder_names
 from pressbox.sources.csv_files import require_columns, write_csv, write_plain_csv
-from pressbox.sources.csv_records import CsvRecords, Header, read_records, text_sql
+from pressbox.sources.csv_records import CsvRecords, Header, read_records
 from pressbox.sources.labels import LINE_LABELS, label_of
 from pressbox.sources.season_table import SeasonTable
 from pressbox.sources.store import Store
@@ -95,7 +96,7 @@ def rebuild_folder(folder: str, store: Store, plain_files: bool = False) -> None
         path = f"{folder}/{OUTPUT_FOLDER}/{OUTPUT_FILES[name]}"
         _write(rows.toDF(*map(label_of, rows.columns)), path, plain_files)
 
-    publish.write_tables(store.lines.read(), write)
+    publish.write_tables(player_seasons(store.lines.read()), write)
 
 
 def export_store(store: Store, folder: str, *seasons: int, plain_files: bool = False) -> None:
@@ -247,9 +248,8 @@ def _places(header: Header, dataset: str) -> tuple[dict[str, int], dict[str, int
 def _delivered(records: CsvRecords, dataset: str) -> Column:
     """A map from the label of each delivered field to its text."""
     layouts = [_places(header, dataset)[0] for header in records.headers]
-    texts = F.expr(f"transform(cells, cell -> {text_sql('cell')})")
     places = records.by_layout([layout.values() for layout in layouts], "int")
-    picked = F.transform(F.array(texts), lambda own: F.transform(places, lambda at: own[at]))[0]
+    picked = F.transform(places, lambda place: F.col("cells")[place])
     return F.map_from_arrays(records.by_layout(layouts, "string"), picked)
 
 

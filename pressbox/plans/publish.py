@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from pressbox import schemas
-from pressbox.operators import audits, careers, marts, players
+from pressbox.operators import careers, marts, players
 from pressbox.session import cached, materialize, run_together
 from pressbox.sources.csv_files import read_csv, write_csv
 from pressbox.sources.labels import by_label
@@ -45,11 +45,10 @@ OUTPUTS = {
 ALL_OUTPUTS = tuple(OUTPUTS)
 
 
-def report_values(lines: DataFrame, output_dir: str, *, strict: bool = False) -> None:
-    """Publish the null and malformed values. If ``strict``, stop on the latter."""
-    with cached(audits.bad_values(lines)) as report:
-        write_csv(report, f"{output_dir}/{VALUE_REPORT}")
-        (malformed,) = report.where("problem = 'malformed'").agg(F.sum("line_count")).first()
+def report_values(bad_values: DataFrame, output_dir: str, *, strict: bool = False) -> None:
+    """Publish a table of null and malformed values. If ``strict``, stop on the latter."""
+    write_csv(bad_values, f"{output_dir}/{VALUE_REPORT}")
+    (malformed,) = bad_values.where("problem = 'malformed'").agg(F.sum("line_count")).first()
     if malformed:
         message = f"{malformed} stat values are malformed; see {output_dir}/{VALUE_REPORT}"
         if strict:
@@ -59,15 +58,27 @@ def report_values(lines: DataFrame, output_dir: str, *, strict: bool = False) ->
 
 def publish_tables(lines: DataFrame, output_dir: str, names: Sequence[str] = ALL_OUTPUTS) -> None:
     """Build the master table once and overwrite the named outputs, each in a folder of its name."""
-    write_tables(lines, lambda name, rows: write_csv(rows, f"{output_dir}/{name}"), names)
+    write_tables(_master_for(lines, names).rows, partial(_write_into, output_dir), names)
+
+
+def check_and_publish(
+    lines: DataFrame, output_dir: str, names: Sequence[str] = ALL_OUTPUTS, *, strict: bool = False
+) -> None:
+    """Publish, and report the bad values from the same scan. A strict run reports them first."""
+    master = _master_for(lines, names)
+    report = partial(report_values, master.bad_values, output_dir, strict=strict)
+    tables = partial(write_tables, master.rows, partial(_write_into, output_dir), names)
+    if strict:
+        report()
+        tables()
+    else:
+        run_together(lines.sparkSession, report, tables)
 
 
 def write_tables(
-    lines: DataFrame, write: Callable[[str, DataFrame], None], names: Sequence[str] = ALL_OUTPUTS
+    master: DataFrame, write: Callable[[str, DataFrame], None], names: Sequence[str] = ALL_OUTPUTS
 ) -> None:
-    """Build the master table once, and pass the name and the rows of each output to ``write``."""
-    needed = {column for name in names for column in OUTPUTS[name].schema.names}
-    master = players.player_seasons(lines, columns=needed)
+    """Compute the master table once, and pass the name and the rows of each output to ``write``."""
     if len(names) > 1:
         master = materialize(master)
 
@@ -78,20 +89,7 @@ def write_tables(
         with cached(rows) if output.order and len(names) == 1 else nullcontext():
             write(name, rows.orderBy(*output.order) if output.order else rows)
 
-    run_together(lines.sparkSession, *(partial(export, name) for name in names))
-
-
-def check_and_publish(
-    lines: DataFrame, output_dir: str, names: Sequence[str] = ALL_OUTPUTS, *, strict: bool = False
-) -> None:
-    """Report bad values and publish. Only a strict run has to wait for the report first."""
-    report = partial(report_values, lines, output_dir, strict=strict)
-    tables = partial(publish_tables, lines, output_dir, names)
-    if strict:
-        report()
-        tables()
-    else:
-        run_together(lines.sparkSession, report, tables)
+    run_together(master.sparkSession, *(partial(export, name) for name in names))
 
 
 def read_published(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
@@ -125,3 +123,12 @@ def profile_receivers(spark: SparkSession, skill_stats_csv: str) -> DataFrame:
     columns = schemas.SKILL_STATS
     seasons = read_csv(spark, skill_stats_csv, columns, aliases=by_label(columns.names))
     return careers.receiver_profiles(seasons)
+
+
+def _master_for(lines: DataFrame, names: Sequence[str]) -> players.MasterTable:
+    needed = {column for name in names for column in OUTPUTS[name].schema.names}
+    return players.master_table(lines, columns=needed)
+
+
+def _write_into(output_dir: str, name: str, rows: DataFrame) -> None:
+    write_csv(rows, f"{output_dir}/{name}")

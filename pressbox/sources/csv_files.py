@@ -69,7 +69,7 @@ def read_csv(
     Those named as ``folders`` come from the path, as in ``season=2019``. A file may lack only the
     ``optional`` columns, which are then null. A value that is not of its type fails the job.
     """
-    records = read_records(spark, [root])
+    records = read_records(spark, [root], empty_as_null)
     layouts = [
         {(aliases or {}).get(label, label): place for place, label in enumerate(header)}
         for header in records.headers
@@ -77,7 +77,7 @@ def read_csv(
     for places in layouts:
         needed = [name for name in columns.names if name not in optional and name not in folders]
         require_columns(root, places, needed)
-    return _typed(records, layouts, columns, folders, empty_as_null)
+    return _typed(records, layouts, columns, folders)
 
 
 def read_csv_by_header(spark: SparkSession, root: str, columns: StructType) -> DataFrame:
@@ -97,14 +97,13 @@ def _typed(
     layouts: Sequence[Mapping[str, int]],
     columns: StructType,
     folders: Sequence[str],
-    empty_as_null: bool,
 ) -> DataFrame:
     def text(name: str) -> str:
         if name in folders:
             return f"`{name}`"
-        return records.cell_sql([places.get(name) for places in layouts], empty_as_null)
+        return records.cell_sql([places.get(name) for places in layouts])
 
     rows = records.rows.withColumns({key: folder_names.value_in("file", key) for key in folders})
-    return rows.selectExpr(
-        *(f"CAST({text(c.name)} AS {c.dataType.simpleString()}) AS `{c.name}`" for c in columns)
-    )
+    casts = (f"CAST({text(c.name)} AS {c.dataType.simpleString()}) AS `{c.name}`" for c in columns)
+    # Outside a lambda, the casts of a wide row would make one method too large for the JVM's JIT.
+    return rows.selectExpr(f"inline(transform(array(cells), cells -> struct({', '.join(casts)})))")

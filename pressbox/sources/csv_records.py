@@ -30,9 +30,6 @@ _CELL = rf'(?:"{_QUOTED}"|(?!"))[^,\r\n]*+'
 _ALL_CLOSED = rf"\A{_CELL}(?:[,\r]{_CELL})*+\z"
 _RECORD = rf"\G({_CELL}(?:,{_CELL})*+)(?:\r|\z)"
 _QUOTED_CELL = rf'(?s)\A"({_QUOTED})"(.*)'
-_CELLS_SQL = f"""if(
-    contains(record, '"'), regexp_extract_all(record || ',', r'({_CELL}),'), split(record, ',')
-)"""
 
 # Whether a quote is open after some text, if the text begins outside quotes or inside them.
 _STATES = ("if_outside", "if_inside")
@@ -46,18 +43,18 @@ class MalformedCsvError(ValueError):
 class CsvRecords:
     """The records of any number of files, and the distinct ``headers`` among these.
 
-    Each row has its ``file``, the number of that file's header as ``layout``, and its ``cells`` as
-    they are written. Reading a row that has more or fewer cells than its header fails the job.
+    Each row has its ``file``, the number of that file's header as ``layout``, and the texts of its
+    ``cells``. Reading a row that has more or fewer cells than its header fails the job.
     """
 
     headers: Sequence[Header]
     rows: DataFrame
 
-    def cell_sql(self, places: Sequence[int | None], empty_as_null: bool = True) -> str:
+    def cell_sql(self, places: Sequence[int | None]) -> str:
         """SQL for the text of a cell, given its place under each header; null where it has none."""
         choices = [-1 if place is None else place for place in places] or [-1]
         place = choices[0] if len(set(choices)) == 1 else f"array{tuple(choices)}[layout]"
-        return text_sql(f"get(cells, {place})", empty_as_null)
+        return f"get(cells, {place})"
 
     def by_layout(self, lists: Sequence[Sequence], kind: str) -> Column:
         """Of one list for each header, with items of the SQL type ``kind``, the row's own."""
@@ -65,8 +62,13 @@ class CsvRecords:
         return arrays[F.col("layout")]
 
 
-def read_records(spark: SparkSession, roots: Sequence[str]) -> CsvRecords:
-    """Read the files at or below ``roots``, all in one scan, whatever their headers."""
+def read_records(
+    spark: SparkSession, roots: Sequence[str], empty_as_null: bool = True
+) -> CsvRecords:
+    """Read the files at or below ``roots``, all in one scan, whatever their headers.
+
+    A bare empty cell is null, and with ``empty_as_null`` so is a quoted one.
+    """
     records, headers = no_rows(spark, schema(file=TEXT, layout=INT, record=TEXT)), []
     if roots:
         headers, found = _headers_and_records(spark, list(roots))
@@ -75,19 +77,8 @@ def read_records(spark: SparkSession, roots: Sequence[str]) -> CsvRecords:
     complaint = F.format_string("A record of %s does not fit the header: %s", "file", "record")
     fits = F.size("cells") == widths[F.col("layout")]
     checked = F.when(fits, F.col("cells")).otherwise(F.raise_error(complaint)).alias("cells")
-    rows = records.withColumn("cells", F.expr(_CELLS_SQL)).select("file", "layout", checked)
-    return CsvRecords(headers, rows)
-
-
-def text_sql(cell: str, empty_as_null: bool = True) -> str:
-    """SQL for the text of a written cell. A bare empty one is null, and ``""`` perhaps too."""
-    empty = """'', '""'""" if empty_as_null else "''"
-    quoted, rest = (f"regexp_extract({cell}, r'{_QUOTED_CELL}', {group})" for group in (1, 2))
-    return f"""CASE
-        WHEN {cell} IN ({empty}) THEN NULL
-        WHEN startswith({cell}, '"') THEN replace({quoted}, '""', '"') || {rest}
-        ELSE {cell}
-    END"""
+    rows = records.withColumn("cells", _cells(empty_as_null))
+    return CsvRecords(headers, rows.select("file", "layout", checked))
 
 
 def _headers_and_records(spark: SparkSession, roots: list[str]) -> tuple[list[Header], DataFrame]:
@@ -204,5 +195,21 @@ def _leaves_quote_open(text: Column) -> Column:
     return text.contains('"') & ~text.rlike(_ALL_CLOSED)
 
 
+def _cells(empty_as_null: bool) -> Column:
+    """The texts of a record's cells. Most records have no quote and no gap, and are just split."""
+    record = F.col("record")
+
+    def text_of(cell: Column) -> Column:
+        inner, rest = (F.regexp_extract(cell, _QUOTED_CELL, group) for group in (1, 2))
+        unquoted = F.concat(F.replace(inner, F.lit('""'), F.lit('"')), rest)
+        text = F.when(cell.startswith('"'), unquoted).otherwise(cell)
+        return F.when(~cell.isin(["", '""'] if empty_as_null else [""]), text)
+
+    written = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_CELL}),"))
+    has_gap = record.contains(",,") | record.startswith(",") | record.endswith(",")
+    carefully = F.when(record.contains('"') | has_gap, F.transform(written, text_of))
+    return carefully.otherwise(F.split(record, ","))
+
+
 def _labels() -> Column:
-    return F.expr(f"transform({_CELLS_SQL}, cell -> coalesce({text_sql('cell')}, ''))")
+    return F.transform(_cells(True), lambda label: F.coalesce(label, F.lit("")))

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from pressbox import session
 from pressbox.catalog import MEASURES
-from pressbox.operators import players, teams
+from pressbox.operators import audits, players, teams
 from pressbox.plans import ingest
 from pressbox.queries.index import all_queries
 from pressbox.sources import filesystem
 from pressbox.sources.tables import read_table
+from tests.builders import bag
 
 NESTED_BODY = "StructField(body,ArrayType(ArrayType(StructType"
 
@@ -49,7 +50,7 @@ def test_scans_and_shuffles(spark, sample_data, plan_of, setting, name, scans, s
     assert not re.search("Python|Pandas|Cartesian|NestedLoop|SinglePartition", plan)
 
 
-def test_the_master_table_scans_the_lines_once(spark, sample_data, plan_of, setting, monkeypatch):
+def test_the_master_table_parses_the_values_once(spark, sample_data, plan_of, setting, monkeypatch):
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     plans = []
 
@@ -58,10 +59,17 @@ def test_the_master_table_scans_the_lines_once(spark, sample_data, plan_of, sett
         return session.materialize(rows, *partitions)
 
     monkeypatch.setattr(players, "materialize", materialize)
-    master = players.player_seasons(read_table(spark, sample_data, "stat_lines"))
-    assert "".join([*plans, plan_of(master, "formatted")]).count("stat_lines.parquet") == 1
-    grains_read = re.findall(r"PartitionFilters: .*grain#\d+ = (\d)", plan_of(master, "formatted"))
-    assert sorted(grains_read) == ["0", "0", "1", "2"]
+    master = players.master_table(read_table(spark, sample_data, "stat_lines"))
+    plans += [plan_of(rows, "formatted") for rows in (master.rows, master.bad_values)]
+    assert [plan.count("stat_lines.parquet") for plan in plans] == [1, 1, 0]
+    assert ["RLIKE" in plan for plan in plans] == [True, False, False]
+    assert sorted(re.findall(r"PartitionFilters: .*grain#\d+ = (\d)", plans[1])) == ["0", "0", "1"]
+
+
+def test_the_master_table_finds_the_bad_values_that_the_audit_does(spark, awkward_data):
+    lines = read_table(spark, awkward_data, "stat_lines")
+    found = players.master_table(lines, columns=["season", "rec_yds"]).bad_values
+    assert bag(found) == bag(audits.bad_values(lines)) != []
 
 
 @pytest.mark.parametrize("totals", [[], ["rec_yds"], ["team_attempts"], ["def_sacks", "games"]])
@@ -69,7 +77,8 @@ def test_the_master_table_sums_only_the_columns_asked_for(spark, awkward_data, t
     lines, columns = read_table(spark, awkward_data, "stat_lines"), ["player_id", "season", *totals]
     narrow, whole = players.player_seasons(lines, columns=columns), players.player_seasons(lines)
     assert sorted(narrow.select(columns).collect()) == sorted(whole.select(columns).collect())
-    summed = MEASURES.keys() & spark.read.parquet(*narrow.inputFiles()).columns
+    sums = [file for file in narrow.inputFiles() if "grain=" in file]
+    summed = MEASURES.keys() & spark.read.parquet(*sums).columns
     assert summed == MEASURES.keys() & {name.removeprefix("team_") for name in totals}
 
 

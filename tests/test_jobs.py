@@ -191,7 +191,7 @@ def test_a_strict_run_reports_a_malformed_value_and_publishes_nothing(run, tmp_p
 
 def test_a_null_value_does_not_stop_a_strict_run(spark, tmp_path):
     lines = frame(spark, "stat_lines", [line(stat_value=None)])
-    publish.report_values(lines, str(tmp_path), strict=True)
+    publish.check_and_publish(lines, str(tmp_path), ["qb_stats"], strict=True)
     assert [row["problem"] for row in csv_rows(tmp_path / publish.VALUE_REPORT)] == ["missing"]
 
 
