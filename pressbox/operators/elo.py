@@ -1,25 +1,29 @@
 """Elo ratings that start afresh each season and move once a week.
 
-Weeks must be played in order, but seasons are independent. So each week of the calendar is one job,
-which plays the games of that week in all seasons.
+Weeks must be played in order, but seasons are independent. So each week of the calendar is one
+step, which plays the games of that week in all seasons.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pressbox.catalog import SCHOOL_SEASON
 from pressbox.operators import schedule
+from pressbox.operators.skew import MAX_GROUP_ROWS
 from pressbox.schemas import BOOLEAN, DOUBLE, INT, LONG, TEXT, schema
-from pressbox.session import materialize, short_lived_tables
+from pressbox.session import loop_session, materialize, moved_to, short_lived_tables
 from pressbox.sources.scans import no_rows
 
 START_RATING = 1500.0
 # A lead of this many points makes a win ten times as likely as a loss.
 SCALE = 400.0
+# So many weeks are chained in one plan before the standings are written out.
+_WEEKS_PER_JOB = 6
 
 WEEKLY_RATINGS = schema(
     season=INT,
@@ -49,25 +53,54 @@ def weekly_ratings(games: DataFrame, k_factor: float = 20.0) -> DataFrame:
             .agg(F.count("*").alias("games"), F.sum(result).alias("points"))
             .sortWithinPartitions("postseason", "week")
         )
+        sizes = meetings.groupBy("postseason", "week", *SCHOOL_SEASON).count()
+        loads = sizes.groupBy("postseason", "week").agg(F.sum("count"), F.max("count")).collect()
+        # Only a school with a vast number of opponents in one week needs its join to be split.
+        if all(busiest <= MAX_GROUP_ROWS for *_, busiest in loads):
+            largest_week = max((rows for *_, rows, _ in loads), default=0)
+            meetings = moved_to(loop_session(games.sparkSession, largest_week), meetings)
         schools = meetings.select(*SCHOOL_SEASON).distinct()
-        standings = write_out(schools.withColumn("rating_after", F.lit(START_RATING)))
-        for postseason, week in sorted(meetings.select("postseason", "week").distinct().collect()):
-            played = meetings.where((F.col("postseason") == postseason) & (F.col("week") == week))
-            standings = write_out(_play(standings, played, k_factor))
-            dated = standings.withColumns({"postseason": F.lit(postseason), "week": F.lit(week)})
-            weeks.append(dated.where("games > 0"))
+        standings = schools.withColumn("rating", F.lit(START_RATING))
+        calendar = sorted((load.postseason, load.week) for load in loads)
+        for first in range(0, len(calendar), _WEEKS_PER_JOB):
+            dates = calendar[first : first + _WEEKS_PER_JOB]
+            standings = standings.select(*SCHOOL_SEASON, "rating")
+            for number, (postseason, week) in enumerate(dates):
+                played = meetings.where(f"postseason = {postseason} AND week = {week}")
+                standings = _play(standings, played, k_factor, number)
+            standings = write_out(standings)
+            weeks.append(_by_week(standings, dates))
         return materialize(reduce(DataFrame.unionByName, weeks))
 
 
-def _play(standings: DataFrame, meetings: DataFrame, k_factor: float) -> DataFrame:
-    """The standings after one week's meetings, also of the schools that had none."""
-    before = standings.selectExpr(*SCHOOL_SEASON, "rating_after AS rating_before")
-    opponents = before.toDF("season", "opponent", "opponent_rating")
-    expected = 1 / (1 + F.pow(10, (F.col("opponent_rating") - F.col("rating_before")) / SCALE))
-    surprise = F.sum(F.col("points") - F.col("games") * expected) / F.sum("games")
-    after = F.col("rating_before") + F.zeroifnull(k_factor * surprise)
+def _play(standings: DataFrame, meetings: DataFrame, k_factor: float, number: int) -> DataFrame:
+    """Move each ``rating`` by one week's meetings, and note the week in columns of its ``number``.
+
+    The two rows of a meeting show each other their ratings, so the standings are read only once.
+    """
+    two_schools = (F.least("school", "opponent"), F.greatest("school", "opponent"))
+    meeting = Window.partitionBy("season", *two_schools).orderBy("school")
+    lead = F.col("rating") - F.coalesce(*(side("rating").over(meeting) for side in (F.lag, F.lead)))
+    surprise = F.sum(F.col("points") - F.col("games") * F.col("expected")) / F.sum("games")
+    after = F.col("rating") + F.zeroifnull(k_factor * surprise)
     return (
-        before.join(meetings.join(opponents, ["season", "opponent"]), list(SCHOOL_SEASON), "left")
-        .groupBy(*before.columns)
-        .agg(F.sum("games").alias("games"), after.alias("rating_after"))
+        standings.join(meetings, list(SCHOOL_SEASON), "left")
+        .withColumn("expected", 1 / (1 + F.pow(10, -lead / SCALE)))
+        .groupBy(*standings.columns)
+        .agg(F.sum("games").alias(f"games_{number}"), after.alias(f"rating_after_{number}"))
+        .withColumnRenamed("rating", f"rating_before_{number}")
+        .withColumn("rating", F.col(f"rating_after_{number}"))
     )
+
+
+def _by_week(standings: DataFrame, dates: Sequence[tuple[bool, int]]) -> DataFrame:
+    """Turn the columns that ``_play`` has noted into a row for each week with a game."""
+    figures = ("games", "rating_before", "rating_after")
+    weeks = [
+        F.struct(
+            *(F.lit(value).alias(name) for name, value in zip(("postseason", "week"), date)),
+            *(F.col(f"{name}_{number}").alias(name) for name in figures),
+        )
+        for number, date in enumerate(dates)
+    ]
+    return standings.select(*SCHOOL_SEASON, F.inline(F.array(weeks))).where("games > 0")

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from pressbox.operators.skew import MAX_GROUP_ROWS
-from pressbox.session import cached, loop_state, materialize
+from pressbox.session import cached, loop_session, loop_state, materialize, moved_to
 
 _COLUMN_PART = ["season", "column", "part"]
 _CARRIED = ("parts", "value", "residual", "direction", "weight")
@@ -34,17 +34,25 @@ def solve_per_season(terms: DataFrame, tolerance: float) -> DataFrame:
             *(F.sum(name).cast("double").alias(name) for name in ("weight", "target"))
         )
     )
-    state = materialize(_start(summed))
-    with cached(_by_column(summed, state)) as matrix, loop_state(terms.sparkSession) as hold:
+    start = materialize(_start(summed))
+    entries = materialize(_in_parts(summed, start))
+    spark = loop_session(terms.sparkSession, entries.count())
+    state, entries = moved_to(spark, start), moved_to(spark, entries)
+    with cached(entries.repartition(*_COLUMN_PART)) as matrix, loop_state(spark) as hold:
+        active = matrix
         for steps in count():
-            state = hold(_with_pull(state, matrix))
+            state = hold(_with_pull(state, active))
             pending = [each for each in _step_sizes(state).collect() if each.worst > tolerance]
             if not pending:
-                return materialize(state.select("season", "row", "value"))
+                values = materialize(state.select("season", "row", "value"))
+                return moved_to(terms.sparkSession, values)
             # A step per unknown is enough in exact arithmetic; this leaves room for rounding.
             if any(each.step is None or steps > 20 * each.unknowns + 100 for each in pending):
                 raise ArithmeticError("The equations have no solution")
             state = _advance(state, pending)
+            # Of a season that is solved, only the diagonal stays, to carry its values along.
+            is_pending = F.col("season").isin([each.season for each in pending])
+            active = matrix.where(is_pending | F.expr("`row` = `column`"))
 
 
 def _start(matrix: DataFrame) -> DataFrame:
@@ -56,13 +64,11 @@ def _start(matrix: DataFrame) -> DataFrame:
     )
 
 
-def _by_column(matrix: DataFrame, state: DataFrame) -> DataFrame:
-    """Partition the matrix by column, and a column that is too long for one task by ``part``."""
+def _in_parts(matrix: DataFrame, state: DataFrame) -> DataFrame:
+    """Give each entry a ``part``, which splits a column that is too long for one task."""
     parts = state.selectExpr("season", "unknown AS `column`", "parts")
-    return (
-        matrix.join(parts, ["season", "column"])
-        .selectExpr("season", "`row`", "`column`", "weight", "pmod(hash(`row`), parts) AS part")
-        .repartition(*_COLUMN_PART)
+    return matrix.join(parts, ["season", "column"]).selectExpr(
+        "season", "`row`", "`column`", "weight", "pmod(hash(`row`), parts) AS part"
     )
 
 

@@ -52,6 +52,7 @@ _ONE_PER_LOCAL_CORE = (
     "spark.sql.sources.parallelPartitionDiscovery.parallelism",
 )
 _MOST_STEPS_AT_ONCE = 16
+_ROWS_PER_LOOP_TASK = 50_000
 
 # How many running blocks rely on each temporary setting of each session.
 _holders: Counter[tuple[SparkSession, str]] = Counter()
@@ -106,6 +107,25 @@ def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
     return copy
 
 
+def loop_session(spark: SparkSession, rows: int) -> SparkSession:
+    """A side session for many steps over so many ``rows`` without a hot key, each as one job.
+
+    Adaptive execution would plan every step anew after each shuffle, with nothing to adapt to.
+    """
+    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    settings = {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": str(min(most, rows // _ROWS_PER_LOOP_TASK + 1)),
+    }
+    return side_session(spark, settings)
+
+
+def moved_to(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """The same rows, to be run under the settings of another session."""
+    return spark.range(0).drop("id").to(rows.schema.toNullable()).limit(0).union(rows)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that all executors can reach. Only a local session may go without one."""
     context = spark.sparkContext
