@@ -46,21 +46,12 @@ def _has_athlete(game: Column) -> Column:
     return F.exists(stat_types, lambda stat_type: F.size(stat_type["athletes"]) > 0)
 
 
-def _map_texts(game: Column, change: Callable[[Column], Column]) -> Column:
-    """Apply ``change`` to the fields of every athlete in a game."""
-
-    def below(item: Column, *levels: str) -> Column:
-        if not levels:
-            return F.struct(*(change(item[name]).alias(name) for name in ("id", "name", "stat")))
-        children = F.transform(item[levels[0]], lambda child: below(child, *levels[1:]))
-        return item.withField(levels[0], children)
-
-    return below(game, "teams", "categories", "types", "athletes")
-
-
 # Labels are parsed as variants, because a string field would accept a number or an object too.
 RULES = payloads.EntryRules(
-    schema(id=TEXT, teams=_teams_type(VariantType())), _is_complete, _has_athlete, _map_texts
+    schema(id=TEXT, teams=_teams_type(VariantType())),
+    _is_complete,
+    _has_athlete,
+    exact_numbers=True,
 )
 
 

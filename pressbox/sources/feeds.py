@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
@@ -55,7 +55,7 @@ class Feed:
 
     def screen(self, landed: DataFrame) -> DataFrame:
         """Parse and judge each response. Fields are parsed as text, so none can spoil its entry."""
-        return payloads.screen(landed, payloads.EntryRules(FIELDS, map_texts=_map_fields))
+        return payloads.screen(landed, payloads.EntryRules(FIELDS, exact_numbers=True))
 
     def rows(self, screened: DataFrame) -> DataFrame:
         """One row to store per entry of the sound responses. An unreadable column is null."""
@@ -155,7 +155,3 @@ def scheduled_weeks(games: DataFrame) -> DataFrame:
         .groupBy(*WEEK)
         .agg(F.count_distinct("game_id").alias("games"))
     )
-
-
-def _map_fields(entry: Column, change: Callable[[Column], Column]) -> Column:
-    return F.transform_values(entry, lambda _, text: change(text))

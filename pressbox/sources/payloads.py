@@ -36,24 +36,23 @@ _GAP = r"[ \t\r\n]*+"
 # token that is not a plain integer is wrapped before parsing, as text in an array, behind a code
 # point that Unicode reserves for such use. As an array, it passes for neither text nor object.
 _MARK = "\ufdd0"
-_MAY_BE_RESPELT = rf"[:,\[]{_GAP}(?:-0|-?[0-9]++[.eE])"
+_MAY_BE_RESPELT = rf"[:,\[]{_GAP}(?:-0|-?[0-9]++[.eE])[-+.0-9eE]*+{_GAP}[,}}\]]"
 _OTHER_TOKENS = r'(?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+"|(?!-0)-?[0-9]++(?![.eE]))*+'
 _NEXT_RESPELT = rf"\G({_OTHER_TOKENS})({JSON_NUMBER})(?={_GAP}[,}}\]])"
-_WRAPPED = rf'\["{_MARK}({JSON_NUMBER})"\]'
+_WRAPPED_IN_TEXT = rf'\[\\"{_MARK}({JSON_NUMBER})\\"\]'
 
 
 @dataclass(frozen=True)
 class EntryRules:
     """The declared type of a feed's entries, and the tests that each parsed entry is put to.
 
-    Given ``map_texts``, which applies a function to each text of an entry, a number that is read
-    as text is the very token that was sent.
+    With ``exact_numbers``, a number that is read as text is the very token that was sent.
     """
 
     entry_type: DataType
     is_complete: Callable[[Column], Column] = F.isnotnull
     holds_data: Callable[[Column], Column] = F.isnotnull
-    map_texts: Callable[[Column, Callable[[Column], Column]], Column] | None = None
+    exact_numbers: bool = False
 
     @property
     def envelope_type(self) -> StructType:
@@ -69,7 +68,7 @@ def envelope(body: Column, rules: EntryRules, **numbers: Column) -> Column:
     itself is left out, which makes it unreadable.
     """
     text = F.concat(F.lit('"body":['), body)
-    if rules.map_texts:
+    if rules.exact_numbers:
         wrapped = F.regexp_replace(body, _NEXT_RESPELT, f'$1["{_MARK}$2"]')
         announced = F.concat(F.lit('"wrapped":true,"body":['), wrapped)
         text = F.when(body.rlike(_MAY_BE_RESPELT), announced).otherwise(text)
@@ -101,8 +100,9 @@ def judge(envelopes: DataFrame, rules: EntryRules) -> DataFrame:
         .when(~complete, "incomplete")
         .when(~F.exists(found, rules.holds_data), "empty")
     )
-    if rules.map_texts:
-        unwrapped = F.transform(found, lambda entry: rules.map_texts(entry, _unwrapped))
+    if rules.exact_numbers:
+        texts = F.regexp_replace(F.to_json(found), _WRAPPED_IN_TEXT, "$1")
+        unwrapped = F.from_json(texts, ArrayType(rules.entry_type))
         found = F.when(parsed.wrapped, unwrapped).otherwise(found)
     return (
         envelopes.withColumn("reason", _evaluated_once(reason))
@@ -152,10 +152,6 @@ def fields_of(entry: Column) -> Column:
     return F.when(all_distinct, fields).otherwise(F.filter(fields, is_last))
 
 
-def _unwrapped(text: Column) -> Column:
-    return F.when(text.contains(_MARK), F.regexp_replace(text, _WRAPPED, "$1")).otherwise(text)
-
-
 def _could_escape(body: Column) -> Column:
     """Whether a body is no JSON on its own, although it might pass for an array in the envelope.
 
