@@ -16,10 +16,20 @@ _naming_lock = threading.Lock()
 
 
 def _open(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    # Naming the class in one piece saves a call into the JVM for each package.
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def _create(spark: SparkSession, path: str):
+    """A local file gets no checksum file beside it, which another program's edit would belie."""
+    system, location = _open(spark, path)
+    if system.getUri().getScheme() == "file":
+        system = getattr(spark._jvm, "org.apache.hadoop.fs.RawLocalFileSystem")()
+        system.initialize(system.getUri(), spark._jsc.hadoopConfiguration())
+    return system.create(location, True)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     system, location = _open(spark, path)
@@ -94,8 +104,7 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file that appears whole or not at all."""
     folder, _, name = path.rpartition("/")
     draft = f"{folder}/_{name}.{uuid.uuid4().hex}"
-    system, location = _open(spark, draft)
-    stream = system.create(location, False)
+    stream = _create(spark, draft)
     try:
         stream.write(text.encode())
     finally:
@@ -110,8 +119,7 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
 
 def concatenate(spark: SparkSession, opening: str, parts: Iterable[str], path: str) -> None:
     """Overwrite a file with some ``opening`` text, followed by the bytes of other files."""
-    system, location = _open(spark, path)
-    target = system.create(location, True)
+    target = _create(spark, path)
     try:
         target.write(opening.encode())
         for part in parts:
