@@ -454,6 +454,84 @@ def refetch_plan():
     ]
 
 
+@case
+def team_returns():
+    return {"stat_lines": SQUAD}, [
+        (2019, 1, "N", "puntReturns", 2, 15, 0),
+        (2019, 2, "N", "puntReturns", 1, 60, 1),
+        (2019, 2, "N", "kickReturns", 3, 0, 0),
+    ]
+
+
+@case
+def market_share():
+    team = dict(team_receptions=20, team_rec_yds=200, team_rec_tds=2, team_attempts=40)
+    seasons = [
+        skill_season(1, 2018, receptions=5, rec_yds=80, rec_tds=1, **team),
+        skill_season(1, 2019, receptions=1, rec_yds=-3),
+    ]
+    return {"skill_seasons": seasons}, [
+        (2018, 1, "P1", "North", 0.25, 0.4, 0.5, 2, 2019),
+        (2019, 1, "P1", "North", inf, -inf, nan, -inf, 2019),
+    ]
+
+
+@case
+def metric_stability():
+    # Only shares of catches and of touchdowns are defined, and the latter never vary. Player 5 is
+    # not productive, and player 6 skips a season.
+    catches = {1: (40, 10), 2: (50, 30), 3: (50, 20), 4: (60, 100), 5: (30, 5), 6: (90, None, 5)}
+    seasons = [
+        skill_season(player_id, 2017 + year, receptions=count, team_receptions=100, team_rec_tds=9)
+        for player_id, counts in catches.items()
+        for year, count in enumerate(counts)
+        if count
+    ]
+    seasons.append(seasons[0] | {"school": "South"})
+    metrics, defined = ("ms_rec", "ms_rec_td", "ms_rec_yds", "est_yprr"), {"ms_rec", "ms_rec_td"}
+    rows = [(a, b, 4 * ({a, b} <= defined), None, None) for a in metrics for b in metrics]
+    rows[0] = ("ms_rec", "ms_rec", 4, 900 / (200 * 5000) ** 0.5, 4.5 / (4.5 * 5) ** 0.5)
+    return {"skill_seasons": seasons}, rows
+
+
+@case
+def schedule_upsert():
+    def sent(game_id: int, **fields) -> dict:
+        return game(game_id, "N", "S", **fields) | {"id": game_id}
+
+    landed = [
+        response(1, [sent(1, attendance=5), sent(2), sent(4)]),
+        response(2, [sent(2, home_points=3), sent(2, home_points=None)], minute=1),
+    ]
+    fixture = (2019, "regular", 1, None, "N", "S")
+    return {"games": [game(n, "N", "S") for n in (1, 2, 3, 3)], "schedule_payloads": landed}, [
+        (1, *fixture, 21, 14, "unchanged"),
+        (2, *fixture, None, 14, "updated"),
+        (3, *fixture, 21, 14, "unchanged"),
+        (4, *fixture, 21, 14, "inserted"),
+    ]
+
+
+@case
+def mart_csv_export():
+    # The nameless receiver is in the master table only, but counts towards the team's 15 yards.
+    return {"stat_lines": [yards(10), yards(5, player_id=2, player_name=None)]}, [
+        ("player_season", 2019, 2, 2, 2, 47),
+        ("skill_stats", 2019, 1, 1, 1, 26),
+        ("qb_stats", 2019, 1, 1, 1, 1),
+        ("defense_stats", 2019, 1, 1, 1, 1),
+    ]
+
+
+@case
+def data_folder_export():
+    sent = [{"team": "North", "rating": -1.5}, {"team": "É", "rating": "n/a", "note": ""}, {}]
+    return {"rating_payloads": [response(1, sent), response(2, [{"rating": "2"}])]}, [
+        ("ratings", 2019, "team", 4, 2, 0, 6),
+        ("ratings", 2019, "rating", 4, 3, 3.5, 3),
+    ]
+
+
 @pytest.fixture(scope="module")
 def results(spark, tmp_path_factory, selected_names):
     def on_its_own_tables(name: str) -> Callable:
