@@ -11,7 +11,7 @@ says of a block's surroundings. Pages are independent of each other, and nothing
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -22,7 +22,8 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from pressbox.llm.arrays import text_udf
 from pressbox.llm.frames import with_results
-from pressbox.llm.html_blocks import HEADINGS, Block, Element, Page
+from pressbox.llm.html_blocks import HEADINGS, Block, Page
+from pressbox.llm.page_regions import surroundings
 
 # The commonest function words of English, German, French, Spanish, Italian and Portuguese.
 STOP_WORDS = frozenset(
@@ -37,20 +38,6 @@ STOP_WORDS = frozenset(
     """.split()
 )
 
-# The tags, and the words in a class, id or role, that mark the furniture around an article.
-_FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
-_FURNITURE_WORDS = frozenset(
-    """
-    ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment
-    comments complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion
-    foot footer gdpr login masthead menu modal nav navbar navigation newsletter notice pager
-    pagination popup promo related replies reply respond share sharing side sidebar signup social
-    sponsor sponsored subscribe toolbar topbar widget
-    """.split()
-)
-# Words that make a name describe an element's state or topic, as in "has-sidebar" or "tag-social".
-_QUALIFIERS = frozenset("category has no tag with without".split())
-_NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _LETTERS = re.compile(r"[^\W\d_]+")
 
 GOOD, BAD, DOUBTFUL, SHORT = "good", "bad", "doubtful", "short"
@@ -123,7 +110,7 @@ def _blocks(rules: BlockRules) -> Column:
     def judge(html: bytes) -> list[tuple]:
         page = Page(html.decode(errors="replace"))
         densities = [rules.stop_density(block.text) for block in page.blocks]
-        excluded, is_marked = _surroundings(page)
+        excluded, is_marked = surroundings(page)
         labels = _first_pass(page.blocks, densities, excluded, is_marked, rules)
         kept = _second_pass(page.blocks, labels, excluded, is_marked)
         judged = zip(page.blocks, densities, labels, kept)
@@ -193,60 +180,3 @@ def _second_pass(
 
 def _latest(earlier: int | None, own: int | None) -> int | None:
     return earlier if own is None else own
-
-
-def _surroundings(page: Page) -> tuple[list[bool], bool]:
-    """Which blocks the markup rules out, and whether the others are marked as the article."""
-    blocks = page.blocks
-    prose = [len(block.text) * (1 - block.link_density) for block in blocks]
-    prose_before = [0, *accumulate(prose)]
-    titles_before = [0, *accumulate(block.tag == "h1" for block in blocks)]
-    in_article = _covered(filter(_is_article, page.elements), len(blocks))
-
-    def wraps_page(element: Element) -> bool:
-        own_prose = prose_before[element.end] - prose_before[element.start]
-        holds_title = titles_before[element.end] > titles_before[element.start]
-        return 2 * own_prose > prose_before[-1] and holds_title and not _is_header(element)
-
-    def is_furniture(element: Element) -> bool:
-        if element.start == element.end or element.tag in ("html", "body", "main"):
-            return False
-        if _is_header(element) and not in_article[element.start]:
-            return True
-        named = element.tag in _FURNITURE_TAGS or not _FURNITURE_WORDS.isdisjoint(_words(element))
-        return named and not wraps_page(element)
-
-    in_furniture = _covered(filter(is_furniture, page.elements), len(blocks))
-    free = [at for at in range(len(blocks)) if not in_furniture[at]]
-    marked = [at for at in free if in_article[at]]
-    # An article element without the title and with little of the text is only a teaser.
-    has_title = any(blocks[at].tag == "h1" for at in marked)
-    if not has_title and 4 * sum(prose[at] for at in marked) <= sum(prose[at] for at in free):
-        return in_furniture, False
-    wanted = {at for at in free if in_article[at] or (blocks[at].tag == "h1" and not has_title)}
-    return [at not in wanted for at in range(len(blocks))], True
-
-
-def _is_article(element: Element) -> bool:
-    names = (element.tag, element.attributes.get("role"), element.attributes.get("itemprop"))
-    return not {"article", "articleBody", "main"}.isdisjoint(names)
-
-
-def _is_header(element: Element) -> bool:
-    words = {element.tag, *_words(element)}
-    return "header" in words and words.isdisjoint({"article", "entry", "post"})
-
-
-def _words(element: Element) -> list[str]:
-    """The lower-case words in the names that an element has as its classes, id and role."""
-    names = " ".join(element.attributes.get(key, "") for key in ("class", "id", "role")).split()
-    parts = ([part.lower() for part in _NAME_PART.findall(name)] for name in names)
-    return [word for words in parts if _QUALIFIERS.isdisjoint(words) for word in words]
-
-
-def _covered(elements: Iterable[Element], blocks: int) -> list[bool]:
-    steps = [0] * (blocks + 1)
-    for element in elements:
-        steps[element.start] += 1
-        steps[element.end] -= 1
-    return [depth > 0 for depth in accumulate(steps[:-1])]
