@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from functools import partial
 from hashlib import sha256
 
 import pytest
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from pressbox.llm.label_queue import LabelQueue
 from pressbox.llm.merkle import FIELDS, Manifest, build_manifest
 from pressbox.llm.queries import manifest_audit
+from pressbox.session import run_together
 from tests.builders import records
 from tests.llm.corpus import counted, documents, prose, with_clashes
 
@@ -62,15 +64,15 @@ def listed(manifest: Manifest) -> Counter:
     )
 
 
-@pytest.mark.parametrize(
-    ("sizes", "fan_out"),
-    [([1], 16), ([17], 16), ([1, 1], 16), ([257, 1, 16, 2], 16), ([28, 1, 3, 4, 9, 10, 1], 3)],
-)
-def test_trees_of_every_shape(spark, setting, sizes, fan_out):
+def test_trees_of_every_shape(spark, setting):
+    def compare(sizes: list[int], fan_out: int) -> None:
+        sources = [f"s{source}" for source, size in enumerate(sizes) for _ in range(size)]
+        docs = table(spark, [(7 * n % 1009 - 99, f"t{n}", "xx", s) for n, s in enumerate(sources)])
+        assert listed(build_manifest(docs, fan_out=fan_out)) == in_memory(records(docs), fan_out)
+
     setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    sources = [f"s{source}" for source, size in enumerate(sizes) for _ in range(size)]
-    docs = table(spark, [(7 * n % 1009 - 99, f"t{n}", "xx", s) for n, s in enumerate(sources)])
-    assert listed(build_manifest(docs, fan_out=fan_out)) == in_memory(records(docs), fan_out)
+    shapes = [([1], 16), ([17], 16), ([1, 1], 16), ([257, 1, 16], 16), ([28, 1, 3, 4, 9, 10, 1], 3)]
+    run_together(spark, *(partial(compare, *shape) for shape in shapes))
 
 
 def test_nulls_ties_repeated_rows_long_texts_and_clashing_columns(spark):

@@ -11,7 +11,6 @@ from pressbox.llm.queries import SHARD_FOLDER_SETTING
 from pressbox.llm.scratch import keep
 from tests.comparing import run_all
 from tests.llm.corpus import assert_keeps_clashing_columns, documents, edited, prose, with_clashes
-from tests.losses import assert_survives_losses
 
 ITEM = prose(99, 20)
 CLEAN = [(n, prose(n, 100), "xx", "abc"[n % 3]) for n in range(30)]
@@ -80,8 +79,3 @@ def test_a_missing_tokenizer_or_a_used_folder_is_found_first(spark, tmp_path, se
     monkeypatch.delenv("TOKENIZER_DIR")
     with pytest.raises(FileNotFoundError, match="Set TOKENIZER_DIR"):
         corpus_pipeline.run(spark, "never read")
-
-
-def test_lost_shuffle_output_changes_no_sequence(spark, tmp_path):
-    folder = data_folder(spark, tmp_path, CLEAN + UNWANTED)
-    assert_survives_losses(spark, {"pipeline": corpus_pipeline.run}, folder)

@@ -10,7 +10,6 @@ import pytest
 from pressbox.llm.preference import ChatTemplate, format_pairs, format_turns, label_turns
 from tests.builders import keyed, records
 from tests.llm.corpus import assert_keeps_clashing_columns, with_clashes
-from tests.losses import assert_survives_losses
 
 TURNS = "array<struct<role: string, text: string>>"
 PAIRS = f"pair_id long, chosen {TURNS}, rejected {TURNS}"
@@ -113,11 +112,6 @@ def test_labelled_turns_join_up_to_the_pairs(turn_rows):
             assert section == "prompt" or masked == learned(pair, section)
 
 
-def test_lost_shuffle_output_changes_no_pair(spark, turn_rows):
-    spread = {str(n): lambda *_, n=n: format_turns(turn_rows.repartition(n)) for n in (5, 6, 7)}
-    assert_survives_losses(spark, spread, "")
-
-
 def test_empty_tables(spark):
     assert format_pairs(spark.createDataFrame([], PAIRS)).collect() == []
     assert format_turns(spark.createDataFrame([], ROWS)).collect() == []

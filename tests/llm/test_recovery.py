@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import corpus_pipeline
 from pressbox.llm import queries
+from pressbox.llm.preference import format_turns
 from tests.losses import assert_survives_losses
 
 
@@ -11,7 +13,16 @@ def manifest_audit(spark, data_dir):
     return queries.manifest_audit(docs, docs)
 
 
+def preference_pairs(spark, data_dir):
+    # Made-up pairs: each conversation stands against the next.
+    sides = ("conv_id DIV 2 AS pair_id", "if(conv_id % 2 = 0, 'chosen', 'rejected') AS side")
+    turns = queries.read_corpus_table(spark, data_dir, "conversations")
+    return format_turns(turns.selectExpr("*", *sides))
+
+
 SHUFFLING = (
+    corpus_pipeline.run,
+    preference_pairs,
     manifest_audit,
     queries.phrase_collocations,
     queries.jaccard_join,
