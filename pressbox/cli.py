@@ -11,6 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.errors import AnalysisException
 
 from pressbox.catalog import ALL_SEASONS
+from pressbox.operators.audits import changed_games
 from pressbox.plans import corrections, data_folder, imports, publish, season_run
 from pressbox.plans.backfill import Backfill
 from pressbox.queries.index import all_queries
@@ -113,6 +114,13 @@ def _versions(options: argparse.Namespace) -> None:
         print(number, committed_at, change + ("" if kept else " (expired)"), *partitions, sep="\t")
 
 
+def _diff(options: argparse.Namespace) -> None:
+    """Report the games whose stored lines differ between two versions."""
+    lines = Store(get_session(), options.store).lines
+    games = changed_games(*lines.changes(options.since, options.until))
+    write_csv(games, f"{options.output}/changed_games")
+
+
 def _restore(options: argparse.Namespace) -> None:
     """Put seasons of a stored table back as they were in an earlier version."""
     _table(options).restore(options.version, *options.season)
@@ -204,6 +212,9 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--plain", action="store_true", help="write single files, not folders")
 
     versions = add("versions", _versions, "store")
+    diff = add("diff", _diff, "store", "output")
+    diff.add_argument("--since", type=int, required=True, help="the earlier version")
+    diff.add_argument("--until", type=int, help="the later version, by default the current one")
     restore = add("restore", _restore, "store")
     restore.add_argument("--version", type=int, required=True, help="see the versions command")
     compact = add("compact", _compact, "store")

@@ -61,6 +61,23 @@ def game_control_totals(lines: DataFrame) -> DataFrame:
     return with_amounts(lines).groupBy(*GAME).agg(F.count("*").alias("line_count"), *yards)
 
 
+def changed_games(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The games whose lines differ between two sets, with how many lines went and how many came."""
+    gain = F.col("gain")
+    return (
+        old.withColumn("gain", F.lit(-1))
+        .unionByName(new.withColumn("gain", F.lit(1)))
+        .groupBy(*STAT_LINES.names)
+        .agg(F.sum(gain).alias("gain"))
+        .where(gain != 0)
+        .groupBy(*GAME)
+        .agg(
+            F.sum(F.greatest(-gain, F.lit(0))).alias("lines_removed"),
+            F.sum(F.greatest(gain, F.lit(0))).alias("lines_added"),
+        )
+    )
+
+
 def broken_entries(lines: DataFrame) -> DataFrame:
     """The statistics that a player's entry in a category lacks, or has more than once.
 

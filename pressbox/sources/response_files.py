@@ -3,8 +3,8 @@
     boxscore/season=2020/season_type=regular/week=3/17_2021-01-05T183000Z.json
     roster/season=2020/school=North%20State/18_2021-01-05T183002Z.json
 
-A file's name gives the response's id and the time of its fetch. One that is named otherwise gets
-an id from its path, and counts as older than all that state a time.
+A file's name gives an id, unique within the feed, and the time of the fetch. One that is named
+otherwise gets an id from its path, and counts as older than all that state a time.
 """
 
 from __future__ import annotations
@@ -31,7 +31,10 @@ _FETCH_TIME = "yyyy-MM-dd'T'HHmmss[.SSSSSS]X"
 
 
 def holds_responses(spark: SparkSession, folder: str) -> bool:
-    """Whether the folder has a subfolder for some feed."""
+    """Whether the folder has a subfolder for some feed, and no table of box-score payloads."""
+    table = f"{folder}/boxscore_payloads"
+    if filesystem.exists(spark, f"{table}.parquet") or filesystem.exists(spark, table):
+        return False
     return any(filesystem.is_folder(spark, f"{folder}/{feed}") for feed in FEEDS)
 
 

@@ -2,14 +2,15 @@
 
 A change puts its files into a folder of its own within each season, as in
 ``season=2019/<change>/part-0.parquet``. Only the version log says which files count, so read such
-a table through this class or ``read_table``, never as a bare folder.
+a table through this class or ``read_table``, never as a bare folder. A plain Parquet table with
+the same partitions is taken over in place, as version 0.
 """
 
 from __future__ import annotations
 
 import math
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from functools import partial
@@ -31,6 +32,7 @@ from pressbox.sources.versions import (
     in_seasons,
 )
 
+_DATA_FILES = "[^._]*.parquet"
 # The data files that this process wrote, by the path of their table. No other is ever removed.
 _own_files: dict[str, set[str]] = {}
 
@@ -57,7 +59,7 @@ class SeasonTable:
 
     @property
     def log(self) -> VersionLog:
-        return VersionLog(self.spark, self.path, partial(self._describe, self.path))
+        return VersionLog(self.spark, self.path, self._unversioned_files)
 
     def history(self) -> list[Version]:
         """All versions, oldest first."""
@@ -67,6 +69,14 @@ class SeasonTable:
         """Scan the given seasons, or all, as of a version or now. Later changes do not show."""
         return self._scan(self.log.files(version, seasons))
 
+    def changes(self, since: int, until: int | None = None) -> tuple[DataFrame, DataFrame]:
+        """The rows of the files that went and of those that came between two versions.
+
+        A row that was only carried over into a new file is in both.
+        """
+        before, after = self.log.files(since), self.log.files(until)
+        return self._scan(_other(before, after)), self._scan(_other(after, before))
+
     def matching(self, keys: DataFrame) -> DataFrame:
         """The rows that match a row of ``keys``, read only from the files that could hold one."""
         candidates = self._candidates(self.log.files(), keys)
@@ -112,7 +122,7 @@ class SeasonTable:
                 raise ConflictError(f"{self.path} changed during the merge")
             return _other(live, outgoing) | written
 
-        return self.log.commit(change, swap)
+        return self._commit_or_discard(change, swap, written)
 
     def restore(self, version: int, *seasons: int) -> int:
         """Give the seasons, or all, exactly the rows of an earlier version. No file is written."""
@@ -137,15 +147,16 @@ class SeasonTable:
                 untidy[frozenset(files)] = groups
         groups = [group for own in untidy.values() for group in own]
         steps = (partial(self._rewrite, group, target_bytes) for group in groups)
+        written = frozenset().union(*run_together(self.spark, *steps))
         before = frozenset().union(*untidy)
-        after = before.difference(*groups).union(*run_together(self.spark, *steps))
+        after = before.difference(*groups) | written
 
         def swap(live: Files) -> Files:
             if not before <= live:
                 raise ConflictError(f"{self.path} changed during the compaction")
             return (live - before).union(file._replace(compact_at=target_bytes) for file in after)
 
-        return self.log.commit("compact", swap)
+        return self._commit_or_discard("compact", swap, written)
 
     def expire(self, keep: int) -> list[str]:
         """Give up all but the last ``keep`` versions, and free the files that only they needed.
@@ -154,11 +165,21 @@ class SeasonTable:
         owner to remove. Keep enough versions for the longest query that may still be reading one.
         """
         unneeded = self.log.expire(keep)
-        for own_file in _own_files.get(self.path, set()) & unneeded:
-            filesystem.remove_own(self.spark, f"{self.path}/{own_file}")
+        self._remove_own_among(unneeded)
         paths = (f"{self.path}/{path}" for path in sorted(unneeded))
         return [path for path in paths if filesystem.exists(self.spark, path)]
 
+    def _commit_or_discard(self, change: str, edit: Callable[[Files], Files], new: Files) -> int:
+        try:
+            return self.log.commit(change, edit)
+        except ConflictError:
+            self._remove_own_among(_paths(new))
+            raise
+
+    def _remove_own_among(self, paths: set[str]) -> None:
+        for own_file in _own_files.get(self.path, set()) & paths:
+            filesystem.remove_own(self.spark, f"{self.path}/{own_file}")
+
     def _scan(self, files: Collection[DataFile], with_file: bool = False) -> DataFrame:
         if not files:
             return no_rows(self.spark, self.schema)
@@ -209,9 +230,14 @@ class SeasonTable:
         _own_files.setdefault(self.path, set()).update(_paths(moved))
         return frozenset(moved)
 
+    def _unversioned_files(self) -> Files:
+        if self.partitions and filesystem.sizes_of(self.spark, self.path, _DATA_FILES):
+            raise ValueError(f"{self.path} has files outside its seasons; load it into a new store")
+        return self._describe(self.path)
+
     def _describe(self, folder: str) -> Files:
         """The files that lie directly in the partitions of a folder. Only their keys are read."""
-        pattern = "/".join([*(f"{name}=*" for name in self.partitions), "[^._]*.parquet"])
+        pattern = "/".join([*(f"{name}=*" for name in self.partitions), _DATA_FILES])
         sizes, ranges = filesystem.sizes_of(self.spark, folder, pattern), {}
         if sizes and self.key:
             reader = self.spark.read.schema(StructType([self.schema[self.key]]))

@@ -25,6 +25,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     flat_feed = next((feed for feed in feeds.FLAT_FEEDS if feed.table == name), None)
     store = Store(spark, data_dir)
     table = store.table_of(flat_feed) if flat_feed else store.table(name, columns)
+    # The log's folder is made before any change puts a file in the table.
     has_versions = filesystem.exists(spark, table.log.folder)
     rows = table.read() if has_versions else scan_folder(spark, path, table.schema)
     return flat_feed.current(rows).select(*columns.names) if flat_feed else rows

@@ -134,6 +134,9 @@ def test_one_corrected_game_rewrites_only_the_file_that_holds_it(spark, tmp_path
     assert len(files_in(tmp_path).items() - on_disk.items()) == len(after - before) <= 2
     found = table.matching(lines_of(spark, (2019, 1), (2019, 5)).select("season", "game_id"))
     assert bag(found) == bag([line(game_id=1), line(game_id=5, stat_value="new")])
+    assert main(["diff", "--store", str(tmp_path), "--since", "3", "--output", str(tmp_path)]) == 0
+    report = spark.read.csv(str(tmp_path / "changed_games"), header=True)
+    assert report.collect() == [("2019", "5", "1", "1")]
 
 
 def test_ranges_never_rule_out_a_file_that_holds_a_key(spark):
@@ -177,6 +180,7 @@ def test_a_merge_gives_way_only_to_a_change_of_its_own_files(spark, store, monke
     if rival_game == 2019:
         with pytest.raises(ConflictError):
             correct(store.lines, mine)
+        assert len(files_in(Path(store.root))) == len(FIRST_LINES) + 1
     else:
         assert correct(store.lines, mine) == 3
     values = [row.stat_value for row in store.lines.read(2019, 2020).orderBy("season").collect()]
@@ -246,6 +250,15 @@ def test_a_folder_of_plain_parquet_is_taken_over_in_place(spark, tmp_path):
     correct(table, lines_of(spark, (2020, 2020), stat_value="new"))
     expected = [*FIRST_LINES[:2], FIRST_LINES[2] | {"stat_value": "new"}]
     assert bag(read_table(spark, str(tmp_path), "stat_lines")) == bag(expected)
+    table.restore(0)
+    assert table.expire(keep=1) == [] and bag(table.read()) == bag(FIRST_LINES)
+
+
+def test_files_outside_any_season_are_not_overlooked(spark, tmp_path):
+    table = Store(spark, str(tmp_path)).lines
+    lines_of(spark, (2019, 1)).write.parquet(table.path)
+    with pytest.raises(ValueError, match="outside its seasons"):
+        table.read()
 
 
 def test_a_snapshot_that_was_not_committed_is_not_seen(spark, tmp_path):
