@@ -53,7 +53,7 @@ class CsvRecords:
     def cell_sql(self, places: Sequence[int | None]) -> str:
         """SQL for the text of a cell, given its place under each header; null where it has none."""
         choices = [-1 if place is None else place for place in places] or [-1]
-        place = choices[0] if len(set(choices)) == 1 else f"array{tuple(choices)}[layout]"
+        place = choices[0] if len(set(choices)) == 1 else f"get(array{tuple(choices)}, layout)"
         return f"get(cells, {place})"
 
     def by_layout(self, lists: Sequence[Sequence], kind: str) -> Column:

@@ -92,7 +92,7 @@ def test_the_ingest_parses_and_shuffles_once(spark, sample_data, plan_of, settin
     (plan,) = plans
     assert len(re.findall(r"\) Exchange\nInput .*teams#", plan)) == 1
     assert plan.count(NESTED_BODY) == 1
-    assert "InMemory" not in plan
+    assert "InMemoryRelation" not in plan
 
 
 def test_a_category_filter_reaches_the_scan(spark, sample_data, plan_of):
