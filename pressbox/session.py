@@ -17,6 +17,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from pressbox.sources import filesystem
+from pressbox.sources.scans import no_rows
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -123,7 +124,7 @@ def loop_session(spark: SparkSession, rows: int) -> SparkSession:
 
 def moved_to(spark: SparkSession, rows: DataFrame) -> DataFrame:
     """The same rows, to be run under the settings of another session."""
-    return spark.range(0).drop("id").to(rows.schema.toNullable()).limit(0).union(rows)
+    return no_rows(spark, rows.schema).union(rows)
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -10,7 +10,7 @@ from pressbox.sources import filesystem
 
 def no_rows(spark: SparkSession, columns: StructType) -> DataFrame:
     """An empty table with the given columns."""
-    return spark.range(0).drop("id").to(columns).limit(0)
+    return spark.range(0).drop("id").to(columns.toNullable()).limit(0)
 
 
 def scan_folder(spark: SparkSession, folder: str, columns: StructType) -> DataFrame:
