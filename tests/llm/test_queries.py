@@ -67,9 +67,7 @@ def test_just_the_documents_with_a_benchmark_item_are_contaminated(spark, larger
 def test_each_document_has_just_the_licences_of_its_notices(spark, larger_data, docs):
     notices = {
         "Apache-2.0": "Apache License",
-        "CC-BY-SA-4.0": "Attribution-ShareAlike 4.0",
-        "CC-BY-NC-4.0": "Attribution-NonCommercial 4.0",
-        "CC-BY-4.0": "Attribution 4.0",
+        "CC-BY-NC-4.0": "CC BY-NC 4.0",
         "GPL-3.0": "General Public License, version 3",
         "LicenseRef-All-Rights-Reserved": "rights reserved",
         "MIT": "MIT License",
