@@ -72,7 +72,8 @@ def frequent_phrases(
     if min_count < 1 or max_words < 1:
         raise ValueError("min_count and max_words must be 1 or more")
     spark = docs.sparkSession
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    limits = ("spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets")
+    buckets = min(int(spark.conf.get(name)) for name in limits)
     with settings_for_now(spark, _MERGE_SETTINGS), ExitStack() as tables:
         pieces = tables.enter_context(workspace(spark))(_pieces(docs))
         totals = keep(pieces.groupBy("lang").agg(F.sum(F.expr("n_words * copies")).alias("n")))
