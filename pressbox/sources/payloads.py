@@ -13,8 +13,10 @@ rows have a null reason and no longer carry the body; the others keep it and hav
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,7 +38,7 @@ _GAP = r"[ \t\r\n]*+"
 # token that is not a plain integer is wrapped before parsing, as text in an array, behind a code
 # point that Unicode reserves for such use. As an array, it passes for neither text nor object.
 _MARK = "\ufdd0"
-_MAY_BE_RESPELT = rf"[:,\[]{_GAP}(?:-0|-?[0-9]++[.eE])[-+.0-9eE]*+{_GAP}[,}}\]]"
+_MAY_BE_RESPELT = rf"[:,\[ \t\r\n][-0-9](?:(?<=-)0|[0-9]*[.eE])[-+.0-9eE]*+{_GAP}[,}}\]]"
 _OTHER_TOKENS = r'(?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+"|(?!-0)-?[0-9]++(?![.eE]))*+'
 _NEXT_RESPELT = rf"\G({_OTHER_TOKENS})({JSON_NUMBER})(?={_GAP}[,}}\]])"
 _WRAPPED_IN_TEXT = rf'\[\\"{_MARK}({JSON_NUMBER})\\"\]'
@@ -160,7 +162,9 @@ def _could_escape(body: Column) -> Column:
     """
     braced = F.concat(F.lit('{"body":'), body, F.lit(',"closed":true}'))
     parsed = F.from_json(braced, schema(closed=BOOLEAN, unparsed=TEXT), STRICT_JSON)
-    return body.rlike(r"([\[\]])\s*+\1") & parsed.unparsed.isNotNull()
+    # Plain searches are many times faster than the pattern, and clear all but indented bodies.
+    hints = reduce(operator.or_, map(body.contains, ["\n", "\r", "\t", "[ ", "] ", "[[", "]]"]))
+    return hints & body.rlike(r"([\[\]])\s*+\1") & parsed.unparsed.isNotNull()
 
 
 def _is_one_array(parsed: Column) -> Column:
