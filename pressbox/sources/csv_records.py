@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pressbox.schemas import INT, TEXT, schema
-from pressbox.session import materialize, side_session
+from pressbox.session import materialize, moved_to, side_session
 from pressbox.sources.scans import no_rows
 
 Header = tuple[str, ...]
@@ -113,12 +113,14 @@ def _lines(spark: SparkSession, roots: list[str], ending: str | None = None) ->
     # With every split in a task of its own, a task's row count numbers the lines of the split.
     apart = {"openCostInBytes": split_bytes, "maxPartitionNum": str(2**31 - 1)}
     own = side_session(spark, {f"spark.sql.files.{name}": value for name, value in apart.items()})
-    return own.read.text(roots, lineSep=ending, recursiveFileLookup=True).selectExpr(
+    lines = own.read.text(roots, lineSep=ending, recursiveFileLookup=True).selectExpr(
         "_metadata.file_path AS file",
         "_metadata.file_block_start AS split",
         f"monotonically_increasing_id() % {2**33} AS line_no",
         "value AS record",
     )
+    # A scan keeps the splits of the session that made it.
+    return moved_to(spark, lines)
 
 
 def _assembled(lines: DataFrame) -> DataFrame:
