@@ -10,6 +10,8 @@ from pressbox.catalog import FRACTIONAL_CATEGORY, PAIR
 
 # Season totals are truncated, so fractions must add up exactly: ten times 0.1 has to reach 1.
 EXACT = "DECIMAL(28, 18)"
+# The widest sums that can be added to each other without losing a decimal place.
+EXACT_SUM = "DECIMAL(37, 18)"
 
 # The three shapes of a well-formed stat value: 12, 1.5 and 18/27.
 _DIGITS = r"[+-]?[0-9]{1,9}"

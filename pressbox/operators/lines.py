@@ -17,9 +17,10 @@ from pressbox.catalog import (
     OPEN_CATEGORIES,
     PLAYER_GAME,
     TEAM_ENTRY_NAMES,
+    Measure,
     measures_of,
 )
-from pressbox.functions.values import ALLOWS_FRACTION, EXACT, HOLDS_PAIR, WELL_FORMED
+from pressbox.functions.values import EXACT, EXACT_SUM, HOLDS_PAIR, WELL_FORMED
 
 
 def is_clean() -> Column:
@@ -50,17 +51,19 @@ def by_statistic(choices: Mapping[tuple[str, str], int | str]) -> Column:
 
 
 def with_amounts(lines: DataFrame) -> DataFrame:
-    """Read each well-formed value into ``amount``, or ``exact_amount`` if it may be a fraction.
+    """Read each well-formed value into ``amount``, or ``exact_amount`` if it has a fraction.
 
-    The second number of a pair goes into ``second_amount``. All else is null.
+    The second number of a pair goes into ``second_amount``. All else is null. Wide decimals are
+    slow to read and to add, so only the few values that need one get one.
     """
     first, second = (f"substring_index(number, '/', {side})" for side in (1, -1))
-    whole = f"CASE WHEN {HOLDS_PAIR} THEN {first} WHEN NOT {ALLOWS_FRACTION} THEN number END"
+    has_fraction = "contains(number, '.')"
+    whole = f"CASE WHEN {HOLDS_PAIR} THEN {first} WHEN NOT {has_fraction} THEN number END"
     return lines.selectExpr("*", f"if({WELL_FORMED}, stat_value, NULL) AS number").selectExpr(
         "* EXCEPT (number)",
         f"CAST({whole} AS BIGINT) AS amount",
         f"CAST(if({HOLDS_PAIR}, {second}, NULL) AS BIGINT) AS second_amount",
-        f"CAST(if({ALLOWS_FRACTION}, number, NULL) AS {EXACT}) AS exact_amount",
+        f"CAST(if({has_fraction}, number, NULL) AS {EXACT}) AS exact_amount",
     )
 
 
@@ -72,7 +75,7 @@ def total_by(
     All measures share one aggregation, which is combined on the map side. Totals that may have
     fractions are exact decimals.
     """
-    totals = [F.expr(f"coalesce({sql}, 0) AS {name}") for name, sql in sums_of(measures).items()]
+    totals = [F.expr(f"{sql} AS {name}") for name, sql in sums_of(measures).items()]
     return with_slots(lines, measures).groupBy(*keys).agg(*totals, *extras)
 
 
@@ -85,12 +88,9 @@ def with_slots(lines: DataFrame, measures: Sequence[str]) -> DataFrame:
 
 
 def sums_of(measures: Sequence[str]) -> dict[str, str]:
-    """For each measure, the SQL that sums it over rows of ``with_slots``; null without a line."""
+    """For each measure, the SQL that sums it over rows of ``with_slots``; 0 without a line."""
     slots = _slots(measures)
-    return {
-        name: f"sum({_amount_of(name)}) FILTER (WHERE slot = {slots[MEASURES[name].statistic]})"
-        for name in measures
-    }
+    return {name: _sum_of(MEASURES[name], slots[MEASURES[name].statistic]) for name in measures}
 
 
 def yards_by(lines: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
@@ -127,10 +127,13 @@ def _slots(measures: Sequence[str]) -> dict[tuple[str, str], int]:
     return {MEASURES[name].statistic: slot for slot, name in enumerate(measures)}
 
 
-def _amount_of(name: str) -> str:
-    if MEASURES[name].side == 2:
-        return "second_amount"
-    return "exact_amount" if MEASURES[name].fractional else "amount"
+def _sum_of(measure: Measure, slot: int) -> str:
+    def summed(amount: str) -> str:
+        return f"coalesce(sum({amount}) FILTER (WHERE slot = {slot}), 0)"
+
+    if not measure.fractional:
+        return summed("second_amount" if measure.side == 2 else "amount")
+    return " + ".join(f"CAST({summed(each)} AS {EXACT_SUM})" for each in ("amount", "exact_amount"))
 
 
 def _tests_for(measures: Sequence[str]) -> list[str]:

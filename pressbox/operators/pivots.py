@@ -18,6 +18,7 @@ from pressbox.catalog import (
     team_columns,
 )
 from pressbox.functions.text import column_names
+from pressbox.functions.values import EXACT
 from pressbox.operators.lines import fractions_as, is_clean, total_by
 from pressbox.operators.teams import with_team_totals
 
@@ -57,7 +58,8 @@ def _sums_by_type(lines: DataFrame, category: str, expected: Sequence[str]) -> d
     present = _of(lines, category).where(is_clean()).select("stat_type").distinct()
     found = sorted(row.stat_type for row in present.collect())
 
-    amount = "exact_amount" if category == FRACTIONAL_CATEGORY else "amount"
+    exact = F.coalesce("exact_amount", F.col("amount").cast(EXACT))
+    amount = exact if category == FRACTIONAL_CATEGORY else "amount"
     cells = []
     for stat_type in dict.fromkeys([*known, *found]):
         if (category, stat_type) == PAIR.statistic:
