@@ -6,17 +6,18 @@ step, which plays the games of that week in all seasons.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from contextlib import ExitStack
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from pressbox.catalog import SCHOOL_SEASON
 from pressbox.operators import schedule
 from pressbox.operators.skew import MAX_GROUP_ROWS
 from pressbox.schemas import BOOLEAN, DOUBLE, INT, LONG, TEXT, schema
-from pressbox.session import loop_session, materialize, moved_to, short_lived_tables
+from pressbox.session import cached, loop_session, materialize, moved_to, short_lived_tables
 from pressbox.sources.scans import no_rows
 
 START_RATING = 1500.0
@@ -24,6 +25,8 @@ START_RATING = 1500.0
 SCALE = 400.0
 # So many weeks are chained in one plan before the standings are written out.
 _WEEKS_PER_JOB = 6
+# The school comes first, as a sort tells rows apart quickly only by its first key.
+_SCHOOL = ["school", "season"]
 
 WEEKLY_RATINGS = schema(
     season=INT,
@@ -34,6 +37,7 @@ WEEKLY_RATINGS = schema(
     rating_before=DOUBLE,
     rating_after=DOUBLE,
 )
+_WEEK = StructType([field for field in WEEKLY_RATINGS if field.name not in SCHOOL_SEASON])
 
 
 def weekly_ratings(games: DataFrame, k_factor: float = 20.0) -> DataFrame:
@@ -44,7 +48,7 @@ def weekly_ratings(games: DataFrame, k_factor: float = 20.0) -> DataFrame:
     """
     result = (F.signum(F.col("points_for") - F.col("points_against")) + 1) / 2
     weeks = [no_rows(games.sparkSession, WEEKLY_RATINGS)]
-    with short_lived_tables(games.sparkSession) as write_out:
+    with short_lived_tables(games.sparkSession) as write_out, ExitStack() as held:
         meetings = write_out(
             schedule.results(games)
             .dropna(subset=["season_type", "week"])
@@ -56,51 +60,47 @@ def weekly_ratings(games: DataFrame, k_factor: float = 20.0) -> DataFrame:
         sizes = meetings.groupBy("postseason", "week", *SCHOOL_SEASON).count()
         loads = sizes.groupBy("postseason", "week").agg(F.sum("count"), F.max("count")).collect()
         # Only a school with a vast number of opponents in one week needs its join to be split.
+        # Otherwise the meetings are partitioned once, just as each week leaves the standings.
         if all(busiest <= MAX_GROUP_ROWS for *_, busiest in loads):
             largest_week = max((rows for *_, rows, _ in loads), default=0)
             meetings = moved_to(loop_session(games.sparkSession, largest_week), meetings)
+            by_school = meetings.repartition(*_SCHOOL)
+            meetings = held.enter_context(cached(by_school.sortWithinPartitions("week")))
         schools = meetings.select(*SCHOOL_SEASON).distinct()
         standings = schools.withColumn("rating", F.lit(START_RATING))
         calendar = sorted((load.postseason, load.week) for load in loads)
         for first in range(0, len(calendar), _WEEKS_PER_JOB):
-            dates = calendar[first : first + _WEEKS_PER_JOB]
-            standings = standings.select(*SCHOOL_SEASON, "rating")
-            for number, (postseason, week) in enumerate(dates):
+            standings = standings.withColumn("weeks", F.array().cast(ArrayType(_WEEK)))
+            for postseason, week in calendar[first : first + _WEEKS_PER_JOB]:
                 played = meetings.where(f"postseason = {postseason} AND week = {week}")
-                standings = _play(standings, played, k_factor, number)
-            standings = write_out(standings)
-            weeks.append(_by_week(standings, dates))
-        return materialize(reduce(DataFrame.unionByName, weeks))
+                standings = _play(standings, played, k_factor)
+            standings = materialize(standings)
+            weeks.append(standings.select(*SCHOOL_SEASON, F.inline("weeks")))
+        return reduce(DataFrame.unionByName, weeks)
 
 
-def _play(standings: DataFrame, meetings: DataFrame, k_factor: float, number: int) -> DataFrame:
-    """Move each ``rating`` by one week's meetings, and note the week in columns of its ``number``.
+def _play(standings: DataFrame, meetings: DataFrame, k_factor: float) -> DataFrame:
+    """Move each ``rating`` by one week's meetings, and add that week to the school's ``weeks``.
 
     The two rows of a meeting show each other their ratings, so the standings are read only once.
+    Every week has the same columns, and so runs the same compiled code.
     """
-    two_schools = (F.least("school", "opponent"), F.greatest("school", "opponent"))
-    meeting = Window.partitionBy("season", *two_schools).orderBy("school")
-    lead = F.col("rating") - F.coalesce(*(side("rating").over(meeting) for side in (F.lag, F.lead)))
-    surprise = F.sum(F.col("points") - F.col("games") * F.col("expected")) / F.sum("games")
-    after = F.col("rating") + F.zeroifnull(k_factor * surprise)
-    return (
-        standings.join(meetings, list(SCHOOL_SEASON), "left")
-        .withColumn("expected", 1 / (1 + F.pow(10, -lead / SCALE)))
-        .groupBy(*standings.columns)
-        .agg(F.sum("games").alias(f"games_{number}"), after.alias(f"rating_after_{number}"))
-        .withColumnRenamed("rating", f"rating_before_{number}")
-        .withColumn("rating", F.col(f"rating_after_{number}"))
+    meeting = "PARTITION BY least(school, opponent), greatest(school, opponent), season"
+    lead = f"2 * rating - sum(rating) OVER ({meeting})"
+    surprise = "sum(points - games * expected) / sum(games)"
+    after = f"max(rating) + zeroifnull({float(k_factor)!r}D * {surprise})"
+    week = (
+        "struct(max(postseason) AS postseason, max(week) AS week, sum(games) AS games,"
+        f" max(rating) AS rating_before, {after} AS rating_after)"
     )
-
-
-def _by_week(standings: DataFrame, dates: Sequence[tuple[bool, int]]) -> DataFrame:
-    """Turn the columns that ``_play`` has noted into a row for each week with a game."""
-    figures = ("games", "rating_before", "rating_after")
-    weeks = [
-        F.struct(
-            *(F.lit(value).alias(name) for name, value in zip(("postseason", "week"), date)),
-            *(F.col(f"{name}_{number}").alias(name) for name in figures),
+    return (
+        standings.join(meetings, _SCHOOL, "left")
+        .selectExpr("*", f"1 / (1 + pow(10, -({lead}) / {SCALE}D)) AS expected")
+        .groupBy(*_SCHOOL)
+        .agg(F.expr("first(weeks) AS weeks"), F.expr(f"{week} AS played"))
+        .selectExpr(
+            *SCHOOL_SEASON,
+            "played.rating_after AS rating",
+            "if(played.games > 0, concat(weeks, array(played)), weeks) AS weeks",
         )
-        for number, date in enumerate(dates)
-    ]
-    return standings.select(*SCHOOL_SEASON, F.inline(F.array(weeks))).where("games > 0")
+    )

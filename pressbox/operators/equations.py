@@ -1,24 +1,25 @@
 """Solve one sparse, symmetric system of equations per season, by conjugate gradients.
 
-All seasons take their steps together, spread over the cluster. The matrix is partitioned once, a
-step shuffles only its product with a vector, and only a few sums per season leave the executors.
+All seasons take their steps together, spread over the cluster. The unknowns are numbered, and the
+matrix is partitioned and sorted once. A step shuffles only its product with a vector, which arrives
+partitioned as the next step needs it, and only a few sums per season leave the executors.
+
 Each equation is scaled by its own unknown's weight, so that a school with very many games does not
 slow the others down.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from itertools import count
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from pressbox.operators.skew import MAX_GROUP_ROWS
 from pressbox.session import cached, loop_session, loop_state, materialize, moved_to
 
-_COLUMN_PART = ["season", "column", "part"]
-_CARRIED = ("parts", "value", "residual", "direction", "weight")
+_CARRIED = ("season", "parts", "value", "residual", "direction", "weight")
 
 
 def solve_per_season(terms: DataFrame, tolerance: float) -> DataFrame:
@@ -35,90 +36,109 @@ def solve_per_season(terms: DataFrame, tolerance: float) -> DataFrame:
         )
     )
     start = materialize(_start(summed))
-    entries = materialize(_in_parts(summed, start))
-    spark = loop_session(terms.sparkSession, entries.count())
-    state, entries = moved_to(spark, start), moved_to(spark, entries)
-    with cached(entries.repartition(*_COLUMN_PART)) as matrix, loop_state(spark) as hold:
-        active = matrix
+    size, is_split = start.selectExpr("nvl(sum(entries), 0)", "max(parts) > 1").first()
+    keys = ["column", "part"] if is_split else ["column"]
+    spark = loop_session(terms.sparkSession, size)
+    state = moved_to(spark, start.drop("row", "entries").withColumnRenamed("number", "column"))
+    entries = moved_to(spark, materialize(_numbered(summed, start).select("row", "weight", *keys)))
+    with (
+        cached(entries.repartition(*keys).sortWithinPartitions(*keys)) as matrix,
+        loop_state(spark) as hold,
+    ):
         for steps in count():
-            state = hold(_with_pull(state, active))
-            pending = [each for each in _step_sizes(state).collect() if each.worst > tolerance]
+            state = hold(_with_pull(state, matrix, keys))
+            pending = [each for each in _step_sizes(state) if each.worst > tolerance]
             if not pending:
-                values = materialize(state.select("season", "row", "value"))
-                return moved_to(terms.sparkSession, values)
+                break
             # A step per unknown is enough in exact arithmetic; this leaves room for rounding.
             if any(each.step is None or steps > 20 * each.unknowns + 100 for each in pending):
                 raise ArithmeticError("The equations have no solution")
             state = _advance(state, pending)
-            # Of a season that is solved, only the diagonal stays, to carry its values along.
-            is_pending = F.col("season").isin([each.season for each in pending])
-            active = matrix.where(is_pending | F.expr("`row` = `column`"))
+        values = materialize(state.selectExpr("`row` AS number", "own.value"))
+    names = start.select("season", "row", "number")
+    return names.join(moved_to(terms.sparkSession, values), "number").drop("number")
 
 
 def _start(matrix: DataFrame) -> DataFrame:
-    return matrix.groupBy("season", F.col("row").alias("unknown")).agg(
-        F.ceil(F.count("*") / MAX_GROUP_ROWS).alias("parts"),
-        F.lit(0.0).alias("value"),
-        F.expr("sum(target) AS residual"),
-        F.expr("sum(target) / sum(weight) FILTER (WHERE `row` = `column`) AS direction"),
+    """Give each unknown a ``number`` and its first state. The result must be written out."""
+    return (
+        matrix.groupBy("season", "row")
+        .agg(
+            F.expr("count(*) AS entries"),
+            F.expr(f"ceil(count(*) / {MAX_GROUP_ROWS}) AS parts"),
+            F.expr("sum(target) AS residual"),
+            F.expr("sum(target) / sum(weight) FILTER (WHERE `row` = `column`) AS direction"),
+        )
+        .selectExpr("*", "0D AS value", "true AS pending")
+        .withColumn("number", F.monotonically_increasing_id())
     )
 
 
-def _in_parts(matrix: DataFrame, state: DataFrame) -> DataFrame:
-    """Give each entry a ``part``, which splits a column that is too long for one task."""
-    parts = state.selectExpr("season", "unknown AS `column`", "parts")
-    return matrix.join(parts, ["season", "column"]).selectExpr(
-        "season", "`row`", "`column`", "weight", "pmod(hash(`row`), parts) AS part"
+def _numbered(matrix: DataFrame, start: DataFrame) -> DataFrame:
+    """The entries by number, each with a ``part`` that splits a column too long for one task."""
+    rows = start.selectExpr("season", "`row`", "number AS row_number")
+    columns = start.selectExpr("season", "`row` AS `column`", "number", "parts")
+    return (
+        matrix.join(rows, ["season", "row"])
+        .join(columns, ["season", "column"])
+        .selectExpr(
+            "row_number AS `row`",
+            "number AS `column`",
+            "weight",
+            "pmod(hash(row_number), parts) AS part",
+        )
     )
 
 
-def _with_pull(state: DataFrame, matrix: DataFrame) -> DataFrame:
-    """Add ``pull``, the product of the matrix and the search direction, and the own ``weight``.
+def _with_pull(state: DataFrame, matrix: DataFrame, keys: list[str]) -> DataFrame:
+    """Gather each row's ``own`` numbers, with ``pull``, the product of matrix and direction.
 
-    Each unknown's numbers travel with its diagonal entry, which saves joining them back.
+    Each unknown's numbers travel with its diagonal entry, which saves joining them back. Of a
+    season that is solved, only the diagonal takes part.
     """
-    on_diagonal = "max({0}) FILTER (WHERE `row` = `column`) AS {0}"
-    copies = state.selectExpr("*", "unknown AS `column`", "explode(sequence(0, parts - 1)) AS part")
+    carried = (f"max({name}) FILTER (WHERE `row` = `column`) AS {name}" for name in _CARRIED)
+    if "part" in keys:
+        state = state.selectExpr("*", "explode(sequence(0, parts - 1)) AS part")
     return (
-        matrix.join(copies, _COLUMN_PART)
-        .groupBy("season", "row")
-        .agg(
-            F.expr("sum(weight * direction) AS pull"),
-            *(F.expr(on_diagonal.format(name)) for name in _CARRIED),
-        )
+        matrix.join(state, keys)
+        .where("pending OR `row` = `column`")
+        .groupBy("row")
+        .agg(F.expr(f"struct(sum(weight * direction) AS pull, {', '.join(carried)}) AS own"))
     )
 
 
-def _step_sizes(state: DataFrame) -> DataFrame:
+def _step_sizes(state: DataFrame) -> list[Row]:
     """How far to ``step`` in each season, and how much of the direction to ``carry`` over."""
-    error = "sum(residual * residual / weight)"
-    step = f"try_divide({error}, sum(direction * pull))"
+
+    def scaled_sum(one: str, other: str) -> str:
+        return f"sum(own.{one} * own.{other} / own.weight)"
+
+    error = scaled_sum("residual", "residual")
+    step = f"try_divide({error}, sum(own.direction * own.pull))"
     # The error after the step follows from sums taken before it, which saves a second pass.
-    gain = f"{step} * (2 * sum(residual * pull / weight) - {step} * sum(pull * pull / weight))"
-    return state.groupBy("season").agg(
-        F.expr("count(*) AS unknowns"),
-        F.expr("max(abs(residual) / weight) AS worst"),
-        F.expr(f"{step} AS step"),
-        F.expr(f"1 - try_divide({gain}, {error}) AS carry"),
+    toward, overshoot = scaled_sum("residual", "pull"), scaled_sum("pull", "pull")
+    gain = f"{step} * (2 * {toward} - {step} * {overshoot})"
+    sizes = F.expr(
+        "struct(own.season, count(*) AS unknowns, max(abs(own.residual) / own.weight) AS worst,"
+        f" {step} AS step, 1 - try_divide({gain}, {error}) AS carry) AS sizes"
     )
+    return [each.sizes for each in state.groupBy("own.season").agg(sizes).collect()]
 
 
 def _advance(state: DataFrame, pending: Sequence[Row]) -> DataFrame:
     """Take a step in the pending seasons. The others keep their values."""
-    sizes = {
-        name: _by_season({each.season: each[name] for each in pending})
-        for name in ("step", "carry")
-    }
-    return state.withColumns(sizes).selectExpr(
+
+    def by_season(name: str) -> str:
+        pairs = ", ".join(f"{each.season}, {each[name]!r}D" for each in pending)
+        return f"map({pairs})[own.season] AS {name}"
+
+    residual = "residual - nvl(step, 0) * pull"
+    return state.selectExpr("`row`", "own.*", by_season("step"), by_season("carry")).selectExpr(
+        "`row` AS `column`",
         "season",
-        "`row` AS unknown",
         "parts",
-        "value + step * direction AS value",
-        "residual - step * pull AS residual",
-        "(residual - step * pull) / weight + carry * direction AS direction",
+        "step IS NOT NULL AS pending",
+        "value + nvl(step, 0) * direction AS value",
+        f"{residual} AS residual",
+        f"({residual}) / weight + nvl(carry, 0) * direction AS direction",
     )
-
-
-def _by_season(numbers: Mapping[int, float]) -> Column:
-    pairs = ", ".join(f"{season}, {number!r}D" for season, number in numbers.items())
-    return F.expr(f"coalesce(map({pairs})[season], 0D)")

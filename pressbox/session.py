@@ -111,12 +111,15 @@ def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
 def loop_session(spark: SparkSession, rows: int) -> SparkSession:
     """A side session for many steps over so many ``rows`` without a hot key, each as one job.
 
-    Adaptive execution would plan every step anew after each shuffle, with nothing to adapt to.
+    Adaptive execution would plan every step anew after each shuffle, with nothing to adapt to. Nor
+    is there a filter to infer, or any use in describing the plans of all earlier steps again.
     """
     most = int(spark.conf.get("spark.sql.shuffle.partitions"))
     settings = {
         "spark.sql.adaptive.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.constraintPropagation.enabled": "false",
+        "spark.sql.ui.explainMode": "simple",
         "spark.sql.shuffle.partitions": str(min(most, rows // _ROWS_PER_LOOP_TASK + 1)),
     }
     return side_session(spark, settings)

@@ -48,6 +48,7 @@ def test_seasons_of_different_sizes_are_rated_together(
     spark, league, monkeypatch, operator, table, criterion
 ):
     monkeypatch.setattr(equations, "MAX_GROUP_ROWS", 2)
+    monkeypatch.setattr(elo, "MAX_GROUP_ROWS", 0)
     result = operator(read_table(spark, league, table))
     criterion(result.toPandas(), database(league))
 
@@ -67,6 +68,26 @@ def test_ratings_converge_on_a_long_chain_with_a_hub(spark, tmp_path):
     criteria.simple_rating(result.toPandas(), database(data))
 
 
+@pytest.mark.parametrize("longest_column", [2, 100])
+def test_equations_agree_with_a_dense_solver_whether_or_not_columns_are_split(
+    spark, monkeypatch, longest_column
+):
+    monkeypatch.setattr(equations, "MAX_GROUP_ROWS", longest_column)
+    dice, terms, wanted = np.random.default_rng(1), [], {}
+    for season, size in {2018: 1, 2019: 2, 2020: 6}.items():
+        factor, targets = dice.normal(size=(size, size)), dice.normal(size=size)
+        matrix = factor @ factor.T + np.eye(size)
+        terms += [
+            (season, str(row), str(column), float(weight), float(targets[row] * (row == column)))
+            for (row, column), weight in np.ndenumerate(matrix)
+        ]
+        for row, value in enumerate(np.linalg.solve(matrix, targets)):
+            wanted[season, str(row)] = value
+    columns = "season int, row string, column string, weight double, target double"
+    solved = solve_per_season(spark.createDataFrame(terms, columns), 1e-10).collect()
+    assert {(each.season, each.row): each.value for each in solved} == pytest.approx(wanted)
+
+
 def test_equations_that_contradict_each_other_are_an_error(spark):
     terms = [(1, row, column, 1 if row == column else -1, 1) for row in "ab" for column in "ab"]
     columns = "season int, row string, column string, weight int, target int"
