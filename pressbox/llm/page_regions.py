@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterable, Sequence
-from itertools import accumulate
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import accumulate, product
 
-from pressbox.llm.html_blocks import Element, Page
+from pressbox.llm.html_blocks import HEADINGS, Element, Page
 
 # The tags, and the words in a class, id or role, that mark the furniture around an article.
 _FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
@@ -20,9 +20,22 @@ _FURNITURE_WORDS = frozenset(
     sponsored subscribe toolbar topbar widget
     """.split()
 )
+# What is often run together with these, before and after, as in "topnav" and "commentlist".
+_PLACES = "bottom left main page right site sub top user".split()
+_HOLDERS = "area bar block box container form list section slot wrap wrapper".split()
+_FURNITURE = frozenset(map("".join, product(["", *_PLACES], _FURNITURE_WORDS, ["", *_HOLDERS])))
 # Words that make a name describe an element's state or topic, as in "has-sidebar" or "tag-social".
 _QUALIFIERS = frozenset("category has no tag with without".split())
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# The usual headings of readers' comments, with or without their number.
+_COMMENTS_HEADING = re.compile(
+    r"(\d+ )?((reader|user)s?['’]? |(add|leave|post) a )?"
+    r"(comments?|repl(y|ies)|(?<=\d )responses?"
+    r"|kommentare?|commentaires?|coment[aá]rios?|commenti):?( \(?\d+\)?)?",
+    re.IGNORECASE,
+)
+# So many characters of prose must lie between the title and its comments.
+_LEAST_ARTICLE = 150
 
 
 def surroundings(page: Page) -> tuple[list[bool], bool]:
@@ -31,7 +44,8 @@ def surroundings(page: Page) -> tuple[list[bool], bool]:
     prose = [len(block.text) * (1 - block.link_density) for block in blocks]
     in_article = _covered(filter(_is_article, page.elements), len(blocks))
     in_furniture = _covered(_furniture(page, prose, in_article), len(blocks))
-    free = [at for at in range(len(blocks)) if not in_furniture[at]]
+    in_comments = _covered(_headed_comments(page, prose, in_furniture), len(blocks))
+    free = [at for at in range(len(blocks)) if not in_furniture[at] and not in_comments[at]]
     marked = [at for at in free if in_article[at]]
     has_title = any(blocks[at].tag == "h1" for at in marked)
     # An article element without the title and with little of the text is only a teaser.
@@ -60,15 +74,36 @@ def _furniture(page: Page, prose: Sequence[float], in_article: Sequence[bool]) -
     def is_furniture(element: Element) -> bool:
         if element.start == element.end or element.tag in ("html", "body", "main"):
             return False
-        words = _words(element)
+        words = _words(element, page.blocks[element.start].text)
         if "header" in (element.tag, *words) and words.isdisjoint({"article", "entry", "post"}):
             return not in_article[element.start]
-        is_named = element.tag in _FURNITURE_TAGS or not _FURNITURE_WORDS.isdisjoint(words)
+        is_named = element.tag in _FURNITURE_TAGS or not _FURNITURE.isdisjoint(words)
         return is_named and not wraps_page(element)
 
     return list(filter(is_furniture, page.elements))
 
 
+def _headed_comments(
+    page: Page, prose: Sequence[float], in_furniture: Sequence[bool]
+) -> Iterator[Element]:
+    """The stretches from a heading such as "3 comments" to the end of the element around it.
+
+    With no article before it such a heading is a byline, and with another section after it, it
+    names one of the article's own topics.
+    """
+    since_title = [0.0]
+    for block, size, out in zip(page.blocks, prose, in_furniture):
+        since_title.append(0 if block.tag == "h1" else since_title[-1] + size * (not out))
+    next_section = dict.fromkeys(HEADINGS, len(page.blocks))
+    for at, block in reversed(list(enumerate(page.blocks))):
+        if block.tag not in HEADINGS:
+            continue
+        if block.tag == "h1" or block.link_density or not _COMMENTS_HEADING.fullmatch(block.text):
+            next_section.update({tag: at for tag in HEADINGS if tag >= block.tag})
+        elif since_title[at] >= _LEAST_ARTICLE and next_section[block.tag] >= block.parent.end:
+            yield Element("section", {}, at, block.parent.end)
+
+
 def _around_title(page: Page, prose: Sequence[float], free: Sequence[int]) -> range:
     """The blocks of the smallest element around both the title and the largest body of paragraphs.
 
@@ -101,13 +136,22 @@ def _is_article(element: Element) -> bool:
     return not {"article", "articleBody", "main"}.isdisjoint(names)
 
 
-def _words(element: Element) -> set[str]:
-    """The lower-case words in the names that an element has as its classes, id and role."""
-    names = " ".join(element.attributes.get(key, "") for key in ("class", "id", "role")).split()
-    parts = ([part.lower() for part in _NAME_PART.findall(name)] for name in names)
+def _words(element: Element, text: str) -> set[str]:
+    """The lower-case words in the names that an element has as its classes, id and role.
+
+    A heading's id that only spells its ``text`` is an anchor, and says nothing of its role.
+    """
+    names = {key: element.attributes.get(key, "") for key in ("class", "id", "role")}
+    if element.tag in HEADINGS and _parts(names["id"]) == _parts(text):
+        del names["id"]
+    parts = map(_parts, " ".join(names.values()).split())
     return {word for words in parts if _QUALIFIERS.isdisjoint(words) for word in words}
 
 
+def _parts(name: str) -> list[str]:
+    return [part.lower() for part in _NAME_PART.findall(name)]
+
+
 def _covered(elements: Iterable[Element], blocks: int) -> list[bool]:
     steps = [0] * (blocks + 1)
     for element in elements:
