@@ -93,16 +93,10 @@ def spells(rosters: DataFrame) -> DataFrame:
 
 
 def extend_spells(history: DataFrame, new_rosters: DataFrame) -> DataFrame:
-    """Merge roster rows of any seasons into a history. Only the players in them are worked on."""
-    players = new_rosters.select("player_id").distinct()
+    """The spells that follow from earlier ones together with roster rows of any seasons."""
     columns = ("player_id", "season", "school", "player_position")
-    known = (
-        history.join(players, "player_id", "left_semi")
-        .withColumn("season", F.explode(F.sequence("from_season", "to_season")))
-        .select(*columns)
-    )
-    rebuilt = spells(known.union(new_rosters.select(*columns)))
-    return history.join(players, "player_id", "left_anti").unionByName(rebuilt)
+    known = history.withColumn("season", F.explode(F.sequence("from_season", "to_season")))
+    return spells(known.select(*columns).union(new_rosters.select(*columns)))
 
 
 def people(rosters: DataFrame) -> DataFrame:

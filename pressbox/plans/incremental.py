@@ -1,57 +1,89 @@
 """Derived tables that are kept current batch by batch, without going back over their history.
 
 Every batch has a name. A batch whose name was applied before changes nothing, so a delivery that
-comes twice, or a job that is run again after a failure, is harmless.
+comes twice, or a job that is run again after a failure, is harmless. Of two jobs that change the
+same files at once, the later gets a ``ConflictError`` and can be run again.
 """
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 from pressbox.catalog import GAME, PLAYER_SEASON
 from pressbox.functions.ratios import ieee_ratio
 from pressbox.operators import players, rosters
 from pressbox.operators.careers import CAREER
 from pressbox.plans.corrections import Corrections
-from pressbox.schemas import INT, LONG, TEXT, schema
+from pressbox.schemas import BOOLEAN, INT, LONG, TEXT, schema
 from pressbox.session import materialize
+from pressbox.sources import filesystem
 from pressbox.sources.season_table import SeasonTable
-from pressbox.sources.snapshots import SnapshotTable
 
 
-class CareerTotals:
-    """Receiving totals per player id and name, to which new season rows are added.
+class PlayerTable:
+    """Rows that are filed by ranges of player ids, so that a batch rewrites only its own files.
 
-    Careers are filed by ranges of ids, and a batch reads and rewrites only the files of its own.
+    Each batch is one version of the ``table``, which can be read, compacted and expired like any.
     """
 
+    def __init__(self, spark: SparkSession, path: str, columns: StructType, *partitions: str):
+        if filesystem.exists(spark, f"{path}/commits"):
+            raise ValueError(f"{path} holds a whole copy per batch; rebuild it in a new folder")
+        self.table = SeasonTable(spark, path, columns, partitions, key="player_id")
+
+    def batches(self) -> list[str]:
+        """The name of each version so far, oldest first."""
+        return [version.change for version in self.table.history()]
+
+    def read(self) -> DataFrame:
+        """The current rows; none before the first batch."""
+        return self.table.read()
+
+    def _fill(self, rows: DataFrame, batch: str, version: int) -> None:
+        filed = materialize(rows).repartitionByRange(*self.table.partitions, "player_id")
+        self.table.overwrite(filed, batch, based_on=version)
+
+    def _add(
+        self, new: DataFrame, batch: str, combine: Callable[[DataFrame, DataFrame], DataFrame]
+    ) -> bool:
+        """Give the players in ``new`` what ``combine`` makes of their stored and their new rows."""
+        applied = self.batches()
+        if batch in applied:
+            return False
+        if version := len(applied):
+            new = materialize(new)
+            ids = new.select("player_id")
+            self.table.merge(ids, combine(self.table.matching(ids, version), new), batch, version)
+        else:
+            self._fill(combine(self.table.read(version=0), new), batch, version)
+        return True
+
+
+class CareerTotals(PlayerTable):
+    """Receiving totals per player id and name, to which new season rows are added."""
+
     SUMS = ("games", "receptions", "rec_yds", "rec_tds", "team_rec_yds")
 
     def __init__(self, spark: SparkSession, path: str):
         # The seasons themselves are stored, so one that is split over batches still counts once.
         career = schema(player_id=LONG, player_name=TEXT, played=ArrayType(INT))
-        columns = schema(career, **dict.fromkeys(self.SUMS, LONG))
-        self.table = SeasonTable(spark, path, columns, partitions=(), key="player_id")
+        super().__init__(spark, path, schema(career, **dict.fromkeys(self.SUMS, LONG)))
 
     def add(self, skill_stats: DataFrame, batch: str) -> bool:
         """Update known careers and insert new ones. Returns whether the batch was new."""
-        applied = [version.change for version in self.table.history()]
-        if batch in applied:
-            return False
         sums = [F.sum(name).alias(name) for name in self.SUMS]
-        added = materialize(
-            skill_stats.groupBy(*CAREER).agg(F.collect_set("season").alias("played"), *sums)
-        )
-        if not applied:
-            self.table.replace(added.repartitionByRange("player_id"), batch)
-            return True
-        ids = added.select("player_id")
         played = F.array_distinct(F.flatten(F.collect_list("played"))).alias("played")
-        totals = self.table.matching(ids).unionByName(added).groupBy(*CAREER).agg(played, *sums)
-        self.table.merge(ids, totals, batch)
-        return True
+
+        def total(stored: DataFrame, new: DataFrame) -> DataFrame:
+            return stored.unionByName(new).groupBy(*CAREER).agg(played, *sums)
+
+        added = skill_stats.groupBy(*CAREER).agg(F.collect_set("season").alias("played"), *sums)
+        return self._add(added, batch, total)
 
     def read(self) -> DataFrame:
         """The current careers, with their share of the team's receiving yards."""
@@ -64,29 +96,21 @@ class CareerTotals:
         )
 
 
-class RosterHistory:
+class RosterHistory(PlayerTable):
     """Each player's spells at a school and position, into which new rosters are merged."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = SnapshotTable(spark, path)
+        span = schema(player_id=LONG, from_season=INT, to_season=INT)
+        spell = schema(span, school=TEXT, player_position=TEXT, is_latest=BOOLEAN)
+        super().__init__(spark, path, spell)
 
     def add(self, new_rosters: DataFrame, batch: str) -> bool:
         """Extend, join or add spells, from any seasons. Returns whether the batch was new."""
-        applied = self.table.batches()
-        if batch in applied:
-            return False
-        if applied:
-            self.table.commit(rosters.extend_spells(self.read(), new_rosters), batch)
-        else:
-            self.table.commit(rosters.spells(new_rosters), batch)
-        return True
-
-    def read(self) -> DataFrame:
-        """The current spells."""
-        return self.table.read()
+        listed = new_rosters.select(*PLAYER_SEASON, "school", "player_position").distinct()
+        return self._add(listed, batch, rosters.extend_spells)
 
 
-class ReceivingSeasons:
+class ReceivingSeasons(PlayerTable):
     """Receiving totals per player-season that follow game corrections, with a feed of the changes.
 
     All three totals are sums over games. A correction therefore takes out what the old version of
@@ -96,13 +120,15 @@ class ReceivingSeasons:
     TOTALS = ("rec_games", "rec_yds", "team_rec_yds")
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = SnapshotTable(spark, path)
+        columns = schema(season=INT, player_id=LONG, **dict.fromkeys(self.TOTALS, LONG))
+        super().__init__(spark, path, columns, "season")
 
     def rebuild(self, lines: DataFrame, batch: str) -> bool:
-        """Store the totals of all ``lines``. Returns whether the batch was new."""
-        if batch in self.table.batches():
+        """Replace all totals by those of ``lines``. Returns whether the batch was new."""
+        applied = self.batches()
+        if batch in applied:
             return False
-        self.table.commit(self._totals(lines), batch)
+        self._fill(self._totals(lines), batch, len(applied))
         return True
 
     def correct(self, lines: DataFrame, corrections: Corrections, batch: str) -> DataFrame:
@@ -111,30 +137,35 @@ class ReceivingSeasons:
         ``lines`` are those that the stored totals stand for, so call this before the corrections
         are merged into them. A repeated batch returns the changes that it made the first time.
         """
-        applied = self.table.batches()
-        feed = f"{self.table.path}/changes/{[*applied, batch].index(batch) + 1:08d}"
-        if batch not in applied:
-            replaced = lines.join(corrections.games, list(GAME), "left_semi")
-            self._changes(replaced, corrections.lines).write.mode("overwrite").parquet(feed)
-            self.table.commit(self._after(self.table.spark.read.parquet(feed)), batch)
-        return self.table.spark.read.parquet(feed)
-
-    def read(self) -> DataFrame:
-        """The current totals."""
-        return self.table.read()
+        spark, applied = self.table.spark, self.batches()
+        version = [*applied, batch].index(batch)
+        # A rival batch may be made from the same version, so the folder is named after both.
+        digest = hashlib.sha256(batch.encode()).hexdigest()[:16]
+        feed = f"{self.table.path}/changes/{version:08d}-{digest}"
+        if batch in applied:
+            return spark.read.parquet(filesystem.literal(feed))
+        replaced = lines.join(corrections.games, list(GAME), "left_semi")
+        self._changes(replaced, corrections.lines, version).write.mode("overwrite").parquet(feed)
+        changes = spark.read.parquet(filesystem.literal(feed))
+        current = changes.where("change_type != 'delete'").select(
+            *PLAYER_SEASON, *(F.col(f"new_{name}").alias(name) for name in self.TOTALS)
+        )
+        self.table.merge(changes.select(*PLAYER_SEASON), current, batch, version)
+        return changes
 
     def _totals(self, lines: DataFrame, sign: int = 1) -> DataFrame:
         totals = players.receiving_yards(lines)
         return totals.select(*PLAYER_SEASON, *((sign * F.col(n)).alias(n) for n in self.TOTALS))
 
-    def _changes(self, replaced: DataFrame, replacements: DataFrame) -> DataFrame:
-        moved = (
+    def _changes(self, replaced: DataFrame, replacements: DataFrame, version: int) -> DataFrame:
+        moved = materialize(
             self._totals(replacements)
             .union(self._totals(replaced, sign=-1))
             .groupBy(*PLAYER_SEASON)
             .agg(*(F.sum(name).alias(f"{name}_moved") for name in self.TOTALS))
             .where(" OR ".join(f"{name}_moved != 0" for name in self.TOTALS))
         )
+        stored = self.table.matching(moved.select(*PLAYER_SEASON), version)
         after = {name: F.zeroifnull(name) + F.col(f"{name}_moved") for name in self.TOTALS}
         remains = after["rec_games"] > 0
         change_type = F.when(F.col("rec_games").isNull(), "insert").when(remains, "update")
@@ -142,10 +173,4 @@ class ReceivingSeasons:
         for name in self.TOTALS:
             columns.append(F.col(name).alias(f"old_{name}"))
             columns.append(F.when(remains, after[name]).alias(f"new_{name}"))
-        return moved.join(self.read(), list(PLAYER_SEASON), "left").select(*PLAYER_SEASON, *columns)
-
-    def _after(self, changes: DataFrame) -> DataFrame:
-        current = changes.where("change_type != 'delete'").select(
-            *PLAYER_SEASON, *(F.col(f"new_{name}").alias(name) for name in self.TOTALS)
-        )
-        return self.read().join(changes, list(PLAYER_SEASON), "left_anti").unionByName(current)
+        return moved.join(stored, list(PLAYER_SEASON), "left").select(*PLAYER_SEASON, *columns)

@@ -77,9 +77,9 @@ class SeasonTable:
         before, after = self.log.files(since), self.log.files(until)
         return self._scan(_other(before, after)), self._scan(_other(after, before))
 
-    def matching(self, keys: DataFrame) -> DataFrame:
+    def matching(self, keys: DataFrame, version: int | None = None) -> DataFrame:
         """The rows that match a row of ``keys``, read only from the files that could hold one."""
-        candidates = self._candidates(self.log.files(), keys)
+        candidates = self._candidates(self.log.files(version), keys)
         return self._scan(candidates).join(keys, keys.columns, "left_semi").to(self.schema)
 
     def replace(self, rows: DataFrame, change: str = "replace") -> int:
@@ -89,6 +89,17 @@ class SeasonTable:
         """
         return self._replace_by(self._write(rows), change)
 
+    def overwrite(self, rows: DataFrame, change: str, based_on: int) -> int:
+        """Make ``rows`` the whole table, unless it has changed since the version ``based_on``."""
+        seen, written = self.log.files(based_on), self._write(rows)
+
+        def swap(live: Files) -> Files:
+            if _paths(live) != _paths(seen):
+                raise ConflictError(f"{self.path} has changed since version {based_on}")
+            return written
+
+        return self._commit_or_discard(change, swap, written)
+
     def append(self, rows: DataFrame, change: str = "append") -> int:
         """Add ``rows`` to those that are stored."""
         return self.log.commit(change, self._write(rows).union)
@@ -101,17 +112,20 @@ class SeasonTable:
         """Like ``replace``, by moving in the files of a draft with the table's partitions."""
         return self._replace_by(self._move_in(folder), change)
 
-    def merge(self, keys: DataFrame, rows: DataFrame, change: str = "merge") -> int:
+    def merge(
+        self, keys: DataFrame, rows: DataFrame, change: str = "merge", based_on: int | None = None
+    ) -> int:
         """Put ``rows`` in the place of all stored rows that match a row of ``keys``.
 
         The ranges rule out most files, and the key columns of the others show which really hold a
         match. Only those are rewritten, once. ``keys`` is scanned several times, so materialize it
-        if it is costly.
+        if it is costly. If ``rows`` were worked out from stored ones, name that version as
+        ``based_on``: a later change of the same files is then a conflict, and is not overwritten.
         """
         unplaced = " OR ".join(f"{name} IS NULL" for name in self.partitions)
         if unplaced and not rows.where(unplaced).isEmpty():
             raise ValueError(f"Rows merged into {self.path} need {' and '.join(self.partitions)}")
-        seen = self.log.files()
+        seen = self.log.files(based_on)
         outgoing = self._holding(self._candidates(seen, keys), keys)
         kept = self._scan(outgoing).join(keys, keys.columns, "left_anti")
         incoming = rows.to(self.schema).hint("rebalance", *self.partitions)

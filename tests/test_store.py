@@ -13,7 +13,6 @@ from pressbox.cli import main
 from pressbox.session import run_together
 from pressbox.sources import filesystem, key_ranges, season_table
 from pressbox.sources.season_table import SeasonTable
-from pressbox.sources.snapshots import SnapshotTable
 from pressbox.sources.store import Store
 from pressbox.sources.tables import read_table
 from pressbox.sources.versions import ConflictError, DataFile, NoSuchVersionError
@@ -259,16 +258,3 @@ def test_files_outside_any_season_are_not_overlooked(spark, tmp_path):
     lines_of(spark, (2019, 1)).write.parquet(table.path)
     with pytest.raises(ValueError, match="outside its seasons"):
         table.read()
-
-
-def test_a_snapshot_that_was_not_committed_is_not_seen(spark, tmp_path):
-    table = SnapshotTable(spark, str(tmp_path))
-    with pytest.raises(FileNotFoundError):
-        table.read()
-    table.commit(spark.range(3), "first")
-    failing = spark.range(5).selectExpr("if(id < 4, id, raise_error('lost')) AS id")
-    with pytest.raises(Exception, match="lost"):
-        table.commit(failing, "second")
-    assert (table.batches(), table.read().count()) == (["first"], 3)
-    table.commit(table.read().union(table.read()), "second")
-    assert (table.batches(), table.read().count()) == (["first", "second"], 6)
