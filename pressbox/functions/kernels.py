@@ -15,6 +15,9 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# A block that needs more steps than this goes on from there in the next step of the whole system.
+_MOST_BLOCK_STEPS = 1000
+
 
 def in_chunks(batches: Iterator[pd.DataFrame], rows: int) -> Iterator[pd.DataFrame]:
     """Regroup a task's batches into chunks of at most ``rows`` rows."""
@@ -44,6 +47,35 @@ def contract(links: pd.DataFrame, within: list[str]) -> pd.DataFrame:
     return nodes.assign(low=nodes["high"].to_numpy()[root])[root != np.arange(len(nodes))]
 
 
+def solve_block(unknowns: pd.DataFrame, entries: pd.DataFrame, tolerance: float) -> np.ndarray:
+    """The changes of a block's unknowns that cancel their ``residual``, by conjugate gradients.
+
+    Only the ``entries`` within the block count. The larger the share of those that lead out of it,
+    the less an exact answer is worth, and the sooner this stops.
+    """
+    places = pd.Index(unknowns["column"])
+    row, column = (places.get_indexer(entries[end]) for end in ("row", "column"))
+    factor, weight = entries["weight"].to_numpy(), unknowns["weight"].to_numpy()
+    change, residual = np.zeros(len(places)), unknowns["residual"].to_numpy()
+    direction = residual / weight
+    error = np.sum(residual * direction)
+    leading_out = 1 - len(entries) / unknowns["entries"].sum()
+    good_enough = max(tolerance, leading_out * np.abs(direction).max()) / 100
+    for _ in range(_MOST_BLOCK_STEPS):
+        if (np.abs(residual) <= good_enough * weight).all():
+            break
+        pull = np.bincount(row, factor * direction[column], len(places))
+        curvature = np.sum(direction * pull)
+        # No equation responds to this direction, beyond what rounding makes up.
+        if curvature <= np.finfo(float).eps * np.sum(weight * direction**2):
+            break
+        change += error / curvature * direction
+        residual = residual - error / curvature * pull
+        error, last_error = np.sum(residual**2 / weight), error
+        direction = residual / weight + error / last_error * direction
+    return change
+
+
 def nearest(seekers: pd.DataFrame, residents: pd.DataFrame, count: int) -> pd.DataFrame:
     """For each seeker, up to ``count`` nearest residents of one cell within its ``radius``."""
     if seekers.empty or residents.empty:

@@ -1,25 +1,37 @@
 """Solve one sparse, symmetric system of equations per season, by conjugate gradients.
 
-All seasons take their steps together, spread over the cluster. The unknowns are numbered, and the
-matrix is partitioned and sorted once. A step shuffles only its product with a vector, which arrives
-partitioned as the next step needs it, and only a few sums per season leave the executors.
-
-Each equation is scaled by its own unknown's weight, so that a school with very many games does not
-slow the others down.
+All seasons take their steps together, spread over the cluster. Steps are costly there, so each is
+made to go far: the unknowns are dealt into blocks of a bounded size, neighbors together, and every
+block first solves its own equations as if all others stood still (a block Jacobi preconditioner).
+These guesses are then multiplied by the whole matrix and weighed against the step before (Notay,
+"Flexible conjugate gradients", 2000). The fewer entries join two blocks, the fewer steps it takes.
+
+The matrix is partitioned and sorted once. A step shuffles only vectors, and only a few sums per
+season leave the executors.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 from itertools import count
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from pressbox.operators.skew import MAX_GROUP_ROWS
+from pressbox.functions import kernels
+from pressbox.operators.skew import MAX_GROUP_ROWS, lookup
+from pressbox.schemas import DOUBLE, schema
 from pressbox.session import cached, loop_session, loop_state, materialize, moved_to
 
-_CARRIED = ("season", "parts", "value", "residual", "direction", "weight")
+# About so many entries of the matrix belong to the unknowns of one block.
+BLOCK_ENTRIES = 500_000
+# Neighbors that would fill more than this share of a block are dealt out one by one.
+_LARGEST_CIRCLE = 1 / 8
+
+_BLOCK = ("block", "season")
+_FIXED = (*_BLOCK, "entries", "parts", "weight")
+_CARRIED = (*_FIXED, "value", "residual", "direction", "pull", "guess")
 
 
 def solve_per_season(terms: DataFrame, tolerance: float) -> DataFrame:
@@ -36,52 +48,75 @@ def solve_per_season(terms: DataFrame, tolerance: float) -> DataFrame:
         )
     )
     start = materialize(_start(summed))
-    size, is_split = start.selectExpr("nvl(sum(entries), 0)", "max(parts) > 1").first()
-    keys = ["column", "part"] if is_split else ["column"]
-    spark = loop_session(terms.sparkSession, size)
-    state = moved_to(spark, start.drop("row", "entries").withColumnRenamed("number", "column"))
-    entries = moved_to(spark, materialize(_numbered(summed, start).select("row", "weight", *keys)))
+    seasons = start.groupBy("season").agg(F.sum("entries"), F.max("parts")).collect()
+    sizes = {season: entries for season, entries, _ in seasons}
+    keys = ["column", "part"] if any(parts > 1 for *_, parts in seasons) else ["column"]
+    start = _in_blocks(start, sizes)
+
+    spark = loop_session(terms.sparkSession, sum(sizes.values()))
+    state = moved_to(spark, start.drop("row").withColumnRenamed("number", "column"))
+    entries = moved_to(spark, materialize(_numbered(summed, start)))
+    inner = entries.where("is_inner").select(*_BLOCK, "row", "column", "weight")
+    whole = entries.selectExpr("`row`", "weight AS factor", *(f"`{key}`" for key in keys))
     with (
-        cached(entries.repartition(*keys).sortWithinPartitions(*keys)) as matrix,
+        cached(inner.repartition(*_BLOCK).sortWithinPartitions(*_BLOCK)) as blocks,
+        cached(whole.repartition(*keys).sortWithinPartitions(*keys)) as matrix,
         loop_state(spark) as hold,
     ):
         for steps in count():
-            state = hold(_with_pull(state, matrix, keys))
-            pending = [each for each in _step_sizes(state) if each.worst > tolerance]
+            state = hold(_with_effect(_with_guess(state, blocks, tolerance), matrix, keys))
+            pending = [each for each in _step_sizes(state) if not each.worst <= tolerance]
             if not pending:
                 break
             # A step per unknown is enough in exact arithmetic; this leaves room for rounding.
-            if any(each.step is None or steps > 20 * each.unknowns + 100 for each in pending):
+            if any(_is_stuck(each) or steps > 20 * each.unknowns + 100 for each in pending):
                 raise ArithmeticError("The equations have no solution")
             state = _advance(state, pending)
-        values = materialize(state.selectExpr("`row` AS number", "own.value"))
+        values = materialize(state.selectExpr("`row` AS number", "own.value + own.guess AS value"))
     names = start.select("season", "row", "number")
     return names.join(moved_to(terms.sparkSession, values), "number").drop("number")
 
 
 def _start(matrix: DataFrame) -> DataFrame:
-    """Give each unknown a ``number`` and its first state. The result must be written out."""
-    return (
-        matrix.groupBy("season", "row")
-        .agg(
-            F.expr("count(*) AS entries"),
-            F.expr(f"ceil(count(*) / {MAX_GROUP_ROWS}) AS parts"),
-            F.expr("sum(target) AS residual"),
-            F.expr("sum(target) / sum(weight) FILTER (WHERE `row` = `column`) AS direction"),
-        )
-        .selectExpr("*", "0D AS value", "true AS pending")
-        .withColumn("number", F.monotonically_increasing_id())
+    """Give each unknown a ``number`` and its first state. The result must be written out.
+
+    Its ``circle`` is the least hash among its neighbors, which the schools of a conference tend to
+    share. A circle that is too large, such as the one around a hub, is dissolved.
+    """
+    unknowns = matrix.groupBy("season", "row").agg(
+        F.expr("count(*) AS entries"),
+        F.expr("sum(target) AS residual"),
+        F.expr("sum(weight) FILTER (WHERE `row` = `column`) AS weight"),
+        F.expr("min(xxhash64(`column`)) AS circle"),
     )
+    loads = unknowns.groupBy("season", "circle").agg(F.sum("entries").alias("crowd"))
+    crowded = loads.where(F.col("crowd") > _LARGEST_CIRCLE * BLOCK_ENTRIES)
+    return lookup(unknowns, crowded, ("season", "circle")).selectExpr(
+        "* EXCEPT (circle, crowd)",
+        "if(crowd IS NULL, circle, xxhash64(circle, `row`)) AS circle",
+        f"ceil(entries / {MAX_GROUP_ROWS}) AS parts",
+        *(f"0D AS {name}" for name in ("value", "direction", "pull")),
+        "monotonically_increasing_id() AS number",
+    )
+
+
+def _in_blocks(start: DataFrame, entries: Mapping[int, int]) -> DataFrame:
+    """Deal each season's circles into as many blocks as its number of ``entries`` calls for."""
+    counts = {season: math.ceil(size / BLOCK_ENTRIES) for season, size in entries.items()}
+    block = f"pmod(hash(circle), CAST({_by_season(counts, 1)} AS INT)) AS block"
+    return start.selectExpr("* EXCEPT (circle)", block)
 
 
 def _numbered(matrix: DataFrame, start: DataFrame) -> DataFrame:
     """The entries by number, each with a ``part`` that splits a column too long for one task."""
-    rows = start.selectExpr("season", "`row`", "number AS row_number")
-    columns = start.selectExpr("season", "`row` AS `column`", "number", "parts")
+    rows = start.selectExpr("season", "`row`", "number AS row_number", "block AS row_block")
+    columns = start.selectExpr("season", "`row` AS `column`", "number", "parts", "block")
     return (
         matrix.join(rows, ["season", "row"])
         .join(columns, ["season", "column"])
         .selectExpr(
+            *_BLOCK,
+            "block = row_block AS is_inner",
             "row_number AS `row`",
             "number AS `column`",
             "weight",
@@ -90,8 +125,18 @@ def _numbered(matrix: DataFrame, start: DataFrame) -> DataFrame:
     )
 
 
-def _with_pull(state: DataFrame, matrix: DataFrame, keys: list[str]) -> DataFrame:
-    """Gather each row's ``own`` numbers, with ``pull``, the product of matrix and direction.
+def _with_guess(state: DataFrame, blocks: DataFrame, tolerance: float) -> DataFrame:
+    """Add the ``guess``, the change of each value that would meet the equations of its block."""
+
+    def guess(unknowns, entries):
+        return unknowns.assign(guess=kernels.solve_block(unknowns, entries, tolerance))
+
+    together = state.groupBy(*_BLOCK).cogroup(blocks.groupBy(*_BLOCK))
+    return together.applyInPandas(guess, schema(state.schema, guess=DOUBLE))
+
+
+def _with_effect(state: DataFrame, matrix: DataFrame, keys: list[str]) -> DataFrame:
+    """Gather each row's ``own`` numbers, with ``effect``, the product of matrix and guess.
 
     Each unknown's numbers travel with its diagonal entry, which saves joining them back. Of a
     season that is solved, only the diagonal takes part.
@@ -101,44 +146,55 @@ def _with_pull(state: DataFrame, matrix: DataFrame, keys: list[str]) -> DataFram
         state = state.selectExpr("*", "explode(sequence(0, parts - 1)) AS part")
     return (
         matrix.join(state, keys)
-        .where("pending OR `row` = `column`")
+        .where("guess != 0 OR `row` = `column`")
         .groupBy("row")
-        .agg(F.expr(f"struct(sum(weight * direction) AS pull, {', '.join(carried)}) AS own"))
+        .agg(F.expr(f"struct(sum(factor * guess) AS effect, {', '.join(carried)}) AS own"))
     )
 
 
 def _step_sizes(state: DataFrame) -> list[Row]:
-    """How far to ``step`` in each season, and how much of the direction to ``carry`` over."""
-
-    def scaled_sum(one: str, other: str) -> str:
-        return f"sum(own.{one} * own.{other} / own.weight)"
+    """How much of the last direction to ``carry`` over in each season, and how far to ``step``.
 
-    error = scaled_sum("residual", "residual")
-    step = f"try_divide({error}, sum(own.direction * own.pull))"
-    # The error after the step follows from sums taken before it, which saves a second pass.
-    toward, overshoot = scaled_sum("residual", "pull"), scaled_sum("pull", "pull")
-    gain = f"{step} * (2 * {toward} - {step} * {overshoot})"
+    ``worst`` is the largest error that would be left if the guess were simply taken as it is.
+    """
+    overlap = "sum(guess * pull)"
+    carry = f"nvl(-try_divide({overlap}, sum(direction * pull)), 0)"
+    step = f"try_divide(sum(guess * residual), sum(guess * effect) + {carry} * {overlap})"
     sizes = F.expr(
-        "struct(own.season, count(*) AS unknowns, max(abs(own.residual) / own.weight) AS worst,"
-        f" {step} AS step, 1 - try_divide({gain}, {error}) AS carry) AS sizes"
+        "struct(season, count(*) AS unknowns, max(abs(residual - effect) / weight) AS worst,"
+        f" {step} AS step, {carry} AS carry) AS sizes"
     )
-    return [each.sizes for each in state.groupBy("own.season").agg(sizes).collect()]
+    return [each.sizes for each in state.select("own.*").groupBy("season").agg(sizes).collect()]
+
+
+def _is_stuck(sizes: Row) -> bool:
+    return sizes.step is None or not math.isfinite(sizes.step)
 
 
 def _advance(state: DataFrame, pending: Sequence[Row]) -> DataFrame:
-    """Take a step in the pending seasons. The others keep their values."""
-
-    def by_season(name: str) -> str:
-        pairs = ", ".join(f"{each.season}, {each[name]!r}D" for each in pending)
-        return f"map({pairs})[own.season] AS {name}"
-
-    residual = "residual - nvl(step, 0) * pull"
-    return state.selectExpr("`row`", "own.*", by_season("step"), by_season("carry")).selectExpr(
-        "`row` AS `column`",
-        "season",
-        "parts",
-        "step IS NOT NULL AS pending",
-        "value + nvl(step, 0) * direction AS value",
-        f"{residual} AS residual",
-        f"({residual}) / weight + nvl(carry, 0) * direction AS direction",
+    """Take a step in the pending seasons. The others take their guess, and then guess no more.
+
+    ``pull`` is the product of matrix and direction.
+    """
+    step = _by_season({each.season: each.step for each in pending}, 1)
+    carry = _by_season({each.season: each.carry for each in pending}, 0)
+    unsolved = _by_season({each.season: 1 for each in pending}, 0)
+    direction, pull = "(guess + carry * direction)", "(effect + carry * pull)"
+    return (
+        state.select("row", "own.*")
+        .selectExpr("*", f"{step} AS step", f"{carry} AS carry")
+        .selectExpr(
+            "`row` AS `column`",
+            *_FIXED,
+            f"value + step * {direction} AS value",
+            f"{unsolved} * (residual - step * {pull}) AS residual",
+            f"{direction} AS direction",
+            f"{pull} AS pull",
+        )
     )
+
+
+def _by_season(numbers: Mapping[int, float], otherwise: float) -> str:
+    """SQL for the number of a row's season."""
+    pairs = ", ".join(f"{season}, {float(number)!r}D" for season, number in numbers.items())
+    return f"nvl(CAST(map({pairs}) AS MAP<INT, DOUBLE>)[season], {otherwise})"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -48,6 +49,7 @@ def test_seasons_of_different_sizes_are_rated_together(
     spark, league, monkeypatch, operator, table, criterion
 ):
     monkeypatch.setattr(equations, "MAX_GROUP_ROWS", 2)
+    monkeypatch.setattr(equations, "BLOCK_ENTRIES", 1)
     monkeypatch.setattr(elo, "MAX_GROUP_ROWS", 0)
     result = operator(read_table(spark, league, table))
     criterion(result.toPandas(), database(league))
@@ -68,11 +70,12 @@ def test_ratings_converge_on_a_long_chain_with_a_hub(spark, tmp_path):
     criteria.simple_rating(result.toPandas(), database(data))
 
 
-@pytest.mark.parametrize("longest_column", [2, 100])
-def test_equations_agree_with_a_dense_solver_whether_or_not_columns_are_split(
-    spark, monkeypatch, longest_column
+@pytest.mark.parametrize(("longest_column", "block_entries"), [(2, 4), (100, 12), (100, 100)])
+def test_equations_agree_with_a_dense_solver_however_columns_and_seasons_are_split(
+    spark, monkeypatch, longest_column, block_entries
 ):
     monkeypatch.setattr(equations, "MAX_GROUP_ROWS", longest_column)
+    monkeypatch.setattr(equations, "BLOCK_ENTRIES", block_entries)
     dice, terms, wanted = np.random.default_rng(1), [], {}
     for season, size in {2018: 1, 2019: 2, 2020: 6}.items():
         factor, targets = dice.normal(size=(size, size)), dice.normal(size=size)
@@ -88,6 +91,25 @@ def test_equations_agree_with_a_dense_solver_whether_or_not_columns_are_split(
     assert {(each.season, each.row): each.value for each in solved} == pytest.approx(wanted)
 
 
+def test_a_season_with_a_hub_is_rated_in_blocks_of_a_bounded_size(spark, tmp_path, monkeypatch):
+    dice, schools = random.Random(1), [f"S{n}" for n in range(360)]
+    pairs = [pair for n in range(0, 360, 6) for pair in combinations(schools[n : n + 6], 2)]
+    pairs += [dice.sample(schools[6:], 2) for _ in range(100)]
+    pairs += [("Hub", school) for school in [*schools[6:], *(f"T{n}" for n in range(600))]]
+    games = [game(n, *pair, dice.randrange(60)) for n, pair in enumerate(pairs)]
+    data, with_guess, sizes = write_tables(tmp_path, games=games), equations._with_guess, []
+
+    def measuring(state, blocks, tolerance):
+        sizes[:] = sizes or [size for _, size in blocks.groupBy("block").count().collect()]
+        return with_guess(state, blocks, tolerance)
+
+    monkeypatch.setattr(equations, "BLOCK_ENTRIES", 800)
+    monkeypatch.setattr(equations, "_with_guess", measuring)
+    result = ratings.simple_ratings(read_table(spark, data, "games"))
+    criteria.simple_rating(result.toPandas(), database(data))
+    assert len(sizes) > 4 and max(sizes) <= 800
+
+
 def test_equations_that_contradict_each_other_are_an_error(spark):
     terms = [(1, row, column, 1 if row == column else -1, 1) for row in "ab" for column in "ab"]
     columns = "season int, row string, column string, weight int, target int"
