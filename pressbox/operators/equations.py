@@ -30,8 +30,8 @@ BLOCK_ENTRIES = 500_000
 _LARGEST_CIRCLE = 1 / 8
 
 _BLOCK = ("block", "season")
-_FIXED = (*_BLOCK, "entries", "parts", "weight")
-_CARRIED = (*_FIXED, "value", "residual", "direction", "pull", "guess")
+_FIXED = (*_BLOCK, "entries", "parts", "weight", "target")
+_CARRIED = (*_FIXED, "value", "direction", "pull", "guess")
 
 
 def solve_per_season(terms: DataFrame, tolerance: float) -> DataFrame:
@@ -85,7 +85,7 @@ def _start(matrix: DataFrame) -> DataFrame:
     """
     unknowns = matrix.groupBy("season", "row").agg(
         F.expr("count(*) AS entries"),
-        F.expr("sum(target) AS residual"),
+        F.expr("sum(target) AS target"),
         F.expr("sum(weight) FILTER (WHERE `row` = `column`) AS weight"),
         F.expr("min(xxhash64(`column`)) AS circle"),
     )
@@ -96,6 +96,8 @@ def _start(matrix: DataFrame) -> DataFrame:
         "if(crowd IS NULL, circle, xxhash64(circle, `row`)) AS circle",
         f"ceil(entries / {MAX_GROUP_ROWS}) AS parts",
         *(f"0D AS {name}" for name in ("value", "direction", "pull")),
+        "target AS residual",
+        "true AS pending",
         "monotonically_increasing_id() AS number",
     )
 
@@ -139,16 +141,20 @@ def _with_effect(state: DataFrame, matrix: DataFrame, keys: list[str]) -> DataFr
     """Gather each row's ``own`` numbers, with ``effect``, the product of matrix and guess.
 
     Each unknown's numbers travel with its diagonal entry, which saves joining them back. Of a
-    season that is solved, only the diagonal takes part.
+    season that is solved, only the diagonal takes part. The ``residual`` is worked out afresh from
+    the values, since a lost task may guess a little differently when it is run again.
     """
-    carried = (f"max({name}) FILTER (WHERE `row` = `column`) AS {name}" for name in _CARRIED)
+    own = {name: f"max({name}) FILTER (WHERE `row` = `column`)" for name in _CARRIED}
+    own["effect"] = "sum(factor * guess)"
+    own["residual"] = f"if(max(pending), {own['target']} - sum(factor * value), 0)"
+    fields = ", ".join(f"{sql} AS {name}" for name, sql in own.items())
     if "part" in keys:
         state = state.selectExpr("*", "explode(sequence(0, parts - 1)) AS part")
     return (
         matrix.join(state, keys)
-        .where("guess != 0 OR `row` = `column`")
+        .where("pending OR `row` = `column`")
         .groupBy("row")
-        .agg(F.expr(f"struct(sum(factor * guess) AS effect, {', '.join(carried)}) AS own"))
+        .agg(F.expr(f"struct({fields}) AS own"))
     )
 
 
@@ -178,16 +184,17 @@ def _advance(state: DataFrame, pending: Sequence[Row]) -> DataFrame:
     """
     step = _by_season({each.season: each.step for each in pending}, 1)
     carry = _by_season({each.season: each.carry for each in pending}, 0)
-    unsolved = _by_season({each.season: 1 for each in pending}, 0)
+    is_pending = f"season IN ({', '.join(str(each.season) for each in pending)})"
     direction, pull = "(guess + carry * direction)", "(effect + carry * pull)"
     return (
         state.select("row", "own.*")
-        .selectExpr("*", f"{step} AS step", f"{carry} AS carry")
+        .selectExpr("*", f"{step} AS step", f"{carry} AS carry", f"{is_pending} AS pending")
         .selectExpr(
             "`row` AS `column`",
             *_FIXED,
+            "pending",
             f"value + step * {direction} AS value",
-            f"{unsolved} * (residual - step * {pull}) AS residual",
+            f"if(pending, residual - step * {pull}, 0) AS residual",
             f"{direction} AS direction",
             f"{pull} AS pull",
         )

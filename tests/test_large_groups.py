@@ -8,6 +8,7 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from pressbox.operators import elo, equations, game_logs, ratings
 from pressbox.operators.components import connected_components
@@ -110,6 +111,23 @@ def test_a_season_with_a_hub_is_rated_in_blocks_of_a_bounded_size(spark, tmp_pat
     assert len(sizes) > 4 and max(sizes) <= 800
 
 
+def test_equations_are_met_although_a_step_came_out_differently(spark, monkeypatch):
+    advance, slips = equations._advance, [0.001]
+
+    def slipping(state, pending):
+        slip = slips.pop() if slips else 0.0
+        return advance(state, pending).withColumn("value", F.col("value") + slip)
+
+    monkeypatch.setattr(equations, "BLOCK_ENTRIES", 1)
+    monkeypatch.setattr(equations, "_advance", slipping)
+    matrix = 1 + 200 * np.eye(3)
+    terms = [(1, str(r), str(c), float(weight), r) for (r, c), weight in np.ndenumerate(matrix)]
+    columns = "season int, row string, column string, weight double, target int"
+    solved = solve_per_season(spark.createDataFrame(terms, columns), 1e-8).orderBy("row").collect()
+    wanted = np.linalg.solve(matrix, [0, 3, 6])
+    assert not slips and [each.value for each in solved] == pytest.approx(wanted, abs=2e-8)
+
+
 def test_equations_that_contradict_each_other_are_an_error(spark):
     terms = [(1, row, column, 1 if row == column else -1, 1) for row in "ab" for column in "ab"]
     columns = "season int, row string, column string, weight int, target int"
