@@ -7,6 +7,7 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from datetime import datetime, timedelta, timezone
 
 from pyspark.errors import AnalysisException
 
@@ -16,7 +17,7 @@ from pressbox.plans import corrections, data_folder, imports, publish, season_ru
 from pressbox.plans.backfill import Backfill
 from pressbox.queries.index import all_queries
 from pressbox.session import get_session
-from pressbox.sources import filesystem
+from pressbox.sources import filesystem, upkeep
 from pressbox.sources.csv_files import MissingColumnError, write_csv
 from pressbox.sources.csv_records import MalformedCsvError
 from pressbox.sources.feeds import FLAT_FEEDS
@@ -63,11 +64,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(message)s")
     options = _parser().parse_args(argv)
     try:
-        options.command(options)
+        return options.command(options) or 0
     except _INPUT_ERRORS as error:
         print(error, file=sys.stderr)
         return 1
-    return 0
 
 
 def _run(options: argparse.Namespace) -> None:
@@ -126,6 +126,23 @@ def _restore(options: argparse.Namespace) -> None:
     _table(options).restore(options.version, *options.season)
 
 
+def _rewind(options: argparse.Namespace) -> None:
+    """Put seasons of all stored feeds back as they were at an earlier time, to undo a whole run."""
+    store = Store(get_session(), options.store)
+    if not filesystem.exists(store.spark, store.root):
+        raise FileNotFoundError(f"There is no store {store.root}")
+    for path, version in store.rewind(options.to, *options.season).items():
+        print(path, version, sep="\t")
+
+
+def _verify(options: argparse.Namespace) -> int:
+    """List the folders that killed changes left in a stored table, and fail on damaged files."""
+    findings = upkeep.verify(_table(options), timedelta(hours=options.hours))
+    for finding in findings:
+        print(*finding, sep="\t")
+    return int(any(finding.problem != "abandoned" for finding in findings))
+
+
 def _compact(options: argparse.Namespace) -> None:
     """Rewrite the small and overlapping files of a stored table, keeping each game together."""
     _table(options).compact(round(options.target_mb * 2**20), *options.season)
@@ -181,6 +198,11 @@ def _list(options: argparse.Namespace) -> None:
         print(f"{name:34}{inspect.getdoc(query).splitlines()[0]}")
 
 
+def _moment(text: str) -> datetime:
+    moment = datetime.fromisoformat(text.replace("Z", "+00:00"))
+    return moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("pressbox", description="Football box scores on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -217,14 +239,18 @@ def _parser() -> argparse.ArgumentParser:
     diff.add_argument("--until", type=int, help="the later version, by default the current one")
     restore = add("restore", _restore, "store")
     restore.add_argument("--version", type=int, required=True, help="see the versions command")
+    rewind = add("rewind", _rewind, "store")
+    rewind.add_argument("--to", type=_moment, required=True, help="ISO 8601 time, by default UTC")
+    verify = add("verify", _verify, "store")
+    verify.add_argument("--hours", type=float, default=24, help="the longest that a job may run")
     compact = add("compact", _compact, "store")
     compact.add_argument("--target-mb", type=float, default=256, help="size to aim for in a file")
     expire = add("expire", _expire, "store")
     expire.add_argument("--keep", type=int, required=True, help="number of versions to keep")
     tables = ("stat_lines", *(feed.table for feed in FLAT_FEEDS))
-    for command in (versions, restore, compact, expire):
+    for command in (versions, restore, verify, compact, expire):
         command.add_argument("--table", choices=tables, default=tables[0])
-    for command in (export, restore, compact):
+    for command in (export, restore, rewind, compact):
         command.add_argument("--season", type=int, nargs="+", default=[], help="only these seasons")
 
     backfill = add("backfill", _backfill, "landing", "store")

@@ -7,6 +7,7 @@ import threading
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 from urllib.parse import quote, unquote, urlsplit
 
 from pyspark.sql import SparkSession
@@ -15,6 +16,13 @@ from pyspark.sql import SparkSession
 _naming_lock = threading.Lock()
 
 
+class FileFacts(NamedTuple):
+    """A file's bytes, and when it was last written, in seconds since 1970."""
+
+    size: int
+    modified: float
+
+
 def _open(spark: SparkSession, path: str):
     # Naming the class in one piece saves a call into the JVM for each package.
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -90,6 +98,19 @@ def sizes_of(spark: SparkSession, folder: str, pattern: str) -> dict[str, int]:
     }
 
 
+def files_below(spark: SparkSession, folder: str) -> dict[str, FileFacts]:
+    """Every file at any depth, by its path in ``folder``; none if the folder does not exist."""
+    system, location = _open(spark, folder)
+    if not system.exists(location):
+        return {}
+    top, listing, found = path_on_disk(spark, folder), system.listFiles(location, True), {}
+    while listing.hasNext():
+        status = listing.next()
+        path = status.getPath().toUri().getPath().removeprefix(top).lstrip("/")
+        found[path] = FileFacts(status.getLen(), status.getModificationTime() / 1000)
+    return found
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """Read a small UTF-8 file."""
     system, location = _open(spark, path)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -9,6 +11,7 @@ from pressbox import schemas
 from pressbox.schemas import INPUT_SCHEMAS, TEXT, schema
 from pressbox.session import scratch_folder
 from pressbox.sources import feeds
+from pressbox.sources.response_files import FEEDS
 from pressbox.sources.season_table import SeasonTable, by_season
 
 # The tables that are corrected piece by piece, and the column by which their files are found.
@@ -55,6 +58,22 @@ class Store:
         """The table that holds a flat feed."""
         return self.table(feed.table, feed.stored_schema, *feed.subfolders)
 
+    def rewind(self, moment: datetime, *seasons: int) -> dict[str, int]:
+        """Undo all later changes of the seasons, or of all, in the feeds and their quarantines.
+
+        A run changes several tables, each with version numbers of its own, so it is undone by its
+        time. Returns the version restored, by the path of each table that has a later one. Nothing
+        changes if one of these has expired, and a rewind that was stopped can be run again.
+        """
+        tables = [*self.feed_tables().values(), *map(self.quarantine, FEEDS)]
+        wanted = [(table, table.log.number_at(moment)) for table in tables]
+        changed = [(table, number) for table, number in wanted if number < table.log.current()]
+        for table, number in changed:
+            table.log.require(number)
+        for table, number in changed:
+            table.restore(number, *seasons)
+        return {table.path: number for table, number in changed}
+
     def save(self, name: str, rows: DataFrame) -> SeasonTable:
         """Store derived rows per season, with the columns that they have."""
         table = self.table(name, rows.schema)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from datetime import datetime, timedelta, timezone
 from itertools import count, pairwise
 from pathlib import Path
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pressbox.cli import main
 from pressbox.session import run_together
-from pressbox.sources import filesystem, key_ranges, season_table
+from pressbox.sources import filesystem, key_ranges, season_table, upkeep
 from pressbox.sources.season_table import SeasonTable
 from pressbox.sources.store import Store
 from pressbox.sources.tables import read_table
@@ -258,3 +259,56 @@ def test_files_outside_any_season_are_not_overlooked(spark, tmp_path):
     lines_of(spark, (2019, 1)).write.parquet(table.path)
     with pytest.raises(ValueError, match="outside its seasons"):
         table.read()
+
+
+def test_a_rewind_undoes_a_season_in_every_table_that_changed(spark, store, tmp_path, capsys):
+    moment = store.lines.history()[0].committed_at.replace("+00:00", "Z")
+    store.lines.replace(lines_of(spark, (2019, 1), (2020, 2)))
+    store.games.replace(frame(spark, "games", [game(2, "A", "B", season=2020)]))
+    before = files_in(tmp_path)
+    for _ in range(2):
+        assert main(["rewind", "--store", store.root, "--to", moment, "--season", "2020"]) == 0
+        assert capsys.readouterr().out == f"{store.lines.path}\t1\n{store.games.path}\t0\n"
+    assert set(keyed(store.lines.read(), "game_id")) == {2018, 1, 2020}
+    assert store.games.read().isEmpty() and files_in(tmp_path) == before
+    assert store.rewind(datetime.now(timezone.utc)) == {}
+
+    store.games.expire(keep=1)
+    history = store.lines.history()
+    assert main(["rewind", "--store", store.root, "--to", moment]) == 1
+    assert store.lines.history() == history
+
+
+def test_verifying_lists_what_killed_changes_left_and_removes_nothing(
+    spark, store, tmp_path, monkeypatch, capsys
+):
+    def die(*_):
+        raise ConnectionError
+
+    committed = files_in(tmp_path)
+    for fatal_step in ("publish", "create_text"):
+        with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+            patch.setattr(filesystem, fatal_step, die)
+            patch.setattr(filesystem, "remove_own", lambda *_: None)
+            store.lines.replace(lines_of(spark, (2019, 7)))
+    before = files_in(tmp_path)
+    assert upkeep.verify(store.lines) == []
+    assert main(["verify", "--store", store.root, "--hours", "0"]) == 0
+    problems, folders = zip(*(row.split("\t") for row in capsys.readouterr().out.splitlines()))
+    assert set(problems) == {"abandoned"} and files_in(tmp_path) == before
+    # Each change left its draft, and the second had already moved its files into the season.
+    assert [Path(each).parent.name for each in folders] == ["_versions", "_versions", "season=2019"]
+    assert {path for each in folders for path in files_in(Path(each))} == before.keys() - committed
+
+
+def test_verifying_finds_damage_in_every_kept_version(spark, store):
+    table = store.lines
+    current, replaced, _ = (f"{table.path}/{file.path}" for file in sorted(table.log.files()))
+    table.replace(lines_of(spark, (2019, 7)))
+    # Damaged on purpose.
+    Path(current).write_bytes(b"cut short")
+    Path(replaced).unlink()
+    assert upkeep.verify(table, timedelta(0)) == [("altered", current), ("missing", replaced)]
+    table.expire(keep=1)
+    assert upkeep.verify(table, timedelta(0)) == [("altered", current)]
+    assert main(["verify", "--store", store.root]) == 1
