@@ -15,7 +15,7 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# A block that needs more steps than this goes on from there in the next step of the whole system.
+# What a block has not solved in so many steps is left to the steps of the whole system.
 _MOST_BLOCK_STEPS = 1000
 
 

@@ -1,13 +1,12 @@
 """Solve one sparse, symmetric system of equations per season, by conjugate gradients.
 
-All seasons take their steps together, spread over the cluster. Steps are costly there, so each is
-made to go far: the unknowns are dealt into blocks of a bounded size, neighbors together, and every
-block first solves its own equations as if all others stood still (a block Jacobi preconditioner).
-These guesses are then multiplied by the whole matrix and weighed against the step before (Notay,
-"Flexible conjugate gradients", 2000). The fewer entries join two blocks, the fewer steps it takes.
-
-The matrix is partitioned and sorted once. A step shuffles only vectors, and only a few sums per
-season leave the executors.
+For a first guess, the unknowns are dealt into blocks of a bounded size, neighbors together, and
+every block solves its own equations as if all others stood still. The error that this leaves is
+then removed in steps, which all seasons take together, spread over the cluster. In these, each
+equation is scaled by its own unknown's weight, so that a hub does not slow the others down.
+
+The matrix is partitioned and sorted once. A step shuffles only its product with vectors, which
+arrives partitioned as the next step needs it, and only a few sums per season leave the executors.
 """
 
 from __future__ import annotations
@@ -30,7 +29,7 @@ BLOCK_ENTRIES = 500_000
 _LARGEST_CIRCLE = 1 / 8
 
 _BLOCK = ("block", "season")
-_FIXED = (*_BLOCK, "entries", "parts", "weight", "target")
+_FIXED = ("season", "parts", "weight", "target")
 _CARRIED = (*_FIXED, "value", "direction", "pull", "guess")
 
 
@@ -57,14 +56,14 @@ def solve_per_season(terms: DataFrame, tolerance: float) -> DataFrame:
     state = moved_to(spark, start.drop("row").withColumnRenamed("number", "column"))
     entries = moved_to(spark, materialize(_numbered(summed, start)))
     inner = entries.where("is_inner").select(*_BLOCK, "row", "column", "weight")
+    state = _with_first_guess(state, inner, tolerance)
     whole = entries.selectExpr("`row`", "weight AS factor", *(f"`{key}`" for key in keys))
     with (
-        cached(inner.repartition(*_BLOCK).sortWithinPartitions(*_BLOCK)) as blocks,
         cached(whole.repartition(*keys).sortWithinPartitions(*keys)) as matrix,
         loop_state(spark) as hold,
     ):
         for steps in count():
-            state = hold(_with_effect(_with_guess(state, blocks, tolerance), matrix, keys))
+            state = hold(_with_effect(state, matrix, keys))
             pending = [each for each in _step_sizes(state) if not each.worst <= tolerance]
             if not pending:
                 break
@@ -72,6 +71,9 @@ def solve_per_season(terms: DataFrame, tolerance: float) -> DataFrame:
             if any(_is_stuck(each) or steps > 20 * each.unknowns + 100 for each in pending):
                 raise ArithmeticError("The equations have no solution")
             state = _advance(state, pending)
+            if steps == 0:
+                # The first guess is of another kind, and would spoil the directions after it.
+                state = state.withColumns(dict.fromkeys(("direction", "pull"), F.lit(0.0)))
         values = materialize(state.selectExpr("`row` AS number", "own.value + own.guess AS value"))
     names = start.select("season", "row", "number")
     return names.join(moved_to(terms.sparkSession, values), "number").drop("number")
@@ -127,7 +129,7 @@ def _numbered(matrix: DataFrame, start: DataFrame) -> DataFrame:
     )
 
 
-def _with_guess(state: DataFrame, blocks: DataFrame, tolerance: float) -> DataFrame:
+def _with_first_guess(state: DataFrame, blocks: DataFrame, tolerance: float) -> DataFrame:
     """Add the ``guess``, the change of each value that would meet the equations of its block."""
 
     def guess(unknowns, entries):
@@ -194,7 +196,7 @@ def _advance(state: DataFrame, pending: Sequence[Row]) -> DataFrame:
             *_FIXED,
             "pending",
             f"value + step * {direction} AS value",
-            f"if(pending, residual - step * {pull}, 0) AS residual",
+            f"if(pending, (residual - step * {pull}) / weight, 0) AS guess",
             f"{direction} AS direction",
             f"{pull} AS pull",
         )

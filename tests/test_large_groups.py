@@ -98,14 +98,14 @@ def test_a_season_with_a_hub_is_rated_in_blocks_of_a_bounded_size(spark, tmp_pat
     pairs += [dice.sample(schools[6:], 2) for _ in range(100)]
     pairs += [("Hub", school) for school in [*schools[6:], *(f"T{n}" for n in range(600))]]
     games = [game(n, *pair, dice.randrange(60)) for n, pair in enumerate(pairs)]
-    data, with_guess, sizes = write_tables(tmp_path, games=games), equations._with_guess, []
+    data, with_guess, sizes = write_tables(tmp_path, games=games), equations._with_first_guess, []
 
     def measuring(state, blocks, tolerance):
-        sizes[:] = sizes or [size for _, size in blocks.groupBy("block").count().collect()]
+        sizes.extend(size for _, size in blocks.groupBy("block").count().collect())
         return with_guess(state, blocks, tolerance)
 
     monkeypatch.setattr(equations, "BLOCK_ENTRIES", 800)
-    monkeypatch.setattr(equations, "_with_guess", measuring)
+    monkeypatch.setattr(equations, "_with_first_guess", measuring)
     result = ratings.simple_ratings(read_table(spark, data, "games"))
     criteria.simple_rating(result.toPandas(), database(data))
     assert len(sizes) > 4 and max(sizes) <= 800
