@@ -7,6 +7,7 @@ stand side by side, and all but the earliest of them are repeats.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -21,6 +22,7 @@ from pressbox.llm.arrays import (
     changes,
     flat_bytes,
     list_array,
+    portions,
     ranges,
     stretches,
     text_udf,
@@ -28,7 +30,18 @@ from pressbox.llm.arrays import (
 from pressbox.llm.frames import attach, text_bytes
 from pressbox.llm.scratch import workspace
 from pressbox.llm.suffix_array import suffix_arrays
-from pressbox.llm.super_kmers import BYTES, in_ranges, mark_windows, partition, ranges_by_document
+from pressbox.llm.super_kmers import (
+    BYTES,
+    in_ranges,
+    mark_windows,
+    partition,
+    ranges_by_document,
+    window_hashes,
+)
+
+# Suffix arrays that are built side by side take as many steps as the longest, however few they are.
+# Most pieces need none, so many are screened at a time, for those that remain to fill a build.
+_SCREENED_BYTES, _INDEXED_BYTES = 8 << 20, 1 << 19
 
 _RESULTS = {
     "n_bytes": "long",
@@ -52,7 +65,8 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 100, max_crowd: int = 6
     """
     with workspace(docs.sparkSession) as save:
         pieces, echoes, _ = partition(docs, BYTES, length, max_crowd, save)
-        repeats = mark_windows(pieces, length, partial(_seen_before, length=length))
+        judge = partial(_seen_before, length=length)
+        repeats = mark_windows(pieces, length, judge, _SCREENED_BYTES)
         removals = ranges_by_document(repeats, echoes)
     fields = ", ".join(f"{name}: {kind}" for name, kind in _RESULTS.items())
     cut = text_udf(partial(_cut_out, length=length), f"struct<{fields}>")
@@ -67,7 +81,8 @@ def _seen_before(pieces: pa.RecordBatch, length: int) -> np.ndarray:
     """Mark the windows of sorted pieces that also start at an earlier place in their bucket.
 
     Of equal pieces only the earliest is indexed. If that leaves a bucket with a single occurrence
-    of its minimiser, it has no two equal windows, and needs no suffix array.
+    of its minimiser, it has no two equal windows, and needs no suffix array. Nor is a piece indexed
+    if none of its windows has the hash of another, as when it shares only a short stock phrase.
     """
     texts = pieces["text"]
     windows = pc.binary_length(texts).to_numpy() - length + 1
@@ -77,10 +92,30 @@ def _seen_before(pieces: pa.RecordBatch, length: int) -> np.ndarray:
     indexed = distinct & (occurrences[buckets] > 1)
     marks = ~distinct.repeat(windows)
     if indexed.any():
-        marks[indexed.repeat(windows)] = _later_neighbors(pieces.filter(indexed), length)
+        indexed[np.flatnonzero(indexed)] = _by_buckets(_may_repeat, pieces.filter(indexed), length)
+    if indexed.any():
+        later = _by_buckets(_later_neighbors, pieces.filter(indexed), length)
+        marks[indexed.repeat(windows)] = later
     return marks
 
 
+def _by_buckets(step: Callable, pieces: pa.RecordBatch, length: int) -> np.ndarray:
+    """Apply ``step`` to whole buckets, about ``_INDEXED_BYTES`` of them at a time."""
+    edges = np.flatnonzero(np.append(changes(pieces["minimiser"].to_numpy()), True))
+    sizes = np.diff(bounds_of(pc.binary_length(pieces["text"]).to_numpy())[edges])
+    parts = (slice(edges[some.start], edges[some.stop]) for some in portions(sizes, _INDEXED_BYTES))
+    return np.concatenate([step(pieces[rows], length) for rows in parts])
+
+
+def _may_repeat(pieces: pa.RecordBatch, length: int) -> np.ndarray:
+    """Mark the pieces with a window whose hash occurs twice. Every repeated window is in one."""
+    data, bounds = flat_bytes(pieces["text"])
+    windows = np.diff(bounds) - length + 1
+    hashes = window_hashes(data, ranges(bounds[:-1], windows), length)
+    _, numbers, counts = np.unique(hashes, return_inverse=True, return_counts=True)
+    return np.logical_or.reduceat(counts[numbers] > 1, bounds_of(windows)[:-1])
+
+
 def _later_neighbors(pieces: pa.RecordBatch, length: int) -> np.ndarray:
     """Of suffixes that are neighbors and agree in ``length`` bytes, mark all but the earliest."""
     data, bounds = flat_bytes(pieces["text"])

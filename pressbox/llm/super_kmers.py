@@ -118,16 +118,20 @@ def partition(
 
 
 def mark_windows(
-    pieces: DataFrame, window: int, judge: Callable[[pa.RecordBatch], np.ndarray]
+    pieces: DataFrame,
+    window: int,
+    judge: Callable[[pa.RecordBatch], np.ndarray],
+    call_bytes: int = _BUCKET_BYTES,
 ) -> DataFrame:
     """Send pieces to their buckets, and return the ranges of the windows that ``judge`` marks.
 
     ``judge`` gets whole buckets, each sorted by text and place, and returns a flag for every window
     of every piece. Buckets come in order of size, so those of one call are about equally large.
+    Together they hold about ``call_bytes`` of text.
     """
 
     def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for buckets in _whole_buckets(batches):
+        for buckets in _whole_buckets(batches, call_bytes):
             starts = buckets["start"].to_numpy()
             windows = bounds_of(buckets["end"].to_numpy() - starts - window + 1)
             rows, first, beyond = stretches(judge(buckets), windows)
@@ -157,6 +161,14 @@ def in_ranges(listed: pa.Array, bounds: np.ndarray, window: int) -> np.ndarray:
     return covered(bounds[-1], bounds[rows] + starts, bounds[rows] + ends)
 
 
+def window_hashes(symbols: np.ndarray, starts: np.ndarray, window: int) -> np.ndarray:
+    """A 64-bit hash of the window at each of some ascending ``starts``."""
+    blocks = np.split(starts, np.flatnonzero(changes(starts // _BLOCK))[1:])
+    return np.concatenate(
+        [_stretch_hashes(symbols[at[0] : at[-1] + window], window)[at - at[0]] for at in blocks]
+    )
+
+
 def _shared_pieces(
     strings: DataFrame, units: Units, window: int, length: int, save: Save
 ) -> DataFrame:
@@ -211,8 +223,7 @@ def _minimiser_runs(
     index_bits = np.uint64((_BLOCK + window).bit_length())
     starts, minimisers = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
     for first in range(0, len(symbols) - window + 1, _BLOCK):
-        block = symbols[first : first + _BLOCK + window - 1].astype(np.uint64)
-        hashes = scramble(_sliding(block, length, lambda left, right: scramble(left) + right))
+        hashes = _stretch_hashes(symbols[first : first + _BLOCK + window - 1], length)
         # With its index in the low bits, the smallest hash also tells where it first occurs.
         indexed = hashes << index_bits | np.arange(len(hashes), dtype=np.uint64)
         least = _sliding(indexed, window - length + 1, np.minimum)
@@ -226,6 +237,11 @@ def _minimiser_runs(
     return rows, begins, ends - begins, np.concatenate(minimisers)
 
 
+def _stretch_hashes(symbols: np.ndarray, length: int) -> np.ndarray:
+    wide = symbols.astype(np.uint64)
+    return scramble(_sliding(wide, length, lambda left, right: scramble(left) + right))
+
+
 def _sliding(values: np.ndarray, length: int, combine: Callable) -> np.ndarray:
     """Combine every ``length`` consecutive values, from two halves that may overlap."""
     reach = 1
@@ -259,13 +275,17 @@ def _cut(batches: Iterator[pa.RecordBatch], units: Units) -> Iterator[pa.RecordB
             )
 
 
-def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _whole_buckets(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
     """Regroup sorted pieces so that no bucket is split: the last one waits for the next batch."""
     waiting: list[pa.RecordBatch] = []
-    for batch in chunks(batches, limit=_BUCKET_BYTES):
-        batch = pa.concat_batches([*waiting, batch])
+    for batch in chunks(batches, limit=limit // 4):
+        waiting.append(batch)
+        if sum(held["text"].nbytes for held in waiting) < limit:
+            continue
+        batch = pa.concat_batches(waiting)
         last_bucket = int(np.flatnonzero(changes(batch["minimiser"].to_numpy()))[-1])
         waiting = [batch[last_bucket:]]
         if last_bucket:
             yield batch[:last_bucket]
-    yield from waiting
+    if waiting:
+        yield pa.concat_batches(waiting)

@@ -6,10 +6,12 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from pressbox.llm import suffix_dedup
 from pressbox.llm.arrays import bounds_of
 from pressbox.llm.suffix_array import suffix_arrays
 from pressbox.llm.suffix_dedup import remove_repeated_bytes
@@ -83,3 +85,19 @@ def test_of_two_texts_under_one_id_just_one_keeps_what_they_share(spark):
 
 def test_an_empty_table(spark):
     assert remove_repeated_bytes(documents(spark, [])).collect() == []
+
+
+def test_pieces_that_share_only_a_short_phrase_are_not_indexed(monkeypatch):
+    texts = [f"{f'{n:02}' * 20}{'made up for a test ' * 2}{f'{n:02}' * 20}" for n in range(40)]
+    texts[1] = f"{texts[0][:-1]}!"
+    same = {name: [1] * 40 for name in ("variant", "start", "minimiser", "occurrences")}
+    pieces = pa.record_batch({"doc_id": range(40), **same, "text": [*map(str.encode, texts)]})
+    sizes = []
+
+    def noted(data, bounds):
+        sizes.append(len(data))
+        return suffix_arrays(data, bounds)
+
+    monkeypatch.setattr(suffix_dedup, "suffix_arrays", noted)
+    assert np.flatnonzero(suffix_dedup._seen_before(pieces, 100)).tolist() == [*range(19, 37)]
+    assert sizes == [2 * len(texts[0])]
