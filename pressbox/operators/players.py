@@ -49,6 +49,8 @@ TEAM_CONTEXT: Mapping[str, Sequence[str]] = {
 }
 # Each team measure, with the category whose games it is totalled over.
 _TEAM_TOTALS = {name: each for each, names in TEAM_CONTEXT.items() for name in names}
+# The bit that stands for each category among the roles of a player-game.
+_ROLE_BITS = {category: 1 << place for place, category in enumerate(GAME_COUNTS)}
 
 # The weights of the college passing efficiency formula, per attempt.
 EFFICIENCY_WEIGHTS = {"pass_yds": 8.4, "pass_tds": 330, "completions": 100, "pass_ints": -200}
@@ -119,12 +121,7 @@ def master_table(
     own = _aggregate(named.where("appears"), PLAYER_SEASON, *_sums(measures))
     # An empty school comes back from CSV as null, and is still one team.
     games, teams = (rows.fillna({"school": ""}) for rows in (_appearances(lines), teams))
-    context = _aggregate(
-        games.join(teams, list(TEAM_GAME), "left"),
-        PLAYER_SEASON,
-        *_game_counts(CATEGORIES),
-        *_team_sums(of_team),
-    )
+    context = _season_context(games.join(teams, list(TEAM_GAME), "left"), of_team)
     totals = own.join(context, list(PLAYER_SEASON), "left").selectExpr(
         *PLAYER_SEASON,
         f"coalesce(greatest({', '.join(GAME_COUNTS.values())}), 0) AS games",
@@ -275,12 +272,25 @@ def _summaries(
 
 def _appearances(lines: DataFrame) -> DataFrame:
     """The categories of each player-game. These rows are many, so they carry only one bit mask."""
-    bits = {category: 1 << place for place, category in enumerate(GAME_COUNTS)}
-    cases = " ".join(f"WHEN '{category}' THEN {bit}" for category, bit in bits.items())
+    cases = " ".join(f"WHEN '{category}' THEN {bit}" for category, bit in _ROLE_BITS.items())
     counted = lines.where(is_clean() & shows_appearance(*GAME_COUNTS))
-    games = _aggregate(counted, PLAYER_GAME, f"bit_or(CASE category {cases} END) AS roles")
-    flags = (f"roles & {bit} != 0 AS in_{category}" for category, bit in bits.items())
-    return games.selectExpr(*PLAYER_GAME, *flags)
+    return _aggregate(counted, PLAYER_GAME, f"bit_or(CASE category {cases} END) AS roles")
+
+
+def _season_context(games: DataFrame, of_team: Mapping[str, str]) -> DataFrame:
+    """Each player-season's games per category, and the team's totals over these.
+
+    A join by game has scattered each player's rows, so partial sums would merge next to none, and
+    be several times as wide. The rows travel as they are, with only the totals that they count.
+    """
+    counted = (
+        f"if(roles & {_ROLE_BITS[category]} != 0, team_{name}, NULL) AS team_{name}"
+        for name, category in of_team.items()
+    )
+    flags = (f"roles & {bit} != 0 AS in_{category}" for category, bit in _ROLE_BITS.items())
+    gathered = games.selectExpr(*PLAYER_SEASON, "roles", *counted).repartition(*PLAYER_SEASON)
+    totals = (*_game_counts(CATEGORIES), *_team_sums(of_team))
+    return _aggregate(gathered.selectExpr("*", *flags), PLAYER_SEASON, *totals)
 
 
 def _aggregate(rows: DataFrame, keys: Sequence[str], *totals: str) -> DataFrame:

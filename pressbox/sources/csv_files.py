@@ -9,7 +9,7 @@ from collections.abc import Container, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from pressbox.session import shared_folder
+from pressbox.session import job_settings, shared_folder
 from pressbox.sources import filesystem, folder_names
 from pressbox.sources.csv_records import CsvRecords, read_records
 
@@ -21,20 +21,27 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+# One task has to read a whole gzip file, so none may grow large.
+_COMPRESSED = {"compression": "gzip", "maxRecordsPerFile": 1_000_000}
 
 
 class MissingColumnError(ValueError):
     """A file's header lacks a column that the job cannot do without."""
 
 
-def write_csv(rows: DataFrame, path: str, *folders: str) -> None:
-    """Overwrite ``path``. Given ``folders`` to partition by, replace only those that occur."""
-    (
-        rows.write.mode("overwrite")
-        .options(**_DIALECT, header=True, partitionOverwriteMode="dynamic")
-        .partitionBy(*folders)
-        .csv(path)
-    )
+def write_csv(rows: DataFrame, path: str, *folders: str, compressed: bool = False) -> None:
+    """Overwrite ``path``. Given ``folders`` to partition by, replace only those that occur.
+
+    With ``compressed`` the parts are ``.csv.gz`` files, which this module reads like plain ones.
+    """
+    with job_settings(rows.sparkSession):
+        (
+            rows.write.mode("overwrite")
+            .options(**_DIALECT, header=True, partitionOverwriteMode="dynamic")
+            .options(**(_COMPRESSED if compressed else {}))
+            .partitionBy(*folders)
+            .csv(path)
+        )
 
 
 def write_plain_csv(rows: DataFrame, path: str) -> None:

@@ -232,7 +232,7 @@ class SeasonTable:
         with self.draft() as draft, job_settings(self.spark):
             # A limit on the rows of a file could part those of one key.
             writer = rows.to(self.schema).write.option("maxRecordsPerFile", 0)
-            writer.partitionBy(*self.partitions).parquet(f"{draft}/rows")
+            writer.partitionBy(*self.partitions).parquet(f"{draft}/rows", compression="zstd")
             return self._move_in(f"{draft}/rows")
 
     def _move_in(self, folder: str) -> Files:

@@ -67,3 +67,8 @@ def test_a_tally_spreads_an_outsize_game_and_equals_a_plain_count(lines, monkeyp
     found = counted.withColumn("task", F.spark_partition_id()).toArrow()
     assert bag(found.drop("task").to_pylist()) == bag(rows.groupBy(*rows.columns).count())
     assert max(found["task"].value_counts().field("counts").to_pylist()) < 10_000
+
+
+def test_team_totals_reach_their_players_without_partial_sums(lines, capsys):
+    players.player_seasons(lines).explain()
+    assert re.search(r"partial_sum\(team_.*\n.*\n.*REPARTITION_BY_COL", capsys.readouterr().out)
