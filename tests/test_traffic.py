@@ -72,3 +72,7 @@ def test_a_tally_spreads_an_outsize_game_and_equals_a_plain_count(lines, monkeyp
 def test_team_totals_reach_their_players_without_partial_sums(lines, capsys):
     players.player_seasons(lines).explain()
     assert re.search(r"partial_sum\(team_.*\n.*\n.*REPARTITION_BY_COL", capsys.readouterr().out)
+
+
+def test_storing_lines_by_season_does_not_sort_them(spark, awkward_data):
+    assert sorted_writes(spark, lambda own: storage.one_season_scan(own, awkward_data)) == []
