@@ -76,3 +76,10 @@ def test_team_totals_reach_their_players_without_partial_sums(lines, capsys):
 
 def test_storing_lines_by_season_does_not_sort_them(spark, awkward_data):
     assert sorted_writes(spark, lambda own: storage.one_season_scan(own, awkward_data)) == []
+
+
+def test_loading_a_store_sorts_no_table(spark, awkward_data):
+    def load(own):
+        season_run.load_store(awkward_data, Store.temporary(own))
+
+    assert sorted_writes(spark, load) == []
