@@ -48,10 +48,14 @@ class LiveTable:
 
         It is applied before versions are compared, so a few keys cost no shuffle of the others.
         """
+        return self._current(narrow(self.versions())).drop("batch_id")
+
+    def versions(self) -> DataFrame:
+        """All stored rows, current or not, each with its ``batch_id``."""
         folders = self._folders()
         if not folders:
             raise FileNotFoundError(f"No batch has reached {self.path} yet")
-        return self._current(narrow(self._scan(folders))).drop("batch_id")
+        return self._scan(folders)
 
     def _folders(self) -> list[str]:
         return [

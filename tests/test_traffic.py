@@ -83,3 +83,16 @@ def test_loading_a_store_sorts_no_table(spark, awkward_data):
         season_run.load_store(awkward_data, Store.temporary(own))
 
     assert sorted_writes(spark, load) == []
+
+
+def test_only_a_small_batch_searches_for_the_shares_that_it_moves(spark, tmp_path, monkeypatch):
+    job = line_jobs.ReceivingShares(spark, str(tmp_path))
+    reads, read = [], type(job.table).read
+    monkeypatch.setattr(type(job.table), "read", lambda *given: reads.append(1) or read(*given))
+    first = frame(spark, "stat_lines", [line(game_id=n, player_id=n) for n in range(12)])
+    job.upsert(job.aggregate(first), 0)
+    assert len(reads) == 1
+    job.upsert(job.aggregate(frame(spark, "stat_lines", [line(player_id=12)])), 1)
+    assert job.shares.versions().where("batch_id = 1").count() == 2
+    shares = {key: row["ms_rec_yds"] for key, row in keyed(job.read(), "player_id").items()}
+    assert shares == dict.fromkeys(range(12), 1.0) | {1: 0.5, 12: 0.5}
