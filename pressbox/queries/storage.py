@@ -22,7 +22,7 @@ from pressbox.sources.tables import read_table
 def all_seasons_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the stat lines as CSV, one folder per season, and load all seasons as one table."""
     folder = f"{scratch_folder(spark, 'csv')}/stat_lines"
-    write_csv(read_table(spark, data_dir, "stat_lines"), folder, "season")
+    write_csv(read_table(spark, data_dir, "stat_lines"), folder, "season", compressed=True)
     return read_csv(spark, folder, STAT_LINES, "season", empty_as_null=True)
 
 

@@ -96,3 +96,9 @@ def test_only_a_small_batch_searches_for_the_shares_that_it_moves(spark, tmp_pat
     assert job.shares.versions().where("batch_id = 1").count() == 2
     shares = {key: row["ms_rec_yds"] for key, row in keyed(job.read(), "player_id").items()}
     assert shares == dict.fromkeys(range(12), 1.0) | {1: 0.5, 12: 0.5}
+
+
+def test_seasons_are_kept_as_compressed_csv(spark, awkward_data):
+    scanned = storage.all_seasons_scan(spark, awkward_data).inputFiles()
+    files = [file for file in scanned if "/stat_lines/season=" in file]
+    assert files and all(file.endswith(".csv.gz") for file in files)
