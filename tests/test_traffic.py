@@ -102,3 +102,7 @@ def test_seasons_are_kept_as_compressed_csv(spark, awkward_data):
     scanned = storage.all_seasons_scan(spark, awkward_data).inputFiles()
     files = [file for file in scanned if "/stat_lines/season=" in file]
     assert files and all(file.endswith(".csv.gz") for file in files)
+
+
+def test_a_season_refresh_sorts_nothing_to_write_it(spark, awkward_data):
+    assert sorted_writes(spark, lambda own: storage.season_refresh_sink(own, awkward_data)) == []
