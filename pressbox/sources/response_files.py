@@ -21,7 +21,7 @@ from pyspark.sql.types import StructField
 from pressbox.functions.values import as_text
 from pressbox.schemas import INPUT_SCHEMAS, LONG, TEXT, TIMESTAMP, schema
 from pressbox.session import job_settings
-from pressbox.sources import filesystem, folder_names
+from pressbox.sources import file_trees, filesystem, folder_names
 from pressbox.sources.scans import no_rows
 
 FEEDS = ("boxscore", "schedule", "rating", "roster")
@@ -46,8 +46,11 @@ def read_responses(spark: SparkSession, folder: str, feed: str, *seasons: int) -
     others are not even listed.
     """
     own = f"{folder}/{feed}"
-    roots = [f"{own}/season={season}" for season in seasons] or [own]
-    files = _whole_files(spark, [root for root in roots if filesystem.exists(spark, root)])
+    places = [f"/season={season}" for season in seasons] or [""]
+    places = [place for place in places if filesystem.exists(spark, own + place)]
+    files = file_trees.read_tree(spark, own, places, len(_request_keys(feed))) if places else None
+    if files is None:
+        files = _whole_files(spark, [own + place for place in places])
     depth = len(filesystem.path_on_disk(spark, own).rstrip("/").split("/")) - 1
     below_feed = rf"\A[^:]+:(?://[^/]*)?(?:/[^/]*){{{depth}}}"
     located = files.withColumn("place", F.regexp_replace("uri", below_feed, ""))

@@ -8,7 +8,8 @@ from datetime import timedelta
 
 from pressbox.cli import main
 from pressbox.plans.ledger import Ledger
-from pressbox.sources.response_files import land_responses
+from pressbox.sources import file_trees
+from pressbox.sources.response_files import land_responses, read_responses
 from pressbox.sources.store import Store
 from pressbox.sources.tables import read_table
 from tests.builders import START, bag, frame, keyed, line, nest, response
@@ -72,3 +73,15 @@ def test_a_run_accounts_for_every_file(spark, tmp_path):
     assert {path.partition("/landed/")[2]: row["body"] or "" for path, row in rejects.items()} == {
         name: text for name, (text, status, _) in FILES.items() if status == "quarantined"
     }
+
+
+def test_tasks_list_and_read_the_files_as_sparks_reader_would(spark, tmp_path, monkeypatch):
+    names = [*FILES, f"{WEEK}1/é [5%] #1?.json", f"{WEEK}1/_draft", "boxscore/.hidden/1.json"]
+    for name in names:
+        text = FILES.get(name, ["[]"])[0]
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes((gzip.compress if ".gz" in name else bytes)(text.encode()))
+    by_tasks = read_responses(spark, str(tmp_path), "boxscore")
+    assert not any(file.endswith(".json") for file in by_tasks.inputFiles())
+    monkeypatch.setattr(file_trees, "_can_open", lambda root: False)
+    assert bag(by_tasks) == bag(read_responses(spark, str(tmp_path), "boxscore"))
