@@ -210,7 +210,8 @@ class SeasonTable:
     def _holding(self, files: Files, keys: DataFrame) -> Files:
         if not files:
             return files
-        matches = self._scan(files, with_file=True).join(keys, keys.columns, "left_semi")
+        held = self._scan(files, with_file=True).select(*keys.columns, "file_path").distinct()
+        matches = held.join(keys, keys.columns, "left_semi")
         uris = [uri for (uri,) in matches.select("file_path").distinct().collect()]
         paths = set(filesystem.relative_paths(self.spark, uris, self.path))
         return frozenset(file for file in files if file.path in paths)

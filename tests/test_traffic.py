@@ -106,3 +106,13 @@ def test_seasons_are_kept_as_compressed_csv(spark, awkward_data):
 
 def test_a_season_refresh_sorts_nothing_to_write_it(spark, awkward_data):
     assert sorted_writes(spark, lambda own: storage.season_refresh_sink(own, awkward_data)) == []
+
+
+def test_a_merge_finds_its_files_without_shuffling_every_line(spark, lines, tmp_path, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    table = Store(spark, str(tmp_path)).lines
+    table.replace(lines.where("game_id != 7").repartition(2).sortWithinPartitions(F.rand(1)))
+    game = lines.where("game_id = 7")
+    keys = game.select("season", "game_id").distinct()
+    assert shuffled_bytes(spark, lambda: table.merge(keys, game)) < 2 * LINES
+    assert table.read().count() == LINES
