@@ -116,8 +116,7 @@ def master_table(
     """
     measures = [name for name in MEASURES if name in columns]
     of_team = {name: each for name, each in _TEAM_TOTALS.items() if f"team_{name}" in columns}
-    per_name = (*identity.IDENTITY, "game_id") if one_identity else identity.IDENTITY
-    named, teams, bad_values = _summaries(lines, per_name, measures, list(of_team))
+    named, teams, bad_values = _summaries(lines, identity.IDENTITY, measures, list(of_team))
     own = _aggregate(named.where("appears"), PLAYER_SEASON, *_sums(measures))
     # An empty school comes back from CSV as null, and is still one team.
     games, teams = (rows.fillna({"school": ""}) for rows in (_appearances(lines), teams))
@@ -128,9 +127,12 @@ def master_table(
         *_for_output(measures, "", keep_fractions),
         *_for_output(of_team, "team_", keep_fractions),
     )
-    names = identity.main_identities(named) if one_identity else named.select(*identity.IDENTITY)
+    if one_identity:
+        rows = identity.primary_identities(lines).join(totals, list(PLAYER_SEASON))
+    else:
+        rows = lookup(named.select(*identity.IDENTITY), totals, PLAYER_SEASON, "inner")
     wanted = [name for name in PLAYER_SEASONS.names if name in columns]
-    return MasterTable(lookup(names, totals, PLAYER_SEASON, "inner").select(*wanted), bad_values)
+    return MasterTable(rows.select(*wanted), bad_values)
 
 
 def games_played(lines: DataFrame) -> DataFrame:

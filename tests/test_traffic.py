@@ -116,3 +116,9 @@ def test_a_merge_finds_its_files_without_shuffling_every_line(spark, lines, tmp_
     keys = game.select("season", "game_id").distinct()
     assert shuffled_bytes(spark, lambda: table.merge(keys, game)) < 2 * LINES
     assert table.read().count() == LINES
+
+
+def test_one_identity_needs_no_sums_per_game(spark, lines):
+    master = players.player_seasons(lines, one_identity=True)
+    sums = [file for file in master.inputFiles() if "grain=0" in file]
+    assert spark.read.parquet(*sums).count() == master.count() == 2_000
