@@ -5,6 +5,9 @@ from __future__ import annotations
 import operator
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +22,7 @@ from pressbox.catalog import (
 )
 from pressbox.functions.text import folded
 from pressbox.functions.values import WELL_FORMED
-from pressbox.operators import schedule
+from pressbox.operators import packed, schedule
 from pressbox.operators.lines import (
     by_statistic,
     is_clean,
@@ -192,18 +195,18 @@ def differences(stored: DataFrame, landed: DataFrame, landed_games: DataFrame) -
 
     ``landed_games`` lists the games of the fetch, also those that came back without lines.
     """
-    refetched = stored.join(landed_games, list(GAME), "left_semi")
-    replacements = landed.join(refetched.select(*GAME).distinct(), list(GAME), "left_semi")
-    return (
-        refetched.withColumn("is_stored", F.lit(True))
-        .unionByName(replacements.withColumn("is_stored", F.lit(False)))
+    refetched = materialize(stored.join(landed_games, list(GAME), "left_semi"))
+    known_games = materialize(refetched.select(*GAME).distinct())
+    replacements = landed.join(known_games, list(GAME), "left_semi")
+    copies = ("stored_copies", "landed_copies")
+    both = (
+        refetched.selectExpr(*STAT_LINES.names, "1L", "0L")
+        .union(replacements.selectExpr(*STAT_LINES.names, "0L", "1L"))
+        .toDF(*STAT_LINES.names, *copies)
         .where(is_clean())
-        .groupBy(*STAT_LINES.names)
-        .agg(
-            F.count_if("is_stored").alias("stored_copies"),
-            F.count_if(~F.col("is_stored")).alias("landed_copies"),
-        )
-        .where("stored_copies != landed_copies")
+    )
+    return packed.tally(
+        both, copies, lambda lines: lines.filter(pc.not_equal(*(lines[name] for name in copies)))
     )
 
 

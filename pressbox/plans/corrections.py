@@ -41,12 +41,18 @@ class Corrections:
 
     @classmethod
     def from_payloads(cls, landed: DataFrame) -> Corrections:
-        """Parse the box-score responses, of any season or week, once."""
-        current = boxscores.latest(boxscores.documents(boxscores.screen(landed)))
-        documents = materialize(current.select(*GAME, "teams"))
+        """Parse the box-score responses, of any season or week, once.
+
+        The latest fetches are chosen by their keys alone, so that no task sorts whole documents.
+        """
+        parsed = boxscores.documents(boxscores.screen(landed))
+        number = F.monotonically_increasing_id().alias("document")
+        fetched = materialize(parsed.select(*GAME, "fetched_at", "payload_id", "teams", number))
+        current = materialize(boxscores.latest(fetched).select(*GAME, "document"))
+        documents = fetched.join(current.select("document"), "document", "left_semi")
         # On their own the keys are usually small enough to broadcast, which spares the stored
         # lines a shuffle.
-        games = materialize(documents.select(*GAME))
+        games = materialize(current.select(*GAME))
         return cls(games, boxscores.flatten(documents).where(is_clean()))
 
     def preview(self, stored: DataFrame) -> DataFrame:

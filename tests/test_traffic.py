@@ -122,3 +122,27 @@ def test_one_identity_needs_no_sums_per_game(spark, lines):
     master = players.player_seasons(lines, one_identity=True)
     sums = [file for file in master.inputFiles() if "grain=0" in file]
     assert spark.read.parquet(*sums).count() == master.count() == 2_000
+
+
+def test_corrections_sort_no_documents(spark, monkeypatch, capsys):
+    write = DataFrameWriter.parquet
+
+    def explained(writer, *args, **options):
+        writer._df.explain("formatted")
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explained)
+    fetches = [response(n, nest([line(stat_value=str(n))]), minute=n) for n in (1, 2)]
+    corrections = Corrections.from_payloads(frame(spark, "boxscore_payloads", fetches))
+    assert not re.search(r"\) Sort\nInput .*teams#", capsys.readouterr().out)
+    assert bag(corrections.lines) == bag([line(stat_value="2")])
+
+
+def test_differences_are_found_with_a_few_bytes_of_shuffle_each(spark, lines):
+    games, found = materialize(lines.select("season", "game_id").distinct()), []
+
+    def compare():
+        found.extend(audits.differences(lines, lines.where("game_id > 0"), games).collect())
+
+    assert shuffled_bytes(spark, compare) < 8 * LINES
+    assert [(row.game_id, *row[-2:]) for row in found] == [(0, 1, 0)] * 120
