@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pressbox.operators import packed
 from pressbox.session import job_settings, run_together
 from pressbox.sources import filesystem, key_ranges
 from pressbox.sources.scans import no_rows
@@ -226,7 +227,7 @@ class SeasonTable:
         count, rows = math.ceil(key_ranges.total_size(files) / target_bytes), self._scan(files)
         if not self.key:
             return self._write(rows.repartition(count))
-        ranges = rows.repartitionByRange(count, self.key)
+        ranges = packed.by_range(rows, self.key, count)
         return self._write(ranges.sortWithinPartitions(*self.partitions, self.key))
 
     def _write(self, rows: DataFrame) -> Files:

@@ -146,3 +146,19 @@ def test_differences_are_found_with_a_few_bytes_of_shuffle_each(spark, lines):
 
     assert shuffled_bytes(spark, compare) < 8 * LINES
     assert [(row.game_id, *row[-2:]) for row in found] == [(0, 1, 0)] * 120
+
+
+def test_compaction_shuffles_a_few_bytes_for_each_line(spark, lines, tmp_path):
+    table = Store(spark, str(tmp_path)).lines
+    table.append(lines.repartition(3, "stat_type", "player_id"))
+    size = sum(file.stat().st_size for file in Path(table.path).rglob("*.parquet"))
+    assert shuffled_bytes(spark, lambda: table.compact(size // 3)) < 8 * LINES
+    assert table.read().count() == table.read().intersect(lines).count() == LINES
+
+
+def test_ranges_keep_nulls_times_and_maps(spark):
+    columns = ("nullif(id, 0) AS key", "timestamp_seconds(id) AS at", "map('a', string(id)) AS m")
+    rows = spark.range(30, numPartitions=2).selectExpr(*columns)
+    assert sorted(map(str, packed.by_range(rows, "key", 3).collect())) == sorted(
+        map(str, rows.collect())
+    )
