@@ -24,7 +24,6 @@ from pressbox.functions.text import folded
 from pressbox.functions.values import WELL_FORMED
 from pressbox.operators import packed, schedule
 from pressbox.operators.lines import (
-    by_statistic,
     is_clean,
     records,
     shows_appearance,
@@ -84,25 +83,29 @@ def changed_games(old: DataFrame, new: DataFrame) -> DataFrame:
 def broken_entries(lines: DataFrame) -> DataFrame:
     """The statistics that a player's entry in a category lacks, or has more than once.
 
-    A first pass keeps only a count and a bit mask per entry, which clears nearly all of them.
-    Values are compared just for the entries that remain.
+    One pass counts each entry's lines and types, which clears nearly all of them. Only the lines
+    of the entries that remain are kept, and their values compared.
     """
     entry = [*PLAYER_GAME, "category"]
-    catalogued = lines.where(is_clean() & records(*MEASURES))
     expected = _expected_types()
-    type_bit = by_statistic({each.statistic: 1 << n for n, each in enumerate(MEASURES.values())})
-    suspects = materialize(
-        catalogued.groupBy(*entry)
-        .agg(F.count("*").alias("lines"), F.bit_count(F.bit_or(type_bit)).alias("types"))
-        .where((F.col("lines") != F.col("types")) | (F.col("types") != F.size(expected)))
-        .select(*entry)
-    )
-    found = (
-        catalogued.join(suspects, entry, "left_semi")
-        .groupBy(*entry, "stat_type", "stat_value")
-        .count()
-        .groupBy(*entry, "stat_type")
-        .agg(F.sum("count").alias("copies"), F.count("*").alias("distinct_values"))
+    catalogued = lines.where(is_clean() & records(*MEASURES)).select(
+        *entry, "stat_type", "stat_value", F.size(expected).alias("types"), F.expr("1L AS copies")
+    )
+
+    def of_suspects(values: pa.Table) -> pa.Table:
+        entries = (
+            values.append_column("row", pa.array(np.arange(len(values))))
+            .group_by([*entry, "types"], use_threads=False)
+            .aggregate([("copies", "sum"), ("stat_type", "count_distinct"), ("row", "list")])
+        )
+        counts = (entries["copies_sum"], entries["stat_type_count_distinct"])
+        is_off = pc.or_(*(pc.not_equal(count, entries["types"]) for count in counts))
+        return values.take(pc.list_flatten(entries["row_list"].filter(is_off)))
+
+    values = materialize(packed.tally(catalogued, ["copies"], of_suspects, together=entry))
+    suspects = values.select(*entry).distinct()
+    found = values.groupBy(*entry, "stat_type").agg(
+        F.sum("copies").alias("copies"), F.count("*").alias("distinct_values")
     )
     problem = (
         F.when(F.col("copies") == 0, "missing")

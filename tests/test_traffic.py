@@ -162,3 +162,13 @@ def test_ranges_keep_nulls_times_and_maps(spark):
     assert sorted(map(str, packed.by_range(rows, "key", 3).collect())) == sorted(
         map(str, rows.collect())
     )
+
+
+def test_the_audit_of_entries_shuffles_a_few_bytes_for_each_line(spark, lines, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    flawed, found = lines.where("game_id > 0 OR stat_type != 'TD'"), []
+    sent = shuffled_bytes(spark, lambda: found.extend(audits.broken_entries(flawed).collect()))
+    assert sent < 8 * LINES
+    assert [(row.game_id, row.stat_type, row.problem) for row in found] == [
+        (0, "TD", "missing")
+    ] * 40
