@@ -34,10 +34,10 @@ from pressbox.operators.lines import (
     total_by,
     with_slots,
 )
-from pressbox.operators.skew import lookup
+from pressbox.operators.skew import join_in_slices, lookup
 from pressbox.operators.teams import with_team_totals
 from pressbox.schemas import PLAYER_SEASONS
-from pressbox.session import materialize
+from pressbox.session import materialize, small_tasks
 
 # For each category, the team measures that are totalled over the player's games in it. Pass
 # attempts go with receiving, where they stand in for the routes that a receiver ran.
@@ -120,7 +120,7 @@ def master_table(
     own = _aggregate(named.where("appears"), PLAYER_SEASON, *_sums(measures))
     # An empty school comes back from CSV as null, and is still one team.
     games, teams = (rows.fillna({"school": ""}) for rows in (_appearances(lines), teams))
-    context = _season_context(games.join(teams, list(TEAM_GAME), "left"), of_team)
+    context = _season_context(join_in_slices(games, teams, SCHOOL_SEASON, "game_id"), of_team)
     totals = own.join(context, list(PLAYER_SEASON), "left").selectExpr(
         *PLAYER_SEASON,
         f"coalesce(greatest({', '.join(GAME_COUNTS.values())}), 0) AS games",
@@ -255,14 +255,15 @@ def _summaries(
         .withColumn("grain", F.explode_outer(counts_at))
         .selectExpr(
             f"* EXCEPT ({', '.join(keys)})",
-            "game_id AS any_game_id",
+            "if(grain = 2, game_id, NULL) AS bad_game_id",
             *(f"if(grain IN ({numbers}), {key}, NULL) AS {key}" for key, numbers in keys.items()),
         )
     )
     sums = (f"{sql} AS {name}" for name, sql in sums_of(measures).items())
-    counts = "count(*) AS line_count, min(any_game_id) AS first_game_id"
+    counts = "count_if(grain = 2) AS line_count, min(bad_game_id) AS first_game_id"
     summary = _aggregate(spread, ["grain", *keys], *sums, "bool_or(appears) AS appears", counts)
-    summary = materialize(summary, "grain")
+    with small_tasks(lines.sparkSession):
+        summary = materialize(summary, "grain")
     team_totals = (f"{name} AS team_{name}" for name in of_team)
     problem = "if(stat_value IS NULL, 'missing', 'malformed') AS problem"
     return (
@@ -282,17 +283,24 @@ def _appearances(lines: DataFrame) -> DataFrame:
 def _season_context(games: DataFrame, of_team: Mapping[str, str]) -> DataFrame:
     """Each player-season's games per category, and the team's totals over these.
 
-    A join by game has scattered each player's rows, so partial sums would merge next to none, and
-    be several times as wide. The rows travel as they are, with only the totals that they count.
+    A player's games for one school mostly share a slice, and are summed where they were joined.
+    What is left would merge no further in its task, and so travels as it is.
     """
     counted = (
         f"if(roles & {_ROLE_BITS[category]} != 0, team_{name}, NULL) AS team_{name}"
         for name, category in of_team.items()
     )
-    flags = (f"roles & {bit} != 0 AS in_{category}" for category, bit in _ROLE_BITS.items())
-    gathered = games.selectExpr(*PLAYER_SEASON, "roles", *counted).repartition(*PLAYER_SEASON)
-    totals = (*_game_counts(CATEGORIES), *_team_sums(of_team))
-    return _aggregate(gathered.selectExpr("*", *flags), PLAYER_SEASON, *totals)
+    played = (
+        f"if(roles & {bit} != 0, 1, NULL) AS {GAME_COUNTS[category]}"
+        for category, bit in _ROLE_BITS.items()
+    )
+    in_slice = (*PLAYER_SEASON, "school", "slice")
+    amounts = games.selectExpr(*in_slice, *played, *counted)
+    totals = amounts.drop(*in_slice).columns
+    summed = _aggregate(amounts, in_slice, *_sums(totals)).select(*PLAYER_SEASON, *totals)
+    # Most players lack most totals, and a null is smaller in a shuffle than a decimal zero.
+    gathered = summed.repartition(*PLAYER_SEASON).fillna(0, totals)
+    return _aggregate(gathered, PLAYER_SEASON, *_sums(totals))
 
 
 def _aggregate(rows: DataFrame, keys: Sequence[str], *totals: str) -> DataFrame:

@@ -13,6 +13,8 @@ from pressbox.session import materialize
 MAX_GROUP_ROWS = 1_000_000
 # More partitions than any job has, so that coalescing to this many merges none.
 _ANY_NUMBER = 2**30
+# About so many rows of a summary make one slice, and each joined row is compared with them all.
+_SLICE_ROWS = 32
 
 
 def lookup(
@@ -27,6 +29,31 @@ def lookup(
     return rows.join(summary.coalesce(_ANY_NUMBER), list(keys), how)
 
 
+def join_in_slices(
+    rows: DataFrame, summary: DataFrame, group: Sequence[str], key: str
+) -> DataFrame:
+    """Left join a table with one row per ``group`` and ``key``, keeping small groups together.
+
+    A large group is dealt into slices by its keys. The result is partitioned by ``group`` and an
+    added ``slice``, so aggregating within these needs no shuffle. Spark can still split a hot key.
+    ``summary`` is scanned twice, the first time only to count its rows.
+    """
+    sizes = summary.groupBy(*group).agg(F.ceil(F.count("*") / _SLICE_ROWS).alias("slices"))
+    large = materialize(sizes.where("slices > 1"))
+    number = F.pmod(F.xxhash64(key), F.coalesce("slices", F.lit(1)))
+    rows, summary = (
+        side.join(large, list(group), "left").withColumn("slice", number).drop("slices")
+        for side in (rows, summary)
+    )
+    place = [*group, "slice"]
+    other = {name: f"summary_{name}" for name in (*place, key)}
+    same_slice = [F.col(name) == F.col(other[name]) for name in place]
+    # Written as an equality, the key would become part of the shuffle and scatter every group.
+    same_key = F.col(key).between(F.col(other[key]), F.col(other[key]))
+    joined = rows.join(summary.withColumnsRenamed(other), [*same_slice, same_key], "left")
+    return joined.drop(*other.values())
+
+
 def groups_fit(rows: DataFrame, group: Sequence[str], max_rows: int = MAX_GROUP_ROWS) -> bool:
     """Whether every group is small enough for a plain window."""
     return rows.groupBy(*group).count().where(F.col("count") > max_rows).isEmpty()

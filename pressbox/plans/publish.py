@@ -14,7 +14,7 @@ from pyspark.sql.types import LongType, StructType
 
 from pressbox import schemas
 from pressbox.operators import careers, marts, players
-from pressbox.session import cached, materialize, run_together
+from pressbox.session import cached, materialize, run_together, small_tasks
 from pressbox.sources.csv_files import read_csv, write_csv
 from pressbox.sources.labels import by_label
 
@@ -80,11 +80,14 @@ def write_tables(
 ) -> None:
     """Compute the master table once, and pass the name and the rows of each output to ``write``."""
     if len(names) > 1:
-        master = materialize(master)
+        with small_tasks(master.sparkSession):
+            master = materialize(master)
 
     def export(name: str) -> None:
         output = OUTPUTS[name]
-        rows = output.derive(master)
+        # Stored rows have lost their partitioning. Ranges serve both a mart's sums and its order.
+        in_ranges = output.order and len(names) > 1
+        rows = output.derive(master.repartitionByRange(*output.order) if in_ranges else master)
         # A sort reads its input twice, the first time for a sample.
         with cached(rows) if output.order and len(names) == 1 else nullcontext():
             write(name, rows.orderBy(*output.order) if output.order else rows)

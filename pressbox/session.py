@@ -56,6 +56,10 @@ _ONE_PER_LOCAL_CORE = (
     "spark.sql.shuffle.partitions",
     "spark.sql.sources.parallelPartitionDiscovery.parallelism",
 )
+_SMALL_TASKS = {
+    "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+}
 _MOST_STEPS_AT_ONCE = 16
 _ROWS_PER_LOOP_TASK = 50_000
 
@@ -82,6 +86,11 @@ def job_settings(spark: SparkSession) -> AbstractContextManager[None]:
     return settings_for_now(spark, _defaults(spark))
 
 
+def small_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """Give tasks less input in a ``with`` block, for wide sums that are many times its size."""
+    return settings_for_now(spark, _SMALL_TASKS)
+
+
 @contextmanager
 def settings_for_now(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply ``settings`` where the session has none, until the last block that wants them ends."""

@@ -111,7 +111,8 @@ def _lines(spark: SparkSession, roots: list[str], ending: str | None = None) ->
     """Each line as a ``record``, with the first byte of its ``split`` and its number there."""
     split_bytes = spark.conf.get("spark.sql.files.maxPartitionBytes")
     # With every split in a task of its own, a task's row count numbers the lines of the split.
-    apart = {"openCostInBytes": split_bytes, "maxPartitionNum": str(2**31 - 1)}
+    sizes = dict.fromkeys(("maxPartitionBytes", "openCostInBytes"), split_bytes)
+    apart = {**sizes, "maxPartitionNum": str(2**31 - 1)}
     own = side_session(spark, {f"spark.sql.files.{name}": value for name, value in apart.items()})
     lines = own.read.text(roots, lineSep=ending, recursiveFileLookup=True).selectExpr(
         "_metadata.file_path AS file",

@@ -9,8 +9,8 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from pressbox.operators import audits, packed, players
-from pressbox.plans import season_run
+from pressbox.operators import audits, packed, players, skew
+from pressbox.plans import publish, season_run
 from pressbox.plans.corrections import Corrections
 from pressbox.queries import storage
 from pressbox.session import materialize
@@ -74,6 +74,49 @@ def test_team_totals_reach_their_players_without_partial_sums(lines, capsys):
     assert re.search(r"partial_sum\(team_.*\n.*\n.*REPARTITION_BY_COL", capsys.readouterr().out)
 
 
+def test_the_games_of_a_player_are_summed_before_they_travel(lines, capsys, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    players.player_seasons(lines).explain()
+    sending_stage = capsys.readouterr().out.partition("REPARTITION_BY_COL")[2].split("Exchange")[0]
+    assert "sum(team_" in sending_stage and "Join" in sending_stage
+
+
+def test_a_join_in_slices_parts_only_large_groups_and_equals_a_plain_join(spark):
+    games = spark.range(300).selectExpr(
+        "if(id < 200, 'Large', nullif(string(id div 10), '29')) AS school",
+        "nullif(id, 7) AS game_id",
+        "id AS yards",
+    )
+    rows, summary = games.union(games).drop("yards"), games.where("yards % 9 > 0")
+    joined = skew.join_in_slices(rows, summary, ["school"], "game_id")
+    assert bag(joined.drop("slice")) == bag(rows.join(summary, ["school", "game_id"], "left"))
+    assert {row.school for row in joined.where("slice > 0").collect()} == {"Large"}
+
+
+def test_each_mart_is_summed_and_ordered_by_one_shuffle(lines, capsys):
+    master, written = materialize(players.player_seasons(lines)), {}
+    publish.write_tables(master, written.__setitem__)
+    for name in ("skill_stats", "qb_stats", "defense_stats"):
+        output = publish.OUTPUTS[name]
+        written[name].explain()
+        assert capsys.readouterr().out.count("Exchange") == 1
+        assert written[name].collect() == output.derive(master).orderBy(*output.order).collect()
+
+
+def test_the_master_table_is_summed_in_small_tasks(spark, lines, monkeypatch):
+    split_size, sizes = "spark.sql.files.maxPartitionBytes", []
+
+    def noted(rows, *partitions):
+        sizes.append(spark.conf.get(split_size))
+        return materialize(rows, *partitions)
+
+    for module in (players, publish):
+        monkeypatch.setattr(module, "materialize", noted)
+    publish.write_tables(players.player_seasons(lines), lambda *table: None)
+    assert sizes == ["32m", "32m"]
+    assert spark.conf.get(split_size, None) is None
+
+
 def test_storing_lines_by_season_does_not_sort_them(spark, awkward_data):
     assert sorted_writes(spark, lambda own: storage.one_season_scan(own, awkward_data)) == []
 
